@@ -12,14 +12,14 @@ edge and pair has a bit mask ``graphs`` of the variants that contain it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph import UnfinishedError
-from depotlens.runtime.scratch import Stored, store
+from depotlens.runtime.scratch import Stored, read_together, store
 
 MAX_PASSES = 1000
 # A pass may derive about this many candidates for each pair that is already known.
@@ -51,33 +51,34 @@ class Closure:
                 return False
             if len(self._layers) > max_passes:
                 raise UnfinishedError(f"the closure is still growing after {max_passes} passes")
-            rim = self._layers[-1].rows.where("rim <> 0")
-            known = self._scan(self._layers)
-            if self._layers[-1]["rim"] < self._layers[0]["roots"]:
-                known = known.join(rim.select("root"), "root", "left_semi")
-            self._add(self._extend(rim, self._affordable_steps(), known))
+            self._add(self._next_layer())
         return True
 
     def pairs(self, max_passes: int = MAX_PASSES) -> DataFrame:
         """Complete the closure and return its rows."""
         self.grow(max_passes=max_passes)
-        return self._scan(self._layers).drop("rim", "layer")
+        return read_together(self._layers).drop("rim", "layer")
 
     def _add(self, pairs: DataFrame, **figures: str) -> None:
         tagged = pairs.selectExpr("*", f"'{len(self._layers)}' AS layer")
         self._layers.append(store(tagged, pairs="count(*)", rim="count_if(rim <> 0)", **figures))
 
-    def _scan(self, layers: Sequence[Stored]) -> DataFrame:
-        first = layers[0].rows
-        return first.sparkSession.read.schema(first.schema).parquet(*(x.folder.path for x in layers))
-
-    def _affordable_steps(self) -> DataFrame:
-        """As many leading layers as the budget allows, with ``rim`` set for the last of them."""
-        sizes = list(accumulate(layer["pairs"] for layer in self._layers))
-        rim_per_root = self._layers[-1]["rim"] / self._layers[0]["roots"]
-        count = max(1, sum(size * rim_per_root <= CANDIDATES_PER_PAIR * sizes[-1] for size in sizes))
-        steps = self._scan(self._layers[:count])
-        return steps.withColumn("rim", F.expr(f"IF(layer = '{count - 1}', rim, 0)"))
+    def _next_layer(self) -> DataFrame:
+        """Extend the rim by as many leading layers as the budget of candidates allows."""
+        layers = self._layers
+        sizes = list(accumulate(layer["pairs"] for layer in layers))
+        rim_per_root = layers[-1]["rim"] / layers[0]["roots"]
+        budget = CANDIDATES_PER_PAIR * sizes[-1]
+        stride = max(1, sum(size * rim_per_root <= budget for size in sizes))
+
+        rim = layers[-1].rows.where("rim <> 0")
+        known = read_together(layers)
+        steps = known if stride == len(layers) else read_together(layers[:stride])
+        steps = steps.withColumn("rim", F.expr(f"IF(layer = '{stride - 1}', rim, 0)"))
+        if rim_per_root < 1:
+            # Most roots are finished, and their pairs need not be shuffled again.
+            known = known.join(rim.select("root"), "root", "left_semi")
+        return self._extend(rim, steps, known)
 
 
 def _extend_distances(rim: DataFrame, steps: DataFrame, known: DataFrame) -> DataFrame:

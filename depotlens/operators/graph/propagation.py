@@ -38,16 +38,19 @@ def propagate(
     # A loop on each receiver lets it keep its value from one hop to the next.
     both = "inline(array(struct(src AS id, dst, 1 AS hop), struct(dst AS id, dst, 0 AS hop)))"
     links = store(edges.selectExpr(both).distinct())
+
+    def send(rows: DataFrame) -> DataFrame:
+        sent = rows.join(links.rows, "id").where(allowed)
+        return sent.selectExpr("dst AS id", *keys, "value", "hop", "false AS stored")
+
     state = store(seeds.selectExpr("*", "true AS changed"), changed="count(*)")
     for _ in range(max_passes + 1):
         if not state["changed"]:
             links.discard()
             return state.rows.select(columns)
-        moving = state.rows.where("changed")
-        for _ in range(HOPS_PER_PASS):
-            arrived = moving.join(links.rows, "id").where(allowed)
-            arrived = arrived.selectExpr("dst AS id", *keys, "value", "hop", "false AS stored")
-            moving = arrived.groupBy("id", *keys).agg(merged)
+        arrived = send(state.rows.where("changed"))
+        for _ in range(HOPS_PER_PASS - 1):
+            arrived = send(arrived.groupBy("id", *keys).agg(merged))
         updated = (
             arrived.union(state.rows.selectExpr("id", *keys, "value", "0", "true"))
             .groupBy("id", *keys)

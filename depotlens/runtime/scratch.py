@@ -9,11 +9,13 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from depotlens.runtime.files import Folder
 
@@ -74,10 +76,15 @@ def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
 class Stored:
     """An intermediate table and the figures that were measured while it was written."""
 
-    rows: DataFrame
+    spark: SparkSession
+    schema: StructType
     folder: ScratchFolder
     figures: dict[str, Any]
 
+    @functools.cached_property
+    def rows(self) -> DataFrame:
+        return read_together([self])
+
     def __getitem__(self, name: str) -> Any:
         return self.figures[name]
 
@@ -94,8 +101,13 @@ def store(rows: DataFrame, **figures: str) -> Stored:
     if figures:
         rows = rows.observe(observation, *(F.expr(f"{e} AS `{n}`") for n, e in figures.items()))
     rows.write.options(**WRITE_OPTIONS).parquet(folder.path)
-    written = spark.read.schema(rows.schema).parquet(folder.path)
-    return Stored(written, folder, observation.get if figures else {})
+    return Stored(spark, rows.schema, folder, observation.get if figures else {})
+
+
+def read_together(tables: Sequence[Stored]) -> DataFrame:
+    """Stored tables of one schema as a single scan, which packs their files into few tasks."""
+    first = tables[0]
+    return first.spark.read.schema(first.schema).parquet(*(table.folder.path for table in tables))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

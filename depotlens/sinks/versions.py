@@ -38,15 +38,15 @@ class Draft:
     """
 
     def __init__(self, spark: SparkSession, target: str):
-        self._target = Folder(spark, target)
+        self.target = Folder(spark, target)
         staging = scratch_folder(spark, "draft")
-        self._folder = staging if staging.moves_cheaply_to(self._target) else self._target
+        self._folder = staging if staging.moves_cheaply_to(self.target) else self.target
         self.path = self._folder.path
 
     def commit(self) -> None:
-        if self._folder is not self._target:
-            self._folder.move_to(self._target)
-        self._target.touch(COMMIT_MARKER)
+        if self._folder is not self.target:
+            self._folder.move_to(self.target)
+        self.target.touch(COMMIT_MARKER)
 
 
 class VersionLog:

@@ -73,6 +73,8 @@ _LOADERS = {"json": _load_json, "yaml": _load_yaml}
 
 def _scalar(value: object) -> str | None:
     """A scalar's text. An escape can yield half a surrogate pair, which UTF-8 cannot hold."""
+    if isinstance(value, bool):
+        return json.dumps(value)
     if not isinstance(value, str):
         return None
     return value if value.isascii() else value.encode(errors="replace").decode()

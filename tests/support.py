@@ -36,11 +36,15 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(arrow_table(rows, dict(map(str.split, schema.split(",")))))
 
 
+def write_source(path: Path, name: str, rows: Iterable[Sequence]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, SOURCE_COLUMNS[name]), path)
+
+
 def write_archive(folder: Path, **sources: Iterable[Sequence]) -> Path:
     """Write every source table into ``folder``; those that are not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in SOURCE_COLUMNS.items():
-        pq.write_table(arrow_table(sources.get(name, []), columns), folder / f"{name}.parquet")
+    for name in SOURCE_COLUMNS:
+        write_source(folder / f"{name}.parquet", name, sources.get(name, []))
     return folder
 
 
