@@ -3,8 +3,9 @@
 The closure grows in stored layers, each holding only pairs that no earlier layer has. The *rim*
 is the pairs at exactly the greatest distance covered so far. Every longer shortest path starts
 with a rim pair, so joining the rim to all known pairs doubles that distance, and a depth of d
-takes about log2(d) passes (the "smart" method of Ioannidis, VLDB 1986). Where doubling would
-derive the same pairs too often, as in dense graphs, a pass joins only the first few layers.
+takes about log2(d) passes (the "smart" method of Ioannidis, VLDB 1986). The stride follows the
+measured sizes: a pass triples the distance in a sparse graph, and in a dense one, where doubling
+would derive the same pairs too often, it joins only the first few layers.
 
 Several variants of one graph, such as its states in different years, are closed together: each
 edge and pair has a bit mask ``graphs`` of the variants that contain it.
@@ -12,98 +13,56 @@ edge and pair has a bit mask ``graphs`` of the variants that contain it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph import UnfinishedError
+from depotlens.operators.skew import hottest_key_rows, join_size
 from depotlens.runtime.scratch import Stored, read_together, store
 
 MAX_PASSES = 1000
 # A pass may derive about this many candidates for each pair that is already known.
-CANDIDATES_PER_PAIR = 16
+CANDIDATES_PER_PAIR = 32
+# Candidates are counted rather than estimated once a root has this many pairs in a layer, or
+# once the estimate reaches this size.
+WIDE_ROOT_PAIRS = 1000
+COUNT_ABOVE_CANDIDATES = 50_000_000
+# A closure is dense once it is about to outgrow both of these.
+SPARSE_PAIRS_PER_EDGE = 100
+SPARSE_PAIRS = 5_000_000
 
 
-class Closure:
-    """The pairs of different vertices that are connected by a path, found so far."""
-
-    def __init__(
-        self, edges: DataFrame, extend: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
-    ):
-        self._extend = extend
-        self._layers: list[Stored] = []
-        self._add(edges, roots="approx_count_distinct(root, 0.2)")
-
-    @property
-    def edges(self) -> DataFrame:
-        return self._layers[0].rows.withColumnsRenamed({"root": "src", "node": "dst"})
-
-    @property
-    def edge_count(self) -> int:
-        return self._layers[0]["pairs"]
-
-    def grow(self, max_pairs: float = float("inf"), max_passes: int = MAX_PASSES) -> bool:
-        """Add layers until the closure is complete (True) or exceeds ``max_pairs`` (False)."""
-        while self._layers[-1]["rim"]:
-            if sum(layer["pairs"] for layer in self._layers) > max_pairs:
-                return False
-            if len(self._layers) > max_passes:
-                raise UnfinishedError(f"the closure is still growing after {max_passes} passes")
-            self._add(self._next_layer())
-        return True
+class PathRules(NamedTuple):
+    """What a closure records about each pair.
 
-    def pairs(self, max_passes: int = MAX_PASSES) -> DataFrame:
-        """Complete the closure and return its rows."""
-        self.grow(max_passes=max_passes)
-        return read_together(self._layers).drop("rim", "layer")
+    ``joined`` is its value for a path ``a`` followed by a path ``b``. ``novel`` merges candidates
+    and keeps what the known pairs lack.
+    """
 
-    def _add(self, pairs: DataFrame, **figures: str) -> None:
-        tagged = pairs.selectExpr("*", f"'{len(self._layers)}' AS layer")
-        self._layers.append(store(tagged, pairs="count(*)", rim="count_if(rim <> 0)", **figures))
+    joined: str
+    novel: Callable[[DataFrame, DataFrame], DataFrame]
 
-    def _next_layer(self) -> DataFrame:
-        """Extend the rim by as many leading layers as the budget of candidates allows."""
-        layers = self._layers
-        sizes = list(accumulate(layer["pairs"] for layer in layers))
-        rim_per_root = layers[-1]["rim"] / layers[0]["roots"]
-        budget = CANDIDATES_PER_PAIR * sizes[-1]
-        stride = max(1, sum(size * rim_per_root <= budget for size in sizes))
 
-        rim = layers[-1].rows.where("rim <> 0")
-        known = read_together(layers)
-        steps = known if stride == len(layers) else read_together(layers[:stride])
-        steps = steps.withColumn("rim", F.expr(f"IF(layer = '{stride - 1}', rim, 0)"))
-        if rim_per_root < 1:
-            # Most roots are finished, and their pairs need not be shuffled again.
-            known = known.join(rim.select("root"), "root", "left_semi")
-        return self._extend(rim, steps, known)
-
-
-def _extend_distances(rim: DataFrame, steps: DataFrame, known: DataFrame) -> DataFrame:
-    """Known pairs enter with distance 0, so one aggregate both merges and filters candidates."""
+def _novel_distances(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """Known pairs enter with distance 0, so one aggregate both merges and filters."""
     return (
-        rim.selectExpr("root", "node AS via", "distance AS covered")
-        .join(steps.withColumnRenamed("root", "via"), "via")
-        .where("root <> node")
-        .selectExpr("root", "node", "covered + distance AS distance", "rim")
-        .union(known.selectExpr("root", "node", "0L", "0"))
+        candidates.union(known.selectExpr("root", "node", "0L", "0"))
         .groupBy("root", "node")
         .agg(F.expr("min(distance) AS distance"), F.expr("min(rim) AS rim"))
         .where("distance > 0")
     )
 
 
-def _extend_variants(rim: DataFrame, steps: DataFrame, known: DataFrame) -> DataFrame:
-    """A path exists in the variants that have both its parts; ``rim`` is a mask here, too."""
+def _novel_variants(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """Here ``rim`` is a mask as well: a pair is on the rim where it has no nearer path."""
     return (
-        rim.selectExpr("root", "node AS via", "rim AS open")
-        .join(steps.withColumnRenamed("root", "via"), "via")
-        .where("root <> node AND (open & graphs) <> 0")
-        .selectExpr(
-            "root", "node", "open & graphs AS found", "open & graphs & ~rim AS near", "0L AS seen"
-        )
+        candidates.where("graphs <> 0")
+        .selectExpr("root", "node", "graphs AS found", "graphs & ~rim AS near", "0L AS seen")
         .union(known.selectExpr("root", "node", "0L", "graphs", "graphs"))
         .groupBy("root", "node")
         .agg(
@@ -114,21 +73,107 @@ def _extend_variants(rim: DataFrame, steps: DataFrame, known: DataFrame) -> Data
     )
 
 
+DISTANCES = PathRules("a.distance + b.distance AS distance", _novel_distances)
+VARIANTS = PathRules("a.rim & b.graphs AS graphs", _novel_variants)
+
+
+class Closure:
+    """The pairs of different vertices that a path connects, as far as they have been found."""
+
+    def __init__(self, edges: DataFrame, rules: PathRules):
+        self._rules = rules
+        self._layers: list[Stored] = []
+        self._add(edges, roots="approx_count_distinct(root, 0.1)")
+
+    @property
+    def pair_count(self) -> int:
+        return sum(layer["pairs"] for layer in self._layers)
+
+    def edges(self) -> DataFrame:
+        first = self._layers[0].rows.drop("rim", "layer")
+        return first.withColumnsRenamed({"root": "src", "node": "dst"})
+
+    def grow_while_sparse(self) -> bool:
+        """Add layers until none is missing (True) or the closure turns out dense (False)."""
+        limit = max(SPARSE_PAIRS, SPARSE_PAIRS_PER_EDGE * self._layers[0]["pairs"])
+        return self._grow(limit, MAX_PASSES)
+
+    def pairs(self, max_passes: int = MAX_PASSES) -> DataFrame:
+        """Complete the closure, whatever its size, and return its stored rows."""
+        self._grow(math.inf, max_passes)
+        return read_together(self._layers).drop("rim", "layer")
+
+    def _grow(self, max_rows: float, max_passes: int) -> bool:
+        while self._layers[-1]["rim"]:
+            if len(self._layers) > max_passes:
+                raise UnfinishedError(f"the closure is still growing after {max_passes} passes")
+            rim = self._layers[-1].rows.where("rim <> 0")
+            known = read_together(self._layers)
+            candidates = self._candidates_by_stride(rim, known)
+            fan_out = [count / self.pair_count for count in candidates]
+            stride = max(1, sum(fan <= CANDIDATES_PER_PAIR for fan in fan_out))
+            if self.pair_count + candidates[stride - 1] > max_rows:
+                return False
+            twice = fan_out[-1] ** 2 <= CANDIDATES_PER_PAIR and not self._has_wide_root()
+            self._add(self._next_layer(rim, known, stride, twice))
+        return True
+
+    def _add(self, pairs: DataFrame, **figures: str) -> None:
+        layer = store(
+            pairs.selectExpr("*", f"'{len(self._layers)}' AS layer"),
+            pairs="count(*)",
+            rim="count_if(rim <> 0)",
+            widest=hottest_key_rows("root"),
+            **figures,
+        )
+        self._layers.append(layer)
+
+    def _has_wide_root(self) -> bool:
+        return any(layer["widest"] > WIDE_ROOT_PAIRS for layer in self._layers)
+
+    def _candidates_by_stride(self, rim: DataFrame, known: DataFrame) -> list[float]:
+        """How many rows joining the rim to the first layer, the first two, ... would give."""
+        rim_per_root = self._layers[-1]["rim"] / self._layers[0]["roots"]
+        if rim_per_root * self.pair_count < COUNT_ABOVE_CANDIDATES and not self._has_wide_root():
+            return list(accumulate(rim_per_root * layer["pairs"] for layer in self._layers))
+        per_layer = dict(join_size(rim.selectExpr("node AS root"), known, "root", "layer").collect())
+        return list(accumulate(per_layer.get(str(n), 0) for n in range(len(self._layers))))
+
+    def _follow(self, rim: DataFrame, onward: DataFrame) -> DataFrame:
+        fits = F.expr("a.node = b.root AND a.root <> b.node")
+        joined = rim.alias("a").join(onward.alias("b"), fits)
+        return joined.selectExpr("a.root", "b.node", self._rules.joined, "a.rim & b.rim AS rim")
+
+    def _next_layer(self, rim: DataFrame, known: DataFrame, stride: int, twice: bool) -> DataFrame:
+        """Follow the rim, once or ``twice``, and then the first ``stride`` layers."""
+        layers = self._layers
+        steps = known if stride == len(layers) else read_together(layers[:stride])
+        steps = steps.withColumn("rim", F.expr(f"IF(layer = '{stride - 1}', rim, 0)"))
+        candidates = self._follow(rim, steps)
+        if twice:
+            further = self._follow(self._follow(rim, rim).where("rim <> 0"), steps)
+            candidates = candidates.withColumn("rim", F.lit(0)).union(further)
+        if layers[-1]["rim"] < layers[0]["roots"]:
+            # Many roots are finished, and their pairs need not be shuffled again.
+            known = known.join(rim.select("root"), "root", "left_semi")
+        return self._rules.novel(candidates, known)
+
+
 def reachability(edges: DataFrame) -> Closure:
     """Start the closure of (src, dst, graphs) edges; its rows are (root, node, graphs).
 
     A pair may have several rows, but each variant's bit is set in at most one of them.
     """
     first = edges.selectExpr(
-        "src AS root", "dst AS node", "bigint(graphs) AS rim", "bigint(graphs) AS graphs"
+        "src AS root", "dst AS node", "bigint(graphs) AS graphs", "bigint(graphs) AS rim"
     )
-    return Closure(first, _extend_variants)
+    return Closure(first, VARIANTS)
 
 
 def shortest_distances(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """(root, node, distance) for each pair of different vertices that a path connects."""
     first = edges.selectExpr("src AS root", "dst AS node", "1L AS distance", "1 AS rim")
-    return Closure(first, _extend_distances).pairs(max_passes)
+    return Closure(first, DISTANCES).pairs(max_passes)
 
 
 def transitive_closure(

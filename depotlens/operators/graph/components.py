@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotlens.operators.skew import splittable
 from depotlens.runtime.scratch import Stored, materialize, store
 
 CONTRACTION_HOPS = 3
@@ -40,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while links["count"] or not levels:
         labels = links.rows.groupBy("src").agg(F.expr("min(xxhash64(dst)) AS label"))
         for _ in range(CONTRACTION_HOPS - 1):
-            heard = links.rows.join(labels.toDF("dst", "label"), "dst")
+            heard = links.rows.join(splittable(labels.toDF("dst", "label"), "dst"), "dst")
             labels = heard.groupBy("src").agg(F.expr("min(label) AS label"))
         levels.append(materialize(labels.toDF("id", "label")))
         superseded, links = links, with_loops(_relabel(links.rows, levels[-1]).where("src <> dst"))
@@ -110,13 +111,10 @@ def communities(edges: DataFrame) -> tuple[DataFrame, float]:
 def name_groups(vertices: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """Give each vertex its group's least name, as ``column``, and its ``size``.
 
-    A vertex that (id, label) lacks is a group of its own. Both sides of the join on the label
-    are stored, which lets adaptive execution split a giant group.
+    A vertex that (id, label) lacks is a group of its own.
     """
     members = materialize(vertices.select("id", "distribution").join(labels, "id", "left"))
-    groups = materialize(
-        members.groupBy("label").agg(F.expr("min(distribution) AS least"), F.expr("count(*) AS n"))
-    )
-    return members.join(groups, "label", "left").selectExpr(
+    groups = members.groupBy("label").agg(F.expr("min(distribution) AS least"), F.expr("count(*) AS n"))
+    return members.join(splittable(groups, "label"), "label", "left").selectExpr(
         "id", "distribution", f"coalesce(least, distribution) AS {column}", "coalesce(n, 1) AS size"
     )

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
+import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph.closure import reachability
-from depotlens.operators.graph.propagation import propagate, reverse_edges
-from depotlens.runtime.parallel import run_together
-from depotlens.runtime.scratch import materialize, store
-
-# A closure that outgrows both limits is suspected of holding a large cycle group.
-SUSPICIOUS_PAIRS_PER_EDGE = 24
-SUSPICIOUS_PAIRS = 1_000_000
-PIVOTS = 63
-# Graphs below this many edges are closed at once instead of being trimmed further.
+from depotlens.operators.graph.pivots import busiest_pivots, sides_of
+from depotlens.operators.skew import splittable
+from depotlens.runtime.scratch import store
+
+# Graphs below this many edges are not worth trimming again.
 TRIM_ABOVE_EDGES = 100_000
 
 
@@ -28,81 +25,32 @@ def contract(edges: DataFrame, members: DataFrame) -> DataFrame:
             .withColumn(end, F.coalesce("unit", end))
             .drop("unit")
         )
-    return edges.where("src <> dst")
+    return edges.where("src <> dst").distinct()
 
 
-def large_cycle_groups(edges: DataFrame) -> DataFrame:
-    """(id, unit) for the cycle groups around the best-connected vertices, in linear space.
+def trim(edges: DataFrame) -> DataFrame:
+    """Drop most edges that no cycle can use, because nothing leads to them or on from them.
 
-    Each pivot has one bit, which is spread along and against the edges; a vertex that gets it
-    both ways is in the pivot's group (Slota, Rajamanickam and Madduri, IPDPS 2014).
-    """
-    busiest = [F.desc("paths"), F.asc("id")]
-    seeds = materialize(
-        edges.selectExpr("posexplode(array(src, dst)) AS (inbound, id)")
-        .groupBy("id")
-        .agg(F.expr("double(sum(inbound)) * sum(1 - inbound) AS paths"))
-        .orderBy(*busiest)
-        .limit(PIVOTS)
-        .withColumn("place", F.row_number().over(Window.orderBy(*busiest)))
-        .selectExpr("id", "shiftleft(1L, place - 1) AS value")
-    )
-    directions = {"along": edges, "against": reverse_edges(edges)}
-    reached = run_together(
-        edges.sparkSession,
-        {way: partial(propagate, seeds, links, "bit_or(value)") for way, links in directions.items()},
-    )
-    members = (
-        reached["along"]
-        .join(reached["against"].withColumnRenamed("value", "back"), "id")
-        .selectExpr("id", "value & back AS pivots")
-        .where("pivots <> 0")
-    )
-    groups = members.groupBy("pivots").agg(F.expr("min(id) AS unit"), F.expr("count(*) AS size"))
-    # There is at most one group per pivot.
-    return members.join(F.broadcast(groups.where("size > 1")), "pivots").select("id", "unit")
-
-
-def condensed_closure(edges: DataFrame, variants: int = 1) -> tuple[DataFrame, DataFrame | None]:
-    """Close (src, dst, graphs) edges without spelling out the pairs of large cycle groups.
-
-    A group of n vertices alone has n * n pairs. If the closure grows suspiciously, the large
-    groups that all variants share are each contracted to one vertex first. Returns the
-    (root, node, graphs) rows, and the (id, unit) members of contracted groups or None.
+    ``edges`` is read several times, so it should be stored.
     """
-    closure = reachability(edges)
-    if closure.grow(max(SUSPICIOUS_PAIRS, SUSPICIOUS_PAIRS_PER_EDGE * closure.edge_count)):
-        return closure.pairs(), None
-    everywhere = closure.edges.where(f"graphs = {(1 << variants) - 1}")
-    members = store(large_cycle_groups(everywhere), count="count(*)")
-    if not members["count"]:
-        return closure.pairs(), None
-    smaller = contract(closure.edges, members.rows).groupBy("src", "dst")
-    return reachability(smaller.agg(F.expr("bit_or(graphs) AS graphs"))).pairs(), members.rows
-
-
-def _trim(edges: DataFrame) -> DataFrame:
-    """Drop edges that no cycle can use, because nothing leads to them or on from them."""
-    before = float("inf")
+    before = math.inf
     while True:
-        inner = store(
-            edges.join(edges.selectExpr("dst AS src").distinct(), "src", "left_semi").join(
-                edges.selectExpr("src AS dst"), "dst", "left_semi"
-            ),
-            count="count(*)",
+        passable = (
+            edges.selectExpr("posexplode(array(src, dst)) AS (inbound, id)")
+            .groupBy("id")
+            .agg(F.expr("min(inbound) < max(inbound) AS passable"))
+            .where("passable")
         )
+        for end in ("src", "dst"):
+            edges = edges.join(splittable(passable.selectExpr(f"id AS {end}"), end), end, "left_semi")
+        inner = store(edges.select("src", "dst"), count="count(*)")
         if not TRIM_ABOVE_EDGES < inner["count"] < 0.9 * before:
             return inner.rows
         edges, before = inner.rows, inner["count"]
 
 
-def cycle_groups(edges: DataFrame) -> DataFrame:
-    """(id, unit) for every vertex on a cycle, ``unit`` being the least id of its group.
-
-    ``edges`` is read several times, so it should be stored.
-    """
-    pairs, contracted = condensed_closure(_trim(edges.selectExpr("src", "dst", "1L AS graphs")))
-    members = (
+def _mutual_groups(pairs: DataFrame) -> DataFrame:
+    return (
         pairs.selectExpr("least(root, node) AS low", "greatest(root, node) AS high")
         .groupBy("low", "high")
         .count()
@@ -111,4 +59,36 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.expr("min(low) AS unit"))
     )
-    return members if contracted is None else members.unionByName(contracted)
+
+
+def _pivot_groups(sides: DataFrame) -> DataFrame:
+    members = sides.selectExpr("id", "above & below AS pivots").where("pivots <> 0")
+    groups = members.groupBy("pivots").agg(F.expr("min(id) AS unit"), F.expr("count(*) AS size"))
+    # There is at most one group per pivot.
+    return members.join(F.broadcast(groups.where("size > 1")), "pivots").select("id", "unit")
+
+
+def _within_same_sides(edges: DataFrame, sides: DataFrame) -> DataFrame:
+    """The edges that another cycle could use: its vertices all lie alike towards every pivot."""
+    for end in ("src", "dst"):
+        placed = sides.selectExpr(f"id AS {end}", f"struct(above, below) AS at_{end}")
+        edges = edges.join(placed, end, "left")
+    return edges.where("at_src <=> at_dst AND coalesce(at_src.above & at_src.below, 0) = 0")
+
+
+def cycle_groups(edges: DataFrame) -> DataFrame:
+    """(id, unit) for every vertex on a cycle, ``unit`` being the least id of its group.
+
+    The groups are read off the closure if that stays small. Otherwise forward and backward
+    searches take out the groups of the busiest vertices and split what is left (Slota,
+    Rajamanickam and Madduri, IPDPS 2014), until it does. So space stays linear in the edges.
+    """
+    found = []
+    while True:
+        closure = reachability(edges.selectExpr("src", "dst", "-1L AS graphs"))
+        if closure.grow_while_sparse():
+            return reduce(DataFrame.union, found, _mutual_groups(closure.pairs()))
+        edges = closure.edges()
+        sides = sides_of(busiest_pivots(edges), edges)
+        found.append(_pivot_groups(sides))
+        edges = _within_same_sides(edges, sides)

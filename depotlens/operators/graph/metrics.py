@@ -23,13 +23,13 @@ def link_requirements(requirements: DataFrame, mods: DataFrame, vertices: DataFr
     """Keep the staged requirements that another of the ``vertices`` provides.
 
     The requirer's ``id`` becomes ``src``; the provider is added as ``dst`` and ``dependency``.
+    Providers are worked out first, so the many rows of a hub module meet only one join, whose
+    skewed partitions adaptive execution is free to split.
     """
-    return (
-        requirements.withColumnRenamed("id", "src")
-        .join(mods.selectExpr("mod_name AS module", "dist_id AS dst"), "module")
-        .join(vertices.selectExpr("id AS dst", "distribution AS dependency"), "dst")
-        .where("src <> dst")
+    providers = mods.selectExpr("mod_name AS module", "dist_id AS dst").join(
+        vertices.selectExpr("id AS dst", "distribution AS dependency"), "dst"
     )
+    return requirements.withColumnRenamed("id", "src").join(providers, "module").where("src <> dst")
 
 
 def dependency_edges(links: DataFrame) -> DataFrame:

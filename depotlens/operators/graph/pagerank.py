@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotlens.operators.skew import splittable
 from depotlens.runtime.scratch import materialize, store
 
 HOPS_PER_PASS = 4
@@ -22,7 +23,7 @@ def pagerank(
     need no global total and thin out quickly; the weights follow from scores adding up to 1.
     ``vertices`` and ``edges`` are read several times, so they should be stored.
     """
-    degrees = materialize(edges.groupBy("src").count())
+    degrees = splittable(edges.groupBy("src").count(), "src")
     shares = materialize(
         edges.join(degrees, "src").selectExpr("src AS id", "dst", f"{damping}D / count AS share")
     )
@@ -33,10 +34,10 @@ def pagerank(
         pending = []
         for _ in lengths:
             arrived = (
-                arrived.join(shares, "id")
+                splittable(arrived, "id")
+                .join(shares, "id")
                 .groupBy(F.expr("dst AS id"))
                 .agg(F.expr("max(hops) + 1 AS hops"), F.expr("sum(mass * share) AS mass"))
-                .where("id IS NOT NULL")
             )
             pending.append(arrived)
         sums = {f"after_{k}": f"coalesce(sum(IF(hops = {k}, mass, 0)), 0)" for k in lengths}

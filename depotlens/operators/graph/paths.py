@@ -6,29 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph import UnfinishedError
-from depotlens.operators.graph.closure import transitive_closure
+from depotlens.operators.graph.closure import WIDE_ROOT_PAIRS, transitive_closure
 from depotlens.operators.graph.propagation import propagate, reverse_edges
-from depotlens.runtime.scratch import materialize, store
+from depotlens.operators.skew import hottest_key_rows, join_size, splittable
+from depotlens.runtime.scratch import Stored, materialize, store
 
 # Doubling gives way to hop-by-hop propagation once it holds this many open paths per edge.
 OPEN_PATHS_PER_EDGE = 8
 
 
+def _doubling_is_affordable(paths: Stored, budget: int) -> bool:
+    if paths["widest"] <= WIDE_ROOT_PAIRS:
+        return paths["open"] <= budget
+    return join_size(paths.rows.selectExpr("ahead AS id"), paths.rows, "id").first().rows <= budget
+
+
 def longest_path_lengths(edges: DataFrame) -> DataFrame:
     """(id, length) of the longest path from each vertex of an acyclic graph that has one.
 
     A row is a path from ``id``, either open at ``ahead`` or finished. Each pass appends the
     rows to the open paths, which doubles their length.
     """
-    figures = {"open": "count(ahead)", "longest": "max(length)"}
+    figures = {"open": "count(ahead)", "longest": "max(length)", "widest": hottest_key_rows("id")}
     first = paths = store(edges.selectExpr("src AS id", "dst AS ahead", "1L AS length"), **figures)
     while paths["open"]:
         if paths["longest"] > first["open"]:
             raise UnfinishedError("the graph has a cycle, so its paths have no greatest length")
-        if paths["open"] > OPEN_PATHS_PER_EDGE * first["open"]:
+        if not _doubling_is_affordable(paths, OPEN_PATHS_PER_EDGE * first["open"]):
             seeds = paths.rows.groupBy("id").agg(F.expr("max(length) AS value"))
             upwards = reverse_edges(first.rows.selectExpr("id AS src", "ahead AS dst"))
-            return propagate(seeds, upwards, "max(value + hop)").toDF("id", "length")
+            return propagate(seeds, upwards, "max(value)", "value + 1").toDF("id", "length")
         doubled = (
             paths.rows.where("ahead IS NOT NULL")
             .toDF("id", "via", "covered")
@@ -108,11 +115,11 @@ def edge_costs(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     pairs = transitive_closure(vertices, edges)
     returns = pairs.selectExpr("root AS dst", "node AS src", "true AS cyclic")
     marked = materialize(edges.select("src", "dst").join(returns, ["src", "dst"], "left").fillna(False))
-    cyclic, leaving = marked.where("cyclic"), marked.where("NOT cyclic")
+    cyclic, leaving = marked.where("cyclic").drop("cyclic"), marked.where("NOT cyclic")
 
     first_step = ("src AS origin", "dst AS id", "named_struct('low', dst, 'high', dst) AS value")
     span = "named_struct('low', min(value.low), 'high', max(value.high))"
-    inside = propagate(cyclic.selectExpr(*first_step), cyclic, span, allowed="dst <> origin")
+    inside = propagate(cyclic.selectExpr(*first_step), cyclic, span, "IF(dst = origin, NULL, value)")
     outside = (
         inside.join(leaving.withColumnRenamed("src", "id"), "id")
         .select("origin", "dst", "value")
@@ -128,9 +135,9 @@ def edge_costs(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         .groupBy(F.expr("origin AS src"), F.expr("value.low AS dst"))
         .agg(F.expr("count(*) AS saved"))
     )
-    brings = materialize(pairs.groupBy(F.expr("root AS dst")).agg(F.expr("count(*) AS brings")))
+    brings = pairs.groupBy(F.expr("root AS dst")).agg(F.expr("count(*) AS brings"))
     return (
         marked.join(saved, ["src", "dst"], "left")
-        .join(brings, "dst")
+        .join(splittable(brings, "dst"), "dst")
         .selectExpr("src", "dst", "brings", "coalesce(saved, 0) AS saved")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph import UnfinishedError
+from depotlens.operators.skew import splittable
 from depotlens.runtime.scratch import store
 
 MAX_PASSES = 10_000
@@ -20,14 +21,14 @@ def propagate(
     seeds: DataFrame,
     edges: DataFrame,
     combine: str,
-    allowed: str = "true",
+    across: str = "value",
     max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Send each seed's ``value`` from its vertex ``id`` along the edges, to a fixed point.
 
-    Further columns of ``seeds`` are keys that keep values apart. ``combine`` is an idempotent SQL
-    aggregate over the ``value`` rows that arrive at a vertex, where ``hop`` is 1 for a value
-    that crossed an edge and 0 for the vertex's own. ``allowed`` may bar a key from some ``dst``.
+    Further columns of ``seeds`` are keys that keep values apart. ``across`` is the SQL for what a
+    value becomes on crossing an edge, or null where it may not; it can use the keys and the
+    edge's columns. ``combine`` is an idempotent SQL aggregate of the values at a vertex.
 
     Only rows that changed are sent on, several hops per pass, and they are combined in every
     task before the shuffle, so a hub receives one row per task.
@@ -36,12 +37,19 @@ def propagate(
     keys = [name for name in columns if name not in ("id", "value")]
     merged = F.expr(f"{combine} AS value")
     # A loop on each receiver lets it keep its value from one hop to the next.
-    both = "inline(array(struct(src AS id, dst, 1 AS hop), struct(dst AS id, dst, 0 AS hop)))"
-    links = store(edges.selectExpr(both).distinct())
+    carried = [name for name in edges.columns if name not in ("src", "dst")]
+    looped = edges.selectExpr("*", "explode(array(true, false)) AS crossing").selectExpr(
+        "IF(crossing, src, dst) AS id",
+        "dst",
+        "crossing",
+        *(f"IF(crossing, {name}, NULL) AS {name}" for name in carried),
+    )
+    links = store(looped.distinct())
 
     def send(rows: DataFrame) -> DataFrame:
-        sent = rows.join(links.rows, "id").where(allowed)
-        return sent.selectExpr("dst AS id", *keys, "value", "hop", "false AS stored")
+        value = f"IF(crossing, {across}, value) AS value"
+        sent = rows.join(links.rows, "id").selectExpr("dst AS id", *keys, value, "false AS stored")
+        return sent.where("value IS NOT NULL")
 
     state = store(seeds.selectExpr("*", "true AS changed"), changed="count(*)")
     for _ in range(max_passes + 1):
@@ -50,9 +58,9 @@ def propagate(
             return state.rows.select(columns)
         arrived = send(state.rows.where("changed"))
         for _ in range(HOPS_PER_PASS - 1):
-            arrived = send(arrived.groupBy("id", *keys).agg(merged))
+            arrived = send(splittable(arrived.groupBy("id", *keys).agg(merged), "id"))
         updated = (
-            arrived.union(state.rows.selectExpr("id", *keys, "value", "0", "true"))
+            arrived.union(state.rows.selectExpr("id", *keys, "value", "true"))
             .groupBy("id", *keys)
             .agg(merged, F.expr("max(IF(stored, value, NULL)) AS old"))
             .selectExpr(*columns, "NOT value <=> old AS changed")
@@ -68,7 +76,7 @@ def distances_to(targets: DataFrame, edges: DataFrame) -> DataFrame:
     The search runs backwards from the targets, so its cost follows the size of the answer.
     """
     seeds = targets.select("id").distinct().selectExpr("id", "id AS target", "0L AS value")
-    found = propagate(seeds, reverse_edges(edges), "min(value + hop)")
+    found = propagate(seeds, reverse_edges(edges.select("src", "dst")), "min(value)", "value + 1")
     return found.withColumnRenamed("value", "distance")
 
 

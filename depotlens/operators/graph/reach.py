@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.operators.graph.cycles import condensed_closure
+from depotlens.operators.graph.closure import Closure, reachability
+from depotlens.operators.graph.pivots import PIVOTS, busiest_pivots, side_sizes, sides_of
 
 MAX_VARIANTS = 63
 
@@ -15,36 +16,62 @@ class ReachCounts:
 
     Both results have (id, counts), with one count per variant. A vertex never counts itself,
     and one whose counts are all 0 may have no row.
+
+    A large cycle group, or a hub with many dependencies, makes a closure quadratic: everything
+    above it reaches everything below it. If the closure grows like that, the most central vertex
+    becomes a *landmark*. Pairs with a path through it are counted by multiplication, and only
+    the others are spelled out.
     """
 
     def __init__(self, edges: DataFrame, variants: int = 1):
         if not 1 <= variants <= MAX_VARIANTS:
             raise ValueError(f"one closure holds 1 to {MAX_VARIANTS} variants, not {variants}")
         self._variants = variants
-        self._pairs, self._members = condensed_closure(edges, variants)
+        closure = reachability(edges)
+        self._sides = None if closure.grow_while_sparse() else self._landmark_sides(closure)
+        self.uses_landmark = self._sides is not None
+        if not self.uses_landmark:
+            self._pairs = closure.pairs()
+        else:
+            # A path that avoids the landmark's pairs at its ends avoids them on every edge.
+            remaining = reachability(self._around_landmark(closure.edges(), "src", "dst"))
+            self._pairs = self._around_landmark(remaining.pairs(), "root", "node")
+            self._sizes = side_sizes(self._sides, variants)
 
     def descendants(self) -> DataFrame:
-        return self._count(self._pairs.selectExpr("root AS id", "node AS other", "graphs"))
+        return self._count("root", "above", "below")
 
     def ancestors(self) -> DataFrame:
-        return self._count(self._pairs.selectExpr("node AS id", "root AS other", "graphs"))
-
-    def _count(self, pairs: DataFrame) -> DataFrame:
-        sums = ", ".join(f"sum(getbit(graphs, {bit}) * size)" for bit in range(self._variants))
-        counts = F.expr(f"array({sums}) AS counts")
-        if self._members is None:
-            return pairs.selectExpr("*", "1L AS size").groupBy("id").agg(counts)
-
-        # There is at most one contracted group per pivot, so their sizes are safe to broadcast.
-        sizes = self._members.groupBy(F.expr("unit AS other")).agg(F.expr("count(*) AS size"))
-        fellows = sizes.selectExpr("other AS id", "other", "-1L AS graphs", "size - 1 AS size")
-        per_unit = (
-            pairs.join(F.broadcast(sizes), "other", "left")
-            .fillna(1, ["size"])
-            .unionByName(fellows)
-            .groupBy("id")
-            .agg(counts, F.expr("bool_or(id = other) AS contracted"))
+        return self._count("node", "below", "above")
+
+    def _landmark_sides(self, closure: Closure) -> DataFrame | None:
+        """Masks of the variants in which each vertex is above and below the best landmark."""
+        edges = closure.edges()
+        pivots = busiest_pivots(edges)
+        sizes = side_sizes(sides_of(pivots, edges.withColumn("graphs", F.expr("-1L"))), PIVOTS)
+        covered = [above * below for above, below in zip(sizes["above"], sizes["below"])]
+        if max(covered) < closure.pair_count:
+            return None
+        landmark = pivots.where(F.col("value") == 1 << covered.index(max(covered)))
+        return sides_of(landmark.withColumn("value", F.expr("-1L")), edges)
+
+    def _around_landmark(self, pairs: DataFrame, start: str, end: str) -> DataFrame:
+        """Clear the variants in which a path from ``start`` to ``end`` passes the landmark."""
+        return (
+            pairs.join(self._sides.selectExpr(f"id AS {start}", "above"), start, "left")
+            .join(self._sides.selectExpr(f"id AS {end}", "below"), end, "left")
+            .selectExpr(start, end, "graphs & ~coalesce(above & below, 0) AS graphs")
+            .where("graphs <> 0")
         )
-        of_groups = F.broadcast(per_unit.where("contracted").selectExpr("id AS unit", "counts"))
-        of_members = self._members.join(of_groups, "unit").select("id", "counts")
-        return per_unit.where("NOT contracted").select("id", "counts").union(of_members)
+
+    def _count(self, end: str, own_side: str, far_side: str) -> DataFrame:
+        rows = self._pairs.selectExpr(f"{end} AS id", "graphs")
+        terms = [f"getbit(graphs, {bit})" for bit in range(self._variants)]
+        if self.uses_landmark:
+            rows = rows.unionByName(self._sides, allowMissingColumns=True).fillna(0)
+            terms = [
+                f"{term} + getbit({own_side}, {bit}) * ({size}L - getbit({far_side}, {bit}))"
+                for bit, (term, size) in enumerate(zip(terms, self._sizes[far_side]))
+            ]
+        sums = ", ".join(f"sum({term})" for term in terms)
+        return rows.groupBy("id").agg(F.expr(f"array({sums}) AS counts"))

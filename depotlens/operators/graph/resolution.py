@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.functions.versions import just_above, release_order, version_range
+from depotlens.functions.versions import NO_UPPER_LIMIT, just_above, release_order, version_range
 from depotlens.operators.graph.closure import transitive_closure
 from depotlens.operators.graph.propagation import propagate
 from depotlens.operators.sequences import as_of_join
+from depotlens.operators.skew import splittable
 from depotlens.runtime.scratch import materialize
 
 
@@ -35,50 +36,57 @@ def candidate_releases(uploads: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
-def _needs(releases: DataFrame, links: DataFrame) -> DataFrame:
-    """(serial, dst, declared, low, high, pick): each requirement and the release it asks for."""
-    declared = materialize(links.selectExpr("serial", "dst", "nvl(version, '') AS declared").distinct())
+def _needs(releases: DataFrame, newest: DataFrame, links: DataFrame) -> DataFrame:
+    """(serial, dst, declared, low, pick): the release that each requirement asks for, if any.
+
+    Only the requirements of releases that can be asked for are kept, a small part of the history.
+    """
+    declared = links.selectExpr("serial", "dst", "nvl(version, '') AS declared")
     low, high = version_range("declared")
     ranges = materialize(declared.select("declared").distinct().withColumns({"low": low, "high": high}))
-    limited = materialize(
-        declared.join(ranges, "declared").selectExpr(
-            "*", "min(high) OVER (PARTITION BY serial, dst) AS ceiling"
-        )
-    )
+    ranged = declared.join(ranges, "declared")
+
+    ceilings = ranged.where(F.col("high") != NO_UPPER_LIMIT).groupBy("serial", "dst")
     offers = releases.select(F.col("id").alias("dst"), just_above("rank").alias("fits"), "serial")
-    picks = as_of_join(limited.select("dst", "ceiling").distinct(), offers, "dst", "ceiling", "fits")
-    picks = materialize(picks.selectExpr("dst", "ceiling", "match.serial AS pick"))
-    return materialize(limited.join(picks, ["dst", "ceiling"]).drop("ceiling"))
+    capped = as_of_join(ceilings.agg(F.expr("min(high) AS high")), offers, "dst", "high", "fits")
+    capped = materialize(capped.selectExpr("serial", "dst", "true AS capped", "match.serial AS older"))
+    wanted = newest.select("serial").union(capped.select("older")).distinct()
+    return materialize(
+        ranged.join(splittable(wanted, "serial"), "serial", "left_semi")
+        .join(capped, ["serial", "dst"], "left")
+        .join(newest.toDF("dst", "latest"), "dst", "left")
+        .selectExpr("serial", "dst", "declared", "low", "IF(capped, older, latest) AS pick")
+        .distinct()
+    )
 
 
-def _choices(releases: DataFrame, needs: DataFrame) -> DataFrame:
-    """(slot, install, id, serial, contested): per install, the oldest release reached of each id."""
-    newest = materialize(releases.groupBy(F.expr("id AS install")).agg(F.expr("max(serial) AS id")))
-    wanted = newest.selectExpr("id AS serial").union(needs.select("pick")).distinct()
-    edges = needs.join(wanted, "serial").selectExpr("serial AS src", "pick AS dst").dropna().distinct()
-    return materialize(
-        transitive_closure(newest, edges)
-        .join(newest.withColumnRenamed("id", "root"), "root")
-        .join(releases.selectExpr("serial AS node", "id"), "node")
-        .groupBy("install", "id")
+def _members(releases: DataFrame, newest: DataFrame, needs: DataFrame) -> DataFrame:
+    """(install, id, serial): the oldest release reached of each id that is still needed then."""
+    edges = needs.selectExpr("serial AS src", "pick AS dst").dropna().distinct()
+    pairs = transitive_closure(newest.selectExpr("serial AS id"), edges)
+    pairs = pairs.join(releases.selectExpr("serial AS node", "id"), "node")
+    reached = pairs.join(newest.toDF("install", "root"), "root").select("install", "id", "node")
+    choices = materialize(
+        reached.groupBy("install", "id")
         .agg(F.expr("min(node) AS serial"), F.expr("count(*) > 1 AS contested"))
         .withColumn("slot", F.monotonically_increasing_id())
     )
 
-
-def _still_needed(choices: DataFrame, needs: DataFrame) -> DataFrame:
-    """Drop the members that no chosen release leads to. Only contested installs can have any."""
-    contested = choices.where("contested").select("install").distinct()
-    doubtful = choices.join(contested, "install", "left_semi")
-    edges = (
-        doubtful.join(needs.selectExpr("serial", "dst AS needed"), "serial")
-        .join(doubtful.selectExpr("install", "id AS needed", "slot AS dst"), ["install", "needed"])
-        .selectExpr("slot AS src", "dst")
+    # Only what lies below a release that was passed over can have lost its reason to be there.
+    passed_over = reached.join(choices.where("contested"), ["install", "id"]).where("node > serial")
+    below = passed_over.selectExpr("install", "node AS root").join(pairs, "root")
+    doubtful = choices.where("id <> install").join(below, ["install", "id"], "left_semi")
+    doubtful = materialize(doubtful.selectExpr("install", "id AS dst", "slot AS doubtful"))
+    reasons = materialize(
+        choices.join(needs, "serial")
+        .join(doubtful, ["install", "dst"])
+        .selectExpr("slot AS src", "doubtful AS dst")
     )
-    starts = doubtful.where("id = install").selectExpr("slot AS id", "true AS value")
-    reached = propagate(starts, edges, "max(value)").selectExpr("id AS slot")
-    settled = choices.join(contested, "install", "left_anti")
-    return materialize(settled.unionByName(choices.join(reached, "slot", "left_semi")))
+    certain = reasons.join(doubtful.selectExpr("doubtful AS src"), "src", "left_anti")
+    seeds = certain.selectExpr("dst AS id", "true AS value").distinct()
+    confirmed = propagate(seeds, reasons, "max(value)").selectExpr("id AS slot")
+    dropped = doubtful.selectExpr("doubtful AS slot").join(confirmed, "slot", "left_anti")
+    return choices.join(materialize(dropped), "slot", "left_anti").select("install", "id", "serial")
 
 
 def resolve_installs(releases: DataFrame, links: DataFrame) -> DataFrame:
@@ -88,13 +96,21 @@ def resolve_installs(releases: DataFrame, links: DataFrame) -> DataFrame:
     declared ``version`` range. If the choice fails a member's requirement, ``unmet`` and
     ``unmet_range`` name one, and ``resolved`` is false on all rows of that install.
     """
-    needs = _needs(releases, links)
-    members = _still_needed(_choices(releases, needs), needs).select("install", "id", "serial")
-    chosen = members.join(releases.select("serial", "rank"), "serial")
+    newest = materialize(releases.groupBy("id").agg(F.expr("max(serial) AS serial")))
+    needs = _needs(releases, newest, links)
+    members = _members(releases, newest, needs)
+
+    # No choice is newer than a requirement's pick, so only lower limits remain to be checked,
+    # and only those above the oldest release that anything picks.
+    ranks = releases.select("serial", "rank")
+    oldest = needs.groupBy("dst").agg(F.expr("min(pick) AS serial")).join(ranks, "serial")
+    unmet = "pick IS NULL OR rank < low"
+    at_risk = needs.join(oldest.drop("serial"), "dst", "left").where(unmet).drop("rank")
+    chosen = members.join(ranks, "serial").selectExpr("install", "id AS dst", "rank")
     failures = materialize(
-        members.join(needs, "serial")
-        .join(chosen.selectExpr("install", "id AS dst", "rank"), ["install", "dst"], "left")
-        .where("rank IS NULL OR rank < low OR rank >= high")
+        members.join(materialize(at_risk), "serial")
+        .join(chosen, ["install", "dst"], "left")
+        .where(unmet)
         .groupBy("install", "id")
         .agg(F.expr("min(struct(dst AS unmet, declared AS unmet_range)) AS first"))
         .select("install", "id", "first.*")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlens.runtime.scratch import materialize, store
+from depotlens.runtime.scratch import Stored, materialize, store
 
 BLOCK_ROWS = 1000
 
@@ -17,19 +17,30 @@ def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFram
     return rows.toDF(*(name if name in keep else f"{name}_{suffix}" for name in rows.columns))
 
 
+def group_sizes(rows: DataFrame, keys: Sequence[str]) -> Stored:
+    """The ``_size`` of each group of several rows, with the figures ``largest`` and ``pairs``."""
+    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _size")).where("_size > 1")
+    pairs = "coalesce(sum(_size / 2 * (_size - 1)), 0)"
+    return store(sizes, largest="coalesce(max(_size), 0)", pairs=pairs)
+
+
 def matching_pairs(
-    rows: DataFrame, keys: Sequence[str], condition: str, block_rows: int = BLOCK_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    condition: str,
+    sizes: Stored | None = None,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Pairs of rows with equal ``keys`` that meet ``condition`` on columns ``*_a`` and ``*_b``.
 
     Callers pick keys so selective that most matches are results. A key with more than
     ``block_rows`` rows is cut into blocks, and each pair of blocks is joined on its own.
-    ``rows`` is read three times, so it should be stored or cheap.
+    ``rows`` is read several times, so it should be stored or cheap. Pass its ``group_sizes``
+    if they are already known.
     """
     keys = list(keys)
-    counts = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {block_rows})) AS _blocks"))
-    hot = store(counts.where("_blocks > 1"), keys="count(*)")
-    if not hot["keys"]:
+    sizes = sizes or group_sizes(rows, keys)
+    if sizes["largest"] <= block_rows:
         return suffixed(rows, "a", keys).join(suffixed(rows, "b", keys), keys).where(condition)
 
     grid = [*keys, "_block_a", "_block_b"]
@@ -37,7 +48,8 @@ def matching_pairs(
     tasks = max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
-    sized = rows.join(hot.rows, keys, "left").fillna(1, ["_blocks"])
+    blocks = sizes.rows.selectExpr(*keys, f"int(ceil(_size / {block_rows})) AS _blocks")
+    sized = rows.join(blocks.where("_blocks > 1"), keys, "left").fillna(1, ["_blocks"])
 
     def side(own: str, other: str) -> DataFrame:
         placed = sized.select(

@@ -7,10 +7,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.operators.pairs import matching_pairs, suffixed
+from depotlens.operators.pairs import group_sizes, matching_pairs, suffixed
 from depotlens.operators.sequences import in_order, ordinal
+from depotlens.operators.skew import splittable
 from depotlens.runtime.parallel import run_together
-from depotlens.runtime.scratch import materialize
+from depotlens.runtime.scratch import Stored, materialize, store
+
+# A signature that more sets than this have in common is lengthened.
+CROWDED_SIGNATURE_SETS = 32
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -52,24 +56,61 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     return found["equal"].unionByName(found["near"])
 
 
-def _similar_distinct_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Prefix and position filtering (Xiao, Wang, Lin and Yu, WWW 2008) on (id, item, size).
+def _signatures(ranked: DataFrame, threshold: Fraction) -> tuple[DataFrame, Stored]:
+    """Signatures, with their group sizes, such that any two similar sets have one in common.
 
-    With each set's items ordered rarest first, two similar sets must share an early item.
-    Common items come last, so they hardly ever bring sets together.
+    With each set's items ordered rarest first, the first item that two similar sets share must
+    come early in both (prefix filtering: Xiao, Wang, Lin and Yu, WWW 2008). The same holds for
+    the second, and so on. So a signature that is crowded gains each item that could be shared
+    next, for as long as that saves more comparisons than it adds signatures.
     """
-    top, bottom = threshold.numerator, threshold.denominator
-    frequencies = materialize(members.groupBy("item").count().where("count > 1"))
+
+    def suffices(shared: str) -> str:
+        return f"({shared}) * {threshold.denominator} >= {threshold.numerator} * size"
+
+    columns = ["id", "size", "rest"]
+    signatures = ranked.where(suffices("rest"))
+    signatures = signatures.selectExpr(*columns, "0 AS earlier", "xxhash64(item) AS signature")
+    sizes = group_sizes(signatures, ["signature"])
+    work = sizes["pairs"]
+    while sizes["largest"] > CROWDED_SIGNATURE_SETS:
+        # Lengthening reads each set's items, which must cost less than comparing with the crowd.
+        crowded = f"count(*) > greatest({CROWDED_SIGNATURE_SETS}, avg(size)) AS crowded"
+        crowds = signatures.groupBy("signature").agg(F.expr(crowded)).where("crowded")
+        marked = signatures.join(splittable(crowds, "signature"), "signature", "left").fillna(False)
+        lengthened = (
+            marked.where("crowded")
+            .withColumnRenamed("rest", "passed")
+            .join(ranked.drop("size"), "id")
+            .where(f"rest < passed AND {suffices('earlier + 1 + rest')}")
+            .selectExpr(*columns, "earlier + 1", "xxhash64(signature, item)")
+        )
+        # A signature that is already enough for its set may be all that it shares, and stays.
+        kept = marked.where(f"NOT crowded OR {suffices('earlier + 1')}")
+        kept = kept.withColumn("rest", F.expr("IF(crowded, 1, rest)"))
+        longer = store(kept.select(signatures.columns).union(lengthened), count="count(*)")
+        finer = group_sizes(longer.rows, ["signature"])
+        if finer["pairs"] + longer["count"] > 0.8 * work:
+            break
+        signatures, sizes, work = longer.rows, finer, finer["pairs"] + longer["count"]
+    return signatures, sizes
+
+
+def _similar_distinct_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Find candidates among (id, item, size) rows by signature, and count what they share."""
+    frequencies = members.groupBy("item").agg(F.expr("-count(*) AS rarity")).where("rarity < -1")
     # Counting from the commonest item gives `rest`: this item and all commoner ones in its set.
-    shareable = members.join(frequencies, "item").withColumn("count", -F.col("count"))
-    ranked = materialize(in_order(shareable, ["id"], ["count", "item"], rest=ordinal()).drop("count"))
+    shareable = members.join(materialize(frequencies), "item")
+    ranked = materialize(in_order(shareable, ["id"], ["rarity", "item"], rest=ordinal()).drop("rarity"))
 
     def enough(shared: str) -> str:
-        return f"{shared} * {top + bottom} >= {top} * (size_a + size_b)"
+        top, bottom = threshold.numerator, threshold.denominator
+        return f"({shared}) * {top + bottom} >= {top} * (size_a + size_b)"
 
-    prefixes = ranked.where(f"rest * {bottom} >= {top} * size")
+    signatures, sizes = _signatures(ranked, threshold)
+    promising = f"id_a < id_b AND {enough('earlier_a + least(rest_a, rest_b)')}"
     return (
-        matching_pairs(prefixes, ["item"], f"id_a < id_b AND {enough('least(rest_a, rest_b)')}")
+        matching_pairs(signatures, ["signature"], promising, sizes)
         .select("id_a", "id_b", "size_a", "size_b")
         .distinct()
         .join(ranked.selectExpr("id AS id_a", "item"), "id_a")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from depotlens.functions.dates import epoch_to_date, text_to_date
 from depotlens.functions.text import default_severity, dist_version_key, has_prefix, release_key
 from depotlens.functions.versions import clean_version, default_empty_version, default_null_version
+from depotlens.operators.skew import splittable
 
 # Ticket statuses that count as closed, and the name prefixes of bundles and joke distributions,
 # which have no weight.
@@ -100,7 +101,8 @@ def filter_open_tickets(tickets: DataFrame, closed: Sequence[str] = CLOSED_STATU
 
 
 def tickets_of_known_distributions(tickets: DataFrame, indexed: DataFrame) -> DataFrame:
-    return tickets.join(indexed, "distribution", "left_semi").select(tickets.columns)
+    known = tickets.join(indexed, "distribution", "left_semi").select(tickets.columns)
+    return splittable(known, "distribution")
 
 
 def clean_tickets(tickets: DataFrame) -> DataFrame:

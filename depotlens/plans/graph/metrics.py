@@ -14,6 +14,7 @@ from depotlens.operators.graph import metrics
 from depotlens.operators.graph.pagerank import pagerank
 from depotlens.operators.graph.propagation import estimate_reach, reverse_edges
 from depotlens.operators.ranking import heaviest
+from depotlens.operators.skew import splittable
 from depotlens.operators.staging import UNWEIGHTED_PREFIXES, stage_requires
 from depotlens.plans.archive import Archive, Data
 from depotlens.runtime.parallel import run_together
@@ -101,9 +102,9 @@ def graph_metrics_by_year(
     current = materialize(
         archive.dated_uploads.withColumn("since", F.year(epoch_to_date("released")) - first_year)
         .where(f"since < {years}")
-        .join(archive.vertices.select("id", "distribution"), "distribution")
-        .groupBy("id", "distribution", F.expr("greatest(since, 0) AS since"))
+        .groupBy("distribution", F.expr("greatest(since, 0) AS since"))
         .agg(F.expr("max(struct(released, release)).release AS release"))
+        .join(archive.vertices.select("id", "distribution"), "distribution")
         .selectExpr("*", f"lead(since, 1, {years}) OVER (PARTITION BY id ORDER BY since) AS until")
     )
     present = current.groupBy(F.expr("id AS dst")).agg(F.expr("min(since) AS debut"))
@@ -111,7 +112,8 @@ def graph_metrics_by_year(
     links = (
         stage_requires(current, archive["src_meta_dependency"])
         .transform(metrics.link_requirements, archive["src_mods"], archive.vertices)
-        .join(materialize(present), "dst")
+        .join(splittable(present, "dst"), "dst")
+        .transform(splittable, "dst")
         .withColumn("states", F.expr(both_exist))
         .where("states <> 0")
     )

@@ -90,7 +90,7 @@ def dependency_cycles(spark: SparkSession, data: Data) -> DataFrame:
     """Distributions that depend on each other in a circle, and whether they do so at run time."""
     archive = Archive.open(spark, data)
     edges = archive.stored_edges
-    members = materialize(cycles.cycle_groups(edges))
+    members = materialize(cycles.cycle_groups(cycles.trim(edges)))
 
     def named() -> DataFrame:
         on_cycle = archive.vertices.join(members, "id", "left_semi")
@@ -100,7 +100,7 @@ def dependency_cycles(spark: SparkSession, data: Data) -> DataFrame:
         # A cycle of runtime edges lies within one of the groups that are already known.
         inner = edges.where("runtime").join(members.toDF("src", "unit"), "src")
         inner = inner.join(members.toDF("dst", "unit"), ["dst", "unit"], "left_semi")
-        return cycles.cycle_groups(materialize(inner))
+        return cycles.cycle_groups(inner)
 
     groups, running = run_together(spark, {"named": named, "at_runtime": at_runtime}).values()
     return groups.join(running, "id", "left").selectExpr(
@@ -112,10 +112,10 @@ def build_order(spark: SparkSession, data: Data) -> DataFrame:
     """Waves for rebuilding the archive: dependencies first, and each cycle as one unit."""
     archive = Archive.open(spark, data)
     edges = archive.stored_edges.select("src", "dst")
-    members = materialize(cycles.cycle_groups(edges))
+    members = materialize(cycles.cycle_groups(cycles.trim(edges)))
     steps = {
         "units": lambda: components.name_groups(archive.vertices, members.toDF("id", "label"), "name"),
-        "waves": lambda: paths.longest_path_lengths(cycles.contract(edges, members).distinct()),
+        "waves": lambda: paths.longest_path_lengths(cycles.contract(edges, members)),
     }
     units, waves = run_together(spark, steps).values()
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from depotlens.functions.dates import SECONDS_PER_DAY, epoch_to_date, text_to_epoch
 from depotlens.operators import staging
 from depotlens.operators.sequences import Running, as_of_join, following, in_order, ordinal, previous
+from depotlens.operators.skew import splittable
 from depotlens.plans.archive import Archive, Data
 from depotlens.runtime.scratch import materialize
 from depotlens.sinks.snapshot import write_table
@@ -152,6 +153,7 @@ def index_lag(spark: SparkSession, data: Data) -> DataFrame:
     return (
         uploads.join(listed, "distribution")
         .where("released > indexed_at")
+        .transform(splittable, "distribution")
         .groupBy("id", "distribution", "indexed_release")
         .agg(
             F.expr("count(*) AS newer_releases"),

@@ -41,7 +41,7 @@ def apply_ratings(spark: SparkSession, data: Data, output: str | None = None) ->
         "download": downloaded.withColumnRenamed("line_id", "seq"),
     }
     for origin, batch in batches.items():
-        named = table.read().join(batch, "distribution", "left_semi")
+        named = table.read().join(batch.select("distribution").distinct(), "distribution")
         table.merge(tables.apply_ratings(named, batch.withColumn("origin", F.lit(origin))))
     return table.read()
 

@@ -125,9 +125,11 @@ def unsatisfied_requirements(spark: SparkSession, data: Data) -> DataFrame:
         dotted_order("required") > F.col("dotted_offer"),
     )
     return (
-        archive.cleaned_requirements.withColumnRenamed("version", "required")
+        tables.build_requires(archive.cleaned_requirements)
+        .withColumnRenamed("version", "required")
+        .where("required <> '0'")
+        .distinct()
         .join(offers, "module")
         .where(too_new)
         .select("distribution", "module", "phase", "required", "offered", "provider")
-        .distinct()
     )

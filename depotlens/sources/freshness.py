@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from depotlens.functions.dates import SECONDS_PER_DAY, epoch_seconds, text_to_epoch
 from depotlens.functions.text import release_key
+from depotlens.operators.skew import splittable
 
 # Seconds after which each source must be fetched again.
 MAX_AGE_SECONDS = {"uploads": 3600, "tickets": 3600, "testers": 3600, "metadata": 60}
@@ -24,11 +25,15 @@ def event_times(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     uploads = sources["src_uploads"].withColumns(
         {"time": F.col("released"), "release": release_key("author", "filename")}
     )
+
+    def covered_by(source: str, keys: list[str]) -> DataFrame:
+        return uploads.join(splittable(sources[source].select(keys).distinct(), keys[0]), keys)
+
     return {
         "uploads": uploads,
         "tickets": sources["src_tickets"].withColumn("time", text_to_epoch("updated")),
-        "testers": uploads.join(sources["src_testers"], ["dist", "version"], "left_semi"),
-        "metadata": uploads.join(sources["src_meta_distribution"], "release", "left_semi"),
+        "testers": covered_by("src_testers", ["dist", "version"]),
+        "metadata": covered_by("src_meta_distribution", ["release"]),
     }
 
 

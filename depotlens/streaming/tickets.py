@@ -13,6 +13,7 @@ from depotlens.operators import staging
 from depotlens.operators.tables import LAYOUTS
 from depotlens.plans.archive import Archive, Data
 from depotlens.runtime.parallel import run_together
+from depotlens.runtime.scratch import store
 from depotlens.sinks.incremental import AppendTable, KeyedTable
 from depotlens.streaming.feeds import Tracker, backfill
 
@@ -56,18 +57,16 @@ def track_open_tickets(tickets: DataFrame, indexed: DataFrame, output: str) -> T
         counts.merge(_add_up(added.unionByName(so_far)), batch=batch)
 
     def apply(rows: DataFrame, batch: int) -> None:
+        stored = store(rows)
         dates = {name: F.col(f"{name}_on") for name in ("created", "updated")}
-        cleaned = rows.where("wanted").withColumns({"severity": default_severity("severity"), **dates})
+        cleaned = stored.rows.withColumns({"severity": default_severity("severity"), **dates})
         writes = {
-            "ticket": partial(loaded.append, cleaned, batch),
-            "quarantine": partial(quarantine.append, rows.where("faulty"), batch),
-            "counts": partial(count, rows, batch),
+            "ticket": partial(loaded.append, cleaned.where("wanted"), batch),
+            "quarantine": partial(quarantine.append, stored.rows.where("faulty"), batch),
+            "counts": partial(count, stored.rows, batch),
         }
-        rows.persist()
-        try:
-            run_together(spark, writes)
-        finally:
-            rows.unpersist()
+        run_together(spark, writes)
+        stored.discard()
 
     return Tracker.of(judged, apply, counts.read, output)
 

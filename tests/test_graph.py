@@ -61,6 +61,7 @@ def results(spark, background):
 
     def counts():
         both = ReachCounts(variants, 2)
+        assert both.uses_landmark
         return dict(rows_of(both.descendants())), dict(rows_of(both.ancestors()))
 
     def grouping():
@@ -69,7 +70,7 @@ def results(spark, background):
 
     calls = {
         "counts": counts,
-        "cycles": lambda: rows_of(cycles.cycle_groups(edges)),
+        "cycles": lambda: rows_of(cycles.cycle_groups(cycles.trim(edges))),
         "costs": lambda: rows_of(paths.edge_costs(vertices, edges)),
         "chains": lambda: rows_of(paths.deepest_chains(vertices, edges)),
         "communities": grouping,
@@ -81,8 +82,9 @@ def results(spark, background):
         "unfinished": lambda: closure.transitive_closure(vertices, edges, max_passes=1),
     }
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(cycles, "SUSPICIOUS_PAIRS", 0)
-        patch.setattr(cycles, "SUSPICIOUS_PAIRS_PER_EDGE", 2)
+        patch.setattr(closure, "SPARSE_PAIRS", 400)
+        patch.setattr(closure, "SPARSE_PAIRS_PER_EDGE", 2)
+        patch.setattr(closure, "WIDE_ROOT_PAIRS", 20)
         patch.setattr(cycles, "TRIM_ABOVE_EDGES", 0)
         patch.setattr(closure, "CANDIDATES_PER_PAIR", 4)
         patch.setattr(paths, "OPEN_PATHS_PER_EDGE", 3)
@@ -104,7 +106,7 @@ def test_search_from_targets_agrees_with_the_closure(results):
     assert_rows(results("targets"), [row for row in results("closure") if row[1] in (3, 70, 147)])
 
 
-def test_counts_of_both_variants_survive_contracting_cycles(results):
+def test_counts_of_both_variants_are_exact_around_a_landmark(results):
     descendants, ancestors = results("counts")
     for variant, edges in enumerate([EDGES, THINNED]):
         reached = {root: search(edges, root) for root in VERTICES}

@@ -17,8 +17,8 @@ EVENTS = [
 ]
 PROBES = [(n, draw.choice(["hot", "cold1", None]), draw.choice([None, -1, n, n])) for n in range(99)]
 # Small sets over few items, so that copies and near copies abound, and five long ones.
-SETS = {n: set(draw.sample("abcdefghij", draw.randint(1, 8))) for n in range(120)}
-SETS |= {200 + n: {*"abc", *map(str, range(n, 40))} for n in range(5)}
+SETS = {n: set(draw.sample("abcdefghij", draw.randint(1, 8))) for n in range(600)}
+SETS |= {600 + n: {*"abc", *map(str, range(n, 40))} for n in range(5)}
 NAMES = ["".join(letters) for size in range(4) for letters in product("aé\U0001f600", repeat=size)]
 
 

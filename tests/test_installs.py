@@ -1,7 +1,13 @@
 """Choosing releases under version ranges."""
 
+import operator
+import re
+from collections import defaultdict
+
+import pytest
+
 from depotlens.plans.graph.installs import resolve_install_versions
-from tests.support import write_archive
+from tests.support import defined_rows, write_archive
 
 # Distribution, then version, then what that release requires.
 HISTORY = {
@@ -17,10 +23,11 @@ HISTORY = {
 }
 
 
-def test_installs_meet_every_range_or_name_the_conflict(spark, tmp_path):
+@pytest.fixture(scope="module")
+def plans(spark, background, awkward, tmp_path_factory):
     releases = [(name, version) for name, versions in HISTORY.items() for version in versions]
-    write_archive(
-        tmp_path,
+    by_hand = write_archive(
+        tmp_path_factory.mktemp("history"),
         src_auths=[(1, "A", "")],
         src_dists=[(n, name, None, name, 1) for n, name in enumerate(HISTORY)],
         src_mods=[(name, None, n) for n, name in enumerate(HISTORY)],
@@ -31,7 +38,15 @@ def test_installs_meet_every_range_or_name_the_conflict(spark, tmp_path):
             for module, wanted in HISTORY[name][version].items()
         ],
     )
-    rows = resolve_install_versions(spark, tmp_path).collect()
+
+    def plan(data):
+        return resolve_install_versions(spark, data).collect()
+
+    return {"by hand": background(plan, by_hand), "sample": background(plan, awkward)}
+
+
+def test_installs_meet_every_range_or_name_the_conflict(plans):
+    rows = plans["by hand"].result()
 
     def install(name):
         return sorted((row.member, row.version) for row in rows if row.distribution == name)
@@ -43,3 +58,41 @@ def test_installs_meet_every_range_or_name_the_conflict(spark, tmp_path):
     assert {row.distribution for row in rows if not row.resolved} == {"Torn", "Hopeful", "Unreleased"}
     conflicts = {(*row[:2], row.conflict_with, row.conflict_range) for row in rows if row.conflict_with}
     assert conflicts == {("Torn", "Eager", "Lib", "2"), ("Hopeful", "Hopeful", "Unreleased", "0")}
+
+
+def numbers(version):
+    whole, *rest = version.lstrip("vV").split("_")[0].split(".")
+    groups = re.findall("...", rest[0] + "00") if len(rest) == 1 else rest
+    return [int(group) for group in [whole, *groups]] + [0] * (20 - len(groups))
+
+
+def admits(declared, version):
+    tests = {">": operator.gt, "<": operator.lt, "<=": operator.le, "==": operator.eq}
+    clauses = re.findall(r"([<>]=?|==)?\s*[vV]?([0-9][0-9._]*)", declared or "")
+    return all(tests.get(sign, operator.ge)(numbers(version), numbers(v)) for sign, v in clauses)
+
+
+def test_each_install_holds_just_what_it_needs_and_is_judged_rightly(
+    plans, awkward_sources, awkward_folder
+):
+    names = {number: name for number, name, *_ in defined_rows(awkward_folder, "indexed")}
+    providers = {module: names.get(number) for module, _, number in awkward_sources["src_mods"]}
+    needs = defaultdict(list)
+    for release, module, declared, *_ in awkward_sources["src_meta_dependency"]:
+        if release and providers.get(module) is not None:
+            needs[release].append((providers[module], declared))
+    installs = defaultdict(dict)
+    for row in plans["sample"].result():
+        assert installs[row.distribution].setdefault(row.member, row) is row
+    assert set(installs) == set(names.values())
+
+    for name, members in installs.items():
+        needed, met = [name], members[name].release is not None
+        for member in needed:
+            for other, declared in needs[members[member].release]:
+                if other != member:
+                    met &= other in members and admits(declared, members[other].version)
+                if other in members and other not in needed:
+                    needed.append(other)
+        assert set(members) == set(needed)
+        assert {row.resolved for row in members.values()} == {met}
