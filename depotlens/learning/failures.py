@@ -25,11 +25,11 @@ FEATURES = {
     "fail_rate_before": "earlier_rates / (earlier_versions + 1)",
     "last_fail_rate": "sqrt(greatest(last_rate, 0))",
     "inexperience": "1 / (earlier_versions + 1)",
-    "requirement_volume": "ln(1 + coalesce(modules, 0))",
+    "requirement_volume": "ln(1 + coalesce(requirements, 0))",
 }
 
 
-def _earlier_results(versions: DataFrame) -> DataFrame:
+def _earlier_results(versions: DataFrame, longest_history: int) -> DataFrame:
     """Per distribution and time, the results of its strictly earlier versions.
 
     Versions of the same instant are summed first, so that none of them sees another's result.
@@ -43,6 +43,7 @@ def _earlier_results(versions: DataFrame) -> DataFrame:
         instants,
         ["distribution"],
         ["time"],
+        largest_group=longest_history,
         earlier_versions=sum_before("versions"),
         earlier_failing=sum_before("failing_versions"),
         earlier_rates=sum_before("rates"),
@@ -50,7 +51,7 @@ def _earlier_results(versions: DataFrame) -> DataFrame:
     ).drop("versions", "failing_versions", "rates")
 
 
-def _module_counts(archive: Archive) -> DataFrame:
+def _requirement_counts(archive: Archive) -> DataFrame:
     per_release = archive["src_meta_dependency"].groupBy("release").count()
     return (
         archive["src_uploads"]
@@ -59,7 +60,7 @@ def _module_counts(archive: Archive) -> DataFrame:
         .distinct()
         .join(per_release, "release")
         .groupBy("distribution", "version")
-        .agg(F.expr("max(count) AS modules"))
+        .agg(F.expr("max(count) AS requirements"))
     )
 
 
@@ -70,7 +71,7 @@ def _ranking_quality(scored: DataFrame) -> DataFrame:
         .agg(F.expr("count_if(failing) AS bad"), F.expr("count_if(NOT failing) AS good"))
         .selectExpr("bad", "good", "sum(good) OVER (ORDER BY risk) - good / 2 AS outranked")
         .selectExpr(
-            "sum(bad + good) AS versions",
+            "coalesce(sum(bad + good), 0) AS versions",
             "try_divide(sum(bad * outranked), double(sum(bad)) * sum(good)) AS area_under_roc",
         )
     )
@@ -92,9 +93,10 @@ def predict_failing_release(
     output = output_folder(spark, output, "failures")
     failing = f"fail * {FAILING_ONE_IN} >= reports AS failing"
     versions = materialize(well_tested_versions(archive).selectExpr("*", failing))
+    earlier = _earlier_results(versions, archive.longest_history)
     examples = materialize(
-        versions.join(_earlier_results(versions), ["distribution", "time"])
-        .join(_module_counts(archive), ["distribution", "version"], "left")
+        versions.join(earlier, ["distribution", "time"])
+        .join(_requirement_counts(archive), ["distribution", "version"], "left")
         .selectExpr(
             "distribution",
             "version",

@@ -9,46 +9,43 @@ from depotlens.learning.models import report_quality
 from depotlens.operators.pairs import frequent_pairs
 from depotlens.operators.sequences import in_order, ordinal
 from depotlens.plans.archive import Archive, Data
-from depotlens.runtime.parallel import run_together
-from depotlens.runtime.scratch import materialize, output_folder, store
+from depotlens.runtime.parallel import side_by_side
+from depotlens.runtime.scratch import Stored, materialize, output_folder, store
 
 SUGGESTIONS = 10
 MIN_EDGES_TO_HIDE_ONE = 3
-# "Users of A also use B" is a rule if enough do, and a large enough share of A's users. That
-# share is taken of a few more users than A has, which discounts rules of little-used libraries.
+# "Users of A also use B" is a rule if enough do, and more than B's popularity explains. Its
+# strength is that excess as a share of a few more users than A has, which discounts the rules
+# of little-used libraries.
 MIN_RULE_USERS = 2
-MIN_RULE_CONFIDENCE = 0.02
+MIN_RULE_STRENGTH = 0.01
 PRIOR_USERS = 5
-POPULARITY_WEIGHT = 2
 # Votes are whole billionths, so that their sum does not depend on the order of rows.
 VOTE_UNIT = 1e9
 
 
-def hide_one_edge(edges: DataFrame) -> DataFrame:
-    """Mark one edge of each distribution that has enough as ``hidden``, chosen by its id.
-
-    ``edges`` has (src, dst, name), and ``degree`` is added as well.
-    """
-    degrees = materialize(edges.groupBy("src").agg(F.expr("count(*) AS degree")))
+def _hide_one_edge(edges: DataFrame, degrees: Stored) -> DataFrame:
+    """Mark one edge of each distribution that has enough as ``hidden``, chosen by its id."""
     hidden = f"degree >= {MIN_EDGES_TO_HIDE_ONE} AND place - 1 = pmod(src, degree) AS hidden"
-    placed = in_order(edges, ["src"], ["name", "dst"], place=ordinal())
-    return placed.join(degrees, "src").selectExpr("src", "dst", "place", "degree", hidden)
+    order = ["dependency", "dst"]
+    placed = in_order(edges, ["src"], order, largest_group=degrees["most"], place=ordinal())
+    return materialize(placed.join(degrees.rows, "src").selectExpr("src", "dst", hidden))
 
 
-def _rule_votes(known: DataFrame) -> DataFrame:
-    """Each dependency votes for the libraries that its other users have, by their share."""
+def _rule_votes(known: DataFrame, all_users: int) -> DataFrame:
+    """Each dependency votes for the libraries that its users have more often than others."""
     both_ways = "stack(2, item_a, item_b, sets_a, item_b, item_a, sets_b) AS (used, dst, users)"
     rules = materialize(
         frequent_pairs(known.toDF("id", "item"), MIN_RULE_USERS)
-        .selectExpr("together", both_ways)
-        .selectExpr("used", "dst", f"together / (users + {PRIOR_USERS}) AS confidence")
-        .where(F.col("confidence") >= MIN_RULE_CONFIDENCE)
+        .selectExpr(f"together - sets_a / {all_users} * sets_b AS excess", both_ways)
+        .selectExpr("used", "dst", f"excess / (users + {PRIOR_USERS}) AS strength")
+        .where(F.col("strength") >= MIN_RULE_STRENGTH)
     )
     votes = known.toDF("src", "used").join(rules, "used")
-    return votes.selectExpr("src", "dst", f"bigint(confidence * {VOTE_UNIT}) AS vote")
+    return votes.selectExpr("src", "dst", f"bigint(strength * {VOTE_UNIT}) AS vote")
 
 
-def _popular_candidates(vertices: DataFrame, known: DataFrame, users: DataFrame) -> DataFrame:
+def _popular_candidates(vertices: DataFrame, known: DataFrame, degrees: Stored) -> DataFrame:
     """Per user, enough of the most used libraries to fill its list after dropping its own.
 
     A library that is less popular still and has no rule's vote cannot outrank any of these.
@@ -58,10 +55,11 @@ def _popular_candidates(vertices: DataFrame, known: DataFrame, users: DataFrame)
         "id AS dst", "distribution", "-coalesce(count, 0) AS unpopularity"
     )
     chart = in_order(usage, [], ["unpopularity", "distribution", "dst"], rank=ordinal())
-    wanted = users.selectExpr("src", f"explode(sequence(1, degree + {SUGGESTIONS + 1})) AS rank")
-    return wanted.join(materialize(chart), "rank").selectExpr(
-        "src", "dst", "rank", "-unpopularity AS users"
-    )
+    spare = SUGGESTIONS + 1
+    chart = materialize(chart.where(F.col("rank") <= degrees["most"] + spare))
+    wanted = degrees.rows.selectExpr("src", f"explode(sequence(1, degree + {spare})) AS rank")
+    vote = f"bigint(-unpopularity / {degrees['users']} * {VOTE_UNIT}) AS vote"
+    return wanted.join(chart, "rank").selectExpr("src", "dst", "rank", vote)
 
 
 def _best(candidates: DataFrame, order: str) -> DataFrame:
@@ -77,26 +75,30 @@ def recommend_dependencies(spark: SparkSession, data: Data, output: str | None =
     """
     archive = Archive.open(spark, data)
     output = output_folder(spark, output, "recommendations")
-    named_edges = materialize(archive.links.selectExpr("src", "dst", "dependency AS name").distinct())
-    edges = store(hide_one_edge(named_edges), users="count_if(place = 1)")
-    known = edges.rows.where("NOT hidden").select("src", "dst")
-    steps = {
-        "rules": lambda: _rule_votes(known),
-        "chart": lambda: _popular_candidates(archive.vertices, known, edges.rows.where("place = 1")),
-    }
-    rule_votes, popular = run_together(spark, steps).values()
+    named = materialize(archive.links.select("src", "dst", "dependency").distinct())
+    degrees = store(
+        named.groupBy("src").agg(F.expr("count(*) AS degree")),
+        users="greatest(count(*), 1)",
+        most="coalesce(max(degree), 0)",
+    )
+    edges = _hide_one_edge(named, degrees)
+    known = edges.where("NOT hidden").select("src", "dst")
+    rule_votes, popular = side_by_side(
+        spark,
+        lambda: _rule_votes(known, degrees["users"]),
+        lambda: _popular_candidates(archive.vertices, known, degrees),
+    )
 
     def novel(candidates: DataFrame) -> DataFrame:
         return candidates.where("src <> dst").join(known, ["src", "dst"], "left_anti")
 
-    per_user = POPULARITY_WEIGHT * VOTE_UNIT / max(edges["users"], 1)
-    votes = rule_votes.union(popular.selectExpr("src", "dst", f"bigint(users * {per_user}D)"))
+    votes = rule_votes.union(popular.drop("rank"))
     scores = novel(votes.groupBy("src", "dst").agg(F.expr("sum(vote) AS score")))
     suggestions = materialize(_best(scores, "score DESC, dst").select("src", "position", "dst"))
 
     baseline = _best(novel(popular), "rank").selectExpr("src", "dst", "position AS popular_position")
     found = (
-        edges.rows.where("hidden")
+        edges.where("hidden")
         .join(suggestions, ["src", "dst"], "left")
         .join(baseline, ["src", "dst"], "left")
         .selectExpr(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from depotlens.runtime.scratch import Stored, materialize, store
 
 CONTRACTION_HOPS = 3
 POINTER_JUMPS = 3
-MIN_MODULARITY_GAIN = 0.02
+# Merging ends with the first level that adds less than this share of the modularity reached.
+MIN_RELATIVE_GAIN = 0.1
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -94,8 +97,8 @@ def communities(edges: DataFrame) -> tuple[DataFrame, float]:
     links = materialize(_both_ways(edges).distinct().selectExpr("*", "1L AS weight"))
     level = degrees_of(links)
     labels = level.rows.selectExpr("id", "id AS label")
-    gain = MIN_MODULARITY_GAIN
-    while level["ends"] and gain >= MIN_MODULARITY_GAIN:
+    gain = math.inf
+    while level["ends"] and gain > MIN_RELATIVE_GAIN * abs(level["modularity"]):
         merged = _merge_with_best_partner(links, level.rows, level["ends"])
         links = _relabel(links, merged).groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
         links = materialize(links)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph.propagation import propagate, reverse_edges
-from depotlens.runtime.parallel import run_together
+from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import materialize
 
 PIVOTS = 63
@@ -34,10 +34,12 @@ def sides_of(pivots: DataFrame, edges: DataFrame) -> DataFrame:
     A bit crosses only the edges whose mask ``graphs`` has it.
     """
     search = partial(propagate, pivots, combine="bit_or(value)", across="nullif(value & graphs, 0)")
-    directions = {"above": reverse_edges(edges), "below": edges}
-    searches = {side: partial(search, way) for side, way in directions.items()}
-    above, below = run_together(edges.sparkSession, searches).values()
-    return materialize(above.toDF("id", "above").join(below.toDF("id", "below"), "id", "full").fillna(0))
+    above, below = side_by_side(
+        edges.sparkSession,
+        lambda: search(reverse_edges(edges)).toDF("id", "above"),
+        lambda: search(edges).toDF("id", "below"),
+    )
+    return materialize(above.join(below, "id", "full").fillna(0))
 
 
 def side_sizes(sides: DataFrame, bits: int) -> dict[str, list[int]]:

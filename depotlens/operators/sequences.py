@@ -7,6 +7,7 @@ window over one summary row per group and range supplies what lies beyond the ra
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,17 +16,27 @@ from pyspark.sql import functions as F
 
 from depotlens.runtime.scratch import store
 
+# Groups up to this size are no burden to one task.
+SMALL_GROUP_ROWS = 5000
+
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 class Running(NamedTuple):
-    """A window function over the SQL expression ``value``, as three SQL templates."""
+    """A window function over the SQL expression ``value``, as three SQL templates.
+
+    ``window`` is the function itself, ``summary`` condenses a range into one value for it, and
+    ``combine`` joins its results from within the range (near) and from beyond it (far).
+    """
 
     value: str
     window: str
     summary: str
     combine: str
 
+    def over(self, value: str, window: str) -> str:
+        return self.window.format(value=value, window=window)
+
 
 def previous(value: str) -> Running:
     """``value`` in the group's row before; null in its first row."""
@@ -71,49 +82,51 @@ def in_order(
     keys: Sequence[str],
     order: Sequence[str],
     *,
+    largest_group: float = math.inf,
     ranges: int | None = None,
     **columns: Running,
 ) -> DataFrame:
     """Add ``columns``, computed over each group of ``keys`` in ascending ``order``.
 
-    Keys must not be null. ``ranges`` fixes the number of ranges, which otherwise follows the
-    data's size.
+    Keys must not be null. Given a small upper bound for the ``largest_group``, a plain window
+    is used. ``ranges`` fixes the number of ranges, which otherwise follows the data's size.
     """
-    sort_key = [*keys, *order]
-    ranged = rows.repartitionByRange(*([ranges] if ranges else []), *sort_key)
-    cut = store(ranged.withColumn("_range", F.spark_partition_id()), last="max(_range)")
+    kept = [f"`{name}`" for name in rows.columns]
+    partition, spanning = list(keys), False
+    if largest_group > SMALL_GROUP_ROWS:
+        ranged = rows.repartitionByRange(*([ranges] if ranges else []), *keys, *order)
+        cut = store(ranged.withColumn("_range", F.spark_partition_id()), last="max(_range)")
+        rows, partition, spanning = cut.rows, [*keys, "_range"], bool(cut["last"])
+
     ordering = ", ".join(order)
-    within = f"PARTITION BY {', '.join([*keys, '_range'])} ORDER BY {ordering}"
-    near = cut.rows.selectExpr(
-        "*",
-        *(f"{c.window.format(value=c.value, window=within)} AS _near_{n}" for n, c in columns.items()),
-    )
-    if cut["last"]:
+    window = f"{_partitioned_by(partition)} ORDER BY {ordering}"
+    near = (f"{c.over(c.value, window)} AS _near_{name}" for name, c in columns.items())
+    windowed = rows.selectExpr("*", *near)
+    if spanning:
         # Only a range's first and last group can go on in another range: two rows per range.
-        beyond = F.broadcast(_beyond_each_range(cut.rows, keys, ordering, columns))
-        near = near.join(beyond, [*keys, "_range"], "left")
-    far = "_far_{}" if cut["last"] else "NULL"
-    return near.selectExpr(
-        *(f"`{name}`" for name in rows.columns),
-        *(
-            f"{c.combine.format(near=f'_near_{n}', far=far.format(n))} AS {n}"
-            for n, c in columns.items()
-        ),
-    )
+        beyond = F.broadcast(_beyond_each_range(rows, keys, ordering, columns))
+        windowed = windowed.join(beyond, partition, "left")
+
+    def combined(name: str, column: Running) -> str:
+        far = f"_far_{name}" if spanning else "NULL"
+        return f"{column.combine.format(near=f'_near_{name}', far=far)} AS {name}"
+
+    return windowed.selectExpr(*kept, *(combined(name, c) for name, c in columns.items()))
+
+
+def _partitioned_by(keys: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)}" if keys else ""
 
 
 def _beyond_each_range(
     cut: DataFrame, keys: Sequence[str], ordering: str, columns: dict[str, Running]
 ) -> DataFrame:
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    across = f"{group} ORDER BY _range"
-    summaries = (
-        F.expr(f"{c.summary.format(value=c.value, order=f'struct({ordering})')} AS _all_{n}")
-        for n, c in columns.items()
-    )
-    carried = (
-        f"{c.window.format(value=f'_all_{n}', window=across)} AS _far_{n}" for n, c in columns.items()
-    )
+    group = _partitioned_by(keys)
+    summaries, carried = [], []
+    for name, column in columns.items():
+        summary = column.summary.format(value=column.value, order=f"struct({ordering})")
+        summaries.append(F.expr(f"{summary} AS _all_{name}"))
+        carried.append(f"{column.over(f'_all_{name}', f'{group} ORDER BY _range')} AS _far_{name}")
     return (
         cut.groupBy(*keys, "_range")
         .agg(*summaries)
@@ -124,13 +137,13 @@ def _beyond_each_range(
 
 
 def as_of_join(
-    left: DataFrame, right: DataFrame, key: str, at: str, since: str, ranges: int | None = None
+    left: DataFrame, right: DataFrame, key: str, at: str, since: str, **splitting: int
 ) -> DataFrame:
     """Give each left row its key's right row with the greatest ``since`` not above ``at``.
 
     That row comes as the struct ``match``, null if there is none; ties go to the greatest of
     the right side's other columns. Both sides are merged into one sequence, so the work is
-    linear even for a key that is hot on both.
+    linear even for a key that is hot on both. ``splitting`` is passed on to ``in_order``.
     """
     others = [name for name in right.columns if name not in (key, since)]
     events = right.dropna(subset=[key, since]).select(
@@ -140,5 +153,5 @@ def as_of_join(
     probes = left.withColumns({"_time": F.col(at), "_probe": F.xxhash64(*left.columns)})
     timeline = probes.unionByName(events, allowMissingColumns=True)
     order = ["_time", "_probe"]
-    matched = in_order(timeline, [key], order, ranges=ranges, match=max_before("_right"))
+    matched = in_order(timeline, [key], order, match=max_before("_right"), **splitting)
     return matched.where("_probe IS NOT NULL").select(*left.columns, "match")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from depotlens.operators.pairs import group_sizes, matching_pairs, suffixed
 from depotlens.operators.sequences import in_order, ordinal
 from depotlens.operators.skew import splittable
-from depotlens.runtime.parallel import run_together
+from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import Stored, materialize, store
 
 # A signature that more sets than this have in common is lengthened.
@@ -25,11 +25,13 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     fingerprint and compared only once, so a large group of copies costs just its own output.
     """
     fingerprint = "bit_xor(xxhash64(1, item)) || ':' || bit_xor(xxhash64(2, item))"
-    sets = materialize(
+    measured = store(
         members.groupBy("id")
         .agg(F.expr("count(*) AS size"), F.expr(f"{fingerprint} AS content"))
-        .where(f"size >= {min_size}")
+        .where(f"size >= {min_size}"),
+        largest="coalesce(max(size), 0)",
     )
+    sets = measured.rows
 
     def copies() -> DataFrame:
         return matching_pairs(sets, ["content"], "id_a < id_b").selectExpr(
@@ -38,7 +40,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
 
     def near_copies() -> DataFrame:
         originals = materialize(sets.groupBy("content", "size").agg(F.expr("min(id) AS id")))
-        alike = _similar_distinct_sets(members.join(originals.drop("content"), "id"), threshold)
+        ranked = _rank_items(members.join(originals.drop("content"), "id"), measured["largest"])
+        alike = _similar_distinct_sets(ranked, threshold)
         groups = sets.join(originals.selectExpr("content", "id AS original"), "content")
         groups = groups.selectExpr("original AS id", "id AS copy")
         return (
@@ -52,8 +55,16 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
             )
         )
 
-    found = run_together(members.sparkSession, {"equal": copies, "near": near_copies})
-    return found["equal"].unionByName(found["near"])
+    equal, near = side_by_side(members.sparkSession, copies, near_copies)
+    return equal.unionByName(near)
+
+
+def _rank_items(members: DataFrame, largest_set: int) -> DataFrame:
+    """Keep the items that several sets have; ``rest`` counts one and its set's commoner ones."""
+    rarities = members.groupBy("item").agg(F.expr("-count(*) AS rarity")).where("rarity < -1")
+    shared = members.join(materialize(rarities), "item")
+    ranked = in_order(shared, ["id"], ["rarity", "item"], largest_group=largest_set, rest=ordinal())
+    return materialize(ranked.drop("rarity"))
 
 
 def _signatures(ranked: DataFrame, threshold: Fraction) -> tuple[DataFrame, Stored]:
@@ -96,12 +107,8 @@ def _signatures(ranked: DataFrame, threshold: Fraction) -> tuple[DataFrame, Stor
     return signatures, sizes
 
 
-def _similar_distinct_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Find candidates among (id, item, size) rows by signature, and count what they share."""
-    frequencies = members.groupBy("item").agg(F.expr("-count(*) AS rarity")).where("rarity < -1")
-    # Counting from the commonest item gives `rest`: this item and all commoner ones in its set.
-    shareable = members.join(materialize(frequencies), "item")
-    ranked = materialize(in_order(shareable, ["id"], ["rarity", "item"], rest=ordinal()).drop("rarity"))
+def _similar_distinct_sets(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """Find candidates by signature, and count the items that they share."""
 
     def enough(shared: str) -> str:
         top, bottom = threshold.numerator, threshold.denominator

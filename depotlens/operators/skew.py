@@ -17,6 +17,11 @@ def splittable(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(key, F.expr(f"greatest(`{key}`, `{key}`)"))
 
 
+def largest_group(rows: DataFrame, key: str) -> int:
+    """The exact number of rows of the commonest key, null included."""
+    return rows.groupBy(key).count().selectExpr("coalesce(max(count), 0)").first()[0]
+
+
 def hottest_key_rows(key: str) -> str:
     """An SQL aggregate for the commonest key's rows, reliable from about 0.2% of all rows."""
     return f"coalesce(get(approx_top_k({key}, 1, 1000), 0).count, 0)"

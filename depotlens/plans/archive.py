@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from depotlens.operators import staging, tables
 from depotlens.operators.graph import metrics
+from depotlens.operators.skew import largest_group
 from depotlens.runtime.scratch import materialize
 from depotlens.sources.catalog import Sources
 
@@ -95,6 +96,11 @@ class Archive:
         """(release, distribution, version, author, released) per release with an upload time."""
         return staging.one_upload_per_release(self["src_uploads"]).where("released IS NOT NULL")
 
+    @cached_property
+    def longest_history(self) -> int:
+        """The most upload rows under one name, which bounds its releases and versions."""
+        return largest_group(self["src_uploads"].where("dist IS NOT NULL"), "dist")
+
     @cached_property
     def tickets(self) -> DataFrame:
         """The open tickets of indexed distributions."""

@@ -11,7 +11,7 @@ from depotlens.functions.dates import epoch_seconds
 from depotlens.operators.graph.closure import reachability, shortest_distances, transitive_closure
 from depotlens.operators.graph.propagation import distances_to
 from depotlens.plans.archive import Archive, Data
-from depotlens.runtime.parallel import run_together
+from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import materialize
 
 
@@ -21,8 +21,9 @@ def runtime_footprint(spark: SparkSession, data: Data) -> DataFrame:
     any_phase, both = 0b01, 0b11
     edges = archive.edges.selectExpr("src", "dst", f"IF(runtime, {both}, {any_phase}) AS graphs")
     provided = archive["src_mods"].groupBy(F.expr("dist_id AS node")).count()
-    steps = {"pairs": lambda: reachability(edges).pairs(), "sizes": lambda: materialize(provided)}
-    pairs, sizes = run_together(spark, steps).values()
+    pairs, sizes = side_by_side(
+        spark, lambda: reachability(edges).pairs(), lambda: materialize(provided)
+    )
     return (
         pairs.unionByName(archive.vertices.selectExpr("id AS root", "id AS node", f"{both} AS graphs"))
         .join(sizes, "node", "left")
@@ -46,11 +47,11 @@ def install_risk(spark: SparkSession, data: Data) -> DataFrame:
         "IF(pass + fail > 0, pass / (pass + fail), NULL) AS pass_rate",
         "open_tickets",
     )
-    steps = {
-        "pairs": lambda: transitive_closure(archive.vertices, archive.edges),
-        "health": lambda: materialize(health),
-    }
-    pairs, members = run_together(spark, steps).values()
+    pairs, members = side_by_side(
+        spark,
+        lambda: transitive_closure(archive.vertices, archive.edges),
+        lambda: materialize(health),
+    )
     return (
         pairs.join(members, "node")
         .groupBy("root")
@@ -69,11 +70,11 @@ def license_exposure(spark: SparkSession, data: Data) -> DataFrame:
     """The licences that each distribution takes on at run time, and the nearest source of each."""
     archive = Archive.open(spark, data)
     licences = archive.licensed.selectExpr("id AS node", "distribution AS nearest", "license")
-    steps = {
-        "pairs": lambda: shortest_distances(archive.edges.where("runtime")),
-        "licences": lambda: materialize(licences),
-    }
-    pairs, providers = run_together(spark, steps).values()
+    pairs, providers = side_by_side(
+        spark,
+        lambda: shortest_distances(archive.edges.where("runtime")),
+        lambda: materialize(licences),
+    )
     return (
         pairs.join(providers, "node")
         .groupBy("root", "license")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from depotlens.operators.ranking import heaviest
 from depotlens.operators.skew import splittable
 from depotlens.operators.staging import UNWEIGHTED_PREFIXES, stage_requires
 from depotlens.plans.archive import Archive, Data
-from depotlens.runtime.parallel import run_together
+from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import materialize
 
 
@@ -129,15 +128,16 @@ def approx_graph_metrics(spark: SparkSession, data: Data) -> DataFrame:
     Figures up to 1024 are exact; larger ones have a standard error of about 3%.
     """
     archive = Archive.open(spark, data)
-    graphs = {
-        "below": metrics.dependency_edges(metrics.weighted_links(archive.links)),
-        "above": reverse_edges(archive.edges),
-    }
+    links = archive.links
 
-    def estimate(name: str) -> DataFrame:
-        return estimate_reach(materialize(graphs[name].select("src", "dst"))).toDF("id", name)
+    def estimate(edges: DataFrame, name: str) -> DataFrame:
+        return estimate_reach(materialize(edges.select("src", "dst").distinct())).toDF("id", name)
 
-    below, above = run_together(spark, {name: partial(estimate, name) for name in graphs}).values()
+    below, above = side_by_side(
+        spark,
+        lambda: estimate(metrics.weighted_links(links), "below"),
+        lambda: estimate(reverse_edges(links), "above"),
+    )
     no_weight = F.when(has_prefix("distribution", UNWEIGHTED_PREFIXES), 0)
     return (
         archive.vertices.join(below, "id", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from depotlens.operators.graph import closure, components, cycles, paths, propagation
 from depotlens.operators.sequences import in_order, ordinal
 from depotlens.plans.archive import Archive, Data
-from depotlens.runtime.parallel import run_together
+from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import materialize
 from depotlens.sinks.snapshot import write_table
 
@@ -102,7 +102,7 @@ def dependency_cycles(spark: SparkSession, data: Data) -> DataFrame:
         inner = inner.join(members.toDF("dst", "unit"), ["dst", "unit"], "left_semi")
         return cycles.cycle_groups(inner)
 
-    groups, running = run_together(spark, {"named": named, "at_runtime": at_runtime}).values()
+    groups, running = side_by_side(spark, named, at_runtime)
     return groups.join(running, "id", "left").selectExpr(
         "distribution", "cycle", "size", "unit IS NOT NULL AS at_runtime"
     )
@@ -113,11 +113,11 @@ def build_order(spark: SparkSession, data: Data) -> DataFrame:
     archive = Archive.open(spark, data)
     edges = archive.stored_edges.select("src", "dst")
     members = materialize(cycles.cycle_groups(cycles.trim(edges)))
-    steps = {
-        "units": lambda: components.name_groups(archive.vertices, members.toDF("id", "label"), "name"),
-        "waves": lambda: paths.longest_path_lengths(cycles.contract(edges, members)),
-    }
-    units, waves = run_together(spark, steps).values()
+    units, waves = side_by_side(
+        spark,
+        lambda: components.name_groups(archive.vertices, members.toDF("id", "label"), "name"),
+        lambda: paths.longest_path_lengths(cycles.contract(edges, members)),
+    )
     return (
         units.join(members, "id", "left")
         .withColumn("id", F.coalesce("unit", "id"))

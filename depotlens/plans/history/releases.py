@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from depotlens.functions.dates import SECONDS_PER_DAY, epoch_to_date, text_to_epoch
 from depotlens.operators import staging
 from depotlens.operators.sequences import Running, as_of_join, following, in_order, ordinal, previous
-from depotlens.operators.skew import splittable
+from depotlens.operators.skew import largest_group, splittable
 from depotlens.plans.archive import Archive, Data
 from depotlens.runtime.scratch import materialize
 from depotlens.sinks.snapshot import write_table
@@ -18,15 +18,22 @@ from depotlens.sinks.snapshot import write_table
 MIN_TEST_REPORTS = 10
 
 
-def _in_release_order(uploads: DataFrame, **columns: Running) -> DataFrame:
-    named = uploads.where("distribution IS NOT NULL")
-    return in_order(named, ["distribution"], ["released", "release"], **columns)
+def _in_release_order(archive: Archive, uploads: DataFrame, **columns: Running) -> DataFrame:
+    return in_order(
+        uploads.where("distribution IS NOT NULL"),
+        ["distribution"],
+        ["released", "release"],
+        largest_group=archive.longest_history,
+        **columns,
+    )
 
 
 def release_history(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store from when to when each release was current, and whether it changed hands."""
+    archive = Archive.open(spark, data)
     history = _in_release_order(
-        Archive.open(spark, data).dated_uploads,
+        archive,
+        archive.dated_uploads,
         ordinal=ordinal(),
         valid_to=following("released"),
         previous_author=previous("author"),
@@ -49,9 +56,9 @@ def release_cadence(spark: SparkSession, data: Data) -> DataFrame:
     The exact median keeps a count per distinct gap. Gaps add up to the history's span, so a
     century has fewer than 80,000 distinct ones, however many releases there are.
     """
-    uploads = Archive.open(spark, data).dated_uploads
+    archive = Archive.open(spark, data)
     return (
-        _in_release_order(uploads, before=previous("released"))
+        _in_release_order(archive, archive.dated_uploads, before=previous("released"))
         .groupBy("distribution")
         .agg(
             F.expr("count(*) AS releases"),
@@ -72,7 +79,7 @@ def requirement_changes(spark: SparkSession, data: Data) -> DataFrame:
     required = materialize(declared.groupBy(keys).agg(F.expr("max(version) AS version")))
     releases = archive.dated_uploads.join(required.select("release").distinct(), "release")
     steps = materialize(
-        _in_release_order(releases, previous_release=previous("release"))
+        _in_release_order(archive, releases, previous_release=previous("release"))
         .where("previous_release IS NOT NULL")
         .select("release", "distribution", "previous_release")
     )
@@ -111,24 +118,27 @@ def failure_rate_jumps(
 
     Shares are compared as cross products of whole numbers, since 0.3 - 0.1 < 0.2 in floats.
     """
-    versions = well_tested_versions(Archive.open(spark, data))
-    before = previous("struct(version, fail, reports)")
+    archive = Archive.open(spark, data)
+    versions = in_order(
+        well_tested_versions(archive),
+        ["distribution"],
+        ["time", "version"],
+        largest_group=archive.longest_history,
+        before=previous("struct(version, fail, reports)"),
+    )
 
     def product(left: str, right: str) -> str:
         return f"CAST({left} AS decimal(19)) * {right}"
 
     rise = f"{product('fail', 'before.reports')} - {product('before.fail', 'reports')}"
     whole = product("reports", "before.reports")
-    return (
-        in_order(versions, ["distribution"], ["time", "version"], before=before)
-        .where(f"({rise}) * {min_jump.denominator} >= {whole} * {min_jump.numerator}")
-        .selectExpr(
-            "distribution",
-            "version",
-            "before.version AS previous_version",
-            "fail / reports AS fail_rate",
-            "before.fail / before.reports AS previous_fail_rate",
-        )
+    jumped = f"({rise}) * {min_jump.denominator} >= {whole} * {min_jump.numerator}"
+    return versions.where(jumped).selectExpr(
+        "distribution",
+        "version",
+        "before.version AS previous_version",
+        "fail / reports AS fail_rate",
+        "before.fail / before.reports AS previous_fail_rate",
     )
 
 
@@ -138,7 +148,9 @@ def ticket_release_match(spark: SparkSession, data: Data) -> DataFrame:
     filed = text_to_epoch("created").alias("filed")
     tickets = archive["src_tickets"].select("id", "distribution", filed)
     releases = archive.dated_uploads.select("distribution", "released", "release")
-    return as_of_join(tickets, releases, "distribution", at="filed", since="released").selectExpr(
+    most = archive.longest_history + largest_group(tickets, "distribution")
+    matched = as_of_join(tickets, releases, "distribution", "filed", "released", largest_group=most)
+    return matched.selectExpr(
         "id", "distribution", "match.release", "filed - match.released AS seconds_after"
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from depotlens.operators import staging, tables
 from depotlens.operators.graph.metrics import link_requirements, metrics_by_state
 from depotlens.plans.archive import Archive, Data
-from depotlens.runtime.parallel import run_together
+from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import materialize, output_folder
 from depotlens.sinks.incremental import KeyedTable
 from depotlens.sinks.snapshot import write_table
@@ -51,11 +51,11 @@ def merge_index_update(spark: SparkSession, data: Data, output: str | None = Non
     archive = Archive.open(spark, data)
     output = output_folder(spark, output, "index")
     columns = ["distribution", "version", "release"]
-    sides = {
-        "old": lambda: _target(archive.indexed.select(columns), "releases", "distribution", output),
-        "new": lambda: listings.build_package_index(archive["download_lines"]),
-    }
-    table, index = run_together(spark, sides).values()
+    table, index = side_by_side(
+        spark,
+        lambda: _target(archive.indexed.select(columns), "releases", "distribution", output),
+        lambda: listings.build_package_index(archive["download_lines"]),
+    )
     old = table.read().toDF("distribution", "old_version", "old_release")
     new = staging.stage_distribution(index.dists.drop("handle"), index.auths).select(columns)
     action = """CASE WHEN old_release IS NULL THEN 'insert'
@@ -106,11 +106,11 @@ def merge_metadata_delta(spark: SparkSession, data: Data, output: str | None = N
     archive = Archive.open(spark, data)
     prebuilt = archive["src_meta_dependency"].withColumn("origin", F.lit("prebuilt"))
     readable = documents.scan_documents(archive["meta_documents"]).where("meta = 1")
-    sides = {
-        "stored": lambda: _target(prebuilt, "requirements", "release", output),
-        "fresh": lambda: materialize(readable),
-    }
-    table, scans = run_together(spark, sides).values()
+    table, scans = side_by_side(
+        spark,
+        lambda: _target(prebuilt, "requirements", "release", output),
+        lambda: materialize(readable),
+    )
     fresh = documents.extract_meta_dependency(scans, archive["core_modules"])
     table.merge(fresh.withColumn("origin", F.lit("document")), deletes=scans)
     return table.read()
@@ -124,8 +124,8 @@ def refresh_graph_metrics(spark: SparkSession, data: Data, output: str | None =
     """
     archive = Archive.open(spark, data)
     vertices = archive.vertices
-    relevant = archive["meta_documents"].join(vertices, "release", "left_semi")
-    scans = materialize(documents.scan_documents(relevant).where("meta = 1"))
+    scans = documents.scan_documents(archive["meta_documents"], releases=vertices)
+    scans = materialize(scans.where("meta = 1"))
     before, after = 0b01, 0b10
     prebuilt = archive["src_meta_dependency"].join(scans, "release", "left")
     declared = prebuilt.selectExpr(

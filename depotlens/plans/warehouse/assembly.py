@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from depotlens.operators import staging, tables
 from depotlens.plans.archive import Archive
-from depotlens.runtime.parallel import run_together
+from depotlens.runtime.parallel import run_together, side_by_side
 from depotlens.runtime.scratch import materialize
 from depotlens.sources import documents, listings
 
@@ -75,7 +75,7 @@ def with_mirror_sources(archive: Archive, own_index: bool, own_metadata: bool) -
         required = documents.extract_meta_dependency(scans, archive["core_modules"])
         return {"src_meta_distribution": flags, "src_meta_dependency": required}
 
-    steps = {step: step for step, wanted in ((index, own_index), (metadata, own_metadata)) if wanted}
-    for sources in run_together(archive.spark, steps).values():
+    steps = [step for step, wanted in ((index, own_index), (metadata, own_metadata)) if wanted]
+    for sources in side_by_side(archive.spark, *steps):
         archive = archive.replace(**sources)
     return archive

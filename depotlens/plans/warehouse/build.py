@@ -15,8 +15,8 @@ from depotlens.operators.staging import CLOSED_STATUSES
 from depotlens.operators.tables import LAYOUTS, STORAGE_ORDER, coverage_report
 from depotlens.plans.archive import Archive, Data
 from depotlens.plans.warehouse.assembly import assemble, with_mirror_sources
-from depotlens.runtime.parallel import run_together
-from depotlens.runtime.scratch import output_folder, store
+from depotlens.runtime.parallel import side_by_side
+from depotlens.runtime.scratch import Stored, output_folder, store
 from depotlens.sinks import publish as publishing
 from depotlens.sinks import snapshot
 from depotlens.sources.freshness import source_age
@@ -43,10 +43,9 @@ def publication_path(output: str, name: str = DEFAULT_PUBLICATION) -> str:
 
 
 def log_report(title: str, report: DataFrame, level: int = logging.INFO) -> None:
-    """Log a report that has one row per source or table. Costs nothing if nobody listens."""
-    if log.isEnabledFor(level):
-        for row in report.collect():
-            log.log(level, "%s: %s", title, ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
+    """Log a report that has one row per source or table."""
+    for row in report.collect():
+        log.log(level, "%s: %s", title, ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
 
 
 def rebuild(
@@ -72,24 +71,26 @@ def rebuild(
         own_index: Build the index from the mirror's listings.
         own_metadata: Extract the metadata from the mirror's documents.
         closed_statuses: Ticket statuses that are left out.
-        quiet: Neither compute nor log source ages, row counts and merge coverage.
+        quiet: Leave out the INFO log of source ages, row counts and merge coverage.
     """
     output = output_folder(spark, output, "warehouse")
     archive = with_mirror_sources(Archive.open(spark, data), own_index, own_metadata)
-    tables = assemble(archive, ratings=ratings, closed_statuses=closed_statuses)
 
-    def validate() -> tuple[DataFrame, bool]:
-        checked = store(constraints.validate(tables, LAYOUTS), faults="sum(null_rows + repeated_keys)")
-        if not quiet:
-            log_report("table", checked.rows)
-        return checked.rows, checked["faults"] == 0
+    def build() -> tuple[dict[str, DataFrame], Stored]:
+        built = assemble(archive, ratings=ratings, closed_statuses=closed_statuses)
+        report = constraints.validate(built, LAYOUTS)
+        return built, store(report, valid="sum(null_rows + repeated_keys) = 0")
 
-    def describe() -> None:
-        if not quiet:
+    def log_ages() -> None:
+        if verbose:
             log_report("source age", source_age(archive.sources, dt.datetime.now(dt.timezone.utc)))
-            log_report("merge coverage", coverage_report(tables["distribution"]))
 
-    report, valid = run_together(spark, {validate: validate, describe: describe})[validate]
+    verbose = not quiet and log.isEnabledFor(logging.INFO)
+    (tables, checked), _ = side_by_side(spark, build, log_ages)
+    report, valid = checked.rows, checked["valid"]
+    if verbose:
+        log_report("table", report)
+        log_report("merge coverage", coverage_report(tables["distribution"]))
     if valid:
         tables = snapshot.write_snapshot(tables, snapshot_path(output), STORAGE_ORDER)
         if publish is not None:
@@ -120,11 +121,12 @@ def build_warehouse_from_mirror(
 def store_unchecked(tables: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
     """Replace the snapshot even if the tables are invalid, logging what is wrong with them."""
     faults = constraints.validate(tables, LAYOUTS).where("null_rows + repeated_keys > 0")
-    steps = {
-        "log": lambda: log_report("stored despite violations", faults, logging.WARNING),
-        "write": lambda: snapshot.write_snapshot(tables, snapshot_path(output), STORAGE_ORDER),
-    }
-    return run_together(snapshot.session_of(tables), steps)["write"]
+    stored, _ = side_by_side(
+        snapshot.session_of(tables),
+        lambda: snapshot.write_snapshot(tables, snapshot_path(output), STORAGE_ORDER),
+        lambda: log_report("stored despite violations", faults, logging.WARNING),
+    )
+    return stored
 
 
 def write_snapshot(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

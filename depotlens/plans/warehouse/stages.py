@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from depotlens.operators import constraints, staging, tables
 from depotlens.plans.archive import Archive, Data
 from depotlens.plans.warehouse.assembly import dependency_table
+from depotlens.sinks import snapshot
 
 
 def stage_distribution(spark: SparkSession, data: Data) -> DataFrame:
@@ -85,6 +86,12 @@ def apply_graph_metrics(spark: SparkSession, data: Data) -> DataFrame:
     return measured.select("distribution", "weight", "volatility")
 
 
+def sort_table(spark: SparkSession, data: Data) -> DataFrame:
+    """The largest table, requires, in the key ranges and order in which it is stored."""
+    requires = tables.build_requires(Archive.open(spark, data).cleaned_requirements)
+    return snapshot.sort_table(requires, tables.STORAGE_ORDER["requires"])
+
+
 def table_counts(spark: SparkSession, data: Data) -> DataFrame:
     """How many rows a build would give each table. No count depends on the graph."""
     archive = Archive.open(spark, data)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,12 @@ def run_together(spark: SparkSession, jobs: Mapping[K, Callable[[], T]]) -> dict
         return {key: future.result() for key, future in running.items()}
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """``run_together`` for a fixed few jobs, with their results in order."""
+    return list(run_together(spark, dict(enumerate(jobs))).values())
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Repartition a batch that has fewer partitions than the cluster has cores."""
+    """Repartition a plain scan that has fewer partitions than the cluster has cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -53,16 +54,28 @@ class ScratchFolder(Folder):
         self._system.deleteOnExit(self._location)
 
 
-@functools.lru_cache(maxsize=16)
-def _run_folder(spark: SparkSession, shared: str) -> str:
-    folder = ScratchFolder(spark, shared, "depotlens")
-    folder.remove_at_exit()
-    return folder.path
+_run_folders: dict[str, ScratchFolder] = {}
+_run_folders_lock = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
     """An unused place in the shared folder that lasts until the application ends."""
-    return ScratchFolder(spark, _run_folder(spark, shared_folder(spark)), label)
+    shared = shared_folder(spark)
+    with _run_folders_lock:
+        if shared not in _run_folders:
+            _run_folders[shared] = ScratchFolder(spark, shared, "depotlens")
+            _run_folders[shared].remove_at_exit()
+        return ScratchFolder(spark, _run_folders[shared].path, label)
+
+
+def clear_scratch() -> None:
+    """Free this application's intermediate tables early, as between the jobs of a long session.
+
+    DataFrames that jobs have returned become unreadable. Output folders are not touched.
+    """
+    with _run_folders_lock:
+        while _run_folders:
+            _run_folders.popitem()[1].remove()
 
 
 def output_folder(spark: SparkSession, output: str | None, label: str) -> str:

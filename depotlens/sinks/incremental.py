@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from depotlens.runtime.scratch import materialize
+from depotlens.runtime.scratch import store
 from depotlens.sinks.versions import Version, VersionLog
 
 
@@ -98,8 +98,10 @@ class KeyedTable(_IncrementalTable):
         if sum(not version.full for version in live) < self.max_deltas:
             self._commit(changes, number, full=False)
         else:
-            pending = materialize(changes).unionByName(self._deltas(live))
+            incoming = store(changes)
+            pending = incoming.rows.unionByName(self._deltas(live))
             self._commit(self._apply(self._latest(pending), live), number, full=True)
+            incoming.discard()
 
     def read(self) -> DataFrame:
         live = self.log.live()

@@ -14,9 +14,11 @@ from depotlens.sources import markup
 cloudpickle.register_pickle_by_value(markup)
 
 
-def scan_documents(documents: DataFrame) -> DataFrame:
-    """Parse each document once: (release, meta, meta_license, requirements)."""
+def scan_documents(documents: DataFrame, releases: DataFrame | None = None) -> DataFrame:
+    """Parse each document, or those of ``releases``: (release, meta, meta_license, requirements)."""
     texts = spread(documents.select("release", "format", "text"))
+    if releases is not None:
+        texts = texts.join(releases, "release", "left_semi")
     return texts.mapInArrow(markup.scan_batches, from_arrow_schema(markup.SCAN_SCHEMA))
 
 

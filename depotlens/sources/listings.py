@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.functions.versions import decimal_order
-from depotlens.runtime.parallel import run_together
+from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import materialize
 
 # Line and file name formats of the listings.
@@ -92,14 +92,11 @@ def build_package_index(lines: DataFrame) -> PackageIndex:
     Ids are handed out per task and stored at once, so a retried task cannot change them.
     """
     new_id = F.monotonically_increasing_id()
-    parsed = run_together(
+    auths, packages = side_by_side(
         lines.sparkSession,
-        {
-            "auths": lambda: materialize(parse_authors(lines).select(new_id.alias("auth_id"), "*")),
-            "packages": lambda: materialize(parse_packages(lines)),
-        },
+        lambda: materialize(parse_authors(lines).select(new_id.alias("auth_id"), "*")),
+        lambda: materialize(parse_packages(lines)),
     )
-    auths, packages = parsed["auths"], parsed["packages"]
     dists = materialize(
         packages.select(
             "dist_name", F.struct(decimal_order("dist_vers"), "dist_vers", "release").alias("kept")

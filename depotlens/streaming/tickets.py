@@ -12,7 +12,7 @@ from depotlens.functions.text import default_severity
 from depotlens.operators import staging
 from depotlens.operators.tables import LAYOUTS
 from depotlens.plans.archive import Archive, Data
-from depotlens.runtime.parallel import run_together
+from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import store
 from depotlens.sinks.incremental import AppendTable, KeyedTable
 from depotlens.streaming.feeds import Tracker, backfill
@@ -60,12 +60,12 @@ def track_open_tickets(tickets: DataFrame, indexed: DataFrame, output: str) -> T
         stored = store(rows)
         dates = {name: F.col(f"{name}_on") for name in ("created", "updated")}
         cleaned = stored.rows.withColumns({"severity": default_severity("severity"), **dates})
-        writes = {
-            "ticket": partial(loaded.append, cleaned.where("wanted"), batch),
-            "quarantine": partial(quarantine.append, stored.rows.where("faulty"), batch),
-            "counts": partial(count, stored.rows, batch),
-        }
-        run_together(spark, writes)
+        side_by_side(
+            spark,
+            lambda: loaded.append(cleaned.where("wanted"), batch),
+            lambda: quarantine.append(stored.rows.where("faulty"), batch),
+            lambda: count(stored.rows, batch),
+        )
         stored.discard()
 
     return Tracker.of(judged, apply, counts.read, output)
