@@ -1,7 +1,7 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect.
 
 A ``<name>.sql`` file beside a job defines its result over the source tables, with no regard for
-scale; the tests hold the Spark job to it. A first line ``-- uses: a, b`` makes the statements
+scale; the tests hold the Spark job to it. A line ``-- uses: a, b`` makes the statements
 of those names available as tables.
 """
 
@@ -21,8 +21,7 @@ def _statements() -> dict[str, str]:
 
 def _prerequisites(name: str) -> list[str]:
     """The statements that ``name`` builds on, each after its own prerequisites."""
-    header = _USES.match(_statements()[name])
-    direct = header[1].split(", ") if header else []
+    direct = [used for line in _USES.findall(_statements()[name]) for used in line.split(", ")]
     return list(dict.fromkeys(n for used in direct for n in [*_prerequisites(used), used]))
 
 

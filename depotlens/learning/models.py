@@ -23,7 +23,9 @@ def load_model(spark: SparkSession, output: str) -> PipelineModel:
     return PipelineModel.load(VersionLog(spark, f"{output}/model").current().path)
 
 
-def train_and_store(stages: list, training: DataFrame, output: str, untrained: str) -> PipelineModel:
+def train_and_store(
+    stages: list, training: DataFrame, output: str, untrained: str
+) -> PipelineModel:
     """Fit the stages, store the model and return the stored copy.
 
     Without training rows, the model has the SQL constant ``untrained`` as its ``prediction``.

@@ -96,7 +96,9 @@ def recommend_dependencies(spark: SparkSession, data: Data, output: str | None =
     scores = novel(votes.groupBy("src", "dst").agg(F.expr("sum(vote) AS score")))
     suggestions = materialize(_best(scores, "score DESC, dst").select("src", "position", "dst"))
 
-    baseline = _best(novel(popular), "rank").selectExpr("src", "dst", "position AS popular_position")
+    baseline = _best(novel(popular), "rank").selectExpr(
+        "src", "dst", "position AS popular_position"
+    )
     found = (
         edges.where("hidden")
         .join(suggestions, ["src", "dst"], "left")

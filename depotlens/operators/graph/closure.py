@@ -136,7 +136,9 @@ class Closure:
         rim_per_root = self._layers[-1]["rim"] / self._layers[0]["roots"]
         if rim_per_root * self.pair_count < COUNT_ABOVE_CANDIDATES and not self._has_wide_root():
             return list(accumulate(rim_per_root * layer["pairs"] for layer in self._layers))
-        per_layer = dict(join_size(rim.selectExpr("node AS root"), known, "root", "layer").collect())
+        per_layer = dict(
+            join_size(rim.selectExpr("node AS root"), known, "root", "layer").collect()
+        )
         return list(accumulate(per_layer.get(str(n), 0) for n in range(len(self._layers))))
 
     def _follow(self, rim: DataFrame, onward: DataFrame) -> DataFrame:

@@ -117,7 +117,9 @@ def name_groups(vertices: DataFrame, labels: DataFrame, column: str) -> DataFram
     A vertex that (id, label) lacks is a group of its own.
     """
     members = materialize(vertices.select("id", "distribution").join(labels, "id", "left"))
-    groups = members.groupBy("label").agg(F.expr("min(distribution) AS least"), F.expr("count(*) AS n"))
+    groups = members.groupBy("label").agg(
+        F.expr("min(distribution) AS least"), F.expr("count(*) AS n")
+    )
     return members.join(splittable(groups, "label"), "label", "left").selectExpr(
         "id", "distribution", f"coalesce(least, distribution) AS {column}", "coalesce(n, 1) AS size"
     )

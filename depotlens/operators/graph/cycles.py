@@ -42,7 +42,9 @@ def trim(edges: DataFrame) -> DataFrame:
             .where("passable")
         )
         for end in ("src", "dst"):
-            edges = edges.join(splittable(passable.selectExpr(f"id AS {end}"), end), end, "left_semi")
+            edges = edges.join(
+                splittable(passable.selectExpr(f"id AS {end}"), end), end, "left_semi"
+            )
         inner = store(edges.select("src", "dst"), count="count(*)")
         if not TRIM_ABOVE_EDGES < inner["count"] < 0.9 * before:
             return inner.rows

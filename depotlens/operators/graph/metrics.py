@@ -68,7 +68,10 @@ def volatility(vertices: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def metrics_by_state(
-    vertices: DataFrame, links: DataFrame, states: int, prefixes: Sequence[str] = UNWEIGHTED_PREFIXES
+    vertices: DataFrame,
+    links: DataFrame,
+    states: int,
+    prefixes: Sequence[str] = UNWEIGHTED_PREFIXES,
 ) -> DataFrame:
     """Add weight and volatility for several states of the archive, from a single closure.
 
@@ -79,7 +82,9 @@ def metrics_by_state(
     # The lower bits stand for the whole graphs, the upper bits for the graphs of weight.
     with_weighted = F.expr(f"bigint(states) | shiftleft(bigint(states), {states})")
     graphs = F.when(unweighted | has_prefix("dependency", prefixes), F.col("states"))
-    edges = links.groupBy("src", "dst").agg(F.bit_or(graphs.otherwise(with_weighted)).alias("graphs"))
+    edges = links.groupBy("src", "dst").agg(
+        F.bit_or(graphs.otherwise(with_weighted)).alias("graphs")
+    )
     counts = ReachCounts(edges, 2 * states)
     pulled_in = F.expr(f"coalesce(below[state + {states}], 0) + 1")
     return (
@@ -97,5 +102,5 @@ def graph_metrics(
     vertices: DataFrame, links: DataFrame, prefixes: Sequence[str] = UNWEIGHTED_PREFIXES
 ) -> DataFrame:
     """All vertices with both weight and volatility."""
-    present = vertices.selectExpr("*", "0 AS state")
-    return metrics_by_state(present, links.selectExpr("*", "1L AS states"), 1, prefixes).drop("state")
+    vertices, links = vertices.selectExpr("*", "0 AS state"), links.selectExpr("*", "1L AS states")
+    return metrics_by_state(vertices, links, 1, prefixes).drop("state")

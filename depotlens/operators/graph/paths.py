@@ -43,7 +43,9 @@ def longest_path_lengths(edges: DataFrame) -> DataFrame:
             .selectExpr("id", "ahead", "covered + coalesce(length, 0) AS length")
             .union(paths.rows.where("ahead IS NULL"))
         )
-        paths = store(doubled.groupBy("id", "ahead").agg(F.expr("max(length) AS length")), **figures)
+        paths = store(
+            doubled.groupBy("id", "ahead").agg(F.expr("max(length) AS length")), **figures
+        )
     return paths.rows.select("id", "length")
 
 
@@ -114,12 +116,16 @@ def edge_costs(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     pairs = transitive_closure(vertices, edges)
     returns = pairs.selectExpr("root AS dst", "node AS src", "true AS cyclic")
-    marked = materialize(edges.select("src", "dst").join(returns, ["src", "dst"], "left").fillna(False))
+    marked = materialize(
+        edges.select("src", "dst").join(returns, ["src", "dst"], "left").fillna(False)
+    )
     cyclic, leaving = marked.where("cyclic").drop("cyclic"), marked.where("NOT cyclic")
 
     first_step = ("src AS origin", "dst AS id", "named_struct('low', dst, 'high', dst) AS value")
     span = "named_struct('low', min(value.low), 'high', max(value.high))"
-    inside = propagate(cyclic.selectExpr(*first_step), cyclic, span, "IF(dst = origin, NULL, value)")
+    inside = propagate(
+        cyclic.selectExpr(*first_step), cyclic, span, "IF(dst = origin, NULL, value)"
+    )
     outside = (
         inside.join(leaving.withColumnRenamed("src", "id"), "id")
         .select("origin", "dst", "value")

@@ -25,7 +25,9 @@ def candidate_releases(uploads: DataFrame, vertices: DataFrame) -> DataFrame:
 
     ``serial`` is unique and rises with the version within a distribution.
     """
-    stable = uploads.where("NOT contains(version, '_')").withColumn("rank", release_order("version"))
+    stable = uploads.where("NOT contains(version, '_')").withColumn(
+        "rank", release_order("version")
+    )
     return materialize(
         stable.join(vertices.select("id", "distribution"), "distribution")
         .groupBy("id", "rank")
@@ -43,13 +45,17 @@ def _needs(releases: DataFrame, newest: DataFrame, links: DataFrame) -> DataFram
     """
     declared = links.selectExpr("serial", "dst", "nvl(version, '') AS declared")
     low, high = version_range("declared")
-    ranges = materialize(declared.select("declared").distinct().withColumns({"low": low, "high": high}))
+    ranges = materialize(
+        declared.select("declared").distinct().withColumns({"low": low, "high": high})
+    )
     ranged = declared.join(ranges, "declared")
 
     ceilings = ranged.where(F.col("high") != NO_UPPER_LIMIT).groupBy("serial", "dst")
     offers = releases.select(F.col("id").alias("dst"), just_above("rank").alias("fits"), "serial")
     capped = as_of_join(ceilings.agg(F.expr("min(high) AS high")), offers, "dst", "high", "fits")
-    capped = materialize(capped.selectExpr("serial", "dst", "true AS capped", "match.serial AS older"))
+    capped = materialize(
+        capped.selectExpr("serial", "dst", "true AS capped", "match.serial AS older")
+    )
     wanted = newest.select("serial").union(capped.select("older")).distinct()
     return materialize(
         ranged.join(splittable(wanted, "serial"), "serial", "left_semi")

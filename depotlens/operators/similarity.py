@@ -136,7 +136,9 @@ def one_edit_apart(names: DataFrame) -> DataFrame:
     match if they agree with the same position left out, or one whole with the other shortened.
     Only hashes are shuffled, and every match is checked on the names themselves.
     """
-    coded = materialize(names.select("name").distinct().withColumn("id", F.monotonically_increasing_id()))
+    coded = materialize(
+        names.select("name").distinct().withColumn("id", F.monotonically_increasing_id())
+    )
     shortened = "left(name, gap - 1) || substring(name, gap + 1)"
     variants = coded.selectExpr("*", "explode(sequence(0, length(name))) AS gap").selectExpr(
         "id", "gap", f"xxhash64({shortened}) AS variant"

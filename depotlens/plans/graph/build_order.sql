@@ -10,4 +10,5 @@ WITH RECURSIVE between_units AS MATERIALIZED (
     UNION
     SELECT src, height + 1 FROM heights JOIN between_units ON dst = unit
 )
-SELECT distribution, unit, max(height) AS wave FROM build_units JOIN heights USING (unit) GROUP BY ALL
+SELECT distribution, unit, max(height) AS wave
+FROM build_units JOIN heights USING (unit) GROUP BY ALL

@@ -25,7 +25,9 @@ def runtime_footprint(spark: SparkSession, data: Data) -> DataFrame:
         spark, lambda: reachability(edges).pairs(), lambda: materialize(provided)
     )
     return (
-        pairs.unionByName(archive.vertices.selectExpr("id AS root", "id AS node", f"{both} AS graphs"))
+        pairs.unionByName(
+            archive.vertices.selectExpr("id AS root", "id AS node", f"{both} AS graphs")
+        )
         .join(sizes, "node", "left")
         .selectExpr("root", "count", "getbit(graphs, 0) AS needed", "getbit(graphs, 1) AS running")
         .groupBy("root")

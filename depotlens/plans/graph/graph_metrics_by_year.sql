@@ -21,7 +21,8 @@ WITH RECURSIVE vertices AS MATERIALIZED (
 SELECT year, distribution, release, weight, volatility
 FROM vertices
 JOIN (
-    SELECT year, root AS distribution, count(*) FILTER (weighted) AS weight FROM reached GROUP BY ALL
+    SELECT year, root AS distribution, count(*) FILTER (weighted) AS weight
+    FROM reached GROUP BY ALL
 ) USING (year, distribution)
 JOIN (
     SELECT year, node AS distribution, count(DISTINCT root) - 1 AS volatility

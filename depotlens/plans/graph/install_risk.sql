@@ -5,7 +5,8 @@ SELECT root AS distribution, count(*) AS members, count(*) - count(rate) AS unte
        sum(open_tickets)::BIGINT AS open_tickets
 FROM transitive_closure
 JOIN (
-    SELECT distribution AS node, if(pass + fail > 0, pass / (pass + fail), NULL) AS rate, open_tickets
+    SELECT distribution AS node, if(pass + fail > 0, pass / (pass + fail), NULL) AS rate,
+           open_tickets
     FROM indexed_test_totals JOIN open_ticket_counts USING (distribution)
 ) USING (node)
 GROUP BY root

@@ -24,7 +24,9 @@ def resolve_install_versions(spark: SparkSession, data: Data) -> DataFrame:
     vertices = archive.vertices
     releases = candidate_releases(archive.dated_uploads, vertices)
     requirements = stage_requires(releases, archive["src_meta_dependency"])
-    installs = resolve_installs(releases, link_requirements(requirements, archive["src_mods"], vertices))
+    installs = resolve_installs(
+        releases, link_requirements(requirements, archive["src_mods"], vertices)
+    )
     planned = (
         installs.join(releases.select("serial", "release", "version"), "serial")
         .join(vertices.selectExpr("id AS unmet", "distribution AS conflict_with"), "unmet", "left")

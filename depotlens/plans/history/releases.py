@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from depotlens.functions.dates import SECONDS_PER_DAY, epoch_to_date, text_to_epoch
 from depotlens.operators import staging
-from depotlens.operators.sequences import Running, as_of_join, following, in_order, ordinal, previous
+from depotlens.operators.sequences import (
+    Running,
+    as_of_join,
+    following,
+    in_order,
+    ordinal,
+    previous,
+)
 from depotlens.operators.skew import largest_group, splittable
 from depotlens.plans.archive import Archive, Data
 from depotlens.runtime.scratch import materialize
@@ -84,7 +91,9 @@ def requirement_changes(spark: SparkSession, data: Data) -> DataFrame:
         .select("release", "distribution", "previous_release")
     )
     new = steps.join(required.toDF(*keys, "new_version"), "release")
-    old = steps.join(required.toDF("previous_release", *keys[1:], "old_version"), "previous_release")
+    old = steps.join(
+        required.toDF("previous_release", *keys[1:], "old_version"), "previous_release"
+    )
     change = """CASE WHEN old_version IS NULL THEN 'added'
                      WHEN new_version IS NULL THEN 'removed' ELSE 'changed' END AS change"""
     compared = [*keys, "distribution", "previous_release"]

@@ -1,7 +1,8 @@
 -- uses: release_history
 WITH required AS (
     SELECT release, module, phase, max(coalesce(nullif(
-        if(left(version, 1) IN ('>', 'v', 'V'), regexp_replace(version, '[^0-9._]', '', 'g'), version),
+        if(left(version, 1) IN ('>', 'v', 'V'),
+           regexp_replace(version, '[^0-9._]', '', 'g'), version),
         ''), '0')) AS version
     FROM src_meta_dependency WHERE release || module || phase IS NOT NULL GROUP BY ALL
 ), steps AS (

@@ -12,7 +12,8 @@ WITH authors AS (
     FROM listed_packages
     QUALIFY row_number() OVER (
         PARTITION BY distribution
-        ORDER BY if(regexp_full_match(version, '\d+(\.\d+)?'), version::DOUBLE, NULL) DESC NULLS LAST,
+        ORDER BY if(regexp_full_match(version, '\d+(\.\d+)?'), version::DOUBLE, NULL)
+                     DESC NULLS LAST,
                  version DESC NULLS LAST, release DESC) = 1
 )
 SELECT * FROM kept LEFT JOIN authors USING (author)

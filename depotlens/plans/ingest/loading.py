@@ -45,7 +45,9 @@ def read_ratings(spark: SparkSession, data: Data, strict: bool = False) -> DataF
 def build_package_index(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the three index tables that a mirror's listings give; returns them joined by module."""
     index = listings.build_package_index(Archive.open(spark, data)["download_lines"])
-    stored = write_snapshot(index.as_sources(), f"{output_folder(spark, output, 'index')}/index", {})
+    stored = write_snapshot(
+        index.as_sources(), f"{output_folder(spark, output, 'index')}/index", {}
+    )
     return (
         stored["src_mods"]
         .join(index.dists.withColumn("release", release_key("handle", "dist_file")), "dist_id")
@@ -67,10 +69,13 @@ def extract_meta_distribution(
 ) -> DataFrame:
     """Store for each release whether its document is readable, and the licence that it states."""
     scans = documents.scan_documents(Archive.open(spark, data)["meta_documents"])
-    return write_table(documents.extract_meta_distribution(scans), "meta_distribution", output).drop("seq")
+    flags = documents.extract_meta_distribution(scans)
+    return write_table(flags, "meta_distribution", output).drop("seq")
 
 
-def extract_meta_dependency(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def extract_meta_dependency(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
     """Store every requirement that the documents declare, marking modules of the language."""
     archive = Archive.open(spark, data)
     scans = documents.scan_documents(archive["meta_documents"])

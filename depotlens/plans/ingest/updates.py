@@ -62,7 +62,9 @@ def merge_index_update(spark: SparkSession, data: Data, output: str | None = Non
                      WHEN new_release IS NULL THEN 'delete'
                      WHEN old_version <=> new_version AND old_release = new_release THEN 'keep'
                      ELSE 'update' END AS action"""
-    compared = old.join(new.toDF("distribution", "new_version", "new_release"), "distribution", "full")
+    compared = old.join(
+        new.toDF("distribution", "new_version", "new_release"), "distribution", "full"
+    )
     report = compared.selectExpr("distribution", action, *compared.columns[1:])
     report = write_table(report, "release_changes", output)
     upserts = report.where("action IN ('insert', 'update')")
@@ -78,7 +80,9 @@ def module_changes(spark: SparkSession, data: Data) -> DataFrame:
     archive = Archive.open(spark, data)
     index = listings.build_package_index(archive["download_lines"])
     old = archive.modules.toDF("module", "old_version", "old_distribution")
-    new = tables.build_module(index.mods, index.dists).toDF("module", "new_version", "new_distribution")
+    new = tables.build_module(index.mods, index.dists).toDF(
+        "module", "new_version", "new_distribution"
+    )
     users = archive.requirements.groupBy("module").agg(F.expr("count(DISTINCT id) AS users"))
     change = """CASE WHEN old_distribution IS NULL THEN 'added'
                      WHEN new_distribution IS NULL THEN 'removed'
@@ -131,7 +135,9 @@ def refresh_graph_metrics(spark: SparkSession, data: Data, output: str | None =
     declared = prebuilt.selectExpr(
         "release", "module", f"IF(meta IS NULL, {before | after}, {before}) AS states"
     ).union(documents.extract_meta_dependency(scans).select("release", "module", F.lit(after)))
-    links = link_requirements(staging.stage_requires(vertices, declared), archive["src_mods"], vertices)
+    links = link_requirements(
+        staging.stage_requires(vertices, declared), archive["src_mods"], vertices
+    )
     in_both = vertices.selectExpr("id", "distribution", "explode(array(0, 1)) AS state")
     figures = materialize(metrics_by_state(in_both, links, states=2))
 

@@ -41,7 +41,11 @@ def _outcomes(
         map('unmatched', total))"""
     return (
         rows.groupBy(keys)
-        .agg(*map(F.expr, ["count(*) AS total", f"{closed} AS closed", f"{superseded} AS superseded"]))
+        .agg(
+            F.expr("count(*) AS total"),
+            F.expr(f"{closed} AS closed"),
+            F.expr(f"{superseded} AS superseded"),
+        )
         .join(matches, keys, "left")
         .selectExpr(f"explode({split}) AS (outcome, row_count)")
     )

@@ -50,12 +50,18 @@ def check_primary_key(spark: SparkSession, data: Data) -> DataFrame:
         rows = archive[name].drop("seq").dropna(subset=keys)
         padded = keys + ["string(NULL)"] * (width - len(keys))
         numbered = (f"{key} AS key_{place}" for place, key in enumerate(padded, start=1))
-        return constraints.check_primary_key(rows, keys).selectExpr(*numbered, "row_count", "variants")
+        return constraints.check_primary_key(rows, keys).selectExpr(
+            *numbered, "row_count", "variants"
+        )
 
-    return constraints.stack_reports((name, repeats(name, keys)) for name, keys in MERGE_KEYS.items())
+    return constraints.stack_reports(
+        (name, repeats(name, keys)) for name, keys in MERGE_KEYS.items()
+    )
 
 
-def quarantine_requirements(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def quarantine_requirements(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
     """Split all requirements into loadable rows and a quarantine; returns the quarantine.
 
     A row is rejected for a ``null_key``, a ``conflict`` with another row of its key, or as a
@@ -66,7 +72,9 @@ def quarantine_requirements(spark: SparkSession, data: Data, output: str | None
     keys = MERGE_KEYS["src_meta_dependency"]
     keyed = declared.dropna(subset=keys)
     repeated = materialize(constraints.check_primary_key(keyed, keys))
-    suspects = materialize(keyed.join(repeated, keys).withColumn("row", F.monotonically_increasing_id()))
+    suspects = materialize(
+        keyed.join(repeated, keys).withColumn("row", F.monotonically_increasing_id())
+    )
     originals = suspects.where("variants = 1").groupBy(keys).agg(F.expr("min(row) AS row"))
 
     accepted = keyed.join(repeated, keys, "left_anti").select(declared.columns)

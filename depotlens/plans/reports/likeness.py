@@ -38,7 +38,9 @@ def similar_distributions(
     Modules that ship with the language say little about a distribution and are left out.
     """
     archive = Archive.open(spark, data)
-    members = _module_sets(archive.requirements.join(archive["core_modules"], "module", "left_anti"))
+    members = _module_sets(
+        archive.requirements.join(archive["core_modules"], "module", "left_anti")
+    )
     pairs = archive.with_names(similar_sets(members, threshold, min_modules), id_a="a", id_b="b")
     return pairs.selectExpr(
         "least(a, b) AS distribution_a", "greatest(a, b) AS distribution_b", "shared", "similarity"
@@ -68,7 +70,11 @@ def lookalike_names(spark: SparkSession, data: Data) -> DataFrame:
     dists = Archive.open(spark, data)["src_dists"]
     names = dists.select("dist_id", "dist_name", "auth_id", ascii_lower("dist_name").alias("name"))
     equal = matching_pairs(names, ["name"], "dist_id_a < dist_id_b")
-    near = one_edit_apart(names).join(suffixed(names, "a"), "name_a").join(suffixed(names, "b"), "name_b")
+    near = (
+        one_edit_apart(names)
+        .join(suffixed(names, "a"), "name_a")
+        .join(suffixed(names, "b"), "name_b")
+    )
 
     def describe(pairs: DataFrame, distance: int) -> DataFrame:
         return pairs.selectExpr(

@@ -2,7 +2,8 @@
 WITH sets AS (
     SELECT *, count(*) OVER (PARTITION BY distribution) AS size
     FROM (
-        SELECT DISTINCT distribution, module FROM build_requires ANTI JOIN core_modules USING (module)
+        SELECT DISTINCT distribution, module
+        FROM build_requires ANTI JOIN core_modules USING (module)
         WHERE module IS NOT NULL)
     QUALIFY size >= 4
 )

@@ -14,7 +14,9 @@ from depotlens.plans.archive import REPORT_DATE, Archive, Data
 def author_portfolio(spark: SparkSession, data: Data) -> DataFrame:
     """Each author's distributions, modules, open tickets, test results and last upload."""
     archive = Archive.open(spark, data)
-    modules = archive["src_mods"].groupBy(F.expr("dist_id AS id")).agg(F.expr("count(*) AS modules"))
+    modules = archive["src_mods"].groupBy(F.expr("dist_id AS id")).agg(
+        F.expr("count(*) AS modules")
+    )
     summed = ["modules", "open_tickets", "pass", "fail"]
     totals = (
         archive.indexed.join(modules, "id", "left")

@@ -11,7 +11,8 @@ WITH texts AS (
 ), instants AS (
     SELECT text, try_cast(p.day AS DATE) + to_seconds(
         ('0' || p.h)::INT * 3600 + ('0' || p.m)::INT * 60 + ('0' || p.s)::INT
-        - (p.sign || '0' || p.zone_h)::INT * 3600 - (p.sign || '0' || p.zone_m)::INT * 60) AS instant
+        - (p.sign || '0' || p.zone_h)::INT * 3600 - (p.sign || '0' || p.zone_m)::INT * 60
+    ) AS instant
     FROM parts
 )
 SELECT t.*, c.instant AS created_at, u.instant AS updated_at

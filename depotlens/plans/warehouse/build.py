@@ -114,7 +114,9 @@ def build_warehouse_from_mirror(
 
     A mirror has no ratings. The table is returned whether or not validation let it be stored.
     """
-    built = rebuild(spark, data, output, ratings=False, own_index=True, own_metadata=True, **options)
+    built = rebuild(
+        spark, data, output, ratings=False, own_index=True, own_metadata=True, **options
+    )
     return built.tables["distribution"]
 
 
@@ -132,7 +134,9 @@ def store_unchecked(tables: dict[str, DataFrame], output: str) -> dict[str, Data
 def write_snapshot(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the six tables as they are, valid or not, and count their rows as read back."""
     tables = assemble(Archive.open(spark, data))
-    return constraints.table_counts(store_unchecked(tables, output_folder(spark, output, "warehouse")))
+    return constraints.table_counts(
+        store_unchecked(tables, output_folder(spark, output, "warehouse"))
+    )
 
 
 def publish_compressed(

@@ -1,4 +1,5 @@
--- uses: build_author, build_distribution, build_module, build_requires, build_dependency, build_ticket
+-- uses: build_author, build_distribution, build_module
+-- uses: build_requires, build_dependency, build_ticket
 SELECT 'author' AS table_name, [author] AS key, author || name IS NULL AS incomplete
 FROM build_author
 UNION ALL

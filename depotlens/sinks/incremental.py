@@ -93,7 +93,9 @@ class KeyedTable(_IncrementalTable):
         if deletes is not None:
             tombstones = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        changes = changes.dropna(subset=self.keys).withColumn("_version", F.lit(number).cast("long"))
+        changes = changes.dropna(subset=self.keys).withColumn(
+            "_version", F.lit(number).cast("long")
+        )
         live = self.log.live()
         if sum(not version.full for version in live) < self.max_deltas:
             self._commit(changes, number, full=False)

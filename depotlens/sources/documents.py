@@ -15,7 +15,7 @@ cloudpickle.register_pickle_by_value(markup)
 
 
 def scan_documents(documents: DataFrame, releases: DataFrame | None = None) -> DataFrame:
-    """Parse each document, or those of ``releases``: (release, meta, meta_license, requirements)."""
+    """(release, meta, meta_license, requirements) of all documents, or those of ``releases``."""
     texts = spread(documents.select("release", "format", "text"))
     if releases is not None:
         texts = texts.join(releases, "release", "left_semi")

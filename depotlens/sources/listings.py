@@ -81,7 +81,9 @@ def parse_packages(lines: DataFrame) -> DataFrame:
         .withColumn("stem", F.regexp_replace("release", f"^[^/]*/|{ARCHIVE_SUFFIX}", ""))
     )
     versioned = F.col("stem").rlike(NAME_AND_VERSION)
-    name, version = (F.when(versioned, F.regexp_extract("stem", NAME_AND_VERSION, g)) for g in (1, 2))
+    name, version = (
+        F.when(versioned, F.regexp_extract("stem", NAME_AND_VERSION, g)) for g in (1, 2)
+    )
     named = fields.withColumns({"dist_name": F.coalesce(name, "stem"), "dist_vers": version})
     return named.drop("stem")
 

@@ -82,7 +82,9 @@ def backfill(
     parts = {name: _instalments(archive[name], name, deliveries) for name in sources}
     tracker = None
     for number in range(deliveries):
-        run_together(spark, {n: partial(feeds[n].append, parts[n][number], number) for n in sources})
+        run_together(
+            spark, {n: partial(feeds[n].append, parts[n][number], number) for n in sources}
+        )
         if tracker is None:
             streams = (read_feed(spark, name, f"{paths[name]}/*") for name in sources)
             tracker = track(*streams, output=output)

@@ -64,7 +64,9 @@ def judge_documents(documents: DataFrame, available: DataFrame) -> DataFrame:
     """One verdict per document, given one (module, provider) row per module that can be had."""
     return (
         scan_documents(documents)
-        .selectExpr("release", "meta", "explode_outer(array_distinct(requirements.module)) AS module")
+        .selectExpr(
+            "release", "meta", "explode_outer(array_distinct(requirements.module)) AS module"
+        )
         .join(available.withColumn("available", F.lit(True)), "module", "left")
         .groupBy("release", "meta")
         .agg(

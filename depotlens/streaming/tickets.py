@@ -24,7 +24,9 @@ COUNTS_SCHEMA = (
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    sums = (F.expr(f"sum({name}) AS {name}") for name in ("open_tickets", "critical", "quarantined"))
+    sums = (
+        F.expr(f"sum({name}) AS {name}") for name in ("open_tickets", "critical", "quarantined")
+    )
     return counts.groupBy("distribution").agg(*sums, F.expr("max(last_updated) AS last_updated"))
 
 

@@ -1,6 +1,7 @@
 WITH marked AS (
-    SELECT *, coalesce(released - lag(released) OVER (PARTITION BY author ORDER BY released) >= 3600,
-                       true) AS opens
+    SELECT *, coalesce(
+        released - lag(released) OVER (PARTITION BY author ORDER BY released) >= 3600, true
+    ) AS opens
     FROM src_uploads WHERE author || filename || released IS NOT NULL
 )
 SELECT author, min(released) AS first_released, max(released) AS last_released,

@@ -21,4 +21,6 @@ def upsert_changes(
     table = KeyedTable(changes.sparkSession, f"{output}/table", changes.schema, keys)
     if initial is not None:
         table.initialize(initial)
-    return Tracker.of(changes, lambda rows, batch: table.merge(rows, batch=batch), table.read, output)
+    return Tracker.of(
+        changes, lambda rows, batch: table.merge(rows, batch=batch), table.read, output
+    )

@@ -29,7 +29,9 @@ SMALL_ARCHIVE = {
         (2, "App", "1.0", "ANN", "App-1.0.tgz", 86400),
         (3, "Lib", "1.9", "ANN", "Lib-2.0.tgz", 259199),
     ],
-    "src_testers": [("App", "1.0", 10, 1, 2, 3), ("Lib", "1.9", 5, 0, 0, 0), ("Base", None, 7, 0, 0, 0)],
+    "src_testers": [
+        ("App", "1.0", 10, 1, 2, 3), ("Lib", "1.9", 5, 0, 0, 0), ("Base", None, 7, 0, 0, 0)
+    ],
     "src_tickets": [
         (1, "App", "a", "open", None, "2010-01-24 23:30:00", "2010-01-24 23:30:00-02:00"),
         (2, "App", "b", "resolved", "low", "2010-01-01", "2010-01-02"),

@@ -50,7 +50,9 @@ def write_archive(folder: Path, **sources: Iterable[Sequence]) -> Path:
 
 def read_archive(folder: Path) -> dict[str, list[tuple]]:
     return {
-        name: [tuple(row.values()) for row in pq.read_table(path, columns=list(columns)).to_pylist()]
+        name: [
+            tuple(row.values()) for row in pq.read_table(path, columns=list(columns)).to_pylist()
+        ]
         for name, columns in SOURCE_COLUMNS.items()
         for path in [folder / f"{name}.parquet"]
     }

@@ -16,7 +16,9 @@ def requirements(awkward_sources):
     """With a hub and a long tail that both overflow their sketches."""
     hub = [(f"A{n % 9000}/{n}.tgz", "Hub", "0", "runtime", None) for n in range(30_000)]
     tail = [("A/tail.tgz", f"Tail{n}", "0", "runtime", None) for n in range(15_000)]
-    near_the_cut = [("A/x.tgz", f"Near{n}", "0", "runtime", None) for n in range(40, 130) for _ in range(n)]
+    near_the_cut = [
+        ("A/x.tgz", f"Near{n}", "0", "runtime", None) for n in range(40, 130) for _ in range(n)
+    ]
     return awkward_sources["src_meta_dependency"] + hub + tail + near_the_cut
 
 
@@ -62,7 +64,8 @@ def test_frequent_modules(results, requirements):
     keys = [(row[3], row[1]) for row in requirements if None not in (row[3], row[1])]
     exact, totals = Counter(keys), Counter(phase for phase, _ in keys)
     found = results(estimates.approx_frequent_modules)
-    assert {key for key, n in exact.items() if n >= 0.002 * totals[key[0]]} <= {r[:2] for r in found}
+    frequent = {key for key, count in exact.items() if count >= 0.002 * totals[key[0]]}
+    assert frequent <= {row[:2] for row in found}
     for phase, module, estimate, phase_rows in found:
         assert phase_rows == totals[phase]
         assert exact[phase, module] >= 0.001 * phase_rows >= abs(estimate - exact[phase, module])

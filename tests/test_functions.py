@@ -47,7 +47,9 @@ def test_version_cleaning_and_its_effect_on_core(spark):
         "v": ("0", 0.0),
         "": ("0", 0.0),
     }
-    once = clean_requires(frame(spark, [(raw, 5.0) for raw in cases], "version string, core double"))
+    once = clean_requires(
+        frame(spark, [(raw, 5.0) for raw in cases], "version string, core double")
+    )
     assert rows_of(once) == rows_of(clean_requires(once)) == list(cases.values())
 
 
@@ -71,7 +73,9 @@ def test_dotted_versions_compare_by_group(spark):
 
 
 def test_release_order_covers_both_kinds(spark):
-    groups = [["1", "1.0.0"], ["1.002003", "v1.2.3"], ["1.10.0", "1.01"], ["1.1", "1.10_01"], ["1000"]]
+    groups = [
+        ["1", "1.0.0"], ["1.002003", "v1.2.3"], ["1.10.0", "1.01"], ["1.1", "1.10_01"], ["1000"]
+    ]
     assert_ascending(spark, versions.release_order, groups, ["any", "", None])
 
 

@@ -118,7 +118,9 @@ def test_counts_of_both_variants_are_exact_around_a_landmark(results):
 
 def test_cycle_groups(results):
     groups = {v: [other for other in REACHED[v] if v in REACHED[other]] for v in VERTICES}
-    assert_rows(results("cycles"), [(v, min(group)) for v, group in groups.items() if len(group) > 1])
+    assert_rows(
+        results("cycles"), [(v, min(group)) for v, group in groups.items() if len(group) > 1]
+    )
 
 
 def test_longest_paths(results):

@@ -15,7 +15,9 @@ EVENTS = [
     (draw.choice(["hot", "hot", f"cold{draw.randrange(20)}"]), time, draw.choice([None, 1, 2, 9]))
     for time in range(200)
 ]
-PROBES = [(n, draw.choice(["hot", "cold1", None]), draw.choice([None, -1, n, n])) for n in range(99)]
+PROBES = [
+    (n, draw.choice(["hot", "cold1", None]), draw.choice([None, -1, n, n])) for n in range(99)
+]
 # Small sets over few items, so that copies and near copies abound, and five long ones.
 SETS = {n: set(draw.sample("abcdefghij", draw.randint(1, 8))) for n in range(600)}
 SETS |= {600 + n: {*"abc", *map(str, range(n, 40))} for n in range(5)}
@@ -40,7 +42,9 @@ def results(spark, background):
         "frequent": lambda: pairs.frequent_pairs(members, 5),
         "edits": lambda: similarity.one_edit_apart(frame(spark, zip(NAMES), "name string")),
         "windows": lambda: sequences.in_order(events, ["key"], ["time"], ranges=7, **windows),
-        "global": lambda: sequences.in_order(events, [], ["time"], ranges=5, place=windows["place"]),
+        "global": lambda: sequences.in_order(
+            events, [], ["time"], ranges=5, place=windows["place"]
+        ),
         "as of": lambda: sequences.as_of_join(probes, events, "key", "asked", "time", ranges=7),
         "blocks": lambda: pairs.matching_pairs(events, ["key"], "time_a < time_b", block_rows=16),
     }
@@ -66,7 +70,9 @@ def test_rows_can_be_numbered_without_any_key(results):
 
 def test_as_of_join_takes_the_last_row_up_to_the_instant(results):
     def match(key, asked):
-        rows = [row[1:] for row in EVENTS if row[0] == key and asked is not None and row[1] <= asked]
+        rows = [
+            row[1:] for row in EVENTS if row[0] == key and asked is not None and row[1] <= asked
+        ]
         return max(rows, default=None)
 
     assert_rows(results("as of"), [(*probe, match(*probe[1:])) for probe in PROBES])

@@ -55,8 +55,11 @@ def test_installs_meet_every_range_or_name_the_conflict(plans):
     assert install("Eager") == [("Eager", "1"), ("Lib", "2.0"), ("New", "v1.10.0")]
     assert install("Mixed") == [("Capped", "1"), ("Lib", "1.0"), ("Mixed", "1"), ("Old", "0.9")]
     assert install("Unreleased") == [("Unreleased", None)]
-    assert {row.distribution for row in rows if not row.resolved} == {"Torn", "Hopeful", "Unreleased"}
-    conflicts = {(*row[:2], row.conflict_with, row.conflict_range) for row in rows if row.conflict_with}
+    unresolved = {row.distribution for row in rows if not row.resolved}
+    assert unresolved == {"Torn", "Hopeful", "Unreleased"}
+    conflicts = {
+        (*row[:2], row.conflict_with, row.conflict_range) for row in rows if row.conflict_with
+    }
     assert conflicts == {("Torn", "Eager", "Lib", "2"), ("Hopeful", "Hopeful", "Unreleased", "0")}
 
 

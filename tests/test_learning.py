@@ -34,7 +34,9 @@ def results(spark, background, folder, output):
     archive = Archive.open(spark, folder)
     held_out = [row[1] for row in defined_rows(folder, "indexed") if row[0] % 5 == 0]
     by_time = sorted(defined_rows(folder, "well_tested_versions"), key=lambda row: row[2])
-    newest = {name: f"{name} {version}" for name, version, time, *_ in by_time if time >= START_OF_2023}
+    newest = {
+        name: f"{name} {version}" for name, version, time, *_ in by_time if time >= START_OF_2023
+    }
     is_newest = F.expr(f"dist || ' ' || version IN {tuple(newest.values())}")
     falsified = archive.replace(
         src_ratings=archive["src_ratings"].withColumn(
@@ -150,4 +152,5 @@ def test_recommendations_find_more_hidden_edges_than_popularity(spark, results,
     found = mean(dst in suggested[src] for src, dst in hidden.items())
     baseline = mean(dst in popular(src) for src, dst in hidden.items())
     assert found > baseline
-    assert reported(spark, output, "recommendations") == pytest.approx((len(hidden), found, baseline))
+    quality = reported(spark, output, "recommendations")
+    assert quality == pytest.approx((len(hidden), found, baseline))

@@ -65,7 +65,9 @@ def test_extracted_requirements(results, declared):
     assert_rows(results(loading.extract_meta_dependency)[0], declared)
 
 
-def test_merging_documents_replaces_whole_releases_and_can_be_repeated(results, declared, untouched):
+def test_merging_documents_replaces_whole_releases_and_can_be_repeated(
+    results, declared, untouched
+):
     expected = [(*row, "document") for row in declared] + [(*row, "prebuilt") for row in untouched]
     for merged in results(updates.merge_metadata_delta):
         assert_rows(merged, expected)
@@ -100,7 +102,9 @@ def test_refreshed_figures_equal_a_full_rebuild(
     results, declared, untouched, awkward_sources, awkward_folder, tmp_path
 ):
     write_archive(tmp_path, **awkward_sources | {"src_meta_dependency": declared + untouched})
-    old, new = (sorted(defined_rows(at, "apply_graph_metrics")) for at in (awkward_folder, tmp_path))
+    old, new = (
+        sorted(defined_rows(at, "apply_graph_metrics")) for at in (awkward_folder, tmp_path)
+    )
     moved = [(a[0], a[1], b[1], a[2], b[2]) for a, b in zip(old, new) if a != b]
     assert moved
     assert_rows(results(updates.refresh_graph_metrics)[0], moved)
@@ -130,7 +134,9 @@ def test_the_warehouse_from_a_mirror(
         "src_meta_dependency": declared,
         "src_ratings": [],
     }
-    expected = defined_rows(write_archive(tmp_path, **awkward_sources | mirror), "build_distribution")
+    expected = defined_rows(
+        write_archive(tmp_path, **awkward_sources | mirror), "build_distribution"
+    )
     assert_rows(results(build_warehouse_from_mirror)[0], expected)
 
 

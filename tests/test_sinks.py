@@ -76,10 +76,14 @@ def test_published_copies_keep_every_value(spark, tmp_path):
     table = table.selectExpr("*", "IF(whole = 0, DATE '1500-03-01', NULL) AS day")
     report = publish.publish_compressed({"t": table}, tmp_path)
 
-    assert_rows(report.drop("bytes"), [("t", codec, 4, 6, 1, 20) for codec in publish.CODEC_FORMATS])
+    assert_rows(
+        report.drop("bytes"), [("t", codec, 4, 6, 1, 20) for codec in publish.CODEC_FORMATS]
+    )
     expected = [(*row, date(1500, 3, 1) if row[1] == 0 else None) for row in rows + rows[:1]]
     for codec in publish.CODEC_FORMATS:
-        assert_rows(publish.read_published(spark, tmp_path, codec, {"t": table.schema})["t"], expected)
+        assert_rows(
+            publish.read_published(spark, tmp_path, codec, {"t": table.schema})["t"], expected
+        )
     suffixes = {"".join(path.suffixes[-2:]) for path in Path(tmp_path).rglob("part-*")}
     assert suffixes == {".json.gz", ".json.bz2", ".zstd.parquet"}
 
@@ -87,5 +91,7 @@ def test_published_copies_keep_every_value(spark, tmp_path):
 def test_a_lossy_copy_is_not_published(spark, tmp_path, monkeypatch):
     monkeypatch.setitem(publish.CODEC_FORMATS, "gzip", "csv")
     with pytest.raises(publish.PublishError):
-        publish.publish_compressed({"t": frame(spark, [(" padded ", 1)], PAIRS)}, tmp_path, ["gzip"])
+        publish.publish_compressed(
+            {"t": frame(spark, [(" padded ", 1)], PAIRS)}, tmp_path, ["gzip"]
+        )
     assert list(tmp_path.iterdir()) == []

@@ -35,7 +35,9 @@ def test_sources_are_found_by_column_name_in_any_format(spark, small_folder, tmp
 
 
 def test_a_source_that_lacks_a_column_is_refused(spark):
-    sources = Sources(spark, {"src_auths": frame(spark, [(1, "A")], "auth_id bigint, handle string")})
+    sources = Sources(
+        spark, {"src_auths": frame(spark, [(1, "A")], "auth_id bigint, handle string")}
+    )
     with pytest.raises(SourceError, match="fullname"):
         sources["src_auths"]
 

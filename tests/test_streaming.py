@@ -24,7 +24,9 @@ def uploads_of(rows):
 def outcomes(spark, background, awkward, awkward_sources, tmp_path_factory):
     """Each job crashes once, after storing its second batch but before Spark has noted that."""
     extended = awkward_sources["src_uploads"] + uploads_of(ON_TIME + LATE)
-    whole = write_archive(tmp_path_factory.mktemp("whole"), **awkward_sources | {"src_uploads": extended})
+    whole = write_archive(
+        tmp_path_factory.mktemp("whole"), **awkward_sources | {"src_uploads": extended}
+    )
     commit, crashed = Draft.commit, set()
 
     def commit_and_crash(draft):
@@ -56,7 +58,9 @@ def outcomes(spark, background, awkward, awkward_sources, tmp_path_factory):
         "upload_bursts": ("src_uploads", uploads.track_upload_bursts),
         "daily_uploads": ("src_uploads", uploads.track_daily_uploads),
         "latest_release": ("src_uploads", uploads.track_latest_release),
-        "ticket_counts": ("src_tickets", partial(tickets.track_open_tickets, indexed=awkward.vertices)),
+        "ticket_counts": (
+            "src_tickets", partial(tickets.track_open_tickets, indexed=awkward.vertices)
+        ),
     }
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Draft, "commit", commit_and_crash)
@@ -66,6 +70,8 @@ def outcomes(spark, background, awkward, awkward_sources, tmp_path_factory):
         }
 
 
-@pytest.mark.parametrize("name", ["upload_bursts", "daily_uploads", "latest_release", "ticket_counts"])
+@pytest.mark.parametrize(
+    "name", ["upload_bursts", "daily_uploads", "latest_release", "ticket_counts"]
+)
 def test_shuffled_feed_with_a_crash_gives_the_batch_result(outcomes, name):
     outcomes[name].result()
