@@ -1,42 +1,86 @@
-"""The command line of the warehouse rebuild."""
+"""The command line: rebuild the warehouse, or run any one job and store its result."""
 
 from __future__ import annotations
 
 import argparse
+import importlib
+import inspect
 import logging
+import pkgutil
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
+from depotlens import learning, plans, streaming
 from depotlens.operators.staging import CLOSED_STATUSES
 from depotlens.plans.warehouse.build import DEFAULT_PUBLICATION, rebuild
 from depotlens.runtime.session import build_session
+from depotlens.sinks.snapshot import write_table
 from depotlens.sources.catalog import Sources
 
 
+def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """By name, every function that takes a session and data and returns a DataFrame."""
+    modules = (
+        importlib.import_module(found.name)
+        for package in (plans, streaming, learning)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if {"data": "Data", "return": "DataFrame"}.items() <= function.__annotations__.items()
+    }
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("depotlens", description="Rebuild the package warehouse.")
-    option = parser.add_argument
-    option("sources", help="folder that holds <source name>.<format> for each source")
-    option("output", help="folder for the snapshot and its published copies")
-    option("--format", default="parquet", help="file format of the sources")
+    parser = argparse.ArgumentParser("depotlens", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("jobs", help="list the jobs")
+    run = commands.add_parser("run", help="run one job and store its result in OUTPUT/result")
+    run.add_argument("job", choices=available_jobs(), metavar="job")
+    build = commands.add_parser("rebuild", help="rebuild, validate and publish the warehouse")
+    for option in (run.add_argument, build.add_argument):
+        option("sources", help="folder that holds <source name>.<format> for each source")
+        option("output", help="folder for whatever is stored")
+        option("--format", default="parquet", help="file format of the sources")
+        option("--quiet", action="store_true", help="log only warnings")
+
+    option = build.add_argument
     option("--publish", default=DEFAULT_PUBLICATION, metavar="NAME", help="name of the copies")
     option("--no-publish", dest="publish", action="store_const", const=None, help="make no copies")
     option("--no-ratings", dest="ratings", action="store_false", help="leave out user ratings")
     option("--own-index", action="store_true", help="build the index from the mirror's listings")
     option("--own-metadata", action="store_true", help="read the mirror's metadata documents")
     option("--closed-statuses", nargs="*", default=CLOSED_STATUSES, help="tickets to leave out")
-    option("--quiet", action="store_true", help="log only warnings")
     return parser
 
 
+def _run_job(job: Callable[..., DataFrame], sources: Sources, output: str) -> None:
+    own_output = {"output": output} if "output" in inspect.signature(job).parameters else {}
+    write_table(job(sources.spark, sources, **own_output), "result", output)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Returns the exit status: 0 if the snapshot was replaced, 1 if validation refused it."""
+    """Returns the exit status, which is 1 if validation refused a rebuild."""
     options = vars(_parser().parse_args(arguments))
+    command = options.pop("command")
+    if command == "jobs":
+        for name, job in sorted(available_jobs().items()):
+            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        return 0
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("depotlens").setLevel(logging.WARNING if options["quiet"] else logging.INFO)
     started = time.monotonic()
-    spark = build_session("depotlens-rebuild")
+    spark = build_session(f"depotlens {options.get('job', command)}")
     sources = Sources.in_folder(spark, options.pop("sources"), options.pop("format"))
-    written = rebuild(spark, sources, **options).written
-    print(f"{'Stored' if written else 'Refused'} after {time.monotonic() - started:.0f} seconds")
-    return 0 if written else 1
+    stored = True
+    if command == "run":
+        _run_job(available_jobs()[options["job"]], sources, options["output"])
+    else:
+        stored = rebuild(spark, sources, **options).written
+    print(f"{'Stored' if stored else 'Refused'} after {time.monotonic() - started:.0f} seconds")
+    return 0 if stored else 1

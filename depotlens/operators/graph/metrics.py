@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.functions.text import has_prefix
-from depotlens.operators.graph.reach import ReachCounts
+from depotlens.operators.graph.reach import Reach
 from depotlens.operators.staging import UNWEIGHTED_PREFIXES, exclude_name_prefixes
 
 PHASES = ("runtime", "build", "configure")
@@ -45,24 +45,21 @@ def weighted_links(links: DataFrame, prefixes: Sequence[str] = UNWEIGHTED_PREFIX
     return links
 
 
-def _single_graph(links: DataFrame) -> ReachCounts:
-    return ReachCounts(dependency_edges(links).selectExpr("src", "dst", "1L AS graphs"))
-
-
 def weight(
     vertices: DataFrame, links: DataFrame, prefixes: Sequence[str] = UNWEIGHTED_PREFIXES
 ) -> DataFrame:
     """The vertices that have a weight, with it."""
+    edges = dependency_edges(weighted_links(links, prefixes))
     return (
         exclude_name_prefixes(vertices, prefixes=prefixes)
-        .join(_single_graph(weighted_links(links, prefixes)).descendants(), "id", "left")
+        .join(Reach.of(edges).descendants(), "id", "left")
         .selectExpr(*vertices.columns, "coalesce(counts[0], 0) + 1 AS weight")
     )
 
 
-def volatility(vertices: DataFrame, links: DataFrame) -> DataFrame:
+def volatility(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """All vertices, with their volatility."""
-    return vertices.join(_single_graph(links).ancestors(), "id", "left").selectExpr(
+    return vertices.join(Reach.of(edges).ancestors(), "id", "left").selectExpr(
         *vertices.columns, "coalesce(counts[0], 0) AS volatility"
     )
 
@@ -85,7 +82,7 @@ def metrics_by_state(
     edges = links.groupBy("src", "dst").agg(
         F.bit_or(graphs.otherwise(with_weighted)).alias("graphs")
     )
-    counts = ReachCounts(edges, 2 * states)
+    counts = Reach(edges, 2 * states)
     pulled_in = F.expr(f"coalesce(below[state + {states}], 0) + 1")
     return (
         vertices.join(counts.descendants().toDF("id", "below"), "id", "left")

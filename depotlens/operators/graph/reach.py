@@ -1,8 +1,10 @@
-"""Exact counts of what each vertex reaches and is reached by."""
+"""Exact counts and totals over what each vertex reaches or is reached by."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph.closure import Closure, reachability
@@ -11,67 +13,103 @@ from depotlens.operators.graph.pivots import PIVOTS, busiest_pivots, side_sizes,
 MAX_VARIANTS = 63
 
 
-class ReachCounts:
-    """Counts over (src, dst, graphs) edges, for ``variants`` graph variants from one closure.
+class Landmark:
+    """A central vertex: in each variant, all that lies above it reaches all that lies below."""
+
+    def __init__(self, vertex: DataFrame, edges: DataFrame):
+        self.id = vertex.first().id
+        self.sides = sides_of(vertex.selectExpr("id", "-1L AS value"), edges)
+
+    @classmethod
+    def find(cls, closure: Closure) -> Landmark | None:
+        """The pivot that most pairs have a path through, unless the closure has more already."""
+        edges = closure.edges()
+        pivots = busiest_pivots(edges)
+        sizes = side_sizes(sides_of(pivots, edges.withColumn("graphs", F.expr("-1L"))), PIVOTS)
+        covered = [above * below for above, below in zip(sizes["above"], sizes["below"])]
+        if max(covered) < closure.pair_count:
+            return None
+        return cls(pivots.where(F.col("value") == 1 << covered.index(max(covered))), edges)
+
+    def avoiding(self, pairs: DataFrame, start: str = "root", end: str = "node") -> DataFrame:
+        """Clear from ``graphs`` the variants in which a pair has a path through the landmark."""
+        return (
+            pairs.join(self.sides.selectExpr(f"id AS {start}", "above"), start, "left")
+            .join(self.sides.selectExpr(f"id AS {end}", "below"), end, "left")
+            .selectExpr(start, end, "graphs & ~coalesce(above & below, 0) AS graphs")
+            .where("graphs <> 0")
+        )
 
-    Both results have (id, counts), with one count per variant. A vertex never counts itself,
-    and one whose counts are all 0 may have no row.
 
-    A large cycle group, or a hub with many dependencies, makes a closure quadratic: everything
-    above it reaches everything below it. If the closure grows like that, the most central vertex
-    becomes a *landmark*. Pairs with a path through it are counted by multiplication, and only
-    the others are spelled out.
+class Reach:
+    """Reachability over (src, dst, graphs) edges, for ``variants`` variants from one closure.
+
+    A large cycle group, or a hub with many dependencies, makes a closure quadratic. If it grows
+    like that, only the pairs without a path through a ``landmark`` are spelled out, and what
+    lies below the landmark is summed up once for all that lies above it.
     """
 
-    def __init__(self, edges: DataFrame, variants: int = 1):
+    def __init__(self, edges: DataFrame, variants: int):
         if not 1 <= variants <= MAX_VARIANTS:
             raise ValueError(f"one closure holds 1 to {MAX_VARIANTS} variants, not {variants}")
         self._variants = variants
         closure = reachability(edges)
-        self._sides = None if closure.grow_while_sparse() else self._landmark_sides(closure)
-        self.uses_landmark = self._sides is not None
-        if not self.uses_landmark:
-            self._pairs = closure.pairs()
+        self.landmark = None if closure.grow_while_sparse() else Landmark.find(closure)
+        if self.landmark:
+            # If a pair has no path through the landmark, neither has any edge between the two.
+            remaining = reachability(self.landmark.avoiding(closure.edges(), "src", "dst"))
+            self._pairs = self.landmark.avoiding(remaining.pairs())
         else:
-            # A path that avoids the landmark's pairs at its ends avoids them on every edge.
-            remaining = reachability(self._around_landmark(closure.edges(), "src", "dst"))
-            self._pairs = self._around_landmark(remaining.pairs(), "root", "node")
-            self._sizes = side_sizes(self._sides, variants)
+            self._pairs = closure.pairs()
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> Reach:
+        """Reachability in a single graph of (src, dst) edges."""
+        return cls(edges.selectExpr("src", "dst", "1L AS graphs"), variants=1)
 
     def descendants(self) -> DataFrame:
+        """(id, counts) of the other vertices reached, per variant. All-zero rows may be absent."""
         return self._count("root", "above", "below")
 
     def ancestors(self) -> DataFrame:
+        """Like ``descendants``, for the other vertices that reach each one."""
         return self._count("node", "below", "above")
 
-    def _landmark_sides(self, closure: Closure) -> DataFrame | None:
-        """Masks of the variants in which each vertex is above and below the best landmark."""
-        edges = closure.edges()
-        pivots = busiest_pivots(edges)
-        sizes = side_sizes(sides_of(pivots, edges.withColumn("graphs", F.expr("-1L"))), PIVOTS)
-        covered = [above * below for above, below in zip(sizes["above"], sizes["below"])]
-        if max(covered) < closure.pair_count:
-            return None
-        landmark = pivots.where(F.col("value") == 1 << covered.index(max(covered)))
-        return sides_of(landmark.withColumn("value", F.expr("-1L")), edges)
+    def totals(self, facts: DataFrame, aggregates: list[Column], variant: int = 0) -> DataFrame:
+        """Aggregate the ``facts`` rows, one per vertex ``id``, over each vertex and all it reaches.
 
-    def _around_landmark(self, pairs: DataFrame, start: str, end: str) -> DataFrame:
-        """Clear the variants in which a path from ``start`` to ``end`` passes the landmark."""
+        ``aggregates`` has one entry for each other column, under that column's name, and must
+        be applicable to its own results, as sums, products and minima are.
+        """
+        bit = 1 << variant
+        own = facts.selectExpr("id AS root", "id AS node", f"{bit}L AS graphs")
+        if self.landmark:
+            # No other pair ends at the landmark, so it can stand for everything below it.
+            centre, sides = F.lit(self.landmark.id).cast("long"), self.landmark.sides
+            below = facts.join(sides.where(f"(below & {bit}L) <> 0"), "id", "left_semi")
+            facts = facts.where(F.col("id") != centre)
+            facts = facts.unionByName(below.agg(centre.alias("id"), *aggregates))
+            own = self.landmark.avoiding(own).union(sides.select("id", centre, "above"))
         return (
-            pairs.join(self._sides.selectExpr(f"id AS {start}", "above"), start, "left")
-            .join(self._sides.selectExpr(f"id AS {end}", "below"), end, "left")
-            .selectExpr(start, end, "graphs & ~coalesce(above & below, 0) AS graphs")
-            .where("graphs <> 0")
+            self._pairs.union(own)
+            .where(f"(graphs & {bit}L) <> 0")
+            .join(facts.withColumnRenamed("id", "node"), "node")
+            .groupBy(F.expr("root AS id"))
+            .agg(*aggregates)
         )
 
+    @cached_property
+    def _side_sizes(self) -> dict[str, list[int]]:
+        return side_sizes(self.landmark.sides, self._variants)
+
     def _count(self, end: str, own_side: str, far_side: str) -> DataFrame:
         rows = self._pairs.selectExpr(f"{end} AS id", "graphs")
         terms = [f"getbit(graphs, {bit})" for bit in range(self._variants)]
-        if self.uses_landmark:
-            rows = rows.unionByName(self._sides, allowMissingColumns=True).fillna(0)
+        if self.landmark:
+            rows = rows.unionByName(self.landmark.sides, allowMissingColumns=True).fillna(0)
             terms = [
                 f"{term} + getbit({own_side}, {bit}) * ({size}L - getbit({far_side}, {bit}))"
-                for bit, (term, size) in enumerate(zip(terms, self._sizes[far_side]))
+                for bit, (term, size) in enumerate(zip(terms, self._side_sizes[far_side]))
             ]
         sums = ", ".join(f"sum({term})" for term in terms)
         return rows.groupBy("id").agg(F.expr(f"array({sums}) AS counts"))

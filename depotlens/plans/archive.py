@@ -25,6 +25,7 @@ class Archive:
     def __init__(self, sources: Sources):
         self.spark = sources.spark
         self.sources = sources
+        self._requirements_stored = False
 
     @classmethod
     def open(cls, spark: SparkSession, data: Data) -> Archive:
@@ -62,7 +63,13 @@ class Archive:
     @cached_property
     def requirements(self) -> DataFrame:
         """What the indexed releases require, as declared."""
-        return staging.stage_requires(self.vertices, self["src_meta_dependency"])
+        return staging.stage_requires(self.vertices, self["src_meta_dependency"]).drop("release")
+
+    def store_requirements(self) -> None:
+        """Scan and join the largest source only once, ahead of several steps that build on it."""
+        if not self._requirements_stored:
+            self.requirements = materialize(self.requirements)
+            self._requirements_stored = True
 
     @cached_property
     def cleaned_requirements(self) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.functions.dates import epoch_seconds
-from depotlens.operators.graph.closure import reachability, shortest_distances, transitive_closure
+from depotlens.operators.graph.closure import shortest_distances
 from depotlens.operators.graph.propagation import distances_to
+from depotlens.operators.graph.reach import Reach
 from depotlens.plans.archive import Archive, Data
 from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import materialize
@@ -20,51 +21,47 @@ def runtime_footprint(spark: SparkSession, data: Data) -> DataFrame:
     archive = Archive.open(spark, data)
     any_phase, both = 0b01, 0b11
     edges = archive.edges.selectExpr("src", "dst", f"IF(runtime, {both}, {any_phase}) AS graphs")
-    provided = archive["src_mods"].groupBy(F.expr("dist_id AS node")).count()
-    pairs, sizes = side_by_side(
-        spark, lambda: reachability(edges).pairs(), lambda: materialize(provided)
+    provided = archive["src_mods"].groupBy(F.expr("dist_id AS id")).count()
+    sizes = archive.vertices.join(provided, "id", "left").selectExpr(
+        "id", "1L AS runtime_distributions", "coalesce(count, 0) AS runtime_modules"
     )
+    reach, facts = side_by_side(spark, lambda: Reach(edges, variants=2), lambda: materialize(sizes))
+    sums = [F.sum(name).alias(name) for name in facts.columns[1:]]
     return (
-        pairs.unionByName(
-            archive.vertices.selectExpr("id AS root", "id AS node", f"{both} AS graphs")
-        )
-        .join(sizes, "node", "left")
-        .selectExpr("root", "count", "getbit(graphs, 0) AS needed", "getbit(graphs, 1) AS running")
-        .groupBy("root")
-        .agg(
-            F.expr("sum(running) AS runtime_distributions"),
-            F.expr("coalesce(sum(running * count), 0) AS runtime_modules"),
-            F.expr("sum(needed) - sum(running) AS install_only"),
-        )
-        .transform(archive.with_names, root="distribution")
+        reach.totals(facts, sums, variant=1)
+        .join(reach.descendants(), "id", "left")
+        .selectExpr(*facts.columns, "coalesce(counts[0] - counts[1], 0) AS install_only")
+        .transform(archive.with_names, id="distribution")
     )
 
 
 def install_risk(spark: SparkSession, data: Data) -> DataFrame:
     """The chance of a clean install, from the tests and tickets of everything that is pulled in."""
     archive = Archive.open(spark, data)
-    health = archive.with_open_tickets(archive.with_test_results(archive.vertices)).selectExpr(
-        "id AS node",
-        "distribution AS name",
-        "IF(pass + fail > 0, pass / (pass + fail), NULL) AS pass_rate",
-        "open_tickets",
-    )
-    pairs, members = side_by_side(
-        spark,
-        lambda: transitive_closure(archive.vertices, archive.edges),
-        lambda: materialize(health),
+    health = (
+        archive.with_open_tickets(archive.with_test_results(archive.vertices))
+        .withColumn("rate", F.expr("IF(pass + fail > 0, pass / (pass + fail), NULL)"))
+        .selectExpr(
+            "id",
+            "1L AS members",
+            "bigint(rate IS NULL) AS untested",
+            "rate AS pass_chance",
+            "IF(rate IS NULL, NULL, struct(rate, distribution)) AS weakest",
+            "open_tickets",
+        )
     )
+    reach, facts = side_by_side(spark, lambda: Reach.of(archive.edges), lambda: materialize(health))
+    combined = [
+        F.expr("sum(members) AS members"),
+        F.expr("sum(untested) AS untested"),
+        F.product("pass_chance").alias("pass_chance"),
+        F.expr("min(weakest) AS weakest"),
+        F.expr("sum(open_tickets) AS open_tickets"),
+    ]
     return (
-        pairs.join(members, "node")
-        .groupBy("root")
-        .agg(
-            F.expr("count(*) AS members"),
-            F.expr("count_if(pass_rate IS NULL) AS untested"),
-            F.product("pass_rate").alias("pass_chance"),
-            F.expr("min(IF(pass_rate IS NULL, NULL, struct(pass_rate, name))).name AS weakest"),
-            F.expr("sum(open_tickets) AS open_tickets"),
-        )
-        .transform(archive.with_names, root="distribution")
+        reach.totals(facts, combined)
+        .withColumn("weakest", F.col("weakest.distribution"))
+        .transform(archive.with_names, id="distribution")
     )
 
 
@@ -128,6 +125,7 @@ def retest_set(
 def broken_installs(spark: SparkSession, data: Data) -> DataFrame:
     """Distributions that cannot be installed, because a module is missing somewhere below them."""
     archive = Archive.open(spark, data)
+    archive.store_requirements()
     gaps = materialize(archive.unmet_requirements.select("id", "module").distinct())
     return (
         distances_to(gaps, archive.edges)

@@ -29,7 +29,7 @@ def weight(spark: SparkSession, data: Data) -> DataFrame:
 def volatility(spark: SparkSession, data: Data) -> DataFrame:
     """How many other distributions depend on each one, directly or not."""
     archive = Archive.open(spark, data)
-    return metrics.volatility(archive.vertices, archive.links).select("distribution", "volatility")
+    return metrics.volatility(archive.vertices, archive.edges).select("distribution", "volatility")
 
 
 def heaviest_distributions(spark: SparkSession, data: Data, k: int = 100) -> DataFrame:
@@ -42,8 +42,9 @@ def heaviest_distributions(spark: SparkSession, data: Data, k: int = 100) -> Dat
 def most_volatile_distributions(spark: SparkSession, data: Data, k: int = 100) -> DataFrame:
     """The ``k`` distributions on which the most others depend."""
     archive = Archive.open(spark, data)
-    direct = archive.edges.groupBy(F.expr("dst AS id")).count()
-    figures = metrics.volatility(archive.vertices, archive.links).join(direct, "id", "left")
+    edges = archive.stored_edges
+    direct = edges.groupBy(F.expr("dst AS id")).count()
+    figures = metrics.volatility(archive.vertices, edges).join(direct, "id", "left")
     columns = ["distribution", "author", "volatility", "coalesce(count, 0) AS direct_dependents"]
     return heaviest(figures.selectExpr(*columns), "volatility", k)
 
@@ -52,7 +53,7 @@ def failure_impact(spark: SparkSession, data: Data, k: int = 100) -> DataFrame:
     """The ``k`` distributions whose failing tests hurt most: failures times dependents."""
     archive = Archive.open(spark, data)
     impacts = (
-        archive.with_test_results(metrics.volatility(archive.vertices, archive.links))
+        archive.with_test_results(metrics.volatility(archive.vertices, archive.edges))
         .selectExpr("distribution", "fail", "volatility", "fail * volatility AS impact")
         .where("impact > 0")
     )
@@ -74,7 +75,7 @@ def neglected_hubs(
         .where(F.col("last_upload") < quiet_since)
     )
     return (
-        metrics.volatility(archive.vertices, archive.links)
+        metrics.volatility(archive.vertices, archive.edges)
         .where(F.col("volatility") >= min_volatility)
         .join(quiet, "distribution")
         .transform(archive.with_open_tickets)

@@ -45,6 +45,8 @@ def assemble(
     The graph takes many short passes, so everything else is computed alongside it.
     """
     indexed = archive.vertices
+    if "requires" in names:
+        archive.store_requirements()
     plans = {
         "author": lambda: tables.build_author(archive["src_auths"]),
         "distribution": lambda: tested_distributions(archive, ratings),

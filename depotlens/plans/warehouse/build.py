@@ -24,6 +24,7 @@ from depotlens.sources.freshness import source_age
 log = logging.getLogger(__name__)
 
 DEFAULT_PUBLICATION = "archive"
+HAS_VIOLATIONS = "null_rows + repeated_keys > 0"
 
 
 class Rebuild(NamedTuple):
@@ -79,7 +80,7 @@ def rebuild(
     def build() -> tuple[dict[str, DataFrame], Stored]:
         built = assemble(archive, ratings=ratings, closed_statuses=closed_statuses)
         report = constraints.validate(built, LAYOUTS)
-        return built, store(report, valid="sum(null_rows + repeated_keys) = 0")
+        return built, store(report, valid=f"NOT bool_or({HAS_VIOLATIONS})")
 
     def log_ages() -> None:
         if verbose:
@@ -96,6 +97,7 @@ def rebuild(
         if publish is not None:
             publishing.publish_compressed(tables, publication_path(output, publish))
     else:
+        log_report("violations", report.where(HAS_VIOLATIONS), logging.WARNING)
         log.warning("the build is invalid; nothing was stored or published in %s", output)
     return Rebuild(tables, report.withColumn("written", F.lit(valid)), valid)
 
@@ -122,7 +124,7 @@ def build_warehouse_from_mirror(
 
 def store_unchecked(tables: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
     """Replace the snapshot even if the tables are invalid, logging what is wrong with them."""
-    faults = constraints.validate(tables, LAYOUTS).where("null_rows + repeated_keys > 0")
+    faults = constraints.validate(tables, LAYOUTS).where(HAS_VIOLATIONS)
     stored, _ = side_by_side(
         snapshot.session_of(tables),
         lambda: snapshot.write_snapshot(tables, snapshot_path(output), STORAGE_ORDER),

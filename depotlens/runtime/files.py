@@ -13,15 +13,15 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._path_class(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def entries(self) -> list[str]:
-        """Names of the files and folders directly inside, sorted."""
+        """Names of the files and folders directly inside."""
         if not self._system.exists(self._location):
             return []
-        return sorted(item.getPath().getName() for item in self._system.listStatus(self._location))
+        return [item.getPath().getName() for item in self._system.listStatus(self._location)]
 
     def contains(self, name: str) -> bool:
         return self._system.exists(self._path_class(self._location, name))

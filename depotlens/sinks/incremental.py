@@ -6,22 +6,32 @@ a batch that is delivered again after a restart is recognised and not applied tw
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from depotlens.runtime.scratch import store
 from depotlens.sinks.versions import Version, VersionLog
 
 
-class _IncrementalTable:
+class _IncrementalTable(ABC):
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.log = VersionLog(spark, path)
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The rows as of the last commit. Later writes do not disturb the result."""
+
+    def compact(self) -> None:
+        """Fold the deltas into one full version, which takes the number of the last of them."""
+        live = self.log.live()
+        if len(live) > 1:
+            self._commit(self.read(), live[-1].number, full=True)
+
     def exists(self) -> bool:
         return self.log.next_number() > 0
 
@@ -57,7 +67,7 @@ class KeyedTable(_IncrementalTable):
 
     A key may have several rows; they are replaced as a whole. Changes with a null key are
     ignored, and stored rows with a null key stay. Reading folds the deltas into the last full
-    version; after ``max_deltas`` of them a merge stores the folded table instead.
+    version; beyond ``max_deltas`` of them a merge compacts the table.
     """
 
     def __init__(
@@ -96,14 +106,9 @@ class KeyedTable(_IncrementalTable):
         changes = changes.dropna(subset=self.keys).withColumn(
             "_version", F.lit(number).cast("long")
         )
-        live = self.log.live()
-        if sum(not version.full for version in live) < self.max_deltas:
-            self._commit(changes, number, full=False)
-        else:
-            incoming = store(changes)
-            pending = incoming.rows.unionByName(self._deltas(live))
-            self._commit(self._apply(self._latest(pending), live), number, full=True)
-            incoming.discard()
+        self._commit(changes, number, full=False)
+        if sum(not version.full for version in self.log.live()) > self.max_deltas:
+            self.compact()
 
     def read(self) -> DataFrame:
         live = self.log.live()

@@ -51,7 +51,7 @@ def write_snapshot(tables: Tables, path: str, order: SortKeys) -> dict[str, Data
 def read_snapshot(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The tables of the current snapshot. A later rebuild does not disturb them."""
     stored = VersionLog(spark, path).current().path
-    names = [name for name in Folder(spark, stored).entries() if name != COMMIT_MARKER]
+    names = sorted(set(Folder(spark, stored).entries()) - {COMMIT_MARKER})
     return {name: spark.read.parquet(f"{stored}/{name}") for name in names}
 
 

@@ -57,7 +57,7 @@ class VersionLog:
         self.root = Folder(spark, path)
 
     def _newest_first(self) -> Iterator[Version]:
-        for name in reversed(self.root.entries()):
+        for name in sorted(self.root.entries(), reverse=True):
             parts = VERSION_NAME.fullmatch(name)
             if parts and self.root.contains(f"{name}/{COMMIT_MARKER}"):
                 path = f"{self.root.path}/{name}"
@@ -81,12 +81,10 @@ class VersionLog:
         raise FileNotFoundError(f"nothing has been committed to {self.root.path}")
 
     def obsolete(self) -> list[str]:
-        """Paths of replaced or abandoned versions, which no new reader or writer will use."""
+        """Paths of replaced or abandoned versions. Ask only while no writer is at work."""
         in_use = {version.path for version in self.live()}
-        upcoming = self.next_number()
-        versions = filter(None, map(VERSION_NAME.fullmatch, self.root.entries()))
-        earlier = (f"{self.root.path}/{v[0]}" for v in versions if int(v["number"]) < upcoming)
-        return [path for path in earlier if path not in in_use]
+        names = filter(VERSION_NAME.fullmatch, self.root.entries())
+        return sorted({f"{self.root.path}/{name}" for name in names} - in_use)
 
     def begin(self, number: int | None = None, full: bool = True) -> Draft:
         number = self.next_number() if number is None else number

@@ -66,7 +66,10 @@ class Sources(Mapping[str, DataFrame]):
 
     def replace(self, **places: SourceSpec | DataFrame) -> Sources:
         """The same sources with some of them taken from elsewhere."""
-        return Sources(self.spark, self._places | self._opened | places)
+        return Sources(self.spark, self._places | places)
+
+    def place(self, name: str) -> SourceSpec | DataFrame:
+        return self._places[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from depotlens.plans.archive import Archive
-from depotlens.runtime.parallel import run_together
 from depotlens.runtime.scratch import output_folder
 from depotlens.sinks.incremental import AppendTable
+from depotlens.sources.catalog import SourceSpec
 from depotlens.sources.schemas import source_schema
 
-DELIVERIES = 3
+MIN_BATCHES = 3
+MAX_FILES_PER_BATCH = 1000
 
 # What orders each feed's rows by arrival. Documents have no order of their own.
 ARRIVAL = {
@@ -50,9 +50,21 @@ class Tracker(NamedTuple):
         self.writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def read_feed(spark: SparkSession, source: str, path: str) -> DataFrame:
+def read_feed(
+    spark: SparkSession, source: str, path: str, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that arrive at ``path``, as a stream with the source's declared schema."""
-    return spark.readStream.schema(source_schema(source)).parquet(path)
+    reader = spark.readStream.schema(source_schema(source))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _stream_in_place(archive: Archive, source: str) -> DataFrame | None:
+    """A source's own files as a stream, if it is Parquet with enough files for several batches."""
+    place = archive.sources.place(source)
+    if not isinstance(place, SourceSpec) or place.format != "parquet" or place.options:
+        return None
+    per_batch = min(len(archive[source].inputFiles()) // MIN_BATCHES, MAX_FILES_PER_BATCH)
+    return read_feed(archive.spark, source, place.location, per_batch) if per_batch else None
 
 
 def _instalments(table: DataFrame, source: str, count: int) -> list[DataFrame]:
@@ -64,29 +76,29 @@ def _instalments(table: DataFrame, source: str, count: int) -> list[DataFrame]:
 
 
 def backfill(
-    track: Callable[..., Tracker],
-    archive: Archive,
-    sources: list[str],
-    output: str | None = None,
-    deliveries: int = DELIVERIES,
+    track: Callable[..., Tracker], archive: Archive, sources: list[str], output: str | None = None
 ) -> DataFrame:
     """Feed whole source tables to ``track(*streams, output=...)`` and return its result.
 
-    Rows are delivered to ``<output>/feeds`` in instalments, which bounds the size of a batch,
-    and the job is resumed after each. A backfill that was stopped can simply be run again.
+    A table of many files is streamed where it lies. Any other is delivered to ``<output>/feeds``
+    in instalments, and the job is resumed after each. A backfill that was stopped can simply be
+    run again on the same tables.
     """
     spark = archive.spark
     output = output_folder(spark, output, "stream")
-    paths = {name: f"{output}/feeds/{name}" for name in sources}
-    feeds = {name: AppendTable(spark, paths[name], archive[name].schema) for name in sources}
-    parts = {name: _instalments(archive[name], name, deliveries) for name in sources}
-    tracker = None
-    for number in range(deliveries):
-        run_together(
-            spark, {n: partial(feeds[n].append, parts[n][number], number) for n in sources}
-        )
-        if tracker is None:
-            streams = (read_feed(spark, name, f"{paths[name]}/*") for name in sources)
-            tracker = track(*streams, output=output)
+    streams = {name: _stream_in_place(archive, name) for name in sources}
+    feeds = {name: f"{output}/feeds/{name}" for name in sources if streams[name] is None}
+    parts = {name: _instalments(archive[name], name, MIN_BATCHES) for name in feeds}
+
+    def deliver(number: int) -> None:
+        for name, path in feeds.items():
+            AppendTable(spark, path, archive[name].schema).append(parts[name][number], number)
+
+    deliver(0)
+    streams |= {name: read_feed(spark, name, f"{path}/*") for name, path in feeds.items()}
+    tracker = track(*streams.values(), output=output)
+    tracker.catch_up()
+    for number in range(1, MIN_BATCHES if feeds else 1):
+        deliver(number)
         tracker.catch_up()
     return tracker.result()

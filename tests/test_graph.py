@@ -4,11 +4,12 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from depotlens.operators.graph import UnfinishedError, closure, components, cycles, paths
 from depotlens.operators.graph.pagerank import pagerank
 from depotlens.operators.graph.propagation import distances_to, estimate_reach
-from depotlens.operators.graph.reach import ReachCounts
+from depotlens.operators.graph.reach import Reach
 from tests.support import assert_rows, frame, rows_of
 
 
@@ -60,9 +61,12 @@ def results(spark, background):
     variants = frame(spark, masks, "src bigint, dst bigint, graphs bigint")
 
     def counts():
-        both = ReachCounts(variants, 2)
-        assert both.uses_landmark
-        return dict(rows_of(both.descendants())), dict(rows_of(both.ancestors()))
+        both = Reach(variants, 2)
+        assert both.landmark
+        facts = vertices.selectExpr("id", "id * id AS square", "distribution AS least")
+        combined = [F.expr("sum(square) AS square"), F.expr("min(least) AS least")]
+        totals = rows_of(both.totals(facts, combined, variant=1))
+        return dict(rows_of(both.descendants())), dict(rows_of(both.ancestors())), totals
 
     def grouping():
         labels, modularity = components.communities(edges)
@@ -107,7 +111,7 @@ def test_search_from_targets_agrees_with_the_closure(results):
 
 
 def test_counts_of_both_variants_are_exact_around_a_landmark(results):
-    descendants, ancestors = results("counts")
+    descendants, ancestors, _ = results("counts")
     for variant, edges in enumerate([EDGES, THINNED]):
         reached = {root: search(edges, root) for root in VERTICES}
         reached_by = Counter(node for nodes in reached.values() for node in nodes)
@@ -116,6 +120,12 @@ def test_counts_of_both_variants_are_exact_around_a_landmark(results):
             assert ancestors.get(vertex, [0, 0])[variant] == reached_by[vertex] - 1
 
 
+def test_totals_are_exact_around_a_landmark(results):
+    reached = {root: search(THINNED, root) for root in VERTICES}
+    expected = [(v, sum(n * n for n in ids), min(map(name, ids))) for v, ids in reached.items()]
+    assert_rows(results("counts")[2], expected)
+
+
 def test_cycle_groups(results):
     groups = {v: [other for other in REACHED[v] if v in REACHED[other]] for v in VERTICES}
     assert_rows(

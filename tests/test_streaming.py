@@ -27,16 +27,17 @@ def outcomes(spark, background, awkward, awkward_sources, tmp_path_factory):
     whole = write_archive(
         tmp_path_factory.mktemp("whole"), **awkward_sources | {"src_uploads": extended}
     )
-    commit, crashed = Draft.commit, set()
+    commit, doomed = Draft.commit, set()
 
     def commit_and_crash(draft):
         commit(draft)
         output, second_batch, _ = draft.target.path.partition("/table/v00000002")
-        if second_batch and output not in crashed:
-            crashed.add(output)
+        if second_batch and output in doomed:
+            doomed.remove(output)
             raise OSError("power cut")
 
     def run(source, track, definition, output):
+        doomed.add(str(output))
         rows = random.Random(5).sample(awkward_sources[source], len(awkward_sources[source]))
         first, second = rows[::2], rows[1::2]
         if source == "src_uploads":
@@ -75,3 +76,15 @@ def outcomes(spark, background, awkward, awkward_sources, tmp_path_factory):
 )
 def test_shuffled_feed_with_a_crash_gives_the_batch_result(outcomes, name):
     outcomes[name].result()
+
+
+def test_a_table_of_many_files_is_streamed_without_a_copy(
+    spark, awkward_sources, awkward_folder, tmp_path
+):
+    for part in range(3):
+        rows = awkward_sources["src_uploads"][part::3]
+        write_source(tmp_path / f"src_uploads.parquet/{part}.parquet", "src_uploads", rows)
+    result = uploads.stream_latest_release(spark, tmp_path, str(tmp_path / "output"))
+    assert_as_defined(result, awkward_folder, "latest_release")
+    assert len(list(tmp_path.glob("output/table/v*"))) == 3
+    assert not (tmp_path / "output/feeds").exists()

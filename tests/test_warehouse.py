@@ -10,6 +10,7 @@ from depotlens.operators.constraints import validate
 from depotlens.operators.tables import LAYOUTS
 from depotlens.plans.warehouse import assembly, build, recovery
 from depotlens.sinks.publish import read_published
+from depotlens.sinks.snapshot import read_snapshot
 from depotlens.sinks.versions import VersionLog
 from tests.archives import SMALL_WAREHOUSE
 from tests.support import assert_rows, rows_of
@@ -41,7 +42,7 @@ def runs(spark, background, small, tmp_path_factory):
 
 
 def test_command_line_stores_publishes_and_logs(spark, runs, small_folder, tmp_path, caplog):
-    assert cli.main([str(small_folder), str(tmp_path), "--publish", "nightly"]) == 0
+    assert cli.main(["rebuild", str(small_folder), str(tmp_path), "--publish", "nightly"]) == 0
 
     schemas = {name: layout.schema for name, layout in LAYOUTS.items()}
     copies = read_published(spark, build.publication_path(tmp_path, "nightly"), "bzip2", schemas)
@@ -54,6 +55,18 @@ def test_command_line_stores_publishes_and_logs(spark, runs, small_folder, tmp_p
     assert "source=uploads, newest=259199" in caplog.text
 
 
+def test_command_line_runs_any_job(spark, small_folder, tmp_path, capsys):
+    assert cli.main(["jobs"]) == 0
+    assert "check_foreign_keys" in capsys.readouterr().out
+    assert cli.main(["run", "check_foreign_keys", str(small_folder), str(tmp_path)]) == 0
+    dangling = [
+        ("module", "distribution", "Orphan", 1),
+        ("dependency", "dependency", "Orphan", 1),
+        ("requires", "module", "Missing", 1),
+    ]
+    assert_rows(read_snapshot(spark, tmp_path / "result")["result"], dangling)
+
+
 def test_an_invalid_build_is_reported_and_leaves_nothing(runs):
     output, report = runs["invalid"].result()
     faults = {row.table_name: (row.null_rows, row.repeated_keys) for row in report}
