@@ -13,6 +13,7 @@ from depotlens.functions.dates import epoch_seconds
 from depotlens.functions.text import release_key
 from depotlens.learning.models import SCORE_DIGITS, report_quality, train_and_store
 from depotlens.operators.sequences import in_order, previous, sum_before
+from depotlens.operators.skew import splittable
 from depotlens.plans.archive import Archive, Data
 from depotlens.plans.history.releases import well_tested_versions
 from depotlens.runtime.scratch import materialize, output_folder
@@ -58,7 +59,7 @@ def _requirement_counts(archive: Archive) -> DataFrame:
         .withColumn("release", release_key("author", "filename"))
         .selectExpr("dist AS distribution", "version", "release")
         .distinct()
-        .join(per_release, "release")
+        .join(splittable(per_release, "release"), "release")
         .groupBy("distribution", "version")
         .agg(F.expr("max(count) AS requirements"))
     )

@@ -121,9 +121,14 @@ def enrich_uploaded(distributions: DataFrame, staged_uploads: DataFrame) -> Data
 
 
 def enrich_testers(distributions: DataFrame, staged_testers: DataFrame) -> DataFrame:
-    """Add the indexed version's test counts: null without any, a row each if there are several."""
-    counts = staged_testers.drop("dist_version")
-    return distributions.join(counts, ["distribution", "version"], "left")
+    """Add the indexed version's test counts: null without any, a row each if there are several.
+
+    A left join could not split a version that is hot on its right side, so it is done in two.
+    """
+    keys = ["distribution", "version"]
+    tested = distributions.join(staged_testers.drop("dist_version"), keys)
+    untested = distributions.join(staged_testers.select(keys).distinct(), keys, "left_anti")
+    return tested.unionByName(untested, allowMissingColumns=True)
 
 
 def apply_ratings(distributions: DataFrame, ratings: DataFrame) -> DataFrame:

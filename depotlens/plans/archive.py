@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from depotlens.operators import staging, tables
 from depotlens.operators.graph import metrics
-from depotlens.operators.skew import largest_group
+from depotlens.operators.skew import largest_group, splittable
 from depotlens.runtime.scratch import materialize
 from depotlens.sources.catalog import Sources
 
@@ -79,7 +79,8 @@ class Archive:
     def unmet_requirements(self) -> DataFrame:
         """Requirements of modules that neither a distribution nor the language provides."""
         available = self.modules.select("module").union(self["core_modules"].select("module"))
-        return self.requirements.where("module IS NOT NULL").join(available, "module", "left_anti")
+        named = self.requirements.where("module IS NOT NULL")
+        return splittable(named.join(available, "module", "left_anti"), "module")
 
     @cached_property
     def links(self) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from depotlens.operators import staging, tables
+from depotlens.operators.skew import splittable
 from depotlens.plans.archive import Archive
 from depotlens.runtime.parallel import run_together, side_by_side
 from depotlens.runtime.scratch import materialize
@@ -23,10 +24,17 @@ def described_distributions(archive: Archive, ratings: bool = True) -> DataFrame
     return tables.apply_ratings(described, archive["src_ratings"]) if ratings else described
 
 
-def tested_distributions(archive: Archive, ratings: bool = True) -> DataFrame:
-    """Everything in the distribution table that does not depend on the graph."""
-    testers = staging.stage_testers(archive["src_testers"])
-    return tables.enrich_testers(described_distributions(archive, ratings), testers)
+def distribution_table(archive: Archive, ratings: bool = True) -> DataFrame:
+    """The finished table. The graph takes many short passes, so the rest is computed alongside."""
+    tested = tables.enrich_testers(archive.vertices, staging.stage_testers(archive["src_testers"]))
+    metrics, described, counts = side_by_side(
+        archive.spark,
+        lambda: archive.graph_metrics,
+        lambda: materialize(described_distributions(archive, ratings)),
+        lambda: materialize(tested.select("id", "pass", "fail", "unknown", "na")),
+    )
+    measured = splittable(tables.apply_graph_metrics(described, metrics), "id")
+    return measured.join(counts, "id").select(*tables.LAYOUTS["distribution"].columns)
 
 
 def dependency_table(archive: Archive) -> DataFrame:
@@ -40,28 +48,19 @@ def assemble(
     ratings: bool = True,
     closed_statuses: Sequence[str] = staging.CLOSED_STATUSES,
 ) -> dict[str, DataFrame]:
-    """Compute the named tables into scratch space, so that what is checked is what is written.
-
-    The graph takes many short passes, so everything else is computed alongside it.
-    """
+    """Compute the named tables into scratch space, so that what is checked is what is written."""
+    archive.store_requirements()
     indexed = archive.vertices
-    if "requires" in names:
-        archive.store_requirements()
     plans = {
         "author": lambda: tables.build_author(archive["src_auths"]),
-        "distribution": lambda: tested_distributions(archive, ratings),
+        "distribution": lambda: distribution_table(archive, ratings),
         "module": lambda: archive.modules,
         "requires": lambda: tables.build_requires(archive.cleaned_requirements),
         "dependency": lambda: dependency_table(archive),
         "ticket": lambda: tables.build_ticket(archive["src_tickets"], indexed, closed_statuses),
     }
     jobs = {name: lambda plan=plans[name]: materialize(plan()) for name in names}
-    if "distribution" not in names:
-        return run_together(archive.spark, jobs)
-    built = run_together(archive.spark, {"metrics": lambda: archive.graph_metrics, **jobs})
-    finished = tables.apply_graph_metrics(built["distribution"], built.pop("metrics"))
-    built["distribution"] = materialize(finished.select(*tables.LAYOUTS["distribution"].columns))
-    return built
+    return run_together(archive.spark, jobs)
 
 
 def with_mirror_sources(archive: Archive, own_index: bool, own_metadata: bool) -> Archive:

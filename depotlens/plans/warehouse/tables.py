@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotlens.operators import tables
 from depotlens.plans.archive import Archive, Data
-from depotlens.plans.warehouse.assembly import assemble, dependency_table
+from depotlens.plans.warehouse.assembly import dependency_table, distribution_table
 from depotlens.sinks.snapshot import write_table
 
 
@@ -21,8 +21,7 @@ def build_author(spark: SparkSession, data: Data, output: str | None = None) ->
 
 def build_distribution(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Indexed distributions with upload date, tests, metadata, rating, weight and volatility."""
-    built = assemble(Archive.open(spark, data), ["distribution"])
-    return _stored(built["distribution"], "distribution", output)
+    return _stored(distribution_table(Archive.open(spark, data)), "distribution", output)
 
 
 def build_module(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
