@@ -32,6 +32,8 @@ CANDIDATES_PER_PAIR = 32
 # once the estimate reaches this size.
 WIDE_ROOT_PAIRS = 1000
 COUNT_ABOVE_CANDIDATES = 50_000_000
+# A rim of up to this many pairs, a few megabytes, is broadcast.
+BROADCAST_RIM_PAIRS = 250_000
 # A closure is dense once it is about to outgrow both of these.
 SPARSE_PAIRS_PER_EDGE = 100
 SPARSE_PAIRS = 5_000_000
@@ -119,6 +121,7 @@ class Closure:
         return True
 
     def _add(self, pairs: DataFrame, **figures: str) -> None:
+        # A text label, unlike a number, lets successive passes share their generated code.
         layer = store(
             pairs.selectExpr("*", f"'{len(self._layers)}' AS layer"),
             pairs="count(*)",
@@ -136,9 +139,8 @@ class Closure:
         rim_per_root = self._layers[-1]["rim"] / self._layers[0]["roots"]
         if rim_per_root * self.pair_count < COUNT_ABOVE_CANDIDATES and not self._has_wide_root():
             return list(accumulate(rim_per_root * layer["pairs"] for layer in self._layers))
-        per_layer = dict(
-            join_size(rim.selectExpr("node AS root"), known, "root", "layer").collect()
-        )
+        counted = join_size(rim.selectExpr("node AS root"), known, "root", "layer")
+        per_layer = {row.layer: row.rows for row in counted.collect()}
         return list(accumulate(per_layer.get(str(n), 0) for n in range(len(self._layers))))
 
     def _follow(self, rim: DataFrame, onward: DataFrame) -> DataFrame:
@@ -151,13 +153,17 @@ class Closure:
         layers = self._layers
         steps = known if stride == len(layers) else read_together(layers[:stride])
         steps = steps.withColumn("rim", F.expr(f"IF(layer = '{stride - 1}', rim, 0)"))
+        small = layers[-1]["rim"] <= BROADCAST_RIM_PAIRS
+        if small:
+            # The last passes then only scan the closure, and shuffle the unfinished roots' part.
+            rim = F.broadcast(rim)
+            if layers[-1]["rim"] < 2 * layers[0]["roots"]:
+                known = known.join(rim.select("root"), "root", "left_semi")
         candidates = self._follow(rim, steps)
         if twice:
-            further = self._follow(self._follow(rim, rim).where("rim <> 0"), steps)
-            candidates = candidates.withColumn("rim", F.lit(0)).union(further)
-        if layers[-1]["rim"] < layers[0]["roots"]:
-            # Many roots are finished, and their pairs need not be shuffled again.
-            known = known.join(rim.select("root"), "root", "left_semi")
+            # Either order gives the same paths; each keeps the larger side out of a shuffle.
+            parts = (rim, candidates) if small else (self._follow(rim, rim), steps)
+            candidates = candidates.withColumn("rim", F.lit(0)).union(self._follow(*parts))
         return self._rules.novel(candidates, known)
 
 

@@ -13,8 +13,10 @@ from depotlens.operators.skew import splittable
 from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import Stored, materialize, store
 
-# A signature that more sets than this have in common is lengthened.
+# A signature that more sets than this have in common is lengthened, provided that this leaves
+# at most the given share of the work.
 CROWDED_SIGNATURE_SETS = 32
+WORTHWHILE_WORK_SHARE = 0.8
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -101,7 +103,7 @@ def _signatures(ranked: DataFrame, threshold: Fraction) -> tuple[DataFrame, Stor
         kept = kept.withColumn("rest", F.expr("IF(crowded, 1, rest)"))
         longer = store(kept.select(signatures.columns).union(lengthened), count="count(*)")
         finer = group_sizes(longer.rows, ["signature"])
-        if finer["pairs"] + longer["count"] > 0.8 * work:
+        if finer["pairs"] + longer["count"] > WORTHWHILE_WORK_SHARE * work:
             break
         signatures, sizes, work = longer.rows, finer, finer["pairs"] + longer["count"]
     return signatures, sizes

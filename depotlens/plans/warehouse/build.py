@@ -76,6 +76,7 @@ def rebuild(
     """
     output = output_folder(spark, output, "warehouse")
     archive = with_mirror_sources(Archive.open(spark, data), own_index, own_metadata)
+    verbose = not quiet and log.isEnabledFor(logging.INFO)
 
     def build() -> tuple[dict[str, DataFrame], Stored]:
         built = assemble(archive, ratings=ratings, closed_statuses=closed_statuses)
@@ -86,7 +87,6 @@ def rebuild(
         if verbose:
             log_report("source age", source_age(archive.sources, dt.datetime.now(dt.timezone.utc)))
 
-    verbose = not quiet and log.isEnabledFor(logging.INFO)
     (tables, checked), _ = side_by_side(spark, build, log_ages)
     report, valid = checked.rows, checked["valid"]
     if verbose:
@@ -136,9 +136,8 @@ def store_unchecked(tables: dict[str, DataFrame], output: str) -> dict[str, Data
 def write_snapshot(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the six tables as they are, valid or not, and count their rows as read back."""
     tables = assemble(Archive.open(spark, data))
-    return constraints.table_counts(
-        store_unchecked(tables, output_folder(spark, output, "warehouse"))
-    )
+    stored = store_unchecked(tables, output_folder(spark, output, "warehouse"))
+    return constraints.table_counts(stored)
 
 
 def publish_compressed(

@@ -89,6 +89,7 @@ def results(spark, background):
         patch.setattr(closure, "SPARSE_PAIRS", 400)
         patch.setattr(closure, "SPARSE_PAIRS_PER_EDGE", 2)
         patch.setattr(closure, "WIDE_ROOT_PAIRS", 20)
+        patch.setattr(closure, "BROADCAST_RIM_PAIRS", 500)
         patch.setattr(cycles, "TRIM_ABOVE_EDGES", 0)
         patch.setattr(closure, "CANDIDATES_PER_PAIR", 4)
         patch.setattr(paths, "OPEN_PATHS_PER_EDGE", 3)
