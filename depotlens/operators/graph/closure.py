@@ -112,11 +112,12 @@ class Closure:
             rim = self._layers[-1].rows.where("rim <> 0")
             known = read_together(self._layers)
             candidates = self._candidates_by_stride(rim, known)
-            fan_out = [count / self.pair_count for count in candidates]
-            stride = max(1, sum(fan <= CANDIDATES_PER_PAIR for fan in fan_out))
-            if self.pair_count + candidates[stride - 1] > max_rows:
+            room = max_rows - self.pair_count
+            if candidates[0] > room:
                 return False
-            twice = fan_out[-1] ** 2 <= CANDIDATES_PER_PAIR and not self._has_wide_root()
+            budget = min(room, CANDIDATES_PER_PAIR * self.pair_count)
+            stride = max(1, sum(count <= budget for count in candidates))
+            twice = candidates[-1] ** 2 / self.pair_count <= budget and not self._has_wide_root()
             self._add(self._next_layer(rim, known, stride, twice))
         return True
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from depotlens.runtime.scratch import Stored, materialize, store
 
 BLOCK_ROWS = 1000
+PAIRS_PER_TASK = 10_000_000
 
 
 def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -40,14 +41,12 @@ def matching_pairs(
     """
     keys = list(keys)
     sizes = sizes or group_sizes(rows, keys)
-    if sizes["largest"] <= block_rows:
+    if sizes["largest"] <= block_rows and sizes["pairs"] <= PAIRS_PER_TASK:
         return suffixed(rows, "a", keys).join(suffixed(rows, "b", keys), keys).where(condition)
 
     grid = [*keys, "_block_a", "_block_b"]
-    spark = rows.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, int(sizes["pairs"] / PAIRS_PER_TASK))
     blocks = sizes.rows.selectExpr(*keys, f"int(ceil(_size / {block_rows})) AS _blocks")
     sized = rows.join(blocks.where("_blocks > 1"), keys, "left").fillna(1, ["_blocks"])
 
