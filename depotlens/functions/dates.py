@@ -36,16 +36,17 @@ def text_to_epoch(text: ColumnOrName) -> Column:
     """Whole Unix seconds of an ISO-like text; null if it is malformed or impossible."""
     text = as_column(text)
 
-    def field(pattern: str) -> Column:
-        return F.concat(F.lit("0"), F.regexp_extract(text, pattern, 1)).cast("long")
-
-    def signed(pattern: str) -> Column:
-        return F.regexp_replace(F.substring(text, -6, 6), pattern, "").cast("long")
-
-    days = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long")
-    minutes = field("^.{11}(..)") * 60 + field("^.{14}(..)")
-    offset = F.when(text.rlike("[+-]..:..$"), signed(":..") * 60 + signed("..:")).otherwise(0)
-    instant = days * SECONDS_PER_DAY + (minutes - offset) * 60 + field("^.{16}:(..)")
+    def number(position: int) -> Column:
+        """The two digits at a position, or 0 if the text has ended."""
+        return F.concat(F.lit("0"), text.substr(position, 2)).try_cast("long")
+
+    days = F.unix_date(text.substr(1, 10).try_cast("date")).cast("long")
+    minutes = number(12) * 60 + number(15)
+    seconds = F.when(text.substr(17, 1) == ":", number(18)).otherwise(0)
+    offset = number(-5) * 60 + number(-2)
+    sign = F.when(F.length(text) > 16, text.substr(-6, 1))
+    ahead = F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0)
+    instant = days * SECONDS_PER_DAY + (minutes - ahead) * 60 + seconds
     return F.when(text.rlike(READABLE_INSTANT), instant)
 
 

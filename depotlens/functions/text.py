@@ -47,4 +47,5 @@ def has_prefix(name: ColumnOrName, prefixes: Sequence[str]) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The text's runs of ASCII letters and digits, in lower case and in order."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit("[a-z0-9]+"), 0)
+    spaced = F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", " "))
+    return F.array_remove(F.split(spaced, " "), "")

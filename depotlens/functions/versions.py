@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depotlens.functions.text import ColumnOrName, as_column
 
 # A declared version is rewritten if it starts like this, by deleting these characters.
-DIRTY_START = "^[>vV]"
+DIRTY_STARTS = (">", "v", "V")
 FOREIGN_CHARACTERS = "[^0-9._]"
 ANY_VERSION = "0"
 
@@ -22,7 +22,7 @@ NO_LOWER_LIMIT, NO_UPPER_LIMIT = "", "~"
 
 
 def is_dirty_version(version: ColumnOrName) -> Column:
-    return as_column(version).rlike(DIRTY_START)
+    return as_column(version).substr(1, 1).isin(*DIRTY_STARTS)
 
 
 def clean_version(version: ColumnOrName) -> Column:

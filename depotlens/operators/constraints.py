@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotlens.operators.skew import splittable
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -75,9 +77,15 @@ def check_not_null(
 
 
 def check_primary_key(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys that occur more than once, with their ``row_count`` and distinct rows, ``variants``."""
+    """Keys that occur more than once, with their ``row_count`` and distinct rows, ``variants``.
+
+    Repeats are rare, so key hashes are counted first and only the suspects' rows are compared.
+    """
+    hashed = table.withColumn("_hash", F.xxhash64(*keys))
+    suspects = hashed.groupBy("_hash").count().where("count > 1")
     return (
-        table.groupBy(*table.columns)
+        hashed.join(splittable(suspects, "_hash"), "_hash", "left_semi")
+        .groupBy(*table.columns)
         .agg(F.expr("count(*) AS _copies"))
         .groupBy(*keys)
         .agg(F.expr("sum(_copies) AS row_count"), F.expr("count(*) AS variants"))

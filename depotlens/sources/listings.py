@@ -15,7 +15,7 @@ from depotlens.runtime.scratch import materialize
 AUTHOR_LINE = r"(?s)^([A-Z0-9-]+)[ \t]+(.+)\z"
 PACKAGE_LINE = r"^[^ \t]+[ \t]+[^ \t]+[ \t]+[^ \t/]+/[^ \t/]+\z"
 ARCHIVE_SUFFIX = r"\.(?:tar\.gz|tar\.bz2|tgz|zip)\z"
-NAME_AND_VERSION = r"(?s)^(.*)-(v?[0-9].*)\z"
+TRAILING_VERSION = r"(?s)^.*(-v?[0-9].*)\z"
 
 UNLISTED_AUTHOR_ID = -1
 
@@ -69,23 +69,22 @@ def parse_authors(lines: DataFrame) -> DataFrame:
 
 def parse_packages(lines: DataFrame) -> DataFrame:
     """One row per sound package line, with the name and version that its archive's name gives."""
-    fields = (
+    stem = F.regexp_replace(F.substring_index("release", "/", -1), ARCHIVE_SUFFIX, "")
+    return (
         _matching_lines(lines, "packages", PACKAGE_LINE)
-        .select("line_id", F.split("line", "[ \t]+").alias("tokens"))
+        .withColumn("tokens", F.regexp_extract_all("line", F.lit("[^ \t]+"), 0))
+        .withColumn("release", F.get("tokens", 2))
+        .withColumn("stem", stem)
+        .withColumn("ending", F.regexp_extract("stem", TRAILING_VERSION, 1))
         .selectExpr(
             "line_id",
-            "tokens[0] AS mod_name",
+            "get(tokens, 0) AS mod_name",
             "nullif(get(tokens, 1), 'undef') AS mod_vers",
-            "get(tokens, 2) AS release",
+            "release",
+            "left(stem, length(stem) - length(ending)) AS dist_name",
+            "substring(nullif(ending, ''), 2) AS dist_vers",
         )
-        .withColumn("stem", F.regexp_replace("release", f"^[^/]*/|{ARCHIVE_SUFFIX}", ""))
-    )
-    versioned = F.col("stem").rlike(NAME_AND_VERSION)
-    name, version = (
-        F.when(versioned, F.regexp_extract("stem", NAME_AND_VERSION, g)) for g in (1, 2)
     )
-    named = fields.withColumns({"dist_name": F.coalesce(name, "stem"), "dist_vers": version})
-    return named.drop("stem")
 
 
 def build_package_index(lines: DataFrame) -> PackageIndex:
