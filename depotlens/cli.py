@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     option = build.add_argument
     option("--publish", default=DEFAULT_PUBLICATION, metavar="NAME", help="name of the copies")
     option("--no-publish", dest="publish", action="store_const", const=None, help="make no copies")
+    option("--verify-copies", action="store_true", help="read the copies back before release")
     option("--no-ratings", dest="ratings", action="store_false", help="leave out user ratings")
     option("--own-index", action="store_true", help="build the index from the mirror's listings")
     option("--own-metadata", action="store_true", help="read the mirror's metadata documents")

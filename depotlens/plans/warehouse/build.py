@@ -55,6 +55,7 @@ def rebuild(
     output: str | None = None,
     *,
     publish: str | None = DEFAULT_PUBLICATION,
+    verify_copies: bool = False,
     ratings: bool = True,
     own_index: bool = False,
     own_metadata: bool = False,
@@ -68,6 +69,7 @@ def rebuild(
 
     Args:
         publish: Name of the compressed copies in ``<output>/published``, or None for none.
+        verify_copies: Read the copies back and compare them before releasing them.
         ratings: Whether to merge user ratings.
         own_index: Build the index from the mirror's listings.
         own_metadata: Extract the metadata from the mirror's documents.
@@ -95,7 +97,8 @@ def rebuild(
     if valid:
         tables = snapshot.write_snapshot(tables, snapshot_path(output), STORAGE_ORDER)
         if publish is not None:
-            publishing.publish_compressed(tables, publication_path(output, publish))
+            copy = publishing.publish_compressed if verify_copies else publishing.publish_unverified
+            copy(tables, publication_path(output, publish))
     else:
         log_report("violations", report.where(HAS_VIOLATIONS), logging.WARNING)
         log.warning("the build is invalid; nothing was stored or published in %s", output)

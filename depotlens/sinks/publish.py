@@ -1,4 +1,4 @@
-"""Compressed copies of a set of tables, released only after they have read back unchanged."""
+"""Compressed copies of a set of tables, released together or not at all."""
 
 from __future__ import annotations
 
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotlens.runtime.files import Folder
-from depotlens.runtime.parallel import run_together
+from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import materialize
 from depotlens.sinks.snapshot import Tables, session_of
-from depotlens.sinks.versions import VersionLog
+from depotlens.sinks.versions import Draft, VersionLog
 
-# Each codec and the file format that it is published in.
-CODEC_FORMATS = {"gzip": "json", "bzip2": "json", "zstd": "parquet"}
+# Each codec and the file format that it is published in, slowest first.
+CODEC_FORMATS = {"bzip2": "json", "gzip": "json", "zstd": "parquet"}
 
 MEASURES = ("row_count", "null_values", "empty_values", "text_length")
 _ORIGINAL = "original"
@@ -48,30 +48,46 @@ def _read_copy(spark: SparkSession, path: str, codec: str, schema: StructType |
     return spark.read.load(path, CODEC_FORMATS[codec], schema, mode="FAILFAST")
 
 
-def publish_compressed(
+def _write_copies(tables: Tables, path: str, codecs: Sequence[str]) -> Draft:
+    spark = session_of(tables)
+    draft = VersionLog(spark, path).begin()
+
+    def export(name: str, codec: str) -> None:
+        target = f"{draft.path}/{codec}/{name}"
+        tables[name].write.save(target, CODEC_FORMATS[codec], compression=codec)
+
+    side_by_side(spark, *(partial(export, name, codec) for codec in codecs for name in tables))
+    return draft
+
+
+def publish_unverified(
     tables: Tables, path: str, codecs: Sequence[str] = tuple(CODEC_FORMATS)
-) -> DataFrame:
+) -> None:
     """Replace the publication at ``path`` with one copy of each table per codec.
 
-    Returns the measures of each copy as read back. Each table is read once per codec, so pass
-    stored tables rather than costly plans.
+    Each table is read once per codec, so pass stored tables rather than costly plans.
     """
+    _write_copies(tables, path, codecs).commit()
+
+
+def publish_compressed(
+    tables: Tables, path: str, codecs: Sequence[str] = tuple(CODEC_FORMATS)
+) -> DataFrame:
+    """Publish only if every copy reads back unchanged, and return the measures of each."""
     spark = session_of(tables)
-    draft = VersionLog(spark, path).begin()
+    draft = _write_copies(tables, path, codecs)
 
     def labelled(table: DataFrame, name: str, codec: str, size: int | None) -> DataFrame:
         labels = F.lit(name).alias("table_name"), F.lit(codec).alias("codec")
         return _measure(table).select(*labels, "*", F.lit(size).cast("long").alias("bytes"))
 
-    def export(name: str, codec: str) -> DataFrame:
+    def read_back(name: str, codec: str) -> DataFrame:
         target = f"{draft.path}/{codec}/{name}"
-        tables[name].write.save(target, CODEC_FORMATS[codec], compression=codec)
         copy = _read_copy(spark, target, codec, tables[name].schema)
         return labelled(copy, name, codec, Folder(spark, target).size_in_bytes())
 
-    exports = {(name, codec): partial(export, name, codec) for name in tables for codec in codecs}
-    measured = [labelled(table, name, _ORIGINAL, None) for name, table in tables.items()]
-    measured += run_together(spark, exports).values()
+    measured = [read_back(name, codec) for codec in codecs for name in tables]
+    measured += [labelled(table, name, _ORIGINAL, None) for name, table in tables.items()]
     report = materialize(reduce(DataFrame.unionByName, measured))
 
     is_copy = F.col("codec") != _ORIGINAL
