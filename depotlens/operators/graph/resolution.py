@@ -1,10 +1,12 @@
 """Choosing one release of everything that an install needs, for all distributions at once.
 
-Every requirement asks for the newest release below its upper limit, which gives a graph of
+First, releases with a requirement that no remaining release meets are struck out, until none is
+left to strike (arc consistency). A distribution that loses all its releases cannot be installed.
+
+Then every requirement picks the newest remaining release in its range, which gives a graph of
 releases. Where an install reaches several releases of one distribution it takes the oldest, the
-only one below all the limits, and drops whatever just the newer ones needed. The choice is then
-checked against every range. There is no backtracking: a resolved install is always valid, but
-an older release of a requirer might avoid a conflict that is reported.
+only one below all upper limits, and drops whatever just the newer ones needed. If that breaks a
+lower limit, the clash is reported; there is no search for other requirers that would avoid it.
 """
 
 from __future__ import annotations
@@ -12,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.functions.versions import NO_UPPER_LIMIT, just_above, release_order, version_range
+from depotlens.functions.versions import just_above, release_order, version_range
 from depotlens.operators.graph.closure import transitive_closure
 from depotlens.operators.graph.propagation import propagate
 from depotlens.operators.sequences import as_of_join
-from depotlens.operators.skew import splittable
-from depotlens.runtime.scratch import materialize
+from depotlens.operators.skew import largest_group, splittable
+from depotlens.runtime.scratch import materialize, store
 
 
 def candidate_releases(uploads: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -38,37 +40,41 @@ def candidate_releases(uploads: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
-def _needs(releases: DataFrame, newest: DataFrame, links: DataFrame) -> DataFrame:
-    """(serial, dst, declared, low, pick): the release that each requirement asks for, if any.
+def _strike_out(releases: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable releases, and every requirement as (serial, dst, declared, low, pick).
 
-    Only the requirements of releases that can be asked for are kept, a small part of the history.
+    ``pick`` is the newest usable release in the range, or null. It is looked up once per
+    distinct range, however many releases declare it.
     """
-    declared = links.selectExpr("serial", "dst", "nvl(version, '') AS declared")
+    demands = links.selectExpr("serial", "dst", "nvl(version, '') AS declared")
+    demands = materialize(demands.distinct())
     low, high = version_range("declared")
-    ranges = materialize(
-        declared.select("declared").distinct().withColumns({"low": low, "high": high})
-    )
-    ranged = declared.join(ranges, "declared")
+    ranges = demands.select("declared").distinct().withColumns({"low": low, "high": high})
+    asks = demands.select("dst", "declared").distinct()
+    asks = materialize(asks.join(splittable(ranges, "declared"), "declared"))
+    most = largest_group(asks, "dst") + largest_group(releases, "id")
+
+    usable, unmet = releases, 0
+    while True:
+        offers = usable.select(F.col("id").alias("dst"), just_above("rank").alias("fits"), "serial")
+        matched = as_of_join(asks, offers, "dst", "high", "fits", largest_group=most).selectExpr(
+            "dst", "declared", "low", "IF(match.fits > low, match.serial, NULL) AS pick"
+        )
+        picks = store(matched, unmet="count_if(pick IS NULL)")
+        needs = demands.join(picks.rows, ["dst", "declared"])
+        if picks["unmet"] == unmet:
+            return usable, needs
+        struck = needs.where("pick IS NULL").select("serial").distinct()
+        usable, unmet = releases.join(struck, "serial", "left_anti"), picks["unmet"]
 
-    ceilings = ranged.where(F.col("high") != NO_UPPER_LIMIT).groupBy("serial", "dst")
-    offers = releases.select(F.col("id").alias("dst"), just_above("rank").alias("fits"), "serial")
-    capped = as_of_join(ceilings.agg(F.expr("min(high) AS high")), offers, "dst", "high", "fits")
-    capped = materialize(
-        capped.selectExpr("serial", "dst", "true AS capped", "match.serial AS older")
-    )
-    wanted = newest.select("serial").union(capped.select("older")).distinct()
-    return materialize(
-        ranged.join(splittable(wanted, "serial"), "serial", "left_semi")
-        .join(capped, ["serial", "dst"], "left")
-        .join(newest.toDF("dst", "latest"), "dst", "left")
-        .selectExpr("serial", "dst", "declared", "low", "IF(capped, older, latest) AS pick")
-        .distinct()
-    )
+
+def _newest(releases: DataFrame) -> DataFrame:
+    return releases.groupBy("id").agg(F.expr("max(serial) AS serial"))
 
 
 def _members(releases: DataFrame, newest: DataFrame, needs: DataFrame) -> DataFrame:
-    """(install, id, serial): the oldest release reached of each id that is still needed then."""
-    edges = needs.selectExpr("serial AS src", "pick AS dst").dropna().distinct()
+    """(install, id, serial, contested): the oldest release reached of each id still needed."""
+    edges = needs.selectExpr("serial AS src", "pick AS dst").distinct()
     pairs = transitive_closure(newest.selectExpr("serial AS id"), edges)
     pairs = pairs.join(releases.selectExpr("serial AS node", "id"), "node")
     reached = pairs.join(newest.toDF("install", "root"), "root").select("install", "id", "node")
@@ -92,7 +98,17 @@ def _members(releases: DataFrame, newest: DataFrame, needs: DataFrame) -> DataFr
     seeds = certain.selectExpr("dst AS id", "true AS value").distinct()
     confirmed = propagate(seeds, reasons, "max(value)").selectExpr("id AS slot")
     dropped = doubtful.selectExpr("doubtful AS slot").join(confirmed, "slot", "left_anti")
-    return choices.join(materialize(dropped), "slot", "left_anti").select("install", "id", "serial")
+    return choices.join(materialize(dropped), "slot", "left_anti")
+
+
+def _clashes(releases: DataFrame, members: DataFrame, needs: DataFrame) -> DataFrame:
+    """The members' requirements that another requirement's older pick leaves unmet."""
+    lowered = members.where("contested").join(releases.select("serial", "rank"), "serial")
+    return (
+        members.join(needs, "serial")
+        .join(materialize(lowered.selectExpr("install", "id AS dst", "rank")), ["install", "dst"])
+        .where("rank < low")
+    )
 
 
 def resolve_installs(releases: DataFrame, links: DataFrame) -> DataFrame:
@@ -100,30 +116,29 @@ def resolve_installs(releases: DataFrame, links: DataFrame) -> DataFrame:
 
     ``links`` has the ``serial`` of a release, a distribution ``dst`` that it requires and the
     declared ``version`` range. If the choice fails a member's requirement, ``unmet`` and
-    ``unmet_range`` name one, and ``resolved`` is false on all rows of that install.
+    ``unmet_range`` name one, and ``resolved`` is false on all rows of that install. A
+    distribution without a usable release has just the row of its newest one.
     """
-    newest = materialize(releases.groupBy("id").agg(F.expr("max(serial) AS serial")))
-    needs = _needs(releases, newest, links)
+    usable, all_needs = _strike_out(releases, links)
+    newest = materialize(_newest(usable))
+    wanted = newest.select("serial").union(all_needs.select("pick")).distinct()
+    needs = materialize(all_needs.join(splittable(wanted, "serial"), "serial", "left_semi"))
     members = _members(releases, newest, needs)
 
-    # No choice is newer than a requirement's pick, so only lower limits remain to be checked,
-    # and only those above the oldest release that anything picks.
-    ranks = releases.select("serial", "rank")
-    oldest = needs.groupBy("dst").agg(F.expr("min(pick) AS serial")).join(ranks, "serial")
-    unmet = "pick IS NULL OR rank < low"
-    at_risk = needs.join(oldest.drop("serial"), "dst", "left").where(unmet).drop("rank")
-    chosen = members.join(ranks, "serial").selectExpr("install", "id AS dst", "rank")
+    hopeless = _newest(releases).join(newest, "id", "left_anti").withColumn("install", F.col("id"))
+    blocked = hopeless.join(all_needs.where("pick IS NULL"), "serial")
     failures = materialize(
-        members.join(materialize(at_risk), "serial")
-        .join(chosen, ["install", "dst"], "left")
-        .where(unmet)
+        _clashes(releases, members, needs)
+        .unionByName(blocked, allowMissingColumns=True)
         .groupBy("install", "id")
         .agg(F.expr("min(struct(dst AS unmet, declared AS unmet_range)) AS first"))
         .select("install", "id", "first.*")
     )
     failed = materialize(failures.selectExpr("install", "false AS resolved").distinct())
     return (
-        members.join(failures, ["install", "id"], "left")
+        members.select("install", "id", "serial")
+        .unionByName(hopeless)
+        .join(failures, ["install", "id"], "left")
         .join(failed, "install", "left")
         .fillna(True, ["resolved"])
     )

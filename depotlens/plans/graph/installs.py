@@ -15,7 +15,8 @@ def resolve_install_versions(spark: SparkSession, data: Data) -> DataFrame:
 
     There is one row per ``distribution`` and ``member`` of its install. ``conflict_with`` and
     ``conflict_range`` name a requirement of that member which the choice does not meet. A
-    distribution without a stable release has one unresolved row with a null ``release``.
+    distribution of which no release can be installed has a single unresolved row: that of its
+    newest stable release, or one with a null ``release`` if it has none.
 
     The sources do not tell which module versions an old release held, so a module is taken to
     have the version of the release, and the provider that the index names today.

@@ -20,6 +20,8 @@ HISTORY = {
     "Torn": {"1": {"Capped": "1", "Eager": "== 1"}},
     "Hopeful": {"1": {"Unreleased": "0"}},
     "Unreleased": {},
+    "Cautious": {"1": {"Old": "0.2"}, "2": {"Old": "1"}, "3": {"Hopeful": "0"}},
+    "Doomed": {"1": {"Cautious": "2", "Old": "0"}},
 }
 
 
@@ -54,13 +56,19 @@ def test_installs_meet_every_range_or_name_the_conflict(plans):
     assert install("Old") == [("Old", "0.9")]
     assert install("Eager") == [("Eager", "1"), ("Lib", "2.0"), ("New", "v1.10.0")]
     assert install("Mixed") == [("Capped", "1"), ("Lib", "1.0"), ("Mixed", "1"), ("Old", "0.9")]
+    assert install("Cautious") == [("Cautious", "1"), ("Old", "0.9")]
+    assert install("Doomed") == [("Doomed", "1")]
     assert install("Unreleased") == [("Unreleased", None)]
     unresolved = {row.distribution for row in rows if not row.resolved}
-    assert unresolved == {"Torn", "Hopeful", "Unreleased"}
+    assert unresolved == {"Torn", "Hopeful", "Unreleased", "Doomed"}
     conflicts = {
         (*row[:2], row.conflict_with, row.conflict_range) for row in rows if row.conflict_with
     }
-    assert conflicts == {("Torn", "Eager", "Lib", "2"), ("Hopeful", "Hopeful", "Unreleased", "0")}
+    assert conflicts == {
+        ("Torn", "Eager", "Lib", "2"),
+        ("Hopeful", "Hopeful", "Unreleased", "0"),
+        ("Doomed", "Doomed", "Cautious", "2"),
+    }
 
 
 def numbers(version):
