@@ -4,28 +4,20 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph.propagation import propagate, reverse_edges
+from depotlens.operators.ranking import with_own_bits
 from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import materialize
 
-PIVOTS = 63
-
 
 def busiest_pivots(edges: DataFrame) -> DataFrame:
     """(id, value) for the vertices in the middle of most two-step paths, each with its own bit."""
-    busiest = [F.desc("paths"), F.xxhash64("id")]
-    return materialize(
-        edges.selectExpr("posexplode(array(src, dst)) AS (inbound, id)")
-        .groupBy("id")
-        .agg(F.expr("double(sum(inbound)) * sum(1 - inbound) AS paths"))
-        .orderBy(*busiest)
-        .limit(PIVOTS)
-        .withColumn("place", F.row_number().over(Window.orderBy(*busiest)))
-        .selectExpr("id", "shiftleft(1L, place - 1) AS value")
-    )
+    ends = edges.selectExpr("posexplode(array(src, dst)) AS (inbound, id)")
+    traffic = ends.groupBy("id").agg(F.expr("double(sum(inbound)) * sum(1 - inbound) AS paths"))
+    return materialize(with_own_bits(traffic, "paths"))
 
 
 def sides_of(pivots: DataFrame, edges: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph.closure import Closure, reachability
-from depotlens.operators.graph.pivots import PIVOTS, busiest_pivots, side_sizes, sides_of
-
-MAX_VARIANTS = 63
+from depotlens.operators.graph.pivots import busiest_pivots, side_sizes, sides_of
+from depotlens.operators.ranking import MASK_BITS
 
 
 class Landmark:
@@ -25,7 +24,8 @@ class Landmark:
         """The pivot that most pairs have a path through, unless the closure has more already."""
         edges = closure.edges()
         pivots = busiest_pivots(edges)
-        sizes = side_sizes(sides_of(pivots, edges.withColumn("graphs", F.expr("-1L"))), PIVOTS)
+        in_any_variant = edges.withColumn("graphs", F.expr("-1L"))
+        sizes = side_sizes(sides_of(pivots, in_any_variant), MASK_BITS)
         covered = [above * below for above, below in zip(sizes["above"], sizes["below"])]
         if max(covered) < closure.pair_count:
             return None
@@ -50,8 +50,8 @@ class Reach:
     """
 
     def __init__(self, edges: DataFrame, variants: int):
-        if not 1 <= variants <= MAX_VARIANTS:
-            raise ValueError(f"one closure holds 1 to {MAX_VARIANTS} variants, not {variants}")
+        if not 1 <= variants <= MASK_BITS:
+            raise ValueError(f"one closure holds 1 to {MASK_BITS} variants, not {variants}")
         self._variants = variants
         closure = reachability(edges)
         self.landmark = None if closure.grow_while_sparse() else Landmark.find(closure)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotlens.operators.ranking import with_own_bits
 from depotlens.runtime.scratch import Stored, materialize, store
 
 BLOCK_ROWS = 1000
@@ -62,42 +63,47 @@ def matching_pairs(
     return side("a", "b").join(side("b", "a"), grid).where(condition).drop("_block_a", "_block_b")
 
 
+def set_contents(members: DataFrame) -> DataFrame:
+    """(id, size, content) of distinct (id, item) rows; ``content`` is a 128-bit fingerprint."""
+    content = "bit_xor(xxhash64(1, item)) || ':' || bit_xor(xxhash64(2, item)) AS content"
+    return members.groupBy("id").agg(F.expr("count(*) AS size"), F.expr(content))
+
+
+def distinct_sets(contents: DataFrame) -> DataFrame:
+    """Let the least ``id`` stand for each group of equal sets, with their number of ``copies``."""
+    groups = contents.groupBy("content", "size")
+    return groups.agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"))
+
+
 def frequent_pairs(members: DataFrame, min_sets: int) -> DataFrame:
     """Exact counts of the item pairs that at least ``min_sets`` sets both hold.
 
     ``members`` has distinct (id, item) rows and is read several times. The result has
     ``item_a < item_b``, ``together``, and the items' own counts ``sets_a`` and ``sets_b``.
 
-    Rare items are in no frequent pair and go first. The ``min_sets - 1`` longest sets cannot
-    make a pair frequent on their own, so their pairs are never spelled out: each item carries
-    one bit per such set, and the bits that two items share complete their count.
+    Rare items are in no frequent pair and go first, and equal sets are looked at once. The
+    ``min_sets - 1`` longest sets cannot make a pair frequent on their own, so their pairs are
+    never spelled out: each item carries one bit per such set, and the bits that two items share
+    complete their count.
     """
-    long_sets = min(min_sets - 1, 63)
-    by_length = [F.desc("count"), F.asc("id")]
-    longest = materialize(
-        members.groupBy("id")
-        .count()
-        .orderBy(*by_length)
-        .limit(long_sets)
-        .select("id", F.row_number().over(Window.orderBy(*by_length)).alias("place"))
-    )
+    sets = materialize(distinct_sets(set_contents(members)).drop("content"))
+    longest = with_own_bits(sets.where("copies = 1"), "size", min_sets - 1).toDF("id", "bit")
     items = materialize(
         members.join(longest, "id", "left")
         .groupBy("item")
         .agg(
             F.expr("count(*) AS sets"),
-            F.expr("coalesce(bit_or(shiftleft(1L, place - 1)), 0) AS long_sets"),
+            F.expr("coalesce(bit_or(bit), 0) AS long_sets"),
         )
         .where(f"sets >= {min_sets}")
         .withColumn("code", F.monotonically_increasing_id())
     )
-    ordinary = materialize(
-        members.join(longest, "id", "left_anti").join(items, "item").select("id", "code")
-    )
+    ordinary = members.join(sets.join(longest, "id", "left_anti"), "id").join(items, "item")
+    ordinary = materialize(ordinary.select("id", "copies", "code"))
     return (
-        matching_pairs(ordinary, ["id"], "code_a < code_b")
+        matching_pairs(ordinary, ["id", "copies"], "code_a < code_b")
         .groupBy("code_a", "code_b")
-        .count()
+        .agg(F.expr("sum(copies) AS count"))
         .join(suffixed(items, "a"), "code_a")
         .join(suffixed(items, "b"), "code_b")
         .selectExpr(

@@ -1,10 +1,12 @@
-"""Top-k reports."""
+"""Top-k selections."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+MASK_BITS = 63
+
 
 def heaviest(distributions: DataFrame, by: str = "weight", k: int = 100) -> DataFrame:
     """The ``k`` rows with the greatest ``by``, ties to the least name, numbered by ``position``.
@@ -14,3 +16,11 @@ def heaviest(distributions: DataFrame, by: str = "weight", k: int = 100) -> Data
     order = [F.desc(by), F.asc("distribution")]
     position = F.row_number().over(Window.orderBy(*order)).cast("long")
     return distributions.orderBy(*order).limit(k).select(position.alias("position"), "*")
+
+
+def with_own_bits(rows: DataFrame, by: str, k: int = MASK_BITS) -> DataFrame:
+    """(id, value) of up to ``k`` rows with the greatest ``by``, each with one bit of a bigint."""
+    order = [F.desc(by), F.xxhash64("id")]
+    top = rows.orderBy(*order).limit(min(k, MASK_BITS))
+    placed = top.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    return placed.selectExpr("id", "shiftleft(1L, place - 1) AS value")

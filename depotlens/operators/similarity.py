@@ -7,7 +7,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.operators.pairs import group_sizes, matching_pairs, suffixed
+from depotlens.operators.pairs import (
+    distinct_sets,
+    group_sizes,
+    matching_pairs,
+    set_contents,
+    suffixed,
+)
 from depotlens.operators.sequences import in_order, ordinal
 from depotlens.operators.skew import splittable
 from depotlens.runtime.parallel import side_by_side
@@ -26,13 +32,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     ``id_a < id_b``, ``shared`` and ``similarity``. Equal sets are recognised by a 128-bit
     fingerprint and compared only once, so a large group of copies costs just its own output.
     """
-    fingerprint = "bit_xor(xxhash64(1, item)) || ':' || bit_xor(xxhash64(2, item))"
-    measured = store(
-        members.groupBy("id")
-        .agg(F.expr("count(*) AS size"), F.expr(f"{fingerprint} AS content"))
-        .where(f"size >= {min_size}"),
-        largest="coalesce(max(size), 0)",
-    )
+    large_enough = set_contents(members).where(F.col("size") >= min_size)
+    measured = store(large_enough, largest="coalesce(max(size), 0)")
     sets = measured.rows
 
     def copies() -> DataFrame:
@@ -41,7 +42,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
         )
 
     def near_copies() -> DataFrame:
-        originals = materialize(sets.groupBy("content", "size").agg(F.expr("min(id) AS id")))
+        originals = materialize(distinct_sets(sets).drop("copies"))
         ranked = _rank_items(members.join(originals.drop("content"), "id"), measured["largest"])
         alike = _similar_distinct_sets(ranked, threshold)
         groups = sets.join(originals.selectExpr("content", "id AS original"), "content")
