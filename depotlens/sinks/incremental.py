@@ -35,8 +35,16 @@ class _IncrementalTable(ABC):
     def exists(self) -> bool:
         return self.log.next_number() > 0
 
-    def has_batch(self, batch: int | None) -> bool:
-        return batch is not None and self._number(batch) < self.log.next_number()
+    def has_batch(self, batch: int) -> bool:
+        return self._number(batch) < self.log.next_number()
+
+    def is_replay(self, batch: int | None) -> bool:
+        """A stream repeats only its last batch. An older id means that its checkpoint was lost."""
+        if batch is None or not self.has_batch(batch):
+            return False
+        if self.has_batch(batch + 1):
+            raise RuntimeError(f"{self.log.root.path} is ahead of the stream's batch {batch}")
+        return True
 
     def _number(self, batch: int | None) -> int:
         """Version 0 is left free for the load that precedes a stream's first batch."""
@@ -55,7 +63,7 @@ class AppendTable(_IncrementalTable):
     """A table that only gains rows."""
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        if not self.has_batch(batch):
+        if not self.is_replay(batch):
             self._commit(rows.select(self.schema.names), self._number(batch), full=False)
 
     def read(self) -> DataFrame:
@@ -94,7 +102,7 @@ class KeyedTable(_IncrementalTable):
         self, rows: DataFrame, deletes: DataFrame | None = None, batch: int | None = None
     ) -> None:
         """Drop the stored rows of each key in ``rows`` or ``deletes``, then add ``rows``."""
-        if self.has_batch(batch):
+        if self.is_replay(batch):
             # A stateful stream commits its state only when the batch's rows are consumed.
             rows.write.format("noop").mode("append").save()
             return
@@ -103,9 +111,7 @@ class KeyedTable(_IncrementalTable):
         if deletes is not None:
             tombstones = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        changes = changes.dropna(subset=self.keys).withColumn(
-            "_version", F.lit(number).cast("long")
-        )
+        changes = changes.dropna(subset=self.keys).selectExpr("*", f"{number}L AS _version")
         self._commit(changes, number, full=False)
         if sum(not version.full for version in self.log.live()) > self.max_deltas:
             self.compact()

@@ -92,7 +92,9 @@ def backfill(
 
     def deliver(number: int) -> None:
         for name, path in feeds.items():
-            AppendTable(spark, path, archive[name].schema).append(parts[name][number], number)
+            feed = AppendTable(spark, path, archive[name].schema)
+            if not feed.has_batch(number):
+                feed.append(parts[name][number], number)
 
     deliver(0)
     streams |= {name: read_feed(spark, name, f"{path}/*") for name, path in feeds.items()}

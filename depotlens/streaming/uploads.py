@@ -86,7 +86,7 @@ def track_upload_bursts(uploads: DataFrame, output: str, gap: int = SECONDS_PER_
     sessions = KeyedTable(spark, f"{output}/table", SESSION_SCHEMA, ["author", "first_released"])
 
     def apply(rows: DataFrame, batch: int) -> None:
-        if sessions.has_batch(batch):
+        if sessions.is_replay(batch):
             return
         seen.append(rows, batch)
         fresh = rows.groupBy("author", "slot").agg(

@@ -21,6 +21,8 @@ PROBES = [
 # Small sets over few items, so that copies and near copies abound, and five long ones.
 SETS = {n: set(draw.sample("abcdefghij", draw.randint(1, 8))) for n in range(600)}
 SETS |= {600 + n: {*"abc", *map(str, range(n, 40))} for n in range(5)}
+# Even the rarest item of these sets is in hundreds of them, so signatures must be lengthened.
+CROWD = {n: set(map(str, draw.sample(range(24), draw.randint(1, 7)))) for n in range(2000)}
 NAMES = ["".join(letters) for size in range(4) for letters in product("aé\U0001f600", repeat=size)]
 
 
@@ -28,8 +30,10 @@ NAMES = ["".join(letters) for size in range(4) for letters in product("aé\U0001
 def results(spark, background):
     events = frame(spark, EVENTS, "key string, time bigint, value bigint")
     probes = frame(spark, PROBES, "id bigint, key string, asked bigint")
-    rows = [(number, item) for number, items in SETS.items() for item in items]
-    members = frame(spark, rows, "id bigint, item string")
+    members, crowd = (
+        frame(spark, [(n, item) for n in sets for item in sets[n]], "id bigint, item string")
+        for sets in (SETS, CROWD)
+    )
     windows = {
         "place": sequences.ordinal(),
         "before": sequences.previous("value"),
@@ -39,6 +43,7 @@ def results(spark, background):
     }
     calls = {
         "similar": lambda: similarity.similar_sets(members, Fraction(7, 10), min_size=2),
+        "crowd": lambda: similarity.similar_sets(crowd, Fraction(4, 5)),
         "frequent": lambda: pairs.frequent_pairs(members, 5),
         "edits": lambda: similarity.one_edit_apart(frame(spark, zip(NAMES), "name string")),
         "windows": lambda: sequences.in_order(events, ["key"], ["time"], ranges=7, **windows),
@@ -90,13 +95,18 @@ def test_frequent_pairs_count_the_longest_sets_too(results):
     assert_rows(results("frequent"), expected)
 
 
-def test_similar_sets_misses_nothing(results):
+@pytest.mark.parametrize(
+    ("key", "sets", "threshold", "min_size"),
+    [("similar", SETS, Fraction(7, 10), 2), ("crowd", CROWD, Fraction(4, 5), 1)],
+)
+def test_similar_sets_misses_nothing(results, key, sets, threshold, min_size):
+    top, bottom = threshold.as_integer_ratio()
     expected = [
         (a, b, len(x & y), len(x & y) / len(x | y))
-        for (a, x), (b, y) in combinations(SETS.items(), 2)
-        if min(len(x), len(y)) >= 2 and 10 * len(x & y) >= 7 * len(x | y)
+        for (a, x), (b, y) in combinations(sets.items(), 2)
+        if bottom * len(x & y) >= top * len(x | y) and min(len(x), len(y)) >= min_size
     ]
-    assert_rows(results("similar"), expected)
+    assert_rows(results(key), expected)
 
 
 def test_one_edit_counts_code_points(results):

@@ -67,6 +67,10 @@ def test_a_repeated_batch_is_applied_once(spark, tmp_path):
     assert rows_of(table.read()) == []
     for batch in (0, 1, 1):
         table.append(frame(spark, [("a", batch)], PAIRS), batch)
+    table.compact()
+    table.append(frame(spark, [("a", 1)], PAIRS), 1)
+    with pytest.raises(RuntimeError, match="ahead of the stream"):
+        table.append(frame(spark, [("from a new checkpoint", 0)], PAIRS), 0)
     assert_rows(table.read(), [("a", 0), ("a", 1)])
 
 

@@ -6,10 +6,12 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from depotlens.operators.tables import LAYOUTS
+from depotlens.sinks.incremental import AppendTable
 from depotlens.sinks.versions import Draft
 from depotlens.streaming import tickets, uploads
 from depotlens.streaming.feeds import read_feed
-from tests.support import assert_as_defined, write_archive, write_source
+from tests.support import assert_as_defined, assert_rows, defined_rows, write_archive, write_source
 
 # Three sessions of one author, which the late rows extend backwards and then unite.
 ON_TIME = [(-1, "a", 10_000), (-2, "b", 10_100), (-3, "c", 17_000), (-4, "a", 24_199)]
@@ -88,3 +90,19 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(
     assert_as_defined(result, awkward_folder, "latest_release")
     assert len(list(tmp_path.glob("output/table/v*"))) == 3
     assert not (tmp_path / "output/feeds").exists()
+
+
+def test_a_backfill_can_be_run_again_and_stores_each_ticket_once(
+    spark, awkward, awkward_folder, tmp_path
+):
+    for _ in range(2):
+        counts = tickets.stream_open_tickets(spark, awkward, str(tmp_path))
+    assert_as_defined(counts, awkward_folder, "ticket_counts")
+
+    known = defined_rows(awkward_folder, "cleaned_tickets")
+    faulty = {row[0] for row in known if None in (row[2], row[5], row[6])}
+    loaded = [row for row in defined_rows(awkward_folder, "build_ticket") if row[0] not in faulty]
+    raw = [row[:7] for row in defined_rows(awkward_folder, "timed_tickets") if row[0] in faulty]
+    assert_rows(AppendTable(spark, tmp_path / "ticket", LAYOUTS["ticket"].schema).read(), loaded)
+    quarantine = AppendTable(spark, tmp_path / "quarantine", awkward["src_tickets"].schema)
+    assert_rows(quarantine.read(), raw)
