@@ -29,7 +29,7 @@ def _hide_one_edge(edges: DataFrame, degrees: Stored) -> DataFrame:
     hidden = f"degree >= {MIN_EDGES_TO_HIDE_ONE} AND place - 1 = pmod(src, degree) AS hidden"
     order = ["dependency", "dst"]
     placed = in_order(edges, ["src"], order, largest_group=degrees["most"], place=ordinal())
-    return materialize(placed.join(degrees.rows, "src").selectExpr("src", "dst", hidden))
+    return materialize(placed.join(degrees.rows, "src").selectExpr("src", "dst", "place", hidden))
 
 
 def _rule_votes(known: DataFrame, all_users: int) -> DataFrame:
@@ -45,19 +45,20 @@ def _rule_votes(known: DataFrame, all_users: int) -> DataFrame:
     return votes.selectExpr("src", "dst", f"bigint(strength * {VOTE_UNIT}) AS vote")
 
 
-def _popular_candidates(vertices: DataFrame, known: DataFrame, degrees: Stored) -> DataFrame:
+def _popular_candidates(vertices: DataFrame, edges: DataFrame, degrees: Stored) -> DataFrame:
     """Per user, enough of the most used libraries to fill its list after dropping its own.
 
     A library that is less popular still and has no rule's vote cannot outrank any of these.
     """
-    used = known.groupBy(F.expr("dst AS id")).count()
+    used = edges.where("NOT hidden").groupBy(F.expr("dst AS id")).count()
     usage = vertices.join(used, "id", "left").selectExpr(
         "id AS dst", "distribution", "-coalesce(count, 0) AS unpopularity"
     )
     chart = in_order(usage, [], ["unpopularity", "distribution", "dst"], rank=ordinal())
     spare = SUGGESTIONS + 1
     chart = materialize(chart.where(F.col("rank") <= degrees["most"] + spare))
-    wanted = degrees.rows.selectExpr("src", f"explode(sequence(1, degree + {spare})) AS rank")
+    wanted = degrees.rows.selectExpr("src", f"explode(sequence(1L, {spare})) AS rank")
+    wanted = wanted.union(edges.selectExpr("src", f"place + {spare}"))
     vote = f"bigint(-unpopularity / {degrees['users']} * {VOTE_UNIT}) AS vote"
     return wanted.join(chart, "rank").selectExpr("src", "dst", "rank", vote)
 
@@ -86,7 +87,7 @@ def recommend_dependencies(spark: SparkSession, data: Data, output: str | None =
     rule_votes, popular = side_by_side(
         spark,
         lambda: _rule_votes(known, degrees["users"]),
-        lambda: _popular_candidates(archive.vertices, known, degrees),
+        lambda: _popular_candidates(archive.vertices, edges, degrees),
     )
 
     def novel(candidates: DataFrame) -> DataFrame:

@@ -117,12 +117,11 @@ def build_warehouse_from_mirror(
 ) -> DataFrame:
     """Rebuild from a mirror's raw listings and documents; returns the distribution table.
 
-    A mirror has no ratings. The table is returned whether or not validation let it be stored.
+    A mirror has no ratings, and nothing is published unless ``publish`` gives a name. The table
+    is returned whether or not validation let it be stored.
     """
-    built = rebuild(
-        spark, data, output, ratings=False, own_index=True, own_metadata=True, **options
-    )
-    return built.tables["distribution"]
+    defaults = {"ratings": False, "own_index": True, "own_metadata": True, "publish": None}
+    return rebuild(spark, data, output, **defaults | options).tables["distribution"]
 
 
 def store_unchecked(tables: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
