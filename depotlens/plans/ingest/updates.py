@@ -57,14 +57,13 @@ def merge_index_update(spark: SparkSession, data: Data, output: str | None = Non
         lambda: listings.build_package_index(archive["download_lines"]),
     )
     old = table.read().toDF("distribution", "old_version", "old_release")
-    new = staging.stage_distribution(index.dists.drop("handle"), index.auths).select(columns)
+    listed = staging.stage_distribution(index.dists.drop("handle"), index.auths)
+    new = listed.select(columns).toDF("distribution", "new_version", "new_release")
     action = """CASE WHEN old_release IS NULL THEN 'insert'
                      WHEN new_release IS NULL THEN 'delete'
                      WHEN old_version <=> new_version AND old_release = new_release THEN 'keep'
                      ELSE 'update' END AS action"""
-    compared = old.join(
-        new.toDF("distribution", "new_version", "new_release"), "distribution", "full"
-    )
+    compared = old.join(new, "distribution", "full")
     report = compared.selectExpr("distribution", action, *compared.columns[1:])
     report = write_table(report, "release_changes", output)
     upserts = report.where("action IN ('insert', 'update')")
@@ -80,9 +79,8 @@ def module_changes(spark: SparkSession, data: Data) -> DataFrame:
     archive = Archive.open(spark, data)
     index = listings.build_package_index(archive["download_lines"])
     old = archive.modules.toDF("module", "old_version", "old_distribution")
-    new = tables.build_module(index.mods, index.dists).toDF(
-        "module", "new_version", "new_distribution"
-    )
+    listed = tables.build_module(index.mods, index.dists)
+    new = listed.toDF("module", "new_version", "new_distribution")
     users = archive.requirements.groupBy("module").agg(F.expr("count(DISTINCT id) AS users"))
     change = """CASE WHEN old_distribution IS NULL THEN 'added'
                      WHEN new_distribution IS NULL THEN 'removed'
@@ -124,20 +122,20 @@ def refresh_graph_metrics(spark: SparkSession, data: Data, output: str | None =
     """Update stored weights and volatilities for the mirror's documents; list those that moved.
 
     Only the documents of indexed releases are parsed. The graphs before and after share most
-    of their paths, so they are closed together as two states.
+    of their paths, so they are closed together as two states. The index must be the one that
+    the figures were stored for.
     """
     archive = Archive.open(spark, data)
     vertices = archive.vertices
     scans = documents.scan_documents(archive["meta_documents"], releases=vertices)
     scans = materialize(scans.where("meta = 1"))
     before, after = 0b01, 0b10
+    lifetime = f"IF(meta IS NULL, {before | after}, {before}) AS states"
     prebuilt = archive["src_meta_dependency"].join(scans, "release", "left")
-    declared = prebuilt.selectExpr(
-        "release", "module", f"IF(meta IS NULL, {before | after}, {before}) AS states"
-    ).union(documents.extract_meta_dependency(scans).select("release", "module", F.lit(after)))
-    links = link_requirements(
-        staging.stage_requires(vertices, declared), archive["src_mods"], vertices
-    )
+    extracted = documents.extract_meta_dependency(scans).select("release", "module", F.lit(after))
+    declared = prebuilt.selectExpr("release", "module", lifetime).union(extracted)
+    requirements = staging.stage_requires(vertices, declared)
+    links = link_requirements(requirements, archive["src_mods"], vertices)
     in_both = vertices.selectExpr("id", "distribution", "explode(array(0, 1)) AS state")
     figures = materialize(metrics_by_state(in_both, links, states=2))
 

@@ -96,9 +96,8 @@ def track_upload_bursts(uploads: DataFrame, output: str, gap: int = SECONDS_PER_
         )
         stored = sessions.read().join(fresh, "author", "left_semi")
         stored = stored.selectExpr("author", "first_released", "last_released", "false AS fresh")
-        spans = store(
-            _unite_spans(fresh.drop("slot").unionByName(stored), gap), earliest="min(start)"
-        )
+        touched = _unite_spans(fresh.drop("slot").unionByName(stored), gap)
+        spans = store(touched, earliest="min(start)")
         slots = f"sequence(floor(first_released / {gap}), floor(last_released / {gap}))"
         recent = seen.read().where(F.col("slot") >= (spans["earliest"] or 0) // gap)
         united = (
