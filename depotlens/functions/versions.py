@@ -22,6 +22,7 @@ NO_LOWER_LIMIT, NO_UPPER_LIMIT = "", "~"
 
 
 def is_dirty_version(version: ColumnOrName) -> Column:
+    """Whether ``clean_version`` rewrites this text."""
     return as_column(version).substr(1, 1).isin(*DIRTY_STARTS)
 
 

@@ -37,6 +37,7 @@ def stack_reports(reports: Iterable[tuple[str, DataFrame]], label: str = "table_
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) for each of the tables."""
     return stack_reports((n, t.selectExpr("count(*) AS row_count")) for n, t in tables.items())
 
 

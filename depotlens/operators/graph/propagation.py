@@ -14,6 +14,7 @@ HOPS_PER_PASS = 4
 
 
 def reverse_edges(edges: DataFrame) -> DataFrame:
+    """The transposed graph; further columns stay with their edge."""
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 

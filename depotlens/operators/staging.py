@@ -91,6 +91,7 @@ def resolve_requirements(requirements: DataFrame, modules: DataFrame) -> DataFra
 
 
 def is_open_ticket(closed: Sequence[str] = CLOSED_STATUSES) -> Column:
+    """Whether a ticket has a status, and none of ``closed``. Never null."""
     status = F.col("status")
     return status.isNotNull() & ~status.isin(list(closed))
 
@@ -101,6 +102,7 @@ def filter_open_tickets(tickets: DataFrame, closed: Sequence[str] = CLOSED_STATU
 
 
 def tickets_of_known_distributions(tickets: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The tickets that name an indexed distribution exactly."""
     known = tickets.join(indexed, "distribution", "left_semi").select(tickets.columns)
     return splittable(known, "distribution")
 

@@ -73,6 +73,7 @@ STORAGE_ORDER = {name: layout.primary_key for name, layout in LAYOUTS.items()}
 
 
 def build_author(auths: DataFrame) -> DataFrame:
+    """Every author under their handle, whether or not they own anything."""
     return auths.selectExpr("handle AS author", "fullname AS name")
 
 
@@ -84,6 +85,7 @@ def build_module(mods: DataFrame, dists: DataFrame) -> DataFrame:
 
 
 def build_requires(cleaned: DataFrame) -> DataFrame:
+    """The cleaned requirements, also those of modules that nobody provides."""
     return cleaned.select(*LAYOUTS["requires"].columns)
 
 
@@ -117,6 +119,7 @@ def with_distribution_defaults(distributions: DataFrame) -> DataFrame:
 
 
 def enrich_uploaded(distributions: DataFrame, staged_uploads: DataFrame) -> DataFrame:
+    """Add each release's upload date, null if the history lacks it."""
     return distributions.join(staged_uploads.select("release", "uploaded"), "release", "left")
 
 

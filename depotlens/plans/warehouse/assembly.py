@@ -38,6 +38,7 @@ def distribution_table(archive: Archive, ratings: bool = True) -> DataFrame:
 
 
 def dependency_table(archive: Archive) -> DataFrame:
+    """The requirements, resolved to their providers and collapsed per phase."""
     resolved = staging.resolve_requirements(archive.cleaned_requirements, archive.modules)
     return tables.build_dependency(resolved)
 

@@ -36,10 +36,12 @@ class Rebuild(NamedTuple):
 
 
 def snapshot_path(output: str) -> str:
+    """Where a rebuild stores its tables, for ``read_snapshot``."""
     return f"{output}/warehouse"
 
 
 def publication_path(output: str, name: str = DEFAULT_PUBLICATION) -> str:
+    """Where a rebuild publishes its copies, for ``read_published``."""
     return f"{output}/published/{name}"
 
 

@@ -99,6 +99,7 @@ def scan_document(format: str | None, text: str | None) -> dict:
 
 
 def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of (release, format, text) into batches of ``SCAN_SCHEMA``."""
     for batch in batches:
         scans = [
             {"release": row["release"], **scan_document(row["format"], row["text"])}

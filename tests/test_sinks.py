@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from depotlens.runtime import files
+from depotlens.runtime import files, scratch
 from depotlens.runtime.scratch import shared_folder
 from depotlens.sinks import publish
 from depotlens.sinks.incremental import AppendTable, KeyedTable
@@ -23,6 +23,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_scratch_lies_in_the_shared_folder_and_only_it_is_cleared(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_run_folders", {})
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    (shared / "someone-elses").mkdir()
+    before = set(shared.iterdir())
+    stored = scratch.store(frame(spark, [("a", 1), ("b", 2)], PAIRS), total="sum(value)")
+    assert stored["total"] == 3
+    assert shared in Path(stored.folder.path).parents and set(shared.iterdir()) > before
+    scratch.clear_scratch()
+    assert set(shared.iterdir()) == before
+
+
 @pytest.mark.parametrize("cheap_rename", [True, False])
 def test_readers_never_see_an_unfinished_snapshot(spark, tmp_path, monkeypatch, cheap_rename):
     if not cheap_rename:
