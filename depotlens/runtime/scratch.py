@@ -10,7 +10,7 @@ import functools
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -106,14 +106,17 @@ class Stored:
         self.folder.remove()
 
 
-def store(rows: DataFrame, **figures: str) -> Stored:
-    """Write ``rows`` once, and evaluate the named SQL aggregates in the same pass."""
+def store(rows: DataFrame, options: Mapping[str, str] | None = None, **figures: str) -> Stored:
+    """Write ``rows`` once, and evaluate the named SQL aggregates in the same pass.
+
+    ``options`` go to the Parquet writer.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     observation = Observation()
     if figures:
         rows = rows.observe(observation, *(F.expr(f"{e} AS `{n}`") for n, e in figures.items()))
-    rows.write.options(**WRITE_OPTIONS).parquet(folder.path)
+    rows.write.options(**{**WRITE_OPTIONS, **(options or {})}).parquet(folder.path)
     return Stored(spark, rows.schema, folder, observation.get if figures else {})
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import contextlib
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +34,27 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+_overrides: Counter[tuple[SparkSession, str]] = Counter()
+_overridden_values: dict[tuple[SparkSession, str], str] = {}
+_overrides_lock = threading.Lock()
+
+
+@contextlib.contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a while. Of several threads that do, the last to leave restores it."""
+    key = (spark, name)
+    with _overrides_lock:
+        if not _overrides[key]:
+            _overridden_values[key] = spark.conf.get(name)
+            spark.conf.set(name, value)
+        _overrides[key] += 1
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            _overrides[key] -= 1
+            if not _overrides[key]:
+                del _overrides[key]
+                spark.conf.set(name, _overridden_values.pop(key))
