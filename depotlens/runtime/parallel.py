@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,7 +20,10 @@ def run_together(spark: SparkSession, jobs: Mapping[K, Callable[[], T]]) -> dict
     """Submit independent Spark jobs side by side and return their results by key."""
     in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {key: pool.submit(in_callers_job_group(job)) for key, job in jobs.items()}
+        running = {
+            key: pool.submit(copy_context().run, in_callers_job_group(job))
+            for key, job in jobs.items()
+        }
         return {key: future.result() for key, future in running.items()}
 
 

@@ -6,11 +6,13 @@ loss of any executor, and gives the optimizer a measured size to choose join str
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -106,6 +108,37 @@ class Stored:
         self.folder.remove()
 
 
+class ScratchScope:
+    """The tables that have been stored inside a ``scratch_scope`` block."""
+
+    def __init__(self, outer: ScratchScope | None):
+        self.outer = outer
+        self.folders: list[ScratchFolder] = []
+
+    def keep(self, table: Stored) -> DataFrame:
+        """Let a table of this block outlive it, and return its rows."""
+        self.folders.remove(table.folder)
+        if self.outer:
+            self.outer.folders.append(table.folder)
+        return table.rows
+
+
+_current_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Frees, when the block ends, every table that was stored inside it and not kept."""
+    scope = ScratchScope(_current_scope.get())
+    token = _current_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _current_scope.reset(token)
+        for folder in scope.folders:
+            folder.remove()
+
+
 def store(rows: DataFrame, options: Mapping[str, str] | None = None, **figures: str) -> Stored:
     """Write ``rows`` once, and evaluate the named SQL aggregates in the same pass.
 
@@ -113,6 +146,8 @@ def store(rows: DataFrame, options: Mapping[str, str] | None = None, **figures:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
+    if scope := _current_scope.get():
+        scope.folders.append(folder)
     observation = Observation()
     if figures:
         rows = rows.observe(observation, *(F.expr(f"{e} AS `{n}`") for n, e in figures.items()))
