@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +32,11 @@ def word_array(text: Column, word: str) -> Column:
     return F.array_remove(F.split(text, word.replace("[^", "[")), "")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_column())
 
@@ -88,6 +93,19 @@ def map_texts(
     return rows.mapInArrow(in_pieces, columns)
 
 
+def map_groups(
+    groups: GroupedData, compute: Callable[[pa.Table], Columns], columns: str
+) -> DataFrame:
+    """Any number of rows of ``columns`` for each group. The caller keeps the groups bounded."""
+    schema = arrow_schema(columns)
+
+    def whole_group(group):
+        return pa.Table.from_batches([record_batch(compute(group), schema)])
+
+    whole_group.__name__ = compute.__name__
+    return groups.applyInArrow(whole_group, columns)
+
+
 def save(rows: DataFrame, options: Mapping[str, str] | None = None, **figures: str) -> Stored:
     """Store a table compactly in the shared folder, and free the shuffle files that made it."""
     cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

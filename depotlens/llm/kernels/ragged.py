@@ -51,6 +51,11 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(depth[:size]) > 0
 
 
+def overlap_runs(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Among intervals sorted by start, those that overlap none before them."""
+    return np.flatnonzero(starts >= np.append(-1, np.maximum.accumulate(ends))[:-1])
+
+
 def slabs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive items whose sizes add up to ``limit`` at most, or one larger item alone."""
     bounds = bounds_of(sizes)

@@ -12,13 +12,13 @@ import math
 import re
 import string
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.batches import text_column, word_array
+from depotlens.llm.batches import let, text_column, word_array
 from depotlens.llm.kernels.texts import FOLDED_WORD
 
 POSTINGS_PER_TEMPLATE = 2
@@ -166,11 +166,6 @@ def _agreed_places(named: Column) -> Column:
     return F.array_sort(places)
 
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def scan_licenses(
     documents: DataFrame,
     templates: Sequence[Template] = DEFAULT_TEMPLATES,
@@ -207,7 +202,7 @@ def scan_licenses(
                 (1 - lost).alias("score"),
             )
 
-        places = _with(_named_places(words, postings), _agreed_places)
+        places = let(_named_places(words, postings), _agreed_places)
         verified = F.filter(places, lambda place: ~F.array_contains(absent(place)["key"], True))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
@@ -215,5 +210,5 @@ def scan_licenses(
         )
 
     # A generator of one row keeps later filters from being pushed down and repeating the scan.
-    scanned = documents.withColumn("licenses", F.explode(F.array(_with(_document_words(), scan))))
+    scanned = documents.withColumn("licenses", F.explode(F.array(let(_document_words(), scan))))
     return scanned.withColumns({name: F.col("licenses")[name] for name in ("n_words", "licenses")})
