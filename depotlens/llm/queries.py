@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.llm import language, licenses, quality, secrets, token_counts, toxicity
+from depotlens.llm import (
+    contamination,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    secrets,
+    substrings,
+    token_counts,
+    toxicity,
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -64,6 +75,30 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """The words and the items that each document shares with the benchmark, in runs of ten.
+
+    ``n_near_items`` counts further items that are there with up to two words put in between.
+    """
+    index = contamination.build_phrase_index(read_table(spark, folder))
+    found = contamination.search_phrase_index(index, read_table(spark, folder, "benchmark"), slop=2)
+    items = F.array_distinct(F.expr("filter(matches, m -> m.exact).item_id"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(_listed(items), 256).alias("items_sha256"),
+        F.expr("n_hit > 0 AS contaminated"),
+        F.size(F.array_except("matches.item_id", items)).cast("long").alias("n_near_items"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where 80% of the two-word shingles link two documents."""
+    return near_duplicates.group_near_duplicates(read_table(spark, folder), shingle_words=2)
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets. Counts and digest cover only the generic rules."""
 
@@ -83,6 +118,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that each document gives to a mix whose sources weigh 1, 2, 3, 1 and so on."""
+    documents = read_table(spark, folder)
+    return mixing.plan_mix(documents, mixing.cycling_weights(documents)).usage()
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity. The labels of a fifth of them are held out from training."""
     documents, held_out = read_table(spark, folder), _in_fold(0, 5)
@@ -96,3 +137,9 @@ def document_tokens(spark: SparkSession, folder: str, model_file: str | None = N
     model = token_counts.UnigramModel.of(token_counts.read_piece_probabilities(model_file))
     counted = token_counts.count_tokens(read_table(spark, folder), model)
     return counted.select("doc_id", "n_words", "n_tokens", "log_probability")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses to earlier ones in runs of 13 words, and a digest of the rest."""
+    cut = substrings.remove_repeated_passages(read_table(spark, folder))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
