@@ -17,6 +17,10 @@ class Folder:
         self._location = self._path_class(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> Folder:
+        self._system.mkdirs(self._location)
+        return self
+
     def entries(self) -> list[str]:
         """Names of the files and folders directly inside."""
         if not self._system.exists(self._location):

@@ -115,26 +115,38 @@ class ScratchScope:
         self.outer = outer
         self.folders: list[ScratchFolder] = []
 
-    def keep(self, table: Stored) -> DataFrame:
-        """Let a table of this block outlive it, and return its rows."""
-        self.folders.remove(table.folder)
+    def keep(self, table: Stored | DataFrame) -> DataFrame:
+        """Let a table of this block, or all of them that a plan reads, outlive the block."""
+        rows = table.rows if isinstance(table, Stored) else table
+        read = {path.split("/")[-2] for path in rows.inputFiles()}
+        kept = [folder for folder in self.folders if folder.path.split("/")[-1] in read]
+        self.folders = [folder for folder in self.folders if folder not in kept]
         if self.outer:
-            self.outer.folders.append(table.folder)
-        return table.rows
+            self.outer.folders += kept
+        return rows
 
 
-_current_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+current_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextlib.contextmanager
+def storing_in(scope: ScratchScope | None) -> Iterator[None]:
+    """Tables stored inside the block belong to ``scope``, or with None to the application."""
+    token = current_scope.set(scope)
+    try:
+        yield
+    finally:
+        current_scope.reset(token)
 
 
 @contextlib.contextmanager
 def scratch_scope() -> Iterator[ScratchScope]:
     """Frees, when the block ends, every table that was stored inside it and not kept."""
-    scope = ScratchScope(_current_scope.get())
-    token = _current_scope.set(scope)
+    scope = ScratchScope(current_scope.get())
     try:
-        yield scope
+        with storing_in(scope):
+            yield scope
     finally:
-        _current_scope.reset(token)
         for folder in scope.folders:
             folder.remove()
 
@@ -146,7 +158,7 @@ def store(rows: DataFrame, options: Mapping[str, str] | None = None, **figures:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    if scope := _current_scope.get():
+    if scope := current_scope.get():
         scope.folders.append(folder)
     observation = Observation()
     if figures:

@@ -18,11 +18,6 @@ RECOMMENDED_SETTINGS = {
     # Graph iterations repeat their plans, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams keep state for every key, since any key can still get a late row.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -37,7 +32,7 @@ def build_session(
 
 
 _overrides: Counter[tuple[SparkSession, str]] = Counter()
-_overridden_values: dict[tuple[SparkSession, str], str] = {}
+_overridden_values: dict[tuple[SparkSession, str], str | None] = {}
 _overrides_lock = threading.Lock()
 
 
@@ -47,7 +42,7 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
     key = (spark, name)
     with _overrides_lock:
         if not _overrides[key]:
-            _overridden_values[key] = spark.conf.get(name)
+            _overridden_values[key] = spark.conf.get(name, None)
             spark.conf.set(name, value)
         _overrides[key] += 1
     try:
@@ -57,4 +52,7 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             _overrides[key] -= 1
             if not _overrides[key]:
                 del _overrides[key]
-                spark.conf.set(name, _overridden_values.pop(key))
+                if (before := _overridden_values.pop(key)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)

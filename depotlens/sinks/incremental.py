@@ -7,12 +7,13 @@ a batch that is delivered again after a restart is recognised and not applied tw
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from depotlens.runtime.files import Folder
 from depotlens.sinks.versions import Version, VersionLog
 
 
@@ -52,9 +53,12 @@ class _IncrementalTable(ABC):
 
     def _commit(self, rows: DataFrame, number: int, full: bool) -> None:
         draft = self.log.begin(number, full)
-        rows.write.parquet(draft.path)
+        self._write(rows, draft.path)
         draft.commit()
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
     def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
@@ -70,6 +74,29 @@ class AppendTable(_IncrementalTable):
         return self._scan(self.log.live(), self.schema)
 
 
+class SectionedTable(AppendTable):
+    """An ``AppendTable`` with one folder for each value of ``section``, an SQL whole number."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, section: str):
+        super().__init__(spark, path, schema)
+        self.section = section
+
+    def read(self, sections: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given sections, or all. No other section's files are even listed."""
+        wanted = None if sections is None else {f"section={number}" for number in sections}
+        paths = [
+            f"{version.path}/{name}"
+            for version in self.log.live()
+            for name in Folder(self.spark, version.path).entries()
+            if name.startswith("section=") and (wanted is None or name in wanted)
+        ]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        placed = rows.withColumn("section", F.expr(self.section)).hint("rebalance", "section")
+        placed.write.partitionBy("section").parquet(path)
+
+
 class KeyedTable(_IncrementalTable):
     """A table whose rows are replaced, inserted and deleted by key.
 

@@ -3,33 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from depotlens.plans.archive import Archive
-from depotlens.runtime.scratch import output_folder
-from depotlens.sinks.incremental import AppendTable
-from depotlens.sources.catalog import SourceSpec
+from depotlens.runtime.files import Folder
+from depotlens.runtime.scratch import materialize, output_folder, scratch_scope
+from depotlens.runtime.session import session_setting
 from depotlens.sources.schemas import source_schema
 
-MIN_BATCHES = 3
+INSTALMENTS = 3
 MAX_FILES_PER_BATCH = 1000
 
-# What orders each feed's rows by arrival. Documents have no order of their own.
-ARRIVAL = {
-    "src_uploads": "seq",
-    "src_tickets": "id",
-    "src_meta_distribution": "seq",
-    "meta_documents": "hash(release)",
+# What tells each feed's rows apart, and what orders them by arrival. Documents have no order.
+FEED_KEYS = {
+    "src_uploads": ("seq", "seq"),
+    "src_tickets": ("id", "id"),
+    "src_meta_distribution": ("seq", "seq"),
+    "meta_documents": ("release", "hash(release)"),
+}
+
+# Streams keep state for every key, since any key can still get a late row. So it must lie on disk.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+BUILT_IN_STORES = "org.apache.spark.sql.execution.streaming.state"
+DISK_STATE_SETTINGS = {
+    STATE_STORE: f"{BUILT_IN_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 class Tracker(NamedTuple):
     """A streaming job that has not been started, and a way to read what it has stored."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
@@ -43,11 +53,21 @@ class Tracker(NamedTuple):
     ) -> Tracker:
         """The checkpoint lies beside the tables, since their versions follow its batch ids."""
         writer = changes.writeStream.outputMode("update").foreachBatch(apply)
-        return cls(writer.option("checkpointLocation", f"{output}/checkpoint"), result)
+        writer = writer.option("checkpointLocation", f"{output}/checkpoint")
+        return cls(changes.sparkSession, writer, result)
+
+    def start(self) -> StreamingQuery:
+        """Resume and keep running. State goes to RocksDB, unless a custom store is plugged in."""
+        with ExitStack() as settings:
+            if self.spark.conf.get(STATE_STORE).startswith(BUILT_IN_STORES):
+                for name, value in DISK_STATE_SETTINGS.items():
+                    settings.enter_context(session_setting(self.spark, name, value))
+            return self.writer.start()
 
     def catch_up(self) -> None:
         """Resume from the checkpoint, work off everything that has arrived, and stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self.writer.trigger(availableNow=True)
+        self.start().awaitTermination()
 
 
 def read_feed(
@@ -58,20 +78,22 @@ def read_feed(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _stream_in_place(archive: Archive, source: str) -> DataFrame | None:
-    """A source's own files as a stream, if it is Parquet with enough files for several batches."""
-    place = archive.sources.place(source)
-    if not isinstance(place, SourceSpec) or place.format != "parquet" or place.options:
-        return None
-    per_batch = min(len(archive[source].inputFiles()) // MIN_BATCHES, MAX_FILES_PER_BATCH)
-    return read_feed(archive.spark, source, place.location, per_batch) if per_batch else None
+def _undelivered(table: DataFrame, source: str, feed: Folder) -> DataFrame:
+    """The rows that the feed lacks. Its own files are the record, so the two cannot disagree."""
+    if not feed.entries():
+        return table
+    key, _ = FEED_KEYS[source]
+    delivered = table.sparkSession.read.schema(table.schema).parquet(feed.path)
+    return materialize(table.join(delivered, table[key].eqNullSafe(delivered[key]), "left_anti"))
 
 
-def _instalments(table: DataFrame, source: str, count: int) -> list[DataFrame]:
-    """Cut a table into consecutive ranges of its arrival order."""
-    arrival = F.expr(ARRIVAL[source])
-    first, last = (bound or 0 for bound in table.agg(F.min(arrival), F.max(arrival)).first())
-    starts = [first + (last + 1 - first) * part // count for part in range(count + 1)]
+def _instalments(table: DataFrame, source: str) -> list[DataFrame]:
+    """Cut a table into consecutive ranges of its arrival order; an empty one into none."""
+    arrival = F.expr(f"coalesce({FEED_KEYS[source][1]}, 0)")
+    first, last = table.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return []
+    starts = sorted({first + (last + 1 - first) * n // INSTALMENTS for n in range(INSTALMENTS + 1)})
     return [table.where(arrival.between(low, high - 1)) for low, high in zip(starts, starts[1:])]
 
 
@@ -80,27 +102,24 @@ def backfill(
 ) -> DataFrame:
     """Feed whole source tables to ``track(*streams, output=...)`` and return its result.
 
-    A table of many files is streamed where it lies. Any other is delivered to ``<output>/feeds``
-    in instalments, and the job is resumed after each. A backfill that was stopped can simply be
-    run again on the same tables.
+    The rows that ``<output>/feeds`` does not hold yet are delivered there in instalments, and the
+    job is resumed after each. So a backfill can be stopped anywhere and run again, also after its
+    tables have grown or been rewritten into other files. To stream files where they arrive,
+    without a copy, pass ``read_feed`` to the tracker directly.
     """
     spark = archive.spark
     output = output_folder(spark, output, "stream")
-    streams = {name: _stream_in_place(archive, name) for name in sources}
-    feeds = {name: f"{output}/feeds/{name}" for name in sources if streams[name] is None}
-    parts = {name: _instalments(archive[name], name, MIN_BATCHES) for name in feeds}
-
-    def deliver(number: int) -> None:
-        for name, path in feeds.items():
-            feed = AppendTable(spark, path, archive[name].schema)
-            if not feed.has_batch(number):
-                feed.append(parts[name][number], number)
-
-    deliver(0)
-    streams |= {name: read_feed(spark, name, f"{path}/*") for name, path in feeds.items()}
-    tracker = track(*streams.values(), output=output)
-    tracker.catch_up()
-    for number in range(1, MIN_BATCHES if feeds else 1):
-        deliver(number)
-        tracker.catch_up()
+    feeds = {name: Folder(spark, f"{output}/feeds/{name}").create() for name in sources}
+    streams = [read_feed(spark, name, feed.path) for name, feed in feeds.items()]
+    tracker = track(*streams, output=output)
+    with scratch_scope():
+        parts = {
+            name: _instalments(_undelivered(archive[name], name, feed), name)
+            for name, feed in feeds.items()
+        }
+        for number in range(max(1, *map(len, parts.values()))):
+            for name, feed in feeds.items():
+                if number < len(parts[name]):
+                    parts[name][number].write.mode("append").parquet(feed.path)
+            tracker.catch_up()
     return tracker.result()

@@ -25,9 +25,9 @@ def track_applied_meta(scans: DataFrame, indexed: DataFrame, output: str) -> Tra
     """Keep each indexed release's metadata flag and licence at those of its greatest ``seq``."""
     keys = ["distribution", "release"]
     last_scans = (
-        scans.groupBy("release")
+        scans.join(indexed.select(keys), "release")
+        .groupBy(keys)
         .agg(F.expr("max(struct(seq AS applied_seq, meta, meta_license AS license)) AS last"))
-        .join(indexed, "release")
         .select(*keys, "last.meta", "last.license", "last.applied_seq")
     )
     unscanned = with_distribution_defaults(indexed).selectExpr("*", "bigint(NULL) AS applied_seq")

@@ -9,11 +9,15 @@ from depotlens.functions.dates import SECONDS_PER_HOUR, epoch_to_date
 from depotlens.functions.text import release_key
 from depotlens.plans.archive import Archive, Data
 from depotlens.runtime.scratch import store
-from depotlens.sinks.incremental import AppendTable, KeyedTable
+from depotlens.sinks.incremental import KeyedTable, SectionedTable
 from depotlens.streaming.feeds import Tracker, backfill
 from depotlens.streaming.upserts import upsert_changes
 
 SESSION_SCHEMA = "author string, first_released bigint, last_released bigint, releases bigint"
+# The log of uploads is filed in sections of this many slots, which are reused in rotation.
+SECTION_SLOTS = 4096
+SECTIONS = 256
+MAX_LOG_VERSIONS = 64
 
 
 def _dated_releases(uploads: DataFrame) -> DataFrame:
@@ -75,34 +79,40 @@ def track_upload_bursts(uploads: DataFrame, output: str, gap: int = SECONDS_PER_
     """Keep each author's upload sessions; the result shows those with several files.
 
     Time is cut into slots as long as the gap, so a slot's uploads always share a session and
-    shrink to one span before any author's rows meet in a task. Only sessions that a batch
-    touches are rewritten, with their files recounted from the log of uploads.
+    shrink to one span before any author's rows meet in a task. They meet only the stored sessions
+    in or next to their slots. Those are rewritten, with their files recounted from the sections of
+    the upload log that they lie in.
     """
     spark = uploads.sparkSession
     slotted = _dated_releases(uploads).selectExpr(
         "author", f"floor(released / {gap}) AS slot", "filename", "released"
     )
-    seen = AppendTable(spark, f"{output}/uploads", slotted.drop("released").schema)
+    section = f"pmod(floor(slot / {SECTION_SLOTS}), {SECTIONS})"
+    seen = SectionedTable(spark, f"{output}/uploads", slotted.drop("released").schema, section)
     sessions = KeyedTable(spark, f"{output}/table", SESSION_SCHEMA, ["author", "first_released"])
 
+    def in_slots(spans: DataFrame, margin: int = 0) -> DataFrame:
+        first, last = (f"floor({end}_released / {gap})" for end in ("first", "last"))
+        slots = f"explode(sequence({first} - {margin}, {last} + {margin})) AS slot"
+        return spans.selectExpr("*", slots)
+
     def apply(rows: DataFrame, batch: int) -> None:
         if sessions.is_replay(batch):
             return
         seen.append(rows, batch)
+        if len(seen.log.live()) > MAX_LOG_VERSIONS:
+            seen.compact()
         fresh = rows.groupBy("author", "slot").agg(
             F.expr("min(released) AS first_released"),
             F.expr("max(released) AS last_released"),
             F.expr("true AS fresh"),
         )
-        stored = sessions.read().join(fresh, "author", "left_semi")
-        stored = stored.selectExpr("author", "first_released", "last_released", "false AS fresh")
-        touched = _unite_spans(fresh.drop("slot").unionByName(stored), gap)
-        spans = store(touched, earliest="min(start)")
-        slots = f"sequence(floor(first_released / {gap}), floor(last_released / {gap}))"
-        recent = seen.read().where(F.col("slot") >= (spans["earliest"] or 0) // gap)
+        near = in_slots(sessions.read(), margin=1).join(fresh, ["author", "slot"], "left_semi")
+        near = near.selectExpr("author", "first_released", "last_released", "false AS fresh")
+        touched = _unite_spans(fresh.drop("slot").unionByName(near.distinct()), gap)
+        spans = store(in_slots(touched), sections=f"collect_set({section})")
         united = (
-            spans.rows.selectExpr("*", f"explode({slots}) AS slot")
-            .join(recent, ["author", "slot"])
+            spans.rows.join(seen.read(spans["sections"]), ["author", "slot"])
             .groupBy("author", F.expr("start AS first_released"))
             .agg(
                 F.expr("max(last_released) AS last_released"),

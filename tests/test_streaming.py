@@ -1,17 +1,25 @@
 """Streaming results do not depend on arrival order, batch boundaries or crashes."""
 
 import random
+import threading
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from depotlens.operators.tables import LAYOUTS
-from depotlens.sinks.incremental import AppendTable
+from depotlens.sinks.incremental import AppendTable, SectionedTable
 from depotlens.sinks.versions import Draft
-from depotlens.streaming import tickets, uploads
-from depotlens.streaming.feeds import read_feed
-from tests.support import assert_as_defined, assert_rows, defined_rows, write_archive, write_source
+from depotlens.streaming import metadata, tickets, uploads
+from depotlens.streaming.feeds import Tracker, read_feed
+from tests.support import (
+    assert_as_defined,
+    assert_rows,
+    defined_rows,
+    rows_of,
+    write_archive,
+    write_source,
+)
 
 # Three sessions of one author, which the late rows extend backwards and then unite.
 ON_TIME = [(-1, "a", 10_000), (-2, "b", 10_100), (-3, "c", 17_000), (-4, "a", 24_199)]
@@ -80,16 +88,72 @@ def test_shuffled_feed_with_a_crash_gives_the_batch_result(outcomes, name):
     outcomes[name].result()
 
 
-def test_a_table_of_many_files_is_streamed_without_a_copy(
-    spark, awkward_sources, awkward_folder, tmp_path
-):
-    for part in range(3):
-        rows = awkward_sources["src_uploads"][part::3]
-        write_source(tmp_path / f"src_uploads.parquet/{part}.parquet", "src_uploads", rows)
-    result = uploads.stream_latest_release(spark, tmp_path, str(tmp_path / "output"))
-    assert_as_defined(result, awkward_folder, "latest_release")
-    assert len(list(tmp_path.glob("output/table/v*"))) == 3
-    assert not (tmp_path / "output/feeds").exists()
+BACKFILLS = {
+    uploads.stream_latest_release: "latest_release",
+    uploads.stream_daily_uploads: "daily_uploads",
+    uploads.stream_upload_bursts: "upload_bursts",
+    tickets.stream_open_tickets: "ticket_counts",
+    metadata.stream_apply_meta: "applied_meta",
+    metadata.stream_unscanned_uploads: "unscanned_uploads",
+    metadata.stream_check_documents: None,
+}
+FEEDS = ["src_uploads", "src_tickets", "src_meta_distribution", "meta_documents"]
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, background, awkward, awkward_sources, tmp_path_factory):
+    """Each backfill stops after one batch of half the rows, and resumes on all of them."""
+    halves = {name: awkward_sources[name][::2] for name in FEEDS}
+    early = write_archive(tmp_path_factory.mktemp("early"), **awkward_sources | halves)
+    catch_up, doomed = Tracker.catch_up, threading.local()
+
+    def catch_up_and_stop(tracker):
+        catch_up(tracker)
+        if vars(doomed).pop("now", False):
+            raise InterruptedError
+
+    def run(job, output):
+        doomed.now = True
+        with pytest.raises(InterruptedError):
+            job(spark, early, output)
+        return job(spark, awkward, output)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Tracker, "catch_up", catch_up_and_stop)
+        yield {job: background(run, job, str(tmp_path_factory.mktemp("out"))) for job in BACKFILLS}
+
+
+@pytest.mark.parametrize("job", BACKFILLS)
+def test_a_stopped_backfill_resumes_on_a_grown_table(spark, resumed, awkward, awkward_folder, job):
+    name = BACKFILLS[job]
+    undisturbed = defined_rows(awkward_folder, name) if name else rows_of(job(spark, awkward))
+    assert_rows(resumed[job].result(), undisturbed)
+
+
+def test_rows_count_once_as_their_table_gains_files(spark, tmp_path):
+    for files, numbers in enumerate([range(9), range(9, 15), [-1], [20]], start=1):
+        rows = uploads_of((number, f"file{number}", 0) for number in numbers)
+        write_source(tmp_path / f"src_uploads.parquet/{files}.parquet", "src_uploads", rows)
+        (day,) = uploads.stream_daily_uploads(spark, tmp_path, str(tmp_path / "out")).collect()
+        assert day.row_count == [9, 15, 16, 17][files - 1]
+        assert len(list(tmp_path.glob("out/table/v*"))) == [3, 6, 7, 8][files - 1]
+    assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+
+
+def test_a_late_row_reads_only_its_section_of_the_upload_log(spark, tmp_path, monkeypatch):
+    year = 365 * 86400
+    history = uploads_of((number, f"file{number}", number * year) for number in range(10))
+    write_source(tmp_path / "feed/history.parquet", "src_uploads", history)
+    feed = read_feed(spark, "src_uploads", str(tmp_path / "feed"))
+    tracker = uploads.track_upload_bursts(feed, str(tmp_path))
+    tracker.catch_up()
+
+    read, reads = SectionedTable.read, []
+    monkeypatch.setattr(SectionedTable, "read", lambda *a: reads.append(read(*a)) or reads[-1])
+    write_source(tmp_path / "feed/late.parquet", "src_uploads", uploads_of([(10, "late", 5)]))
+    tracker.catch_up()
+    assert [log.count() for log in reads] == [2]
+    assert_rows(tracker.result(), [("LATE", 0, 5, 2)])
 
 
 def test_a_backfill_can_be_run_again_and_stores_each_ticket_once(
