@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from depotlens.operators import staging, tables
 from depotlens.operators.graph import metrics
 from depotlens.operators.skew import largest_group, splittable
-from depotlens.runtime.scratch import materialize
+from depotlens.runtime.scratch import current_scope, materialize, storing_in
 from depotlens.sources.catalog import Sources
 
 # The day that reports look back from unless they are given another.
@@ -26,6 +26,8 @@ class Archive:
         self.spark = sources.spark
         self.sources = sources
         self._requirements_stored = False
+        # What the archive stores must last as long as it does, whichever job asked for it first.
+        self._scope = current_scope.get()
 
     @classmethod
     def open(cls, spark: SparkSession, data: Data) -> Archive:
@@ -39,6 +41,10 @@ class Archive:
     def replace(self, **sources: DataFrame) -> Archive:
         return Archive(self.sources.replace(**sources))
 
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        with storing_in(self._scope):
+            return materialize(rows)
+
     @cached_property
     def indexed(self) -> DataFrame:
         """(id, distribution, version, author, release) per distribution with a known author."""
@@ -47,7 +53,7 @@ class Archive:
     @cached_property
     def vertices(self) -> DataFrame:
         """``indexed``, stored, for jobs that read it again and again."""
-        return materialize(self.indexed)
+        return self._stored(self.indexed)
 
     @cached_property
     def licensed(self) -> DataFrame:
@@ -68,7 +74,7 @@ class Archive:
     def store_requirements(self) -> None:
         """Scan and join the largest source only once, ahead of several steps that build on it."""
         if not self._requirements_stored:
-            self.requirements = materialize(self.requirements)
+            self.requirements = self._stored(self.requirements)
             self._requirements_stored = True
 
     @cached_property
@@ -93,11 +99,12 @@ class Archive:
 
     @cached_property
     def stored_edges(self) -> DataFrame:
-        return materialize(self.edges)
+        return self._stored(self.edges)
 
     @cached_property
     def graph_metrics(self) -> DataFrame:
-        return metrics.graph_metrics(self.vertices, self.links)
+        with storing_in(self._scope):
+            return metrics.graph_metrics(self.vertices, self.links)
 
     @cached_property
     def dated_uploads(self) -> DataFrame:

@@ -10,8 +10,9 @@ from depotlens.operators import staging, tables
 from depotlens.operators.skew import splittable
 from depotlens.plans.archive import Archive
 from depotlens.runtime.parallel import run_together, side_by_side
-from depotlens.runtime.scratch import materialize
+from depotlens.runtime.scratch import materialize, store
 from depotlens.sources import documents, listings
+from depotlens.sources.ratings import read_ratings_file
 
 
 def described_distributions(archive: Archive, ratings: bool = True) -> DataFrame:
@@ -81,3 +82,12 @@ def with_mirror_sources(archive: Archive, own_index: bool, own_metadata: bool) -
     for sources in side_by_side(archive.spark, *steps):
         archive = archive.replace(**sources)
     return archive
+
+
+def with_ratings_file(archive: Archive, path: str | None) -> tuple[Archive, int]:
+    """Put a downloaded ratings file, if any, in place of the loaded ratings; count its faults."""
+    if path is None:
+        return archive, 0
+    lines = read_ratings_file(archive.spark, path, strict=False)
+    lines = store(lines.withColumnRenamed("line_id", "seq"), malformed="count_if(malformed)")
+    return archive.replace(src_ratings=lines.rows), lines["malformed"]

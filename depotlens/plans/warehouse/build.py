@@ -4,35 +4,44 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.operators import constraints
 from depotlens.operators.staging import CLOSED_STATUSES
 from depotlens.operators.tables import LAYOUTS, STORAGE_ORDER, coverage_report
 from depotlens.plans.archive import Archive, Data
-from depotlens.plans.warehouse.assembly import assemble, with_mirror_sources
+from depotlens.plans.warehouse.assembly import assemble, with_mirror_sources, with_ratings_file
 from depotlens.runtime.parallel import side_by_side
-from depotlens.runtime.scratch import Stored, output_folder, store
+from depotlens.runtime.scratch import output_folder, scratch_scope, store
 from depotlens.sinks import publish as publishing
 from depotlens.sinks import snapshot
+from depotlens.sinks.versions import VersionLog
 from depotlens.sources.freshness import source_age
 
+# A rebuild reports unless it is told to be quiet, whatever level other loggers have.
 log = logging.getLogger(__name__)
+log.setLevel(logging.INFO)
 
 DEFAULT_PUBLICATION = "archive"
 HAS_VIOLATIONS = "null_rows + repeated_keys > 0"
 
 
 class Rebuild(NamedTuple):
-    """The six tables as built, their validation report, and whether they were stored."""
+    """The six tables as built, their validation report, and whether they were stored.
+
+    ``figures`` has the rows of each report that was logged, by title.
+    """
 
     tables: dict[str, DataFrame]
     report: DataFrame
     written: bool
+    malformed_ratings: int
+    figures: dict[str, list[Row]]
 
 
 def snapshot_path(output: str) -> str:
@@ -45,10 +54,35 @@ def publication_path(output: str, name: str = DEFAULT_PUBLICATION) -> str:
     return f"{output}/published/{name}"
 
 
-def log_report(title: str, report: DataFrame, level: int = logging.INFO) -> None:
-    """Log a report that has one row per source or table."""
-    for row in report.collect():
-        log.log(level, "%s: %s", title, ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
+def log_report(title: str, report: DataFrame, level: int = logging.INFO) -> list[Row]:
+    """Log a report that has one row per source or table; without a log handler, print it."""
+    rows = report.collect()
+    for row in rows:
+        line = f"{title}: " + ", ".join(f"{name}={value}" for name, value in row.asDict().items())
+        if log.hasHandlers():
+            log.log(level, "%s", line)
+        else:
+            print(line, file=sys.stderr)
+    return rows
+
+
+def release(
+    tables: dict[str, DataFrame],
+    output: str,
+    publish: str | None = None,
+    verify_copies: bool = False,
+    keep: int = 1,
+) -> dict[str, DataFrame]:
+    """Store the tables, publish them if there is a name, and only then free earlier builds."""
+    places = [snapshot_path(output)]
+    stored = snapshot.write_snapshot(tables, places[0], STORAGE_ORDER)
+    if publish is not None:
+        places.append(publication_path(output, publish))
+        copy = publishing.publish_compressed if verify_copies else publishing.publish_unverified
+        copy(stored, places[1])
+    for place in places:
+        VersionLog(snapshot.session_of(tables), place).expire(keep)
+    return stored
 
 
 def rebuild(
@@ -58,7 +92,9 @@ def rebuild(
     *,
     publish: str | None = DEFAULT_PUBLICATION,
     verify_copies: bool = False,
+    keep: int = 1,
     ratings: bool = True,
+    ratings_file: str | None = None,
     own_index: bool = False,
     own_metadata: bool = False,
     closed_statuses: Sequence[str] = CLOSED_STATUSES,
@@ -66,45 +102,52 @@ def rebuild(
 ) -> Rebuild:
     """Rebuild the warehouse and, if it is valid, let it replace ``<output>/warehouse``.
 
-    A null in a required column or a repeated primary key refuses the whole build and leaves the
-    earlier snapshot as it was. Rows are never dropped to make a build pass.
+    A null in a required column, a repeated primary key or a damaged ratings file refuses the whole
+    build and leaves the earlier snapshot as it was. Rows are never dropped to make a build pass.
 
     Args:
         publish: Name of the compressed copies in ``<output>/published``, or None for none.
         verify_copies: Read the copies back and compare them before releasing them.
+        keep: Builds to keep, this one included. See ``VersionLog.expire`` for what is freed.
         ratings: Whether to merge user ratings.
+        ratings_file: A downloaded ratings CSV, to be merged instead of ``src_ratings``.
         own_index: Build the index from the mirror's listings.
         own_metadata: Extract the metadata from the mirror's documents.
         closed_statuses: Ticket statuses that are left out.
-        quiet: Leave out the INFO log of source ages, row counts and merge coverage.
+        quiet: Leave out the log of source ages, row counts and merge coverage.
     """
+    if keep < 1:
+        raise ValueError("at least the new build must be kept")
     output = output_folder(spark, output, "warehouse")
-    archive = with_mirror_sources(Archive.open(spark, data), own_index, own_metadata)
-    verbose = not quiet and log.isEnabledFor(logging.INFO)
-
-    def build() -> tuple[dict[str, DataFrame], Stored]:
-        built = assemble(archive, ratings=ratings, closed_statuses=closed_statuses)
-        report = constraints.validate(built, LAYOUTS)
-        return built, store(report, valid=f"NOT bool_or({HAS_VIOLATIONS})")
-
-    def log_ages() -> None:
-        if verbose:
-            log_report("source age", source_age(archive.sources, dt.datetime.now(dt.timezone.utc)))
-
-    (tables, checked), _ = side_by_side(spark, build, log_ages)
-    report, valid = checked.rows, checked["valid"]
-    if verbose:
-        log_report("table", report)
-        log_report("merge coverage", coverage_report(tables["distribution"]))
-    if valid:
-        tables = snapshot.write_snapshot(tables, snapshot_path(output), STORAGE_ORDER)
-        if publish is not None:
-            copy = publishing.publish_compressed if verify_copies else publishing.publish_unverified
-            copy(tables, publication_path(output, publish))
-    else:
-        log_report("violations", report.where(HAS_VIOLATIONS), logging.WARNING)
-        log.warning("the build is invalid; nothing was stored or published in %s", output)
-    return Rebuild(tables, report.withColumn("written", F.lit(valid)), valid)
+    figures = {}
+
+    def tell(title: str, report: Callable[[], DataFrame]) -> None:
+        if not quiet:
+            figures[title] = log_report(title, report())
+
+    with scratch_scope() as scope:
+        archive = with_mirror_sources(Archive.open(spark, data), own_index, own_metadata)
+        archive, malformed = with_ratings_file(archive, ratings_file if ratings else None)
+        now = dt.datetime.now(dt.timezone.utc)
+        tables, _ = side_by_side(
+            spark,
+            lambda: assemble(archive, ratings=ratings, closed_statuses=closed_statuses),
+            lambda: tell("source age", lambda: source_age(archive.sources, now)),
+        )
+        checked, _ = side_by_side(
+            spark,
+            lambda: store(constraints.validate(tables, LAYOUTS), faulty=f"any({HAS_VIOLATIONS})"),
+            lambda: tell("merge coverage", lambda: coverage_report(tables["distribution"])),
+        )
+        report, valid = scope.keep(checked), not (checked["faulty"] or malformed)
+        tell("table", lambda: report)
+        if valid:
+            tables = release(tables, output, publish, verify_copies, keep)
+        else:
+            tables = {name: scope.keep(table) for name, table in tables.items()}
+            log_report("violations", report.where(HAS_VIOLATIONS), logging.WARNING)
+            log.warning("refused, with %d malformed ratings; %s is unchanged", malformed, output)
+    return Rebuild(tables, report.withColumn("written", F.lit(valid)), valid, malformed, figures)
 
 
 def build_warehouse(
@@ -131,7 +174,7 @@ def store_unchecked(tables: dict[str, DataFrame], output: str) -> dict[str, Data
     faults = constraints.validate(tables, LAYOUTS).where(HAS_VIOLATIONS)
     stored, _ = side_by_side(
         snapshot.session_of(tables),
-        lambda: snapshot.write_snapshot(tables, snapshot_path(output), STORAGE_ORDER),
+        lambda: release(tables, output),
         lambda: log_report("stored despite violations", faults, logging.WARNING),
     )
     return stored
@@ -139,14 +182,21 @@ def store_unchecked(tables: dict[str, DataFrame], output: str) -> dict[str, Data
 
 def write_snapshot(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the six tables as they are, valid or not, and count their rows as read back."""
-    tables = assemble(Archive.open(spark, data))
-    stored = store_unchecked(tables, output_folder(spark, output, "warehouse"))
+    with scratch_scope():
+        tables = assemble(Archive.open(spark, data))
+        stored = store_unchecked(tables, output_folder(spark, output, "warehouse"))
     return constraints.table_counts(stored)
 
 
 def publish_compressed(
     spark: SparkSession, data: Data, output: str | None = None, name: str = DEFAULT_PUBLICATION
 ) -> DataFrame:
-    """Publish the six tables, valid or not, in three codecs, and measure each copy as read back."""
+    """Publish the six tables, valid or not, in three codecs, and measure each copy as read back.
+
+    The copies replace earlier ones of that name.
+    """
     path = publication_path(output_folder(spark, output, "warehouse"), name)
-    return publishing.publish_compressed(assemble(Archive.open(spark, data)), path)
+    with scratch_scope() as scope:
+        measured = publishing.publish_compressed(assemble(Archive.open(spark, data)), path)
+        VersionLog(spark, path).expire()
+        return scope.keep(measured)

@@ -3,17 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depotlens.operators.constraints import stack_reports, table_counts
+from depotlens.operators.staging import CLOSED_STATUSES
 from depotlens.operators.tables import LAYOUTS, STORAGE_ORDER
 from depotlens.plans.archive import Archive, Data
 from depotlens.plans.warehouse.assembly import assemble
-from depotlens.plans.warehouse.build import build_warehouse, snapshot_path, store_unchecked
-from depotlens.runtime.scratch import output_folder
-from depotlens.sinks.snapshot import read_snapshot, write_snapshot, write_tables
+from depotlens.plans.warehouse.build import (
+    DEFAULT_PUBLICATION,
+    build_warehouse,
+    publication_path,
+    rebuild,
+    release,
+    snapshot_path,
+    store_unchecked,
+)
+from depotlens.runtime.files import Folder
+from depotlens.runtime.scratch import materialize, output_folder, scratch_folder, scratch_scope
+from depotlens.sinks.publish import CODEC_FORMATS
+from depotlens.sinks.snapshot import read_snapshot, write_tables
 from depotlens.sinks.versions import VersionLog
+from depotlens.sources.ratings import is_malformed
+
+# The closed statuses of each run of the retention drill, and the builds that it keeps.
+RETENTION_RUNS = (((), 2), (CLOSED_STATUSES, 2), (CLOSED_STATUSES, 1))
+BYSTANDER = "unrelated-file"
+
+
+def _store_as_it_is(archive: Archive, output: str, ratings: bool = True) -> None:
+    with scratch_scope():
+        release(assemble(archive, ratings=ratings), output)
 
 
 def rebuild_after_stop(
@@ -22,18 +45,18 @@ def rebuild_after_stop(
     """Abandon a rebuild after ``stop_after`` tables, start it again and describe the outcome.
 
     The earlier snapshot has no ratings and the rebuild has, so ``rated_rows`` tells which of
-    them readers get. The abandoned draft gets no clean-up, just as if its writer were killed.
+    them readers get. The stopped run loses all that it had computed and cleans up nothing. The
+    restart begins at the sources, and clears the abandoned draft once its own is committed.
     """
     archive = Archive.open(spark, data)
     output = output_folder(spark, output, "warehouse")
     path = snapshot_path(output)
-    unrated = assemble(archive, ratings=False)
-    write_snapshot(unrated, path, STORAGE_ORDER)
-
-    rated = unrated | assemble(archive, ["distribution"])
-    finished_in_time = {name: rated[name] for name in list(LAYOUTS)[:stop_after]}
-    write_tables(VersionLog(spark, path).begin(), finished_in_time, STORAGE_ORDER)
-    store_unchecked(rated, output)
+    _store_as_it_is(archive, output, ratings=False)
+    with scratch_scope():
+        finished_in_time = assemble(archive, list(LAYOUTS)[:stop_after])
+        write_tables(VersionLog(spark, path).begin(), finished_in_time, STORAGE_ORDER)
+    with scratch_scope():
+        store_unchecked(assemble(Archive(archive.sources)), output)
 
     def describe(table: DataFrame) -> DataFrame:
         rated_rows = "count(rating)" if "rating" in table.columns else "bigint(NULL)"
@@ -52,9 +75,98 @@ def reject_invalid_build(
     """
     archive = Archive.open(spark, data)
     output = output_folder(spark, output, "warehouse")
-    write_snapshot(assemble(archive), snapshot_path(output), STORAGE_ORDER)
+    _store_as_it_is(archive, output)
     candidate = build_warehouse(
         spark, archive, output, closed_statuses=closed_statuses, publish=None, quiet=True
     ).withColumnsRenamed({"row_count": "candidate_rows", "written": "accepted"})
     stored = table_counts(read_snapshot(spark, snapshot_path(output)))
     return candidate.join(stored.withColumnRenamed("row_count", "stored_rows"), "table_name")
+
+
+def rebuild_with_downloaded_ratings(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
+    """Store the warehouse, then rebuild it with the ratings download, as fetched and as repaired.
+
+    The repaired file lacks the malformed lines. Returns the ratings that readers get after each
+    ``attempt``, whether it was ``accepted``, and its file's number of ``malformed_lines``.
+    """
+    archive = Archive.open(spark, data)
+    output = output_folder(spark, output, "warehouse")
+    _store_as_it_is(archive, output)
+    fetched = archive["download_lines"].where("listing = 'ratings'")
+
+    def attempt(lines: DataFrame) -> DataFrame:
+        download = scratch_folder(spark, "ratings")
+        lines.orderBy("line_id").select("line").write.text(download.path)
+        with scratch_scope():
+            built = rebuild(spark, archive, output, ratings_file=download.path, quiet=True)
+        download.remove()
+        stored = read_snapshot(spark, snapshot_path(output))["distribution"]
+        outcome = {
+            "accepted": F.lit(built.written),
+            "malformed_lines": F.lit(built.malformed_ratings).cast("long"),
+        }
+        rated = stored.select("distribution", "rating", "ratings").distinct()
+        return materialize(rated.withColumns(outcome))
+
+    files = {"download": fetched, "repaired": fetched.where(~is_malformed("line"))}
+    return stack_reports([(name, attempt(lines)) for name, lines in files.items()], "attempt")
+
+
+def _rows_in_storage(spark: SparkSession, output: str) -> DataFrame:
+    """Per table and copy, the rows that a reader gets and the rows of all files that are there."""
+    copies = {"snapshot": (snapshot_path(output), "", "parquet")} | {
+        codec: (publication_path(output), f"{codec}/", format)
+        for codec, format in CODEC_FORMATS.items()
+    }
+
+    def counted(root: str, inside: str, format: str) -> DataFrame:
+        current = VersionLog(spark, root).current().path.rpartition("/")[2]
+        files = spark.read.load(f"{root}/*/{inside}*/part-*", format, "unread int")
+        found = files.selectExpr(
+            "element_at(split(_metadata.file_path, '/'), -2) AS table_name",
+            f"contains(_metadata.file_path, '/{current}/') AS is_current",
+        )
+        known = spark.range(1).select(F.explode(F.lit(list(LAYOUTS))), F.lit(None))
+        return (
+            found.union(known)
+            .groupBy("table_name")
+            .agg(
+                F.expr("count_if(is_current) AS current_rows"),
+                F.expr("count(is_current) AS stored_rows"),
+            )
+        )
+
+    return stack_reports(((copy, counted(*place)) for copy, place in copies.items()), "copy")
+
+
+def expire_old_builds(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Build and publish three times into one new place, and measure the storage after each run.
+
+    The first run keeps closed tickets too, so that its rows can be told from the others'. Before
+    the second, a file that is none of the library's business is put beside the snapshot and
+    beside the copies; ``others_intact`` tells that both are still there.
+    """
+    archive = Archive.open(spark, data)
+    output = output_folder(spark, output, "warehouse")
+    reports, watched = [], []
+    for run, (closed_statuses, keep) in enumerate(RETENTION_RUNS, start=1):
+        if run == 2:
+            watched = [Folder(spark, path(output)) for path in (snapshot_path, publication_path)]
+            for folder in watched:
+                folder.touch(BYSTANDER)
+        with scratch_scope():
+            tables = assemble(archive, closed_statuses=closed_statuses)
+            release(tables, output, DEFAULT_PUBLICATION, keep=keep)
+        intact = all(folder.contains(BYSTANDER) for folder in watched)
+        measured = _rows_in_storage(spark, output).selectExpr(
+            f"{run}L AS run",
+            "table_name",
+            "copy",
+            "current_rows",
+            "stored_rows",
+            f"{intact} AS others_intact",
+        )
+        reports.append(materialize(measured))
+    return reduce(DataFrame.union, reports)

@@ -49,7 +49,7 @@ def write_snapshot(tables: Tables, path: str, order: SortKeys) -> dict[str, Data
 
 
 def read_snapshot(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """The tables of the current snapshot. A later rebuild does not disturb them."""
+    """The tables of the current snapshot. They stay readable for as long as it is kept."""
     stored = VersionLog(spark, path).current().path
     names = sorted(set(Folder(spark, stored).entries()) - {COMMIT_MARKER})
     return {name: spark.read.parquet(f"{stored}/{name}") for name in names}
@@ -60,4 +60,6 @@ def write_table(
 ) -> DataFrame:
     """Replace the single-table snapshot ``<output>/<name>`` and return the table as stored."""
     path = f"{output_folder(table.sparkSession, output, name)}/{name}"
-    return write_snapshot({name: table}, path, {name: order})[name]
+    stored = write_snapshot({name: table}, path, {name: order})[name]
+    VersionLog(table.sparkSession, path).expire()
+    return stored

@@ -1,25 +1,30 @@
 """All-or-nothing writes as numbered version folders.
 
-An output folder holds versions such as ``v00000003-full-1f0c9a2e``. Readers see a version only
-once it has a commit marker, so a writer may stop anywhere without harm. Nothing in an output
-folder is ever overwritten or removed; ``obsolete`` tells a retention policy what may go.
-One writer at a time is assumed.
+An output folder holds versions such as ``v00000003-full-<random>``. Readers see a version only
+once it has a commit marker, so a writer may stop anywhere without harm. One writer at a time is
+assumed.
+
+Nothing is ever overwritten, and an application removes only the versions and drafts that it made
+itself. What earlier applications left is listed by ``obsolete``, for the site's own clean-up.
 """
 
 from __future__ import annotations
 
+import logging
 import re
-import uuid
+import threading
 from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from depotlens.runtime.files import Folder
-from depotlens.runtime.scratch import scratch_folder
+from depotlens.runtime.scratch import ScratchFolder, scratch_folder
+
+log = logging.getLogger(__name__)
 
 COMMIT_MARKER = "_COMMITTED"
-VERSION_NAME = re.compile(r"v(?P<number>[0-9]{8})-(?P<kind>full|delta)-[0-9a-f]{8}")
+VERSION_NAME = re.compile(r"v(?P<number>[0-9]{8})-(?P<kind>full|delta)-[0-9a-f]{8,}")
 
 
 class Version(NamedTuple):
@@ -37,8 +42,8 @@ class Draft:
     nothing in the output. On object stores it is written in place and stays unmarked.
     """
 
-    def __init__(self, spark: SparkSession, target: str):
-        self.target = Folder(spark, target)
+    def __init__(self, spark: SparkSession, target: ScratchFolder):
+        self.target = target
         staging = scratch_folder(spark, "draft")
         self._folder = staging if staging.moves_cheaply_to(self.target) else self.target
         self.path = self._folder.path
@@ -48,6 +53,16 @@ class Draft:
             self._folder.move_to(self.target)
         self.target.touch(COMMIT_MARKER)
 
+    def discard(self) -> None:
+        """Remove what was written, committed or not."""
+        self._folder.remove()
+        self.target.remove()
+
+
+# By output folder, what this application has begun to write there.
+_own_drafts: dict[str, list[Draft]] = {}
+_own_drafts_lock = threading.Lock()
+
 
 class VersionLog:
     """The versions in one output folder."""
@@ -66,12 +81,15 @@ class VersionLog:
     def next_number(self) -> int:
         return next((version.number + 1 for version in self._newest_first()), 0)
 
-    def live(self) -> list[Version]:
-        """The last full version and the deltas after it, oldest first."""
+    def live(self, keep: int = 1) -> list[Version]:
+        """The last ``keep`` full versions and the deltas after them, oldest first."""
+        if keep < 1:
+            raise ValueError("at least the current version must be kept")
         versions = []
         for version in self._newest_first():
             versions.append(version)
-            if version.full:
+            keep -= version.full
+            if not keep:
                 break
         return versions[::-1]
 
@@ -80,13 +98,29 @@ class VersionLog:
             return version
         raise FileNotFoundError(f"nothing has been committed to {self.root.path}")
 
-    def obsolete(self) -> list[str]:
+    def obsolete(self, keep: int = 1) -> list[str]:
         """Paths of replaced or abandoned versions. Ask only while no writer is at work."""
-        in_use = {version.path for version in self.live()}
+        in_use = {version.path for version in self.live(keep)}
         names = filter(VERSION_NAME.fullmatch, self.root.entries())
         return sorted({f"{self.root.path}/{name}" for name in names} - in_use)
 
+    def expire(self, keep: int = 1) -> None:
+        """Free this application's abandoned drafts, and its versions before the last ``keep``."""
+        in_use = {version.path for version in self.live(keep)}
+        with _own_drafts_lock:
+            drafts = _own_drafts.get(self.root.path, [])
+            _own_drafts[self.root.path] = [own for own in drafts if own.target.path in in_use]
+        for draft in drafts:
+            if draft.target.path not in in_use:
+                draft.discard()
+        if foreign := self.obsolete(keep):
+            log.warning("earlier applications left obsolete versions: %s", ", ".join(foreign))
+
     def begin(self, number: int | None = None, full: bool = True) -> Draft:
         number = self.next_number() if number is None else number
-        name = f"v{number:08d}-{'full' if full else 'delta'}-{uuid.uuid4().hex[:8]}"
-        return Draft(self.spark, f"{self.root.path}/{name}")
+        label = f"v{number:08d}-{'full' if full else 'delta'}"
+        draft = Draft(self.spark, ScratchFolder(self.spark, self.root.path, label))
+        if full:
+            with _own_drafts_lock:
+                _own_drafts.setdefault(self.root.path, []).append(draft)
+        return draft

@@ -39,14 +39,18 @@ class PackageIndex(NamedTuple):
 
 
 def read_listing(spark: SparkSession, path: str, listing: str) -> DataFrame:
-    """One downloaded text file, possibly compressed, as rows of ``download_lines``.
+    """A download, possibly compressed, as rows of ``download_lines``.
 
-    A split of n bytes has at most n + 1 lines, so twice its offset plus a line's place in the
-    task rises with the position in the file, and no task has to see the whole file.
+    It is one text file, or a folder of parts that follow each other by name. A split of n bytes
+    has at most n + 1 lines, so twice its offset plus a line's place in the task rises with the
+    position in the file, and no task has to see the whole file.
     """
-    place_in_task = f"monotonically_increasing_id() % {1 << 33}"
-    return spark.read.text(path).select(
-        F.expr(f"2 * _metadata.file_block_start + {place_in_task}").alias("line_id"),
+    lines = spark.read.text(path)
+    names = F.lit(sorted(name.rpartition("/")[2] for name in lines.inputFiles()))
+    part = F.array_position(names.cast("array<string>"), F.col("_metadata.file_name"))
+    in_file = F.expr(f"2 * _metadata.file_block_start + monotonically_increasing_id() % {1 << 33}")
+    return lines.select(
+        (F.shiftleft(F.greatest(part - 1, F.lit(0)), 44) + in_file).alias("line_id"),
         F.lit(listing).alias("listing"),
         F.col("value").alias("line"),
     )

@@ -24,6 +24,11 @@ def _field(position: int) -> Column:
     return F.nullif(unquoted, F.lit(""))
 
 
+def is_malformed(line: str) -> Column:
+    """Whether a line is none of a sound row, the header and an empty line."""
+    return ~(F.col(line).isin("", HEADER) | F.col(line).rlike(SOUND_LINE))
+
+
 def parse_ratings(lines: DataFrame, strict: bool = False) -> DataFrame:
     """One typed row per ratings line of ``download_lines``, with a ``malformed`` flag.
 
@@ -35,7 +40,7 @@ def parse_ratings(lines: DataFrame, strict: bool = False) -> DataFrame:
     ]
     line = F.col("line")
     ratings = lines.where((F.col("listing") == "ratings") & ~line.isin("", HEADER)).select(
-        "line_id", *fields, (~line.rlike(SOUND_LINE)).alias("malformed")
+        "line_id", *fields, is_malformed("line").alias("malformed")
     )
     if strict:
         count, first = ratings.where("malformed").agg(F.count("*"), F.min("line_id")).first()
