@@ -36,7 +36,7 @@ COUNT_ABOVE_CANDIDATES = 50_000_000
 BROADCAST_RIM_PAIRS = 250_000
 # A closure is dense once it is about to outgrow both of these.
 SPARSE_PAIRS_PER_EDGE = 100
-SPARSE_PAIRS = 5_000_000
+SPARSE_PAIRS = 1_000_000
 
 
 class PathRules(NamedTuple):
@@ -95,10 +95,18 @@ class Closure:
         first = self._layers[0].rows.drop("rim", "layer")
         return first.withColumnsRenamed({"root": "src", "node": "dst"})
 
+    @property
+    def sparse_limit(self) -> int:
+        """The most pairs that are worth storing at once for a graph of this size."""
+        return max(SPARSE_PAIRS, SPARSE_PAIRS_PER_EDGE * self._layers[0]["pairs"])
+
     def grow_while_sparse(self) -> bool:
         """Add layers until none is missing (True) or the closure turns out dense (False)."""
-        limit = max(SPARSE_PAIRS, SPARSE_PAIRS_PER_EDGE * self._layers[0]["pairs"])
-        return self._grow(limit, MAX_PASSES)
+        return self._grow(self.sparse_limit, MAX_PASSES)
+
+    def discard(self) -> None:
+        for layer in self._layers:
+            layer.discard()
 
     def pairs(self, max_passes: int = MAX_PASSES) -> DataFrame:
         """Complete the closure, whatever its size, and return its stored rows."""
@@ -117,7 +125,9 @@ class Closure:
                 return False
             budget = min(room, CANDIDATES_PER_PAIR * self.pair_count)
             stride = max(1, sum(count <= budget for count in candidates))
-            twice = candidates[-1] ** 2 / self.pair_count <= budget and not self._has_wide_root()
+            # A second stride leaves no distances out only if the first spans all layers.
+            twice = stride == len(self._layers) and not self._has_wide_root()
+            twice = twice and candidates[-1] ** 2 / self.pair_count <= budget
             self._add(self._next_layer(rim, known, stride, twice))
         return True
 
@@ -179,15 +189,19 @@ def reachability(edges: DataFrame) -> Closure:
     return Closure(first, VARIANTS)
 
 
-def shortest_distances(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
-    """(root, node, distance) for each pair of different vertices that a path connects."""
+def shortest_distances(edges: DataFrame) -> Closure:
+    """Start the closure of (src, dst) edges; its rows are (root, node, distance)."""
     first = edges.selectExpr("src AS root", "dst AS node", "1L AS distance", "1 AS rim")
-    return Closure(first, DISTANCES).pairs(max_passes)
+    return Closure(first, DISTANCES)
+
+
+def with_own_rows(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Add a row of distance 0 from each vertex ``id`` to itself."""
+    return pairs.unionByName(vertices.selectExpr("id AS root", "id AS node", "0L AS distance"))
 
 
 def transitive_closure(
     vertices: DataFrame, edges: DataFrame, max_passes: int = MAX_PASSES
 ) -> DataFrame:
-    """``shortest_distances``, and a row of distance 0 from each vertex ``id`` to itself."""
-    itself = vertices.selectExpr("id AS root", "id AS node", "0L AS distance")
-    return shortest_distances(edges, max_passes).unionByName(itself)
+    """(root, node, distance) for each vertex and all that it reaches, itself included."""
+    return with_own_rows(shortest_distances(edges).pairs(max_passes), vertices)

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph import UnfinishedError
-from depotlens.operators.graph.closure import WIDE_ROOT_PAIRS, transitive_closure
+from depotlens.operators.graph.closure import (
+    WIDE_ROOT_PAIRS,
+    Closure,
+    shortest_distances,
+    with_own_rows,
+)
 from depotlens.operators.graph.propagation import propagate, reverse_edges
+from depotlens.operators.graph.reach import Reach
 from depotlens.operators.skew import hottest_key_rows, join_size, splittable
-from depotlens.runtime.scratch import Stored, materialize, store
+from depotlens.runtime.scratch import Stored, materialize, read_together, scratch_scope, store
 
 # Doubling gives way to hop-by-hop propagation once it holds this many open paths per edge.
 OPEN_PATHS_PER_EDGE = 8
+# Fewer pairs than this are not worth a search of their own.
+MIN_BUCKET_PAIRS = 2_000_000
+_FIRST_STEP = ("src AS origin", "dst AS id", "named_struct('low', dst, 'high', dst) AS value")
+_STEP_SPAN = "named_struct('low', min(value.low), 'high', max(value.high))"
 
 
 def _doubling_is_affordable(paths: Stored, budget: int) -> bool:
@@ -49,13 +61,49 @@ def longest_path_lengths(edges: DataFrame) -> DataFrame:
     return paths.rows.select("id", "length")
 
 
+def _by_root_buckets(closure: Closure, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Search a dense graph from one hash bucket of roots at a time, given those roots' edges.
+
+    Each search is reduced and freed before the next, so its pairs never exceed a sparse closure's
+    by much, however many the whole closure would have.
+    """
+    edges = closure.edges()
+    with scratch_scope():
+        pairs = Reach.of(edges).descendants().selectExpr("sum(counts[0])").first()[0]
+    buckets, results = pairs // max(closure.sparse_limit, MIN_BUCKET_PAIRS) + 1, []
+    for bucket in range(buckets):
+        with scratch_scope() as scope:
+            results.append(store(search(edges.where(f"pmod(xxhash64(src), {buckets}) = {bucket}"))))
+            scope.keep(results[-1])
+    return read_together(results)
+
+
+def _search_deepest_chains(vertices: DataFrame, closure: Closure) -> DataFrame:
+    named = materialize(closure.edges().join(vertices.selectExpr("id AS dst", "distribution"), "dst"))
+    longer = "struct(value.depth + 1 AS depth, array_append(value.path, distribution) AS path)"
+    remotest = "min_by(value, struct(-value.depth, element_at(value.path, -1), id)) AS chain"
+
+    def search(first_edges: DataFrame) -> DataFrame:
+        roots = vertices.join(first_edges.selectExpr("src AS id"), "id", "left_semi")
+        start = "struct(0L AS depth, array(distribution) AS path) AS value"
+        found = propagate(roots.selectExpr("id", "id AS root", start), named, "min(value)", longer)
+        return found.groupBy("root").agg(F.expr(remotest)).select("chain.*")
+
+    return _by_root_buckets(closure, search).selectExpr(
+        "path[0] AS distribution", "element_at(path, -1) AS target", "depth", "path"
+    )
+
+
 def deepest_chains(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(distribution, target, depth, path) to the most remote vertex that each one reaches.
 
     Ties go to the least name, both for the target and at each step of the path. Names are
     attached only to vertices that lie on a shortest path to some chosen target.
     """
-    pairs = transitive_closure(vertices, edges)
+    closure = shortest_distances(edges)
+    if not closure.grow_while_sparse():
+        return _search_deepest_chains(vertices, closure)
+    pairs = with_own_rows(closure.pairs(), vertices)
     remotest = materialize(
         pairs.where("distance > 0")
         .join(vertices.selectExpr("id AS node", "distribution AS name"), "node")
@@ -106,44 +154,62 @@ def _follow_to_goal(hops: DataFrame) -> DataFrame:
     return chains.rows
 
 
-def edge_costs(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per edge, what ``dst`` ``brings`` and how much of it ``src`` has ``saved`` without the edge.
+def _search_edge_costs(closure: Closure) -> tuple[DataFrame, DataFrame]:
+    """(src, dst, saved) and (dst, brings), by searches that may not pass their origin again."""
 
-    Dropping an edge loses the vertices that ``src`` reaches through that first step alone, so it
-    is enough to track the least and greatest first step to each. Outside the cycle group of
-    ``src`` the closure tells where a step leads. Inside it, a search that may not pass through
-    ``src`` again does.
-    """
-    pairs = transitive_closure(vertices, edges)
+    def search(first_edges: DataFrame) -> DataFrame:
+        seeds = first_edges.selectExpr(*_FIRST_STEP)
+        found = propagate(seeds, closure.edges(), _STEP_SPAN, "IF(dst = origin, NULL, value)")
+        only_step = F.expr("IF(value.low = value.high, value.low, NULL) AS dst")
+        return found.groupBy(F.expr("origin AS src"), only_step).agg(F.expr("count(*) AS saved"))
+
+    saved = _by_root_buckets(closure, search)
+    return saved, saved.groupBy(F.expr("src AS dst")).agg(F.expr("sum(saved) + 1 AS brings"))
+
+
+def _read_edge_costs(pairs: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same from the closure, which tells where a step leads once it leaves its cycle group."""
     returns = pairs.selectExpr("root AS dst", "node AS src", "true AS cyclic")
     marked = materialize(
         edges.select("src", "dst").join(returns, ["src", "dst"], "left").fillna(False)
     )
     cyclic, leaving = marked.where("cyclic").drop("cyclic"), marked.where("NOT cyclic")
 
-    first_step = ("src AS origin", "dst AS id", "named_struct('low', dst, 'high', dst) AS value")
-    span = "named_struct('low', min(value.low), 'high', max(value.high))"
     inside = propagate(
-        cyclic.selectExpr(*first_step), cyclic, span, "IF(dst = origin, NULL, value)"
+        cyclic.selectExpr(*_FIRST_STEP), cyclic, _STEP_SPAN, "IF(dst = origin, NULL, value)"
     )
     outside = (
         inside.join(leaving.withColumnRenamed("src", "id"), "id")
         .select("origin", "dst", "value")
-        .union(leaving.selectExpr(*first_step))
+        .union(leaving.selectExpr(*_FIRST_STEP))
         .join(pairs.selectExpr("root AS dst", "node AS id"), "dst")
         .select("origin", "id", "value")
     )
     saved = (
         inside.union(outside)
         .groupBy("origin", "id")
-        .agg(F.expr(f"{span} AS value"))
+        .agg(F.expr(f"{_STEP_SPAN} AS value"))
         .where("value.low = value.high")
         .groupBy(F.expr("origin AS src"), F.expr("value.low AS dst"))
         .agg(F.expr("count(*) AS saved"))
     )
-    brings = pairs.groupBy(F.expr("root AS dst")).agg(F.expr("count(*) AS brings"))
+    return saved, pairs.groupBy(F.expr("root AS dst")).agg(F.expr("count(*) AS brings"))
+
+
+def edge_costs(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per edge, what ``dst`` ``brings`` and how much of it ``src`` has ``saved`` without the edge.
+
+    Dropping an edge loses the vertices that ``src`` reaches through that first step alone, so it
+    is enough to track the least and greatest first step to each.
+    """
+    closure = shortest_distances(edges)
+    edges = closure.edges().select("src", "dst")
+    if closure.grow_while_sparse():
+        saved, brings = _read_edge_costs(with_own_rows(closure.pairs(), vertices), edges)
+    else:
+        saved, brings = _search_edge_costs(closure)
     return (
-        marked.join(saved, ["src", "dst"], "left")
-        .join(splittable(brings, "dst"), "dst")
-        .selectExpr("src", "dst", "brings", "coalesce(saved, 0) AS saved")
+        edges.join(saved, ["src", "dst"], "left")
+        .join(splittable(brings, "dst"), "dst", "left")
+        .selectExpr("src", "dst", "coalesce(brings, 1) AS brings", "coalesce(saved, 0) AS saved")
     )

@@ -8,36 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph.propagation import propagate, reverse_edges
-from depotlens.operators.ranking import with_own_bits
+from depotlens.operators.ranking import MASK_BITS, with_own_bits
 from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import materialize
 
 
-def busiest_pivots(edges: DataFrame) -> DataFrame:
-    """(id, value) for the vertices in the middle of most two-step paths, each with its own bit."""
+def busiest_pivots(edges: DataFrame, least_share: float = 0) -> DataFrame:
+    """(id, value) for the vertices in the middle of most two-step paths, each with its own bit.
+
+    Those with less than ``least_share`` of the busiest one's paths are left out.
+    """
     ends = edges.selectExpr("posexplode(array(src, dst)) AS (inbound, id)")
     traffic = ends.groupBy("id").agg(F.expr("double(sum(inbound)) * sum(1 - inbound) AS paths"))
-    return materialize(with_own_bits(traffic, "paths"))
+    top = traffic.orderBy(F.desc("paths"), F.xxhash64("id")).limit(MASK_BITS)
+    busy = top.selectExpr("*", "max(paths) OVER () AS most").where(f"paths >= {least_share} * most")
+    return materialize(with_own_bits(busy, "paths"))
 
 
-def sides_of(pivots: DataFrame, edges: DataFrame) -> DataFrame:
+def sides_of(pivots: DataFrame, edges: DataFrame, across: str = "value") -> DataFrame:
     """(id, above, below): the bits of the pivots that a vertex reaches, and is reached from.
 
-    A bit crosses only the edges whose mask ``graphs`` has it.
+    Further columns of ``pivots``, and ``across``, work as in ``propagate``.
     """
-    search = partial(propagate, pivots, combine="bit_or(value)", across="nullif(value & graphs, 0)")
+    search = partial(propagate, pivots, combine="bit_or(value)", across=across)
     above, below = side_by_side(
         edges.sparkSession,
-        lambda: search(reverse_edges(edges)).toDF("id", "above"),
-        lambda: search(edges).toDF("id", "below"),
+        lambda: search(reverse_edges(edges)).withColumnRenamed("value", "above"),
+        lambda: search(edges).withColumnRenamed("value", "below"),
     )
-    return materialize(above.join(below, "id", "full").fillna(0))
-
-
-def side_sizes(sides: DataFrame, bits: int) -> dict[str, list[int]]:
-    """For ``above`` and ``below``, how many vertices have each of the lowest ``bits`` bits."""
-
-    def counts(side: str) -> str:
-        return f"array({', '.join(f'sum(getbit({side}, {bit}))' for bit in range(bits))}) AS {side}"
-
-    return sides.selectExpr(counts("above"), counts("below")).first().asDict()
+    return materialize(above.join(below, pivots.drop("value").columns, "full").fillna(0))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from depotlens.operators.graph import UnfinishedError
 from depotlens.operators.skew import splittable
-from depotlens.runtime.scratch import store
+from depotlens.runtime.scratch import materialize, store
 
 MAX_PASSES = 10_000
 HOPS_PER_PASS = 4
+_ONE_FURTHER = "struct(value.distance + 1 AS distance, value.name, value.target)"
 
 
 def reverse_edges(edges: DataFrame) -> DataFrame:
@@ -71,14 +72,44 @@ def propagate(
     raise UnfinishedError(f"values are still spreading after {max_passes} passes")
 
 
-def distances_to(targets: DataFrame, edges: DataFrame) -> DataFrame:
-    """(id, target, distance) for each vertex and each of the ``targets`` ids that it reaches.
+def nearest_target(targets: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, distance, name, target): the nearest of the (id, name) ``targets`` from each vertex.
 
-    The search runs backwards from the targets, so its cost follows the size of the answer.
+    Ties go to the least name, and a target is its own nearest. Further columns of ``targets``
+    are kinds, and each vertex gets a row for each kind that it reaches.
     """
-    seeds = targets.select("id").distinct().selectExpr("id", "id AS target", "0L AS value")
-    found = propagate(seeds, reverse_edges(edges.select("src", "dst")), "min(value)", "value + 1")
-    return found.withColumnRenamed("value", "distance")
+    kinds = targets.drop("id", "name").columns
+    seeds = targets.groupBy("id", *kinds).agg(
+        F.expr("min(struct(0L AS distance, name, id AS target)) AS value")
+    )
+    found = propagate(seeds, reverse_edges(edges.select("src", "dst")), "min(value)", _ONE_FURTHER)
+    return found.select("id", *kinds, "value.*")
+
+
+def nearest_other_target(targets: DataFrame, edges: DataFrame) -> DataFrame:
+    """Like ``nearest_target``, but no target counts for itself, even if a cycle leads back to it.
+
+    So each target needs its runner-up. Runners-up enter over the edges whose ends have different
+    nearest targets, and spread over the others. ``edges`` is read twice, so it should be stored.
+    """
+    kinds = targets.drop("id", "name").columns
+    first = nearest_target(targets, edges)
+    placed = first.withColumn("place", F.struct("id", *kinds))
+    steps = materialize(
+        placed.join(edges.selectExpr("src", "dst AS id"), "id")
+        .select(
+            F.col("place").alias("src"),
+            F.struct(F.col("src").alias("id"), *kinds).alias("dst"),
+            F.expr("struct(distance + 1 AS distance, name, target) AS offer"),
+        )
+        .join(placed.selectExpr("place AS dst", "target"), "dst")
+    )
+    entering = steps.where("offer.target <> target").groupBy(F.expr("dst AS id"))
+    inside = steps.where("offer.target = target").select("src", "dst")
+    seeds = entering.agg(F.expr("min(offer) AS value"))
+    second = propagate(seeds, inside, "min(value)", _ONE_FURTHER)
+    own = second.join(placed.where("distance = 0").selectExpr("place AS id"), "id")
+    return first.where("distance > 0").union(own.select("id.*", "value.*"))
 
 
 def estimate_reach(edges: DataFrame, log2_sketch_size: int = 10) -> DataFrame:

@@ -2,65 +2,111 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph.closure import Closure, reachability
-from depotlens.operators.graph.pivots import busiest_pivots, side_sizes, sides_of
+from depotlens.operators.graph.pivots import busiest_pivots, sides_of
 from depotlens.operators.ranking import MASK_BITS
+from depotlens.operators.skew import join_size, splittable
+from depotlens.runtime.scratch import materialize, scratch_scope
 
+# Landmarks that are chosen together carry at least this share of the busiest one's paths.
+LEAST_LANDMARK_SHARE = 1 / 16
+# The variants in which a landmark lies between a vertex with `above` and one with `below`.
+_THROUGH = """aggregate(
+    array_intersect(nvl(above, array()), nvl(below, array())), 0L,
+    (mask, landmark) -> mask | shiftleft(1L, landmark % 64))"""
 
-class Landmark:
-    """A central vertex: in each variant, all that lies above it reaches all that lies below."""
 
-    def __init__(self, vertex: DataFrame, edges: DataFrame):
-        self.id = vertex.first().id
-        self.sides = sides_of(vertex.selectExpr("id", "-1L AS value"), edges)
+class Landmarks:
+    """Central vertices: all that lies above one of them reaches all that lies below it.
+
+    ``sides`` lists for each vertex ``id`` the landmarks that it lies ``above`` and ``below``. A
+    landmark has one number per variant of the graph, whose remainder by 64 is that variant.
+    """
+
+    def __init__(self, sides: DataFrame, levels: int):
+        self.sides, self.levels = sides, levels
 
     @classmethod
-    def find(cls, closure: Closure) -> Landmark | None:
-        """The pivot that most pairs have a path through, unless the closure has more already."""
-        edges = closure.edges()
-        pivots = busiest_pivots(edges)
-        in_any_variant = edges.withColumn("graphs", F.expr("-1L"))
-        sizes = side_sizes(sides_of(pivots, in_any_variant), MASK_BITS)
-        covered = [above * below for above, below in zip(sizes["above"], sizes["below"])]
-        if max(covered) < closure.pair_count:
-            return None
-        return cls(pivots.where(F.col("value") == 1 << covered.index(max(covered))), edges)
+    def extend(cls, known: Landmarks | None, closure: Closure, variants: int) -> Landmarks | None:
+        """Add the closure's busiest vertices, unless they stand for fewer pairs than it has."""
+        level, edges = known.levels if known else 0, closure.edges()
+
+        def listed(side: str) -> str:
+            bits = f"filter(sequence(0, {MASK_BITS - 1}), bit -> getbit({side} & useful, bit) = 1)"
+            return f"transform({bits}, bit -> (bit + {level * MASK_BITS}) * 64 + variant) AS {side}"
+
+        with scratch_scope() as scope:
+            each_variant = f"explode(sequence(0, {variants - 1})) AS variant"
+            pivots = busiest_pivots(edges, LEAST_LANDMARK_SHARE).selectExpr("*", each_variant)
+            masks = sides_of(pivots, edges, "IF(getbit(graphs, variant) = 1, value, NULL)")
+            # One pivot stands for all others in its cycle group.
+            first = masks.join(pivots, ["id", "variant"]).where("(above & below & (value - 1)) = 0")
+            useful = first.groupBy("variant").agg(F.expr("bit_or(value) AS useful"))
+            sides = masks.join(F.broadcast(useful), "variant")
+            sides = sides.selectExpr("id", listed("above"), listed("below"))
+            ends = (sides.selectExpr(f"explode({side}) AS landmark") for side in ("above", "below"))
+            if join_size(*ends, "landmark").first().rows < closure.pair_count:
+                return None
+            merged = (
+                F.expr(f"sort_array(flatten(collect_list({side}))) AS {side}")
+                for side in ("above", "below")
+            )
+            sides = (sides.union(known.sides) if known else sides).groupBy("id").agg(*merged)
+            return cls(scope.keep(materialize(sides)), level + 1)
 
     def avoiding(self, pairs: DataFrame, start: str = "root", end: str = "node") -> DataFrame:
-        """Clear from ``graphs`` the variants in which a pair has a path through the landmark."""
+        """Clear from ``graphs`` the variants in which a pair has a path through a landmark."""
         return (
             pairs.join(self.sides.selectExpr(f"id AS {start}", "above"), start, "left")
             .join(self.sides.selectExpr(f"id AS {end}", "below"), end, "left")
-            .selectExpr(start, end, "graphs & ~coalesce(above & below, 0) AS graphs")
+            .selectExpr(start, end, f"graphs & ~{_THROUGH} AS graphs")
             .where("graphs <> 0")
         )
 
+    @cached_property
+    def classes(self) -> DataFrame:
+        """(above, below, graphs) for the distinct lists that have a landmark in common.
+
+        Each pair of vertices with a path through any landmark belongs to exactly one such row.
+        """
+        above, below = (
+            self.sides.select(side).distinct().withColumn("landmark", F.explode(side))
+            for side in ("above", "below")
+        )
+        linked = above.join(below, "landmark").groupBy("above", "below")
+        return materialize(linked.agg(F.expr("bit_or(shiftleft(1L, landmark % 64)) AS graphs")))
+
 
 class Reach:
     """Reachability over (src, dst, graphs) edges, for ``variants`` variants from one closure.
 
-    A large cycle group, or a hub with many dependencies, makes a closure quadratic. If it grows
-    like that, only the pairs without a path through a ``landmark`` are spelled out, and what
-    lies below the landmark is summed up once for all that lies above it.
+    Large cycle groups, and hubs with many dependencies, make a closure quadratic. While it grows
+    like that, the busiest vertices become ``landmarks``, and only the pairs without a path through
+    any of them are spelled out. The others are summed up once for each class of vertices that lie
+    alike towards all landmarks.
     """
 
     def __init__(self, edges: DataFrame, variants: int):
         if not 1 <= variants <= MASK_BITS:
             raise ValueError(f"one closure holds 1 to {MASK_BITS} variants, not {variants}")
         self._variants = variants
+        self.landmarks = None
         closure = reachability(edges)
-        self.landmark = None if closure.grow_while_sparse() else Landmark.find(closure)
-        if self.landmark:
-            # If a pair has no path through the landmark, neither has any edge between the two.
-            remaining = reachability(self.landmark.avoiding(closure.edges(), "src", "dst"))
-            self._pairs = self.landmark.avoiding(remaining.pairs())
-        else:
-            self._pairs = closure.pairs()
+        while not closure.grow_while_sparse():
+            if not (extended := Landmarks.extend(self.landmarks, closure, variants)):
+                break
+            # If a pair has no path through a landmark, neither has any edge between the two.
+            remaining = reachability(extended.avoiding(closure.edges(), "src", "dst"))
+            closure.discard()
+            self.landmarks, closure = extended, remaining
+        pairs = closure.pairs()
+        self._pairs = self.landmarks.avoiding(pairs) if self.landmarks else pairs
 
     @classmethod
     def of(cls, edges: DataFrame) -> Reach:
@@ -75,41 +121,35 @@ class Reach:
         """Like ``descendants``, for the other vertices that reach each one."""
         return self._count("node", "below", "above")
 
-    def totals(self, facts: DataFrame, aggregates: list[Column], variant: int = 0) -> DataFrame:
-        """Aggregate the ``facts`` rows, one per vertex ``id``, over each vertex and all it reaches.
+    def totals(
+        self, facts: DataFrame, aggregates: list[Column], variant: int = 0, by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Aggregate ``facts``, at most one row per ``id``, over each vertex and all it reaches.
 
-        ``aggregates`` has one entry for each other column, under that column's name, and must
-        be applicable to its own results, as sums, products and minima are.
+        There is a row per vertex and value of the columns ``by`` that it reaches. ``aggregates``
+        has one entry for each other column, under that column's name, and must be applicable to
+        its own results, as sums, products and minima are.
         """
-        bit = 1 << variant
-        own = facts.selectExpr("id AS root", "id AS node", f"{bit}L AS graphs")
-        if self.landmark:
-            # No other pair ends at the landmark, so it can stand for everything below it.
-            centre, sides = F.lit(self.landmark.id).cast("long"), self.landmark.sides
-            below = facts.join(sides.where(f"(below & {bit}L) <> 0"), "id", "left_semi")
-            facts = facts.where(F.col("id") != centre)
-            facts = facts.unionByName(below.agg(centre.alias("id"), *aggregates))
-            own = self.landmark.avoiding(own).union(sides.select("id", centre, "above"))
-        return (
-            self._pairs.union(own)
-            .where(f"(graphs & {bit}L) <> 0")
-            .join(facts.withColumnRenamed("id", "node"), "node")
-            .groupBy(F.expr("root AS id"))
-            .agg(*aggregates)
-        )
-
-    @cached_property
-    def _side_sizes(self) -> dict[str, list[int]]:
-        return side_sizes(self.landmark.sides, self._variants)
+        in_variant = f"getbit(graphs, {variant}) = 1"
+        own = facts.selectExpr("id AS root", "id AS node", "-1L AS graphs")
+        pairs = self._pairs.union(self.landmarks.avoiding(own) if self.landmarks else own)
+        reached = pairs.where(in_variant).join(facts.withColumnRenamed("id", "node"), "node")
+        reached = reached.withColumnRenamed("root", "id").select(facts.columns)
+        if self.landmarks:
+            sides, classes = self.landmarks.sides, self.landmarks.classes.where(in_variant)
+            lower = facts.join(sides, "id").groupBy("below", *by).agg(*aggregates)
+            upper = materialize(classes.join(lower, "below").groupBy("above", *by).agg(*aggregates))
+            reached = reached.union(sides.join(upper, "above").select(facts.columns))
+        return reached.groupBy("id", *by).agg(*aggregates)
 
     def _count(self, end: str, own_side: str, far_side: str) -> DataFrame:
-        rows = self._pairs.selectExpr(f"{end} AS id", "graphs")
-        terms = [f"getbit(graphs, {bit})" for bit in range(self._variants)]
-        if self.landmark:
-            rows = rows.unionByName(self.landmark.sides, allowMissingColumns=True).fillna(0)
-            terms = [
-                f"{term} + getbit({own_side}, {bit}) * ({size}L - getbit({far_side}, {bit}))"
-                for bit, (term, size) in enumerate(zip(terms, self._side_sizes[far_side]))
-            ]
-        sums = ", ".join(f"sum({term})" for term in terms)
+        rows = self._pairs.selectExpr(f"{end} AS id", "graphs", "1L AS count")
+        if self.landmarks:
+            sides = self.landmarks.sides
+            sizes = self.landmarks.classes.join(sides.groupBy(far_side).count(), far_side)
+            sizes = materialize(sizes.groupBy(own_side, "graphs").agg(F.sum("count").alias("count")))
+            rows = rows.union(sides.join(sizes, own_side).select(rows.columns))
+            # A vertex on a cycle through a landmark was counted among its own.
+            rows = rows.union(sides.selectExpr("id", _THROUGH, "-1L"))
+        sums = ", ".join(f"sum(getbit(graphs, {bit}) * count)" for bit in range(self._variants))
         return rows.groupBy("id").agg(F.expr(f"array({sums}) AS counts"))

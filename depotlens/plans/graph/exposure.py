@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.functions.dates import epoch_seconds
-from depotlens.operators.graph.closure import shortest_distances
-from depotlens.operators.graph.propagation import distances_to
+from depotlens.operators.graph.propagation import (
+    nearest_other_target,
+    nearest_target,
+    propagate,
+    reverse_edges,
+)
 from depotlens.operators.graph.reach import Reach
 from depotlens.plans.archive import Archive, Data
 from depotlens.runtime.parallel import side_by_side
@@ -65,43 +69,50 @@ def install_risk(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def _count_reached(targets: DataFrame, edges: DataFrame, *kinds: str) -> DataFrame:
+    """(id, count) of the distinct ``targets`` that each vertex reaches or is, per kind."""
+    facts = targets.selectExpr("id", *kinds, "1L AS count")
+    return Reach.of(edges).totals(facts, [F.expr("sum(count) AS count")], by=kinds)
+
+
 def license_exposure(spark: SparkSession, data: Data) -> DataFrame:
     """The licences that each distribution takes on at run time, and the nearest source of each."""
     archive = Archive.open(spark, data)
-    licences = archive.licensed.selectExpr("id AS node", "distribution AS nearest", "license")
-    pairs, providers = side_by_side(
+    edges = materialize(archive.edges.where("runtime"))
+    licences = materialize(archive.licensed.selectExpr("id", "distribution AS name", "license"))
+    counts, nearest = side_by_side(
         spark,
-        lambda: shortest_distances(archive.edges.where("runtime")),
-        lambda: materialize(licences),
+        lambda: _count_reached(licences, edges, "license").toDF("root", "kind", "count"),
+        lambda: nearest_other_target(licences, edges),
     )
     return (
-        pairs.join(providers, "node")
-        .groupBy("root", "license")
-        .agg(F.expr("count(*) AS dependencies"), F.expr("min(struct(distance, nearest)) AS first"))
-        .select("root", "license", "dependencies", "first.nearest", "first.distance")
-        .transform(archive.with_names, root="distribution")
+        nearest.join(counts, F.expr("id = root AND license <=> kind"))
+        .join(licences.toDF("id", "distribution", "own_license"), "id")
+        .withColumn("dependencies", F.expr("count - int(license <=> own_license)"))
+        .selectExpr("distribution", "license", "dependencies", "name AS nearest", "distance")
     )
 
 
 def author_reach(spark: SparkSession, data: Data) -> DataFrame:
-    """How much of other people's work depends on each author: the reach of a lost account."""
+    """How much of other people's work depends on each author: the reach of a lost account.
+
+    Each author gets two vertices in the reversed graph, one that leads to their distributions and
+    one that those lead to. Distinct dependents and authors are then plain counts of vertices.
+    """
     archive = Archive.open(spark, data)
-    vertices = archive.vertices
-    dependents = (
-        shortest_distances(archive.edges)
-        .join(vertices.selectExpr("id AS node", "author"), "node")
-        .select("author", "root")
-        .distinct()
-        .join(vertices.selectExpr("id AS root", "author AS dependent_author"), "root")
-        .where("author <> dependent_author")
-        .groupBy("author")
-        .agg(
-            F.expr("count(*) AS dependents"),
-            F.expr("count(DISTINCT dependent_author) AS dependent_authors"),
-        )
+    roles = (f"xxhash64('{role}', author) AS {role}" for role in ("owner", "dependent"))
+    owned = archive.vertices.selectExpr("id", "author", *roles)
+    ownership = owned.selectExpr("stack(2, owner, id, id, dependent)")
+    reach = Reach.of(reverse_edges(archive.edges).select("src", "dst").union(ownership))
+    facts = owned.selectExpr("stack(2, id, 1L, 0L, dependent, 0L, 1L) AS (id, works, users)")
+    reached = reach.totals(facts.distinct(), [F.sum(n).alias(n) for n in ("works", "users")])
+    authors = owned.groupBy("author", F.expr("owner AS id")).count()
+    return authors.join(reached, "id").selectExpr(
+        "author",
+        "count AS distributions",
+        "works - count AS dependents",
+        "users - 1 AS dependent_authors",
     )
-    owned = vertices.groupBy("author").agg(F.expr("count(*) AS distributions"))
-    return owned.join(dependents, "author", "left").fillna(0)
 
 
 def retest_set(
@@ -110,14 +121,14 @@ def retest_set(
     """Distributions to test again, because they or something they pull in had a recent upload."""
     archive = Archive.open(spark, data)
     recent = archive["src_uploads"].where(F.col("released") >= epoch_seconds(since))
-    names = recent.selectExpr("dist AS distribution").distinct()
-    changed = archive.vertices.join(names, "distribution", "left_semi")
+    named, edges = archive.vertices.selectExpr("id", "distribution AS name"), archive.stored_edges
+    changed = materialize(named.join(recent.selectExpr("dist AS name").distinct(), "name"))
+    counts, nearest = side_by_side(
+        spark, lambda: _count_reached(changed, edges), lambda: nearest_target(changed, edges)
+    )
     return (
-        distances_to(changed, archive.edges)
-        .transform(archive.with_names, target="nearest")
-        .groupBy("id")
-        .agg(F.expr("count(*) AS changed_count"), F.expr("min(struct(distance, nearest)) AS first"))
-        .select("id", "changed_count", "first.nearest", "first.distance")
+        counts.join(nearest, "id")
+        .selectExpr("id", "count AS changed_count", "name AS nearest", "distance")
         .transform(archive.with_names, id="distribution")
     )
 
@@ -126,14 +137,45 @@ def broken_installs(spark: SparkSession, data: Data) -> DataFrame:
     """Distributions that cannot be installed, because a module is missing somewhere below them."""
     archive = Archive.open(spark, data)
     archive.store_requirements()
-    gaps = materialize(archive.unmet_requirements.select("id", "module").distinct())
+    edges = archive.stored_edges.select("src", "dst")
+    gaps = materialize(archive.unmet_requirements.selectExpr("id", "module AS name").distinct())
+    # Each missing module becomes a vertex, so that it counts once however many need it.
+    wants = gaps.selectExpr("id AS src", "xxhash64('missing', name) AS id")
+    counts, nearest = side_by_side(
+        spark,
+        lambda: _count_reached(wants.select("id").distinct(), edges.union(wants)),
+        lambda: nearest_target(gaps, edges),
+    )
     return (
-        distances_to(gaps, archive.edges)
-        .join(gaps.toDF("target", "module"), "target")
-        .groupBy("id", "module")
-        .agg(F.expr("min(distance) AS distance"))
-        .groupBy("id")
-        .agg(F.expr("count(*) AS missing_count"), F.expr("min(struct(distance, module)) AS first"))
-        .selectExpr("id", "missing_count", "first.distance", "first.module AS first_missing")
+        counts.join(nearest, "id")
+        .selectExpr("id", "count AS missing_count", "distance", "name AS first_missing")
         .transform(archive.with_names, id="distribution")
     )
+
+
+def minimum_language_version(spark: SparkSession, data: Data) -> DataFrame:
+    """The oldest language version that has all built-in modules which an install needs.
+
+    A built-in module ships with the language and with no distribution. ``own_minimum`` is what a
+    distribution's own requirements ask for, and ``minimum`` what all that it pulls in does.
+    ``forced_by`` is the nearest distribution that asks for that much, and ``module`` the reason.
+    """
+    archive = Archive.open(spark, data)
+    archive.store_requirements()
+    built_in = archive["core_modules"].join(archive.modules, "module", "left_anti")
+    demand = "min(struct(-core AS oldness, 0L AS distance, distribution, module)) AS value"
+    own = archive.requirements.drop("core").join(built_in, "module")
+    own = materialize(own.groupBy("id").agg(F.expr(demand)))
+    further = "value.oldness, value.distance + 1 AS distance, value.distribution, value.module"
+    upwards = reverse_edges(archive.edges.select("src", "dst"))
+    return (
+        archive.vertices.join(own.selectExpr("id", "-value.oldness AS own_minimum"), "id", "left")
+        .join(propagate(own, upwards, "min(value)", f"struct({further})"), "id", "left")
+        .selectExpr(
+            "distribution",
+            "own_minimum",
+            "-value.oldness AS minimum",
+            "value.distribution AS forced_by",
+            "value.module",
+        )
+    )

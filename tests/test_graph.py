@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from depotlens.operators.graph import UnfinishedError, closure, components, cycles, paths
 from depotlens.operators.graph.pagerank import pagerank
-from depotlens.operators.graph.propagation import distances_to, estimate_reach
+from depotlens.operators.graph.propagation import estimate_reach, nearest_other_target
 from depotlens.operators.graph.reach import Reach
 from tests.support import assert_rows, frame, rows_of
 
@@ -59,10 +59,11 @@ def results(spark, background):
     acyclic = frame(spark, set(ACYCLIC), "src bigint, dst bigint")
     masks = [(*edge, 3 if edge in THINNED else 1) for edge in EDGES]
     variants = frame(spark, masks, "src bigint, dst bigint, graphs bigint")
+    targets = vertices.selectExpr("id", "distribution AS name", "nullif(id % 17, 0) AS kind")
 
     def counts():
         both = Reach(variants, 2)
-        assert both.landmark
+        assert both.landmarks
         facts = vertices.selectExpr("id", "id * id AS square", "distribution AS least")
         combined = [F.expr("sum(square) AS square"), F.expr("min(least) AS least")]
         totals = rows_of(both.totals(facts, combined, variant=1))
@@ -80,7 +81,7 @@ def results(spark, background):
         "communities": grouping,
         "ranks": lambda: rows_of(pagerank(vertices.select("id"), edges)),
         "closure": lambda: rows_of(closure.transitive_closure(vertices, edges)),
-        "targets": lambda: rows_of(distances_to(vertices.where("id IN (3, 70, 147)"), edges)),
+        "targets": lambda: rows_of(nearest_other_target(targets, edges)),
         "islands": lambda: rows_of(components.connected_components(edges)),
         "longest": lambda: rows_of(paths.longest_path_lengths(acyclic)),
         "unfinished": lambda: closure.transitive_closure(vertices, edges, max_passes=1),
@@ -93,6 +94,7 @@ def results(spark, background):
         patch.setattr(cycles, "TRIM_ABOVE_EDGES", 0)
         patch.setattr(closure, "CANDIDATES_PER_PAIR", 4)
         patch.setattr(paths, "OPEN_PATHS_PER_EDGE", 3)
+        patch.setattr(paths, "MIN_BUCKET_PAIRS", 6000)
         started = {key: background(call) for key, call in calls.items()}
         yield lambda key: started[key].result()
 
@@ -107,11 +109,15 @@ def test_an_unfinished_closure_is_never_returned(results):
         results("unfinished")
 
 
-def test_search_from_targets_agrees_with_the_closure(results):
-    assert_rows(results("targets"), [row for row in results("closure") if row[1] in (3, 70, 147)])
+def test_nearest_other_targets_agree_with_the_closure(results):
+    offers = defaultdict(list)
+    for root, node, distance in results("closure"):
+        if distance:
+            offers[root, node % 17 or None].append((distance, name(node), node))
+    assert_rows(results("targets"), [(*key, *min(found)) for key, found in offers.items()])
 
 
-def test_counts_of_both_variants_are_exact_around_a_landmark(results):
+def test_counts_of_both_variants_are_exact_around_landmarks(results):
     descendants, ancestors, _ = results("counts")
     for variant, edges in enumerate([EDGES, THINNED]):
         reached = {root: search(edges, root) for root in VERTICES}
@@ -121,7 +127,7 @@ def test_counts_of_both_variants_are_exact_around_a_landmark(results):
             assert ancestors.get(vertex, [0, 0])[variant] == reached_by[vertex] - 1
 
 
-def test_totals_are_exact_around_a_landmark(results):
+def test_totals_are_exact_around_landmarks(results):
     reached = {root: search(THINNED, root) for root in VERTICES}
     expected = [(v, sum(n * n for n in ids), min(map(name, ids))) for v, ids in reached.items()]
     assert_rows(results("counts")[2], expected)
