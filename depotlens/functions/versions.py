@@ -16,8 +16,8 @@ ANY_VERSION = "0"
 DECIMAL_VERSION = r"^[0-9]+(?:\.[0-9]+)?\z"
 DOTTED_VERSION = r"^[0-9]++(?:\.[0-9]++){2,}+\z"
 
-RANGE_CLAUSE = r"^\s*([<>]=?|==|)\s*(\S+)\s*\z"
-# Texts that sort below and above every ``release_order`` value.
+RANGE_CLAUSE = r"^ *([<>]=?|[=!]=|) *([^ ]+) *\z"
+# Texts that sort below and above every ``version_order`` value.
 NO_LOWER_LIMIT, NO_UPPER_LIMIT = "", "~"
 
 
@@ -88,27 +88,61 @@ def release_order(version: ColumnOrName) -> Column:
     return _group_order(groups)
 
 
+def version_order(version: ColumnOrName) -> Column:
+    """Like ``release_order``, but trial versions follow their version, by their trial number."""
+    trial = F.nullif(F.regexp_extract(version, r"_([0-9]+)\z", 1), F.lit(""))
+    suffix = F.coalesce(F.concat(F.lit("#"), _whole_number_order(trial)), F.lit(""))
+    return F.concat(release_order(version), suffix)
+
+
 def just_above(order: ColumnOrName) -> Column:
-    """Text that sorts after a ``release_order`` value and before every greater one."""
+    """Text that sorts after a ``version_order`` value and before every greater one."""
     return F.concat(order, F.lit("!"))
 
 
-def version_range(declared: ColumnOrName) -> tuple[Column, Column]:
-    """(low, high) such that a version meets ``declared`` if low <= its ``release_order`` < high.
+def _clauses(declared: ColumnOrName) -> Column:
+    """(operator, at) of each clause, where ``at`` is null if the clause cannot be read."""
+
+    def read(clause: Column) -> Column:
+        operator, version = (F.regexp_extract(clause, RANGE_CLAUSE, part) for part in (1, 2))
+        return F.struct(operator.alias("operator"), version_order(version).alias("at"))
+
+    stated = F.coalesce(F.nullif(as_column(declared), F.lit("")), F.lit(ANY_VERSION))
+    return F.transform(F.split(stated, ","), read)
 
-    Clauses are separated by commas, and a bare version is a minimum. A clause that is none of
-    >=, >, <=, < or == with a comparable version restricts nothing.
+
+def is_readable_range(declared: ColumnOrName) -> Column:
+    """Whether a range is empty, or clauses such as '>= 1.2' with commas between them.
+
+    The operators are >=, >, <=, <, == and !=. A bare version is a minimum.
     """
+    return F.forall(_clauses(declared), lambda clause: clause["at"].isNotNull())
 
-    def limits(clause: Column) -> Column:
-        operator = F.regexp_extract(clause, RANGE_CLAUSE, 1)
-        at = release_order(F.regexp_extract(clause, RANGE_CLAUSE, 2))
-        low = F.when(operator.isin("", ">=", "=="), at).when(operator == ">", just_above(at))
-        high = F.when(operator == "<", at).when(operator.isin("<=", "=="), just_above(at))
-        return F.struct(low.alias("low"), high.alias("high"))
 
-    clauses = F.transform(F.split(declared, ","), limits)
-    return (
-        F.coalesce(F.array_max(clauses["low"]), F.lit(NO_LOWER_LIMIT)),
-        F.coalesce(F.array_min(clauses["high"]), F.lit(NO_UPPER_LIMIT)),
-    )
+def version_intervals(declared: ColumnOrName) -> Column:
+    """Disjoint (low, high): a version meets the range if one has low <= ``version_order`` < high.
+
+    A range that is not readable restricts nothing.
+    """
+
+    def intervals(clauses: Column) -> Column:
+        readable = F.forall(clauses, lambda clause: clause["at"].isNotNull())
+
+        def at(*operators: str) -> Column:
+            return F.filter(clauses, lambda c: readable & c["operator"].isin(*operators))["at"]
+
+        def above(orders: Column) -> Column:
+            return F.transform(orders, just_above)
+
+        low = F.array_max(F.concat(F.lit([NO_LOWER_LIMIT]), at("", ">=", "=="), above(at(">"))))
+        high = F.array_min(F.concat(F.lit([NO_UPPER_LIMIT]), at("<"), above(at("<=", "=="))))
+        holes = F.sort_array(at("!="))
+        between = F.zip_with(
+            F.concat(F.array(low), above(holes)),
+            holes,
+            lambda a, b: F.struct(F.greatest(a, low).alias("low"), F.least(b, high).alias("high")),
+        )
+        return F.filter(between, lambda interval: interval["low"] < interval["high"])
+
+    # Passing the clauses through a lambda reads them once, however often they are used.
+    return F.transform(F.array(_clauses(declared)), intervals)[0]

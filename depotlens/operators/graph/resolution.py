@@ -5,22 +5,34 @@ left to strike (arc consistency). A distribution that loses all its releases can
 
 Then every requirement picks the newest remaining release in its range, which gives a graph of
 releases. Where an install reaches several releases of one distribution it takes the oldest, the
-only one below all upper limits, and drops whatever just the newer ones needed. If that breaks a
-lower limit, the clash is reported; there is no search for other requirers that would avoid it.
+only one below all upper limits, and drops whatever just the newer ones needed.
+
+That settles nearly all installs with joins alone. Each one where it breaks a range gets a task of
+its own, which searches the releases that the install might need until it finds a choice, shows
+that there is none, or reaches its limits and leaves the install undecided.
 """
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from depotlens.functions.versions import just_above, release_order, version_range
+from depotlens.functions.versions import just_above, release_order, version_intervals
+from depotlens.operators.graph import backtracking
 from depotlens.operators.graph.closure import transitive_closure
 from depotlens.operators.graph.propagation import propagate
 from depotlens.operators.sequences import as_of_join
 from depotlens.operators.skew import largest_group, splittable
 from depotlens.runtime.scratch import materialize, store
 
+# The search travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(backtracking)
+
+# The most releases and requirements that one install's search may be given.
+MAX_SEARCH_ROWS = 300_000
+
 
 def candidate_releases(uploads: DataFrame, vertices: DataFrame) -> DataFrame:
     """The last upload of each stable, comparable version of the vertices.
@@ -41,15 +53,16 @@ def candidate_releases(uploads: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def _strike_out(releases: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The usable releases, and every requirement as (serial, dst, declared, low, pick).
+    """The usable releases, and every requirement as (serial, dst, declared, intervals, pick).
 
     ``pick`` is the newest usable release in the range, or null. It is looked up once per
     distinct range, however many releases declare it.
     """
     demands = links.selectExpr("serial", "dst", "nvl(version, '') AS declared")
     demands = materialize(demands.distinct())
-    low, high = version_range("declared")
-    ranges = demands.select("declared").distinct().withColumns({"low": low, "high": high})
+    ranges = demands.select("declared").distinct()
+    ranges = ranges.withColumn("intervals", version_intervals("declared"))
+    ranges = ranges.select("*", F.inline_outer("intervals"))
     asks = demands.select("dst", "declared").distinct()
     asks = materialize(asks.join(splittable(ranges, "declared"), "declared"))
     most = largest_group(asks, "dst") + largest_group(releases, "id")
@@ -57,8 +70,10 @@ def _strike_out(releases: DataFrame, links: DataFrame) -> tuple[DataFrame, DataF
     usable, unmet = releases, 0
     while True:
         offers = usable.select(F.col("id").alias("dst"), just_above("rank").alias("fits"), "serial")
-        matched = as_of_join(asks, offers, "dst", "high", "fits", largest_group=most).selectExpr(
-            "dst", "declared", "low", "IF(match.fits > low, match.serial, NULL) AS pick"
+        matched = (
+            as_of_join(asks, offers, "dst", "high", "fits", largest_group=most)
+            .groupBy("dst", "declared", "intervals")
+            .agg(F.expr("max(IF(match.fits > low, match.serial, NULL)) AS pick"))
         )
         picks = store(matched, unmet="count_if(pick IS NULL)")
         needs = demands.join(picks.rows, ["dst", "declared"])
@@ -107,19 +122,38 @@ def _clashes(releases: DataFrame, members: DataFrame, needs: DataFrame) -> DataF
     return (
         members.join(needs, "serial")
         .join(materialize(lowered.selectExpr("install", "id AS dst", "rank")), ["install", "dst"])
-        .where("rank < low")
+        .where("NOT exists(intervals, i -> i.low <= rank AND rank < i.high)")
     )
 
 
-def resolve_installs(releases: DataFrame, links: DataFrame) -> DataFrame:
+def _search(installs: DataFrame, usable: DataFrame, needs: DataFrame) -> DataFrame:
+    """The outcome of ``search_install`` for the installs that are within ``MAX_SEARCH_ROWS``."""
+    listed = "sort_array(collect_list(IF(dst IS NULL, NULL, struct(dst, intervals)))) AS needs"
+    offers = usable.join(needs, "serial", "left").groupBy("id", "serial", "rank")
+    offers = materialize(offers.agg(F.expr(listed)))
+    might_need = offers.selectExpr("id AS src", "explode(needs.dst) AS dst")
+    seeds = installs.selectExpr("install AS id", "install", "true AS value")
+    cones = propagate(seeds, might_need, "max(value)").drop("value")
+    sizes = offers.groupBy("id").agg(F.expr("sum(1 + size(needs)) AS size"))
+    totals = cones.join(splittable(sizes, "id"), "id").groupBy("install").sum("size")
+    bounded = totals.where(F.col("sum(size)") <= MAX_SEARCH_ROWS)
+    problems = cones.join(bounded, "install", "left_semi").join(offers, "id").groupBy("install")
+    outcome = from_arrow_schema(backtracking.OUTCOME_SCHEMA)
+    return materialize(problems.applyInArrow(backtracking.search_install, outcome))
+
+
+def resolve_installs(releases: DataFrame, links: DataFrame, unusable: DataFrame) -> DataFrame:
     """One row per ``install`` and member ``id``, with the ``serial`` of the chosen release.
 
     ``links`` has the ``serial`` of a release, a distribution ``dst`` that it requires and the
-    declared ``version`` range. If the choice fails a member's requirement, ``unmet`` and
-    ``unmet_range`` name one, and ``resolved`` is false on all rows of that install. A
+    declared ``version`` range. Releases whose ``serial`` is in ``unusable`` are never chosen.
+
+    ``resolved`` is the same on all rows of an install: true if they meet every range, false if no
+    choice does, and null if the search could not tell. Unless it is true the rows show the first
+    choice tried, and ``unmet`` and ``unmet_range`` name a member's requirement that it fails. A
     distribution without a usable release has just the row of its newest one.
     """
-    usable, all_needs = _strike_out(releases, links)
+    usable, all_needs = _strike_out(materialize(releases.join(unusable, "serial", "anti")), links)
     newest = materialize(_newest(usable))
     wanted = newest.select("serial").union(all_needs.select("pick")).distinct()
     needs = materialize(all_needs.join(splittable(wanted, "serial"), "serial", "left_semi"))
@@ -134,11 +168,23 @@ def resolve_installs(releases: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(dst AS unmet, declared AS unmet_range)) AS first"))
         .select("install", "id", "first.*")
     )
-    failed = materialize(failures.selectExpr("install", "false AS resolved").distinct())
-    return (
-        members.select("install", "id", "serial")
-        .unionByName(hopeless)
+    clashing = failures.join(newest.selectExpr("id AS install"), "install").select("install")
+    clashing = store(clashing.distinct(), count="count(*)")
+    first_choice = (
+        members.selectExpr("install", "id", "serial", "true AS resolved")
+        .unionByName(hopeless.withColumn("resolved", F.lit(False)))
         .join(failures, ["install", "id"], "left")
-        .join(failed, "install", "left")
-        .fillna(True, ["resolved"])
+    )
+    if not clashing["count"]:
+        return first_choice
+
+    searched = _search(clashing.rows, usable, all_needs)
+    found = searched.groupBy("install").agg(F.expr("count(id) > 0 AS found"))
+    verdicts = materialize(clashing.rows.join(found, "install", "left"))
+    return (
+        first_choice.join(verdicts.withColumn("clashes", F.lit(True)), "install", "left")
+        .where("found IS NOT TRUE")
+        .withColumn("resolved", F.expr("IF(clashes, found, resolved)"))
+        .drop("found", "clashes")
+        .unionByName(searched.dropna().withColumn("resolved", F.lit(True)), True)
     )

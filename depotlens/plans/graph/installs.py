@@ -3,33 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from depotlens.functions.versions import is_readable_range
 from depotlens.operators.graph.metrics import link_requirements
 from depotlens.operators.graph.resolution import candidate_releases, resolve_installs
 from depotlens.operators.staging import stage_requires
 from depotlens.plans.archive import Archive, Data
+from depotlens.runtime.scratch import materialize
 
 
 def resolve_install_versions(spark: SparkSession, data: Data) -> DataFrame:
     """For each distribution, releases of all it needs that meet every range, or the conflict.
 
-    There is one row per ``distribution`` and ``member`` of its install. ``conflict_with`` and
-    ``conflict_range`` name a requirement of that member which the choice does not meet. A
-    distribution of which no release can be installed has a single unresolved row: that of its
-    newest stable release, or one with a null ``release`` if it has none.
+    There is one row per ``distribution`` and ``member`` of its install. ``resolved`` is true if the
+    rows meet every range, false if no set of stable releases does, and null if the search was too
+    large to tell. ``conflict_with`` and ``conflict_range`` name a requirement of that member which
+    the rows do not meet, and ``missing_module`` one that neither an indexed distribution nor the
+    language provides. ``unreadable_range`` is a range of the member that restricted nothing
+    because it cannot be read. A distribution of which no release can be installed has a single
+    unresolved row: that of its newest stable release, or one with a null ``release`` if it has none.
 
-    The sources do not tell which module versions an old release held, so a module is taken to
-    have the version of the release, and the provider that the index names today.
+    A module is taken to have the version of its release, and the provider that the index names.
     """
     archive = Archive.open(spark, data)
     vertices = archive.vertices
     releases = candidate_releases(archive.dated_uploads, vertices)
     requirements = stage_requires(releases, archive["src_meta_dependency"])
-    installs = resolve_installs(
-        releases, link_requirements(requirements, archive["src_mods"], vertices)
-    )
+    requirements = materialize(requirements.select("serial", "id", "module", "version"))
+    links = link_requirements(requirements, archive["src_mods"], vertices)
+    provided = archive["src_mods"].join(vertices.selectExpr("id AS dist_id"), "dist_id")
+    available = archive["core_modules"].select("module").union(provided.select("mod_name"))
+    lacking = requirements.where("module IS NOT NULL").join(available, "module", "left_anti")
+    lacking = materialize(lacking.groupBy("serial").agg(F.expr("min(module) AS missing_module")))
+    ranges = materialize(requirements.select("version").distinct())
+    garbled = links.join(materialize(ranges.where(~is_readable_range("version"))), "version")
+    garbled = garbled.groupBy("serial").agg(F.expr("min(version) AS unreadable_range"))
+    described = releases.drop("id").join(lacking, "serial", "left").join(garbled, "serial", "left")
     planned = (
-        installs.join(releases.select("serial", "release", "version"), "serial")
+        resolve_installs(releases, links, lacking)
+        .join(materialize(described), "serial")
         .join(vertices.selectExpr("id AS unmet", "distribution AS conflict_with"), "unmet", "left")
         .transform(archive.with_names, install="distribution", id="member")
         .selectExpr(
@@ -40,6 +53,8 @@ def resolve_install_versions(spark: SparkSession, data: Data) -> DataFrame:
             "resolved",
             "conflict_with",
             "unmet_range AS conflict_range",
+            "missing_module",
+            "unreadable_range",
         )
     )
     unreleased = vertices.join(releases, "id", "left_anti").selectExpr(

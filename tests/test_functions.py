@@ -87,15 +87,20 @@ def test_ranges_admit_the_right_versions(spark):
         ">= v1.0.1, < 2": ["1.0.1", "1.5"],
         "<= 1.0": ["1.0"],
         " == 1.50": ["1.5"],
+        "!= 1.5, !=1, != 1.500": ["1.0.1", "2.0"],
+        "1.0_01, != 3": ["1.0.1", "1.5", "2.0"],
+        "> 2, < 1": [],
+        "2, soon": offered,
         "any": offered,
         None: offered,
     }
 
     def admits(declared):
-        low, high = versions.version_range(declared)
-        return F.filter(
-            F.lit(offered),
-            lambda v: (versions.release_order(v) >= low) & (versions.release_order(v) < high),
-        )
+        def meets(version):
+            at = versions.version_order(version)
+            return F.exists(intervals, lambda part: (at >= part["low"]) & (at < part["high"]))
+
+        intervals = versions.version_intervals(declared)
+        return F.filter(F.lit(offered), meets)
 
     assert evaluate(spark, admits, admitted) == admitted

@@ -1,13 +1,16 @@
 """Choosing releases under version ranges."""
 
-import operator
-import re
+import itertools
+import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
+from depotlens.operators.graph import backtracking
 from depotlens.plans.graph.installs import resolve_install_versions
 from tests.support import defined_rows, write_archive
+from tests.versions import admits
 
 # Distribution, then version, then what that release requires.
 HISTORY = {
@@ -22,23 +25,43 @@ HISTORY = {
     "Unreleased": {},
     "Cautious": {"1": {"Old": "0.2"}, "2": {"Old": "1"}, "3": {"Hopeful": "0"}},
     "Doomed": {"1": {"Cautious": "2", "Old": "0"}},
+    "Flex": {"1": {"Lib": "1.0"}, "2": {"Lib": "2.0"}},
+    "App": {"1": {"Capped": "0", "Flex": "0", "Builtin": "7"}},
+    "Picky": {"1": {"Lib": "!= 2.0"}},
+    "Lacking": {"1": {"Nowhere": "0"}},
 }
 
 
+def random_history(seed):
+    """Four distributions with three releases each and narrow ranges on each other."""
+    draw, names = random.Random(seed), [f"R{seed}-{letter}" for letter in "abcd"]
+
+    def needs(name):
+        others = draw.sample([other for other in names if other != name], draw.randint(1, 3))
+        return {n: f"{draw.choice(['==', '!=', '<=', ''])}{draw.randint(1, 3)}" for n in others}
+
+    return {name: {version: needs(name) for version in "123"} for name in names}
+
+
+RANDOM_HISTORIES = [random_history(seed) for seed in range(60)]
+
+
 @pytest.fixture(scope="module")
 def plans(spark, background, awkward, tmp_path_factory):
-    releases = [(name, version) for name, versions in HISTORY.items() for version in versions]
+    history = {name: own for part in (HISTORY, *RANDOM_HISTORIES) for name, own in part.items()}
+    releases = [(name, version) for name, versions in history.items() for version in versions]
     by_hand = write_archive(
         tmp_path_factory.mktemp("history"),
         src_auths=[(1, "A", "")],
-        src_dists=[(n, name, None, name, 1) for n, name in enumerate(HISTORY)],
-        src_mods=[(name, None, n) for n, name in enumerate(HISTORY)],
+        src_dists=[(n, name, None, name, 1) for n, name in enumerate(history)],
+        src_mods=[(name, None, n) for n, name in enumerate(history)],
         src_uploads=[(n, d, v, "A", f"{d}-{v}", n) for n, (d, v) in enumerate(releases * 2)],
         src_meta_dependency=[
             (f"A/{name}-{version}", module, wanted, "runtime", None)
             for name, version in releases
-            for module, wanted in HISTORY[name][version].items()
+            for module, wanted in history[name][version].items()
         ],
+        core_modules=[("Builtin", 5.0)],
     )
 
     def plan(data):
@@ -48,7 +71,7 @@ def plans(spark, background, awkward, tmp_path_factory):
 
 
 def test_installs_meet_every_range_or_name_the_conflict(plans):
-    rows = plans["by hand"].result()
+    rows = [row for row in plans["by hand"].result() if row.distribution in HISTORY]
 
     def install(name):
         return sorted((row.member, row.version) for row in rows if row.distribution == name)
@@ -59,8 +82,12 @@ def test_installs_meet_every_range_or_name_the_conflict(plans):
     assert install("Cautious") == [("Cautious", "1"), ("Old", "0.9")]
     assert install("Doomed") == [("Doomed", "1")]
     assert install("Unreleased") == [("Unreleased", None)]
+    assert {("Flex", "1"), ("Lib", "1.0")} < set(install("App"))
+    assert install("Picky") == [("Lib", "1.0"), ("Old", "0.9"), ("Picky", "1")]
+    assert {r.member: r.missing_module for r in rows if r.missing_module} == {"Lacking": "Nowhere"}
+    assert {r.member: r.unreadable_range for r in rows if r.unreadable_range} == {"Lib": "any"}
     unresolved = {row.distribution for row in rows if not row.resolved}
-    assert unresolved == {"Torn", "Hopeful", "Unreleased", "Doomed"}
+    assert unresolved == {"Torn", "Hopeful", "Unreleased", "Doomed", "Lacking"}
     conflicts = {
         (*row[:2], row.conflict_with, row.conflict_range) for row in rows if row.conflict_with
     }
@@ -71,16 +98,33 @@ def test_installs_meet_every_range_or_name_the_conflict(plans):
     }
 
 
-def numbers(version):
-    whole, *rest = version.lstrip("vV").split("_")[0].split(".")
-    groups = re.findall("...", rest[0] + "00") if len(rest) == 1 else rest
-    return [int(group) for group in [whole, *groups]] + [0] * (20 - len(groups))
+def test_resolved_agrees_with_trying_every_choice(plans):
+    def works(history, choice):
+        wanted = (need for name in choice for need in history[name][choice[name]].items())
+        return all(other in choice and admits(range_, choice[other]) for other, range_ in wanted)
+
+    verdicts = []
+    for history in RANDOM_HISTORIES:
+        options = itertools.product([None, *"123"], repeat=len(history))
+        choices = [{n: v for n, v in zip(history, option) if v} for option in options]
+        possible = {name for choice in choices if works(history, choice) for name in choice}
+        for name in history:
+            rows = [row for row in plans["by hand"].result() if row.distribution == name]
+            assert {row.resolved for row in rows} == {name in possible}
+            assert works(history, {row.member: row.version for row in rows}) == (name in possible)
+            verdicts.append((name in possible, len(rows) > 1))
+    assert {(True, True), (False, True)} <= set(verdicts)
+
 
+def test_a_search_that_gives_up_claims_nothing(monkeypatch):
+    def release(number, serial, *needs):
+        wanted = [{"dst": dst, "intervals": [{"low": "", "high": high}]} for dst, high in needs]
+        return {"install": 1, "id": number, "serial": serial, "rank": str(serial), "needs": wanted}
 
-def admits(declared, version):
-    tests = {">": operator.gt, "<": operator.lt, "<=": operator.le, "==": operator.eq}
-    clauses = re.findall(r"([<>]=?|==)?\s*[vV]?([0-9][0-9._]*)", declared or "")
-    return all(tests.get(sign, operator.ge)(numbers(version), numbers(v)) for sign, v in clauses)
+    rows = pa.Table.from_pylist([release(1, 1, (2, "9"), (2, "3")), release(2, 2), release(2, 3)])
+    assert backtracking.search_install(rows)["serial"].to_pylist() == [1, 2]
+    monkeypatch.setattr(backtracking, "MAX_ATTEMPTS", 1)
+    assert len(backtracking.search_install(rows)) == 0
 
 
 def test_each_install_holds_just_what_it_needs_and_is_judged_rightly(
@@ -88,10 +132,12 @@ def test_each_install_holds_just_what_it_needs_and_is_judged_rightly(
 ):
     names = {number: name for number, name, *_ in defined_rows(awkward_folder, "indexed")}
     providers = {module: names.get(number) for module, _, number in awkward_sources["src_mods"]}
-    needs = defaultdict(list)
+    needs, built_in = defaultdict(list), dict(awkward_sources["core_modules"])
     for release, module, declared, *_ in awkward_sources["src_meta_dependency"]:
         if release and providers.get(module) is not None:
             needs[release].append((providers[module], declared))
+        elif release and module is not None and module not in built_in:
+            needs[release].append((None, declared))
     installs = defaultdict(dict)
     for row in plans["sample"].result():
         assert installs[row.distribution].setdefault(row.member, row) is row
