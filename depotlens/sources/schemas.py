@@ -64,7 +64,10 @@ MIRROR_SOURCES = {
     "core_modules": {"module": "string", "core": "double"},
 }
 
-SOURCE_COLUMNS = WAREHOUSE_SOURCES | MIRROR_SOURCES
+# The modules that each release shipped, old releases too.
+HISTORY_SOURCES = {"src_provides": {"release": "string", "module": "string", "version": "string"}}
+
+SOURCE_COLUMNS = WAREHOUSE_SOURCES | MIRROR_SOURCES | HISTORY_SOURCES
 
 
 def source_schema(name: str) -> str:
