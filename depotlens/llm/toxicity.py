@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.llm.batches import Columns, map_texts, save, with_text_results
-from depotlens.llm.kernels.ragged import bounds_of, list_sums, owners, run_starts, to_lists
+from depotlens.llm.kernels.ragged import bounds_of, list_sums, owners, to_lists
 from depotlens.llm.kernels.texts import FOLDED_WORD, byte_classes, code_points
 from depotlens.llm.training import adam, softmax, training_sample
 
@@ -26,8 +26,15 @@ GRAM_LENGTHS = range(3, 7)
 BUCKET_BITS = 22
 # Texts count as this many n-grams longer, so that one chance n-gram cannot decide a short text.
 SMOOTHING_GRAMS = 200
-# Vectors are stored in units that suit a subword making up this share of a text.
-TYPICAL_SHARE = 1e-3
+# A subword's share of a text is measured in this unit, and counts up to a limit, so that one word
+# said over and over cannot decide a text.
+SHARE_UNIT = 1e-3
+MAX_SHARE = 2e-3
+# In choosing subwords, one text's evidence counts for this many occurrences at most.
+MAX_MENTIONS = 3
+# The share of labels that are taken to be wrong, so that training does not learn them by heart.
+LABEL_NOISE = 0.02
+WEIGHT_DECAY = 3e-4
 
 
 def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +83,8 @@ class Vocabulary:
         keys = numbers[known] << 32 | np.searchsorted(self.buckets, buckets[known])
         keys, counts = np.unique(keys, return_counts=True)
         bounds = np.searchsorted(keys >> 32, np.arange(len(texts) + 1))
-        return Bags(keys & 0xFFFFFFFF, counts / sizes[keys >> 32] / TYPICAL_SHARE, bounds)
+        shares = np.minimum(counts / sizes[keys >> 32], MAX_SHARE)
+        return Bags(keys & 0xFFFFFFFF, shares / SHARE_UNIT, bounds)
 
 
 @dataclass(frozen=True)
@@ -91,28 +99,27 @@ class ToxicityModel:
         return [softmax(hidden @ self.output + self.bias)[:, 1]]
 
 
-def _count_holders(batch: pa.RecordBatch) -> Columns:
-    """(bucket, texts that hold it, toxic texts that hold it)."""
+def _count_mentions(batch: pa.RecordBatch) -> Columns:
+    """(bucket, mentions in toxic texts, mentions in other texts)."""
     numbers, buckets = _subwords(batch["text"])
-    keys = np.sort(buckets.astype(np.int64) << 32 | numbers)
-    keys = keys[run_starts(keys)]
+    keys, counts = np.unique(buckets.astype(np.int64) << 32 | numbers, return_counts=True)
+    mentions, toxic = np.minimum(counts, MAX_MENTIONS), batch["label"].to_numpy()[keys & 0xFFFFFFFF]
     buckets, holders = np.unique(keys >> 32, return_counts=True)
-    toxic = batch["label"].to_numpy()[keys & 0xFFFFFFFF]
-    return [buckets, holders, list_sums(toxic, bounds_of(holders))]
+    return [buckets, *(list_sums(mentions * own, bounds_of(holders)) for own in (toxic, 1 - toxic))]
 
 
 def _telling_subwords(sample: DataFrame, rows: int, toxic_rows: int, limit: int) -> pa.Table:
     """(bucket, strength) of the n-grams that most surely set toxic texts apart, by bucket.
 
-    The strength is the log ratio of the shares of toxic and of other texts that hold the n-gram,
-    less its standard error.
+    The strength is the smoothed log ratio of its mentions per toxic text and per other text, less
+    two standard errors of the former.
     """
-    counts = map_texts(sample, _count_holders, "bucket int, holders long, toxic long", 1 << 19)
+    counts = map_texts(sample, _count_mentions, "bucket int, toxic long, clean long")
     counts = counts.groupBy("bucket").agg(
-        F.expr("sum(toxic) + 0.5D AS toxic"), F.expr("sum(holders - toxic) + 0.5D AS clean")
+        F.expr("sum(toxic) + 0.5D AS toxic"), F.expr("sum(clean) + 1.5D AS clean")
     )
-    ratio = f"ln(toxic / {toxic_rows + 1}) - ln(clean / {rows - toxic_rows + 1})"
-    strength = F.expr(f"{ratio} - sqrt(1 / toxic + 1 / clean)").alias("strength")
+    ratio = f"ln(toxic / {toxic_rows}) - ln(clean / {rows - toxic_rows})"
+    strength = F.expr(f"{ratio} - 2 / sqrt(toxic)").alias("strength")
     best = counts.where("toxic > 1").select("bucket", strength).where("strength > 0")
     return best.orderBy(F.desc("strength"), "bucket").limit(limit).toArrow().sort_by("bucket")
 
@@ -131,7 +138,7 @@ def _train(
     chance alone made look toxic move least.
     """
     scale = (strength[:, None] / strength.max(initial=1e-9)) ** 2
-    targets = np.eye(2)[toxic]
+    likelihood = np.abs(np.eye(2) - LABEL_NOISE)[toxic]
     row_weights = 0.5 / np.bincount(toxic)[toxic, None]
     order = np.argsort(bags.entries, kind="stable")
     by_entry = Bags(
@@ -139,14 +146,14 @@ def _train(
         bags.shares[order],
         bounds_of(np.bincount(bags.entries, minlength=len(strength))),
     )
-    decay = 1e-5
 
     def gradients(vectors: np.ndarray, output: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
-        error = (softmax(bags.mean(scale * vectors @ output) + bias) - targets) * row_weights
+        logits = bags.mean(scale * vectors @ output) + bias
+        error = (softmax(logits) - softmax(logits + np.log(likelihood))) * row_weights
         blame = scale * by_entry.mean(error)
         return [
-            blame @ output.T + decay * vectors,
-            vectors.T @ blame + decay * output,
+            blame @ output.T + WEIGHT_DECAY * vectors,
+            vectors.T @ blame + WEIGHT_DECAY * output,
             error.sum(axis=0),
         ]
 
