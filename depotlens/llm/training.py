@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from depotlens.llm.batches import id_and_text
 
 MAX_CLASSES = 512
+# Gradients are exact and shrink fast, so the optimiser keeps both of their moments only briefly.
+MEMORY = 0.9
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -44,10 +46,10 @@ def adam(
     parameters = [np.array(values, float) for values in start]
     moments = [np.zeros((2, *values.shape)) for values in parameters]
     for step in range(1, steps + 1):
-        size = rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        size = rate * (1 - (step - 1) / steps) * (1 - MEMORY**step) ** -0.5
         for values, slope, (mean, square) in zip(parameters, gradients(*parameters), moments):
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope**2 - square)
+            mean += (1 - MEMORY) * (slope - mean)
+            square += (1 - MEMORY) * (slope**2 - square)
             values -= size * mean / (np.sqrt(square) + 1e-9)
     return parameters
 
