@@ -61,8 +61,8 @@ def read_archive(folder: Path) -> dict[str, list[tuple]]:
 def run_sql(folder: Path, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Columns, with Spark's type names, and rows of a DuckDB statement over an archive."""
     with duckdb.connect(config={"threads": 2}) as database:
-        for name in SOURCE_COLUMNS:
-            database.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
+        for table in folder.glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(statement)
         kinds = [SPARK_NAMES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, kinds)), result.fetchall()

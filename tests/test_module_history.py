@@ -9,7 +9,8 @@ from tests.support import assert_rows, defined_rows, rows_of, write_archive
 from tests.versions import admits, clauses, order
 
 # Made-up versions of one module in upload order; some releases list it twice.
-VERSIONS = [["1.10"], ["1.9"], ["v1.100.0", "1.2.3"], [None], ["1.9_01", "undef"], ["9" * 30], ["1."]]
+VERSIONS = [["1.10"], ["1.9"], ["v1.100.0", "1.2.3"], [None], ["1.9_01", "undef"]]
+VERSIONS += [["9" * 30], ["1."]]
 RANGES = [None, "", " ", "1.1", "!= 1.9, > 1.1", "== 1.002003", "<1", "1,", "any", ">1.9,<=1.9_1"]
 JOBS = [modules.module_version_history, modules.match_version_ranges, modules.contested_modules]
 
@@ -61,7 +62,8 @@ def test_version_history(results, shipped):
             own = order(version)
             earlier = [order(v) for other, v in rows if other < upload and other[2] == upload[2]]
             back = bool(own) and any(before and before > own for before in earlier)
-            expected.append((module, upload[1], version, upload[2], own and ranks.index(own) + 1, back))
+            rank = own and ranks.index(own) + 1
+            expected.append((module, upload[1], version, upload[2], rank, back))
     assert_rows(results[modules.module_version_history].result(), expected)
 
 
@@ -91,6 +93,6 @@ def test_contested_modules(results, folder, history, shipped):
             own = [upload for upload in uploads if upload[2] == name]
             time, release, _, author = own[0]
             known = any(u[3] == author and u[0] <= time for u in lines[uploads[0][2]])
-            flags = own[0] == uploads[0], not known, lines[name][-1] in own, (module, name) in indexed
-            expected.append((module, name, len(own), release, *flags))
+            flags = own[0] == uploads[0], not known, lines[name][-1] in own
+            expected.append((module, name, len(own), release, *flags, (module, name) in indexed))
     assert_rows(results[modules.contested_modules].result(), expected)

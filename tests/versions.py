@@ -18,7 +18,8 @@ def order(version):
 
 def clauses(declared):
     """(comparison, order) of each clause; None if the range cannot be read."""
-    split = [re.match(r" *([<>=!]=|[<>]?)(.*)", part, re.S) for part in (declared or "0").split(",")]
+    parts = (declared or "0").split(",")
+    split = [re.match(r" *([<>=!]=|[<>]?)(.*)", part, re.DOTALL) for part in parts]
     read = [(COMPARISONS[part[1]], order(part[2].strip(" "))) for part in split]
     return read if all(limit for _, limit in read) else None
 
