@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,58 +17,119 @@ from depotlens.runtime.scratch import Stored, materialize, output_folder, store
 
 SUGGESTIONS = 10
 MIN_EDGES_TO_HIDE_ONE = 3
-# "Users of A also use B" is a rule if enough do, and more than B's popularity explains. Its
-# strength is that excess as a share of a few more users than A has, which discounts the rules
-# of little-used libraries.
+# "Users of A also use B" is a rule if enough do, and more than B's popularity and one standard
+# error explain. Its strength is that excess as a share of a few more users than A has.
 MIN_RULE_USERS = 2
 MIN_RULE_STRENGTH = 0.01
 PRIOR_USERS = 5
+RULES_PER_LIBRARY = 100
+# A bundle that needs more than this says nothing about which libraries go together.
+MAX_TELLING_DEGREE = 300
+# How much rules may weigh against popularity. The known edges decide among these.
+RULE_WEIGHTS = (0.25, 0.5, 1.0, 2.0)
 # Votes are whole billionths, so that their sum does not depend on the order of rows.
 VOTE_UNIT = 1e9
 
 
-def _hide_one_edge(edges: DataFrame, degrees: Stored) -> DataFrame:
-    """Mark one edge of each distribution that has enough as ``hidden``, chosen by its id."""
-    hidden = f"degree >= {MIN_EDGES_TO_HIDE_ONE} AND place - 1 = pmod(src, degree) AS hidden"
-    order = ["dependency", "dst"]
-    placed = in_order(edges, ["src"], order, largest_group=degrees["most"], place=ordinal())
-    return materialize(placed.join(degrees.rows, "src").selectExpr("src", "dst", "place", hidden))
+@dataclass(frozen=True)
+class _Trial:
+    """(src, dst, dependency) edges, of which one per distribution that has enough is hidden."""
 
+    edges: DataFrame
+    degrees: Stored
 
-def _rule_votes(known: DataFrame, all_users: int) -> DataFrame:
-    """Each dependency votes for the libraries that its users have more often than others."""
-    both_ways = "stack(2, item_a, item_b, sets_a, item_b, item_a, sets_b) AS (used, dst, users)"
-    rules = materialize(
-        frequent_pairs(known.toDF("id", "item"), MIN_RULE_USERS)
-        .selectExpr(f"together - sets_a / {all_users} * sets_b AS excess", both_ways)
-        .selectExpr("used", "dst", f"excess / (users + {PRIOR_USERS}) AS strength")
-        .where(F.col("strength") >= MIN_RULE_STRENGTH)
-    )
-    votes = known.toDF("src", "used").join(rules, "used")
-    return votes.selectExpr("src", "dst", f"bigint(strength * {VOTE_UNIT}) AS vote")
+    @classmethod
+    def hiding(cls, edges: DataFrame, choice: str) -> _Trial:
+        degrees = store(
+            edges.groupBy("src").agg(F.expr("count(*) AS degree")),
+            users="greatest(count(*), 1)",
+            most="coalesce(max(degree), 0)",
+        )
+        order = ["dependency", "dst"]
+        placed = in_order(edges, ["src"], order, largest_group=degrees["most"], place=ordinal())
+        hidden = f"degree >= {MIN_EDGES_TO_HIDE_ONE} AND place - 1 = pmod({choice}, degree)"
+        marked = placed.join(degrees.rows, "src").withColumn("hidden", F.expr(hidden))
+        return cls(materialize(marked), degrees)
+
+    @property
+    def known(self) -> DataFrame:
+        return self.edges.where("NOT hidden")
+
+    def rule_votes(self) -> DataFrame:
+        """A distribution and each of its dependencies vote for what their users tend to have."""
+        with_itself = ("src AS id", "explode(array(src, dst)) AS item")
+        telling = self.known.where(f"degree <= {MAX_TELLING_DEGREE}").selectExpr(*with_itself)
+        excess = f"together - sets_a / {self.degrees['users']} * sets_b - sqrt(together) AS excess"
+        both_ways = "stack(2, item_a, item_b, sets_a, item_b, item_a, sets_b) AS (src, dst, users)"
+        rules = (
+            frequent_pairs(materialize(telling.distinct()), MIN_RULE_USERS)
+            .selectExpr(excess, both_ways)
+            .selectExpr("src", "dst", f"excess / (users + {PRIOR_USERS}) AS strength")
+            .where(F.col("strength") >= MIN_RULE_STRENGTH)
+        )
+        rules = materialize(_best(rules, "strength DESC, dst", RULES_PER_LIBRARY))
+        voters = self.known.selectExpr(*with_itself).distinct()
+        votes = voters.join(rules.withColumnRenamed("src", "item"), "item")
+        return votes.selectExpr("id AS src", "dst", f"bigint(strength * {VOTE_UNIT}) AS by_rules")
+
+    def popular_candidates(self, vertices: DataFrame) -> DataFrame:
+        """Per user, enough of the most used libraries to fill its list after dropping its own.
+
+        A library that is less popular still and has no rule's vote cannot outrank any of these.
+        """
+        used = self.known.groupBy(F.expr("dst AS id")).count()
+        usage = vertices.join(used, "id", "left").selectExpr(
+            "id AS dst", "distribution", "-coalesce(count, 0) AS unpopularity"
+        )
+        chart = in_order(usage, [], ["unpopularity", "distribution", "dst"], rank=ordinal())
+        spare = SUGGESTIONS + 1
+        chart = materialize(chart.where(F.col("rank") <= self.degrees["most"] + spare))
+        for_all = self.degrees.rows.selectExpr("src", f"explode(sequence(1L, {spare})) AS rank")
+        for_all = for_all.join(F.broadcast(chart.where(f"rank <= {spare}")), "rank")
+        further = self.edges.selectExpr("src", f"place + {spare} AS rank").join(chart, "rank")
+        vote = f"bigint(-unpopularity / {self.degrees['users']} * {VOTE_UNIT}) AS by_popularity"
+        return for_all.union(further).selectExpr("src", "dst", "rank", vote)
+
+    def candidates(self, vertices: DataFrame) -> DataFrame:
+        """(src, dst, by_rules, by_popularity, rank) of what each distribution does not use yet."""
+        by_rules, popular = side_by_side(
+            vertices.sparkSession, self.rule_votes, lambda: self.popular_candidates(vertices)
+        )
+        sums = (F.expr(f"coalesce(sum({by}), 0) AS {by}") for by in ("by_rules", "by_popularity"))
+        return materialize(
+            by_rules.unionByName(popular, allowMissingColumns=True)
+            .groupBy("src", "dst")
+            .agg(*sums, F.expr("min(rank) AS rank"))
+            .where("src <> dst")
+            .join(self.known, ["src", "dst"], "left_anti")
+        )
 
+    def shares_found(self, lists: Mapping[str, DataFrame]) -> DataFrame:
+        """One row: the ``hidden_edges``, and the share of them that each list has."""
+        hidden = self.edges.where("hidden")
+        for name, rows in lists.items():
+            marked = rows.selectExpr("src", "dst", f"true AS {name}")
+            hidden = hidden.join(marked, ["src", "dst"], "left")
+        shares = (f"try_divide(count({name}), count(*)) AS {name}" for name in lists)
+        return hidden.selectExpr("count(*) AS hidden_edges", *shares)
 
-def _popular_candidates(vertices: DataFrame, edges: DataFrame, degrees: Stored) -> DataFrame:
-    """Per user, enough of the most used libraries to fill its list after dropping its own.
 
-    A library that is less popular still and has no rule's vote cannot outrank any of these.
-    """
-    used = edges.where("NOT hidden").groupBy(F.expr("dst AS id")).count()
-    usage = vertices.join(used, "id", "left").selectExpr(
-        "id AS dst", "distribution", "-coalesce(count, 0) AS unpopularity"
-    )
-    chart = in_order(usage, [], ["unpopularity", "distribution", "dst"], rank=ordinal())
-    spare = SUGGESTIONS + 1
-    chart = materialize(chart.where(F.col("rank") <= degrees["most"] + spare))
-    wanted = degrees.rows.selectExpr("src", f"explode(sequence(1L, {spare})) AS rank")
-    wanted = wanted.union(edges.selectExpr("src", f"place + {spare}"))
-    vote = f"bigint(-unpopularity / {degrees['users']} * {VOTE_UNIT}) AS vote"
-    return wanted.join(chart, "rank").selectExpr("src", "dst", "rank", vote)
+def _best(candidates: DataFrame, order: str, count: int = SUGGESTIONS) -> DataFrame:
+    position = f"row_number() OVER (PARTITION BY src ORDER BY {order}) AS position"
+    return candidates.selectExpr("*", position).where(f"position <= {count}")
 
 
-def _best(candidates: DataFrame, order: str) -> DataFrame:
-    position = f"row_number() OVER (PARTITION BY src ORDER BY {order}) AS position"
-    return candidates.selectExpr("*", position).where(f"position <= {SUGGESTIONS}")
+def _suggestions(candidates: DataFrame, rule_weight: float) -> DataFrame:
+    return _best(candidates, f"{rule_weight} * by_rules + by_popularity DESC, rank NULLS LAST, dst")
+
+
+def _best_rule_weight(known: DataFrame, vertices: DataFrame) -> float:
+    """The weight that finds most of a second set of edges, hidden among the known ones."""
+    inner = _Trial.hiding(known.select("src", "dst", "dependency"), "xxhash64(src)")
+    candidates = inner.candidates(vertices)
+    lists = {f"list_{n}": _suggestions(candidates, weight) for n, weight in enumerate(RULE_WEIGHTS)}
+    shares = [share or 0 for share in inner.shares_found(lists).first()[1:]]
+    return RULE_WEIGHTS[shares.index(max(shares))]
 
 
 def recommend_dependencies(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -75,41 +139,15 @@ def recommend_dependencies(spark: SparkSession, data: Data, output: str | None =
     reported beside the figure for simply suggesting the most popular libraries.
     """
     archive = Archive.open(spark, data)
-    output = output_folder(spark, output, "recommendations")
+    output, vertices = output_folder(spark, output, "recommendations"), archive.vertices
     named = materialize(archive.links.select("src", "dst", "dependency").distinct())
-    degrees = store(
-        named.groupBy("src").agg(F.expr("count(*) AS degree")),
-        users="greatest(count(*), 1)",
-        most="coalesce(max(degree), 0)",
-    )
-    edges = _hide_one_edge(named, degrees)
-    known = edges.where("NOT hidden").select("src", "dst")
-    rule_votes, popular = side_by_side(
-        spark,
-        lambda: _rule_votes(known, degrees["users"]),
-        lambda: _popular_candidates(archive.vertices, edges, degrees),
-    )
-
-    def novel(candidates: DataFrame) -> DataFrame:
-        return candidates.where("src <> dst").join(known, ["src", "dst"], "left_anti")
-
-    votes = rule_votes.union(popular.drop("rank"))
-    scores = novel(votes.groupBy("src", "dst").agg(F.expr("sum(vote) AS score")))
-    suggestions = materialize(_best(scores, "score DESC, dst").select("src", "position", "dst"))
-
-    baseline = _best(novel(popular), "rank").selectExpr(
-        "src", "dst", "position AS popular_position"
-    )
-    found = (
-        edges.where("hidden")
-        .join(suggestions, ["src", "dst"], "left")
-        .join(baseline, ["src", "dst"], "left")
-        .selectExpr(
-            "count(*) AS hidden_edges",
-            "try_divide(count(position), count(*)) AS share_found",
-            "try_divide(count(popular_position), count(*)) AS share_found_by_popularity",
-        )
+    trial = _Trial.hiding(named, "src")
+    candidates, rule_weight = side_by_side(
+        spark, lambda: trial.candidates(vertices), lambda: _best_rule_weight(trial.known, vertices)
     )
-    report_quality("recommendations", found, output)
-    numbered = suggestions.withColumn("position", F.col("position").cast("long"))
+    suggestions = materialize(_suggestions(candidates, rule_weight))
+    baseline = _best(candidates.where("rank IS NOT NULL"), "rank")
+    lists = {"share_found": suggestions, "share_found_by_popularity": baseline}
+    report_quality("recommendations", trial.shares_found(lists), output)
+    numbered = suggestions.selectExpr("src", "bigint(position) AS position", "dst")
     return archive.with_names(numbered, src="distribution", dst="suggestion")

@@ -29,7 +29,7 @@ def output(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(spark, background, folder, output):
+def results(spark, background, data_dir, folder, output):
     """Each predictor also runs on a copy of the archive in which the answers are falsified."""
     archive = Archive.open(spark, folder)
     held_out = [row[1] for row in defined_rows(folder, "indexed") if row[0] % 5 == 0]
@@ -51,8 +51,21 @@ def results(spark, background, folder, output):
             }
         )
     )
+    # A third of all requirements go to the main hub, and another third come from one release.
+    large = Archive.open(spark, data_dir / "sf0.1")
+    declared, third = large["src_meta_dependency"], F.expr("pmod(hash(release, module), 3)")
+    hub, bundle = declared.agg(F.mode("module")).first()[0], min(large.indexed.collect()).release
+    skewed = large.replace(
+        src_meta_dependency=declared.withColumns(
+            {
+                "module": F.when(third == 0, hub).otherwise(F.col("module")),
+                "release": F.when(third == 1, bundle).otherwise(F.col("release")),
+            }
+        )
+    )
     runs = {
         "recommendations": (recommend_dependencies, archive),
+        "skewed recommendations": (recommend_dependencies, skewed),
         "failures": (predict_failing_release, archive),
         "falsified failures": (predict_failing_release, swapped),
         "ratings": (predict_rating, archive),
@@ -154,3 +167,9 @@ def test_recommendations_find_more_hidden_edges_than_popularity(spark, results,
     assert found > baseline
     quality = reported(spark, output, "recommendations")
     assert quality == pytest.approx((len(hidden), found, baseline))
+
+
+def test_recommendations_beat_popularity_on_hot_keys(spark, results, output):
+    results("skewed recommendations")
+    hidden_edges, found, baseline = reported(spark, output, "skewed recommendations")
+    assert hidden_edges >= 500 and found > baseline
