@@ -28,7 +28,7 @@ def _attempt(install: int, offers: dict, banned: frozenset) -> tuple[dict, list[
             return chosen, [] if requirer is None else [banned | {requirer}]
         if needed not in chosen:
             chosen[needed] = newest = max(admitted)
-            needs += [(newest, need["dst"], need["intervals"]) for need in admitted[newest]["needs"]]
+            needs += [(newest, own["dst"], own["intervals"]) for own in admitted[newest]["needs"]]
         elif chosen[needed] not in admitted:
             refused = {offer["serial"] for offer in left} - admitted.keys()
             return chosen, [banned | {requirer}, banned | refused]

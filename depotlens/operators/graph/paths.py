@@ -79,7 +79,8 @@ def _by_root_buckets(closure: Closure, search: Callable[[DataFrame], DataFrame])
 
 
 def _search_deepest_chains(vertices: DataFrame, closure: Closure) -> DataFrame:
-    named = materialize(closure.edges().join(vertices.selectExpr("id AS dst", "distribution"), "dst"))
+    names = vertices.selectExpr("id AS dst", "distribution")
+    named = materialize(closure.edges().join(names, "dst"))
     longer = "struct(value.depth + 1 AS depth, array_append(value.path, distribution) AS path)"
     remotest = "min_by(value, struct(-value.depth, element_at(value.path, -1), id)) AS chain"
 

@@ -147,8 +147,8 @@ class Reach:
         if self.landmarks:
             sides = self.landmarks.sides
             sizes = self.landmarks.classes.join(sides.groupBy(far_side).count(), far_side)
-            sizes = materialize(sizes.groupBy(own_side, "graphs").agg(F.sum("count").alias("count")))
-            rows = rows.union(sides.join(sizes, own_side).select(rows.columns))
+            sizes = sizes.groupBy(own_side, "graphs").agg(F.sum("count").alias("count"))
+            rows = rows.union(sides.join(materialize(sizes), own_side).select(rows.columns))
             # A vertex on a cycle through a landmark was counted among its own.
             rows = rows.union(sides.selectExpr("id", _THROUGH, "-1L"))
         sums = ", ".join(f"sum(getbit(graphs, {bit}) * count)" for bit in range(self._variants))

@@ -8,12 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.functions.dates import epoch_seconds
-from depotlens.operators.graph.propagation import (
-    nearest_other_target,
-    nearest_target,
-    propagate,
-    reverse_edges,
-)
+from depotlens.operators.graph.nearest import nearest_target
+from depotlens.operators.graph.propagation import propagate, reverse_edges
 from depotlens.operators.graph.reach import Reach
 from depotlens.plans.archive import Archive, Data
 from depotlens.runtime.parallel import side_by_side
@@ -83,7 +79,7 @@ def license_exposure(spark: SparkSession, data: Data) -> DataFrame:
     counts, nearest = side_by_side(
         spark,
         lambda: _count_reached(licences, edges, "license").toDF("root", "kind", "count"),
-        lambda: nearest_other_target(licences, edges),
+        lambda: nearest_target(licences, edges, itself=False),
     )
     return (
         nearest.join(counts, F.expr("id = root AND license <=> kind"))

@@ -22,7 +22,7 @@ def resolve_install_versions(spark: SparkSession, data: Data) -> DataFrame:
     the rows do not meet, and ``missing_module`` one that neither an indexed distribution nor the
     language provides. ``unreadable_range`` is a range of the member that restricted nothing
     because it cannot be read. A distribution of which no release can be installed has a single
-    unresolved row: that of its newest stable release, or one with a null ``release`` if it has none.
+    unresolved row: that of its newest stable release, with a null ``release`` if it has none.
 
     A module is taken to have the version of its release, and the provider that the index names.
     """

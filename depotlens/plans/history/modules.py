@@ -1,4 +1,4 @@
-"""The modules that each release shipped: their versions, their shippers and the ranges they meet."""
+"""The modules that each release shipped: their versions, shippers and the ranges they meet."""
 
 from __future__ import annotations
 
@@ -66,7 +66,8 @@ def match_version_ranges(spark: SparkSession, data: Data) -> DataFrame:
         each = _shipped_versions(archive).groupBy("module", "released", "release")
         each = each.agg(F.expr("IF(every(order IS NOT NULL), collect_set(order), NULL) AS orders"))
         each = each.selectExpr("*", "1L AS admitted", "struct(released, release) AS newest")
-        return materialize(each.groupBy("module", F.sort_array("orders").alias("orders")).agg(*sums))
+        alike = each.groupBy("module", F.sort_array("orders").alias("orders"))
+        return materialize(alike.agg(*sums))
 
     ranges, offers = side_by_side(spark, lambda: materialize(declared), by_orders)
     # Nearly every release has one readable version of a module, and is counted through its order.

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph import UnfinishedError, closure, components, cycles, paths
+from depotlens.operators.graph.nearest import nearest_target
 from depotlens.operators.graph.pagerank import pagerank
-from depotlens.operators.graph.propagation import estimate_reach, nearest_other_target
+from depotlens.operators.graph.propagation import estimate_reach
 from depotlens.operators.graph.reach import Reach
 from tests.support import assert_rows, frame, rows_of
 
@@ -81,7 +82,7 @@ def results(spark, background):
         "communities": grouping,
         "ranks": lambda: rows_of(pagerank(vertices.select("id"), edges)),
         "closure": lambda: rows_of(closure.transitive_closure(vertices, edges)),
-        "targets": lambda: rows_of(nearest_other_target(targets, edges)),
+        "targets": lambda: rows_of(nearest_target(targets, edges, itself=False)),
         "islands": lambda: rows_of(components.connected_components(edges)),
         "longest": lambda: rows_of(paths.longest_path_lengths(acyclic)),
         "unfinished": lambda: closure.transitive_closure(vertices, edges, max_passes=1),
