@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from depotlens.operators.skew import splittable
@@ -25,6 +25,11 @@ class Layout:
     def required(self) -> list[str]:
         return [name for name in self.columns if name not in self.optional]
 
+    @property
+    def incomplete(self) -> str:
+        """SQL for whether a row lacks a required value."""
+        return " OR ".join(f"`{name}` IS NULL" for name in self.required)
+
     @property
     def schema(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
@@ -122,10 +127,10 @@ def validate(tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout]) ->
     """Per table its ``row_count``, ``null_rows`` and ``repeated_keys``, at one shuffle each."""
 
     def summary(table: DataFrame, layout: Layout) -> DataFrame:
-        incomplete = " OR ".join(f"`{name}` IS NULL" for name in layout.required)
+        incomplete = F.expr(f"count_if({layout.incomplete}) AS _incomplete")
         return (
             table.groupBy(*layout.primary_key)
-            .agg(F.expr("count(*) AS _rows"), F.expr(f"count_if({incomplete}) AS _incomplete"))
+            .agg(F.expr("count(*) AS _rows"), incomplete)
             .selectExpr(
                 "coalesce(sum(_rows), 0) AS row_count",
                 "coalesce(sum(_incomplete), 0) AS null_rows",
@@ -134,3 +139,18 @@ def validate(tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout]) ->
         )
 
     return stack_reports((name, summary(table, layouts[name])) for name, table in tables.items())
+
+
+def validating(table: DataFrame, layout: Layout, figures: Observation) -> DataFrame:
+    """The same rows, giving ``figures`` what ``validate`` reports as they pass.
+
+    This needs no shuffle of its own if the table is laid out by its primary key.
+    """
+    same_key = Window.partitionBy(*layout.primary_key).orderBy(*layout.primary_key)
+    observed = table.withColumn("_nth", F.row_number().over(same_key)).observe(
+        figures,
+        F.expr("count(*) AS row_count"),
+        F.expr(f"count_if({layout.incomplete}) AS null_rows"),
+        F.expr("count_if(_nth = 2) AS repeated_keys"),
+    )
+    return observed.drop("_nth")

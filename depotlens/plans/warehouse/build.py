@@ -8,7 +8,8 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.operators import constraints
@@ -17,10 +18,10 @@ from depotlens.operators.tables import LAYOUTS, STORAGE_ORDER, coverage_report
 from depotlens.plans.archive import Archive, Data
 from depotlens.plans.warehouse.assembly import assemble, with_mirror_sources, with_ratings_file
 from depotlens.runtime.parallel import side_by_side
-from depotlens.runtime.scratch import output_folder, scratch_scope, store
+from depotlens.runtime.scratch import materialize, output_folder, scratch_scope
 from depotlens.sinks import publish as publishing
 from depotlens.sinks import snapshot
-from depotlens.sinks.versions import VersionLog
+from depotlens.sinks.versions import Draft, VersionLog
 from depotlens.sources.freshness import source_age
 
 # A rebuild reports unless it is told to be quiet, whatever level other loggers have.
@@ -66,16 +67,37 @@ def log_report(title: str, report: DataFrame, level: int = logging.INFO) -> list
     return rows
 
 
+def _check(tables: dict[str, DataFrame], output: str) -> tuple[DataFrame, Draft | None]:
+    """The validation report, and a finished draft if that can be made outside the output.
+
+    The shuffle that puts each table of the draft in key order then serves the validation too.
+    """
+    spark = snapshot.session_of(tables)
+    draft = VersionLog(spark, snapshot_path(output)).begin()
+    if not draft.in_scratch:
+        return materialize(constraints.validate(tables, LAYOUTS)), None
+    seen = {name: Observation() for name in tables}
+    ordered = {name: snapshot.sort_table(tables[name], STORAGE_ORDER[name]) for name in tables}
+    watched = {n: constraints.validating(ordered[n], LAYOUTS[n], seen[n]) for n in tables}
+    snapshot.write_tables(draft, watched, {})
+    rows = [{"table_name": name, **figures.get} for name, figures in seen.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows)), draft
+
+
 def release(
     tables: dict[str, DataFrame],
     output: str,
     publish: str | None = None,
     verify_copies: bool = False,
     keep: int = 1,
+    draft: Draft | None = None,
 ) -> dict[str, DataFrame]:
-    """Store the tables, publish them if there is a name, and only then free earlier builds."""
+    """Store the tables or commit their ``draft``, publish them, and then free earlier builds."""
     places = [snapshot_path(output)]
-    stored = snapshot.write_snapshot(tables, places[0], STORAGE_ORDER)
+    if draft:
+        stored = snapshot.commit_tables(draft, tables)
+    else:
+        stored = snapshot.write_snapshot(tables, places[0], STORAGE_ORDER)
     if publish is not None:
         places.append(publication_path(output, publish))
         copy = publishing.publish_compressed if verify_copies else publishing.publish_unverified
@@ -134,16 +156,18 @@ def rebuild(
             lambda: assemble(archive, ratings=ratings, closed_statuses=closed_statuses),
             lambda: tell("source age", lambda: source_age(archive.sources, now)),
         )
-        checked, _ = side_by_side(
+        (report, draft), _ = side_by_side(
             spark,
-            lambda: store(constraints.validate(tables, LAYOUTS), faulty=f"any({HAS_VIOLATIONS})"),
+            lambda: _check(tables, output),
             lambda: tell("merge coverage", lambda: coverage_report(tables["distribution"])),
         )
-        report, valid = scope.keep(checked), not (checked["faulty"] or malformed)
+        valid = not malformed and scope.keep(report).where(HAS_VIOLATIONS).isEmpty()
         tell("table", lambda: report)
         if valid:
-            tables = release(tables, output, publish, verify_copies, keep)
+            tables = release(tables, output, publish, verify_copies, keep, draft)
         else:
+            if draft:
+                draft.discard()
             tables = {name: scope.keep(table) for name, table in tables.items()}
             log_report("violations", report.where(HAS_VIOLATIONS), logging.WARNING)
             log.warning("refused, with %d malformed ratings; %s is unchanged", malformed, output)

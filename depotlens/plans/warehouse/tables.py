@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from depotlens.operators import tables
 from depotlens.plans.archive import Archive, Data
 from depotlens.plans.warehouse.assembly import dependency_table, distribution_table
+from depotlens.runtime.scratch import scratch_scope
 from depotlens.sinks.snapshot import write_table
 
 
@@ -19,6 +20,7 @@ def build_author(spark: SparkSession, data: Data, output: str | None = None) ->
     return _stored(tables.build_author(Archive.open(spark, data)["src_auths"]), "author", output)
 
 
+@scratch_scope()
 def build_distribution(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Indexed distributions with upload date, tests, metadata, rating, weight and volatility."""
     return _stored(distribution_table(Archive.open(spark, data)), "distribution", output)
@@ -29,12 +31,14 @@ def build_module(spark: SparkSession, data: Data, output: str | None = None) ->
     return _stored(Archive.open(spark, data).modules, "module", output)
 
 
+@scratch_scope()
 def build_requires(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The modules that each indexed release requires, provided or not, with cleaned versions."""
     cleaned = Archive.open(spark, data).cleaned_requirements
     return _stored(tables.build_requires(cleaned), "requires", output)
 
 
+@scratch_scope()
 def build_dependency(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Which distribution needs which in each phase, found through the modules' providers."""
     return _stored(dependency_table(Archive.open(spark, data)), "dependency", output)

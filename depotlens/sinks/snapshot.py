@@ -34,20 +34,22 @@ def write_tables(draft: Draft, tables: Tables, order: SortKeys) -> None:
     run_together(session_of(tables), {name: partial(write, name) for name in tables})
 
 
-def write_snapshot(tables: Tables, path: str, order: SortKeys) -> dict[str, DataFrame]:
-    """Replace the snapshot at ``path`` with ``tables`` and return them as stored."""
-    spark = session_of(tables)
-    log = VersionLog(spark, path)
-    draft = log.begin()
-    write_tables(draft, tables, order)
+def commit_tables(draft: Draft, tables: Tables) -> dict[str, DataFrame]:
+    """Make a draft of ``tables`` the current snapshot and return them as stored."""
     draft.commit()
-    stored = log.current().path
     return {
-        name: spark.read.schema(table.schema).parquet(f"{stored}/{name}")
+        name: table.sparkSession.read.schema(table.schema).parquet(f"{draft.target.path}/{name}")
         for name, table in tables.items()
     }
 
 
+def write_snapshot(tables: Tables, path: str, order: SortKeys) -> dict[str, DataFrame]:
+    """Replace the snapshot at ``path`` with ``tables`` and return them as stored."""
+    draft = VersionLog(session_of(tables), path).begin()
+    write_tables(draft, tables, order)
+    return commit_tables(draft, tables)
+
+
 def read_snapshot(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The tables of the current snapshot. They stay readable for as long as it is kept."""
     stored = VersionLog(spark, path).current().path

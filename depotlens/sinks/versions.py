@@ -45,11 +45,12 @@ class Draft:
     def __init__(self, spark: SparkSession, target: ScratchFolder):
         self.target = target
         staging = scratch_folder(spark, "draft")
-        self._folder = staging if staging.moves_cheaply_to(self.target) else self.target
+        self.in_scratch = staging.moves_cheaply_to(target)
+        self._folder = staging if self.in_scratch else target
         self.path = self._folder.path
 
     def commit(self) -> None:
-        if self._folder is not self.target:
+        if self.in_scratch:
             self._folder.move_to(self.target)
         self.target.touch(COMMIT_MARKER)
 

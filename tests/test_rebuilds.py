@@ -44,7 +44,7 @@ def runs(spark, background, small, small_folder, tmp_path_factory):
 def test_a_rebuild_logs_unasked_and_frees_its_scratch(spark, runs, small_folder, tmp_path, caplog):
     with scratch.scratch_scope() as scope:
         built = build.rebuild(spark, small_folder, str(tmp_path), publish=None)
-        assert len(scope.folders) == 1 and built.report.count() == 6
+        assert not scope.folders and built.report.count() == 6
     assert {title: len(rows) for title, rows in built.figures.items()} == {
         "source age": 4,
         "table": 6,
