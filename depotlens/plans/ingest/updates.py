@@ -18,6 +18,8 @@ from depotlens.sinks.snapshot import write_table
 from depotlens.sources import documents, listings
 from depotlens.sources.ratings import parse_ratings
 
+METRICS_SCHEMA = "id bigint, distribution string, weight bigint, volatility bigint"
+
 
 def _target(rows: DataFrame, name: str, key: str, output: str | None) -> KeyedTable:
     spark = rows.sparkSession
@@ -121,27 +123,30 @@ def merge_metadata_delta(spark: SparkSession, data: Data, output: str | None = N
 def refresh_graph_metrics(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Update stored weights and volatilities for the mirror's documents; list those that moved.
 
-    Only the documents of indexed releases are parsed. The graphs before and after share most
-    of their paths, so they are closed together as two states. The index must be the one that
-    the figures were stored for.
+    Only the documents of indexed releases are parsed. Once figures are stored, only the new graph
+    is measured. The first run needs the old one too; the two share most of their paths, so they
+    are closed together. The index must be the one that the figures were stored for.
     """
     archive = Archive.open(spark, data)
     vertices = archive.vertices
     scans = documents.scan_documents(archive["meta_documents"], releases=vertices)
     scans = materialize(scans.where("meta = 1"))
-    before, after = 0b01, 0b10
+    path = f"{output_folder(spark, output, 'graph_metrics')}/graph_metrics"
+    table = KeyedTable(spark, path, METRICS_SCHEMA, ["id"])
+    after, before, states = (0b01, 0b00, 1) if table.exists() else (0b01, 0b10, 2)
     lifetime = f"IF(meta IS NULL, {before | after}, {before}) AS states"
     prebuilt = archive["src_meta_dependency"].join(scans, "release", "left")
     extracted = documents.extract_meta_dependency(scans).select("release", "module", F.lit(after))
     declared = prebuilt.selectExpr("release", "module", lifetime).union(extracted)
-    requirements = staging.stage_requires(vertices, declared)
+    requirements = staging.stage_requires(vertices, declared.where("states <> 0"))
     links = link_requirements(requirements, archive["src_mods"], vertices)
-    in_both = vertices.selectExpr("id", "distribution", "explode(array(0, 1)) AS state")
-    figures = materialize(metrics_by_state(in_both, links, states=2))
+    each_state = F.explode(F.lit(list(range(states)))).alias("state")
+    placed = vertices.select("id", "distribution", each_state)
+    figures = materialize(metrics_by_state(placed, links, states))
 
-    table = _target(figures.where("state = 0").drop("state"), "graph_metrics", "id", output)
+    table.initialize(figures.where("state = 1"))
     old = table.read().selectExpr("id", "weight AS old_weight", "volatility AS old_volatility")
-    compared = figures.where("state = 1").join(old, "id", "left")
+    compared = figures.where("state = 0").join(old, "id", "left")
     moved = compared.where("NOT (weight <=> old_weight AND volatility <=> old_volatility)")
     table.merge(moved)
     return moved.selectExpr(
