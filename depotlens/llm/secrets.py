@@ -9,18 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.batches import Columns, text_column, with_text_results
+from depotlens.llm.batches import Columns, with_text_results
 from depotlens.llm.kernels.automaton import SEPARATOR, Automaton
-from depotlens.llm.kernels.ragged import to_lists
+from depotlens.llm.kernels.ragged import overlap_runs, to_lists
 from depotlens.llm.kernels.texts import Texts
 
 PLACEHOLDER = "[REDACTED]"
+SECRETS_COLUMN = "secrets array<struct<kind: string, start: int, secret_start: int, `end`: int>>"
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,8 @@ class _Scanner:
                     if end - secret_start >= rule.min_length:
                         yield start, number, secret_start, end
 
-    def __call__(self, column: pa.Array) -> Columns:
+    def _scan(self, column: pa.Array) -> tuple[Texts, np.ndarray, pa.Array]:
+        """The texts, their sorted matches in bytes, and each text's list of them in code points."""
         texts = Texts.of(column)
         data = np.frombuffer(texts.raw, np.uint8).copy()
         data[texts.bounds[1:] - 1] = SEPARATOR
@@ -95,7 +98,23 @@ class _Scanner:
         kinds = pa.array([rule.kind for rule in self.rules]).take(numbers)
         fields = ["kind", "start", "secret_start", "end"]
         spans = pa.StructArray.from_arrays([kinds, *(places[1:] - places[0])], fields)
-        return [to_lists(spans, bounds)]
+        return texts, matches, to_lists(spans, bounds)
+
+    def find(self, column: pa.Array) -> Columns:
+        return [self._scan(column)[2]]
+
+    def redact(self, placeholder: bytes, column: pa.Array) -> Columns:
+        """The matches, and the redacted text where there are any."""
+        texts, matches, lists = self._scan(column)
+        starts, ends = matches[np.argsort(matches[:, 2]), 2:].T
+        runs = overlap_runs(starts, ends)
+        starts, ends = starts[runs], np.maximum.reduceat(ends, runs)
+        bounds, redacted = np.searchsorted(starts, texts.bounds), [None] * len(texts)
+        for row in np.flatnonzero(np.diff(bounds)):
+            own = slice(bounds[row], bounds[row + 1])
+            clear = zip([texts.bounds[row], *ends[own]], [*starts[own], texts.bounds[row + 1] - 1])
+            redacted[row] = placeholder.join(texts.raw[low:high] for low, high in clear).decode()
+        return [lists, redacted]
 
 
 def find_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -104,8 +123,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) ->
     Ends are exclusive. Matches are ordered by start, and at the same start as their rules are.
     Those of different rules may overlap. A null or empty text has none.
     """
-    columns = "secrets array<struct<kind: string, start: int, secret_start: int, `end`: int>>"
-    return with_text_results(documents, _Scanner(rules), columns)
+    return with_text_results(documents, _Scanner(rules).find, SECRETS_COLUMN)
 
 
 def redact_secrets(
@@ -116,24 +134,6 @@ def redact_secrets(
     Contexts such as ``password=`` stay, and secrets that overlap get one placeholder. Texts without
     a secret stay as they are, null ones too. ``secrets`` still refers to the original text.
     """
-    text = text_column()
-    spans = F.array_sort(F.expr("transform(secrets, s -> struct(s.secret_start, s.`end`))"))
-
-    def cut_out(done, span):
-        clear = F.substring(text, done["end"] + 1, span["secret_start"] - done["end"])
-        apart = span["secret_start"] >= done["end"]
-        more = F.when(apart, F.concat(clear, F.lit(placeholder))).otherwise("")
-        return F.struct(
-            F.concat(done["text"], more).alias("text"),
-            F.greatest(done["end"], span["end"]).alias("end"),
-        )
-
-    redacted = F.aggregate(
-        spans,
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
-        cut_out,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
-    return find_secrets(documents, rules).withColumn(
-        "text", F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text"))
-    )
+    redact = partial(_Scanner(rules).redact, placeholder.encode())
+    scanned = with_text_results(documents, redact, f"{SECRETS_COLUMN}, _redacted string")
+    return scanned.withColumn("text", F.coalesce("_redacted", "text")).drop("_redacted")

@@ -31,11 +31,13 @@ def spans_by_backtracking(text):
 
 
 def test_automata_agree_with_backtracking():
-    data = "".join(random.Random(1).choices("aabbcdAB", k=1500)).encode() + b"a" + b"bc" * 900 + b"d"
+    data = "".join(random.Random(1).choices("aabbcdAB", k=1500)).encode()
+    data += b"a" + b"bc" * 900 + b"d"
     compiled = [re.compile(pattern.encode()) for pattern in PATTERNS]
     finder, reader = Automaton.compile(PATTERNS, finds_starts=True), Automaton.compile(PATTERNS)
     starts = finder.accepts[finder.states(data[::-1])[::-1]]
-    assert starts.tolist() == [[bool(p.match(data, at)) for p in compiled] for at in range(len(data))]
+    for at, found in enumerate(starts.tolist()):
+        assert found == [bool(pattern.match(data, at)) for pattern in compiled]
     for at in range(300):
         ends = [[end for end in range(at, at + 40) if p.fullmatch(data, at, end)] for p in compiled]
         assert reader.longest_matches(data, at) == [max(own, default=at) for own in ends]
@@ -68,8 +70,10 @@ def test_spans_equal_those_of_backtracking(spark):
 
 def test_redaction_leaves_contexts_and_clean_texts(spark):
     texts = [f'é token = "{"ab12" * 8}" and AKIA{"Q7" * 8}.', "f" * 30, "secret: short", None]
+    texts += ["token=abcdef " * 50_000]
     redacted = redact_secrets(documents(spark, enumerate(texts)))
-    expected = ['é token = "[REDACTED]" and [REDACTED].', "[REDACTED]", *texts[2:]]
+    expected = ['é token = "[REDACTED]" and [REDACTED].', "[REDACTED]", *texts[2:4]]
+    expected += ["token=[REDACTED] " * 50_000]
     assert_rows(redacted.select("doc_id", "text"), enumerate(expected))
     assert not find_secrets(redacted).where("size(secrets) > 0").count()
 
