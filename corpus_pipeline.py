@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from depotlens.llm import contamination, mixing, near_duplicates, quality, secrets
 from depotlens.llm.batches import save
-from depotlens.llm.queries import read_labels, read_table
+from depotlens.llm.queries import line_model, read_table
 from depotlens.runtime.scratch import scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -23,7 +23,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Null and empty texts go. Every row is judged by its own text alone.
     """
-    model = quality.fit_line_model(docs, read_labels(spark, sf_dir, "quality"))
+    model = line_model(spark, docs, sf_dir)
     return quality.assess_quality(docs, model).where("kept").select(DOCUMENT_COLUMNS)
 
 

@@ -22,6 +22,7 @@ from depotlens.llm import (
     token_counts,
     toxicity,
 )
+from depotlens.runtime.files import Folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -33,6 +34,13 @@ def read_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
     return read_table(spark, folder, "labels").select("doc_id", F.col(column).alias("label"))
 
 
+def line_model(spark: SparkSession, documents: DataFrame, folder: str) -> quality.LineModel:
+    """The line labeller, trained on the folder's quality labels if it has any."""
+    if not Folder(spark, folder).contains("labels.parquet"):
+        return quality.PRIOR_MODEL
+    return quality.fit_line_model(documents, read_labels(spark, folder, "quality"))
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
@@ -44,7 +52,7 @@ def _listed(values: Column) -> Column:
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, content share and verdict, from a field trained on the labels."""
     documents = read_table(spark, folder)
-    model = quality.fit_line_model(documents, read_labels(spark, folder, "quality"))
+    model = line_model(spark, documents, folder)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return quality.assess_quality(documents, model).select(
         "doc_id", *counts, "base_failed", "kept", "content_share"
@@ -142,4 +150,4 @@ def document_tokens(spark: SparkSession, folder: str, model_file: str | None = N
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to earlier ones in runs of 13 words, and a digest of the rest."""
     cut = substrings.remove_repeated_passages(read_table(spark, folder))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")

@@ -110,7 +110,8 @@ def _terminal_scores(
     forward = np.zeros(1, np.int64)
     open_counts, open_states, open_scores = forward.copy(), forward[:0], forward[:0]
     for depth in range(lengths.max(initial=0)):
-        keys, node = np.unique(node << CHAR_BITS | chars[starts[alive] + depth], return_inverse=True)
+        steps = node << CHAR_BITS | chars[starts[alive] + depth]
+        keys, node = np.unique(steps, return_inverse=True)
         parent, char = keys >> CHAR_BITS, keys & ((1 << CHAR_BITS) - 1)
 
         # Each node extends its parent's open pieces, and in its last slot begins a new one.

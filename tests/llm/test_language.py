@@ -28,8 +28,9 @@ def test_kernel_counts_shared_ngrams():
 
 def test_unseen_and_odd_texts(spark):
     rng = random.Random(1)
-    known = [(n, prose(rng, 2, lang), lang) for n, lang in enumerate(["aa"] * 80 + ["bb", "cc"] * 6)]
-    known += [known[0], (200, None, "dd"), (201, "12", "dd"), (202, "text", None), (None, "a", "ee")]
+    languages = ["aa"] * 80 + ["bb", "cc"] * 6
+    known = [(n, prose(rng, 2, lang), lang) for n, lang in enumerate(languages)]
+    known += [known[0], (200, None, "dd"), (201, "12", "dd"), (202, "ko", None), (None, "a", "ee")]
     model = fit_language_model(frame(spark, known, COLUMNS), max_rows=40, landmarks=12)
     assert model.languages == list(SYLLABLES)
 

@@ -41,8 +41,8 @@ def test_matches_equal_a_search_at_every_position(spark):
 
 def test_other_words_lower_the_score_by_their_rarity(spark):
     templates = [Template("own", "the gracious {open wombat} terms")]
-    texts = ["The gracious open wombat terms", "the x open wombat terms", "the open x wombat", "the"]
-    table = documents(spark, enumerate(texts))
+    texts = ["The gracious open wombat terms", "the x open wombat terms", "the open x wombat"]
+    table = documents(spark, enumerate([*texts, "the"]))
     rarity = word_rarity(table, templates)
     assert rarity["gracious"] > rarity["terms"] > rarity["the"]
     scores = [[m.score for m in row.licenses] for row in scan_licenses(table, templates).collect()]

@@ -82,7 +82,7 @@ def test_blocks_hold_the_words_that_usage_reports(spark, rows):
 
 def test_shard_counts_vary_like_multinomial_ones(spark):
     table = frame(spark, [(1, "a", "w " * 20_000), (2, "b", "w " * 20_000)], COLUMNS)
-    weights = frame(spark, [("a", 1.0), ("b", 3.0), ("absent", 5.0)], "source string, weight double")
+    weights = frame(spark, [("a", 1.0), ("b", 3.0), ("none", 5.0)], "source string, weight double")
     counts = plan_mix(table, weights, block_words=1, shard_blocks=100).shard_counts()
     counts = [count for _, _, count in rows_of(counts.where("source_no = 1"))]
     assert statistics.mean(counts) == 25

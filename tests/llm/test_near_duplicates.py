@@ -11,7 +11,7 @@ from depotlens.llm.near_duplicates import drop_near_duplicates, group_near_dupli
 from depotlens.llm.queries import near_duplicate_groups
 from tests.llm import corpora
 from tests.llm.corpora import documents, edited, prose
-from tests.support import assert_rows
+from tests.support import assert_as_defined, assert_rows
 
 
 def groups_from_all_pairs(rows, width):
@@ -24,10 +24,12 @@ def groups_from_all_pairs(rows, width):
             for member in (merged := groups[a] | groups[b]):
                 groups[member] = merged
     least = [min({rows[n][0] for n in group} - {None}, default=None) for group in groups]
-    return [(row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, least)]
+    return [(n, len(own), first, n == first) for (n, _), own, first in zip(rows, sets, least)]
 
 
-@pytest.mark.parametrize("scheme", [HammingScheme(), HammingScheme(4, 5, 2), HammingScheme(9, 2, 0)])
+@pytest.mark.parametrize(
+    "scheme", [HammingScheme(), HammingScheme(4, 5, 2), HammingScheme(9, 2, 0)]
+)
 def test_signatures_within_the_distance_always_share_a_probe(scheme):
     rng = np.random.default_rng(0)
     one = rng.integers(0, 255, (500, scheme.length), np.uint8)
@@ -83,3 +85,4 @@ def test_report_on_the_sample(spark, data_dir):
     rows = corpora.read_rows(data_dir / "sf0.01", "documents", "doc_id", "text")
     report = near_duplicate_groups(spark, str(data_dir / "sf0.01"))
     assert_rows(report, groups_from_all_pairs(rows, 2))
+    assert_as_defined(report, data_dir / "sf0.01", "near_duplicate_groups")

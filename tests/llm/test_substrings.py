@@ -11,7 +11,7 @@ from depotlens.llm.queries import repeated_passages
 from depotlens.llm.substrings import remove_repeated_passages
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose, spaced_words, windows
-from tests.support import assert_rows
+from tests.support import assert_as_defined, assert_rows
 
 
 def cut_by_lookup(rows, width):
@@ -93,4 +93,6 @@ def test_report_on_the_sample(spark, data_dir):
         (*counts, hashlib.sha256(kept.encode()).hexdigest())
         for *counts, kept in cut_by_lookup(rows, 13)
     ]
-    assert_rows(repeated_passages(spark, str(data_dir / "sf0.01")), expected)
+    report = repeated_passages(spark, str(data_dir / "sf0.01"))
+    assert_rows(report, expected)
+    assert_as_defined(report, data_dir / "sf0.01", "repeated_passages")

@@ -23,7 +23,8 @@ def test_unseen_misspellings_and_odd_rows(spark):
     rng = random.Random(1)
     known = [(n, text_with(rng, rng.choices(INSULTS, k=2 * (n % 5 == 0)))) for n in range(200)]
     labels = [*((n, int(n % 5 == 0)) for n in range(202)), (0, 1), (1, None), (None, 1)]
-    model = fit_toxicity_model(documents(spark, [*known, (201, None)]), frame(spark, labels, LABELS))
+    known.append((201, None))
+    model = fit_toxicity_model(documents(spark, known), frame(spark, labels, LABELS))
 
     texts = [text_with(rng, [word] * 3) for word in MISSPELLED]
     rows = corpora.with_odd_rows([*(text_with(rng, []) for _ in range(20)), *texts, "calm"])
