@@ -29,9 +29,10 @@ MAX_PASSES = 1000
 # A pass may derive about this many candidates for each pair that is already known.
 CANDIDATES_PER_PAIR = 32
 # Candidates are counted rather than estimated once a root has this many pairs in a layer, or
-# once the estimate reaches this size.
+# once the estimate reaches this size, or if the worst case is this many times the room left.
 WIDE_ROOT_PAIRS = 1000
 COUNT_ABOVE_CANDIDATES = 50_000_000
+WORST_CASE_ROOMS = 4
 # A rim of up to this many pairs, a few megabytes, is broadcast.
 BROADCAST_RIM_PAIRS = 250_000
 # A closure is dense once it is about to outgrow both of these.
@@ -119,8 +120,8 @@ class Closure:
                 raise UnfinishedError(f"the closure is still growing after {max_passes} passes")
             rim = self._layers[-1].rows.where("rim <> 0")
             known = read_together(self._layers)
-            candidates = self._candidates_by_stride(rim, known)
             room = max_rows - self.pair_count
+            candidates = self._candidates_by_stride(rim, known, room)
             if candidates[0] > room:
                 return False
             budget = min(room, CANDIDATES_PER_PAIR * self.pair_count)
@@ -145,10 +146,12 @@ class Closure:
     def _has_wide_root(self) -> bool:
         return any(layer["widest"] > WIDE_ROOT_PAIRS for layer in self._layers)
 
-    def _candidates_by_stride(self, rim: DataFrame, known: DataFrame) -> list[float]:
+    def _candidates_by_stride(self, rim: DataFrame, known: DataFrame, room: float) -> list[float]:
         """How many rows joining the rim to the first layer, the first two, ... would give."""
         rim_per_root = self._layers[-1]["rim"] / self._layers[0]["roots"]
-        if rim_per_root * self.pair_count < COUNT_ABOVE_CANDIDATES and not self._has_wide_root():
+        worst_case = self._layers[-1]["rim"] * sum(layer["widest"] for layer in self._layers)
+        risky = self._has_wide_root() or worst_case > WORST_CASE_ROOMS * room
+        if rim_per_root * self.pair_count < COUNT_ABOVE_CANDIDATES and not risky:
             return list(accumulate(rim_per_root * layer["pairs"] for layer in self._layers))
         counted = join_size(rim.selectExpr("node AS root"), known, "root", "layer")
         per_layer = {row.layer: row.rows for row in counted.collect()}

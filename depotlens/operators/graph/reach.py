@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from depotlens.operators.graph.closure import Closure, reachability
 from depotlens.operators.graph.pivots import busiest_pivots, sides_of
 from depotlens.operators.ranking import MASK_BITS
-from depotlens.operators.skew import join_size, splittable
+from depotlens.operators.skew import join_size
 from depotlens.runtime.scratch import materialize, scratch_scope
 
 # Landmarks that are chosen together carry at least this share of the busiest one's paths.
