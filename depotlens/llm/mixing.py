@@ -23,7 +23,8 @@ PERMUTATION_STEPS = 24
 # task has to walk a whole source.
 MIN_BUCKET_BITS = 10
 ROWS_PER_BUCKET = 20_000
-DRAWS_PER_TASK_ROW = 4096
+DRAWS_PER_ROW = 4096
+SLOTS_PER_TASK = 250_000
 
 
 def permute(index: Column, size: Column, key: Column) -> Column:
@@ -100,6 +101,11 @@ class Mix:
     shard_blocks: int
     seed: int
 
+    def _spread(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Rows that each stand for many slots need more tasks than their size would get them."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(max(self.n_slots // SLOTS_PER_TASK, 2 * cores), *keys)
+
     def shard_counts(self) -> DataFrame:
         """(shard, source_no, count): how many of each shard's slots go to each source.
 
@@ -107,14 +113,13 @@ class Mix:
         chance moves no source off its target. Such counts are those of a uniformly random
         arrangement of all draws, which is what is computed.
         """
-        step = DRAWS_PER_TASK_ROW
+        step = DRAWS_PER_ROW
         chunks = self.sources.where("draws > 0").selectExpr(
             "source_no",
             "first_draw + draws - 1 AS last",
             f"explode(sequence(first_draw, first_draw + draws - 1, {step})) AS first",
         )
-        tasks = max(self.n_slots >> 20, self.sizes.sparkSession.sparkContext.defaultParallelism)
-        draws = chunks.repartition(tasks, "first").selectExpr(
+        draws = self._spread(chunks, "first").selectExpr(
             "source_no", f"explode(sequence(first, least(first + {step - 1}, last))) AS draw"
         )
         slot = permute(F.col("draw"), F.lit(max(self.n_slots, 1)), F.lit(self.seed))
@@ -133,12 +138,15 @@ class Mix:
             }
         )
         turns = (
-            counts.join(self.sources, "source_no")
+            self._spread(counts.join(self.sources, "source_no"), "shard", "source_no")
             .withColumn("nth", F.expr("explode(sequence(0, count - 1))"))
-            .selectExpr("*", "(used + nth) DIV n_blocks AS epoch", "(used + nth) % n_blocks AS turn")
+            .withColumn("epoch", F.expr("(used + nth) DIV n_blocks"))
+            .withColumn("turn", F.expr("(used + nth) % n_blocks"))
         )
         turn, whole = F.col("turn"), F.expr(f"source_size DIV {length}")
         shuffled = permute(turn, whole, F.xxhash64(F.lit(self.seed), "source_no", "epoch"))
+        # A join key that is known not to be null is not computed a second time to test for that.
+        block = F.coalesce(F.when(turn < whole, shuffled), turn, F.lit(0))
         shard_size = F.expr(f"least({per_shard}, {self.n_slots} - shard * {per_shard})")
         slot = permute(F.expr("filled + nth"), shard_size, F.xxhash64(F.lit(self.seed), "shard"))
         left = f"least(source_size, quota - epoch * source_size) - turn * {length}"
@@ -147,7 +155,7 @@ class Mix:
             slot.alias("slot"),
             "source_no",
             "epoch",
-            F.when(turn < whole, shuffled).otherwise(turn).alias("block"),
+            block.alias("block"),
             F.expr(f"least({length}, {left}) AS n_words"),
         )
 
@@ -241,14 +249,16 @@ def plan_mix(
     weights = weights.agg(F.max("weight").cast("double").alias("weight"))
     sources = sizes.rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = _join_on_source(sources, weights, how="left")
-    sources = _targets(sources.withColumn("weight", F.expr("greatest(weight, 0)")), share, max_epochs)
+    sources = sources.withColumn("weight", F.expr("greatest(weight, 0)"))
     whole_passes = "quota DIV greatest(source_size, 1) * n_blocks"
-    sources = sources.selectExpr(
+    last_pass = f"ceil(quota % greatest(source_size, 1) / {block_words})"
+    sources = _targets(sources, share, max_epochs).selectExpr(
         "*",
         "row_number() OVER (ORDER BY source NULLS LAST) AS source_no",
         "bigint(round(target)) AS quota",
         f"ceil(source_size / {block_words}) AS n_blocks",
-    ).selectExpr("*", f"{whole_passes} + ceil(quota % greatest(source_size, 1) / {block_words}) AS draws")
+    )
+    sources = sources.withColumn("draws", F.expr(f"{whole_passes} + {last_pass}"))
     sources = sources.withColumn("first_draw", _sum_before("draws", Window.orderBy("source_no")))
     sources = save(sources, slots="coalesce(sum(draws), 0)")
 
