@@ -33,7 +33,7 @@ class WaveletTree:
     def __init__(self, sequence: np.ndarray):
         self.smaller = smaller = bounds_of(np.bincount(sequence))
         low, high = np.array([0]), np.array([len(smaller) - 1])
-        levels, nodes = [], 0
+        levels, nodes, self.depths = [], 0, np.zeros(len(smaller), np.uint8)
         while len(low):
             half = np.searchsorted(smaller, (smaller[low] + smaller[high]) // 2)
             split, sizes = np.clip(half, low + 1, high - 1), smaller[high] - smaller[low]
@@ -43,27 +43,31 @@ class WaveletTree:
             inner = high - low > 1
             children = np.where(inner, nodes + np.cumsum(inner) - 1, -1).reshape(2, -1).T
             levels.append((right, split, sizes, children.ravel()))
-            sequence = np.append(sequence[~right], sequence[right])
+            self.depths[low[~inner]] = len(levels)
+            sequence = np.append(sequence.compress(~right), sequence.compress(right))
             sequence = sequence[np.repeat(inner, smaller[high] - smaller[low])]
             low, high = low[inner], high[inner]
         bits, self.splits, sizes, self.children = map(np.concatenate, zip(*levels))
-        self.bits, self.starts = BitVector(bits), bounds_of(sizes)
-        self.ones_before = self.bits.rank(self.starts)
+        self.bits, starts = BitVector(bits), bounds_of(sizes)[:-1]
+        # All nodes share one bit vector. A shift turns a count of zeros or ones in it into a place
+        # in the left or right child, or into the answer if that is a leaf.
+        ones = self.bits.rank(starts)
+        earlier = np.column_stack((starts - ones, ones)).ravel()
+        self.shifts = np.append(starts, 0)[self.children] - earlier
 
     def rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """How often ``symbols[i]`` occurs before each of ``positions[:, i]``."""
-        ranks = np.empty_like(positions)
-        asked, node = np.arange(len(symbols)), np.zeros(len(symbols), np.intp)
-        while len(asked):
-            ones = self.bits.rank(self.starts[node] + positions) - self.ones_before[node]
-            right = symbols >= self.splits[node]
-            positions = np.where(right, ones, positions - ones)
-            node = self.children[2 * node + right]
-            if (at_leaf := node < 0).any():
-                ranks[:, asked[at_leaf]] = positions[:, at_leaf]
-                rest = np.flatnonzero(~at_leaf)
-                asked, node, symbols = asked[rest], node[rest], symbols[rest]
-                positions = positions.take(rest, axis=1)
+        depths = self.depths[symbols]
+        order = np.argsort(depths, kind="stable")
+        symbols, places = symbols[order], positions.take(order, axis=1)
+        nodes = np.zeros(len(symbols), np.intp)
+        for done in np.cumsum(np.bincount(depths))[:-1]:
+            at, left = places[:, done:], symbols[done:] < self.splits[nodes[done:]]
+            edge, ones = 2 * nodes[done:] + ~left, self.bits.rank(at)
+            at[:] = self.shifts[edge] + ones + left * (at - 2 * ones)
+            nodes[done:] = self.children[edge]
+        ranks = np.empty_like(places)
+        ranks[:, order] = places
         return ranks
 
 
@@ -88,7 +92,7 @@ def _previous_smaller(values: np.ndarray) -> np.ndarray:
     """The last place before each one that has a smaller value, or 0. Values are small."""
     places, found = np.arange(len(values), dtype=np.int32), np.zeros(len(values), np.int32)
     for value in np.flatnonzero(np.bincount(values)).tolist():
-        np.copyto(found, np.maximum.accumulate(places * (values < value)), where=values == value)
+        found += np.maximum.accumulate(places * (values < value)) * (values == value)
     return found
 
 
@@ -122,7 +126,8 @@ class FMIndex:
         count = len(passage_owners)
         text = np.insert(symbols, bounds[1:], 0)
         # For sorting, each passage has an end mark of its own.
-        suffixes, self.shared = _sorted_suffixes(np.insert(symbols + count, bounds[1:], range(count)))
+        marked = np.insert(symbols + count, bounds[1:], range(count))
+        suffixes, self.shared = _sorted_suffixes(marked)
         self.size = len(text)
         self.transform = WaveletTree(text[suffixes - 1])
         self.least_owner = RangeMinimum(passage_owners[owners(np.diff(bounds) + 1)[suffixes]])
