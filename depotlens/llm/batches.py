@@ -113,6 +113,12 @@ def save(rows: DataFrame, options: Mapping[str, str] | None = None, **figures: s
         return store(rows, {"compression": "zstd", **(options or {})}, **figures)
 
 
+def in_shards(rows: DataFrame, count: int, *keys: str) -> GroupedData:
+    """The rows in ``count`` groups by the hash of their keys, each group in a task of its own."""
+    shard = F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
+    return rows.withColumn("shard", shard).repartitionById(count, "shard").groupBy("shard")
+
+
 def shard_count(table: Stored, figure: str, per_shard: int) -> int:
     """How many shards keep a measured total to about ``per_shard`` each, and all cores busy."""
     return max(-(-(table[figure] or 0) // per_shard), table.spark.sparkContext.defaultParallelism)

@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.batches import Columns, id_and_text, map_groups, map_texts, save, shard_count
+from depotlens.llm.batches import (
+    Columns,
+    id_and_text,
+    in_shards,
+    map_groups,
+    map_texts,
+    save,
+    shard_count,
+)
 from depotlens.llm.kernels.fm_index import FMIndex
 from depotlens.llm.kernels.ragged import (
     bounds_of,
@@ -74,7 +82,8 @@ class _Windows:
             for kind in ("plain", "crowded")
         )
         singles = ranges(starts[crowded], windows[crowded])
-        routes = np.append(anchors[plain], window_hashes(hashes, self.width)[singles].view(np.int64))
+        whole = window_hashes(hashes, self.width).view(np.int64)
+        routes = np.append(anchors[plain], whole[singles])
         starts = np.append(starts[plain], singles)
         lengths = np.append(windows[plain], np.ones_like(singles)) + self.width - 1
         row = owners(words.counts)[starts]
@@ -87,7 +96,7 @@ class _Windows:
         ]
 
     def search(self, shard: pa.Table) -> Columns:
-        """(route, digest, first_id, later, from, to, source_id): the repeated intervals.
+        """(route, digest, first_id, later, low, high, source_id): the repeated intervals.
 
         The shard's distinct passages are indexed under their first document. Each is streamed once
         for that document and, if other documents have it too, once more for all of those.
@@ -143,10 +152,12 @@ def _repeated_intervals(
 
     holders = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
     distinct = save(passages.groupBy("route", "text").agg(*holders), size="sum(octet_length(text))")
-    shard = F.pmod(F.xxhash64("route"), F.lit(shard_count(distinct, "size", shard_bytes)))
-    shards = distinct.rows.withColumns({"shard": shard, "digest": F.xxhash64("text")})
-    columns = "route long, digest long, first_id long, later boolean, low int, high int, source_id long"
-    found = save(map_groups(shards.groupBy("shard"), windows.search, columns)).rows
+    digested = distinct.rows.withColumn("digest", F.xxhash64("text"))
+    shards = in_shards(digested, shard_count(distinct, "size", shard_bytes), "route")
+    columns = (
+        "route long, digest long, first_id long, later boolean, low int, high int, source_id long"
+    )
+    found = save(map_groups(shards, windows.search, columns)).rows
     distinct.discard()
 
     placed = passages.withColumn("digest", F.xxhash64("text")).join(found, ["route", "digest"])
