@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from depotlens.llm.kernels.ragged import bounds_of, mix, owners, ranges, to_lists
+from depotlens.llm.kernels.ragged import bounds_of, mix, ranges, to_lists
 
 # The two kinds of word. Both patterns read alike in Java and Python, on characters and on bytes.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
