@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--publish", default=DEFAULT_PUBLICATION, metavar="NAME", help="name of the copies")
     option("--no-publish", dest="publish", action="store_const", const=None, help="make no copies")
     option("--verify-copies", action="store_true", help="read the copies back before release")
-    option("--keep", type=int, default=1, help="builds to keep; older ones are named in the log")
+    option("--keep", type=int, default=1, help="name older builds in the log as obsolete")
     option("--no-ratings", dest="ratings", action="store_false", help="leave out user ratings")
     option("--ratings-file", metavar="CSV", help="merge this download instead of src_ratings")
     option("--own-index", action="store_true", help="build the index from the mirror's listings")

@@ -161,7 +161,8 @@ def rebuild(
             lambda: _check(tables, output),
             lambda: tell("merge coverage", lambda: coverage_report(tables["distribution"])),
         )
-        valid = not malformed and scope.keep(report).where(HAS_VIOLATIONS).isEmpty()
+        scope.keep(report)
+        valid = not malformed and report.where(HAS_VIOLATIONS).isEmpty()
         tell("table", lambda: report)
         if valid:
             tables = release(tables, output, publish, verify_copies, keep, draft)

@@ -64,6 +64,16 @@ def test_a_damaged_ratings_file_refuses_the_build_and_a_sound_one_is_merged(runs
     assert_rows(runs["ratings"].result()[1], refused + merged)
 
 
+def test_a_refused_build_writes_nothing_to_an_object_store(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CHEAP_RENAME_SCHEMES", ())
+    download, output = tmp_path / "ratings.csv", tmp_path / "output"
+    download.write_text("\n".join(RATINGS))
+    built = build.rebuild(spark, small, str(output), ratings_file=str(download), quiet=True)
+    assert (built.written, built.malformed_ratings, built.figures) == (False, 1, {})
+    assert built.report.count() == 6 and not output.exists()
+    assert_rows(built.tables["module"], SMALL_WAREHOUSE["module"])
+
+
 def test_the_parts_of_a_download_follow_each_other_by_name(spark, tmp_path):
     for name, count in (("a", 1), ("b", 300), ("c", 20)):
         (tmp_path / name).write_text("".join(f"{name},1,{n}\n" for n in range(count)))
