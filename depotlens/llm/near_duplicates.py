@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from depotlens.llm.batches import (
     Columns,
     id_and_text,
+    in_shards,
     map_groups,
     save,
     shard_count,
@@ -50,7 +51,7 @@ SIGNATURES_AT_ONCE = 4096
 PAIRS_AT_ONCE = 1 << 13
 # Each side of a tile has about this many parts, or bytes of text.
 TILE_PARTS = 512
-TILE_BYTES = 1 << 19
+TILE_BYTES = 1 << 17
 PROBES_PER_SHARD = 200_000
 
 
@@ -97,11 +98,13 @@ class _Likeness:
 
     def close_parts(self, shard: pa.Table) -> Columns:
         """(guest, host) for the parts of each tile whose balls come close; the host is larger."""
-        shard = shard.sort_by([(name, "ascending") for name in ("key", "low", "high", "size", "part")])
+        order = ("key", "low", "high", "size", "part")
+        shard = shard.sort_by([(name, "ascending") for name in order])
         key, low, high, side, part, radius = (
             shard[name].to_numpy() for name in ("key", "low", "high", "side", "part", "radius")
         )
-        centres, tiles, rows = to_matrix(shard["centre"]), run_bounds(key, low, high), np.arange(len(key))
+        centres, tiles = to_matrix(shard["centre"]), run_bounds(key, low, high)
+        rows = np.arange(len(shard))
         later = np.repeat(tiles[1:], np.diff(tiles)) - rows - 1
         pairs = []
         for some in slabs(later, PAIRS_AT_ONCE):
@@ -149,7 +152,8 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 def _contacts(nodes: DataFrame, likeness: _Likeness) -> DataFrame:
     """(node, host), such that the nodes with any one probe are connected through their leaders."""
-    probes = nodes.select("node", "signature").mapInArrow(likeness.node_probes, "key long, node long")
+    signatures = nodes.select("node", "signature")
+    probes = signatures.mapInArrow(likeness.node_probes, "key long, node long")
     led = probes.select("node", F.min("node").over(Window.partitionBy("key")).alias("host"))
     return led.where("node <> host").distinct()
 
@@ -166,7 +170,8 @@ def _confirmed_links(seats: DataFrame, candidates: DataFrame, likeness: _Likenes
     seats = save(seats).rows
 
     def slices(side: str) -> str:
-        return f"int(ceil(sum(size + {likeness.scheme.length}) FILTER (WHERE {side}) / {TILE_BYTES}))"
+        total = f"sum(size + {likeness.scheme.length}) FILTER (WHERE {side})"
+        return f"int(least(ceil({total} / {TILE_BYTES}), count_if({side})))"
 
     grids = seats.groupBy("host").agg(
         F.expr(f"{slices('part <> host')} AS height"), F.expr(f"{slices('part = host')} AS width")
@@ -209,9 +214,9 @@ def _close_parts(members: Stored, likeness: _Likeness) -> DataFrame:
     A part is seen as a ball around the signature of the node that it is named after.
     """
     centres = members.rows.where("node = part").selectExpr("part", "signature AS centre")
-    reach = members.rows.join(centres, "part").withColumn("radius", _distance("signature", "centre"))
     balls = (
-        splittable(reach, "part")
+        splittable(members.rows.join(centres, "part"), "part")
+        .withColumn("radius", _distance("signature", "centre"))
         .groupBy("part", "centre")
         .agg(F.max("radius").alias("radius"), F.sum("size").alias("size"))
     )
@@ -221,13 +226,14 @@ def _close_parts(members: Stored, likeness: _Likeness) -> DataFrame:
     shared = shared.selectExpr("key", f"int(ceil(count / {TILE_PARTS})) AS slices")
     tiles = (
         probes.join(splittable(shared, "key"), "key")
-        .selectExpr("*", "pmod(hash(part), slices) AS side", "explode(sequence(0, slices - 1)) AS x")
+        .withColumn("side", F.expr("pmod(hash(part), slices)"))
+        .withColumn("x", F.expr("explode(sequence(0, slices - 1))"))
         .selectExpr("key", "least(side, x) AS low", "greatest(side, x) AS high", "side", "part")
         .join(splittable(balls, "part"), "part")
     )
     shards = shard_count(members, "count", PROBES_PER_SHARD // likeness.scheme.probe_count + 1)
-    dealt = tiles.withColumn("shard", F.expr(f"pmod(xxhash64(key, low, high), {shards})"))
-    return map_groups(dealt.groupBy("shard"), likeness.close_parts, "guest long, host long").distinct()
+    dealt = in_shards(tiles, shards, "key", "low", "high")
+    return map_groups(dealt, likeness.close_parts, "guest long, host long").distinct()
 
 
 def _seats_with_parts(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -245,7 +251,8 @@ def _linked_nodes(nodes: DataFrame, texts: DataFrame, likeness: _Likeness) -> Da
 
     seats = _seats_with_leaders(contacts, candidates, likeness.scheme.max_distance)
     alone = candidates.selectExpr("node", "node AS part", "signature", "size")
-    members = save(_merge_parts(alone, _confirmed_links(seats, candidates, likeness)), count="count(*)")
+    links = _confirmed_links(seats, candidates, likeness)
+    members = save(_merge_parts(alone, links), count="count(*)")
 
     seats = _seats_with_parts(save(_close_parts(members, likeness)).rows, members.rows)
     links = _confirmed_links(seats, candidates, likeness)
