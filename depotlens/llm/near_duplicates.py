@@ -224,8 +224,9 @@ def _close_parts(members: Stored, likeness: _Likeness) -> DataFrame:
     probes = probes.mapInArrow(likeness.part_probes, "key long, part long").distinct()
     shared = probes.groupBy("key").count().where("count > 1")
     shared = shared.selectExpr("key", f"int(ceil(count / {TILE_PARTS})) AS slices")
+    # Spark takes the probes for no larger than their signatures, and might broadcast them.
     tiles = (
-        probes.join(splittable(shared, "key"), "key")
+        probes.join(splittable(shared, "key").hint("merge"), "key")
         .withColumn("side", F.expr("pmod(hash(part), slices)"))
         .withColumn("x", F.expr("explode(sequence(0, slices - 1))"))
         .selectExpr("key", "least(side, x) AS low", "greatest(side, x) AS high", "side", "part")
