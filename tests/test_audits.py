@@ -7,10 +7,10 @@ import pytest
 
 from depotlens.plans.archive import Archive
 from depotlens.plans.graph import metrics, structure
-from depotlens.plans.ingest.updates import module_changes
+from depotlens.plans.ingest.updates import module_changes, refresh_graph_metrics
 from depotlens.plans.quality import merge_audits, source_checks
 from depotlens.sinks.snapshot import read_snapshot
-from tests.support import assert_rows, rows_of, write_archive
+from tests.support import assert_rows, frame, rows_of, write_archive
 
 START_OF_2022 = 1640995200
 # A needs B and C, B needs C, and the bundle needs A. An older release of B needed nothing.
@@ -166,6 +166,13 @@ def test_accepted_and_quarantined_rows_make_up_the_input(spark, archive, tmp_pat
     assert_rows(rows_of(accepted) + [row[:-1] for row in rejected], rows)
 
 
+def test_stored_metrics_are_compared_with_each_new_graph(spark, archive, tmp_path):
+    assert_rows(refresh_graph_metrics(spark, archive, str(tmp_path)), [])
+    fresh = frame(spark, [("BOB/b", "json", "{}")], "release string, format string, text string")
+    moved = refresh_graph_metrics(spark, archive.replace(meta_documents=fresh), str(tmp_path))
+    assert_rows(moved, [("B", 2, 1, 2, 2), ("C", 1, 1, 3, 2)])
+
+
 def test_rank_rises_towards_what_is_needed_most(results):
     scores = dict(results[metrics.dependency_rank].result())
     assert sorted(scores, key=scores.get) == ["task-T", "B", "A", "C"]
