@@ -137,8 +137,10 @@ class Mix:
                 "filled": _sum_before("count", Window.partitionBy("shard").orderBy("source_no")),
             }
         )
+        # Counts and slots grow with the corpus, but Spark estimates them from the small table of
+        # sources that they are generated from. The hints keep them from being broadcast.
         turns = (
-            self._spread(counts.join(self.sources, "source_no"), "shard", "source_no")
+            self._spread(counts.hint("merge").join(self.sources, "source_no"), "shard", "source_no")
             .withColumn("nth", F.expr("explode(sequence(0, count - 1))"))
             .withColumn("epoch", F.expr("(used + nth) DIV n_blocks"))
             .withColumn("turn", F.expr("(used + nth) % n_blocks"))
@@ -157,7 +159,7 @@ class Mix:
             "epoch",
             block.alias("block"),
             F.expr(f"least({length}, {left}) AS n_words"),
-        )
+        ).hint("merge")
 
     def _pieces(self, rows: DataFrame) -> DataFrame:
         """Sized rows with ``pieces``: the (block, position in it, first word, length) they fill."""

@@ -1,4 +1,5 @@
 import random
+import re
 import statistics
 from collections import Counter
 
@@ -104,4 +105,5 @@ def test_report_on_the_sample_runs_without_python(spark, data_dir):
     report = source_mix(spark, str(data_dir / "sf0.01"))
     rows = corpora.read_rows(data_dir / "sf0.01", "documents", "doc_id", "source", "text")
     assert_meets_targets(report.collect(), rows)
-    assert "Python" not in report._jdf.queryExecution().executedPlan().toString()
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and not re.search(r"BroadcastHashJoin .*block#", plan)
