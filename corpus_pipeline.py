@@ -38,7 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have ten consecutive words of a benchmark item, or a shorter item whole.
 
-    Null and empty texts stay. Rows that share an id, or have none, stay or go together.
+    Null and empty texts stay. Every row is judged by its own text, whatever its id.
     """
     items = read_table(spark, sf_dir, "benchmark")
     return contamination.drop_contaminated(docs.select(DOCUMENT_COLUMNS), items)

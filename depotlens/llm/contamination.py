@@ -195,9 +195,12 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents without a match, with all their columns.
 
-    Rows that share an id, or have none, stay or go together.
+    Rows are indexed under a hash of their id and text. So those that share an id, or have none,
+    are each judged by their own text, and do not meet in one task.
     """
+    key = F.xxhash64(F.col("doc_id").cast("long"), text_column())
     with scratch_scope() as scope:
-        found = search_phrase_index(build_phrase_index(documents), items, window, slop)
-        leaked = scope.keep(save(found.where("size(matches) > 0").select("doc_id").distinct()))
-    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+        index = build_phrase_index(documents.select(key.alias("doc_id"), "text"))
+        found = search_phrase_index(index, items, window, slop).where("size(matches) > 0")
+        leaked = scope.keep(save(found.selectExpr("doc_id AS key").distinct()))
+    return documents.join(leaked, key == leaked["key"], "left_anti")
