@@ -53,6 +53,8 @@ PAIRS_AT_ONCE = 1 << 13
 TILE_PARTS = 512
 TILE_BYTES = 1 << 17
 PROBES_PER_SHARD = 200_000
+# The first row of a group in this order stands for the group.
+ROW_ORDER = "doc_id IS NULL AS unnamed, doc_id, text_hash"
 
 
 @dataclass(frozen=True)
@@ -145,7 +147,7 @@ def _distance(left: str, right: str) -> Column:
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One numbered node per non-empty set, with the least document that has it."""
-    least = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash, signature)) AS least")
+    least = F.expr(f"min(struct({ROW_ORDER}, signature)) AS least")
     sets = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(least)
     return sets.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "least.*")
 
@@ -269,12 +271,15 @@ def _groups(documents: DataFrame, likeness: _Likeness) -> DataFrame:
         sketches = save(with_text_results(texts, likeness.sketch, columns).drop("text")).rows
         nodes = save(_distinct_sets(sketches)).rows
         linked = _linked_nodes(nodes, texts, likeness)
-        sets = nodes.join(linked, "node", "left")
-        sets = save(sets.selectExpr("fingerprint", "doc_id", "coalesce(part, node) AS part")).rows
-        least = sets.groupBy("part").agg(F.min("doc_id").alias("least"))
-        names = sets.drop("doc_id").join(splittable(least, "part"), "part")
+        sets = nodes.join(linked, "node", "left").withColumn("part", F.coalesce("part", "node"))
+        sets = save(sets.select("fingerprint", "doc_id", "text_hash", "part")).rows
+        least = sets.groupBy("part").agg(F.expr(f"min(struct({ROW_ORDER})) AS least"))
+        names = sets.select("fingerprint", "part").join(splittable(least, "part"), "part")
         groups = sketches.join(names, "fingerprint", "left").selectExpr(
-            "doc_id", "text_hash", "n_shingles", "coalesce(least, doc_id) AS component_id"
+            "doc_id",
+            "n_shingles",
+            "coalesce(least.doc_id, doc_id) AS component_id",
+            "coalesce(least.text_hash, text_hash) AS kept_hash",
         )
         return scope.keep(save(groups)).withColumn("kept", F.expr("doc_id <=> component_id"))
 
@@ -296,7 +301,7 @@ def group_near_duplicates(
     A null or blank text has an empty set and no links. Repeated rows, and rows that share an id,
     are each judged by their own text. A null id ranks after all others.
     """
-    return _groups(documents, _Likeness(shingle_words, min_percent, scheme)).drop("text_hash")
+    return _groups(documents, _Likeness(shingle_words, min_percent, scheme)).drop("kept_hash")
 
 
 def drop_near_duplicates(
@@ -305,9 +310,10 @@ def drop_near_duplicates(
     min_percent: int = 80,
     scheme: HammingScheme = DEFAULT_SCHEME,
 ) -> DataFrame:
-    """The documents that ``group_near_duplicates`` keeps, with all their columns.
+    """One row of each group of ``group_near_duplicates``, with all its columns.
 
-    Of rows with the same id and text one stays.
+    It is the row with the least id. Where several have that id, or none has an id, the hash of the
+    text decides. Of rows with the same id and text one stays.
     """
     kept = _groups(documents, _Likeness(shingle_words, min_percent, scheme)).where("kept")
     key = "struct(doc_id, text_hash) AS key"
@@ -317,4 +323,5 @@ def drop_near_duplicates(
         F.struct("*").alias("document"),
     )
     once = rows.selectExpr(key, "document").dropDuplicates(["key"])
-    return once.join(kept.selectExpr(key).distinct(), "key", "left_semi").select("document.*")
+    kept = kept.withColumnRenamed("kept_hash", "text_hash").selectExpr(key).distinct()
+    return once.join(kept, "key", "left_semi").select("document.*")

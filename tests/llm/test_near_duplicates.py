@@ -75,6 +75,13 @@ def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     assert_rows(drop_near_duplicates(table), [(*row, "clash") for row in rows[2:]])
 
 
+def test_near_copies_that_tie_on_their_id_leave_one_row(spark):
+    rng = random.Random(2)
+    texts = {3: prose(rng), None: prose(rng)}
+    rows = [(doc_id, f"{text} {end}") for doc_id, text in texts.items() for end in "abc"]
+    assert_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id"), [(3,), (None,)])
+
+
 def test_empty_table_and_a_threshold_that_the_scheme_cannot_serve(spark):
     assert_rows(group_near_duplicates(documents(spark, [])), [])
     with pytest.raises(ValueError, match="too few errors"):
