@@ -23,6 +23,8 @@ PERMUTATION_STEPS = 24
 # task has to walk a whole source.
 MIN_BUCKET_BITS = 10
 ROWS_PER_BUCKET = 20_000
+# No window adds up more of a source's buckets or shards than two to the power of this.
+WINDOW_BITS = 12
 DRAWS_PER_ROW = 4096
 SLOTS_PER_TASK = 250_000
 
@@ -46,6 +48,24 @@ def _sum_before(values: str | Column, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(values).over(earlier), F.lit(0))
 
 
+def _with_offset(rows: DataFrame, values: str, number: str, bits: int) -> DataFrame:
+    """Add ``offset``, the sum of ``values`` over the rows of the source with a lower ``number``.
+
+    A source has one row at most for each number of ``bits`` bits. Runs of numbers are summed on
+    their own and their totals in the same way, so each window is bounded however large a source is.
+    """
+    if bits <= WINDOW_BITS:
+        in_source = Window.partitionBy("source_no").orderBy(number)
+        return rows.withColumn("offset", _sum_before(values, in_source))
+    rows = rows.withColumn("run", F.shiftright(number, WINDOW_BITS))
+    totals = rows.groupBy("source_no", F.col("run").alias(number)).agg(F.sum(values).alias(values))
+    runs = _with_offset(totals, values, number, bits - WINDOW_BITS)
+    runs = runs.selectExpr("source_no", f"{number} AS run", "offset").hint("merge")
+    in_run = _sum_before(values, Window.partitionBy("source_no", "run").orderBy(number))
+    placed = rows.join(runs, ["source_no", "run"])
+    return placed.withColumn("offset", F.col("offset") + in_run).drop("run")
+
+
 def cycling_weights(documents: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """(source, weight), dealing out ``cycle`` to the sources in code point order, null last."""
     sources = documents.select(F.col("source").cast("string").alias("source")).distinct()
@@ -131,12 +151,10 @@ class Mix:
         A source's short last block ends each pass, and its very last slot is cut to the target.
         """
         length, per_shard = self.block_words, self.shard_blocks
-        counts = self.shard_counts().withColumns(
-            {
-                "used": _sum_before("count", Window.partitionBy("source_no").orderBy("shard")),
-                "filled": _sum_before("count", Window.partitionBy("shard").orderBy("source_no")),
-            }
-        )
+        bits = (self.n_slots // per_shard).bit_length()
+        counts = _with_offset(self.shard_counts(), "count", "shard", bits)
+        filled = _sum_before("count", Window.partitionBy("shard").orderBy("source_no"))
+        counts = counts.withColumnRenamed("offset", "used").withColumn("filled", filled)
         # Counts and slots grow with the corpus, but Spark estimates them from the small table of
         # sources that they are generated from. The hints keep them from being broadcast.
         turns = (
@@ -264,9 +282,9 @@ def plan_mix(
     sources = sources.withColumn("first_draw", _sum_before("draws", Window.orderBy("source_no")))
     sources = save(sources, slots="coalesce(sum(draws), 0)")
 
-    start = _sum_before("words", Window.partitionBy("source").orderBy("bucket"))
-    buckets = buckets.select("source", "bucket", start.alias("bucket_start"))
-    buckets = save(_join_on_source(buckets, sources.rows.select("source", "source_no")))
+    buckets = _join_on_source(buckets, sources.rows.select("source", "source_no"))
+    buckets = _with_offset(buckets, "words", "bucket", bits)
+    buckets = save(buckets.selectExpr("source", "bucket", "offset AS bucket_start", "source_no"))
     return Mix(
         documents=documents,
         sizes=sizes.rows,

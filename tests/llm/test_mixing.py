@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from depotlens.llm import mixing
 from depotlens.llm.mixing import cycling_weights, permute, plan_mix
 from depotlens.llm.queries import source_mix
 from tests.llm import corpora
@@ -62,6 +63,18 @@ def test_permutations_are_one_to_one(spark, size):
     assert size < 97 or abs(statistics.correlation(first, second)) < 0.3
 
 
+def test_the_mix_does_not_depend_on_the_size_of_its_windows(spark, rows, monkeypatch):
+    table = frame(spark, rows, COLUMNS)
+
+    def blocks():
+        return plan_mix(table, cycling_weights(table), block_words=8, shard_blocks=2).blocks()
+
+    in_one_window = rows_of(blocks())
+    monkeypatch.setattr(mixing, "WINDOW_BITS", 4)
+    assert max(shard for shard, *_ in in_one_window) >= 16 * 16
+    assert_rows(blocks(), in_one_window)
+
+
 def test_blocks_hold_the_words_that_usage_reports(spark, rows):
     table = frame(spark, rows, COLUMNS)
     mix = plan_mix(table, cycling_weights(table), block_words=16, shard_blocks=50)
