@@ -8,8 +8,11 @@ yet a large group of copies is never expanded into its pairs:
 2. Each node tries the nearest leaders of the probes that it shares. That alone joins most of
    each group into one part, with a constant number of comparisons per node.
 3. Parts that still share a probe are paired, unless the triangle inequality shows that none of
-   their signatures can be close. The nodes of each pair of parts meet in tiles of bounded size,
-   and a tile reports one link at most for the pair.
+   their signatures can be close.
+4. A large part pools its shingles, and turns away each node that has too few even of the pool. So
+   the outliers around a large group cost one look each, not one for each member.
+5. The remaining nodes of each pair of parts meet in tiles of bounded size, and a tile reports one
+   link at most for the pair.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from depotlens.llm.batches import (
     id_and_text,
     in_shards,
     map_groups,
+    map_texts,
     save,
     shard_count,
     text_column,
@@ -52,6 +56,8 @@ PAIRS_AT_ONCE = 1 << 13
 # Each side of a tile has about this many parts, or bytes of text.
 TILE_PARTS = 512
 TILE_BYTES = 1 << 17
+# Shingles take some times the room of their text, so pooling pays for hosts of this many tiles.
+POOLING_TILES = 8
 PROBES_PER_SHARD = 200_000
 # The first row of a group in this order stands for the group.
 ROW_ORDER = "doc_id IS NULL AS unnamed, doc_id, text_hash"
@@ -121,6 +127,22 @@ class _Likeness:
             pairs.append(part[np.array([a, b])[:, (first == key[a]) | ~common.any(axis=1)]])
         return list(np.unique(np.concatenate(pairs, axis=1), axis=1))
 
+    def _shingles(self, batch: pa.RecordBatch) -> pa.Table:
+        """The rows once for each of their shingles, which takes the place of the text."""
+        sets = ShingleSets.of(batch["text"], self.shingle_words)
+        row = owners(sets.sizes)
+        held = {name: batch[name].take(row) for name in ("host", "node")}
+        return pa.table(held | {"shingle": sets.hashes.view(np.int64), "size": sets.sizes[row]})
+
+    def guest_shingles(self, batch: pa.RecordBatch) -> Columns:
+        return [column.to_numpy() for column in self._shingles(batch).drop_columns("size").columns]
+
+    def pooled_shingles(self, batch: pa.RecordBatch) -> Columns:
+        """(host, shingle, the size of the host's smallest set that has it)."""
+        pools = self._shingles(batch).group_by(["host", "shingle"], use_threads=False)
+        pools = pools.aggregate([("size", "min")])
+        return [pools[name].to_numpy() for name in ("host", "shingle", "size_min")]
+
     def confirm(self, tile: pa.Table) -> Columns:
         """(src, dst) for each guest part of the tile that has a link to one of the host's nodes."""
         host, parts = tile["host"][0].as_py(), tile["part"].to_numpy()
@@ -167,9 +189,8 @@ def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return sized.dropDuplicates(["node"])
 
 
-def _confirmed_links(seats: DataFrame, candidates: DataFrame, likeness: _Likeness) -> DataFrame:
-    """Links between parts. ``seats`` (host, part, node, size) has each host's nodes and guests."""
-    seats = save(seats).rows
+def _grids(seats: DataFrame, likeness: _Likeness) -> DataFrame:
+    """(host, height, width): the tiles that its guests and its own nodes fill, if it has guests."""
 
     def slices(side: str) -> str:
         total = f"sum(size + {likeness.scheme.length}) FILTER (WHERE {side})"
@@ -178,9 +199,44 @@ def _confirmed_links(seats: DataFrame, candidates: DataFrame, likeness: _Likenes
     grids = seats.groupBy("host").agg(
         F.expr(f"{slices('part <> host')} AS height"), F.expr(f"{slices('part = host')} AS width")
     )
+    return splittable(grids.where("height > 0"), "host")
+
+
+def _hopeful_seats(seats: DataFrame, candidates: DataFrame, likeness: _Likeness) -> DataFrame:
+    """``seats`` without the guests of large hosts that no node of the host can be linked with.
+
+    A guest shares no more with any node than with the pool of all of them, and a node that it
+    shares anything with is no smaller than the smallest holder of those shingles. That bounds the
+    similarity from above, so no link is lost.
+    """
+    seats = save(seats).rows
+    large = _grids(seats, likeness).where(f"width >= {POOLING_TILES} AND height > 1")
+    large = save(large, count="count(*)")
+    if not large["count"]:
+        return seats
+    texts = seats.join(large.rows, "host", "left_semi").join(candidates, "node")
+    own, guests = (
+        texts.where(side).select("host", "node", "text") for side in ("part = host", "part <> host")
+    )
+    pools = map_texts(own, likeness.pooled_shingles, "host long, shingle long, size long")
+    pools = pools.groupBy("host", "shingle").agg(F.min("size").alias("size"))
+    least_union = "count(*) + greatest(min(size) - count(size), 0)"
+    hopeless = (
+        map_texts(guests, likeness.guest_shingles, "host long, node long, shingle long")
+        .join(splittable(pools, "shingle").hint("merge"), ["host", "shingle"], "left")
+        .groupBy("host", "node")
+        .agg(F.expr(f"100 * count(size) < {likeness.percent} * ({least_union}) AS hopeless"))
+        .where("hopeless")
+    )
+    return seats.join(hopeless, ["host", "node"], "left_anti")
+
+
+def _confirmed_links(seats: DataFrame, candidates: DataFrame, likeness: _Likeness) -> DataFrame:
+    """Links between parts. ``seats`` (host, part, node, size) has each host's nodes and guests."""
+    seats = save(seats).rows
     own_row = "transform(sequence(0, width - 1), x -> struct(pmod(hash(node), height) AS y, x))"
     own_column = "transform(sequence(0, height - 1), y -> struct(y, pmod(hash(node), width) AS x))"
-    tiles = seats.join(splittable(grids, "host"), "host").selectExpr(
+    tiles = seats.join(_grids(seats, likeness), "host").selectExpr(
         "host", "part", "node", f"inline(if(part = host, {own_column}, {own_row})) AS (y, x)"
     )
     filled = tiles.join(candidates.drop("size"), "node").groupBy("host", "y", "x")
@@ -258,7 +314,7 @@ def _linked_nodes(nodes: DataFrame, texts: DataFrame, likeness: _Likeness) -> Da
     members = save(_merge_parts(alone, links), count="count(*)")
 
     seats = _seats_with_parts(save(_close_parts(members, likeness)).rows, members.rows)
-    links = _confirmed_links(seats, candidates, likeness)
+    links = _confirmed_links(_hopeful_seats(seats, candidates, likeness), candidates, likeness)
     return _merge_parts(members.rows.select("node", "part"), links)
 
 

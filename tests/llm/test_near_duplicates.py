@@ -11,7 +11,7 @@ from depotlens.llm.near_duplicates import drop_near_duplicates, group_near_dupli
 from depotlens.llm.queries import near_duplicate_groups
 from tests.llm import corpora
 from tests.llm.corpora import documents, edited, prose
-from tests.support import assert_as_defined, assert_rows
+from tests.support import assert_as_defined, assert_rows, frame
 
 
 def groups_from_all_pairs(rows, width):
@@ -68,6 +68,34 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, limits):
     assert_rows(group_near_duplicates(table, width), groups_from_all_pairs(rows, width))
 
 
+def test_pooling_turns_outliers_away_and_loses_no_link(spark, monkeypatch):
+    def variant(name, shared, own):
+        return " ".join([*(f"w{n}" for n in range(shared)), *(f"{name}-{n}" for n in range(own))])
+
+    hosts = [variant(n, 100, n % 3) for n in range(20)]
+    # Exactly 80% from below and from above, a link to one member alone, and three just too far.
+    linked = [variant("a", 80, 0), variant("b", 100, 25), f"{hosts[2]} {variant('c', 0, 25)}"]
+    outliers = [variant("d", 79, 0), variant("e", 100, 26), variant("f", 88, 12)]
+    rows = [(n, 0 if n < 20 else n, text) for n, text in enumerate([*hosts, *linked, *outliers])]
+    nodes = frame(spark, rows, "node bigint, part bigint, text string")
+    seats = nodes.selectExpr("0L AS host", "part", "node", "octet_length(text) AS size")
+    monkeypatch.setattr(near_duplicates, "TILE_BYTES", 1000)
+    likeness = near_duplicates._Likeness(1, 80, HammingScheme())
+    hopeful = near_duplicates._hopeful_seats(seats, nodes.drop("part"), likeness)
+    assert_rows(hopeful.select("node"), [(n,) for n in range(23)])
+
+
+def test_groups_around_a_pooled_part_equal_those_of_all_pairs(spark, monkeypatch):
+    for name, value in {"LEADERS_TRIED": 1, "TILE_BYTES": 8000, "POOLING_TILES": 1}.items():
+        monkeypatch.setattr(near_duplicates, name, value)
+    rng = random.Random(3)
+    texts = [prose(rng, 5)]
+    for _ in range(150):
+        texts.append(edited(rng, rng.choice(texts[:30]), rng.randrange(1, 14)))
+    rows = list(enumerate(texts))
+    assert_rows(group_near_duplicates(documents(spark, rows), 2), groups_from_all_pairs(rows, 2))
+
+
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     text = prose(random.Random(1))
     rows = [(5, text), (2, f"{text} more"), (2, f"{text} more"), (7, None), (8, None), (None, "a")]
