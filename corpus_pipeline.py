@@ -14,6 +14,8 @@ from depotlens.llm import contamination, mixing, near_duplicates, quality, secre
 from depotlens.llm.batches import save
 from depotlens.llm.queries import line_model, read_table
 from depotlens.runtime.scratch import scratch_scope
+from depotlens.sinks.snapshot import read_snapshot, write_table
+from depotlens.sinks.versions import VersionLog
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -82,3 +84,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.discard()
         earlier = stored
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but each stage's result outlives the application, as ``<output>/<stage>``.
+
+    A stage is committed whole or not at all, and a run that stopped goes on with the first stage
+    that has no result. An ``output`` therefore serves one state of the documents; take a new one
+    when they change.
+    """
+    docs = read_table(spark, sf_dir)
+    for name, stage in STAGES:
+        if not VersionLog(spark, f"{output}/{name}").live():
+            with scratch_scope():
+                write_table(stage(spark, docs, sf_dir), name, output)
+        docs = read_snapshot(spark, f"{output}/{name}")[name]
+    return docs

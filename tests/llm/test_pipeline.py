@@ -3,6 +3,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from depotlens.sinks.snapshot import read_snapshot
 from tests.llm import corpora
 from tests.llm.corpora import prose
 from tests.support import assert_rows
@@ -67,5 +68,25 @@ def test_the_mix_is_made_of_what_the_filters_left(spark, corpus):
     assert {n for block in blocks for n in block.doc_ids} <= {row[0] for row in remaining[-1]}
 
 
+def test_a_stopped_run_goes_on_with_the_stage_that_failed(spark, corpus, tmp_path, monkeypatch):
+    folder, calls = corpus[0], []
+
+    def redact(*arguments):
+        calls.append("redact")
+        return corpus_pipeline.redact_credentials(*arguments)
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("copy")
+        return docs.selectExpr("string(raise_error('stop')) AS text") if len(calls) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("redact", redact), ("copy", fail_once)])
+    with pytest.raises(Exception, match="stop"):
+        corpus_pipeline.run_resumable(spark, folder, str(tmp_path))
+    result = corpus_pipeline.run_resumable(spark, folder, str(tmp_path))
+    assert calls == ["redact", "copy", "copy"]
+    assert result.where("contains(text, '[REDACTED]')").count() == 1
+    assert_rows(result, read_snapshot(spark, f"{tmp_path}/redact")["redact"].collect())
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, corpora.write_corpus(tmp_path)), [])
