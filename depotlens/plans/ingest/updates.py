@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from depotlens.operators import staging, tables
 from depotlens.operators.graph.metrics import link_requirements, metrics_by_state
+from depotlens.operators.graph.refresh import affected_metrics
 from depotlens.plans.archive import Archive, Data
 from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import materialize, output_folder
@@ -19,6 +20,7 @@ from depotlens.sources import documents, listings
 from depotlens.sources.ratings import parse_ratings
 
 METRICS_SCHEMA = "id bigint, distribution string, weight bigint, volatility bigint"
+EDGES_SCHEMA = "src bigint, dst bigint, settled boolean"
 
 
 def _target(rows: DataFrame, name: str, key: str, output: str | None) -> KeyedTable:
@@ -120,34 +122,28 @@ def merge_metadata_delta(spark: SparkSession, data: Data, output: str | None = N
     return table.read()
 
 
-def refresh_graph_metrics(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Update stored weights and volatilities for the mirror's documents; list those that moved.
-
-    Only the documents of indexed releases are parsed. Once figures are stored, only the new graph
-    is measured. The first run needs the old one too; the two share most of their paths, so they
-    are closed together. The index must be the one that the figures were stored for.
-    """
-    archive = Archive.open(spark, data)
+def _links_by_state(archive: Archive, before: int, after: int) -> DataFrame:
+    """Links whose ``states`` has the given bits for before and after the mirror's documents."""
     vertices = archive.vertices
     scans = documents.scan_documents(archive["meta_documents"], releases=vertices)
     scans = materialize(scans.where("meta = 1"))
-    path = f"{output_folder(spark, output, 'graph_metrics')}/graph_metrics"
-    table = KeyedTable(spark, path, METRICS_SCHEMA, ["id"])
-    after, before, states = (0b01, 0b00, 1) if table.exists() else (0b01, 0b10, 2)
     lifetime = f"IF(meta IS NULL, {before | after}, {before}) AS states"
     prebuilt = archive["src_meta_dependency"].join(scans, "release", "left")
     extracted = documents.extract_meta_dependency(scans).select("release", "module", F.lit(after))
     declared = prebuilt.selectExpr("release", "module", lifetime).union(extracted)
     requirements = staging.stage_requires(vertices, declared.where("states <> 0"))
     links = link_requirements(requirements, archive["src_mods"], vertices)
-    each_state = F.explode(F.lit(list(range(states)))).alias("state")
-    placed = vertices.select("id", "distribution", each_state)
-    figures = materialize(metrics_by_state(placed, links, states))
-
-    table.initialize(figures.where("state = 1"))
-    old = table.read().selectExpr("id", "weight AS old_weight", "volatility AS old_volatility")
-    compared = figures.where("state = 0").join(old, "id", "left")
-    moved = compared.where("NOT (weight <=> old_weight AND volatility <=> old_volatility)")
+    ends = links.groupBy("src", "dst", "distribution", "dependency")
+    return materialize(ends.agg(F.bit_or("states").alias("states")))
+
+
+def _merge_figures(table: KeyedTable, figures: DataFrame) -> DataFrame:
+    """Store and report the ``figures`` that moved. A null figure stands for the stored one."""
+    names = {"weight": "old_weight", "volatility": "old_volatility"}
+    old = table.read().withColumnsRenamed(names)
+    compared = figures.select("id", *names).join(old, "id")
+    compared = compared.withColumns({new: F.coalesce(new, was) for new, was in names.items()})
+    moved = compared.where("weight <> old_weight OR volatility <> old_volatility")
     table.merge(moved)
     return moved.selectExpr(
         "distribution",
@@ -156,3 +152,35 @@ def refresh_graph_metrics(spark: SparkSession, data: Data, output: str | None =
         "old_volatility",
         "volatility AS new_volatility",
     )
+
+
+def refresh_graph_metrics(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Update stored weights and volatilities for the mirror's documents; list those that moved.
+
+    Only the documents of indexed releases are parsed. The first run measures the old graph and the
+    new one, which share most of their paths and are closed together, and stores the edges beside
+    the figures. Later runs measure only what lies above or below an edge that has changed since.
+    The index must be the one that the figures were stored for.
+    """
+    archive = Archive.open(spark, data)
+    output = output_folder(spark, output, "graph_metrics")
+    table = KeyedTable(spark, f"{output}/graph_metrics", METRICS_SCHEMA, ["id"])
+    edges = KeyedTable(spark, f"{output}/graph_edges", EDGES_SCHEMA, ["src", "dst"])
+    if not (table.exists() and edges.exists()):
+        links = _links_by_state(archive, before=0b10, after=0b01)
+        placed = archive.vertices.selectExpr("id", "distribution", "explode(array(0, 1)) AS state")
+        figures = materialize(metrics_by_state(placed, links, 2))
+        table.initialize(figures.where("state = 1"))
+        moved = _merge_figures(table, figures.where("state = 0"))
+        edges.replace(links.where("getbit(states, 0) = 1").withColumn("settled", F.lit(True)))
+        return moved
+
+    links = _links_by_state(archive, before=0b00, after=0b01)
+    compared = edges.read().join(links, ["src", "dst"], "full")
+    changed = materialize(compared.where("settled IS NOT TRUE OR states IS NULL"))
+    # Changed edges stay unsettled until the figures are stored, so a stopped run is made up for.
+    edges.merge(changed.withColumn("settled", F.lit(False)))
+    figures = affected_metrics(archive.vertices, links.drop("states"), changed)
+    moved = _merge_figures(table, materialize(figures))
+    edges.merge(changed.where("states IS NOT NULL").withColumn("settled", F.lit(True)), changed)
+    return moved
