@@ -42,7 +42,9 @@ def refreshed(spark, tmp_path, tmp_path_factory):
             src_auths=[(1, "ANN", "")],
             src_dists=[(n, name, "1", name, 1) for n, name in NAMES.items()],
             src_mods=[(name, None, n) for n, name in NAMES.items()],
-            src_meta_dependency=[(f"ANN/{NAMES[a]}", NAMES[b], "0", "build", None) for a, b in edges],
+            src_meta_dependency=[
+                (f"ANN/{NAMES[a]}", NAMES[b], "0", "build", None) for a, b in edges
+            ],
         )
         return rows_of(updates.refresh_graph_metrics(spark, folder, str(tmp_path)))
 
