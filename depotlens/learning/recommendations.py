@@ -22,9 +22,6 @@ MIN_EDGES_TO_HIDE_ONE = 3
 MIN_RULE_USERS = 2
 MIN_RULE_STRENGTH = 0.01
 PRIOR_USERS = 5
-RULES_PER_LIBRARY = 100
-# A bundle that needs more than this says nothing about which libraries go together.
-MAX_TELLING_DEGREE = 300
 # How much rules may weigh against popularity. The known edges decide among these.
 RULE_WEIGHTS = (0.25, 0.5, 1.0, 2.0)
 # Votes are whole billionths, so that their sum does not depend on the order of rows.
@@ -58,18 +55,16 @@ class _Trial:
     def rule_votes(self) -> DataFrame:
         """A distribution and each of its dependencies vote for what their users tend to have."""
         with_itself = ("src AS id", "explode(array(src, dst)) AS item")
-        telling = self.known.where(f"degree <= {MAX_TELLING_DEGREE}").selectExpr(*with_itself)
+        members = materialize(self.known.selectExpr(*with_itself).distinct())
         excess = f"together - sets_a / {self.degrees['users']} * sets_b - sqrt(together) AS excess"
         both_ways = "stack(2, item_a, item_b, sets_a, item_b, item_a, sets_b) AS (src, dst, users)"
         rules = (
-            frequent_pairs(materialize(telling.distinct()), MIN_RULE_USERS)
+            frequent_pairs(members, MIN_RULE_USERS)
             .selectExpr(excess, both_ways)
             .selectExpr("src", "dst", f"excess / (users + {PRIOR_USERS}) AS strength")
             .where(F.col("strength") >= MIN_RULE_STRENGTH)
         )
-        rules = materialize(_best(rules, "strength DESC, dst", RULES_PER_LIBRARY))
-        voters = self.known.selectExpr(*with_itself).distinct()
-        votes = voters.join(rules.withColumnRenamed("src", "item"), "item")
+        votes = members.join(materialize(rules).withColumnRenamed("src", "item"), "item")
         return votes.selectExpr("id AS src", "dst", f"bigint(strength * {VOTE_UNIT}) AS by_rules")
 
     def popular_candidates(self, vertices: DataFrame) -> DataFrame:
@@ -114,9 +109,9 @@ class _Trial:
         return hidden.selectExpr("count(*) AS hidden_edges", *shares)
 
 
-def _best(candidates: DataFrame, order: str, count: int = SUGGESTIONS) -> DataFrame:
+def _best(candidates: DataFrame, order: str) -> DataFrame:
     position = f"row_number() OVER (PARTITION BY src ORDER BY {order}) AS position"
-    return candidates.selectExpr("*", position).where(f"position <= {count}")
+    return candidates.selectExpr("*", position).where(f"position <= {SUGGESTIONS}")
 
 
 def _suggestions(candidates: DataFrame, rule_weight: float) -> DataFrame:

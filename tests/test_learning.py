@@ -2,18 +2,20 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import permutations
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
+from depotlens.learning import recommendations
 from depotlens.learning.failures import predict_failing_release
 from depotlens.learning.rating import predict_rating
 from depotlens.learning.recommendations import recommend_dependencies
 from depotlens.learning.severity import SEVERITIES, predict_ticket_severity
 from depotlens.plans.archive import Archive
 from depotlens.sinks.snapshot import read_snapshot
-from tests.support import defined_rows
+from tests.support import defined_rows, frame
 
 START_OF_2023 = 1672531200
 
@@ -173,3 +175,30 @@ def test_recommendations_beat_popularity_on_hot_keys(spark, results, output):
     results("skewed recommendations")
     hidden_edges, found, baseline = reported(spark, output, "skewed recommendations")
     assert hidden_edges >= 500 and found > baseline
+
+
+@pytest.mark.parametrize("length", [120, 320])
+def test_long_dependency_lists_vote_with_all_their_rules(spark, length):
+    lists = {1: range(1000, 1000 + length), 2: range(1001, 1001 + length), 3: [1010]}
+    lists |= {src: [999] for src in range(4, 101)}
+    rows = [(src, dst, str(dst)) for src, used in lists.items() for dst in used]
+    edges = frame(spark, rows, "src bigint, dst bigint, dependency string")
+    trial = recommendations._Trial.hiding(edges, "src")
+
+    sets, users = defaultdict(set), defaultdict(set)
+    for edge in trial.known.collect():
+        for item in (edge.src, edge.dst):
+            sets[edge.src].add(item)
+            users[item].add(edge.src)
+    together = Counter(pair for items in sets.values() for pair in permutations(items, 2))
+    expected = Counter()
+    for (a, b), count in together.items():
+        excess = count - len(users[a]) / len(sets) * len(users[b]) - math.sqrt(count)
+        strength = excess / (len(users[a]) + recommendations.PRIOR_USERS)
+        if strength >= recommendations.MIN_RULE_STRENGTH:
+            for src in users[a]:
+                expected[src, b] += int(strength * recommendations.VOTE_UNIT)
+
+    votes = trial.rule_votes().groupBy("src", "dst").sum("by_rules").collect()
+    assert sum(src == 3 for src, _, _ in votes) >= length - 5
+    assert {(src, dst): total for src, dst, total in votes} == expected
