@@ -3,11 +3,13 @@
 A unigram tokenizer (Kudo, 2018) cuts each pre-token into the pieces whose probabilities have the
 greatest product. The best score up to a character depends only on the characters so far. So the
 distinct pre-tokens of a batch go into a trie, each trie node gets its forward score once, and the
-nodes where pre-tokens end hold their token counts. It takes one scan and no shuffle.
+nodes where pre-tokens end hold their token counts. Pre-tokens too long for the trie go through the
+same recurrence one by one, whole. It takes one scan and no shuffle.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 from collections.abc import Mapping
@@ -24,14 +26,16 @@ from depotlens.llm.kernels.texts import Texts, code_points
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 WORD_MARK = "▁"
-# A longer word is several pre-tokens of this length, which bounds the depth of the trie.
-MAX_PRE_TOKEN = 256
+# A level of the trie has a fixed cost that few longer words would share, so those are scored alone.
+TRIE_DEPTH = 256
 TRIE_BYTES = 1 << 21
 
 # A score is one integer, the cost in units of 1/COST_SCALE nats above the number of tokens. Sums
 # are exact, and of two cuts that cost the same the one with fewer tokens is less.
 COST_SCALE = 1 << 20
 COUNT_BITS = 12
+# Outside the trie scores are Python integers, with room for the tokens of a word of any length.
+WIDE_COUNT_BITS = 64
 CHAR_BITS = 21
 # The least code points that take two, three and four bytes.
 UTF8_STEPS = (0x80, 0x800, 0x10000)
@@ -41,6 +45,11 @@ def _token_score(log_probability: float) -> int:
     return (round(-log_probability * COST_SCALE) << COUNT_BITS) + 1
 
 
+def _widened(score: int) -> int:
+    cost, tokens = divmod(score, 1 << COUNT_BITS)
+    return (cost << WIDE_COUNT_BITS) + tokens
+
+
 @dataclass(frozen=True)
 class UnigramModel:
     """The pieces as a trie: its sorted edges (state, character), where each leads, and scores.
@@ -73,6 +82,12 @@ class UnigramModel:
         found = np.searchsorted(self.edges, keys)
         return np.where(self.edges[found] == keys, self.targets[found], 0)
 
+    @functools.cached_property
+    def steps(self) -> dict[int, tuple[int, int]]:
+        """For each edge, the state that it leads to and that state's wide score."""
+        scores = map(_widened, self.scores[self.targets].tolist())
+        return dict(zip(self.edges.tolist(), zip(self.targets.tolist(), scores)))
+
 
 def read_piece_probabilities(path: str | None = None) -> dict[str, float]:
     """Log probabilities of the ordinary pieces of a SentencePiece model file.
@@ -137,17 +152,35 @@ def _terminal_scores(
     return terminal
 
 
+def _best_cut(model: UnigramModel, chars: np.ndarray) -> tuple[int, int]:
+    """The cost and the tokens of one pre-token of any length, carrying its open pieces along."""
+    steps, byte_score = model.steps, _widened(model.byte_score)
+    byte_counts = np.searchsorted(UTF8_STEPS, chars, "right") + 1
+    forward, open_pieces = 0, []
+    for char, byte_count in zip(memoryview(chars), memoryview(byte_counts)):
+        begun, open_pieces = [*open_pieces, (0, forward)], []
+        forward += byte_count * byte_score
+        for state, before in begun:
+            if step := steps.get(state << CHAR_BITS | char):
+                target, score = step
+                open_pieces.append((target, before))
+                if score and before + score < forward:
+                    forward = before + score
+    return divmod(forward, 1 << WIDE_COUNT_BITS)
+
+
 def _word_totals(model: UnigramModel, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens and the cost of each word with the word mark before it."""
     chars, bounds = code_points(words)
     chars = np.roll(chars, 1)
     chars[bounds[:-1]] = ord(WORD_MARK)
-    parts = -(-np.diff(bounds) // MAX_PRE_TOKEN)
-    word = owners(parts)
-    starts = bounds[word] + MAX_PRE_TOKEN * ranges(np.zeros_like(parts), parts)
-    lengths = np.minimum(bounds[word + 1] - starts, MAX_PRE_TOKEN)
-    costs, tokens = np.divmod(_terminal_scores(model, chars, starts, lengths), 1 << COUNT_BITS)
-    return list_sums(tokens, bounds_of(parts)), list_sums(costs, bounds_of(parts))
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    short, scores = lengths <= TRIE_DEPTH, np.zeros(len(starts), np.int64)
+    scores[short] = _terminal_scores(model, chars, starts[short], lengths[short])
+    costs, tokens = np.divmod(scores, 1 << COUNT_BITS)
+    for word in np.flatnonzero(~short):
+        costs[word], tokens[word] = _best_cut(model, chars[bounds[word] : bounds[word + 1]])
+    return tokens, costs
 
 
 def count_tokens(documents: DataFrame, model: UnigramModel) -> DataFrame:

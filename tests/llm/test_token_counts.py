@@ -4,12 +4,7 @@ import random
 import pytest
 
 from depotlens.llm.queries import document_tokens
-from depotlens.llm.token_counts import (
-    MAX_PRE_TOKEN,
-    UnigramModel,
-    count_tokens,
-    read_piece_probabilities,
-)
+from depotlens.llm.token_counts import UnigramModel, count_tokens, read_piece_probabilities
 from tests.llm import corpora
 from tests.llm.corpora import documents
 
@@ -18,19 +13,19 @@ def assert_best_cuts(counted, texts, pieces):
     byte_cost, longest = 10 - min(pieces.values()), max(map(len, pieces))
 
     @functools.cache
-    def best(rest):
-        """(cost, tokens), trying every first piece."""
-        if not rest:
-            return 0, 0
-        size = len(rest[0].encode())
-        heads = {rest[:n] for n in range(1, longest + 1)} & pieces.keys()
-        options = [(1, size * byte_cost, size), *((len(head), -pieces[head], 1) for head in heads)]
-        return min((cost + best(rest[n:])[0], k + best(rest[n:])[1]) for n, cost, k in options)
+    def best(word):
+        """(cost, tokens), trying every first piece of every suffix of the whole word."""
+        rest = {len(word): (0, 0)}
+        for at in reversed(range(len(word))):
+            size = len(word[at].encode())
+            heads = {word[at : at + n] for n in range(1, longest + 1)} & pieces.keys()
+            options = [(1, size * byte_cost, size), *((len(h), -pieces[h], 1) for h in heads)]
+            rest[at] = min((cost + rest[at + n][0], k + rest[at + n][1]) for n, cost, k in options)
+        return rest[0]
 
     for row, text in zip(counted, texts, strict=True):
         words = [f"▁{word}" for word in corpora.spaced_words(text)]
-        step = MAX_PRE_TOKEN
-        cuts = [best(word[at : at + step]) for word in words for at in range(0, len(word), step)]
+        cuts = [best(word) for word in words]
         assert (row.n_words, row.n_tokens) == (len(words), sum(tokens for _, tokens in cuts))
         assert row.log_probability == pytest.approx(-sum(cost for cost, _ in cuts))
 
@@ -48,6 +43,15 @@ def test_counts_equal_a_search_word_by_word(spark):
     assert count_tokens(documents(spark, [(1, None)]), model).first()[2:] == (0, 0, 0)
 
 
+def test_long_words_get_their_best_cut_as_a_whole(spark):
+    rng = random.Random(2)
+    pieces = {"▁": -1.0, "a": -3.0, "b": -3.0, "ab": -1.0, "abab": -2.0, "bé": -2.0}
+    texts = [("ab" * 5000)[:length] for length in (254, 255, 256, 257, 512, 10_000)]
+    texts += ["😀" * 2000, "ab " + "".join(rng.choices("aabbé😀", k=20_000)) + " ab"]
+    counted = count_tokens(documents(spark, list(enumerate(texts))), UnigramModel.of(pieces))
+    assert_best_cuts(sorted(counted.collect()), texts, pieces)
+
+
 def test_report_with_the_public_vocabulary(spark, data_dir):
     folder = data_dir / "sf0.001"
     texts = [text for _, text in sorted(corpora.read_rows(folder, "documents", "doc_id", "text"))]
