@@ -192,23 +192,10 @@ class Mix:
                               'first_word', {begin} - at, 'length', {end} - {begin}))"""
         return placed.withColumn("pieces", F.expr(pieces))
 
-    def usage(self) -> DataFrame:
-        """(doc_id, size, source_size, target, taken, source) for every input row.
+    def _filled_slots(self, *carried: str, how: str = "inner") -> DataFrame:
+        """The packed blocks joined to their slots, with the ``text`` that each slot gets.
 
-        ``taken`` counts the row's words in the mix, repeats included. No text is read again.
-        """
-        row = ("row", "doc_id", "size", "source_no")
-        pieces = self._pieces(self.sizes).select(*row, F.inline_outer("pieces"))
-        inside = "least(length, greatest(0, n_words - position))"
-        taken = pieces.join(self.slots(), ["source_no", "block"], "left").groupBy(*row)
-        taken = taken.agg(F.expr(f"sum({inside}) AS taken")).join(self.sources, "source_no")
-        return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
-
-    def blocks(self) -> DataFrame:
-        """The mix itself: (shard, slot, source, epoch, n_words, doc_ids, text) for every slot.
-
-        ``text`` is the block's words parted by single spaces, and ``doc_ids`` names their
-        documents in order.
+        A block's ``pieces`` are its (position, doc_id, text) and the ``carried`` columns, in order.
         """
 
         def with_texts(words: Column) -> Column:
@@ -222,20 +209,52 @@ class Mix:
             "source",
             "source_no",
             "doc_id",
+            "size",
+            "at",
             F.inline(let(word_array(F.col("text"), SPACED_WORD), with_texts)),
         )
+        piece = F.struct("position", "doc_id", "text", *carried)
         packed = pieces.groupBy("source_no", "block").agg(
-            F.expr("first(source) AS source"),
-            F.expr("sort_array(collect_list(struct(position, doc_id, text))) AS pieces"),
+            F.expr("first(source) AS source"), F.sort_array(F.collect_list(piece)).alias("pieces")
+        )
+        text = F.expr("substring_index(array_join(pieces.text, ' '), ' ', int(n_words))")
+        return packed.join(self.slots(), ["source_no", "block"], how).withColumn("text", text)
+
+    def usage(self) -> DataFrame:
+        """(doc_id, size, source_size, target, taken, source) for every input row.
+
+        ``taken`` counts the row's words in the texts of the packed mix, repeats included.
+        """
+        # Where a row starts in its source tells it from rows with the same id.
+        row = ("source_no", "at", "doc_id", "size")
+        words = "octet_length(text) - octet_length(replace(text, ' ', '')) + 1 AS words"
+        filled = self._filled_slots("length", "at", "size", how="left")
+        filled = filled.selectExpr("source_no", words, "pieces")
+        pieces = filled.select("source_no", "words", F.inline("pieces"))
+        inside = "least(length, greatest(0, words - position))"
+        taken = pieces.groupBy(*row).agg(F.expr(f"sum({inside}) AS taken"))
+        wordless = self.sizes.where("size = 0").withColumn("taken", F.col("size"))
+        columns = ("doc_id", "size", "source_size", "target", "taken", "source")
+        return (
+            taken.join(self.sources, "source_no")
+            .select(*columns)
+            .union(_join_on_source(wordless, self.sources).select(*columns))
         )
-        return packed.join(self.slots(), ["source_no", "block"]).selectExpr(
+
+    def blocks(self) -> DataFrame:
+        """The mix itself: (shard, slot, source, epoch, n_words, doc_ids, text) for every slot.
+
+        ``text`` is the block's words parted by single spaces, and ``doc_ids`` names their
+        documents in order.
+        """
+        return self._filled_slots().selectExpr(
             "shard",
             "slot",
             "source",
             "epoch",
             "n_words",
             "filter(pieces, piece -> piece.position < n_words).doc_id AS doc_ids",
-            "substring_index(array_join(pieces.text, ' '), ' ', int(n_words)) AS text",
+            "text",
         )
 
 
@@ -259,8 +278,7 @@ def plan_mix(
     repeated weights the greatest holds. A null or blank text has size 0. Repeated rows and rows
     without an id are mixed like any others.
     """
-    sizes = _sized(documents, seed).drop("text").withColumn("row", F.monotonically_increasing_id())
-    sizes = save(sizes, count="count(*)")
+    sizes = save(_sized(documents, seed).drop("text"), count="count(*)")
     bits = max(MIN_BUCKET_BITS, (sizes["count"] // ROWS_PER_BUCKET).bit_length())
     bucket = F.shiftright("order", 64 - bits).alias("bucket")
     buckets = sizes.rows.groupBy("source", bucket).agg(F.sum("size").alias("words"))

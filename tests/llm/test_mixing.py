@@ -1,3 +1,4 @@
+import dataclasses
 import random
 import re
 import statistics
@@ -94,6 +95,18 @@ def test_blocks_hold_the_words_that_usage_reports(spark, rows):
     assert_rows(again.blocks(), map(tuple, blocks))
 
 
+def test_usage_is_counted_in_the_packed_blocks(spark):
+    rows = [(1, "a", "x x x x x")] * 3 + [(None, "b", "y\ty  y")] * 2 + [(2, "b", " ")]
+    table = frame(spark, rows, COLUMNS)
+    mix = plan_mix(table, cycling_weights(table), block_words=4)
+    assert_meets_targets(mix.usage().collect(), rows)
+
+    # Words that the plan counts on, but that reach no block, are not reported as taken.
+    partial = dataclasses.replace(mix, documents=table.where("source = 'a'"))
+    packed = sum(len(block.text.split(" ")) for block in partial.blocks().collect())
+    assert sum(row.taken for row in partial.usage().collect()) == packed == 7
+
+
 def test_shard_counts_vary_like_multinomial_ones(spark):
     table = frame(spark, [(1, "a", "w " * 20_000), (2, "b", "w " * 20_000)], COLUMNS)
     weights = frame(spark, [("a", 1.0), ("b", 3.0), ("none", 5.0)], "source string, weight double")
