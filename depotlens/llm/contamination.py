@@ -8,7 +8,6 @@ matches are exact. One index can serve any number of benchmarks.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +21,8 @@ from depotlens.llm.batches import (
     Columns,
     arrow_schema,
     id_and_text,
+    in_shards,
+    map_groups,
     map_texts,
     record_batch,
     save,
@@ -30,7 +31,7 @@ from depotlens.llm.batches import (
 from depotlens.llm.kernels.postings import Postings
 from depotlens.llm.kernels.ragged import bounds_of, overlap_runs, owners, ranges, to_lists
 from depotlens.llm.kernels.texts import FOLDED_WORD, Spans, Texts
-from depotlens.runtime.scratch import scratch_scope
+from depotlens.runtime.scratch import Stored, read_together, scratch_scope
 
 SEGMENT_BYTES = 6 << 20
 SEGMENT_COLUMNS = (
@@ -45,6 +46,11 @@ SEGMENT_WRITE_OPTIONS = {
 }
 # Bytes of benchmark text that are sent to all tasks and searched for in one pass over the index.
 BLOCK_BYTES = 4 << 20
+# For each of the lengths, ``windows`` has rows of 32-bit numbers: an item, then its terms.
+BLOCK_COLUMNS = (
+    "block int, item_ids array<string>, terms array<string>, "
+    "lengths array<int>, windows array<binary>"
+)
 MATCH_COLUMNS = (
     "segment long, row int, doc_id long, n_words long, "
     "matches array<struct<start: int, `end`: int, item_id: string, exact: boolean>>"
@@ -77,6 +83,21 @@ def build_phrase_index(documents: DataFrame, segment_bytes: int = SEGMENT_BYTES)
     return save(numbered, SEGMENT_WRITE_OPTIONS).rows
 
 
+def _block_lists(items: pa.Table, width: int) -> Columns:
+    """The lists of ``BLOCK_COLUMNS`` for one block of items, as a single row."""
+    words, terms, numbers = _encode(items["text"].combine_chunks())
+    ids = items["item_id"].combine_chunks().dictionary_encode()
+    lengths, windows = np.minimum(words.counts, width), []
+    distinct_lengths = np.unique(lengths[lengths > 0])
+    for length in distinct_lengths:
+        counts = np.where(lengths == length, words.counts - length + 1, 0)
+        phrases = numbers[ranges(words.bounds[:-1], counts)[:, None] + np.arange(length)]
+        rows = np.column_stack((ids.indices.to_numpy()[owners(counts)], phrases))
+        windows.append(np.unique(rows.astype("<i4"), axis=0).tobytes())
+    lists = (ids.dictionary, terms, distinct_lengths, pa.array(windows, pa.binary()))
+    return [to_lists(values, np.array([0, len(values)])) for values in lists]
+
+
 @dataclass(frozen=True)
 class _Windows:
     """The windows of a block of items: by length, their items and their rows of term numbers."""
@@ -87,17 +108,15 @@ class _Windows:
     slop: int
 
     @classmethod
-    def of(cls, items: pa.Table, width: int, slop: int) -> _Windows:
-        words, terms, numbers = _encode(items["text"].combine_chunks())
-        ids = items["item_id"].combine_chunks().dictionary_encode()
-        lengths, by_length = np.minimum(words.counts, width), []
-        for length in np.unique(lengths[lengths > 0]):
-            counts = np.where(lengths == length, words.counts - length + 1, 0)
-            phrases = numbers[ranges(words.bounds[:-1], counts)[:, None] + np.arange(length)]
-            rows = np.column_stack((ids.indices.to_numpy()[owners(counts)], phrases))
-            rows = np.unique(rows.astype(np.int32), axis=0)
+    def of(cls, block: pa.Table, slop: int) -> _Windows:
+        """From a block's stored row. A block without items has no row, and no windows."""
+        names = ("item_ids", "terms", "lengths", "windows")
+        item_ids, terms, lengths, windows = (block[n].combine_chunks().flatten() for n in names)
+        by_length = []
+        for length, numbers in zip(lengths.to_pylist(), windows):
+            rows = np.frombuffer(numbers.as_buffer(), "<i4").reshape(-1, length + 1)
             by_length.append((rows[:, 0], rows[:, 1:]))
-        return cls(ids.dictionary, terms, by_length, slop)
+        return cls(item_ids, terms, by_length, slop)
 
     def _passages(self, segment: dict[str, pa.Array], doc_bounds: np.ndarray) -> np.ndarray:
         """(start, end, item, exact), with the overlapping matches of one item and kind merged."""
@@ -130,26 +149,38 @@ class _Windows:
         return [[number] * rows, np.arange(rows), segment["doc_ids"], segment["doc_words"], lists]
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in blocks of about ``block_bytes`` of text."""
+def _store_blocks(items: DataFrame, width: int, block_bytes: int) -> tuple[Stored, int]:
+    """The windows of the distinct items, in blocks of about ``block_bytes``, and their count."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     distinct = save(items.select(item_id, text_column()).distinct(), size="sum(octet_length(text))")
-    blocks = (distinct["size"] or 0) // block_bytes + 1
-    for block in range(blocks):
-        yield distinct.rows.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow()
+    count = (distinct["size"] or 0) // block_bytes + 1
+
+    def build_windows(block: pa.Table) -> Columns:
+        return [[block["shard"][0].as_py()], *_block_lists(block, width)]
+
+    groups = in_shards(distinct.rows, count, "item_id", "text")
+    blocks = save(map_groups(groups, build_windows, BLOCK_COLUMNS), SEGMENT_WRITE_OPTIONS)
     distinct.discard()
+    return blocks, count
 
 
-def _search_block(index: DataFrame, windows: _Windows) -> DataFrame:
+def _search_block(index: DataFrame, blocks: DataFrame, block: int, slop: int) -> Stored:
+    """Store one block's matches and release its windows. Block 0 also lists rows without any."""
     schema, names = arrow_schema(MATCH_COLUMNS), arrow_schema(SEGMENT_COLUMNS).names
+    sent = index.sparkSession.sparkContext.broadcast(blocks.where(f"block = {block}").toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = _Windows.of(sent.value, slop)
         for batch in batches:
             for row, number in enumerate(batch["segment"].to_pylist()):
                 segment = {name: batch[name][row].values for name in names}
                 yield record_batch(windows.match(number, segment), schema)
 
-    return index.mapInArrow(search, MATCH_COLUMNS)
+    try:
+        found = index.mapInArrow(search, MATCH_COLUMNS)
+        return save(found.where("size(matches) > 0") if block else found)
+    finally:
+        sent.destroy()
 
 
 def search_phrase_index(
@@ -170,13 +201,14 @@ def search_phrase_index(
     Null and empty texts have no words and match nothing, on either side. Item ids become strings,
     a null one the empty string; rows with the same id are one item. Repeated documents and those
     without an id each get their row.
+
+    The items are searched for one block at a time and the matches are stored in the shared folder,
+    so memory goes with ``block_bytes`` and the longest item, not with the number of items.
     """
-    blocks = [
-        _search_block(index, _Windows.of(block, window, slop))
-        for block in _item_blocks(items, block_bytes)
-    ]
-    found = functools.reduce(DataFrame.unionAll, blocks)
-    if len(blocks) > 1:
+    blocks, count = _store_blocks(items, window, block_bytes)
+    found = read_together([_search_block(index, blocks.rows, n, slop) for n in range(count)])
+    blocks.discard()
+    if count > 1:
         found = found.groupBy("segment", "row", "doc_id", "n_words").agg(
             F.flatten(F.collect_list("matches")).alias("matches")
         )
