@@ -1,8 +1,9 @@
 """Reports that apply each operator, with its production settings, to a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) and ``benchmark`` (item_id, text) as ``<name>.parquet``. Each report has one row per
-document, and gives long lists and texts as SHA-256 digests so that two runs are easy to compare.
+toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id,
+url, html) as ``<name>.parquet``. Each report has one row per document, vector or page, and gives
+long lists and texts as SHA-256 digests so that two runs are easy to compare.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.llm import (
+    clustering,
     contamination,
+    infilling,
     language,
     licenses,
     mixing,
@@ -21,8 +24,11 @@ from depotlens.llm import (
     substrings,
     token_counts,
     toxicity,
+    warc,
 )
+from depotlens.llm.batches import save
 from depotlens.runtime.files import Folder
+from depotlens.runtime.scratch import scratch_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -151,3 +157,56 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to earlier ones in runs of 13 words, and a digest of the rest."""
     cut = substrings.remove_repeated_passages(read_table(spark, folder))
     return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each 64-component vector's cluster out of eight, after ten iterations of integer k-means."""
+    vectors = read_table(spark, folder, "embeddings")
+    centroids = clustering.fit_centroids(vectors, dimensions=64, k=8, iterations=10, seed=3)
+    assigned = clustering.assign_clusters(vectors, centroids)
+    assigned = save(assigned.select("vec_id", "cluster", "distance")).rows
+    clusters = clustering.describe_clusters(assigned, centroids)
+    clusters = clusters.withColumn("centroid_sha256", F.sha2("centroid", 256))
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        *assigned.columns, "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each page's capture, as read back from the web archives that are written to ``output``.
+
+    ``refers_to`` is the page whose response holds a revisit's payload. ``digest_verified`` tells
+    that the payload which was read has the digest that the page's own record declares.
+    """
+    output = output or scratch_folder(spark, "archives").path
+    warc.write_archives(read_table(spark, folder, "pages"), output)
+    unused = ("payload", "http_head", "archive", "position", "date")
+    captures = warc.assemble_captures(warc.read_records(spark, output).drop(*unused)).select(
+        "response",
+        warc.metadata_field("page-id").cast("long").alias("page_id"),
+        F.get("requests.target_uri", 0).alias("requested_uri"),
+    )
+    digest = "original.response.payload_sha256"
+    return warc.resolve_revisits(captures).selectExpr(
+        "page_id",
+        "original.response.payload_bytes",
+        f"{digest} AS payload_digest",
+        "response.record_type",
+        "IF(response.record_type = 'revisit', original.page_id, NULL) AS refers_to",
+        "requested_uri",
+        f"response.declared_digest = 'sha256:' || {digest} AS digest_verified",
+    )
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut and rearranged, with digests of the example and of its inverse."""
+    examples = infilling.fill_in_middle(read_table(spark, folder), seed=42)
+    return infilling.restore_texts(examples).selectExpr(
+        "doc_id",
+        "n_tokens AS n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "sha2(output, 256) AS output_sha256",
+        "sha2(restored, 256) AS restored_sha256",
+    )
