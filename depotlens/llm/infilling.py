@@ -136,13 +136,13 @@ def fill_in_middle(
     spm_percent: int = 80,
     sentinels: Sequence[str] = SENTINELS,
 ) -> DataFrame:
-    """Add each text's ``output``, its ``form``, ``n_tokens``, ``prefix_chars`` and ``middle_chars``.
+    """Add each text's ``output``, ``form``, ``n_tokens``, ``prefix_chars`` and ``middle_chars``.
 
     A token is a word with the white space before it, or the white space that ends a text. The first
-    four 32-bit numbers of the SHA-256 of ``<seed>:<doc_id>`` choose two cuts between tokens, whether
-    the text is among the ``percent`` that are rearranged, and whether it is then among the
-    ``spm_percent`` that have the suffix first. So reruns and repeated rows agree. Cuts that tie give
-    an empty middle. ``sentinels`` stand before the prefix, the middle and the suffix.
+    four 32-bit numbers of the SHA-256 of ``<seed>:<doc_id>`` choose two cuts between tokens,
+    whether the text is among the ``percent`` that are rearranged, and whether it is then among the
+    ``spm_percent`` that have the suffix first. So reruns and repeated rows agree. Cuts that tie
+    give an empty middle. ``sentinels`` stand before the prefix, the middle and the suffix.
 
     A text stays ``plain``, with null sizes of its parts, if it is empty or null (which counts as
     empty), holds a sentinel or has no id. A long text is treated whole, in a few times its size of

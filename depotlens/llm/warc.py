@@ -152,8 +152,9 @@ def write_archives(
     """
     date = f"{(captured or dt.datetime.now()).astimezone(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     keyed = (
-        pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_column("html"))
-        .withColumns({"url": F.make_valid_utf8("url"), "digest": F.sha2("text", 256)})
+        pages.select(F.col("page_id").cast("long"), "url", text_column("html"))
+        .withColumn("url", F.make_valid_utf8(F.col("url").cast("string")))
+        .withColumn("digest", F.sha2("text", 256))
         .withColumn("key", F.sha1(F.to_json(F.struct("page_id", "url", "digest"))))
         .withColumn("salt", _salt("key"))
     )
@@ -264,7 +265,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     notes = linked.where("record.record_type = 'metadata'").selectExpr("capture AS other", "record")
 
     def listed(kind: str) -> Column:
-        return F.expr(f"sort_array(collect_list(record) FILTER (WHERE record.record_type = '{kind}'))")
+        of_kind = F.when(F.col("record.record_type") == kind, F.col("record"))
+        return F.sort_array(F.collect_list(of_kind))
 
     transactions = (
         linked.unionByName(requests.join(notes, "other"))

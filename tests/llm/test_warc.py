@@ -73,8 +73,7 @@ def test_payloads_come_back_from_bounded_files_with_one_member_per_record(spark,
     found = rows_of(found)
     assert_rows([(r[0], bytes(r[1])) for r in found], [(k, (h or "").encode()) for k, _, h in rows])
     assert all(row[3:] == (["request"], ["metadata"]) for row in found)
-    holders = [key for key, html, kind, *_ in found if (html, kind) == (COMMON.encode(), "response")]
-    assert holders == [-1, -1]
+    assert [row[0] for row in found if row[1:3] == (COMMON.encode(), "response")] == [-1, -1]
     assert sorted(row[2] for row in found if row[0] == 300) == ["response", "revisit"]
 
 
@@ -99,9 +98,9 @@ def test_links_hold_in_both_directions_across_files_and_through_requests(spark,
     (tmp_path / "second.warc.gz").write_bytes(gzip.compress(b"".join(second)))
     (tmp_path / "index.txt").write_text("no archive")
     captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path)))
-    ids = [f"{part}.record_id" for part in ("response", "requests", "metadata", "original.response")]
+    parts = ("response", "requests", "metadata", "original.response")
     assert_rows(
-        warc.resolve_revisits(captures).select(ids),
+        warc.resolve_revisits(captures).select([f"{part}.record_id" for part in parts]),
         [
             ("<a>", ["<ask-a>"], ["<on-both>"], "<a>"),
             ("<b>", ["<ask-b>"], ["<on-ask-b>", "<on-both>"], "<b>"),
