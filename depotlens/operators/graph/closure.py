@@ -92,6 +92,20 @@ class Closure:
     def pair_count(self) -> int:
         return sum(layer["pairs"] for layer in self._layers)
 
+    @property
+    def root_count(self) -> int:
+        """Roughly how many vertices have an edge from them."""
+        return self._layers[0]["roots"]
+
+    def shortcuts(self) -> DataFrame:
+        """(src, dst, graphs): the edges, and each layer's rim unless that is more than the edges.
+
+        They connect the same pairs as the edges, but lead down a long chain in far fewer steps.
+        """
+        slim = [layer for layer in self._layers if layer["rim"] <= self._layers[0]["pairs"]]
+        rims = read_together(slim).where("rim <> 0")
+        return rims.selectExpr("root AS src", "node AS dst", "bigint(rim) AS graphs")
+
     def edges(self) -> DataFrame:
         first = self._layers[0].rows.drop("rim", "layer")
         return first.withColumnsRenamed({"root": "src", "node": "dst"})
@@ -148,9 +162,11 @@ class Closure:
 
     def _candidates_by_stride(self, rim: DataFrame, known: DataFrame, room: float) -> list[float]:
         """How many rows joining the rim to the first layer, the first two, ... would give."""
-        rim_per_root = self._layers[-1]["rim"] / self._layers[0]["roots"]
+        rim_per_root = self._layers[-1]["rim"] / self.root_count
         worst_case = self._layers[-1]["rim"] * sum(layer["widest"] for layer in self._layers)
         risky = self._has_wide_root() or worst_case > WORST_CASE_ROOMS * room
+        # A closure is never given up as dense on the strength of an estimate.
+        risky = risky or rim_per_root * self._layers[0]["pairs"] > room
         if rim_per_root * self.pair_count < COUNT_ABOVE_CANDIDATES and not risky:
             return list(accumulate(rim_per_root * layer["pairs"] for layer in self._layers))
         counted = join_size(rim.selectExpr("node AS root"), known, "root", "layer")
@@ -171,7 +187,7 @@ class Closure:
         if small:
             # The last passes then only scan the closure, and shuffle the unfinished roots' part.
             rim = F.broadcast(rim)
-            if layers[-1]["rim"] < 2 * layers[0]["roots"]:
+            if layers[-1]["rim"] < 2 * self.root_count:
                 known = known.join(rim.select("root"), "root", "left_semi")
         candidates = self._follow(rim, steps)
         if twice:

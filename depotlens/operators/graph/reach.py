@@ -1,109 +1,69 @@
-"""Exact counts and totals over what each vertex reaches or is reached by."""
+"""Exact counts and totals over what each vertex reaches or is reached by.
+
+The pairs of a closure are spelled out only while there are few of them for each edge. Two things
+make a closure quadratic, and each has its own remedy:
+
+- Hubs and large cycle groups become *landmarks*. The pairs through them are never listed, and the
+  edges that only such pairs use are taken out of the graph.
+- What is still dense after that is *swept*: searched from one block of vertices after another,
+  with a bit for each pair, and reduced to totals before the next blocks begin.
+
+Either way, every stored table has a number of rows in proportion to the edges or to the result.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotlens.operators.graph import blocks
 from depotlens.operators.graph.closure import Closure, reachability
-from depotlens.operators.graph.pivots import busiest_pivots, sides_of
+from depotlens.operators.graph.landmarks import SIDES, Landmarks
+from depotlens.operators.graph.propagation import reverse_edges
 from depotlens.operators.ranking import MASK_BITS
 from depotlens.operators.skew import join_size
-from depotlens.runtime.scratch import materialize, scratch_scope
+from depotlens.runtime.scratch import materialize
 
-# Landmarks that are chosen together carry at least this share of the busiest one's paths.
-LEAST_LANDMARK_SHARE = 1 / 16
-# The variants in which a landmark lies between a vertex with `above` and one with `below`.
-_THROUGH = """aggregate(
-    array_intersect(nvl(above, array()), nvl(below, array())), 0L,
-    (mask, landmark) -> mask | shiftleft(1L, landmark % 64))"""
+# A wave of blocks may hold this many rows for each edge of the graph, or else this many in all.
+WAVE_ROWS_PER_EDGE = 4
+WAVE_ROWS = 100_000
+# Landmarks are welcome if they clear the graph in this many levels, however short a sweep would be.
+CHEAP_LEVELS = 4
 
 
-class Landmarks:
-    """Central vertices: all that lies above one of them reaches all that lies below it.
-
-    ``sides`` lists for each vertex ``id`` the landmarks that it lies ``above`` and ``below``. A
-    landmark has one number per variant of the graph, whose remainder by 64 is that variant.
-    """
-
-    def __init__(self, sides: DataFrame, levels: int):
-        self.sides, self.levels = sides, levels
-
-    @classmethod
-    def extend(cls, known: Landmarks | None, closure: Closure, variants: int) -> Landmarks | None:
-        """Add the closure's busiest vertices, unless they stand for fewer pairs than it has."""
-        level, edges = known.levels if known else 0, closure.edges()
-
-        def listed(side: str) -> str:
-            bits = f"filter(sequence(0, {MASK_BITS - 1}), bit -> getbit({side} & useful, bit) = 1)"
-            return f"transform({bits}, bit -> (bit + {level * MASK_BITS}) * 64 + variant) AS {side}"
-
-        with scratch_scope() as scope:
-            each_variant = f"explode(sequence(0, {variants - 1})) AS variant"
-            pivots = busiest_pivots(edges, LEAST_LANDMARK_SHARE).selectExpr("*", each_variant)
-            masks = sides_of(pivots, edges, "IF(getbit(graphs, variant) = 1, value, NULL)")
-            # One pivot stands for all others in its cycle group.
-            first = masks.join(pivots, ["id", "variant"]).where("(above & below & (value - 1)) = 0")
-            useful = first.groupBy("variant").agg(F.expr("bit_or(value) AS useful"))
-            sides = masks.join(F.broadcast(useful), "variant")
-            sides = sides.selectExpr("id", listed("above"), listed("below"))
-            ends = (sides.selectExpr(f"explode({side}) AS landmark") for side in ("above", "below"))
-            if join_size(*ends, "landmark").first().rows < closure.pair_count:
-                return None
-            merged = (
-                F.expr(f"sort_array(flatten(collect_list({side}))) AS {side}")
-                for side in ("above", "below")
-            )
-            sides = (sides.union(known.sides) if known else sides).groupBy("id").agg(*merged)
-            return cls(scope.keep(materialize(sides)), level + 1)
-
-    def avoiding(self, pairs: DataFrame, start: str = "root", end: str = "node") -> DataFrame:
-        """Clear from ``graphs`` the variants in which a pair has a path through a landmark."""
-        return (
-            pairs.join(self.sides.selectExpr(f"id AS {start}", "above"), start, "left")
-            .join(self.sides.selectExpr(f"id AS {end}", "below"), end, "left")
-            .selectExpr(start, end, f"graphs & ~{_THROUGH} AS graphs")
-            .where("graphs <> 0")
-        )
-
-    @cached_property
-    def classes(self) -> DataFrame:
-        """(above, below, graphs) for the distinct lists that have a landmark in common.
-
-        Each pair of vertices with a path through any landmark belongs to exactly one such row.
-        """
-        above, below = (
-            self.sides.select(side).distinct().withColumn("landmark", F.explode(side))
-            for side in ("above", "below")
-        )
-        linked = above.join(below, "landmark").groupBy("above", "below")
-        return materialize(linked.agg(F.expr("bit_or(shiftleft(1L, landmark % 64)) AS graphs")))
+def _two_step_paths(closure: Closure) -> float:
+    edges = closure.edges()
+    return join_size(edges.selectExpr("dst AS src"), edges, "src").first().rows
 
 
 class Reach:
-    """Reachability over (src, dst, graphs) edges, for ``variants`` variants from one closure.
+    """Reachability over (src, dst, graphs) edges, in ``variants`` variants of one graph at once.
 
-    Large cycle groups, and hubs with many dependencies, make a closure quadratic. While it grows
-    like that, the busiest vertices become ``landmarks``, and only the pairs without a path through
-    any of them are spelled out. The others are summed up once for each class of vertices that lie
-    alike towards all landmarks.
+    ``landmarks`` is None unless some were needed. ``swept`` is None, or the edges that are still
+    dense without them.
     """
 
     def __init__(self, edges: DataFrame, variants: int):
         if not 1 <= variants <= MASK_BITS:
             raise ValueError(f"one closure holds 1 to {MASK_BITS} variants, not {variants}")
-        self._variants = variants
-        self.landmarks = None
         closure = reachability(edges)
+        self._variants = variants
+        self._room = max(WAVE_ROWS, WAVE_ROWS_PER_EDGE * closure.pair_count)
+        self.landmarks = self.swept = None
         while not closure.grow_while_sparse():
-            if not (extended := Landmarks.extend(self.landmarks, closure, variants)):
-                break
+            steps, paths = materialize(closure.shortcuts()), _two_step_paths(closure)
+            extended = Landmarks.extend(self.landmarks, steps, variants)
             # If a pair has no path through a landmark, neither has any edge between the two.
             remaining = reachability(extended.avoiding(closure.edges(), "src", "dst"))
+            waves = variants * closure.root_count**2 / blocks.SEARCH_SLOTS / self._room
             closure.discard()
+            if (paths - _two_step_paths(remaining)) * max(CHEAP_LEVELS, waves) <= paths:
+                remaining.discard()
+                self.swept, self._pairs = steps, steps.limit(0).toDF("root", "node", "graphs")
+                return
             self.landmarks, closure = extended, remaining
         pairs = closure.pairs()
         self._pairs = self.landmarks.avoiding(pairs) if self.landmarks else pairs
@@ -115,41 +75,68 @@ class Reach:
 
     def descendants(self) -> DataFrame:
         """(id, counts) of the other vertices reached, per variant. All-zero rows may be absent."""
-        return self._count("root", "above", "below")
+        return self._count(down=True)
 
     def ancestors(self) -> DataFrame:
         """Like ``descendants``, for the other vertices that reach each one."""
-        return self._count("node", "below", "above")
+        return self._count(down=False)
 
     def totals(
-        self, facts: DataFrame, aggregates: list[Column], variant: int = 0, by: Sequence[str] = ()
+        self, facts: DataFrame, combine: Mapping[str, str], variant: int = 0, by: Sequence[str] = ()
     ) -> DataFrame:
         """Aggregate ``facts``, at most one row per ``id``, over each vertex and all it reaches.
 
-        There is a row per vertex and value of the columns ``by`` that it reaches. ``aggregates``
-        has one entry for each other column, under that column's name, and must be applicable to
-        its own results, as sums, products and minima are.
+        There is a row per vertex and value of the columns ``by`` that it reaches. ``combine`` says
+        for each further column whether its ``sum``, ``product`` or ``min`` is wanted.
         """
-        in_variant = f"getbit(graphs, {variant}) = 1"
+        measures = blocks.Measures(combine, by)
         own = facts.selectExpr("id AS root", "id AS node", "-1L AS graphs")
         pairs = self._pairs.union(self.landmarks.avoiding(own) if self.landmarks else own)
-        reached = pairs.where(in_variant).join(facts.withColumnRenamed("id", "node"), "node")
-        reached = reached.withColumnRenamed("root", "id").select(facts.columns)
+        pairs = pairs.where(f"getbit(graphs, {variant}) = 1").selectExpr("root AS id", "node")
+        parts = [
+            pairs.join(facts.withColumnRenamed("id", "node"), "node"),
+            *self._unlisted(facts.withColumn("variant", F.lit(variant)), measures, down=True),
+        ]
+        parts = (part.select("id", *measures.columns) for part in parts)
+        return measures.merge(reduce(DataFrame.union, parts), "id")
+
+    def _count(self, down: bool) -> DataFrame:
+        own_end, far_end = ("root", "dst") if down else ("node", "src")
+        rows = self._pairs.selectExpr(f"{own_end} AS id", "graphs", "1L AS count")
+        counted = []
         if self.landmarks:
-            sides, classes = self.landmarks.sides, self.landmarks.classes.where(in_variant)
-            lower = facts.join(sides, "id").groupBy("below", *by).agg(*aggregates)
-            upper = materialize(classes.join(lower, "below").groupBy("above", *by).agg(*aggregates))
-            reached = reached.union(sides.join(upper, "above").select(facts.columns))
-        return reached.groupBy("id", *by).agg(*aggregates)
-
-    def _count(self, end: str, own_side: str, far_side: str) -> DataFrame:
-        rows = self._pairs.selectExpr(f"{end} AS id", "graphs", "1L AS count")
-        if self.landmarks:
-            sides = self.landmarks.sides
-            sizes = self.landmarks.classes.join(sides.groupBy(far_side).count(), far_side)
-            sizes = sizes.groupBy(own_side, "graphs").agg(F.sum("count").alias("count"))
-            rows = rows.union(sides.join(materialize(sizes), own_side).select(rows.columns))
-            # A vertex on a cycle through a landmark was counted among its own.
-            rows = rows.union(sides.selectExpr("id", _THROUGH, "-1L"))
+            rows = rows.union(self.landmarks.reaching_themselves().selectExpr("*", "-1L"))
+            counted.append(self.landmarks.sides.select("id"))
+        if self.swept is not None:
+            counted.append(self.swept.selectExpr(f"{far_end} AS id"))
+        if counted:
+            each_variant = f"explode(sequence(0, {self._variants - 1})) AS variant"
+            ones = reduce(DataFrame.union, counted).distinct()
+            ones = ones.selectExpr("id", each_variant, "1L AS count")
+            for part in self._unlisted(ones, blocks.COUNT, down):
+                rows = rows.union(part.selectExpr("id", "shiftleft(1L, variant)", "count"))
         sums = ", ".join(f"sum(getbit(graphs, {bit}) * count)" for bit in range(self._variants))
         return rows.groupBy("id").agg(F.expr(f"array({sums}) AS counts"))
+
+    def _unlisted(self, facts: DataFrame, measures: blocks.Measures, down: bool) -> list[DataFrame]:
+        """Totals per ``id`` and ``variant`` over the pairs that are not spelled out, in parts."""
+        parts = [self.landmarks.totals(facts, measures, down, self._room)] if self.landmarks else []
+        return parts if self.swept is None else [*parts, self._sweep(facts, measures, down)]
+
+    def _sweep(self, facts: DataFrame, measures: blocks.Measures, down: bool) -> DataFrame:
+        """Totals over the pairs of different vertices that no landmark lies between."""
+        back = reverse_edges(self.swept) if down else self.swept
+        near, far = SIDES if down else SIDES[::-1]
+
+        def with_landmarks(rows: DataFrame, side: str) -> DataFrame:
+            if not self.landmarks:
+                return rows.withColumn("landmarks", F.expr("CAST(NULL AS array<int>)"))
+            return rows.join(self.landmarks.lists(side), ["id", "variant"], "left")
+
+        def holders_of(wave: DataFrame) -> DataFrame:
+            return with_landmarks(blocks.search_blocks(wave, back, dealt.words), near)
+
+        linked = facts.join(back.selectExpr("src AS id").distinct(), "id")
+        dealt = blocks.Blocks(with_landmarks(linked, far), "id", measures, blocks.SEARCH_SLOTS)
+        vertices = back.selectExpr("explode(array(src, dst))").distinct().count()
+        return dealt.totals(holders_of, self._room, vertices * self._variants)

@@ -26,7 +26,7 @@ def runtime_footprint(spark: SparkSession, data: Data) -> DataFrame:
         "id", "1L AS runtime_distributions", "coalesce(count, 0) AS runtime_modules"
     )
     reach, facts = side_by_side(spark, lambda: Reach(edges, variants=2), lambda: materialize(sizes))
-    sums = [F.sum(name).alias(name) for name in facts.columns[1:]]
+    sums = dict.fromkeys(facts.columns[1:], "sum")
     return (
         reach.totals(facts, sums, variant=1)
         .join(reach.descendants(), "id", "left")
@@ -51,13 +51,13 @@ def install_risk(spark: SparkSession, data: Data) -> DataFrame:
         )
     )
     reach, facts = side_by_side(spark, lambda: Reach.of(archive.edges), lambda: materialize(health))
-    combined = [
-        F.expr("sum(members) AS members"),
-        F.expr("sum(untested) AS untested"),
-        F.product("pass_chance").alias("pass_chance"),
-        F.expr("min(weakest) AS weakest"),
-        F.expr("sum(open_tickets) AS open_tickets"),
-    ]
+    combined = {
+        "members": "sum",
+        "untested": "sum",
+        "pass_chance": "product",
+        "weakest": "min",
+        "open_tickets": "sum",
+    }
     return (
         reach.totals(facts, combined)
         .withColumn("weakest", F.col("weakest.distribution"))
@@ -68,7 +68,7 @@ def install_risk(spark: SparkSession, data: Data) -> DataFrame:
 def _count_reached(targets: DataFrame, edges: DataFrame, *kinds: str) -> DataFrame:
     """(id, count) of the distinct ``targets`` that each vertex reaches or is, per kind."""
     facts = targets.selectExpr("id", *kinds, "1L AS count")
-    return Reach.of(edges).totals(facts, [F.expr("sum(count) AS count")], by=kinds)
+    return Reach.of(edges).totals(facts, {"count": "sum"}, by=kinds)
 
 
 def license_exposure(spark: SparkSession, data: Data) -> DataFrame:
@@ -101,7 +101,7 @@ def author_reach(spark: SparkSession, data: Data) -> DataFrame:
     ownership = owned.selectExpr("stack(2, owner, id, id, dependent)")
     reach = Reach.of(reverse_edges(archive.edges).select("src", "dst").union(ownership))
     facts = owned.selectExpr("stack(2, id, 1L, 0L, dependent, 0L, 1L) AS (id, works, users)")
-    reached = reach.totals(facts.distinct(), [F.sum(n).alias(n) for n in ("works", "users")])
+    reached = reach.totals(facts.distinct(), {"works": "sum", "users": "sum"})
     authors = owned.groupBy("author", F.expr("owner AS id")).count()
     return authors.join(reached, "id").selectExpr(
         "author",

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from depotlens.definitions import sql_definition
+from depotlens.runtime import scratch
 from depotlens.sources.schemas import SOURCE_COLUMNS
 
 ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64()}
@@ -101,3 +103,37 @@ def assert_as_defined(result: DataFrame, folder: Path, name: str) -> None:
     columns, rows = run_sql(folder, sql_definition(name))
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_rows(result, rows)
+
+
+class StoredRows:
+    """Counts the rows of every intermediate table, for calls that may run side by side."""
+
+    def __init__(self, patch: pytest.MonkeyPatch):
+        self._rows, self._owners = {}, {}
+        make, remove = scratch.scratch_folder, scratch.ScratchFolder.remove
+
+        def note_owner(*arguments):
+            table, scope = make(*arguments), scratch.current_scope.get()
+            while scope and scope.outer:
+                scope = scope.outer
+            self._owners[table.path] = scope
+            return table
+
+        def count_and_remove(table):
+            rows = sum(pq.read_metadata(file).num_rows for file in Path(table.path).glob("part-*"))
+            self._rows.setdefault(table.path, rows)
+            remove(table)
+
+        patch.setattr(scratch, "scratch_folder", note_owner)
+        patch.setattr(scratch.ScratchFolder, "remove", count_and_remove)
+
+    def during(self, call: Callable) -> tuple[object, list[int]]:
+        """The call's result, and the number of rows of each table that it stored."""
+        with scratch.scratch_scope() as scope:
+            result = call()
+        owners = self._owners.copy()
+        return result, [self._rows[path] for path in owners if owners[path] is scope]
+
+    def largest_during(self, call: Callable) -> tuple[object, int]:
+        result, sizes = self.during(call)
+        return result, max(sizes)

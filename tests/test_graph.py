@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from depotlens.operators.graph import UnfinishedError, closure, components, cycles, paths
 from depotlens.operators.graph.nearest import nearest_target
@@ -66,8 +65,7 @@ def results(spark, background):
         both = Reach(variants, 2)
         assert both.landmarks
         facts = vertices.selectExpr("id", "id * id AS square", "distribution AS least")
-        combined = [F.expr("sum(square) AS square"), F.expr("min(least) AS least")]
-        totals = rows_of(both.totals(facts, combined, variant=1))
+        totals = rows_of(both.totals(facts, {"square": "sum", "least": "min"}, variant=1))
         return dict(rows_of(both.descendants())), dict(rows_of(both.ancestors())), totals
 
     def grouping():

@@ -1,15 +1,15 @@
 """Graphs whose closure is quadratic are measured exactly, in space that follows their edges."""
 
-from pathlib import Path
+import math
+import random
+from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 
-from depotlens.operators.graph import closure
-from depotlens.operators.graph.reach import Reach
-from depotlens.plans.graph import exposure
-from depotlens.runtime import scratch
-from tests.support import assert_rows, frame, rows_of, write_archive
+from depotlens.operators.graph import blocks, closure, reach
+from depotlens.plans.graph import exposure, metrics
+from depotlens.plans.warehouse.tables import build_distribution
+from tests.support import StoredRows, assert_rows, frame, rows_of, write_archive
 
 FAN = 60
 ROWS_PER_EDGE = 6
@@ -23,6 +23,21 @@ def hubs(count):
     return edges + [(hub + 1, hub + 1000) for hub in centres[:-1:2]]
 
 
+def overlapping_hubs(count, fan, ties):
+    """Each of ``fan`` dependents and ``fan`` dependencies has its own choice of hubs."""
+    draw = random.Random(count)
+    above = [(10_000 + n, hub) for n in range(fan) for hub in draw.sample(range(count), ties)]
+    below = [(hub, 20_000 + n) for n in range(fan) for hub in draw.sample(range(count), ties)]
+    return above + below
+
+
+def layers(count, width, degree, first=30_000):
+    """No vertex is busier than another, yet each reaches most of what lies a few layers on."""
+    draw, starts = random.Random(width), range(first, first + (count - 1) * width, width)
+    onward = ((start + n, start + width) for start in starts for n in range(width))
+    return [(src, row + n) for src, row in onward for n in draw.sample(range(width), degree)]
+
+
 def two_cycle_groups():
     ring = [(n, (n * factor + 1) % 301) for n in range(301) for factor in (1, 2, 5)]
     edges = {(a + base, b + base) for a, b in ring for base in (0, 1000) if a != b}
@@ -44,12 +59,32 @@ def distances(edges):
     return found
 
 
-GRAPHS = {"2": hubs(2), "12": hubs(12), "100": hubs(100), "cycles": two_cycle_groups()}
-EDGES = [*hubs(4), (FAN + 1, 2)]
+LAYERED = layers(6, 450, 3)
+# Hubs beside layers, with some pairs that are connected both within the layers and through a hub.
+MIXED = [*overlapping_hubs(10, 200, 3), *LAYERED]
+MIXED += [*((30_450 + n, n) for n in range(10)), *((n, 31_350 + 7 * n) for n in range(10))]
+GRAPHS = {
+    "2": hubs(2),
+    "12": hubs(12),
+    "100": hubs(100),
+    "cycles": two_cycle_groups(),
+    "overlapping": overlapping_hubs(40, 2500, 6),
+    "layered": LAYERED,
+    "mixed": MIXED,
+}
+EDGES = [*hubs(4), (FAN + 1, 2), *((a + 500, b + 500) for a, b in overlapping_hubs(16, 200, 4))]
 REACHED = distances(EDGES)
 JOBS = [exposure.author_reach, exposure.retest_set, exposure.broken_installs]
 JOBS += [exposure.license_exposure, exposure.minimum_language_version]
 JOBS += [exposure.runtime_footprint, exposure.install_risk]
+JOBS += [metrics.weight, metrics.volatility, build_distribution]
+# The second variant of the mixed graph lacks every seventh edge.
+THINNED = [edge for number, edge in enumerate(MIXED) if number % 7]
+FACTS = {
+    v: (v, [None, "a", "b"][v % 3], v * v - 9 * 10**8, v / 8, 1 + v % 5 / 999 if v % 2 else None)
+    for v in distances(MIXED)
+    if v % 11
+}
 
 
 def name(vertex):
@@ -77,48 +112,69 @@ def measured(spark, background, tmp_path_factory):
         src_meta_distribution=[(v, f"A{v % 50}/{name(v)}", 1, licence(v)) for v in REACHED],
         core_modules=[("Core0", 5.6), ("Core1", 5.8), ("Core2", 5.8), (name(0), 9.0)],
     )
-    remove, largest = scratch.ScratchFolder.remove, {}
-
-    def count_and_remove(table):
-        rows = sum(pq.read_metadata(file).num_rows for file in Path(table.path).glob("part-*"))
-        largest.setdefault(table.path, rows)
-        remove(table)
-
-    def measure(call):
-        with scratch.scratch_scope() as scope:
-            result = call()
-        return result, max(largest[path] for path, own in owners.copy().items() if own is scope)
-
-    def note_owner(*arguments):
-        table, scope = scratch_folder(*arguments), scratch.current_scope.get()
-        while scope and scope.outer:
-            scope = scope.outer
-        owners[table.path] = scope
-        return table
-
-    def count(edges):
-        reach = Reach.of(frame(spark, edges, "src bigint, dst bigint"))
-        return dict(rows_of(reach.descendants())), dict(rows_of(reach.ancestors()))
-
-    scratch_folder, owners = scratch.scratch_folder, {}
-    calls = {key: lambda edges=edges: count(edges) for key, edges in GRAPHS.items()}
+
+    def count(found):
+        remedies = found.landmarks is not None, found.swept is not None
+        return dict(rows_of(found.descendants())), dict(rows_of(found.ancestors())), remedies
+
+    def single(edges):
+        return count(reach.Reach.of(frame(spark, edges, "src bigint, dst bigint")))
+
+    def variants():
+        masks = [(*edge, 3 if number % 7 else 1) for number, edge in enumerate(MIXED)]
+        both = reach.Reach(frame(spark, masks, "src bigint, dst bigint, graphs bigint"), 2)
+        columns = "id bigint, colour string, whole bigint, eighths double, factor double"
+        facts = frame(spark, FACTS.values(), columns).selectExpr(
+            "*", "IF(factor IS NULL, NULL, struct(factor, string(id))) AS least"
+        )
+        combine = {"whole": "sum", "eighths": "sum", "factor": "product", "least": "min"}
+        return count(both), rows_of(both.totals(facts, combine, variant=1, by=["colour"]))
+
+    calls = {"variants": variants}
+    calls |= {key: lambda edges=edges: single(edges) for key, edges in GRAPHS.items()}
     calls |= {job: lambda job=job: rows_of(job(spark, folder)) for job in JOBS}
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(closure, "SPARSE_PAIRS", 0)
         patch.setattr(closure, "SPARSE_PAIRS_PER_EDGE", 2)
-        patch.setattr(scratch.ScratchFolder, "remove", count_and_remove)
-        patch.setattr(scratch, "scratch_folder", note_owner)
-        yield {key: background(measure, call) for key, call in calls.items()}
+        patch.setattr(reach, "WAVE_ROWS", 0)
+        patch.setattr(reach, "WAVE_ROWS_PER_EDGE", 2)
+        patch.setattr(blocks, "SEARCH_SLOTS", 256)
+        patch.setattr(blocks, "TILE_SIDE", 400)
+        patch.setattr(blocks, "FILL", 1)
+        stored = StoredRows(patch)
+        yield {key: background(stored.largest_during, call) for key, call in calls.items()}
 
 
-@pytest.mark.parametrize("graph", GRAPHS)
-def test_counts_equal_a_plain_search(measured, graph):
-    (descendants, ancestors), stored_rows = measured[graph].result()
-    edges = GRAPHS[graph]
+def assert_counts(descendants, ancestors, edges, variant=0):
     for counts, directed in ((descendants, edges), (ancestors, [edge[::-1] for edge in edges])):
         for vertex, reached in distances(directed).items():
-            assert counts.get(vertex, [0]) == [len(reached) - 1]
-    assert stored_rows <= ROWS_PER_EDGE * len(edges)
+            assert counts.get(vertex, [0, 0])[variant] == len(reached) - 1
+
+
+@pytest.mark.parametrize("graph", GRAPHS)
+def test_counts_equal_a_plain_search(measured, graph):
+    (descendants, ancestors, remedies), stored_rows = measured[graph].result()
+    assert_counts(descendants, ancestors, GRAPHS[graph])
+    assert remedies == (graph != "layered", graph in ("layered", "mixed"))
+    assert stored_rows <= ROWS_PER_EDGE * len(GRAPHS[graph])
+
+
+def test_variants_and_totals_with_landmarks_and_a_sweep_together(measured):
+    ((descendants, ancestors, remedies), totals), stored_rows = measured["variants"].result()
+    assert remedies == (True, True)
+    for variant, edges in enumerate((MIXED, THINNED)):
+        assert_counts(descendants, ancestors, edges, variant)
+    expected = []
+    for root, reached in ({v: [v] for v in FACTS} | distances(THINNED)).items():
+        facts = [FACTS[v] for v in reached if v in FACTS]
+        for colour in {fact[1] for fact in facts}:
+            ids, _, wholes, eighths, factors = zip(*(fact for fact in facts if fact[1] == colour))
+            known = [(factor, str(v)) for v, factor in zip(ids, factors) if factor]
+            product = math.prod(factor for factor, _ in known) if known else None
+            least = min(known, default=None)
+            expected.append((root, colour, sum(wholes), sum(eighths), product, least))
+    assert_rows([(*row[:-1], row[-1] and tuple(row[-1])) for row in totals], expected)
+    assert stored_rows <= ROWS_PER_EDGE * len(MIXED)
 
 
 def expected_rows(job):
@@ -127,8 +183,18 @@ def expected_rows(job):
             owned = {v for v in REACHED if v % 50 == author}
             users = [v for v in REACHED.keys() - owned if owned & REACHED[v].keys()]
             yield f"A{author}", len(owned), len(users), len({v % 50 for v in users})
+    reached_by = Counter(vertex for reached in REACHED.values() for vertex in reached)
     for root, reached in REACHED.items():
-        if job is exposure.retest_set:
+        if job is metrics.weight:
+            yield name(root), len(reached)
+        elif job is metrics.volatility:
+            yield name(root), reached_by[root] - 1
+        elif job is build_distribution:
+            author = f"A{root % 50}"
+            tests = (99, root % 2 or None, 0, 0) if root % 3 else [None] * 4
+            described = name(root), "1", author, 1, licence(root), f"{author}/{name(root)}", None
+            yield *described, *tests, None, 0, len(reached), reached_by[root] - 1
+        elif job is exposure.retest_set:
             if changed := [(d, name(v)) for v, d in reached.items() if v % 5 == 0]:
                 yield name(root), len(changed), *min(changed)[::-1]
         elif job is exposure.broken_installs:
@@ -153,7 +219,7 @@ def expected_rows(job):
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_exposure_reports_equal_plain_python(measured, job):
+def test_reports_equal_plain_python(measured, job):
     rows, stored_rows = measured[job].result()
     assert_rows(rows, expected_rows(job))
     assert stored_rows <= ROWS_PER_EDGE * len(EDGES)
