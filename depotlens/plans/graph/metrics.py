@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from depotlens.functions.dates import epoch_to_date
 from depotlens.functions.text import has_prefix
 from depotlens.operators.graph import metrics
+from depotlens.operators.graph.leaders import contenders
 from depotlens.operators.graph.pagerank import pagerank
 from depotlens.operators.graph.propagation import estimate_reach, reverse_edges
 from depotlens.operators.ranking import heaviest
 from depotlens.operators.skew import splittable
-from depotlens.operators.staging import UNWEIGHTED_PREFIXES, stage_requires
+from depotlens.operators.staging import UNWEIGHTED_PREFIXES, exclude_name_prefixes, stage_requires
 from depotlens.plans.archive import Archive, Data
 from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import materialize
@@ -33,10 +34,14 @@ def volatility(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def heaviest_distributions(spark: SparkSession, data: Data, k: int = 100) -> DataFrame:
-    """The ``k`` distributions that pull in the most others."""
+    """The ``k`` distributions that pull in the most others.
+
+    Only those are weighed exactly whose upper bound leaves them a chance of a place.
+    """
     archive = Archive.open(spark, data)
-    weights = metrics.weight(archive.vertices, archive.links)
-    return heaviest(weights.select("distribution", "author", "weight"), "weight", k)
+    edges = metrics.dependency_edges(metrics.weighted_links(archive.links))
+    weighed = contenders(exclude_name_prefixes(archive.vertices), edges, k)
+    return heaviest(weighed.selectExpr("distribution", "author", "reach AS weight"), "weight", k)
 
 
 def most_volatile_distributions(spark: SparkSession, data: Data, k: int = 100) -> DataFrame:
@@ -44,9 +49,9 @@ def most_volatile_distributions(spark: SparkSession, data: Data, k: int = 100) -
     archive = Archive.open(spark, data)
     edges = archive.stored_edges
     direct = edges.groupBy(F.expr("dst AS id")).count()
-    figures = metrics.volatility(archive.vertices, edges).join(direct, "id", "left")
-    columns = ["distribution", "author", "volatility", "coalesce(count, 0) AS direct_dependents"]
-    return heaviest(figures.selectExpr(*columns), "volatility", k)
+    counted = contenders(archive.vertices, reverse_edges(edges), k).join(direct, "id", "left")
+    figures = ["reach - 1 AS volatility", "coalesce(count, 0) AS direct_dependents"]
+    return heaviest(counted.selectExpr("distribution", "author", *figures), "volatility", k)
 
 
 def failure_impact(spark: SparkSession, data: Data, k: int = 100) -> DataFrame:
