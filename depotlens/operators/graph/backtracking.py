@@ -1,4 +1,10 @@
-"""The search for one install's releases, run inside a task on that install's bounded rows."""
+"""The search for one install's releases, run inside a task.
+
+Needed distributions are decided in turn, each with its newest release that still fits. If one has
+none left, the earlier choices that are to blame can never stand together. That is remembered, and
+the search goes straight back to the last of them (Prosser, 1993). Parts of an install that do not
+bear on each other never share any blame, so their efforts add up instead of multiplying.
+"""
 
 from __future__ import annotations
 
@@ -6,48 +12,60 @@ from collections import defaultdict
 
 import pyarrow as pa
 
-MAX_ATTEMPTS = 5000
 OUTCOME_SCHEMA = pa.schema({"install": pa.int64(), "id": pa.int64(), "serial": pa.int64()})
 
 
-def _attempt(install: int, offers: dict, banned: frozenset) -> tuple[dict, list[frozenset] | None]:
-    """Take the newest admitted release of each need. Returns the choice, and bans if it clashes.
-
-    Any solution either lacks the release whose need clashes, or has it and then lacks all that the
-    need does not admit. The two sets of bans stand for these cases, the likelier one last.
-    """
-    chosen, needs = {}, [(None, install, None)]
-    for requirer, needed, intervals in needs:
-        left = [offer for offer in offers[needed] if offer["serial"] not in banned]
-        admitted = {
-            offer["serial"]: offer
-            for offer in left
-            if intervals is None or any(i["low"] <= offer["rank"] < i["high"] for i in intervals)
-        }
-        if not admitted:
-            return chosen, [] if requirer is None else [banned | {requirer}]
-        if needed not in chosen:
-            chosen[needed] = newest = max(admitted)
-            needs += [(newest, own["dst"], own["intervals"]) for own in admitted[newest]["needs"]]
-        elif chosen[needed] not in admitted:
-            refused = {offer["serial"] for offer in left} - admitted.keys()
-            return chosen, [banned | {requirer}, banned | refused]
-    return chosen, None
+def _admits(need: dict, offer: dict) -> bool:
+    return any(span["low"] <= offer["rank"] < span["high"] for span in need["intervals"])
 
 
-def search_install(rows):
-    """(install, id, serial) of a solution, from an Arrow table of the releases that may be needed.
+def _objection(offer: dict, chosen: dict, demands: list, failures: list[dict]) -> set | None:
+    """The chosen distributions that together rule a release out, or None if it fits."""
+    for requirer, need in demands:
+        if not _admits(need, offer):
+            return {requirer}
+    for need in offer["needs"]:
+        if need["dst"] in chosen and not _admits(need, chosen[need["dst"]]):
+            return {need["dst"]}
+    for others in failures:
+        if all(chosen.get(other) is release for other, release in others.items()):
+            return set(others)
+    return None
+
 
-    One row with a null ``id`` says that there is none. No row says that the search gave up.
-    """
+def _choose(install: int, offers: dict[int, list[dict]]) -> dict[int, dict]:
+    """A release for each distribution that the install then needs; empty if there is no way."""
+    chosen, demands, failures = {}, defaultdict(list), defaultdict(list)
+    needed = [install]
+    while len(chosen) < len(needed):
+        turn = needed[len(chosen)]
+        blamed = {requirer for requirer, _ in demands[turn][:1]}
+        for offer in offers[turn]:
+            objection = _objection(offer, chosen, demands[turn], failures[offer["serial"]])
+            if objection is None:
+                chosen[turn] = offer
+                for need in offer["needs"]:
+                    if not demands[need["dst"]] and need["dst"] != install:
+                        needed.append(need["dst"])
+                    demands[need["dst"]].append((turn, need))
+                break
+            blamed |= objection
+        else:
+            if not blamed:
+                return {}
+            while blamed <= chosen.keys():
+                last, undone = chosen.popitem()
+                for need in reversed(undone["needs"]):
+                    demands[need["dst"]].pop()
+                    if not demands[need["dst"]] and need["dst"] != install:
+                        needed.pop()
+            failures[undone["serial"]].append({other: chosen[other] for other in blamed - {last}})
+    return chosen
+
+
+def search_install(rows):
+    """(install, id, serial) of a solution, if any, from a table of the releases that may matter."""
     install, offers = rows["install"][0].as_py(), defaultdict(list)
-    for offer in rows.to_pylist():
+    for offer in rows.sort_by([("serial", "descending")]).to_pylist():
         offers[offer["id"]].append(offer)
-    outcome, open_cases = {}, [frozenset()]
-    for _ in range(MAX_ATTEMPTS):
-        chosen, cases = _attempt(install, offers, open_cases.pop())
-        open_cases += cases or []
-        if cases is None or not open_cases:
-            outcome = chosen if cases is None else {None: None}
-            break
-    return pa.table([[install] * len(outcome), [*outcome], [*outcome.values()]], OUTCOME_SCHEMA)
+    return pa.Table.from_pylist(list(_choose(install, offers).values()), OUTCOME_SCHEMA)

@@ -8,8 +8,8 @@ releases. Where an install reaches several releases of one distribution it takes
 only one below all upper limits, and drops whatever just the newer ones needed.
 
 That settles nearly all installs with joins alone. Each one where it breaks a range gets a task of
-its own, which searches the releases that the install might need until it finds a choice, shows
-that there is none, or reaches its limits and leaves the install undecided.
+its own, which finds a choice or shows that there is none. A task sees only the distributions that
+an upper limit can affect; all others safely take their newest release, and are joined in later.
 """
 
 from __future__ import annotations
@@ -30,9 +30,6 @@ from depotlens.runtime.scratch import materialize, store
 # The search travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(backtracking)
 
-# The most releases and requirements that one install's search may be given.
-MAX_SEARCH_ROWS = 300_000
-
 
 def candidate_releases(uploads: DataFrame, vertices: DataFrame) -> DataFrame:
     """The last upload of each stable, comparable version of the vertices.
@@ -87,11 +84,15 @@ def _newest(releases: DataFrame) -> DataFrame:
     return releases.groupBy("id").agg(F.expr("max(serial) AS serial"))
 
 
-def _members(releases: DataFrame, newest: DataFrame, needs: DataFrame) -> DataFrame:
-    """(install, id, serial, contested): the oldest release reached of each id still needed."""
+def _picked_below(releases: DataFrame, newest: DataFrame, needs: DataFrame) -> DataFrame:
+    """(root, node, id): the releases that picks lead to from each one, and their distributions."""
     edges = needs.selectExpr("serial AS src", "pick AS dst").distinct()
     pairs = transitive_closure(newest.selectExpr("serial AS id"), edges)
-    pairs = pairs.join(releases.selectExpr("serial AS node", "id"), "node")
+    return pairs.join(releases.selectExpr("serial AS node", "id"), "node")
+
+
+def _members(pairs: DataFrame, newest: DataFrame, needs: DataFrame) -> DataFrame:
+    """(install, id, serial, contested): the oldest release reached of each id still needed."""
     reached = pairs.join(newest.toDF("install", "root"), "root").select("install", "id", "node")
     choices = materialize(
         reached.groupBy("install", "id")
@@ -126,20 +127,37 @@ def _clashes(releases: DataFrame, members: DataFrame, needs: DataFrame) -> DataF
     )
 
 
-def _search(installs: DataFrame, usable: DataFrame, needs: DataFrame) -> DataFrame:
-    """The outcome of ``search_install`` for the installs that are within ``MAX_SEARCH_ROWS``."""
+def _entangled(newest: DataFrame, needs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ids whose newest release a range rules out, or leads to one that a range rules out.
+
+    The newest release of any other distribution meets every range and needs only more of the kind.
+    So it fits into every choice, and no search has to look at it.
+    """
+    limits = needs.selectExpr("dst AS id", "pick").distinct().join(newest, "id")
+    limited = limits.where("pick <> serial").select("id").distinct()
+    roots = pairs.join(limited, "id", "left_semi").selectExpr("root AS serial").distinct()
+    return materialize(newest.join(roots, "serial").select("id"))
+
+
+def _search(
+    installs: DataFrame, usable: DataFrame, newest: DataFrame, needs: DataFrame, pairs: DataFrame
+) -> DataFrame:
+    """(install, id, serial) of a choice that meets every range, for the installs that have one."""
+    entangled = _entangled(newest, needs, pairs)
+    binding = needs.join(entangled.toDF("dst"), "dst", "left_semi")
     listed = "sort_array(collect_list(IF(dst IS NULL, NULL, struct(dst, intervals)))) AS needs"
-    offers = usable.join(needs, "serial", "left").groupBy("id", "serial", "rank")
-    offers = materialize(offers.agg(F.expr(listed)))
+    offers = usable.join(entangled, "id").join(binding, "serial", "left")
+    offers = materialize(offers.groupBy("id", "serial", "rank").agg(F.expr(listed)))
     might_need = offers.selectExpr("id AS src", "explode(needs.dst) AS dst")
     seeds = installs.selectExpr("install AS id", "install", "true AS value")
-    cones = propagate(seeds, might_need, "max(value)").drop("value")
-    sizes = offers.groupBy("id").agg(F.expr("sum(1 + size(needs)) AS size"))
-    totals = cones.join(splittable(sizes, "id"), "id").groupBy("install").sum("size")
-    bounded = totals.where(F.col("sum(size)") <= MAX_SEARCH_ROWS)
-    problems = cones.join(bounded, "install", "left_semi").join(offers, "id").groupBy("install")
+    problems = propagate(seeds, might_need, "max(value)").drop("value").join(offers, "id")
     outcome = from_arrow_schema(backtracking.OUTCOME_SCHEMA)
-    return materialize(problems.applyInArrow(backtracking.search_install, outcome))
+    chosen = problems.groupBy("install").applyInArrow(backtracking.search_install, outcome)
+    chosen = materialize(chosen)
+
+    free = chosen.join(needs, "serial").join(entangled.toDF("dst"), "dst", "left_anti")
+    below = free.selectExpr("install", "pick AS root").distinct().join(pairs, "root")
+    return materialize(chosen.union(below.select("install", "id", "node").distinct()))
 
 
 def resolve_installs(releases: DataFrame, links: DataFrame, unusable: DataFrame) -> DataFrame:
@@ -148,16 +166,17 @@ def resolve_installs(releases: DataFrame, links: DataFrame, unusable: DataFrame)
     ``links`` has the ``serial`` of a release, a distribution ``dst`` that it requires and the
     declared ``version`` range. Releases whose ``serial`` is in ``unusable`` are never chosen.
 
-    ``resolved`` is the same on all rows of an install: true if they meet every range, false if no
-    choice does, and null if the search could not tell. Unless it is true the rows show the first
-    choice tried, and ``unmet`` and ``unmet_range`` name a member's requirement that it fails. A
-    distribution without a usable release has just the row of its newest one.
+    ``resolved`` is the same on all rows of an install: true if they meet every range, and false if
+    no choice does. In that case the rows show the first choice tried, and ``unmet`` and
+    ``unmet_range`` name a member's requirement that it fails. A distribution without a usable
+    release has just the row of its newest one.
     """
     usable, all_needs = _strike_out(materialize(releases.join(unusable, "serial", "anti")), links)
     newest = materialize(_newest(usable))
     wanted = newest.select("serial").union(all_needs.select("pick")).distinct()
     needs = materialize(all_needs.join(splittable(wanted, "serial"), "serial", "left_semi"))
-    members = _members(releases, newest, needs)
+    pairs = _picked_below(releases, newest, needs)
+    members = _members(pairs, newest, needs)
 
     hopeless = _newest(releases).join(newest, "id", "left_anti").withColumn("install", F.col("id"))
     blocked = hopeless.join(all_needs.where("pick IS NULL"), "serial")
@@ -178,13 +197,11 @@ def resolve_installs(releases: DataFrame, links: DataFrame, unusable: DataFrame)
     if not clashing["count"]:
         return first_choice
 
-    searched = _search(clashing.rows, usable, all_needs)
-    found = searched.groupBy("install").agg(F.expr("count(id) > 0 AS found"))
-    verdicts = materialize(clashing.rows.join(found, "install", "left"))
+    found = _search(clashing.rows, usable, newest, all_needs, pairs)
     return (
-        first_choice.join(verdicts.withColumn("clashes", F.lit(True)), "install", "left")
-        .where("found IS NOT TRUE")
-        .withColumn("resolved", F.expr("IF(clashes, found, resolved)"))
-        .drop("found", "clashes")
-        .unionByName(searched.dropna().withColumn("resolved", F.lit(True)), True)
+        first_choice.join(found.select("install").distinct(), "install", "left_anti")
+        .join(clashing.rows.withColumn("clashes", F.lit(True)), "install", "left")
+        .withColumn("resolved", F.expr("resolved AND clashes IS NULL"))
+        .drop("clashes")
+        .unionByName(found.withColumn("resolved", F.lit(True)), allowMissingColumns=True)
     )

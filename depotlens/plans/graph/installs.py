@@ -17,12 +17,12 @@ def resolve_install_versions(spark: SparkSession, data: Data) -> DataFrame:
     """For each distribution, releases of all it needs that meet every range, or the conflict.
 
     There is one row per ``distribution`` and ``member`` of its install. ``resolved`` is true if the
-    rows meet every range, false if no set of stable releases does, and null if the search was too
-    large to tell. ``conflict_with`` and ``conflict_range`` name a requirement of that member which
-    the rows do not meet, and ``missing_module`` one that neither an indexed distribution nor the
-    language provides. ``unreadable_range`` is a range of the member that restricted nothing
-    because it cannot be read. A distribution of which no release can be installed has a single
-    unresolved row: that of its newest stable release, with a null ``release`` if it has none.
+    rows meet every range, and false if no set of stable releases does; every install is decided.
+    ``conflict_with`` and ``conflict_range`` name a requirement of that member which the rows do not
+    meet, and ``missing_module`` one that neither an indexed distribution nor the language provides.
+    ``unreadable_range`` is a range of the member that restricted nothing because it cannot be read.
+    A distribution of which no release can be installed has a single unresolved row: that of its
+    newest stable release, with a null ``release`` if it has none.
 
     A module is taken to have the version of its release, and the provider that the index names.
     """

@@ -43,12 +43,30 @@ def random_history(seed):
     return {name: {version: needs(name) for version in "123"} for name in names}
 
 
+def crowded_history(prefix, clashes, last_range):
+    """Many clashes that each have a way out, and after them Y and Z, which may disagree on L."""
+    history = {"Y": {"1": {"L": "== 1"}}, "Z": {"1": {"L": last_range}}, "L": {"1": {}, "2": {}}}
+    for n in range(clashes):
+        history[f"A{n}"] = {"1": {f"C{n}": "2" if n % 2 else "0"}}
+        history[f"B{n}"] = {"1": {}, "2": {f"C{n}": "== 1"}}
+        history[f"C{n}"] = {"1": {}, "2": {"Base": "0"}}
+    history["App"] = {"1": {name: "0" for name in history if name[0] in "ABYZ"}}
+    history["Base"] = {"1": {}, "2": {}}
+    return {
+        prefix + name: {v: {prefix + m: r for m, r in needs.items()} for v, needs in own.items()}
+        for name, own in sorted(history.items())
+    }
+
+
+CROWDED = crowded_history("12-", 12, "== 2") | crowded_history("40-", 40, "== 2")
+CROWDED |= crowded_history("ok-", 40, "1")
 RANDOM_HISTORIES = [random_history(seed) for seed in range(60)]
 
 
 @pytest.fixture(scope="module")
 def plans(spark, background, awkward, tmp_path_factory):
-    history = {name: own for part in (HISTORY, *RANDOM_HISTORIES) for name, own in part.items()}
+    parts = (HISTORY, CROWDED, *RANDOM_HISTORIES)
+    history = {name: own for part in parts for name, own in part.items()}
     releases = [(name, version) for name, versions in history.items() for version in versions]
     by_hand = write_archive(
         tmp_path_factory.mktemp("history"),
@@ -98,11 +116,12 @@ def test_installs_meet_every_range_or_name_the_conflict(plans):
     }
 
 
-def test_resolved_agrees_with_trying_every_choice(plans):
-    def works(history, choice):
-        wanted = (need for name in choice for need in history[name][choice[name]].items())
-        return all(other in choice and admits(range_, choice[other]) for other, range_ in wanted)
+def works(history, choice):
+    wanted = (need for name in choice for need in history[name][choice[name]].items())
+    return all(other in choice and admits(range_, choice[other]) for other, range_ in wanted)
 
+
+def test_resolved_agrees_with_trying_every_choice(plans):
     verdicts = []
     for history in RANDOM_HISTORIES:
         options = itertools.product([None, *"123"], repeat=len(history))
@@ -116,15 +135,41 @@ def test_resolved_agrees_with_trying_every_choice(plans):
     assert {(True, True), (False, True)} <= set(verdicts)
 
 
-def test_a_search_that_gives_up_claims_nothing(monkeypatch):
-    def release(number, serial, *needs):
-        wanted = [{"dst": dst, "intervals": [{"low": "", "high": high}]} for dst, high in needs]
-        return {"install": 1, "id": number, "serial": serial, "rank": str(serial), "needs": wanted}
-
-    rows = pa.Table.from_pylist([release(1, 1, (2, "9"), (2, "3")), release(2, 2), release(2, 3)])
-    assert backtracking.search_install(rows)["serial"].to_pylist() == [1, 2]
-    monkeypatch.setattr(backtracking, "MAX_ATTEMPTS", 1)
-    assert len(backtracking.search_install(rows)) == 0
+def test_unrelated_clashes_do_not_keep_an_install_from_being_decided(plans):
+    def install(name):
+        return [row for row in plans["by hand"].result() if row.distribution == name]
+
+    for prefix in ("12-", "40-"):
+        assert {row.resolved for row in install(f"{prefix}App")} == {False}
+        assert f"{prefix}L" in {row.conflict_with for row in install(f"{prefix}App")}
+    choice = {row.member: row.version for row in install("ok-App") if row.resolved}
+    assert len(choice) == len(install("ok-App")) == 125 and works(CROWDED, choice)
+    assert (choice["ok-B1"], choice["ok-L"], choice["ok-Base"]) == ("1", "1", "2")
+
+
+def test_the_search_agrees_with_trying_every_choice_on_tight_problems():
+    outcomes = set()
+    for seed in range(300):
+        draw, wants, rows = random.Random(seed), {}, []
+        for serial in range(15):
+            others = draw.sample([n for n in range(5) if n != serial // 3], draw.randint(1, 3))
+            wants[serial] = {n: {3 * n + draw.randrange(3) for _ in range(2)} for n in others}
+            needs = [
+                {"dst": n, "intervals": [{"low": one, "high": one + 1} for one in admitted]}
+                for n, admitted in wants[serial].items()
+            ]
+            rows.append(dict(install=0, id=serial // 3, serial=serial, rank=serial, needs=needs))
+
+        def fits(choice, wants=wants):
+            return all(set(some) & set(choice) for one in choice for some in wants[one].values())
+
+        options = itertools.product(range(3), *([None, n, n + 1, n + 2] for n in range(3, 15, 3)))
+        possible = any(fits([one for one in option if one is not None]) for option in options)
+        found = backtracking.search_install(pa.Table.from_pylist(rows)).to_pydict()
+        assert (0 in found["id"]) == possible and fits(found["serial"])
+        assert len(set(found["id"])) == len(found["id"])
+        outcomes.add(possible)
+    assert outcomes == {True, False}
 
 
 def test_each_install_holds_just_what_it_needs_and_is_judged_rightly(
