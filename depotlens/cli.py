@@ -1,4 +1,4 @@
-"""The command line: rebuild the warehouse, or run any one job and store its result."""
+"""The command line: rebuild, restore or audit the warehouse, or run any one job."""
 
 from __future__ import annotations
 
@@ -10,11 +10,13 @@ import pkgutil
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from depotlens import learning, plans, streaming
 from depotlens.operators.staging import CLOSED_STATUSES
-from depotlens.plans.warehouse.build import DEFAULT_PUBLICATION, rebuild
+from depotlens.plans.warehouse.build import DEFAULT_PUBLICATION, log_report, rebuild
+from depotlens.plans.warehouse.restoring import restore_snapshot
+from depotlens.plans.warehouse.storage import audit_storage
 from depotlens.runtime.session import build_session
 from depotlens.sinks.snapshot import write_table
 from depotlens.sources.catalog import Sources
@@ -46,13 +48,21 @@ def _parser() -> argparse.ArgumentParser:
         option("sources", help="folder that holds <source name>.<format> for each source")
         option("output", help="folder for whatever is stored")
         option("--format", default="parquet", help="file format of the sources")
-        option("--quiet", action="store_true", help="log only warnings")
+    restore = commands.add_parser("restore", help="restore the warehouse from a published copy")
+    restore.add_argument("copy", help="folder with the files that were published for one codec")
+    restore.add_argument("output", help="folder whose snapshot is to be replaced")
+    audit = commands.add_parser("audit", help="list in OUTPUT/freeable what no reader needs")
+    audit.add_argument("output", help="folder that rebuilds have written to")
+    for command in (run, build, restore, audit):
+        command.add_argument("--quiet", action="store_true", help="log only warnings")
+    for command in (build, restore, audit):
+        command.add_argument("--keep", type=int, default=1, help="older builds count as obsolete")
 
     option = build.add_argument
     option("--publish", default=DEFAULT_PUBLICATION, metavar="NAME", help="name of the copies")
     option("--no-publish", dest="publish", action="store_const", const=None, help="make no copies")
     option("--verify-copies", action="store_true", help="read the copies back before release")
-    option("--keep", type=int, default=1, help="name older builds in the log as obsolete")
+    option("--check-first", action="store_true", help="validate before measuring the graph")
     option("--no-ratings", dest="ratings", action="store_false", help="leave out user ratings")
     option("--ratings-file", metavar="CSV", help="merge this download instead of src_ratings")
     option("--own-index", action="store_true", help="build the index from the mirror's listings")
@@ -66,8 +76,24 @@ def _run_job(job: Callable[..., DataFrame], sources: Sources, output: str) -> No
     write_table(job(sources.spark, sources, **own_output), "result", output)
 
 
+def _carry_out(command: str, spark: SparkSession, options: dict) -> bool:
+    """Whether the command stored its result."""
+    if command == "restore":
+        return restore_snapshot(spark, options["copy"], options["output"], options["keep"]).accepted
+    if command == "audit":
+        report = audit_storage(spark, options["output"], options["keep"]).report
+        if not options["quiet"]:
+            log_report("storage", report.orderBy("build", "copy"))
+        return True
+    sources = Sources.in_folder(spark, options.pop("sources"), options.pop("format"))
+    if command == "rebuild":
+        return rebuild(spark, sources, **options).written
+    _run_job(available_jobs()[options["job"]], sources, options["output"])
+    return True
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Returns the exit status, which is 1 if validation refused a rebuild."""
+    """Returns the exit status, which is 1 if a rebuild or a delivered copy was refused."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     if command == "jobs":
@@ -79,11 +105,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("depotlens").setLevel(logging.WARNING if options["quiet"] else logging.INFO)
     started = time.monotonic()
     spark = build_session(f"depotlens {options.get('job', command)}")
-    sources = Sources.in_folder(spark, options.pop("sources"), options.pop("format"))
-    stored = True
-    if command == "run":
-        _run_job(available_jobs()[options["job"]], sources, options["output"])
-    else:
-        stored = rebuild(spark, sources, **options).written
+    stored = _carry_out(command, spark, options)
     print(f"{'Stored' if stored else 'Refused'} after {time.monotonic() - started:.0f} seconds")
     return 0 if stored else 1

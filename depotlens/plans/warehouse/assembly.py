@@ -25,17 +25,27 @@ def described_distributions(archive: Archive, ratings: bool = True) -> DataFrame
     return tables.apply_ratings(described, archive["src_ratings"]) if ratings else described
 
 
+def unmeasured_distributions(archive: Archive, ratings: bool = True) -> DataFrame:
+    """The rows of the finished table with their ``id``, but with weight and volatility still 0.
+
+    Neither figure is ever null or part of a key, so these rows are as valid as the finished ones.
+    """
+    tested = tables.enrich_testers(archive.vertices, staging.stage_testers(archive["src_testers"]))
+    counts = tested.select("id", "pass", "fail", "unknown", "na")
+    rows = splittable(described_distributions(archive, ratings), "id").join(counts, "id")
+    return rows.select("id", *tables.LAYOUTS["distribution"].columns)
+
+
+def with_graph_metrics(unmeasured: DataFrame, archive: Archive) -> DataFrame:
+    measured = tables.apply_graph_metrics(unmeasured, archive.graph_metrics)
+    return measured.select(*tables.LAYOUTS["distribution"].columns)
+
+
 def distribution_table(archive: Archive, ratings: bool = True) -> DataFrame:
     """The finished table. The graph takes many short passes, so the rest is computed alongside."""
-    tested = tables.enrich_testers(archive.vertices, staging.stage_testers(archive["src_testers"]))
-    metrics, described, counts = side_by_side(
-        archive.spark,
-        lambda: archive.graph_metrics,
-        lambda: materialize(described_distributions(archive, ratings)),
-        lambda: materialize(tested.select("id", "pass", "fail", "unknown", "na")),
-    )
-    measured = splittable(tables.apply_graph_metrics(described, metrics), "id")
-    return measured.join(counts, "id").select(*tables.LAYOUTS["distribution"].columns)
+    rest = unmeasured_distributions(archive, ratings)
+    _, rest = side_by_side(archive.spark, lambda: archive.graph_metrics, lambda: materialize(rest))
+    return with_graph_metrics(rest, archive)
 
 
 def dependency_table(archive: Archive) -> DataFrame:
@@ -49,13 +59,18 @@ def assemble(
     names: Sequence[str] = tuple(tables.LAYOUTS),
     ratings: bool = True,
     closed_statuses: Sequence[str] = staging.CLOSED_STATUSES,
+    measured: bool = True,
 ) -> dict[str, DataFrame]:
-    """Compute the named tables into scratch space, so that what is checked is what is written."""
+    """Compute the named tables into scratch space, so that what is checked is what is written.
+
+    Unless ``measured``, the graph is left alone and the distributions are the unmeasured ones.
+    """
     archive.store_requirements()
     indexed = archive.vertices
+    distributions = distribution_table if measured else unmeasured_distributions
     plans = {
         "author": lambda: tables.build_author(archive["src_auths"]),
-        "distribution": lambda: distribution_table(archive, ratings),
+        "distribution": lambda: distributions(archive, ratings),
         "module": lambda: archive.modules,
         "requires": lambda: tables.build_requires(archive.cleaned_requirements),
         "dependency": lambda: dependency_table(archive),

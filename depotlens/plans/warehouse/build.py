@@ -6,22 +6,29 @@ import datetime as dt
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.operators import constraints
 from depotlens.operators.staging import CLOSED_STATUSES
 from depotlens.operators.tables import LAYOUTS, STORAGE_ORDER, coverage_report
 from depotlens.plans.archive import Archive, Data
-from depotlens.plans.warehouse.assembly import assemble, with_mirror_sources, with_ratings_file
+from depotlens.plans.warehouse.assembly import (
+    assemble,
+    with_graph_metrics,
+    with_mirror_sources,
+    with_ratings_file,
+)
+from depotlens.runtime.files import Folder
 from depotlens.runtime.parallel import side_by_side
-from depotlens.runtime.scratch import materialize, output_folder, scratch_scope
+from depotlens.runtime.scratch import output_folder, scratch_scope, store_if_new
 from depotlens.sinks import publish as publishing
 from depotlens.sinks import snapshot
-from depotlens.sinks.versions import Draft, VersionLog
+from depotlens.sinks.versions import Leftover, VersionLog
 from depotlens.sources.freshness import source_age
 
 # A rebuild reports unless it is told to be quiet, whatever level other loggers have.
@@ -35,7 +42,9 @@ HAS_VIOLATIONS = "null_rows + repeated_keys > 0"
 class Rebuild(NamedTuple):
     """The six tables as built, their validation report, and whether they were stored.
 
-    ``figures`` has the rows of each report that was logged, by title.
+    ``figures`` has the rows of each report that was logged, by title. A build that was refused
+    before the graph step is not ``measured``, and has 0 for every weight and volatility.
+    ``obsolete`` is what earlier applications have left of snapshots, copies and drafts.
     """
 
     tables: dict[str, DataFrame]
@@ -43,6 +52,8 @@ class Rebuild(NamedTuple):
     written: bool
     malformed_ratings: int
     figures: dict[str, list[Row]]
+    measured: bool
+    obsolete: list[Leftover]
 
 
 def snapshot_path(output: str) -> str:
@@ -67,21 +78,40 @@ def log_report(title: str, report: DataFrame, level: int = logging.INFO) -> list
     return rows
 
 
-def _check(tables: dict[str, DataFrame], output: str) -> tuple[DataFrame, Draft | None]:
-    """The validation report, and a finished draft if that can be made outside the output.
+class Release:
+    """A snapshot and its copies in the making. Tables are added as they get ready."""
+
+    def __init__(self, spark: SparkSession, output: str, publish: str | None):
+        self._spark, self._logs = spark, _version_logs(spark, output, publish)
+        self._draft, self._tables, self._copies = self._logs[0].begin(), {}, None
+        if publish is not None:
+            place, build = publication_path(output, publish), self._draft.target.name
+            self._copies = publishing.Publication(spark, place, build=build)
+
+    def add(self, tables: dict[str, DataFrame]) -> None:
+        def write(name: str) -> None:
+            ordered = snapshot.write_tables(self._draft, {name: tables[name]}, STORAGE_ORDER)
+            if self._copies:
+                self._copies.add(ordered)
+
+        self._tables |= tables
+        side_by_side(self._spark, *(partial(write, name) for name in tables))
+
+    def commit(self, verify_copies: bool, keep: int | None) -> dict[str, DataFrame]:
+        """Let readers have the tables, then free all but ``keep`` builds, unless that is None."""
+        if self._copies and verify_copies:
+            self._copies.verify()
+        stored = snapshot.commit_tables(self._draft, self._tables)
+        if self._copies:
+            self._copies.commit()
+        for versions in self._logs if keep is not None else ():
+            versions.expire(keep)
+        return stored
 
-    The shuffle that puts each table of the draft in key order then serves the validation too.
-    """
-    spark = snapshot.session_of(tables)
-    draft = VersionLog(spark, snapshot_path(output)).begin()
-    if not draft.in_scratch:
-        return materialize(constraints.validate(tables, LAYOUTS)), None
-    seen = {name: Observation() for name in tables}
-    ordered = {name: snapshot.sort_table(tables[name], STORAGE_ORDER[name]) for name in tables}
-    watched = {n: constraints.validating(ordered[n], LAYOUTS[n], seen[n]) for n in tables}
-    snapshot.write_tables(draft, watched, {})
-    rows = [{"table_name": name, **figures.get} for name, figures in seen.items()]
-    return spark.createDataFrame(pa.Table.from_pylist(rows)), draft
+
+def _version_logs(spark: SparkSession, output: str, publish: str | None) -> list[VersionLog]:
+    published = [] if publish is None else [publication_path(output, publish)]
+    return [VersionLog(spark, place) for place in (snapshot_path(output), *published)]
 
 
 def release(
@@ -89,22 +119,24 @@ def release(
     output: str,
     publish: str | None = None,
     verify_copies: bool = False,
-    keep: int = 1,
-    draft: Draft | None = None,
+    keep: int | None = 1,
 ) -> dict[str, DataFrame]:
-    """Store the tables or commit their ``draft``, publish them, and then free earlier builds."""
-    places = [snapshot_path(output)]
-    if draft:
-        stored = snapshot.commit_tables(draft, tables)
-    else:
-        stored = snapshot.write_snapshot(tables, places[0], STORAGE_ORDER)
-    if publish is not None:
-        places.append(publication_path(output, publish))
-        copy = publishing.publish_compressed if verify_copies else publishing.publish_unverified
-        copy(stored, places[1])
-    for place in places:
-        VersionLog(snapshot.session_of(tables), place).expire(keep)
-    return stored
+    """Store the tables, publish them under a name if one is given, and free earlier builds."""
+    pending = Release(snapshot.session_of(tables), output, publish)
+    pending.add(tables)
+    return pending.commit(verify_copies, keep)
+
+
+def publications(spark: SparkSession, output: str) -> list[VersionLog]:
+    """The copies that have been published to ``output``, under whichever names."""
+    names = sorted(Folder(spark, publication_path(output, "")).entries())
+    return [VersionLog(spark, publication_path(output, name)) for name in names]
+
+
+def find_leftovers(spark: SparkSession, output: str, keep: int = 1) -> list[Leftover]:
+    """The snapshots, copies and drafts of ``output`` that can be freed, whoever wrote them."""
+    logs = [VersionLog(spark, snapshot_path(output)), *publications(spark, output)]
+    return [leftover for versions in logs for leftover in versions.leftovers(keep)]
 
 
 def rebuild(
@@ -120,6 +152,7 @@ def rebuild(
     own_index: bool = False,
     own_metadata: bool = False,
     closed_statuses: Sequence[str] = CLOSED_STATUSES,
+    check_first: bool = False,
     quiet: bool = False,
 ) -> Rebuild:
     """Rebuild the warehouse and, if it is valid, let it replace ``<output>/warehouse``.
@@ -136,6 +169,8 @@ def rebuild(
         own_index: Build the index from the mirror's listings.
         own_metadata: Extract the metadata from the mirror's documents.
         closed_statuses: Ticket statuses that are left out.
+        check_first: Validate before the graph step rather than beside it, so that an invalid build
+            costs no closure. A damaged ratings file is always refused before it.
         quiet: Leave out the log of source ages, row counts and merge coverage.
     """
     if keep < 1:
@@ -147,32 +182,54 @@ def rebuild(
         if not quiet:
             figures[title] = log_report(title, report())
 
+    def check_and_draft() -> tuple[dict[str, DataFrame], DataFrame, Release | None]:
+        """All that needs no graph: the report and, if it is clean, drafts of five of the tables."""
+        tables = assemble(archive, ratings=ratings, closed_statuses=closed_statuses, measured=False)
+        figures_by_table, _ = side_by_side(
+            spark,
+            constraints.validate(tables, LAYOUTS).collect,
+            lambda: tell("merge coverage", lambda: coverage_report(tables["distribution"])),
+        )
+        report = pa.Table.from_pylist([row.asDict() for row in figures_by_table])
+        report = spark.createDataFrame(report)
+        if malformed or not report.where(HAS_VIOLATIONS).isEmpty():
+            return tables, report, None
+        pending = Release(spark, output, publish)
+        pending.add({name: table for name, table in tables.items() if name != "distribution"})
+        return tables, report, pending
+
     with scratch_scope() as scope:
         archive = with_mirror_sources(Archive.open(spark, data), own_index, own_metadata)
         archive, malformed = with_ratings_file(archive, ratings_file if ratings else None)
         now = dt.datetime.now(dt.timezone.utc)
-        tables, _ = side_by_side(
+        side_by_side(
             spark,
-            lambda: assemble(archive, ratings=ratings, closed_statuses=closed_statuses),
+            archive.store_requirements,
             lambda: tell("source age", lambda: source_age(archive.sources, now)),
         )
-        (report, draft), _ = side_by_side(
-            spark,
-            lambda: _check(tables, output),
-            lambda: tell("merge coverage", lambda: coverage_report(tables["distribution"])),
+        measure_at_once = not (malformed or check_first)
+        (tables, report, pending), _ = side_by_side(
+            spark, check_and_draft, lambda: archive.graph_metrics if measure_at_once else None
         )
-        scope.keep(report)
-        valid = not malformed and report.where(HAS_VIOLATIONS).isEmpty()
         tell("table", lambda: report)
-        if valid:
-            tables = release(tables, output, publish, verify_copies, keep, draft)
+        written, unmeasured = pending is not None, tables["distribution"]
+        if measured := measure_at_once or written:
+            tables["distribution"] = with_graph_metrics(unmeasured, archive)
         else:
-            if draft:
-                draft.discard()
-            tables = {name: scope.keep(table) for name, table in tables.items()}
+            tables["distribution"] = unmeasured.drop("id")
+        if written:
+            pending.add({"distribution": tables["distribution"]})
+            tables |= pending.commit(verify_copies, keep)
+        else:
+            tables = {name: scope.keep(store_if_new(table)) for name, table in tables.items()}
             log_report("violations", report.where(HAS_VIOLATIONS), logging.WARNING)
             log.warning("refused, with %d malformed ratings; %s is unchanged", malformed, output)
-    return Rebuild(tables, report.withColumn("written", F.lit(valid)), valid, malformed, figures)
+
+    report = report.withColumn("written", F.lit(written))
+    obsolete = find_leftovers(spark, output, keep)
+    for leftover in obsolete:
+        log.warning("%s, %d bytes: %s", leftover.status, leftover.bytes, leftover.path)
+    return Rebuild(tables, report, written, malformed, figures, measured, obsolete)
 
 
 def build_warehouse(

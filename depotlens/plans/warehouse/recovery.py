@@ -32,6 +32,15 @@ from depotlens.sources.ratings import is_malformed
 # The closed statuses of each run of the retention drill, and the builds that it keeps.
 RETENTION_RUNS = (((), 2), (CLOSED_STATUSES, 2), (CLOSED_STATUSES, 1))
 BYSTANDER = "unrelated-file"
+BYSTANDER_CONTENT = b"This file is no part of any build.\n"
+
+
+def place_bystanders(spark: SparkSession, output: str) -> list[Folder]:
+    """Put a file that is none of the library's business beside the snapshot and the copies."""
+    folders = [Folder(spark, path(output)) for path in (snapshot_path, publication_path)]
+    for folder in folders:
+        folder.write(BYSTANDER, BYSTANDER_CONTENT)
+    return folders
 
 
 def _store_as_it_is(archive: Archive, output: str, ratings: bool = True) -> None:
@@ -145,21 +154,19 @@ def expire_old_builds(spark: SparkSession, data: Data, output: str | None = None
     """Build and publish three times into one new place, and measure the storage after each run.
 
     The first run keeps closed tickets too, so that its rows can be told from the others'. Before
-    the second, a file that is none of the library's business is put beside the snapshot and
-    beside the copies; ``others_intact`` tells that both are still there.
+    the second, unrelated files are put beside the snapshot and beside the copies;
+    ``others_intact`` tells that both still hold the same bytes.
     """
     archive = Archive.open(spark, data)
     output = output_folder(spark, output, "warehouse")
     reports, watched = [], []
     for run, (closed_statuses, keep) in enumerate(RETENTION_RUNS, start=1):
         if run == 2:
-            watched = [Folder(spark, path(output)) for path in (snapshot_path, publication_path)]
-            for folder in watched:
-                folder.touch(BYSTANDER)
+            watched = place_bystanders(spark, output)
         with scratch_scope():
             tables = assemble(archive, closed_statuses=closed_statuses)
             release(tables, output, DEFAULT_PUBLICATION, keep=keep)
-        intact = all(folder.contains(BYSTANDER) for folder in watched)
+        intact = all(folder.read(BYSTANDER) == BYSTANDER_CONTENT for folder in watched)
         measured = _rows_in_storage(spark, output).selectExpr(
             f"{run}L AS run",
             "table_name",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # File systems on which renaming a folder moves no data.
@@ -17,6 +19,19 @@ class Folder:
         self._location = self._path_class(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        return self._location.getName()
+
+    @property
+    def full_path(self) -> str:
+        """The same however the folder was addressed."""
+        return self._system.makeQualified(self._location).toString()
+
+    @property
+    def uri(self) -> str:
+        return self._system.makeQualified(self._location).toUri().toString()
+
     def create(self) -> Folder:
         self._system.mkdirs(self._location)
         return self
@@ -27,12 +42,31 @@ class Folder:
             return []
         return [item.getPath().getName() for item in self._system.listStatus(self._location)]
 
+    def matching(self, pattern: str) -> list[str]:
+        """Paths of what matches a glob pattern, which may span several levels, below the folder."""
+        levels = pattern.count("/") + 1
+        found = self._system.globStatus(self._path_class(self._location, pattern)) or []
+        inside = (item.getPath().toString().split("/")[-levels:] for item in found)
+        return sorted("/".join([self.path, *names]) for names in inside)
+
     def contains(self, name: str) -> bool:
         return self._system.exists(self._path_class(self._location, name))
 
     def touch(self, name: str) -> None:
         """Create an empty file inside; fails if it is already there."""
-        self._system.create(self._path_class(self._location, name), False).close()
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file inside; fails if it is already there."""
+        with closing(self._system.create(self._path_class(self._location, name), False)) as stream:
+            stream.write(content)
+
+    def read(self, name: str) -> bytes | None:
+        """The content of a small file inside, or None if there is no such file."""
+        if not self.contains(name):
+            return None
+        with closing(self._system.open(self._path_class(self._location, name))) as stream:
+            return bytes(stream.readAllBytes())
 
     def size_in_bytes(self) -> int:
         return self._system.getContentSummary(self._location).getLength()

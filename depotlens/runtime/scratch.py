@@ -15,6 +15,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,11 @@ def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
         return ScratchFolder(spark, _run_folders[shared].path, label)
 
 
+def find_scratch(spark: SparkSession, label: str) -> list[str]:
+    """Paths of the scratch folders, of any application, whose label begins like this."""
+    return Folder(spark, shared_folder(spark)).matching(f"depotlens-*/{label}-*")
+
+
 def clear_scratch() -> None:
     """Free this application's intermediate tables early, as between the jobs of a long session.
 
@@ -87,6 +93,10 @@ def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
     return f"{shared_folder(spark)}/depotlens-output/{label}-{uuid.uuid4().hex}"
 
 
+# The folder behind each DataFrame that is the plain scan of one intermediate table.
+_scanned: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
+
 @dataclass(frozen=True)
 class Stored:
     """An intermediate table and the figures that were measured while it was written."""
@@ -98,7 +108,9 @@ class Stored:
 
     @functools.cached_property
     def rows(self) -> DataFrame:
-        return read_together([self])
+        rows = read_together([self])
+        _scanned[rows] = self.folder
+        return rows
 
     def __getitem__(self, name: str) -> Any:
         return self.figures[name]
@@ -167,6 +179,12 @@ def store(rows: DataFrame, options: Mapping[str, str] | None = None, **figures:
     return Stored(spark, rows.schema, folder, observation.get if figures else {})
 
 
+def store_if_new(rows: DataFrame) -> Stored:
+    """Like ``store``, but rows that come straight from a stored table are not written again."""
+    folder = _scanned.get(rows)
+    return Stored(rows.sparkSession, rows.schema, folder, {}) if folder else store(rows)
+
+
 def read_together(tables: Sequence[Stored]) -> DataFrame:
     """Stored tables of one schema as a single scan, which packs their files into few tasks."""
     first = tables[0]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,16 @@ from pyspark.sql.types import StructType
 from depotlens.runtime.files import Folder
 from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import materialize
+from depotlens.sinks.manifests import write_manifests
 from depotlens.sinks.snapshot import Tables, session_of
-from depotlens.sinks.versions import Draft, VersionLog
+from depotlens.sinks.versions import VersionLog
 
 # Each codec and the file format that it is published in, slowest first.
 CODEC_FORMATS = {"bzip2": "json", "gzip": "json", "zstd": "parquet"}
 
 MEASURES = ("row_count", "null_values", "empty_values", "text_length")
+# The file in which a publication names the snapshot version that it was made from.
+BUILD_NOTE = "_BUILD"
 _ORIGINAL = "original"
 
 
@@ -26,7 +30,7 @@ class PublishError(RuntimeError):
     """A compressed copy does not hold the rows of its table."""
 
 
-def _measure(table: DataFrame) -> DataFrame:
+def measure(table: DataFrame) -> DataFrame:
     """One row of cell counts, and a checksum that does not depend on the order of rows."""
     cells = [f"`{name}`" for name in table.columns]
     texts = [f"`{name}`" for name, kind in table.dtypes if kind == "string"]
@@ -44,60 +48,80 @@ def _measure(table: DataFrame) -> DataFrame:
     )
 
 
-def _read_copy(spark: SparkSession, path: str, codec: str, schema: StructType | str) -> DataFrame:
-    return spark.read.load(path, CODEC_FORMATS[codec], schema, mode="FAILFAST")
+def read_copy(
+    spark: SparkSession, paths: str | list[str], codec: str, schema: StructType | str
+) -> DataFrame:
+    return spark.read.load(paths, CODEC_FORMATS[codec], schema, mode="FAILFAST")
 
 
-def _write_copies(tables: Tables, path: str, codecs: Sequence[str]) -> Draft:
-    spark = session_of(tables)
-    draft = VersionLog(spark, path).begin()
+class Publication:
+    """The next set of copies at ``path``. ``build`` names the snapshot version that they are of."""
 
-    def export(name: str, codec: str) -> None:
-        target = f"{draft.path}/{codec}/{name}"
-        tables[name].write.save(target, CODEC_FORMATS[codec], compression=codec)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        codecs: Sequence[str] = tuple(CODEC_FORMATS),
+        build: str | None = None,
+    ):
+        self._spark, self._codecs, self._tables = spark, codecs, {}
+        self._draft = VersionLog(spark, path).begin()
+        if build:
+            Folder(spark, self._draft.path).write(BUILD_NOTE, build.encode())
 
-    side_by_side(spark, *(partial(export, name, codec) for codec in codecs for name in tables))
-    return draft
+    def _place(self, name: str, codec: str) -> str:
+        return f"{self._draft.path}/{codec}/{name}"
 
+    def add(self, tables: Tables) -> None:
+        """Write one copy per codec. Each reads its table, so pass stored ones, not costly plans."""
 
-def publish_unverified(
-    tables: Tables, path: str, codecs: Sequence[str] = tuple(CODEC_FORMATS)
-) -> None:
-    """Replace the publication at ``path`` with one copy of each table per codec.
+        def export(name: str, codec: str) -> None:
+            place = self._place(name, codec)
+            tables[name].write.save(place, CODEC_FORMATS[codec], compression=codec)
 
-    Each table is read once per codec, so pass stored tables rather than costly plans.
-    """
-    _write_copies(tables, path, codecs).commit()
+        self._tables |= tables
+        copies = product(self._codecs, tables)
+        side_by_side(self._spark, *(partial(export, name, codec) for codec, name in copies))
 
+    def verify(self) -> DataFrame:
+        """Read every copy back and return its measures; raises if one differs from its table."""
 
-def publish_compressed(
-    tables: Tables, path: str, codecs: Sequence[str] = tuple(CODEC_FORMATS)
-) -> DataFrame:
-    """Publish only if every copy reads back unchanged, and return the measures of each."""
-    spark = session_of(tables)
-    draft = _write_copies(tables, path, codecs)
+        def labelled(table: DataFrame, name: str, codec: str, size: int | None) -> DataFrame:
+            labels = F.lit(name).alias("table_name"), F.lit(codec).alias("codec")
+            return measure(table).select(*labels, "*", F.lit(size).cast("long").alias("bytes"))
 
-    def labelled(table: DataFrame, name: str, codec: str, size: int | None) -> DataFrame:
-        labels = F.lit(name).alias("table_name"), F.lit(codec).alias("codec")
-        return _measure(table).select(*labels, "*", F.lit(size).cast("long").alias("bytes"))
+        def read_back(name: str, codec: str) -> DataFrame:
+            place = Folder(self._spark, self._place(name, codec))
+            copy = read_copy(self._spark, place.path, codec, self._tables[name].schema)
+            return labelled(copy, name, codec, place.size_in_bytes())
 
-    def read_back(name: str, codec: str) -> DataFrame:
-        target = f"{draft.path}/{codec}/{name}"
-        copy = _read_copy(spark, target, codec, tables[name].schema)
-        return labelled(copy, name, codec, Folder(spark, target).size_in_bytes())
+        measured = [read_back(name, codec) for codec, name in product(self._codecs, self._tables)]
+        measured += [labelled(table, name, _ORIGINAL, None) for name, table in self._tables.items()]
+        report = materialize(reduce(DataFrame.unionByName, measured))
 
-    measured = [read_back(name, codec) for codec in codecs for name in tables]
-    measured += [labelled(table, name, _ORIGINAL, None) for name, table in tables.items()]
-    report = materialize(reduce(DataFrame.unionByName, measured))
+        is_copy = F.col("codec") != _ORIGINAL
+        copies = report.where(is_copy)
+        compared = ["table_name", *MEASURES, "checksum"]
+        damaged = copies.join(report.where(~is_copy), compared, "left_anti").first()
+        if damaged:
+            raise PublishError(f"the {damaged.codec} copy of {damaged.table_name} differs from it")
+        return copies.drop("checksum")
 
-    is_copy = F.col("codec") != _ORIGINAL
-    copies = report.where(is_copy)
-    compared = ["table_name", *MEASURES, "checksum"]
-    damaged = copies.join(report.where(~is_copy), compared, "left_anti").first()
-    if damaged:
-        raise PublishError(f"the {damaged.codec} copy of {damaged.table_name} differs from it")
-    draft.commit()
-    return copies.drop("checksum")
+    def commit(self) -> None:
+        """Give each codec's copy its manifest, and let them replace the earlier publication."""
+        write_manifests(self._spark, self._draft.path, self._codecs, list(self._tables))
+        self._draft.commit()
+
+
+def publish_compressed(
+    tables: Tables, path: str, codecs: Sequence[str] = tuple(CODEC_FORMATS)
+) -> DataFrame:
+    """Publish only if every copy reads back unchanged, and return the measures of each."""
+    publication = Publication(session_of(tables), path, codecs)
+    publication.add(tables)
+    measured = publication.verify()
+    publication.commit()
+    return measured
 
 
 def read_published(
@@ -106,6 +130,6 @@ def read_published(
     """The current publication's copies in one codec, for the tables in ``schemas``."""
     current = VersionLog(spark, path).current().path
     return {
-        name: _read_copy(spark, f"{current}/{codec}/{name}", codec, schema)
+        name: read_copy(spark, f"{current}/{codec}/{name}", codec, schema)
         for name, schema in schemas.items()
     }

@@ -6,41 +6,64 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depotlens.runtime.files import Folder
 from depotlens.runtime.parallel import run_together
-from depotlens.runtime.scratch import output_folder
+from depotlens.runtime.scratch import output_folder, scratch_scope, store_if_new
 from depotlens.sinks.versions import COMMIT_MARKER, Draft, VersionLog
 
 Tables = Mapping[str, DataFrame]
 SortKeys = Mapping[str, Sequence[str]]
 
+# A table that takes up no more than this when stored is one range, and needs no shuffle.
+SINGLE_RANGE_BYTES = 4 << 20
+
 
 def session_of(tables: Tables) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 
 
 def sort_table(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lay a table out in key ranges, so that lookups by key skip most files and row groups."""
-    return table.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else table
+    """Lay a table out in key ranges, so that lookups by key skip most files and row groups.
+
+    Spark finds the bounds of the ranges by running a plan once more, so the rows are stored first
+    and the bounds are sampled from there. A key with very many rows spans several ranges.
+    """
+    if not keys:
+        return table
+    stored = store_if_new(table)
+    if stored.folder.size_in_bytes() <= SINGLE_RANGE_BYTES:
+        return stored.rows.coalesce(1).sortWithinPartitions(*keys)
+    numbered = stored.rows.withColumn("_row", F.col("_metadata.row_index"))
+    return numbered.repartitionByRange(*keys, "_row").drop("_row").sortWithinPartitions(*keys)
+
 
+def _as_stored(path: str, tables: Tables) -> dict[str, DataFrame]:
+    return {
+        name: table.sparkSession.read.schema(table.schema).parquet(f"{path}/{name}")
+        for name, table in tables.items()
+    }
 
-def write_tables(draft: Draft, tables: Tables, order: SortKeys) -> None:
-    """Add tables to a draft, side by side. A table without sort keys is written as it comes."""
+
+@scratch_scope()
+def write_tables(draft: Draft, tables: Tables, order: SortKeys) -> dict[str, DataFrame]:
+    """Add tables to a draft, side by side, and return them as they lie there until the commit.
+
+    A table without sort keys is written as it comes.
+    """
 
     def write(name: str) -> None:
         sort_table(tables[name], order.get(name, ())).write.parquet(f"{draft.path}/{name}")
 
     run_together(session_of(tables), {name: partial(write, name) for name in tables})
+    return _as_stored(draft.path, tables)
 
 
 def commit_tables(draft: Draft, tables: Tables) -> dict[str, DataFrame]:
     """Make a draft of ``tables`` the current snapshot and return them as stored."""
     draft.commit()
-    return {
-        name: table.sparkSession.read.schema(table.schema).parquet(f"{draft.target.path}/{name}")
-        for name, table in tables.items()
-    }
+    return _as_stored(draft.target.path, tables)
 
 
 def write_snapshot(tables: Tables, path: str, order: SortKeys) -> dict[str, DataFrame]:

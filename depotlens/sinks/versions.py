@@ -5,11 +5,13 @@ once it has a commit marker, so a writer may stop anywhere without harm. One wri
 assumed.
 
 Nothing is ever overwritten, and an application removes only the versions and drafts that it made
-itself. What earlier applications left is listed by ``obsolete``, for the site's own clean-up.
+itself. What earlier applications left, here or as drafts in the shared folder, is found from
+storage alone and measured by ``leftovers``, for the site's own clean-up.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 import threading
@@ -19,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from depotlens.runtime.files import Folder
-from depotlens.runtime.scratch import ScratchFolder, scratch_folder
+from depotlens.runtime.scratch import ScratchFolder, find_scratch, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +37,31 @@ class Version(NamedTuple):
     path: str
 
 
+class Found(NamedTuple):
+    """A folder that holds a version or a part of one.
+
+    Its ``status`` is ``current`` if readers get it, ``kept`` or ``obsolete`` if it was replaced,
+    and ``unfinished`` if it was never committed.
+    """
+
+    version: str
+    status: str
+    path: str
+
+    @property
+    def freeable(self) -> bool:
+        return self.status in ("obsolete", "unfinished")
+
+
+class Leftover(NamedTuple):
+    """A folder that nothing needs any more, its bytes, and those of each table or copy in it."""
+
+    path: str
+    status: str
+    bytes: int
+    parts: dict[str, int]
+
+
 class Draft:
     """A version that is being written below ``path``.
 
@@ -42,10 +69,9 @@ class Draft:
     nothing in the output. On object stores it is written in place and stays unmarked.
     """
 
-    def __init__(self, spark: SparkSession, target: ScratchFolder):
+    def __init__(self, target: ScratchFolder, staging: ScratchFolder | None):
         self.target = target
-        staging = scratch_folder(spark, "draft")
-        self.in_scratch = staging.moves_cheaply_to(target)
+        self.in_scratch = staging is not None and staging.moves_cheaply_to(target)
         self._folder = staging if self.in_scratch else target
         self.path = self._folder.path
 
@@ -79,6 +105,11 @@ class VersionLog:
                 path = f"{self.root.path}/{name}"
                 yield Version(int(parts["number"]), parts["kind"] == "full", path)
 
+    @property
+    def _draft_label(self) -> str:
+        """Tells this output's drafts from those of others in the shared folder."""
+        return f"draft-{hashlib.sha256(self.root.uri.encode()).hexdigest()[:16]}"
+
     def next_number(self) -> int:
         return next((version.number + 1 for version in self._newest_first()), 0)
 
@@ -105,6 +136,29 @@ class VersionLog:
         names = filter(VERSION_NAME.fullmatch, self.root.entries())
         return sorted({f"{self.root.path}/{name}" for name in names} - in_use)
 
+    def inventory(self, keep: int = 1) -> list[Found]:
+        """Every version and draft that any application has left, by name."""
+        statuses = {version.path: "obsolete" for version in self._newest_first()}
+        statuses |= {version.path: "kept" for version in self.live(keep)}
+        statuses |= {version.path: "current" for version in self.live()}
+        names = filter(VERSION_NAME.fullmatch, self.root.entries())
+        places = [(name, f"{self.root.path}/{name}") for name in names]
+        for path in find_scratch(self.spark, self._draft_label):
+            if named := VERSION_NAME.search(path.rpartition("/")[2]):
+                places.append((named[0], path))
+        return sorted(Found(name, statuses.get(path, "unfinished"), path) for name, path in places)
+
+    def leftovers(self, keep: int = 1) -> list[Leftover]:
+        """What can be freed. A draft that a writer is still at work on counts as unfinished."""
+
+        def measured(path: str, status: str) -> Leftover:
+            folder = Folder(self.spark, path)
+            names = sorted(name for name in folder.entries() if not name.startswith(("_", ".")))
+            parts = {name: Folder(self.spark, f"{path}/{name}").size_in_bytes() for name in names}
+            return Leftover(path, status, folder.size_in_bytes(), parts)
+
+        return [measured(f.path, f.status) for f in self.inventory(keep) if f.freeable]
+
     def expire(self, keep: int = 1) -> None:
         """Free this application's abandoned drafts, and its versions before the last ``keep``."""
         in_use = {version.path for version in self.live(keep)}
@@ -117,10 +171,13 @@ class VersionLog:
         if foreign := self.obsolete(keep):
             log.warning("earlier applications left obsolete versions: %s", ", ".join(foreign))
 
-    def begin(self, number: int | None = None, full: bool = True) -> Draft:
+    def begin(self, number: int | None = None, full: bool = True, in_place: bool = False) -> Draft:
+        """Start the next version. With ``in_place`` it is drafted as on an object store."""
         number = self.next_number() if number is None else number
         label = f"v{number:08d}-{'full' if full else 'delta'}"
-        draft = Draft(self.spark, ScratchFolder(self.spark, self.root.path, label))
+        target = ScratchFolder(self.spark, self.root.path, label)
+        staging = scratch_folder(self.spark, f"{self._draft_label}-{target.name}")
+        draft = Draft(target, None if in_place else staging)
         if full:
             with _own_drafts_lock:
                 _own_drafts.setdefault(self.root.path, []).append(draft)

@@ -5,17 +5,20 @@ import pytest
 from depotlens.learning.rating import predict_rating
 from depotlens.plans.archive import Archive
 from depotlens.plans.graph import metrics, structure
+from depotlens.plans.history.mirrors import plan_minimal_mirror
 from depotlens.plans.ingest.loading import source_age
 from depotlens.plans.quality.merge_audits import coverage_report
 from depotlens.plans.quality.source_checks import check_not_null
 from depotlens.plans.reports.likeness import duplicate_tickets
 from depotlens.plans.reports.summaries import namespace_license_rollup
 from depotlens.plans.warehouse.build import build_warehouse
+from depotlens.plans.warehouse.restoring import restore_from_published
 from depotlens.streaming.uploads import stream_upload_bursts
 from tests.support import assert_rows, defined_rows, rows_of, write_archive
 
 FIXED_REPORTS = [
     build_warehouse,
+    restore_from_published,
     check_not_null,
     coverage_report,
     namespace_license_rollup,
@@ -23,6 +26,8 @@ FIXED_REPORTS = [
 ]
 WITHOUT_ROWS = [
     stream_upload_bursts,
+    plan_minimal_mirror,
+    metrics.heaviest_distributions,
     metrics.dependency_rank,
     metrics.approx_graph_metrics,
     structure.build_order,

@@ -3,8 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from depotlens.operators import deltas
+from depotlens.operators.tables import LAYOUTS
+from depotlens.plans.archive import Archive
 from depotlens.plans.warehouse import build, recovery
 from depotlens.plans.warehouse.deltas import publish_warehouse_delta
 from depotlens.runtime import files, scratch
@@ -74,6 +77,35 @@ def test_a_refused_build_writes_nothing_to_an_object_store(spark, small, tmp_pat
     assert_rows(built.tables["module"], SMALL_WAREHOUSE["module"])
 
 
+@pytest.mark.parametrize("fault", ["ratings", "nameless authors", None])
+def test_a_build_can_be_refused_before_the_graph_step(spark, small, tmp_path, fault):
+    class Watched(Archive):
+        graph_steps = 0
+
+        def replace(self, **sources):
+            return Watched(self.sources.replace(**sources))
+
+        @property
+        def graph_metrics(self):
+            Watched.graph_steps += 1
+            return small.graph_metrics
+
+    archive, options = Watched(small.sources), {"check_first": True}
+    if fault == "ratings":
+        (tmp_path / "ratings.csv").write_text("\n".join(RATINGS))
+        options = {"ratings_file": str(tmp_path / "ratings.csv")}
+    elif fault:
+        archive = archive.replace(src_auths=small["src_auths"].withColumn("fullname", F.lit(None)))
+    built = build.rebuild(spark, archive, f"{tmp_path}/out", publish=None, quiet=True, **options)
+    sound = fault is None
+    assert (built.written, built.measured, Watched.graph_steps) == (sound, sound, int(sound))
+    assert built.report.count() == 6 and (tmp_path / "out").exists() == sound
+    rows = SMALL_WAREHOUSE["distribution"]
+    expected = [(row[0], *(row[-2:] if sound else (0, 0))) for row in rows]
+    assert built.tables["distribution"].columns == list(LAYOUTS["distribution"].columns)
+    assert_rows(built.tables["distribution"]["distribution", "weight", "volatility"], expected)
+
+
 def test_the_parts_of_a_download_follow_each_other_by_name(spark, tmp_path):
     for name, count in (("a", 1), ("b", 300), ("c", 20)):
         (tmp_path / name).write_text("".join(f"{name},1,{n}\n" for n in range(count)))

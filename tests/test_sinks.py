@@ -4,11 +4,13 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
+from depotlens.plans.warehouse import stages, tables
 from depotlens.runtime import files, scratch
 from depotlens.runtime.scratch import shared_folder
-from depotlens.sinks import publish
+from depotlens.sinks import publish, snapshot
 from depotlens.sinks.incremental import AppendTable, KeyedTable
 from depotlens.sinks.snapshot import read_snapshot, write_snapshot, write_tables
 from depotlens.sinks.versions import VersionLog
@@ -55,6 +57,37 @@ def test_readers_never_see_an_unfinished_snapshot(spark, tmp_path, monkeypatch,
     assert set(map(str, tmp_path.iterdir())) == kept
 
 
+@pytest.mark.parametrize("job", [tables.build_requires, stages.sort_table])
+def test_range_bounds_cost_no_second_run_of_the_joins(spark, small, monkeypatch, job):
+    monkeypatch.setattr(snapshot, "SINGLE_RANGE_BYTES", 0)
+    source, seen = small["src_meta_dependency"], spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    # The larger side streams past the other, in the very stage that the bounds are sampled from.
+    larger = source.selectExpr("*", "explode(sequence(1, 3000)) AS copy").drop("copy")
+    larger = scratch.materialize(larger)
+    counted = small.replace(src_meta_dependency=larger.mapInArrow(count_rows, source.schema))
+    assert len(job(spark, counted).collect()) == 9 * 3000
+    assert seen.value == larger.count()
+
+
+def test_files_follow_each_other_by_key_and_share_a_hot_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshot, "SINGLE_RANGE_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = session.range(8000).selectExpr("IF(id % 2 = 0, 500, id * 7 % 1000) AS key")
+    write_snapshot({"t": table}, tmp_path, {"t": ["key"]})
+    parts = [pq.read_table(file).to_pydict() for file in sorted(tmp_path.glob("*/t/part-*"))]
+    keys = [key for part in parts for key in part["key"]]
+    assert keys == sorted(key for (key,) in rows_of(table)) and list(parts[0]) == ["key"]
+    assert max(len(part["key"]) for part in parts) < 2000
+
+
 def test_merges_replace_whole_keys_across_a_compaction(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, PAIRS, ["key"], max_deltas=2)
     expected = [("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)]
