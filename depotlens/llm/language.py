@@ -27,6 +27,8 @@ LETTER = r"\p{L}"
 BLOCK_CELLS = 1 << 22
 # Landmarks are taken from texts of this many bytes as long as there are any.
 LANDMARK_BYTES = (300, 4000)
+# The n-grams of this many bytes are spelled out at a time; of earlier ones, the distinct are kept.
+WINDOW_BYTES = 2 << 20
 
 
 def _spectra(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,10 +39,15 @@ def _spectra(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     texts = Texts.of(column, " " * (MAX_GRAM - 1)).folded()
     grams = np.ndarray(len(texts.raw), ">u4", texts.raw + bytes(MAX_GRAM), strides=1)
-    keys = owners(np.diff(texts.bounds)) << 32 | grams
     padding = (texts.bounds[1:, None] - np.arange(1, MAX_GRAM)).ravel()
-    keys[padding] = -1
-    keys = np.sort(keys)[len(padding) :]
+    keys = np.zeros(0, np.int64)
+    for low in range(0, len(grams), WINDOW_BYTES):
+        window = grams[low : low + WINDOW_BYTES]
+        found = owners(np.diff(np.clip(texts.bounds - low, 0, len(window)))) << 32 | window
+        found[padding[padding // WINDOW_BYTES == low // WINDOW_BYTES] - low] = -1
+        keys = np.append(keys, found)
+        keys.sort()
+        keys = keys[run_starts(keys) & (keys >= 0)]
     numbers, codes = [], []
     for bits in range(8 * MAX_GRAM, 0, -8):
         keys = keys[run_starts(keys)]
@@ -50,6 +57,12 @@ def _spectra(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(numbers), np.concatenate(codes)
 
 
+def _spectrum_lists(texts: pa.Array) -> Columns:
+    numbers, codes = _spectra(texts)
+    order = np.argsort(numbers, kind="stable")
+    return [to_lists(codes[order], np.searchsorted(numbers[order], np.arange(len(texts) + 1)))]
+
+
 def _project(texts: pa.Array, grams: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """The texts' unit presence vectors times ``matrix``, whose rows stand for sorted ``grams``."""
     numbers, codes = _spectra(texts)
@@ -75,11 +88,11 @@ class Landmarks:
     norms: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Landmarks:
-        numbers, codes = _spectra(texts)
-        grams, places = np.unique(codes, return_inverse=True)
-        presence = np.zeros((len(grams), len(texts)), bool)
-        presence[places, numbers] = True
+    def of(cls, spectra: pa.ListArray) -> Landmarks:
+        """From a list of n-gram codes for each landmark."""
+        grams, places = np.unique(spectra.flatten().to_numpy(), return_inverse=True)
+        presence = np.zeros((len(grams), len(spectra)), bool)
+        presence[places, spectra.value_parent_indices().to_numpy()] = True
         return cls(grams, np.packbits(presence, axis=1), np.sqrt(presence.sum(axis=0)))
 
     def presence(self) -> np.ndarray:
@@ -111,19 +124,22 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of a sample of at most ``max_rows`` documents.
 
     Languages share the sample and the ``landmarks`` evenly, and each gets at least one landmark.
-    Rows without an id, a language or a letter teach nothing; if no others exist, the model knows
-    no language.
+    More languages than ``max_rows`` are an error. Rows without an id, a language or a letter teach
+    nothing; if no others exist, the model knows no language. Texts stay in the tasks: only the
+    landmarks' sets of n-grams and the kernel values are fetched.
     """
-    labels = documents.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = save(training_sample(documents, labels, max_rows).where(F.col("text").rlike(LETTER)))
+    telling = documents.where(text_column().rlike(LETTER))
+    labels = save(telling.select("doc_id", F.col("lang").cast("string").alias("label")))
+    sample = save(training_sample(telling, labels.rows, max_rows))
+    labels.discard()
     languages = sorted(row.label for row in sample.rows.select("label").distinct().collect())
     if not languages:
         return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32))
     order = "octet_length(text) NOT BETWEEN {} AND {}, draw".format(*LANDMARK_BYTES)
     ranked = sample.rows.selectExpr("*", f"rank() OVER (PARTITION BY label ORDER BY {order}) AS n")
-    chosen = ranked.where(F.col("n") <= max(1, landmarks // len(languages))).toArrow()
-    chosen = chosen.sort_by("draw")["text"].combine_chunks()
-    marks = Landmarks.of(chosen)
+    chosen = ranked.where(F.col("n") <= max(1, landmarks // len(languages)))
+    chosen = with_text_results(chosen, _spectrum_lists, "grams array<long>").select("draw", "grams")
+    marks = Landmarks.of(chosen.toArrow().sort_by("draw")["grams"].combine_chunks())
 
     def kernel_rows(texts: pa.Array) -> Columns:
         return [to_lists(marks.kernel(texts).ravel(), np.arange(len(texts) + 1) * len(marks.norms))]
@@ -133,9 +149,11 @@ def fit_language_model(
     sample.discard()
     kernel = rows["kernel"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     targets = rows["label"].to_numpy()[:, None] == np.array(languages, object)
-    system = kernel.T @ kernel + ridge * marks.kernel(chosen)
+    presence = marks.presence()
+    among_landmarks = presence.T @ presence / np.outer(marks.norms, marks.norms)
+    system = kernel.T @ kernel + ridge * among_landmarks
     dual = np.linalg.lstsq(system, kernel.T @ targets, rcond=1e-10)[0]
-    weights = marks.presence() @ (dual / marks.norms[:, None]).astype(np.float32)
+    weights = presence @ (dual / marks.norms[:, None]).astype(np.float32)
     return LanguageModel(languages, marks.grams, weights)
 
 
@@ -144,6 +162,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is that language's share of the positive outputs. Ties go to the least language. A
     text that is null or has no letter gets ``und`` and 0, as do all if the model knows no language.
+    A long text is read whole, window by window, with only its distinct n-grams kept in between.
     """
     if not model.languages:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

@@ -8,6 +8,8 @@ document that is content decides whether it is kept. It takes one scan and no sh
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,14 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.batches import Columns, pieces, with_text_results
+from depotlens.llm.batches import Columns, save, with_text_results
 from depotlens.llm.kernels.chains import chain_steps, forward_backward, viterbi
-from depotlens.llm.kernels.ragged import bounds_of, covered, list_sums, mix, owners, to_lists
+from depotlens.llm.kernels.ragged import bounds_of, list_sums, mix, owners, ranges, to_lists
 from depotlens.llm.kernels.texts import Spans, Texts, byte_classes, window_hashes
-from depotlens.llm.training import adam, softmax, training_sample
+from depotlens.llm.training import Arrays, adam, sample_sums, softmax, training_sample
 
 CONTENT, BOILERPLATE = 0, 1
 REPEAT_WINDOW = 3
+# Arrays with an entry per byte or a row of features per line are made for this many at a time.
+WINDOW_BYTES = 2 << 20
+WINDOW_LINES = 1 << 16
+# In training, a long document is a chain of its own for each stretch of this many lines.
+STRETCH_LINES = 200
 
 # Kinds of byte; the first that fits holds. A character beyond ASCII is one letter and its tail.
 BYTE_KINDS = {
@@ -74,15 +81,21 @@ class LineModel:
 PRIOR_MODEL = LineModel(np.array(list(PRIOR_WEIGHTS.values())), np.array([[0, -0.8], [-0.8, 0]]))
 
 
-def _in_repeated_window(words: Spans, hashes: np.ndarray) -> np.ndarray:
+def _in_repeated_window(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Marks the words of windows that their text holds twice or more."""
-    starts = words.window_starts(REPEAT_WINDOW)
-    text_salt = np.repeat(mix(np.arange(len(words.counts))), words.counts)
-    keys = (window_hashes(hashes, REPEAT_WINDOW) + text_salt)[starts]
-    order = np.argsort(keys)
-    twins = np.flatnonzero(np.diff(keys[order]) == 0)
-    repeated = starts[order[np.append(twins, twins + 1)]]
-    return covered(repeated, repeated + REPEAT_WINDOW, len(words))
+    keys, whole = window_hashes(hashes, REPEAT_WINDOW), np.ones(len(hashes), bool)
+    keys += np.repeat(mix(np.arange(len(bounds) - 1)), np.diff(bounds))
+    unfinished = np.minimum(np.diff(bounds), REPEAT_WINDOW - 1)
+    whole[ranges(bounds[1:] - unfinished, unfinished)] = False
+    twins = keys[whole]
+    twins.sort()
+    twins = twins[1:][twins[1:] == twins[:-1]]
+    marked = np.zeros(len(hashes), bool)
+    if len(twins):
+        starts = whole & (twins.take(np.searchsorted(twins, keys), mode="clip") == keys)
+        for step in range(REPEAT_WINDOW):
+            marked[step:] |= starts[: len(starts) - step]
+    return marked
 
 
 def _seen_before(lines: pa.Array, text_of_line: np.ndarray) -> np.ndarray:
@@ -92,24 +105,49 @@ def _seen_before(lines: pa.Array, text_of_line: np.ndarray) -> np.ndarray:
     return seen
 
 
+def _count_kinds(lines: Spans) -> dict[str, np.ndarray]:
+    """How many bytes of each kind each line has, its line feed included."""
+    width, table = len(BYTE_KINDS), byte_classes(*BYTE_KINDS.values())
+    kinds, edges = np.zeros((len(lines), width), np.int32), np.append(0, lines.ends + 1)
+    for low in range(0, len(lines.raw), WINDOW_BYTES):
+        classes = np.frombuffer(lines.raw[low : low + WINDOW_BYTES].translate(table), np.uint8)
+        first, last = np.searchsorted(lines.ends, (low, low + len(classes) - 1))
+        sizes = np.diff(np.clip(edges[first : last + 2] - low, 0, len(classes)))
+        cells = np.repeat(np.arange(len(sizes)) * width - 1, sizes) + classes
+        kinds[first : last + 1] += np.bincount(cells, None, len(sizes) * width).reshape(-1, width)
+    return dict(zip(BYTE_KINDS, kinds.T))
+
+
+def _describe_words(lines: Spans) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each word's hash, its line and whether it ends a sentence, for windows cut between words."""
+    raw, low, space = lines.raw, 0, re.compile(BYTE_KINDS["space"].encode())
+    while low < len(raw):
+        high = space.search(raw, min(low + WINDOW_BYTES, len(raw) - 1)).end()
+        window = Texts(raw[low:high], np.array([0, high - low]))
+        words = window.words()
+        first, last = np.searchsorted(lines.ends, (low, high - 1))
+        earlier = np.searchsorted(words.starts, lines.ends[first : last + 1] - low)
+        line = np.repeat(np.arange(first, last + 1, dtype=np.int32), np.diff(earlier, prepend=0))
+        yield words.hashes(), line, window.classes(byte_classes(SENTENCE_END))[words.ends - 1]
+        low = high
+
+
 def _measure_lines(column: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Counts by name for every line that has a word, and the bounds between the texts' lines."""
-    texts = Texts.of(column)
-    words, lines = texts.words(), texts.lines()
-    line_words = np.append(np.searchsorted(words.starts, lines.starts), len(words))
-    hashes, strings, text_of_line = words.hashes(), lines.strings(), owners(lines.counts)
-
-    cells = np.repeat(np.arange(len(lines)) * len(BYTE_KINDS) - 1, lines.ends + 1 - lines.starts)
-    cells += texts.classes(byte_classes(*BYTE_KINDS.values()))
-    kinds = np.bincount(cells, minlength=len(lines) * len(BYTE_KINDS))
-    echoes = np.zeros(len(words) + 1, bool)
+    lines = Texts.of(column).lines()
+    hashes, line_of_word, ends_sentence = map(np.concatenate, zip(*_describe_words(lines)))
+    line_words = np.searchsorted(line_of_word, np.arange(len(lines) + 1, dtype=np.int32))
+    repeats = list_sums(_in_repeated_window(hashes, line_words[lines.bounds]), line_words)
+    echoes = np.zeros(len(hashes) + 1, bool)
     echoes[1:-1] = hashes[1:] == hashes[:-1]
     echoes[line_words] = False
-    counts = dict(zip(BYTE_KINDS, kinds.reshape(-1, len(BYTE_KINDS)).T)) | {
+
+    strings, text_of_line = lines.strings(), owners(lines.counts)
+    counts = _count_kinds(lines) | {
         "number": np.arange(len(lines)) - lines.bounds[text_of_line],
         "words": np.diff(line_words),
         "echoes": list_sums(echoes[:-1], line_words),
-        "repeats": list_sums(_in_repeated_window(words, hashes), line_words),
+        "repeats": repeats,
         "duplicate": _seen_before(strings, text_of_line),
         "notice": pc.match_substring_regex(strings, NOTICE).to_numpy(zero_copy_only=False),
     }
@@ -117,13 +155,17 @@ def _measure_lines(column: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]
 
     worded = counts["words"] > 0
     counts = {name: values[worded] for name, values in counts.items()}
-    last_bytes = words.ends[line_words[1:][worded] - 1] - 1
-    counts["ends_sentence"] = texts.classes(byte_classes(SENTENCE_END))[last_bytes]
+    counts["ends_sentence"] = ends_sentence[line_words[1:][worded] - 1]
     return counts, bounds_of(list_sums(worded, lines.bounds))
 
 
-def _features(counts: dict[str, np.ndarray]) -> np.ndarray:
-    """One row per line and one column, from 0 to 1, per entry of ``PRIOR_WEIGHTS``."""
+def _features(counts: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
+    """One row per line and one column, from 0 to 1, per entry of ``PRIOR_WEIGHTS``, in parts."""
+    for low in range(0, len(counts["words"]) + 1, WINDOW_LINES):
+        yield _feature_rows({name: own[low : low + WINDOW_LINES] for name, own in counts.items()})
+
+
+def _feature_rows(counts: dict[str, np.ndarray]) -> np.ndarray:
     words, chars = counts["words"], counts["chars"]
     features = {
         "constant": np.ones(len(words)),
@@ -152,50 +194,62 @@ def _main_lines(chars: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return main
 
 
+def _training_lines(texts: pa.Array) -> Columns:
+    """Each text's features, line after line, and which of its lines carry its label."""
+    counts, bounds = _measure_lines(texts)
+    features = np.concatenate([rows.astype(np.float32) for rows in _features(counts)])
+    main = _main_lines(counts["chars"], bounds)
+    return [to_lists(features.ravel(), bounds * len(PRIOR_WEIGHTS)), to_lists(main, bounds)]
+
+
+def _slopes(sample: pa.RecordBatch, weights: np.ndarray, transition: np.ndarray) -> Arrays:
+    """The slope of the negative log likelihood of some documents' labels."""
+    features = sample["features"].flatten().to_numpy().reshape(-1, len(weights))
+    main = sample["main"].flatten().to_numpy(zero_copy_only=False)
+    lines = sample["main"].value_lengths().to_numpy()
+    ruled_out = np.repeat(np.where(sample["label"].to_numpy() == 1, BOILERPLATE, CONTENT), lines)
+    allowed = np.ones((len(features), 2))
+    allowed[main, ruled_out[main]] = 0
+    stretches = np.flatnonzero(ranges(np.zeros_like(lines), lines) % STRETCH_LINES == 0)
+    steps = chain_steps(np.append(stretches, len(features)))
+
+    potentials = softmax(LineModel(weights, transition).scores(features))
+    free_states, free_moves = forward_backward(potentials, transition, steps)
+    states, moves = forward_backward(potentials * allowed, transition, steps)
+    return [(free_states - states)[:, BOILERPLATE] @ features, free_moves - moves]
+
+
 def fit_line_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_rows: int = 1000,
-    max_text_bytes: int = 16_000,
-    prior_strength: float = 1.0,
+    documents: DataFrame, labels: DataFrame, max_rows: int = 1000, prior_strength: float = 1.0
 ) -> LineModel:
     """Train the field on documents that ``labels`` (doc_id, label) marks good (1) or bad (0).
 
     A label tells only what most of its document is. So the longest lines that make up half of the
     text are taken to carry it, the other lines stay hidden, and the likelihood is summed over
     their labels. A Gaussian prior centred on ``PRIOR_MODEL`` holds what the labels say nothing
-    about; without labels that model is the result. The sample has at most ``max_rows`` whole
-    documents of at most ``max_text_bytes`` each.
+    about; without labelled lines that model is the result. The sample has at most ``max_rows``
+    documents, and all their lines count however long they are.
     """
     sample = training_sample(documents, labels.where("label IN (0, 1)"), max_rows)
-    sample = sample.where(F.octet_length("text") <= max_text_bytes).toArrow().sort_by("draw")
-    if not len(sample):
+    lines = with_text_results(sample, _training_lines, "features array<float>, main array<boolean>")
+    sample = save(lines.drop("text"), count="count(*)", size="sum(4L * size(features))")
+    if not sample["size"]:
         return PRIOR_MODEL
-    texts = sample["text"].combine_chunks()
-    measured = [_measure_lines(texts[part]) for part in pieces(texts)]
-    features = np.concatenate([_features(counts) for counts, _ in measured])
-    main = np.concatenate([_main_lines(counts["chars"], bounds) for counts, bounds in measured])
-    lines = np.concatenate([np.diff(bounds) for _, bounds in measured])
-    ruled_out = np.repeat(np.where(sample["label"].to_numpy() == 1, BOILERPLATE, CONTENT), lines)
-    allowed = np.ones((len(features), 2))
-    allowed[main, ruled_out[main]] = 0
-    steps = chain_steps(bounds_of(lines))
+    total = sample_sums(sample)
 
     def gradients(weights: np.ndarray, transition: np.ndarray) -> list[np.ndarray]:
-        potentials = softmax(LineModel(weights, transition).scores(features))
-        free_states, free_moves = forward_backward(potentials, transition, steps)
-        states, moves = forward_backward(potentials * allowed, transition, steps)
+        by_weights, by_moves = total(_slopes, weights, transition)
         return [
-            (free_states - states)[:, BOILERPLATE] @ features
-            + prior_strength * (weights - PRIOR_MODEL.weights),
+            by_weights + prior_strength * (weights - PRIOR_MODEL.weights),
             # Lines of one document share their label by construction, which says little about
             # transitions; so their evidence counts as that of a single document.
-            (free_moves - moves) / len(lines)
-            + prior_strength * (transition - PRIOR_MODEL.transition),
+            by_moves / sample["count"] + prior_strength * (transition - PRIOR_MODEL.transition),
         ]
 
     start = (PRIOR_MODEL.weights, PRIOR_MODEL.transition)
-    return LineModel(*adam(start, gradients, steps=60, rate=0.15))
+    model = LineModel(*adam(start, gradients, steps=60, rate=0.15))
+    sample.discard()
+    return model
 
 
 def label_lines(documents: DataFrame, model: LineModel = PRIOR_MODEL) -> DataFrame:
@@ -209,13 +263,14 @@ def label_lines(documents: DataFrame, model: LineModel = PRIOR_MODEL) -> DataFra
     - ``content_share``: the share of ``word_chars`` in the other lines.
 
     Blank lines get no label. A null or blank text has all counts and a content share of 0. Where
-    two labellings tie, content wins.
+    two labellings tie, content wins. A long text is decoded as one chain; its bytes are read window
+    by window, and only a hash per word and a few numbers per line are held for all of it.
     """
 
     def decode(texts: pa.Array) -> Columns:
         counts, bounds = _measure_lines(texts)
-        states = viterbi(model.scores(_features(counts)), model.transition, chain_steps(bounds))
-        junk = states == BOILERPLATE
+        scores = np.concatenate([model.scores(features) for features in _features(counts)])
+        junk = viterbi(scores, model.transition, chain_steps(bounds)) == BOILERPLATE
         summed = ("words", "chars", "symbol", "duplicate", "repeats")
         totals = {name: list_sums(counts[name], bounds) for name in summed}
         return [

@@ -1,14 +1,16 @@
 """Toxicity scores from bags of subwords.
 
-Each character n-gram of a word has a vector. A text is the mean of its n-grams' vectors, and a
-linear softmax on that mean gives the score; vectors and softmax are trained together (Joulin and
-others, 2017). A misspelling that training never saw shares most n-grams with its word, and so
-most of its effect. Scoring takes one scan and no shuffle.
+Each character n-gram of a word is hashed to a bucket, and every bucket has a vector. A text is the
+plain mean of the vectors of all its n-grams, and a linear softmax on that mean gives the score;
+vectors and softmax are trained together (Joulin and others, 2017). A misspelling that training
+never saw shares most n-grams with its word, and so most of its effect. Scoring takes one scan and
+no shuffle.
 """
 
 from __future__ import annotations
 
-import functools
+import codecs
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,195 +19,186 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.batches import Columns, map_texts, save, with_text_results
+from depotlens.llm.batches import Columns, save, with_text_results
 from depotlens.llm.kernels.ragged import bounds_of, list_sums, owners, to_lists
-from depotlens.llm.kernels.texts import FOLDED_WORD, byte_classes, code_points
-from depotlens.llm.training import adam, softmax, training_sample
+from depotlens.llm.kernels.texts import FOLDED_WORD, Texts, byte_classes
+from depotlens.llm.training import adam, sample_sums, softmax, training_sample
 
 GRAM_LENGTHS = range(3, 7)
-BUCKET_BITS = 22
-# Texts count as this many n-grams longer, so that one chance n-gram cannot decide a short text.
-SMOOTHING_GRAMS = 200
-# A subword's share of a text is measured in this unit, and counts up to a limit, so that one word
-# said over and over cannot decide a text.
+BUCKET_BITS = 20
+# The n-grams of this many bytes of text are spelled out at a time.
+WINDOW_BYTES = 1 << 18
+# A telling n-gram makes up about this share of a text, which sets the size of the vectors.
 SHARE_UNIT = 1e-3
-MAX_SHARE = 2e-3
-# In choosing subwords, one text's evidence counts for this many occurrences at most.
-MAX_MENTIONS = 3
+# How fast an n-gram that tells nothing by itself learns, compared with the most telling one.
+SLOWEST_PACE = 0.002
 # The share of labels that are taken to be wrong, so that training does not learn them by heart.
 LABEL_NOISE = 0.02
-WEIGHT_DECAY = 3e-4
-
-
-def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, hash bucket) of every n-gram of every lower-cased word and its two ends."""
-    chars, bounds = code_points(pc.utf8_lower(texts))
-    in_word = np.frombuffer(byte_classes(FOLDED_WORD), bool)[np.minimum(chars, 128)]
-    chars = np.append(np.uint32(0), chars * in_word)
-    text = owners(np.diff(bounds))
-    hashes, inside = chars + np.uint32(1), np.ones(len(chars), bool)
-    numbers, buckets = [], []
-    for length in range(2, GRAM_LENGTHS.stop):
-        hashes = hashes[:-1] * np.uint32(0x9E3779B1)
-        hashes = (hashes ^ hashes >> 15 ^ chars[length - 1 :]) * np.uint32(0x85EBCA6B)
-        inside = inside[:-1] & (chars[length - 2 : -1] > 0) if length > 2 else inside[:-1]
-        if length in GRAM_LENGTHS:
-            starts = np.flatnonzero(inside)
-            numbers.append(text[starts])
-            buckets.append(hashes[starts] >> (32 - BUCKET_BITS))
-    return np.concatenate(numbers), np.concatenate(buckets)
+WEIGHT_DECAY = 3e-3
 
 
-@dataclass(frozen=True)
-class Bags:
-    """Per text, the vocabulary entries that it holds and the share of its n-grams each makes up."""
-
-    entries: np.ndarray
-    shares: np.ndarray
-    bounds: np.ndarray
-
-    def mean(self, vectors: np.ndarray) -> np.ndarray:
-        return list_sums(vectors[self.entries] * self.shares[:, None], self.bounds)
-
+def _subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(text number, bucket) of every n-gram of every lower-cased word and its two ends.
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The hash buckets that have a vector of their own; that of all others is zero."""
-
-    buckets: np.ndarray
-
-    def bags(self, texts: pa.Array) -> Bags:
-        numbers, buckets = _subwords(texts)
-        sizes = np.bincount(numbers, minlength=len(texts)) + SMOOTHING_GRAMS
-        listed = np.zeros(1 << BUCKET_BITS, bool)
-        listed[self.buckets] = True
-        known = np.flatnonzero(listed[buckets])
-        keys = numbers[known] << 32 | np.searchsorted(self.buckets, buckets[known])
-        keys, counts = np.unique(keys, return_counts=True)
-        bounds = np.searchsorted(keys >> 32, np.arange(len(texts) + 1))
-        shares = np.minimum(counts / sizes[keys >> 32], MAX_SHARE)
-        return Bags(keys & 0xFFFFFFFF, shares / SHARE_UNIT, bounds)
+    They come window by window. Each window has the n-grams that end in it, and so begins with the
+    last characters of the one before.
+    """
+    lowered = pc.utf8_lower(texts)
+    raw, bounds = Texts.of(lowered, " ").raw, bounds_of(pc.utf8_length(lowered).to_numpy() + 1)
+    in_word = np.frombuffer(byte_classes(FOLDED_WORD), bool)
+    decoder, carried, done = codecs.getincrementaldecoder("utf-8")(), np.zeros(1, np.uint32), 0
+    for low in range(0, len(raw), WINDOW_BYTES):
+        wide = decoder.decode(raw[low : low + WINDOW_BYTES]).encode("utf-32-le")
+        fresh = np.frombuffer(wide, "<u4")
+        chars = np.append(carried, fresh * in_word[np.minimum(fresh, 128)])
+        text = owners(np.diff(np.clip(bounds - done, 0, len(fresh))))
+        hashes, inside = chars + np.uint32(1), np.ones(len(chars), bool)
+        numbers, buckets = [], []
+        for length in range(2, GRAM_LENGTHS.stop):
+            hashes = hashes[:-1] * np.uint32(0x9E3779B1)
+            hashes = (hashes ^ hashes >> 15 ^ chars[length - 1 :]) * np.uint32(0x85EBCA6B)
+            inside = inside[:-1] & (chars[length - 2 : -1] > 0) if length > 2 else inside[:-1]
+            if length in GRAM_LENGTHS:
+                first = max(0, len(carried) - length + 1)
+                starts = np.flatnonzero(inside[first:])
+                numbers.append(text[first + length - 1 - len(carried) :][starts])
+                buckets.append(hashes[first:][starts] >> (32 - BUCKET_BITS))
+        yield np.concatenate(numbers), np.concatenate(buckets)
+        carried, done = chars[1 - max(GRAM_LENGTHS) :], done + len(fresh)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    vocabulary: Vocabulary
+    """One of the ``vectors`` per bucket, and the softmax's weights for clean and toxic."""
+
     vectors: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
-    def scores(self, texts: pa.Array) -> Columns:
-        hidden = self.vocabulary.bags(texts).mean(self.vectors)
-        return [softmax(hidden @ self.output + self.bias)[:, 1]]
 
+def _bags(texts: pa.Array) -> Columns:
+    """For each text the buckets that it has, and how many of its n-grams fall into each."""
+    keys, counts = np.zeros(0, np.int64), np.zeros(0)
+    for numbers, buckets in _subwords(texts):
+        found, times = np.unique(numbers << 32 | buckets, return_counts=True)
+        keys, places = np.unique(np.append(keys, found), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, times))
+    bounds = np.searchsorted(keys >> 32, np.arange(len(texts) + 1))
+    return [to_lists(keys & 0xFFFFFFFF, bounds), to_lists(counts, bounds)]
 
-def _count_mentions(batch: pa.RecordBatch) -> Columns:
-    """(bucket, mentions in toxic texts, mentions in other texts)."""
-    numbers, buckets = _subwords(batch["text"])
-    keys, counts = np.unique(buckets.astype(np.int64) << 32 | numbers, return_counts=True)
-    mentions, toxic = np.minimum(counts, MAX_MENTIONS), batch["label"].to_numpy()[keys & 0xFFFFFFFF]
-    buckets, holders = np.unique(keys >> 32, return_counts=True)
-    return [buckets, *(list_sums(mentions * own, bounds_of(holders)) for own in (toxic, 1 - toxic))]
 
+def _unpacked(bags: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    buckets, counts = (bags[name].flatten().to_numpy() for name in ("buckets", "counts"))
+    return buckets, counts, bags["buckets"].value_lengths().to_numpy(), bags["label"].to_numpy()
 
-def _telling_subwords(sample: DataFrame, rows: int, toxic_rows: int, limit: int) -> pa.Table:
-    """(bucket, strength) of the n-grams that most surely set toxic texts apart, by bucket.
 
-    The strength is the smoothed log ratio of its mentions per toxic text and per other text, less
-    two standard errors of the former.
-    """
-    counts = map_texts(sample, _count_mentions, "bucket int, toxic long, clean long")
-    counts = counts.groupBy("bucket").agg(
-        F.expr("sum(toxic) + 0.5D AS toxic"), F.expr("sum(clean) + 1.5D AS clean")
-    )
-    ratio = f"ln(toxic / {toxic_rows}) - ln(clean / {rows - toxic_rows})"
-    strength = F.expr(f"{ratio} - 2 / sqrt(toxic)").alias("strength")
-    best = counts.where("toxic > 1").select("bucket", strength).where("strength > 0")
-    return best.orderBy(F.desc("strength"), "bucket").limit(limit).toArrow().sort_by("bucket")
+def _mentions(bags: pa.RecordBatch) -> list[np.ndarray]:
+    """Per bucket, its mentions in clean and in toxic texts. Repeats in a text count ever less."""
+    buckets, counts, lengths, toxic = _unpacked(bags)
+    cells = np.repeat(toxic << BUCKET_BITS, lengths) + buckets
+    return list(np.bincount(cells, np.log2(1 + counts), 2 << BUCKET_BITS).reshape(2, -1))
 
 
-def _bag_columns(vocabulary: Vocabulary, texts: pa.Array) -> Columns:
-    bags = vocabulary.bags(texts)
-    return [to_lists(bags.entries, bags.bounds), to_lists(bags.shares, bags.bounds)]
+def _paces(mentions: list[np.ndarray], class_rows: np.ndarray) -> np.ndarray:
+    """How fast each bucket's vector learns: the more surely it marks either class, the faster.
+
+    Without this, the many n-grams that only a few texts have would learn those texts by heart. The
+    measure is the smoothed log ratio of mentions per text, less two standard errors.
+    """
+    sureness = np.zeros(len(mentions[0]))
+    for own, other in ((0, 1), (1, 0)):
+        evidence = mentions[own] + 0.5
+        ratio = evidence / (mentions[other] + 1.5) * class_rows[other] / class_rows[own]
+        sureness = np.maximum(sureness, np.log(ratio) - 2 / np.sqrt(evidence))
+    return (sureness / max(sureness.max(), 1) + SLOWEST_PACE) / SHARE_UNIT
 
 
-def _train(
-    bags: Bags, toxic: np.ndarray, strength: np.ndarray, dimensions: int, steps: int
+def _slopes(
+    bags: pa.RecordBatch, margins: np.ndarray, bias: np.ndarray, class_rows: np.ndarray
 ) -> list[np.ndarray]:
-    """Vectors, output weights and bias that minimise cross-entropy, both classes weighing alike.
+    """The loss's slope by each bucket's margin of toxic over clean, and by the bias."""
+    buckets, counts, lengths, toxic = _unpacked(bags)
+    bounds = bounds_of(lengths)
+    sizes = np.maximum(list_sums(counts, bounds), 1)
+    logits = np.outer(list_sums(margins[buckets] * counts, bounds) / sizes, [0, 1]) + bias
+    likelihood = np.abs(np.eye(2) - LABEL_NOISE)[toxic]
+    errors = softmax(logits) - softmax(logits + np.log(likelihood))
+    errors /= 2 * class_rows[toxic, None]
+    blame = np.bincount(buckets, np.repeat(errors[:, 1] / sizes, lengths) * counts, len(margins))
+    return [blame, errors.sum(axis=0)]
+
 
-    Each vector is learned as a multiple of its n-gram's squared strength, so that n-grams which
-    chance alone made look toxic move least.
+def _train(total: Callable, class_rows: np.ndarray, dimensions: int, steps: int) -> ToxicityModel:
+    """Minimise cross-entropy, both classes weighing alike. ``total`` sums over the sample's bags.
+
+    A bucket that no text of the sample has gets no slope, so its vector stays at zero.
     """
-    scale = (strength[:, None] / strength.max(initial=1e-9)) ** 2
-    likelihood = np.abs(np.eye(2) - LABEL_NOISE)[toxic]
-    row_weights = 0.5 / np.bincount(toxic)[toxic, None]
-    order = np.argsort(bags.entries, kind="stable")
-    by_entry = Bags(
-        owners(np.diff(bags.bounds))[order],
-        bags.shares[order],
-        bounds_of(np.bincount(bags.entries, minlength=len(strength))),
-    )
+    mentions = total(_mentions)
+    seen = np.flatnonzero(mentions[0] + mentions[1])
+    paces, margins = _paces(mentions, class_rows)[seen], np.zeros(1 << BUCKET_BITS, np.float32)
+    toxic_over_clean = np.array([-1.0, 1.0])
 
     def gradients(vectors: np.ndarray, output: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
-        logits = bags.mean(scale * vectors @ output) + bias
-        error = (softmax(logits) - softmax(logits + np.log(likelihood))) * row_weights
-        blame = scale * by_entry.mean(error)
+        direction = output @ toxic_over_clean
+        margins[seen] = paces * (vectors @ direction)
+        blame, bias_slope = total(_slopes, margins, bias, class_rows)
+        blame = paces * blame[seen]
         return [
-            blame @ output.T + WEIGHT_DECAY * vectors,
-            vectors.T @ blame + WEIGHT_DECAY * output,
-            error.sum(axis=0),
+            np.outer(blame, direction) + WEIGHT_DECAY * vectors,
+            np.outer(blame @ vectors, toxic_over_clean) + WEIGHT_DECAY * output,
+            bias_slope,
         ]
 
-    random = np.random.default_rng(0)
-    start = [
-        random.normal(0, 0.01, (len(strength), dimensions)),
-        random.normal(0, dimensions**-0.5, (dimensions, 2)),
-        np.array([1.0, -1.0]),
-    ]
-    vectors, output, bias = adam(start, gradients, steps, rate=0.1)
-    return [scale * vectors, output, bias]
+    output = np.random.default_rng(0).normal(0, 1 / dimensions, (dimensions, 2))
+    start = [np.zeros((len(seen), dimensions)), output, -toxic_over_clean]
+    learned, output, bias = adam(start, gradients, steps, rate=0.15)
+    vectors = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
+    vectors[seen] = paces[:, None] * learned
+    return ToxicityModel(vectors, output, bias)
 
 
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_rows: int = 4000,
-    max_subwords: int = 4096,
-    dimensions: int = 8,
-    steps: int = 200,
+    dimensions: int = 4,
+    steps: int = 40,
 ) -> ToxicityModel:
     """Train on at most ``max_rows`` documents that ``labels`` (doc_id, label) marks 1 or 0.
 
-    Spark picks the ``max_subwords`` most telling n-grams and turns the sample into bags of them;
-    only those bags are collected. Other labels are ignored. Unless both labels occur, the model
-    gives every text the same low score.
+    That is the only bound: tasks turn the whole texts into bags of all their n-grams. Other labels
+    are ignored. Unless both labels occur, the model gives every text the same low score.
     """
     labels = labels.selectExpr("doc_id", "int(label) AS label").where("label IN (0, 1)")
-    sample = save(training_sample(documents, labels, max_rows), all="count(*)", toxic="sum(label)")
-    if not 0 < (sample["toxic"] or 0) < sample["all"]:
-        blank = np.zeros((0, dimensions)), np.zeros((dimensions, 2)), np.array([1.0, -1.0])
-        return ToxicityModel(Vocabulary(np.zeros(0, np.int32)), *blank)
-    texts = sample.rows.repartition(documents.sparkSession.sparkContext.defaultParallelism)
-    subwords = _telling_subwords(texts, sample["all"], sample["toxic"], max_subwords)
-    vocabulary = Vocabulary(subwords["bucket"].to_numpy())
-    to_bags = functools.partial(_bag_columns, vocabulary)
-    rows = with_text_results(texts, to_bags, "entries array<int>, shares array<double>")
-    rows = rows.drop("text").toArrow().sort_by("draw")
-    sample.discard()
-    bags = Bags(
-        pc.list_flatten(rows["entries"]).to_numpy(),
-        pc.list_flatten(rows["shares"]).to_numpy(),
-        bounds_of(pc.list_value_length(rows["entries"]).to_numpy()),
-    )
-    toxic, strength = rows["label"].to_numpy(), subwords["strength"].to_numpy()
-    return ToxicityModel(vocabulary, *_train(bags, toxic, strength, dimensions, steps))
+    sample = training_sample(documents, labels, max_rows)
+    bags = with_text_results(sample, _bags, "buckets array<int>, counts array<int>").drop("text")
+    figures = {"clean": "count_if(label = 0)", "toxic": "count_if(label = 1)"}
+    bags = save(bags, size="sum(8L * size(buckets))", **figures)
+    class_rows = np.array([bags["clean"], bags["toxic"]])
+    if not class_rows.all():
+        vectors = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
+        return ToxicityModel(vectors, np.zeros((dimensions, 2)), np.array([1.0, -1.0]))
+    model = _train(sample_sums(bags), class_rows, dimensions, steps)
+    bags.discard()
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on, else 0.
 
-    A null or empty text has no n-grams and gets the score of a text with nothing telling in it.
+    A null or empty text has no n-grams, and its mean is zero. A long text is read whole, one window
+    at a time, in a few times its size of memory.
     """
-    scored = with_text_results(documents, model.scores, "score double")
+    # The softmax is linear in the mean, so tasks need only each vector's product with its weights.
+    margins = model.vectors @ np.diff(model.output).ravel().astype(np.float32)
+    bias = model.bias
+
+    def scores(texts: pa.Array) -> Columns:
+        sums, sizes = np.zeros((2, len(texts)))
+        for numbers, buckets in _subwords(texts):
+            sums += np.bincount(numbers, margins[buckets], len(texts))
+            sizes += np.bincount(numbers, minlength=len(texts))
+        return [softmax(np.outer(sums / np.maximum(sizes, 1), [0, 1]) + bias)[:, 1]]
+
+    scored = with_text_results(documents, scores, "score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -2,40 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.batches import id_and_text
+from depotlens.llm.batches import id_and_text, save
+from depotlens.runtime.scratch import Stored
 
-MAX_CLASSES = 512
 # Gradients are exact and shrink fast, so the optimiser keeps both of their moments only briefly.
 MEMORY = 0.9
+# A sample's features are fetched, a slice at a time, if they take up no more than this.
+FETCHED_BYTES = 128 << 20
+SLICE_BYTES = 16 << 20
+# A larger sample is summed by at most this many tasks, each of which returns one set of sums.
+SUMMING_TASKS = 32
+
+Arrays = list[np.ndarray]
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """(doc_id, label, draw, text) for at most ``max_rows`` rows of ``labels`` (doc_id, label).
 
-    The ``MAX_CLASSES`` most frequent labels get equal shares as far as their rows reach, and so
-    does any leading part in the order of ``draw``. The choice depends on the ids alone. Null
-    labels, null ids and labels of absent documents are left out; repeated rows count once.
+    Every label gets a row, and it is an error if ``max_rows`` is too small for that. The labels get
+    equal shares as far as their rows reach, and so does any leading part in the order of ``draw``.
+    The choice depends on the ids alone. Null labels, null ids and labels of absent documents are
+    left out; repeated rows count once.
     """
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "label").dropna()
-    classes = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_CLASSES)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11).cast("double") * F.col("count")
-    chosen = (
-        labels.join(F.broadcast(classes), "label")
-        .select("doc_id", "label", draw.alias("draw"))
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 11).cast("double")
+    classes = labels.groupBy("label").agg(F.count("*"), F.min_by("doc_id", lot))
+    classes = save(classes.toDF("label", "count", "first"), count="count(*)")
+    if classes["count"] > max_rows:
+        raise ValueError(f"{max_rows} rows are too few for {classes['count']} different labels")
+    others = (
+        labels.join(F.broadcast(classes.rows), "label")
+        .where("doc_id <> first")
+        .select("doc_id", "label", (lot * F.col("count")).alias("draw"))
         .orderBy("draw", "doc_id", "label")
-        .limit(max_rows)
+        .limit(max_rows - classes["count"])
         .distinct()
     )
-    texts = id_and_text(documents).join(F.broadcast(chosen), "doc_id")
+    firsts = classes.rows.withColumnRenamed("first", "doc_id").select("doc_id", "label", -lot)
+    texts = id_and_text(documents).join(F.broadcast(others.union(firsts)), "doc_id")
+    texts = texts.repartition(documents.sparkSession.sparkContext.defaultParallelism, "doc_id")
     return texts.groupBy("doc_id", "label", "draw").agg(F.max("text").alias("text"))
 
 
+def _added_up(parts: Iterable[Arrays]) -> Arrays:
+    sums = []
+    for part in parts:
+        sums = [so_far + more for so_far, more in zip(sums, part)] if sums else part
+    return sums
+
+
+def sample_sums(sample: Stored) -> Callable[..., Arrays]:
+    """``total(f, *arguments)``, which adds up ``f(batch, *arguments)`` over a stored sample.
+
+    The sample's rows have a ``draw``, and its ``size`` in bytes was measured. A small one is
+    fetched once, which saves a job for each step of training. Very long texts can make even a few
+    rows large; then the same sums are worked out by tasks.
+    """
+    if sample["size"] <= FETCHED_BYTES:
+        count = sample["size"] // SLICE_BYTES + 1
+        slices = (sample.rows.where(f"pmod(hash(draw), {count}) = {n}") for n in range(count))
+        held = [batch for rows in slices for batch in rows.toArrow().sort_by("draw").to_batches()]
+        return lambda part, *arguments: _added_up(part(batch, *arguments) for batch in held)
+
+    def total(part: Callable[..., Arrays], *arguments: np.ndarray) -> Arrays:
+        def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if sums := _added_up(part(batch, *arguments) for batch in batches):
+                yield pa.record_batch({"sums": [pickle.dumps(sums)]})
+
+        parts = sample.rows.coalesce(SUMMING_TASKS).mapInArrow(sum_batches, "sums binary")
+        return _added_up(pickle.loads(row.sums) for row in parts.collect())
+
+    return total
+
+
 def adam(
     start: Sequence[np.ndarray],
     gradients: Callable[..., Sequence[np.ndarray]],

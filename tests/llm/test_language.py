@@ -1,9 +1,11 @@
 import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from depotlens.llm import language
 from depotlens.llm.language import Landmarks, fit_language_model, identify_language
 from depotlens.llm.queries import document_languages
 from tests.llm import corpora
@@ -18,12 +20,55 @@ def spectrum(text):
     return {(data + b"   ")[at : at + n] for at in range(len(data)) for n in (1, 2, 3, 4)}
 
 
-def test_kernel_counts_shared_ngrams():
+def kernel(text, other):
+    own, theirs = spectrum(text), spectrum(other)
+    return len(own & theirs) / math.sqrt(len(own) * len(theirs) or 1)
+
+
+@pytest.mark.parametrize("window", [language.WINDOW_BYTES, 1, 6])
+def test_kernel_counts_shared_ngrams(monkeypatch, window):
+    monkeypatch.setattr(language, "WINDOW_BYTES", window)
     marks, texts = ["banana Band", "ёлка и ель"], ["A ban", "", "ель", "banana band"]
-    kernel = Landmarks.of(pa.array(marks)).kernel(pa.array(texts))
-    for found, own in zip(kernel, map(spectrum, texts)):
-        shared = [len(own & m) / math.sqrt(len(own) * len(m) or 1) for m in map(spectrum, marks)]
-        assert found == pytest.approx(shared)
+    found = Landmarks.of(*language._spectrum_lists(pa.array(marks))).kernel(pa.array(texts))
+    assert np.allclose(found, [[kernel(text, mark) for mark in marks] for text in texts])
+
+
+def test_a_long_text_needs_little_more_memory_than_itself(monkeypatch):
+    monkeypatch.setattr(language, "WINDOW_BYTES", 1 << 14)
+    texts = pa.array(corpora.ODD_TEXTS[-1:])
+    assert corpora.peak_bytes(lambda: language._spectra(texts)) < 3 * texts.nbytes
+
+
+def test_with_every_text_a_landmark_it_is_plain_kernel_ridge_regression(spark):
+    rng, languages = random.Random(2), list(SYLLABLES)
+    known = [(n, prose(rng, 1, lang), lang) for n, lang in enumerate(languages * 5)]
+    model = fit_language_model(frame(spark, known, COLUMNS), landmarks=15, ridge=0.3)
+    gram = np.array([[kernel(a, b) for _, b, _ in known] for _, a, _ in known])
+    targets = [[lang == other for other in languages] for _, _, lang in known]
+    dual = np.linalg.solve(gram + 0.3 * np.eye(15), targets)
+
+    pool = [word for lang in languages for word in corpora.words(rng, 50, lang)]
+    texts = [" ".join(rng.sample(pool, 4)) for _ in range(40)]
+    for row in identify_language(documents(spark, enumerate(texts)), model).collect():
+        outputs = np.array([kernel(row.text, text) for _, text, _ in known]) @ dual
+        assert row.lang_pred == languages[outputs.argmax()]
+        assert row.score == pytest.approx(outputs.max() / outputs.clip(0).sum(), abs=1e-3)
+
+
+def test_a_tie_goes_to_the_least_language(spark):
+    model = fit_language_model(frame(spark, [(1, "zzz", "b"), (2, "yyy", "a")], COLUMNS))
+    (row,) = identify_language(documents(spark, [(1, "q")]), model).collect()
+    assert (row.lang_pred, row.score) == ("a", 0.5)
+
+
+def test_no_language_is_left_out(spark):
+    rare = [(n, chr(0x4E00 + n) * 3, f"l{n}") for n in range(600)]
+    table = frame(spark, [*rare, *((n, "common", "big") for n in range(600, 3000))], COLUMNS)
+    model = fit_language_model(table, max_rows=601)
+    assert len(model.languages) == 601
+    assert not identify_language(table, model).where("lang_pred <> lang").count()
+    with pytest.raises(ValueError, match="too few for 601"):
+        fit_language_model(table, max_rows=600)
 
 
 def test_unseen_and_odd_texts(spark):

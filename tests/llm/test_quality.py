@@ -1,10 +1,14 @@
 import itertools
+import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from depotlens.llm import quality
 from depotlens.llm.kernels.chains import chain_steps, forward_backward, viterbi
 from depotlens.llm.quality import PRIOR_MODEL, assess_quality, fit_line_model, label_lines
 from depotlens.llm.queries import line_quality
@@ -31,6 +35,88 @@ def counted(doc_id, text):
     )
 
 
+def line_features(text):
+    """(number, characters, features) of each line that has a word."""
+    triples = windows(spaced_words(text), 3)
+    times = Counter(triples)
+    repeated = {at + n for at, triple in enumerate(triples) if times[triple] > 1 for n in range(3)}
+    earlier, first_word = set(), 0
+    for number, line in enumerate((text or "").split("\n")):
+        if not (words := spaced_words(line)):
+            continue
+        chars, places = "".join(words), range(first_word, first_word + len(words))
+        kinds = ("[#*$%&|<>]", "!", "[A-Z]", "[0-9]", "[^#*$%&|<>!A-Za-z0-9\x80-\U0010ffff]")
+        symbols, exclamations, *others = (len(re.findall(kind, chars)) for kind in kinds)
+        features = [
+            1,
+            math.log(len(words), 30),
+            chars[-1] in ".?\"')" or not chars[-1].isascii(),
+            2 * symbols / (len(words) + 1),
+            exclamations / (len(words) + 1),
+            *(count / (len(chars) + 4) for count in others),
+            sum(a == b for a, b in windows(words, 2)) / len(words),
+            len(repeated.intersection(places)) / len(words),
+            line in earlier,
+            bool(re.search(quality.NOTICE, line)) * 12 / len(words),
+        ]
+        yield number, len(chars), [min(feature, 1) for feature in features]
+        earlier.add(line)
+        first_word += len(words)
+
+
+def judged_by_every_labelling(doc_id, text):
+    lines = list(line_features(text))
+    scores = [np.dot(features, PRIOR_MODEL.weights) for _, _, features in lines]
+
+    def total(labels):
+        moves = sum(PRIOR_MODEL.transition[move] for move in windows(labels, 2))
+        return moves + sum(itertools.compress(scores, labels))
+
+    best = max(itertools.product((0, 1), repeat=len(lines)), key=total)
+    junk = list(itertools.compress(lines, best))
+    chars = sum(line[1] for line in lines)
+    share = (chars - sum(line[1] for line in junk)) / max(chars, 1)
+    return doc_id, [line[0] for line in junk], share, share >= 0.5 and not counted(0, text)[-1]
+
+
+def mixed_pages(count):
+    """Made-up pages of prose, page furniture and noise."""
+    rng = random.Random(4)
+    scraps = ["Home | News | Shop", "", " ", "© 2020 All Rights Reserved", "BUY NOW!!!", "12 34 56"]
+    scraps += ["go go go go", "Part 2 of 9", "(see also: x, y; z)", "schön grün ö", "a b c d " * 9]
+    scraps += [" | ".join(corpora.words(rng, 40)), *(prose(rng, 1) for _ in range(12))]
+    return ["\n".join(rng.choices(scraps, k=rng.randrange(10))) for _ in range(count)]
+
+
+def test_verdicts_equal_the_best_of_all_labellings(spark):
+    rows = list(enumerate([*mixed_pages(150), *corpora.ODD_TEXTS[:-1]]))
+    expected = [judged_by_every_labelling(*row) for row in rows]
+    assert len({(row[-1], counted(*own)[-1]) for row, own in zip(expected, rows)}) == 3
+    result = assess_quality(documents(spark, rows))
+    assert_rows(result.select("doc_id", "boilerplate_lines", "content_share", "kept"), expected)
+
+
+def test_content_wins_a_tie(spark):
+    indifferent = quality.LineModel(0 * PRIOR_MODEL.weights, 0 * PRIOR_MODEL.transition)
+    (row,) = label_lines(documents(spark, [(1, "Home | Shop\nSome words.")]), indifferent).collect()
+    assert (row.boilerplate_lines, row.content_share) == ([], 1)
+
+
+@pytest.mark.parametrize("window", [1, 7, 500])
+def test_small_windows_give_the_same_features(monkeypatch, window):
+    texts = mixed_pages(25)
+    monkeypatch.setattr(quality, "WINDOW_BYTES", window)
+    monkeypatch.setattr(quality, "WINDOW_LINES", window)
+    found = np.concatenate(list(quality._features(quality._measure_lines(pa.array(texts))[0])))
+    assert np.allclose(found, [line[2] for text in texts for line in line_features(text)])
+
+
+def test_a_long_text_needs_a_few_numbers_per_word(monkeypatch):
+    monkeypatch.setattr(quality, "WINDOW_BYTES", 1 << 14)
+    texts = pa.array(corpora.ODD_TEXTS[-1:])
+    assert corpora.peak_bytes(lambda: quality._measure_lines(texts)) < 8 * texts.nbytes
+
+
 def test_chain_inference_equals_a_sum_over_all_paths():
     rng = np.random.default_rng(1)
     bounds = np.array([0, 4, 4, 5, 11])
@@ -78,10 +164,11 @@ def test_a_doubtful_line_follows_its_neighbours(spark):
     assert page.boilerplate_lines == [5, 6, 7] and 0.8 < page.content_share < 1
 
 
-def test_training_learns_junk_that_the_prior_accepts(spark):
+@pytest.mark.parametrize("lines", [4, 230])
+def test_training_learns_junk_that_the_prior_accepts(spark, lines):
     # Made-up junk: prose in which every third word is a number.
     rng = random.Random(2)
-    texts = [prose(rng) for _ in range(200)]
+    texts = [prose(rng, lines) for _ in range(200)]
     texts[::2] = [
         " ".join(word if at % 3 else f"{word} 2024" for at, word in enumerate(text.split(" ")))
         for text in texts[::2]
