@@ -13,13 +13,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from depotlens.llm.kernels.ragged import slabs
-from depotlens.runtime.scratch import Stored, store
+from depotlens.runtime.scratch import Stored, scratch_folder, store
 from depotlens.runtime.session import session_setting
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 # Array code needs some dozen bytes of memory for each byte of text that it holds at once.
 PIECE_BYTES = 1 << 20
+# Shards are a few megabytes each, and a task works through up to this many, one at a time.
+SHARDS_PER_TASK = 256
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_column(name: str = "text") -> Column:
@@ -58,13 +61,10 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
     return slabs(pc.binary_length(texts).to_numpy(), limit)
 
 
-def with_text_results(
-    documents: DataFrame,
-    compute: Callable[[pa.Array], Columns],
-    columns: str,
-    piece_bytes: int = PIECE_BYTES,
-) -> DataFrame:
-    """Add the ``columns`` that ``compute`` gives for each text. Only the text goes to Python."""
+def text_results(
+    compute: Callable[[pa.Array], Columns], columns: str, piece_bytes: int = PIECE_BYTES
+) -> dict[str, Column]:
+    """The ``columns`` that ``compute`` gives for each text. Only the text goes to Python."""
     schema = arrow_schema(columns)
 
     def in_pieces(texts: pa.Array) -> pa.Array:
@@ -72,7 +72,16 @@ def with_text_results(
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     results = F.arrow_udf(in_pieces, columns)(text_column())
-    return documents.withColumns({name: results[name] for name in schema.names})
+    return {name: results[name] for name in schema.names}
+
+
+def with_text_results(
+    documents: DataFrame,
+    compute: Callable[[pa.Array], Columns],
+    columns: str,
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
+    return documents.withColumns(text_results(compute, columns, piece_bytes))
 
 
 def map_texts(
@@ -108,15 +117,35 @@ def map_groups(
 
 def save(rows: DataFrame, options: Mapping[str, str] | None = None, **figures: str) -> Stored:
     """Store a table compactly in the shared folder, and free the shuffle files that made it."""
-    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    with session_setting(rows.sparkSession, cleanup, "true"):
+    with session_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         return store(rows, {"compression": "zstd", **(options or {})}, **figures)
 
 
+def save_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Store a table in the shared folder so that later joins on ``key`` need not shuffle it.
+
+    There is a bucket for each partition that the rows come in. Spark keeps such a layout only for
+    tables of its catalog, so the table is listed there until the plan that reads it has been made.
+    """
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "buckets")
+    name = folder.name.replace("-", "_")
+    most = spark.conf.get("spark.sql.sources.bucketing.maxBuckets")
+    count = min(max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism), int(most))
+    writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
+    with session_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        writer.saveAsTable(name, "parquet", path=folder.full_path, compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def in_shards(rows: DataFrame, count: int, *keys: str) -> GroupedData:
-    """The rows in ``count`` groups by the hash of their keys, each group in a task of its own."""
+    """The rows in ``count`` groups by the hash of their keys, dealt evenly over tasks."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(count, 2 * cores), -(-count // SHARDS_PER_TASK))
     shard = F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
-    return rows.withColumn("shard", shard).repartitionById(count, "shard").groupBy("shard")
+    return rows.withColumn("shard", shard).repartitionById(tasks, "shard").groupBy("shard")
 
 
 def shard_count(table: Stored, figure: str, per_shard: int) -> int:

@@ -15,6 +15,7 @@ from depotlens.llm.kernels.texts import Texts, window_hashes
 SYMBOL_BITS = 8
 # A probe holds a chunk's symbols below this bit, and its own number above.
 CHUNK_BITS = 48
+PARITY_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,16 @@ class ShingleSets:
         both = np.column_stack((self.hashes, mix(self.hashes)))
         return list_sums(both, self.bounds).view(np.uint8)
 
+    def parities(self) -> np.ndarray:
+        """One row of bits per set, in which each of its shingles has flipped one.
+
+        Two rows differ in no more bits than their sets differ in shingles.
+        """
+        rows = np.zeros((len(self.sizes), PARITY_BYTES), np.uint8)
+        cells = owners(self.sizes), (self.hashes >> 3) % PARITY_BYTES
+        np.bitwise_xor.at(rows, cells, 1 << (self.hashes & 7).astype(np.uint8))
+        return rows
+
     def similar(self, one: int, others: np.ndarray, percent: int) -> np.ndarray:
         """Whether the non-empty set ``one`` has that Jaccard similarity with each of ``others``."""
         own = self.hashes[self.bounds[one] : self.bounds[one + 1]]
@@ -118,6 +129,10 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count(np.packbits(left != right, axis=-1)).sum(axis=-1, dtype=np.int32)
 
 
+def differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((left ^ right).view(np.uint64)).sum(axis=-1, dtype=np.int32)
+
+
 def to_binary(rows: np.ndarray) -> pa.Array:
     """The rows of a matrix of bytes as binary values."""
     buffers = [None, pa.py_buffer(rows.tobytes())]

@@ -7,8 +7,10 @@ yet a large group of copies is never expanded into its pairs:
 1. Equal sets become one node.
 2. Each node tries the nearest leaders of the probes that it shares. That alone joins most of
    each group into one part, with a constant number of comparisons per node.
-3. Parts that still share a probe are paired, unless the triangle inequality shows that none of
-   their signatures can be close.
+3. Parts that still share a probe meet. Where very many do, as pages from one template would, they
+   meet by their rarest shingles instead, which linked sets are sure to share (Xiao and others,
+   2008). Two that meet are paired unless exact bounds on their signatures or their sets rule out
+   any link.
 4. A large part pools its shingles, and turns away each node that has too few even of the pool. So
    the outliers around a large group cost one look each, not one for each member.
 5. The remaining nodes of each pair of parts meet in tiles of bounded size, and a tile reports one
@@ -17,7 +19,7 @@ yet a large group of copies is never expanded into its pairs:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,17 +42,20 @@ from depotlens.llm.kernels.ragged import owners, ranges, run_bounds, slabs
 from depotlens.llm.kernels.signatures import (
     HammingScheme,
     ShingleSets,
+    differing_bits,
     distances,
     to_binary,
     to_matrix,
 )
 from depotlens.operators.graph.components import connected_components
 from depotlens.operators.skew import splittable
-from depotlens.runtime.scratch import Stored, scratch_scope
+from depotlens.runtime.scratch import scratch_scope
 
 DEFAULT_SCHEME = HammingScheme()
 MAX_MISS_PROBABILITY = 1e-3
 LEADERS_TRIED = 3
+# A part is crowded if it has a probe that more parts than this share.
+CROWD_PARTS = 8
 SIGNATURES_AT_ONCE = 4096
 PAIRS_AT_ONCE = 1 << 13
 # Each side of a tile has about this many parts, or bytes of text.
@@ -58,7 +63,7 @@ TILE_PARTS = 512
 TILE_BYTES = 1 << 17
 # Shingles take some times the room of their text, so pooling pays for hosts of this many tiles.
 POOLING_TILES = 8
-PROBES_PER_SHARD = 200_000
+SEATS_PER_SHARD = 40_000
 # The first row of a group in this order stands for the group.
 ROW_ORDER = "doc_id IS NULL AS unnamed, doc_id, text_hash"
 
@@ -75,6 +80,10 @@ class _Likeness:
         sets = ShingleSets.of(texts, self.shingle_words)
         return [sets.sizes, to_binary(sets.fingerprints()), to_binary(self.scheme.signatures(sets))]
 
+    def outline(self, texts: pa.Array) -> Columns:
+        sets = ShingleSets.of(texts, self.shingle_words)
+        return [sets.sizes, to_binary(sets.parities())]
+
     def _probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(key, id) of all probes of rows (id, signature), some thousand signatures at a time."""
         for batch in batches:
@@ -105,27 +114,30 @@ class _Likeness:
             yield from local.group_by(["key", "node"], use_threads=False).aggregate([]).to_batches()
 
     def close_parts(self, shard: pa.Table) -> Columns:
-        """(guest, host) for the parts of each tile whose balls come close; the host is larger."""
-        order = ("key", "low", "high", "size", "part")
-        shard = shard.sort_by([(name, "ascending") for name in order])
-        key, low, high, side, part, radius = (
-            shard[name].to_numpy() for name in ("key", "low", "high", "side", "part", "radius")
-        )
-        centres, tiles = to_matrix(shard["centre"]), run_bounds(key, low, high)
-        rows = np.arange(len(shard))
-        later = np.repeat(tiles[1:], np.diff(tiles)) - rows - 1
-        pairs = []
+        """(guest, host) for each lead of a tile and the parts there that it may be linked with.
+
+        Linked sets differ in at most (100 - percent) / (100 + percent) of their sizes together. The
+        host is the larger part.
+        """
+        place = ("key", "low", "high")
+        shard = shard.sort_by([*((name, "ascending") for name in place), ("lead", "descending")])
+        own = {name: shard[name].to_numpy() for name in shard.column_names}
+        centres, parities = to_matrix(shard["centre"]), to_matrix(shard["centre_parity"])
+        tiles, rows = run_bounds(*(own[name] for name in place)), np.arange(len(shard))
+        later = (np.repeat(tiles[1:], np.diff(tiles)) - rows - 1) * own["lead"]
+        found = []
         for some in slabs(later, PAIRS_AT_ONCE):
             a, b = np.repeat(rows[some], later[some]), ranges(rows[some] + 1, later[some])
-            gap = distances(centres[a], centres[b]) - radius[a] - radius[b]
-            close = (gap <= self.scheme.max_distance) & ((side[a] != side[b]) | (low[a] == high[a]))
-            a, b = a[close], b[close]
-            # Of the probes that two centres share, only the first reports the pair.
-            probes = self.scheme.probes(centres[a])
-            common = probes == self.scheme.probes(centres[b])
-            first = probes[np.arange(len(a)), common.argmax(axis=1)]
-            pairs.append(part[np.array([a, b])[:, (first == key[a]) | ~common.any(axis=1)]])
-        return list(np.unique(np.concatenate(pairs, axis=1), axis=1))
+            across = (own["side"][a] != own["side"][b]) | (own["low"][a] == own["high"][a])
+            pairs = np.array([a, b])[:, across]
+            gap = distances(*centres[pairs]) - own["radius"][pairs].sum(axis=0)
+            pairs = pairs[:, gap <= self.scheme.max_distance]
+            gap = differing_bits(*parities[pairs]) - own["spread"][pairs].sum(axis=0)
+            most = own["n_shingles"][pairs].sum(axis=0)
+            pairs = pairs[:, (100 + self.percent) * gap <= (100 - self.percent) * most]
+            by_size = np.lexsort((own["part"][pairs], own["size"][pairs]), axis=0)
+            found.append(np.take_along_axis(own["part"][pairs], by_size, axis=0))
+        return list(np.unique(np.concatenate(found, axis=1), axis=1))
 
     def _shingles(self, batch: pa.RecordBatch) -> pa.Table:
         """The rows once for each of their shingles, which takes the place of the text."""
@@ -134,8 +146,12 @@ class _Likeness:
         held = {name: batch[name].take(row) for name in ("host", "node")}
         return pa.table(held | {"shingle": sets.hashes.view(np.int64), "size": sets.sizes[row]})
 
+    def shingles(self, batch: pa.RecordBatch) -> Columns:
+        """(host, node, shingle, the size of the node's set)."""
+        return [column.to_numpy() for column in self._shingles(batch).columns]
+
     def guest_shingles(self, batch: pa.RecordBatch) -> Columns:
-        return [column.to_numpy() for column in self._shingles(batch).drop_columns("size").columns]
+        return self.shingles(batch)[:-1]
 
     def pooled_shingles(self, batch: pa.RecordBatch) -> Columns:
         """(host, shingle, the size of the host's smallest set that has it)."""
@@ -160,11 +176,11 @@ class _Likeness:
         return [sorted(linked - {host}), [host] * (len(linked) - 1)]
 
 
-def _distance(left: str, right: str) -> Column:
-    def signature_distance(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array(distances(to_matrix(a), to_matrix(b)))
+def _distance(left: str, right: str, measure: Callable = distances) -> Column:
+    def sketch_distance(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array(measure(to_matrix(a), to_matrix(b)))
 
-    return F.arrow_udf(signature_distance, "int")(left, right)
+    return F.arrow_udf(sketch_distance, "int")(left, right)
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
@@ -239,8 +255,8 @@ def _confirmed_links(seats: DataFrame, candidates: DataFrame, likeness: _Likenes
     tiles = seats.join(_grids(seats, likeness), "host").selectExpr(
         "host", "part", "node", f"inline(if(part = host, {own_column}, {own_row})) AS (y, x)"
     )
-    filled = tiles.join(candidates.drop("size"), "node").groupBy("host", "y", "x")
-    return map_groups(filled, likeness.confirm, "src long, dst long")
+    filled = tiles.join(candidates.select("node", "signature", "text"), "node")
+    return map_groups(filled.groupBy("host", "y", "x"), likeness.confirm, "src long, dst long")
 
 
 def _seats_with_leaders(contacts: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
@@ -266,32 +282,89 @@ def _merge_parts(members: DataFrame, links: DataFrame) -> DataFrame:
     return renamed.withColumn("part", F.coalesce("least", "part")).drop("least")
 
 
-def _close_parts(members: Stored, likeness: _Likeness) -> DataFrame:
-    """(guest, host) for all parts that may hold a pair of signatures within the distance.
+def _rare_shingles(nodes: DataFrame, likeness: _Likeness) -> DataFrame:
+    """(key, part, lead), such that two parts with a link share a key in which one of them leads.
 
-    A part is seen as a ball around the signature of the node that it is named after.
+    With all shingles in one order, rarest first, the first that two linked sets share is followed
+    in both by their whole intersection. That is at least t of either set, for the threshold t, and
+    2t / (1 + t) of the smaller, which leads. Shingles of a single part come before all others.
     """
-    centres = members.rows.where("node = part").selectExpr("part", "signature AS centre")
-    balls = (
-        splittable(members.rows.join(centres, "part"), "part")
-        .withColumn("radius", _distance("signature", "centre"))
-        .groupBy("part", "centre")
-        .agg(F.max("radius").alias("radius"), F.sum("size").alias("size"))
+    columns = "part long, node long, key long, size long"
+    held = map_texts(nodes.selectExpr("part AS host", "node", "text"), likeness.shingles, columns)
+    held = save(held).rows
+    rarity = held.groupBy("key").agg(F.count("*"), F.min("part") < F.max("part"))
+    rarity = save(rarity.toDF("key", "holders", "shared").where("shared")).rows
+    remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "key"))
+    percent = likeness.percent
+    return (
+        held.join(rarity, "key")
+        .withColumn("remaining", remaining.cast("long"))
+        .where(f"100 * remaining >= {percent} * size")
+        .groupBy("key", "part")
+        .agg(F.expr(f"bool_or({100 + percent} * remaining >= {2 * percent} * size) AS lead"))
     )
-    probes = members.rows.select("part", "signature")
+
+
+def _meeting_places(members: DataFrame, candidates: DataFrame, likeness: _Likeness) -> DataFrame:
+    """(key, part, lead): parts meet at a key that they share if at least one of them leads there.
+
+    A part that is not crowded leads in all its probes. Crowded parts find each other by shingles.
+    """
+    probes = members.select("part", "signature")
     probes = probes.mapInArrow(likeness.part_probes, "key long, part long").distinct()
     shared = probes.groupBy("key").count().where("count > 1")
-    shared = shared.selectExpr("key", f"int(ceil(count / {TILE_PARTS})) AS slices")
+    shared = shared.selectExpr("key", f"count > {CROWD_PARTS} AS crowded")
     # Spark takes the probes for no larger than their signatures, and might broadcast them.
+    probes = probes.join(splittable(shared, "key").hint("merge"), "key")
+    probes = save(probes, crowded="count_if(crowded)")
+    quiet = probes.rows.where("NOT crowded").select("key", "part")
+    if not probes["crowded"]:
+        return quiet.withColumn("lead", F.lit(True))
+    crowd = save(probes.rows.where("crowded").select("part", "crowded").distinct()).rows
+    nodes = members.select("node", "part").join(crowd, "part").join(candidates, "node")
+    quiet = quiet.join(crowd, "part", "left").selectExpr("key", "part", "crowded IS NULL AS lead")
+    return save(quiet.union(_rare_shingles(nodes, likeness))).rows
+
+
+def _balls(members: DataFrame) -> DataFrame:
+    """Each part as a ball around the signature and parity of the node that it is named after."""
+    centres = members.where("node = part")
+    centres = centres.selectExpr("part", "signature AS centre", "parity AS centre_parity")
+    largest = (F.max(name).alias(name) for name in ("radius", "spread", "n_shingles"))
+    extents = (
+        splittable(members.join(centres, "part"), "part")
+        .withColumn("radius", _distance("signature", "centre"))
+        .withColumn("spread", _distance("parity", "centre_parity", differing_bits))
+        .groupBy("part")
+        .agg(*largest, F.sum("size").alias("size"))
+    )
+    return extents.join(centres, "part")
+
+
+def _close_parts(places: DataFrame, members: DataFrame, likeness: _Likeness) -> DataFrame:
+    """(guest, host) for the parts that meet and may be linked.
+
+    The parts at a key are cut into slices, with the leads in the first few. A tile is two slices of
+    which one has leads, so parts that only follow never meet each other.
+    """
+    sizes = F.count("*").alias("parts"), F.count_if("lead").alias("leads")
+    grids = places.groupBy("key").agg(*sizes)
+    grids = grids.where("parts > 1 AND leads > 0").selectExpr(
+        "key",
+        "parts",
+        f"int(ceil(parts / {TILE_PARTS})) AS slices",
+        f"int(ceil(leads / {TILE_PARTS})) AS led",
+    )
+    grids = save(grids, seats="sum(parts * led)")
     tiles = (
-        probes.join(splittable(shared, "key").hint("merge"), "key")
-        .withColumn("side", F.expr("pmod(hash(part), slices)"))
-        .withColumn("x", F.expr("explode(sequence(0, slices - 1))"))
-        .selectExpr("key", "least(side, x) AS low", "greatest(side, x) AS high", "side", "part")
-        .join(splittable(balls, "part"), "part")
+        places.join(grids.rows, "key")
+        .withColumn("side", F.expr("pmod(hash(part), IF(lead, led, slices))"))
+        .withColumn("x", F.expr("explode(sequence(0, IF(side < led, slices, led) - 1))"))
+        .withColumns({"low": F.least("side", "x"), "high": F.greatest("side", "x")})
+        .select("key", "low", "high", "side", "lead", "part")
+        .join(save(_balls(members)).rows.hint("merge"), "part")
     )
-    shards = shard_count(members, "count", PROBES_PER_SHARD // likeness.scheme.probe_count + 1)
-    dealt = in_shards(tiles, shards, "key", "low", "high")
+    dealt = in_shards(tiles, shard_count(grids, "seats", SEATS_PER_SHARD), "key", "low", "high")
     return map_groups(dealt, likeness.close_parts, "guest long, host long").distinct()
 
 
@@ -306,16 +379,19 @@ def _linked_nodes(nodes: DataFrame, texts: DataFrame, likeness: _Likeness) -> Da
     """(node, part) for the nodes that share any probe; parts are the connected components."""
     contacts = save(_contacts(nodes, likeness)).rows
     touched = contacts.selectExpr("explode(array(node, host)) AS node").distinct()
-    candidates = save(_with_texts(nodes.join(touched, "node"), texts)).rows
+    candidates = _with_texts(nodes.join(touched, "node"), texts)
+    outlined = with_text_results(candidates, likeness.outline, "n_shingles long, parity binary")
+    candidates = save(outlined).rows
 
     seats = _seats_with_leaders(contacts, candidates, likeness.scheme.max_distance)
-    alone = candidates.selectExpr("node", "node AS part", "signature", "size")
+    alone = candidates.drop("text").withColumn("part", F.col("node"))
     links = _confirmed_links(seats, candidates, likeness)
-    members = save(_merge_parts(alone, links), count="count(*)")
+    members = save(_merge_parts(alone, links)).rows
 
-    seats = _seats_with_parts(save(_close_parts(members, likeness)).rows, members.rows)
+    pairs = save(_close_parts(_meeting_places(members, candidates, likeness), members, likeness))
+    seats = _seats_with_parts(pairs.rows, members)
     links = _confirmed_links(_hopeful_seats(seats, candidates, likeness), candidates, likeness)
-    return _merge_parts(members.rows.select("node", "part"), links)
+    return _merge_parts(members.select("node", "part"), links)
 
 
 def _groups(documents: DataFrame, likeness: _Likeness) -> DataFrame:

@@ -6,12 +6,13 @@ import pyarrow as pa
 import pytest
 
 from depotlens.llm import near_duplicates
+from depotlens.llm.batches import in_shards, save
 from depotlens.llm.kernels.signatures import HammingScheme, ShingleSets, distances
 from depotlens.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from depotlens.llm.queries import near_duplicate_groups
 from tests.llm import corpora
 from tests.llm.corpora import documents, edited, prose
-from tests.support import assert_as_defined, assert_rows, frame
+from tests.support import StoredRows, assert_as_defined, assert_rows, frame
 
 
 def groups_from_all_pairs(rows, width):
@@ -51,7 +52,14 @@ def test_signature_distances_are_binomial():
     assert HammingScheme().miss_probability(0.8) < 1 / 70_000
 
 
-@pytest.mark.parametrize("width, limits", [(2, {}), (5, {"LEADERS_TRIED": 0, "TILE_PARTS": 16})])
+@pytest.mark.parametrize(
+    "width, limits",
+    [
+        (2, {}),
+        (5, {"LEADERS_TRIED": 0, "TILE_PARTS": 16}),
+        (2, {"LEADERS_TRIED": 0, "TILE_PARTS": 8, "CROWD_PARTS": 1}),
+    ],
+)
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, limits):
     for name, value in (limits | {"TILE_BYTES": 20_000}).items():
         monkeypatch.setattr(near_duplicates, name, value)
@@ -96,6 +104,32 @@ def test_groups_around_a_pooled_part_equal_those_of_all_pairs(spark, monkeypatch
     assert_rows(group_near_duplicates(documents(spark, rows), 2), groups_from_all_pairs(rows, 2))
 
 
+@pytest.mark.parametrize("vocabulary", [10**9, 40])
+def test_rows_grow_in_proportion_to_a_template_family(spark, background, monkeypatch, vocabulary):
+    """Any two pages are about 74% alike: too little for a link, enough for close signatures."""
+    stored = StoredRows(monkeypatch)
+
+    def page(rng):
+        own = (f"own{rng.randrange(vocabulary)}" for _ in range(30))
+        return " ".join([*(f"w{n}" for n in range(170)), *own])
+
+    def store_and_deal(rows, *more):
+        """What is shuffled into tiles is stored too, so that it is counted."""
+        return in_shards(save(rows).rows, *more)
+
+    def total_rows(size):
+        rng = random.Random(size)
+        texts = [page(rng) for _ in range(size)]
+        table = documents(spark, enumerate([*texts, edited(rng, texts[7], 8)]))
+        groups, sizes = stored.during(lambda: group_near_duplicates(table, 2).collect())
+        assert [(row.doc_id, row.component_id) for row in groups if not row.kept] == [(size, 7)]
+        return sum(sizes)
+
+    monkeypatch.setattr(near_duplicates, "in_shards", store_and_deal)
+    single, double = (background(total_rows, size) for size in (400, 800))
+    assert double.result() < 2.3 * single.result()
+
+
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     text = prose(random.Random(1))
     rows = [(5, text), (2, f"{text} more"), (2, f"{text} more"), (7, None), (8, None), (None, "a")]
