@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +30,16 @@ from depotlens.llm.batches import (
     text_column,
 )
 from depotlens.llm.kernels.postings import Postings
-from depotlens.llm.kernels.ragged import bounds_of, overlap_runs, owners, ranges, to_lists
+from depotlens.llm.kernels.ragged import (
+    bounds_of,
+    overlap_runs,
+    owners,
+    ranges,
+    run_starts,
+    to_lists,
+)
 from depotlens.llm.kernels.texts import FOLDED_WORD, Spans, Texts
-from depotlens.runtime.scratch import Stored, read_together, scratch_scope
+from depotlens.runtime.scratch import Stored, scratch_scope
 
 SEGMENT_BYTES = 6 << 20
 SEGMENT_COLUMNS = (
@@ -44,13 +52,17 @@ SEGMENT_WRITE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
 }
-# Bytes of benchmark text that are sent to all tasks and searched for in one pass over the index.
+# Bytes of benchmark text that a task searches for at once.
 BLOCK_BYTES = 4 << 20
-# For each of the lengths, ``windows`` has rows of 32-bit numbers: an item, then its terms.
+# ``words`` has the items' term numbers. The last three lists have an entry per distinct window.
 BLOCK_COLUMNS = (
-    "block int, item_ids array<string>, terms array<string>, "
-    "lengths array<int>, windows array<binary>"
+    "item_ids array<string>, item_terms array<string>, words array<int>, "
+    "window_items array<int>, window_starts array<int>, window_lengths array<int>"
 )
+# A task holds about this many segments while the blocks of a large benchmark pass by.
+SEGMENTS_HELD = 12
+# A task makes this many copies of a block, one for each group of segments.
+COPIES_PER_TASK = 64
 MATCH_COLUMNS = (
     "segment long, row int, doc_id long, n_words long, "
     "matches array<struct<start: int, `end`: int, item_id: string, exact: boolean>>"
@@ -87,17 +99,26 @@ def _block_lists(items: pa.Table, width: int) -> Columns:
     """The lists of ``BLOCK_COLUMNS`` for one block of items, as a single row."""
     words, terms, numbers = _encode(items["text"].combine_chunks())
     ids = items["item_id"].combine_chunks().dictionary_encode()
-    lengths, windows = np.minimum(words.counts, width), []
-    distinct_lengths = np.unique(lengths[lengths > 0])
-    for length in distinct_lengths:
+    lengths, windows = np.minimum(words.counts, width), [np.zeros((3, 0), np.int64)]
+    for length in np.unique(lengths[lengths > 0]):
         counts = np.where(lengths == length, words.counts - length + 1, 0)
-        phrases = numbers[ranges(words.bounds[:-1], counts)[:, None] + np.arange(length)]
-        rows = np.column_stack((ids.indices.to_numpy()[owners(counts)], phrases))
-        windows.append(np.unique(rows.astype("<i4"), axis=0).tobytes())
-    lists = (ids.dictionary, terms, distinct_lengths, pa.array(windows, pa.binary()))
+        item, starts = ids.indices.to_numpy()[owners(counts)], ranges(words.bounds[:-1], counts)
+        columns = [item, *(numbers[starts + step].astype(np.int32) for step in range(length))]
+        order = np.lexsort(columns)
+        distinct = np.sort(order[run_starts(*(column[order] for column in columns))])
+        windows.append(np.array([item, starts, np.full(len(item), length)])[:, distinct])
+    lists = (ids.dictionary, terms, numbers, *np.concatenate(windows, axis=1))
     return [to_lists(values, np.array([0, len(values)])) for values in lists]
 
 
+def _rows_as_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Each row, with its lists as arrays."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            values = (own.values if isinstance(own, pa.ListScalar) else own.as_py() for own in row)
+            yield dict(zip(batch.schema.names, values))
+
+
 @dataclass(frozen=True)
 class _Windows:
     """The windows of a block of items: by length, their items and their rows of term numbers."""
@@ -108,15 +129,14 @@ class _Windows:
     slop: int
 
     @classmethod
-    def of(cls, block: pa.Table, slop: int) -> _Windows:
-        """From a block's stored row. A block without items has no row, and no windows."""
-        names = ("item_ids", "terms", "lengths", "windows")
-        item_ids, terms, lengths, windows = (block[n].combine_chunks().flatten() for n in names)
-        by_length = []
-        for length, numbers in zip(lengths.to_pylist(), windows):
-            rows = np.frombuffer(numbers.as_buffer(), "<i4").reshape(-1, length + 1)
-            by_length.append((rows[:, 0], rows[:, 1:]))
-        return cls(item_ids, terms, by_length, slop)
+    def of(cls, block: dict[str, pa.Array], slop: int) -> _Windows:
+        names = ("words", "window_items", "window_starts", "window_lengths")
+        words, items, starts, lengths = (block[name].to_numpy() for name in names)
+        by_length = [
+            (items[lengths == n], sliding_window_view(words, n)[starts[lengths == n]])
+            for n in np.unique(lengths)
+        ]
+        return cls(block["item_ids"], block["item_terms"], by_length, slop)
 
     def _passages(self, segment: dict[str, pa.Array], doc_bounds: np.ndarray) -> np.ndarray:
         """(start, end, item, exact), with the overlapping matches of one item and kind merged."""
@@ -137,7 +157,7 @@ class _Windows:
                 starts, ends = starts[order][runs], np.maximum.reduceat(ends[order], runs)
         return np.array([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF, starts >> 33, starts >> 32 & 1])
 
-    def match(self, number: int, segment: dict[str, pa.Array]) -> Columns:
+    def match(self, segment: dict) -> Columns:
         doc_bounds, rows = bounds_of(segment["doc_words"].to_numpy()), len(segment["doc_ids"])
         passages = self._passages(segment, doc_bounds)
         start, end, item, exact = passages[:, np.argsort(passages[0])]
@@ -145,8 +165,8 @@ class _Windows:
         origin = np.repeat(doc_bounds[:-1], np.diff(bounds))
         fields = [start - origin, end - origin, self.item_ids.take(item), exact > 0]
         matches = pa.StructArray.from_arrays(fields, ["start", "end", "item_id", "exact"])
-        lists = to_lists(matches, bounds)
-        return [[number] * rows, np.arange(rows), segment["doc_ids"], segment["doc_words"], lists]
+        places = [[segment["segment"]] * rows, np.arange(rows)]
+        return [*places, segment["doc_ids"], segment["doc_words"], to_lists(matches, bounds)]
 
 
 def _store_blocks(items: DataFrame, width: int, block_bytes: int) -> tuple[Stored, int]:
@@ -156,7 +176,7 @@ def _store_blocks(items: DataFrame, width: int, block_bytes: int) -> tuple[Store
     count = (distinct["size"] or 0) // block_bytes + 1
 
     def build_windows(block: pa.Table) -> Columns:
-        return [[block["shard"][0].as_py()], *_block_lists(block, width)]
+        return _block_lists(block, width)
 
     groups = in_shards(distinct.rows, count, "item_id", "text")
     blocks = save(map_groups(groups, build_windows, BLOCK_COLUMNS), SEGMENT_WRITE_OPTIONS)
@@ -164,23 +184,52 @@ def _store_blocks(items: DataFrame, width: int, block_bytes: int) -> tuple[Store
     return blocks, count
 
 
-def _search_block(index: DataFrame, blocks: DataFrame, block: int, slop: int) -> Stored:
-    """Store one block's matches and release its windows. Block 0 also lists rows without any."""
-    schema, names = arrow_schema(MATCH_COLUMNS), arrow_schema(SEGMENT_COLUMNS).names
-    sent = index.sparkSession.sparkContext.broadcast(blocks.where(f"block = {block}").toArrow())
+def _search_one_block(index: DataFrame, blocks: DataFrame, slop: int) -> DataFrame:
+    """Send the only block, or an empty one, to where the segments lie."""
+    schema, stored = arrow_schema(MATCH_COLUMNS), blocks.toArrow()
+    block = {name: stored[name].combine_chunks().flatten() for name in stored.column_names}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = _Windows.of(sent.value, slop)
-        for batch in batches:
-            for row, number in enumerate(batch["segment"].to_pylist()):
-                segment = {name: batch[name][row].values for name in names}
-                yield record_batch(windows.match(number, segment), schema)
+        windows = _Windows.of(block, slop)
+        for segment in _rows_as_lists(batches):
+            yield record_batch(windows.match(segment), schema)
+
+    return index.mapInArrow(search, MATCH_COLUMNS)
 
-    try:
-        found = index.mapInArrow(search, MATCH_COLUMNS)
-        return save(found.where("size(matches) > 0") if block else found)
-    finally:
-        sent.destroy()
+
+def _search_many_blocks(index: DataFrame, blocks: DataFrame, slop: int) -> DataFrame:
+    """Deal the segments into groups, and stream a copy of every block past each group."""
+    schema, cores = arrow_schema(MATCH_COLUMNS), index.sparkSession.sparkContext.defaultParallelism
+    segments = index.count()
+    groups = max(1, min(segments, cores), -(-segments // SEGMENTS_HELD))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows without a match are listed for the first block only."""
+        held, least_matches = [], 0
+        for row in _rows_as_lists(batches):
+            if row["segment"] is not None:
+                held.append(row)
+                continue
+            windows = _Windows.of(row, slop)
+            for segment in held:
+                found = record_batch(windows.match(segment), schema)
+                yield found.filter(found["matches"].value_lengths().to_numpy() >= least_matches)
+            least_matches = 1
+
+    firsts = F.expr(f"explode(sequence(0, {groups - 1}, {COPIES_PER_TASK}))")
+    following = F.expr(f"explode(sequence(group, least(group + {COPIES_PER_TASK}, {groups}) - 1))")
+    copies = blocks.withColumn("group", firsts)
+    if groups > COPIES_PER_TASK:
+        copies = copies.repartition(groups // COPIES_PER_TASK + 1, "group")
+    found = (
+        index.withColumn("group", F.expr(f"pmod(hash(segment), {groups})"))
+        .unionByName(copies.withColumn("group", following), allowMissingColumns=True)
+        .repartitionById(groups, "group")
+        .sortWithinPartitions(F.isnull("segment"))
+        .mapInArrow(search, MATCH_COLUMNS)
+    )
+    merged = F.flatten(F.collect_list("matches")).alias("matches")
+    return found.groupBy("segment", "row", "doc_id", "n_words").agg(merged)
 
 
 def search_phrase_index(
@@ -202,16 +251,14 @@ def search_phrase_index(
     a null one the empty string; rows with the same id are one item. Repeated documents and those
     without an id each get their row.
 
-    The items are searched for one block at a time and the matches are stored in the shared folder,
-    so memory goes with ``block_bytes`` and the longest item, not with the number of items.
+    The index is read once. Items of up to ``block_bytes`` in all are broadcast; more are cut into
+    blocks of that size, which go from task to task in one shuffle with the index. So memory goes
+    with ``block_bytes`` and the longest item, not with the number of items.
     """
     blocks, count = _store_blocks(items, window, block_bytes)
-    found = read_together([_search_block(index, blocks.rows, n, slop) for n in range(count)])
+    search = _search_one_block if count == 1 else _search_many_blocks
+    found = save(search(index, blocks.rows, slop)).rows
     blocks.discard()
-    if count > 1:
-        found = found.groupBy("segment", "row", "doc_id", "n_words").agg(
-            F.flatten(F.collect_list("matches")).alias("matches")
-        )
     hit_words = """aggregate(
         filter(matches, m -> m.exact),
         named_struct('words', 0L, 'reach', 0),
