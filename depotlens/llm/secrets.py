@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.batches import Columns, with_text_results
+from depotlens.llm.batches import Columns, text_results, with_text_results
 from depotlens.llm.kernels.automaton import SEPARATOR, Automaton
 from depotlens.llm.kernels.ragged import overlap_runs, to_lists
 from depotlens.llm.kernels.texts import Texts
@@ -135,5 +135,5 @@ def redact_secrets(
     a secret stay as they are, null ones too. ``secrets`` still refers to the original text.
     """
     redact = partial(_Scanner(rules).redact, placeholder.encode())
-    scanned = with_text_results(documents, redact, f"{SECRETS_COLUMN}, _redacted string")
-    return scanned.withColumn("text", F.coalesce("_redacted", "text")).drop("_redacted")
+    found = text_results(redact, f"{SECRETS_COLUMN}, text string")
+    return documents.withColumns(found | {"text": F.coalesce(found["text"], "text")})

@@ -78,6 +78,11 @@ def test_redaction_leaves_contexts_and_clean_texts(spark):
     assert not find_secrets(redacted).where("size(secrets) > 0").count()
 
 
+def test_redaction_keeps_every_other_column(spark):
+    table = corpora.with_clashing_columns(documents(spark, [(1, "plain")]), "_redacted", "found")
+    assert redact_secrets(table).collect() == [(1, "plain", "clash", "clash", [])]
+
+
 def test_report(spark, tmp_path):
     texts = [None, f"é secret={'a' * 24} ghp_{'Zz9' * 12}"]
     rows = [(n, text, None, None, None) for n, text in enumerate(texts)]
