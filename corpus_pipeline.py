@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 from depotlens.llm import contamination, mixing, near_duplicates, quality, secrets
 from depotlens.llm.batches import save
 from depotlens.llm.queries import line_model, read_table
+from depotlens.runtime.files import Folder
 from depotlens.runtime.scratch import scratch_scope
+from depotlens.sinks.publish import measure
 from depotlens.sinks.snapshot import read_snapshot, write_table
 from depotlens.sinks.versions import VersionLog
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+INPUT_TABLES = ("documents", "labels", "benchmark")
+CHECKSUM_FILE = "_INPUTS"
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or are mostly boilerplate.
 
-    Null and empty texts go. Every row is judged by its own text alone.
+    Null and empty texts go. Every row, repeated or not, is judged by its own text alone, and a
+    very long one by all its lines. A content share of exactly one half keeps a document.
     """
     model = line_model(spark, docs, sf_dir)
     return quality.assess_quality(docs, model).where("kept").select(DOCUMENT_COLUMNS)
@@ -32,7 +37,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that is linked by 80% of its five-word shingles.
 
-    Of repeated rows one stays. Null and blank texts are copies of nothing.
+    Of repeated rows one stays, and the hash of the text breaks a tie of ids. Null and blank texts
+    are copies of nothing. A very long text is compared by all its shingles.
     """
     return near_duplicates.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
@@ -40,7 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have ten consecutive words of a benchmark item, or a shorter item whole.
 
-    Null and empty texts stay. Every row is judged by its own text, whatever its id.
+    Null and empty texts stay. Every row, repeated or not, is judged by its own text, whatever its
+    id. A very long text is indexed whole, as a segment of its own.
     """
     items = read_table(spark, sf_dir, "benchmark")
     return contamination.drop_contaminated(docs.select(DOCUMENT_COLUMNS), items)
@@ -49,7 +56,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a placeholder in the place of each secret, and recount the texts that changed.
 
-    Every row stays, and those without a secret, null texts among them, stay as they are.
+    Every row stays, and those without a secret, null texts among them, stay as they are. A very
+    long text is scanned whole, and secrets that overlap get one placeholder.
     """
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return secrets.redact_secrets(docs).withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
@@ -59,7 +67,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack as many words as there are into blocks, the sources weighing 1, 2, 3, 1 and so on.
 
     Returns ``Mix.blocks``. The null source is a source, null texts add nothing, and repeated rows
-    count as often as they occur.
+    count as often as they occur. A very long text runs on over as many blocks as it needs.
     """
     return mixing.plan_mix(docs, mixing.cycling_weights(docs)).blocks()
 
@@ -86,13 +94,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _input_checksums(spark: SparkSession, sf_dir: str) -> bytes:
+    """The same for the same rows, however they are ordered or split into files."""
+    present = (name for name in INPUT_TABLES if Folder(spark, sf_dir).contains(f"{name}.parquet"))
+    measured = {name: measure(read_table(spark, sf_dir, name)).first() for name in present}
+    return "".join(f"{n} {row.row_count} {row.checksum}\n" for n, row in measured.items()).encode()
+
+
 def run_resumable(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     """Like ``run``, but each stage's result outlives the application, as ``<output>/<stage>``.
 
     A stage is committed whole or not at all, and a run that stopped goes on with the first stage
-    that has no result. An ``output`` therefore serves one state of the documents; take a new one
-    when they change.
+    that has no result. An ``output`` therefore serves one state of the input tables: it keeps
+    their checksums, and a run on tables that have changed is refused.
     """
+    place, checksums = Folder(spark, output), _input_checksums(spark, sf_dir)
+    if not place.contains(CHECKSUM_FILE):
+        place.write(CHECKSUM_FILE, checksums)
+    if place.read(CHECKSUM_FILE) != checksums:
+        raise ValueError(f"{output} holds results of other tables than those in {sf_dir}")
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
         if not VersionLog(spark, f"{output}/{name}").live():
