@@ -2,9 +2,11 @@ import dataclasses
 import random
 import re
 import statistics
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from depotlens.llm import mixing
@@ -95,6 +97,52 @@ def test_blocks_hold_the_words_that_usage_reports(spark, rows):
     assert_rows(again.blocks(), map(tuple, blocks))
 
 
+def hashed(kinds, *numbers):
+    """Spark's ``xxhash64`` of ints (i) and bigints (q)."""
+    value = 42
+    for kind, number in zip(kinds, numbers):
+        value = xxhash.xxh64_intdigest(struct.pack(f"<{kind}", number), value)
+    return value - (value >> 63 << 64)
+
+
+def shuffled(size, key, kind="q"):
+    places = list(range(size))
+    for step in range(mixing.PERMUTATION_STEPS):
+        pairs = ((at, (hashed(f"{kind}i", key, step) - at) % size) for at in places)
+        places = [pair[hashed(f"{kind}iq", key, step, max(pair)) < 0] for pair in pairs]
+    return places
+
+
+def test_packing_and_slots_equal_plain_python(spark):
+    rng, seed, length, per_shard = random.Random(6), 9, 7, 5
+    sources = rng.choices(["a", "b", "c", None], [9, 5, 1, 2], k=40)
+    texts = [[f"{n}-{at}" for at in range(rng.randrange(25))] for n in range(40)]
+    table = frame(spark, zip(range(40), sources, map(" ".join, texts)), COLUMNS)
+    mix = plan_mix(table, cycling_weights(table), 1.0, 3, length, per_shard, seed)
+    streams = {source: [] for source in ("a", "b", "c", None)}
+    for _, doc_id in sorted(rows_of(mix.sizes.select("order", "doc_id"))):
+        streams[sources[doc_id]] += texts[doc_id]
+    targets = targets_by_resharing({source: len(words) for source, words in streams.items()})
+
+    queues = {source: [] for source in streams}
+    for number, (source, words) in enumerate(streams.items(), start=1):
+        whole, left = len(words) // length, int(targets[source] + 0.5)
+        for epoch in range(3):
+            for block in [*shuffled(whole, hashed("iiq", seed, number, epoch)), whole]:
+                if taken := words[block * length :][: min(length, left)]:
+                    queues[source].append((epoch, taken))
+                    left -= len(taken)
+    draws = [source for source, queue in queues.items() for _ in queue]
+    shards, expected = [place // per_shard for place in shuffled(len(draws), seed, "i")], []
+    for shard in sorted(set(shards)):
+        drawn = [source for source, own in zip(draws, shards) if own == shard]
+        for source, slot in zip(drawn, shuffled(len(drawn), hashed("iq", seed, shard))):
+            epoch, words = queues[source].pop(0)
+            ids = list(dict.fromkeys(int(word.split("-")[0]) for word in words))
+            expected.append((shard, slot, source, epoch, len(words), ids, " ".join(words)))
+    assert_rows(mix.blocks(), expected)
+
+
 def test_usage_is_counted_in_the_packed_blocks(spark):
     rows = [(1, "a", "x x x x x")] * 3 + [(None, "b", "y\ty  y")] * 2 + [(2, "b", " ")]
     table = frame(spark, rows, COLUMNS)

@@ -6,7 +6,7 @@ import corpus_pipeline
 from depotlens.sinks.snapshot import read_snapshot
 from tests.llm import corpora
 from tests.llm.corpora import prose
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 def row(doc_id, text, source="web"):
@@ -49,6 +49,9 @@ def test_each_stage_takes_effect_and_ignores_other_columns(spark, corpus, tmp_pa
         docs = spark.read.parquet(str(tmp_path / name))
         assert docs.dtypes == types
         assert_rows(docs, expected)
+    clashing = corpora.with_clashing_columns(docs, "size", "order", "weight", "block", "shard")
+    mixes = (corpus_pipeline.mix_sources(spark, table, folder) for table in (docs, clashing))
+    assert_rows(*map(rows_of, mixes))
 
 
 def test_later_stages_take_the_rows_that_the_first_would_drop(spark, tmp_path):
@@ -88,5 +91,14 @@ def test_a_stopped_run_goes_on_with_the_stage_that_failed(spark, corpus, tmp_pat
     assert_rows(result, read_snapshot(spark, f"{tmp_path}/redact")["redact"].collect())
 
 
+def test_results_of_other_documents_are_not_resumed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    folder = corpora.write_corpus(tmp_path, documents=[row(1, "old")])
+    assert_rows(corpus_pipeline.run_resumable(spark, folder, f"{folder}/out"), [row(1, "old")])
+    corpora.write_corpus(tmp_path, documents=[row(1, "new")])
+    with pytest.raises(ValueError, match="other tables"):
+        corpus_pipeline.run_resumable(spark, folder, f"{folder}/out")
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, corpora.write_corpus(tmp_path)), [])
