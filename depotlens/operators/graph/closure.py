@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph import UnfinishedError
-from depotlens.operators.skew import hottest_key_rows, join_size
+from depotlens.operators.skew import hottest_key_rows, join_in_grids, join_size
 from depotlens.runtime.scratch import Stored, read_together, store
 
 MAX_PASSES = 1000
@@ -174,8 +174,13 @@ class Closure:
         return list(accumulate(per_layer.get(str(n), 0) for n in range(len(self._layers))))
 
     def _follow(self, rim: DataFrame, onward: DataFrame) -> DataFrame:
-        fits = F.expr("a.node = b.root AND a.root <> b.node")
-        joined = rim.alias("a").join(onward.alias("b"), fits)
+        if self._has_wide_root():
+            ends = rim.selectExpr("node AS via", "struct(*) AS a")
+            starts = onward.selectExpr("root AS via", "struct(*) AS b")
+            joined = join_in_grids(ends, starts, "via")
+        else:
+            joined = rim.alias("a").join(onward.alias("b"), F.expr("a.node = b.root"))
+        joined = joined.where("a.root <> b.node")
         return joined.selectExpr("a.root", "b.node", self._rules.joined, "a.rim & b.rim AS rim")
 
     def _next_layer(self, rim: DataFrame, known: DataFrame, stride: int, twice: bool) -> DataFrame:
@@ -186,7 +191,7 @@ class Closure:
         small = layers[-1]["rim"] <= BROADCAST_RIM_PAIRS
         if small:
             # The last passes then only scan the closure, and shuffle the unfinished roots' part.
-            rim = F.broadcast(rim)
+            rim = rim if self._has_wide_root() else F.broadcast(rim)
             if layers[-1]["rim"] < 2 * self.root_count:
                 known = known.join(rim.select("root"), "root", "left_semi")
         candidates = self._follow(rim, steps)

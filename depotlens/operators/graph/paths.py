@@ -14,9 +14,11 @@ from depotlens.operators.graph.closure import (
     shortest_distances,
     with_own_rows,
 )
+from depotlens.operators.graph.cycles import cycle_groups, trim
 from depotlens.operators.graph.propagation import propagate, reverse_edges
 from depotlens.operators.graph.reach import Reach
-from depotlens.operators.skew import hottest_key_rows, join_size, splittable
+from depotlens.operators.pairs import set_contents
+from depotlens.operators.skew import hottest_key_rows, join_in_grids, join_size, splittable
 from depotlens.runtime.scratch import Stored, materialize, read_together, scratch_scope, store
 
 # Doubling gives way to hop-by-hop propagation once it holds this many open paths per edge.
@@ -61,21 +63,38 @@ def longest_path_lengths(edges: DataFrame) -> DataFrame:
     return paths.rows.select("id", "length")
 
 
+def _twins(edges: DataFrame) -> DataFrame:
+    """(src, twin): the least vertex with the same edges, from which any search goes the same way.
+
+    A vertex on a cycle is met again by its own search, and so is its own twin.
+    """
+    cyclic = cycle_groups(trim(edges)).selectExpr("id", "id AS alone")
+    lists = set_contents(edges.selectExpr("src AS id", "dst AS item")).join(cyclic, "id", "left")
+    lists = materialize(lists.selectExpr("id AS src", "nvl(string(alone), content) AS kind"))
+    least = lists.groupBy("kind").agg(F.expr("min(src) AS twin"))
+    return materialize(lists.join(splittable(least, "kind"), "kind").drop("kind"))
+
+
 def _by_root_buckets(closure: Closure, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Search a dense graph from one hash bucket of roots at a time, given those roots' edges.
 
-    Each search is reduced and freed before the next, so its pairs never exceed a sparse closure's
-    by much, however many the whole closure would have.
+    Of roots with the same edges only one is searched from, and its rows are given to the others
+    under their own ``src``. Each search is reduced and freed before the next, so its pairs never
+    exceed a sparse closure's by much, however many the whole closure would have.
     """
-    edges = closure.edges()
+    edges = closure.edges().select("src", "dst")
+    twins = _twins(edges)
+    roots = twins.where("src = twin").select("src")
     with scratch_scope():
-        pairs = Reach.of(edges).descendants().selectExpr("sum(counts[0])").first()[0]
+        counts = Reach.of(edges).descendants().join(roots.toDF("id"), "id")
+        pairs = counts.selectExpr("sum(counts[0])").first()[0]
     buckets, results = pairs // max(closure.sparse_limit, MIN_BUCKET_PAIRS) + 1, []
     for bucket in range(buckets):
+        first_edges = edges.join(roots.where(f"pmod(xxhash64(src), {buckets}) = {bucket}"), "src")
         with scratch_scope() as scope:
-            results.append(store(search(edges.where(f"pmod(xxhash64(src), {buckets}) = {bucket}"))))
+            results.append(store(search(first_edges)))
             scope.keep(results[-1])
-    return read_together(results)
+    return twins.join(read_together(results).withColumnRenamed("src", "twin"), "twin").drop("twin")
 
 
 def _search_deepest_chains(vertices: DataFrame, closure: Closure) -> DataFrame:
@@ -88,11 +107,11 @@ def _search_deepest_chains(vertices: DataFrame, closure: Closure) -> DataFrame:
         roots = vertices.join(first_edges.selectExpr("src AS id"), "id", "left_semi")
         start = "struct(0L AS depth, array(distribution) AS path) AS value"
         found = propagate(roots.selectExpr("id", "id AS root", start), named, "min(value)", longer)
-        return found.groupBy("root").agg(F.expr(remotest)).select("chain.*")
+        return found.groupBy("root").agg(F.expr(remotest)).selectExpr("root AS src", "chain.*")
 
-    return _by_root_buckets(closure, search).selectExpr(
-        "path[0] AS distribution", "element_at(path, -1) AS target", "depth", "path"
-    )
+    chains = _by_root_buckets(closure, search).join(names.withColumnRenamed("dst", "src"), "src")
+    own_path = "array_prepend(slice(path, 2, depth), distribution) AS path"
+    return chains.selectExpr("distribution", "element_at(path, -1) AS target", "depth", own_path)
 
 
 def deepest_chains(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -179,15 +198,11 @@ def _read_edge_costs(pairs: DataFrame, edges: DataFrame) -> tuple[DataFrame, Dat
     inside = propagate(
         cyclic.selectExpr(*_FIRST_STEP), cyclic, _STEP_SPAN, "IF(dst = origin, NULL, value)"
     )
-    outside = (
-        inside.join(leaving.withColumnRenamed("src", "id"), "id")
-        .select("origin", "dst", "value")
-        .union(leaving.selectExpr(*_FIRST_STEP))
-        .join(pairs.selectExpr("root AS dst", "node AS id"), "dst")
-        .select("origin", "id", "value")
-    )
+    exits = inside.join(leaving.withColumnRenamed("src", "id"), "id")
+    exits = exits.select("origin", "dst", "value").union(leaving.selectExpr(*_FIRST_STEP))
+    outside = join_in_grids(exits, pairs.selectExpr("root AS dst", "node AS id"), "dst")
     saved = (
-        inside.union(outside)
+        inside.union(outside.select("origin", "id", "value"))
         .groupBy("origin", "id")
         .agg(F.expr(f"{_STEP_SPAN} AS value"))
         .where("value.low = value.high")

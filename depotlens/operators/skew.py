@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotlens.runtime.scratch import store
+
+# A cell of a hot key's grid joins up to this many rows of each side.
+GRID_SIDE = 1000
+CELLS_PER_TASK = 10
+
 
 def splittable(rows: DataFrame, key: str) -> DataFrame:
     """The same rows, no longer known to be partitioned by ``key``.
@@ -32,3 +38,30 @@ def join_size(left: DataFrame, right: DataFrame, key: str, *by: str) -> DataFram
     partners = left.groupBy(key).agg(F.expr("double(count(*)) AS partners"))
     matched = right.groupBy(key, *by).count().join(partners, key)
     return matched.groupBy(*by).agg(F.expr("coalesce(sum(partners * count), 0) AS rows"))
+
+
+def join_in_grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which no task produces all the rows of a key that is hot on both sides.
+
+    Adaptive execution goes by the bytes that a task reads, and a few thousand rows a side look
+    harmless though they give millions. Such a key becomes a grid, each side being cut along one
+    axis and copied along the other. Both sides are read twice, so they should be stored or cheap.
+    """
+    sides = {"_y": left, "_x": right}
+    sizes = (side.groupBy(key).count().toDF(key, f"{axis}_rows") for axis, side in sides.items())
+    cuts = (f"int(ceil({axis}_rows / {GRID_SIDE})) AS {axis}_cuts" for axis in sides)
+    hot = DataFrame.join(*sizes, key).where(f"double(_y_rows) * _x_rows > {GRID_SIDE**2}")
+    hot = store(hot.selectExpr(key, *cuts), cells="sum(bigint(_y_cuts) * _x_cuts)")
+    if not hot["cells"]:
+        return left.join(right, key)
+    usual = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual, hot["cells"] // CELLS_PER_TASK)
+
+    def placed(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        cut = F.pmod(F.hash(*rows.columns), F.expr(f"nvl({own}_cuts, 1)")).alias(own)
+        copies = F.expr(f"explode(sequence(0, nvl({other}_cuts, 1) - 1))").alias(other)
+        sized = rows.join(hot.rows, key, "left").select(*rows.columns, cut, copies)
+        return sized.repartition(tasks, key, *sides).hint("merge")
+
+    return placed("_y", "_x").join(placed("_x", "_y"), [key, *sides]).drop(*sides)

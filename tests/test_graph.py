@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from depotlens.operators import skew
 from depotlens.operators.graph import UnfinishedError, closure, components, cycles, paths
 from depotlens.operators.graph.nearest import nearest_target
 from depotlens.operators.graph.pagerank import pagerank
@@ -94,6 +95,7 @@ def results(spark, background):
         patch.setattr(closure, "CANDIDATES_PER_PAIR", 4)
         patch.setattr(paths, "OPEN_PATHS_PER_EDGE", 3)
         patch.setattr(paths, "MIN_BUCKET_PAIRS", 6000)
+        patch.setattr(skew, "GRID_SIDE", 30)
         started = {key: background(call) for key, call in calls.items()}
         yield lambda key: started[key].result()
 

@@ -3,10 +3,12 @@
 import math
 import random
 from collections import Counter
+from functools import partial
+from itertools import pairwise
 
 import pytest
 
-from depotlens.operators.graph import blocks, closure, reach
+from depotlens.operators.graph import blocks, closure, paths, reach
 from depotlens.plans.graph import exposure, metrics
 from depotlens.plans.warehouse.tables import build_distribution
 from tests.support import StoredRows, assert_rows, frame, rows_of, write_archive
@@ -80,6 +82,8 @@ JOBS += [exposure.runtime_footprint, exposure.install_risk]
 JOBS += [metrics.weight, metrics.volatility, build_distribution]
 # The second variant of the mixed graph lacks every seventh edge.
 THINNED = [edge for number, edge in enumerate(MIXED) if number % 7]
+# The dependents of a hub all have the same edges, but one of them lies on a cycle with it.
+TWINS = [*hubs(2), (FAN + 1, 2)]
 FACTS = {
     v: (v, [None, "a", "b"][v % 3], v * v - 9 * 10**8, v / 8, 1 + v % 5 / 999 if v % 2 else None)
     for v in distances(MIXED)
@@ -130,7 +134,13 @@ def measured(spark, background, tmp_path_factory):
         combine = {"whole": "sum", "eighths": "sum", "factor": "product", "least": "min"}
         return count(both), rows_of(both.totals(facts, combine, variant=1, by=["colour"]))
 
+    def along_paths(operator):
+        named = [(v, name(v)) for v in distances(TWINS)]
+        vertices = frame(spark, named, "id bigint, distribution string")
+        return rows_of(operator(vertices, frame(spark, TWINS, "src bigint, dst bigint")))
+
     calls = {"variants": variants}
+    calls |= {op: partial(along_paths, op) for op in (paths.deepest_chains, paths.edge_costs)}
     calls |= {key: lambda edges=edges: single(edges) for key, edges in GRAPHS.items()}
     calls |= {job: lambda job=job: rows_of(job(spark, folder)) for job in JOBS}
     with pytest.MonkeyPatch.context() as patch:
@@ -177,6 +187,25 @@ def test_variants_and_totals_with_landmarks_and_a_sweep_together(measured):
     assert stored_rows <= ROWS_PER_EDGE * len(MIXED)
 
 
+def test_vertices_with_the_same_edges_share_one_search(measured):
+    reached = distances(TWINS)
+    chains, stored_rows = measured[paths.deepest_chains].result()
+    farthest = {v: min((-d, name(node)) for node, d in reached[v].items()) for v in dict(TWINS)}
+    assert_rows([row[:3] for row in chains], [(name(v), n, -d) for v, (d, n) in farthest.items()])
+    steps = {(name(src), name(dst)) for src, dst in TWINS}
+    for start, target, depth, path in chains:
+        assert (path[0], path[depth:]) == (start, [target]) and set(pairwise(path)) <= steps
+    assert stored_rows <= ROWS_PER_EDGE * len(TWINS)
+
+    def lost(edge):
+        without = distances([other for other in TWINS if other != edge]).get(edge[0], [edge[0]])
+        return len(reached[edge[0]]) - len(without)
+
+    costs, stored_rows = measured[paths.edge_costs].result()
+    assert_rows(costs, [(*edge, len(reached[edge[1]]), lost(edge)) for edge in TWINS])
+    assert stored_rows <= ROWS_PER_EDGE * len(TWINS)
+
+
 def expected_rows(job):
     if job is exposure.author_reach:
         for author in range(50):

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from depotlens.operators.skew import splittable
+from depotlens.operators.skew import join_in_grids, splittable
 from depotlens.plans.archive import Archive
 from depotlens.plans.quality.merge_audits import merge_losses
 from depotlens.plans.reports.summaries import author_portfolio
@@ -50,6 +50,15 @@ def test_splittable_frees_a_join_from_the_aggregate_before_it(cluster):
     assert splits_a_join(rows.join(splittable(sizes, "key"), "key"))
 
 
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(cluster):
+    side = cluster.range(6000).selectExpr("id", "IF(id < 5000, 0, id) AS key")
+    joined = join_in_grids(side.toDF("a", "key"), side.toDF("b", "key"), "key")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(a * b)")).collect()
+    _, rows, products = zip(*tasks)
+    assert sum(rows) == 5000**2 + 1000 and max(rows) < sum(rows) / 3
+    assert sum(products) == sum(range(5000)) ** 2 + sum(n * n for n in range(5000, 6000))
+
+
 def test_a_hub_module_is_split_when_edges_are_built(cluster):
     numbers = cluster.range(0, 6000, numPartitions=4).withColumn("name", F.expr("string(id)"))
     archive = Archive.open(cluster, "unused").replace(
