@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.learning.models import report_quality
-from depotlens.operators.pairs import frequent_pairs
+from depotlens.operators.pairs import distinct_sets, frequent_pairs, set_contents
 from depotlens.operators.sequences import in_order, ordinal
+from depotlens.operators.skew import join_in_grids, splittable
 from depotlens.plans.archive import Archive, Data
 from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import Stored, materialize, output_folder, store
@@ -52,20 +53,35 @@ class _Trial:
     def known(self) -> DataFrame:
         return self.edges.where("NOT hidden")
 
-    def rule_votes(self) -> DataFrame:
-        """A distribution and each of its dependencies vote for what their users tend to have."""
-        with_itself = ("src AS id", "explode(array(src, dst)) AS item")
-        members = materialize(self.known.selectExpr(*with_itself).distinct())
+    def rule_votes(self) -> tuple[DataFrame, DataFrame]:
+        """A distribution and each of its dependencies vote for what their users tend to have.
+
+        Libraries with the very same users form a *kit*. They cast and get equal votes, so rules are
+        between kits, and a long list that two distributions share is one item instead of a square
+        of pairs. Returns the (dst, kit) of each library that enough use, and the (src, kit,
+        by_rules) that each library of a kit gets from a distribution without that kit.
+        """
+        with_itself = ("explode(array(src, dst)) AS id", "src AS item")
+        uses = materialize(self.known.selectExpr(*with_itself).distinct())
+        libraries = materialize(set_contents(uses).where(f"size >= {MIN_RULE_USERS}"))
+        kits = materialize(distinct_sets(libraries).selectExpr("content", "id AS kit", "copies"))
+        members = materialize(uses.toDF("kit", "src").join(kits.drop("content"), "kit"))
+
         excess = f"together - sets_a / {self.degrees['users']} * sets_b - sqrt(together) AS excess"
-        both_ways = "stack(2, item_a, item_b, sets_a, item_b, item_a, sets_b) AS (src, dst, users)"
+        both_ways = "stack(2, item_a, item_b, sets_a, item_b, item_a, sets_b) AS (kit, next, users)"
         rules = (
-            frequent_pairs(members, MIN_RULE_USERS)
+            frequent_pairs(members.selectExpr("src AS id", "kit AS item"), MIN_RULE_USERS)
             .selectExpr(excess, both_ways)
-            .selectExpr("src", "dst", f"excess / (users + {PRIOR_USERS}) AS strength")
+            .selectExpr("kit", "next", f"excess / (users + {PRIOR_USERS}) AS strength")
             .where(F.col("strength") >= MIN_RULE_STRENGTH)
         )
-        votes = members.join(materialize(rules).withColumnRenamed("src", "item"), "item")
-        return votes.selectExpr("id AS src", "dst", f"bigint(strength * {VOTE_UNIT}) AS by_rules")
+        votes = (
+            join_in_grids(members, materialize(rules), "kit")
+            .groupBy("src", F.col("next").alias("kit"))
+            .agg(F.expr(f"sum(copies * bigint(strength * {VOTE_UNIT})) AS by_rules"))
+            .join(members, ["src", "kit"], "left_anti")
+        )
+        return libraries.join(kits, "content").selectExpr("id AS dst", "kit"), materialize(votes)
 
     def popular_candidates(self, vertices: DataFrame) -> DataFrame:
         """Per user, enough of the most used libraries to fill its list after dropping its own.
@@ -86,15 +102,22 @@ class _Trial:
         return for_all.union(further).selectExpr("src", "dst", "rank", vote)
 
     def candidates(self, vertices: DataFrame) -> DataFrame:
-        """(src, dst, by_rules, by_popularity, rank) of what each distribution does not use yet."""
-        by_rules, popular = side_by_side(
+        """(src, dst, by_rules, by_popularity, rank) of what each distribution does not use yet.
+
+        Ties go to the least id, so of a kit only the popular libraries and the first few can place.
+        """
+        (kits, votes), popular = side_by_side(
             vertices.sparkSession, self.rule_votes, lambda: self.popular_candidates(vertices)
         )
-        sums = (F.expr(f"coalesce(sum({by}), 0) AS {by}") for by in ("by_rules", "by_popularity"))
+        place = F.expr("row_number() OVER (PARTITION BY kit ORDER BY dst)")
+        firsts = kits.withColumn("place", place).where(f"place <= {SUGGESTIONS}").drop("place")
+        popular = popular.join(kits, "dst", "left").join(votes, ["src", "kit"], "left")
+        votes_of = (F.expr(f"nvl(max({by}), 0) AS {by}") for by in ("by_rules", "by_popularity"))
         return materialize(
-            by_rules.unionByName(popular, allowMissingColumns=True)
+            votes.join(splittable(firsts, "kit"), "kit")
+            .unionByName(popular, allowMissingColumns=True)
             .groupBy("src", "dst")
-            .agg(*sums, F.expr("min(rank) AS rank"))
+            .agg(*votes_of, F.expr("min(rank) AS rank"))
             .where("src <> dst")
             .join(self.known, ["src", "dst"], "left_anti")
         )

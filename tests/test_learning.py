@@ -15,7 +15,7 @@ from depotlens.learning.recommendations import recommend_dependencies
 from depotlens.learning.severity import SEVERITIES, predict_ticket_severity
 from depotlens.plans.archive import Archive
 from depotlens.sinks.snapshot import read_snapshot
-from tests.support import defined_rows, frame
+from tests.support import StoredRows, defined_rows, frame
 
 START_OF_2023 = 1672531200
 
@@ -198,7 +198,24 @@ def test_long_dependency_lists_vote_with_all_their_rules(spark, length):
         if strength >= recommendations.MIN_RULE_STRENGTH:
             for src in users[a]:
                 expected[src, b] += int(strength * recommendations.VOTE_UNIT)
+    # A vote for what a distribution has already could never lead to a suggestion.
+    expected = {(src, dst): total for (src, dst), total in expected.items() if dst not in sets[src]}
 
-    votes = trial.rule_votes().groupBy("src", "dst").sum("by_rules").collect()
+    kits, votes = trial.rule_votes()
+    votes = votes.join(kits, "kit").select("src", "dst", "by_rules").collect()
     assert sum(src == 3 for src, _, _ in votes) >= length - 5
     assert {(src, dst): total for src, dst, total in votes} == expected
+
+    vertices = spark.range(1400).selectExpr("id", "string(9999 - id) AS distribution")
+    candidates = trial.candidates(vertices).where("src = 3").collect()
+    assert all(row.by_rules == expected.get((3, row.dst), 0) for row in candidates)
+    best = sorted((-total, dst) for (src, dst), total in expected.items() if src == 3)[:10]
+    assert {dst for _, dst in best} < {row.dst for row in candidates}
+
+
+def test_a_long_list_that_two_share_is_not_spelled_out_in_pairs(spark, monkeypatch):
+    rows = [(src, dst, str(dst)) for src in (1, 2) for dst in range(1000, 3000)]
+    rows += [(src, 999, "999") for src in range(3, 100)]
+    edges = frame(spark, rows, "src bigint, dst bigint, dependency string")
+    trial = recommendations._Trial.hiding(edges, "src")
+    assert StoredRows(monkeypatch).largest_during(trial.rule_votes)[1] <= 2 * len(rows)
