@@ -10,7 +10,7 @@ import pytest
 
 from depotlens.llm import clustering, queries
 from tests.llm.corpora import read_rows, with_clashing_columns
-from tests.support import assert_rows, rows_of
+from tests.support import assert_as_defined, assert_rows, rows_of
 
 
 def sha256(text):
@@ -105,7 +105,7 @@ def test_the_report_equals_plain_python_on_the_sample(spark, data_dir):
     inertias = [sum(d for _, cluster, d in expected if cluster == n) for n in range(8)]
     digests = [sha256(listed(point)) for point in points]
     report = queries.embedding_clusters(spark, str(folder))
-    assert [kind for _, kind in report.dtypes] == ["bigint", "int", *["bigint"] * 3, "string"]
+    assert_as_defined(report, folder, "embedding_clusters")
     assert sorted(rows_of(report)) == [
         (key, n, distance, inertias[n], sum(inertias), digests[n])
         for key, n, distance in sorted(expected)
