@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
-import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -11,7 +9,11 @@ from collections.abc import Iterator, Mapping
 GZIP_MAGIC = b"\x1f\x8b"
 # A gzip member ends with the size of its content, whose last byte is zero below 16 MiB.
 MEMBER_BYTES = (1 << 24) - 1
-_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+# What makes zlib read and write the gzip format.
+_GZIP = 16 + zlib.MAX_WBITS
+_READ_BYTES = 1 << 13
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+_CONTINUATION = re.compile(r"\r?\n[ \t]+")
 
 Fields = dict[str, list[str]]
 
@@ -21,13 +23,15 @@ def compressed_record(fields: Mapping[str, str], block: bytes, level: int) -> by
     lines = ["WARC/1.1", *map(": ".join, fields.items()), f"Content-Length: {len(block)}", "", ""]
     record = memoryview(b"".join(("\r\n".join(lines).encode(), block, b"\r\n\r\n")))
     starts = range(0, len(record), MEMBER_BYTES)
-    return b"".join(gzip.compress(record[at : at + MEMBER_BYTES], level, mtime=0) for at in starts)
+    return b"".join(zlib.compress(record[at : at + MEMBER_BYTES], level, _GZIP) for at in starts)
 
 
 def parse_fields(lines: bytes) -> Fields:
     """The values of ``Name: value`` lines, by lower-case name. Indented lines continue a value."""
-    fields = {}
-    for line in re.sub(r"\r?\n[ \t]+", " ", lines.decode(errors="replace")).split("\n"):
+    fields, text = {}, lines.decode(errors="replace")
+    if "\n " in text or "\n\t" in text:
+        text = _CONTINUATION.sub(" ", text)
+    for line in text.split("\n"):
         name, colon, value = line.partition(":")
         if colon:
             fields.setdefault(name.strip().lower(), []).append(value.strip(" \t\r"))
@@ -37,7 +41,26 @@ def parse_fields(lines: bytes) -> Fields:
 def split_message(block: bytes) -> tuple[str, bytes]:
     """The head and the body of an HTTP message."""
     head, *body = _BLANK_LINE.split(block, maxsplit=1)
-    return head.decode(errors="replace"), b"".join(body)
+    return head.decode(errors="replace").removesuffix("\r"), b"".join(body)
+
+
+def _unpacked(archive: bytes) -> Iterator[bytes]:
+    """The content of a plain file, or of any number of gzip members, a little at a time."""
+    chunks = (archive[at : at + _READ_BYTES] for at in range(0, len(archive), _READ_BYTES))
+    if not archive.startswith(GZIP_MAGIC):
+        yield from chunks
+        return
+    member = zlib.decompressobj(_GZIP)
+    for chunk in chunks:
+        while chunk:
+            member = zlib.decompressobj(_GZIP) if member.eof else member
+            try:
+                yield member.decompress(chunk)
+            except zlib.error as error:
+                raise ValueError(f"the compressed data is damaged: {error}") from error
+            chunk = member.unused_data
+    if not member.eof:
+        raise ValueError("the compressed data is cut")
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[Fields, bytes]]:
@@ -45,24 +68,23 @@ def parse_records(archive: bytes) -> Iterator[tuple[Fields, bytes]]:
 
     Raises ``ValueError`` on reaching a place where the archive is cut or is no WARC.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        while version := stream.readline():
-            if version.isspace():
-                continue
-            if not version.startswith(b"WARC/"):
-                raise ValueError("a record does not begin with its version")
-            lines = []
-            while (line := stream.readline()).strip(b"\r\n"):
-                lines.append(line)
-            fields = parse_fields(b"".join(lines))
-            length = fields.get("content-length", [""])[0]
-            if not line or not length.isdecimal():
-                raise ValueError("a record's header is cut or has no length")
-            if len(block := stream.read(int(length))) < int(length):
-                raise ValueError("a record is shorter than its header says")
-            yield fields, block
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        raise ValueError(f"the compressed data is cut or damaged: {error}") from error
+    unread, fields, length = bytearray(), None, 0
+    for chunk in _unpacked(archive):
+        unread += chunk
+        while len(unread) >= length:
+            if fields:
+                yield fields, bytes(unread[:length])
+                del unread[:length]
+                fields, length = None, 0
+            if not (blank_line := _BLANK_LINE.search(unread)):
+                break
+            header = unread[: blank_line.start()].lstrip()
+            del unread[: blank_line.end()]
+            if header:
+                fields = parse_fields(header)
+                stated = fields.get("content-length", [""])[0]
+                if not (header.startswith(b"WARC/") and stated.isdecimal()):
+                    raise ValueError("a record does not begin with its version, or has no length")
+                length = int(stated)
+    if fields or unread.strip():
+        raise ValueError("the last record is cut")

@@ -136,7 +136,7 @@ def write_archives(
     captured: dt.datetime | None = None,
     min_revisit_bytes: int = 100,
     archive_bytes: int = 32 << 20,
-    level: int = 3,
+    level: int = 1,
 ) -> None:
     """Write (page_id, url, html) rows as ``.warc.gz`` files into the new folder ``path``.
 
