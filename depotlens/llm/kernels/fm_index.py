@@ -4,166 +4,194 @@ from __future__ import annotations
 
 import numpy as np
 
-from depotlens.llm.kernels.ragged import bounds_of, owners, run_starts
+from depotlens.llm.kernels.ragged import bounds_of, owners, ranges, run_starts
 
-NO_OWNER = np.iinfo(np.int32).max
+# Counts of ones start again after two to the power of this many words, to fit into 16 bits.
+GROUP_SHIFT = 10
+
+
+def _compact(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
 
 
 class BitVector:
-    """Packed bits, and the number of ones before each word of 64."""
+    """Packed bits, and the number of ones before each word of 64, in two levels."""
 
     def __init__(self, bits: np.ndarray):
         padded = np.append(bits, np.zeros(64 - len(bits) % 64, bool))
         self.words = np.packbits(padded, bitorder="little").view("<u8")
-        self.ones_before = bounds_of(np.bitwise_count(self.words))
+        ones = bounds_of(np.bitwise_count(self.words))[:-1]
+        self.before_group = ones[:: 1 << GROUP_SHIFT].copy()
+        self.in_group = _compact(ones - self.before_group[np.arange(len(ones)) >> GROUP_SHIFT])
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """The number of ones before each position."""
         word, below = positions >> 6, ((1 << (positions & 63)) - 1).view(np.uint64)
-        return self.ones_before[word] + np.bitwise_count(self.words[word] & below)
+        before = self.before_group[word >> GROUP_SHIFT] + self.in_group[word]
+        return before + np.bitwise_count(self.words[word] & below)
 
 
-class WaveletTree:
-    """A sequence of the symbols from 0 up, at least two, in little more bits than its entropy.
+class _ShapedTree:
+    """A wavelet tree for a sequence of the symbols from 0 up, of which there are two or a few more.
 
     Each node splits its range of symbols where half of its occurrences lie on either side, so a
-    frequent symbol has a short path (Grossi, Gupta and Vitter, 2003).
+    frequent symbol has a short path (Grossi, Gupta and Vitter, 2003). A node goes by the first
+    symbol of its right side.
     """
 
     def __init__(self, sequence: np.ndarray):
-        self.smaller = smaller = bounds_of(np.bincount(sequence))
-        low, high = np.array([0]), np.array([len(smaller) - 1])
-        levels, nodes, self.depths = [], 0, np.zeros(len(smaller), np.uint8)
+        smaller = bounds_of(np.bincount(sequence))
+        count = len(smaller) - 1
+        self.depths = np.zeros(count, np.uint8)
+        # Edge 2n leads to the left of node n and edge 2n + 1 to its right; edge 0 to the root.
+        children, targets = np.zeros((2, 2 * count), np.int64)
+        low, high, edges = np.array([0]), np.array([count]), np.array([0])
+        levels, starts = [], np.zeros(count, np.int64)
         while len(low):
             half = np.searchsorted(smaller, (smaller[low] + smaller[high]) // 2)
             split, sizes = np.clip(half, low + 1, high - 1), smaller[high] - smaller[low]
-            right = sequence >= np.repeat(split, sizes)
-            nodes += len(low)
+            children[edges] = split
+            targets[edges] = starts[split] = sum(map(len, levels)) + bounds_of(sizes)[:-1]
+            levels.append(right := sequence >= np.repeat(split, sizes))
             low, high = np.append(low, split), np.append(split, high)
-            inner = high - low > 1
-            children = np.where(inner, nodes + np.cumsum(inner) - 1, -1).reshape(2, -1).T
-            levels.append((right, split, sizes, children.ravel()))
-            self.depths[low[~inner]] = len(levels)
+            edges, inner = np.append(2 * split, 2 * split + 1), high - low > 1
+            targets[edges], self.depths[low] = smaller[low], len(levels)
             sequence = np.append(sequence.compress(~right), sequence.compress(right))
             sequence = sequence[np.repeat(inner, smaller[high] - smaller[low])]
-            low, high = low[inner], high[inner]
-        bits, self.splits, sizes, self.children = map(np.concatenate, zip(*levels))
-        self.bits, starts = BitVector(bits), bounds_of(sizes)[:-1]
+            low, high, edges = low[inner], high[inner], edges[inner]
+        self.bits, self.children = BitVector(np.concatenate(levels)), _compact(children)
         # All nodes share one bit vector. A shift turns a count of zeros or ones in it into a place
         # in the left or right child, or into the answer if that is a leaf.
         ones = self.bits.rank(starts)
-        earlier = np.column_stack((starts - ones, ones)).ravel()
-        self.shifts = np.append(starts, 0)[self.children] - earlier
+        self.shifts = (targets - np.column_stack((starts - ones, ones)).ravel()).astype(np.int32)
 
-    def rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """How often ``symbols[i]`` occurs before each of ``positions[:, i]``."""
+    def sorted_places(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """How often ``symbols[i]`` occurs before ``positions[:, i]``, plus all smaller symbols."""
         depths = self.depths[symbols]
         order = np.argsort(depths, kind="stable")
         symbols, places = symbols[order], positions.take(order, axis=1)
-        nodes = np.zeros(len(symbols), np.intp)
+        nodes = np.full(len(symbols), self.children[0], np.intp)
         for done in np.cumsum(np.bincount(depths))[:-1]:
-            at, left = places[:, done:], symbols[done:] < self.splits[nodes[done:]]
+            at, left = places[:, done:], symbols[done:] < nodes[done:]
             edge, ones = 2 * nodes[done:] + ~left, self.bits.rank(at)
             at[:] = self.shifts[edge] + ones + left * (at - 2 * ones)
             nodes[done:] = self.children[edge]
-        ranks = np.empty_like(places)
-        ranks[:, order] = places
-        return ranks
+        found = np.empty_like(places)
+        found[:, order] = places
+        return found
 
 
-def _sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array, by prefix doubling, of a text whose last symbol occurs only there.
-
-    Also the symbols that each suffix shares with the one before it, with a 0 at either end.
-    """
-    size, ranks = len(text), [text.astype(np.int32)]
-    while len(ranks) == 1 or ranks[-1].max() < size - 1:
-        keys = ranks[-1].astype(np.int64) << 32 | np.roll(ranks[-1], -(1 << len(ranks) - 1))
-        suffixes = np.argsort(keys)
-        ranks.append(np.empty(size, np.int32))
-        ranks[-1][suffixes] = np.cumsum(run_starts(keys[suffixes])) - 1
-    shared = np.zeros(size - 1, np.int64)
-    for level, rank in reversed(list(enumerate(ranks[:-1]))):
-        shared += (rank[suffixes[:-1] + shared] == rank[suffixes[1:] + shared]) * (1 << level)
-    return suffixes, np.pad(shared, 1).astype(np.min_scalar_type(shared.max()))
+def by_frequency(numbers: np.ndarray) -> np.ndarray:
+    """The same sequence as symbols from 1 up, the commonest first, which keeps an index small."""
+    return np.argsort(np.argsort(-np.bincount(numbers)))[numbers] + 1
 
 
-def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """The last place before each one that has a smaller value, or 0. Values are small."""
-    places, found = np.arange(len(values), dtype=np.int32), np.zeros(len(values), np.int32)
-    for value in np.flatnonzero(np.bincount(values)).tolist():
-        found += np.maximum.accumulate(places * (values < value)) * (values == value)
-    return found
+def _octaves(symbols: np.ndarray) -> np.ndarray:
+    return (np.frexp(symbols + 1)[1] - 1).astype(np.uint8)
 
 
-class RangeMinimum:
-    """The least value of any range, from the minima of all ranges of 1, 4, 16 and so on values."""
+class WaveletTree:
+    """A sequence of the symbols from 0 up, in about its entropy if the common symbols come first.
 
-    def __init__(self, values: np.ndarray):
-        levels, width = [values.astype(np.int32)], 1
-        while 4 * width <= len(values):
-            levels.append(np.minimum.reduce([np.roll(levels[-1], -n * width) for n in range(4)]))
-            width *= 4
-        self.minima = np.array(levels)
+    Most words are rare, so a table of nodes would outweigh the bits. Only the top of the tree has
+    one: it tells apart octaves of 1, 2, 4 and so on symbols (Barbay and others, 2010). Below it,
+    level n sorts each octave after the nth by bit n of its symbols, and needs no nodes.
+    """
 
-    def __call__(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """``NO_OWNER`` for empty ranges."""
-        level = (np.frexp(np.maximum(high - low, 1))[1] - 1 >> 1).astype(np.int64)
-        width = 1 << 2 * level
-        starts = np.minimum(low + width * np.arange(4)[:, None], high - width)
-        least = self.minima.take(level * self.minima.shape[1] + starts).min(axis=0)
-        return np.where(high > low, least, NO_OWNER)
+    def __init__(self, sequence: np.ndarray):
+        octaves = _octaves(sequence)
+        self.top, self.levels = _ShapedTree(octaves), []
+        self.starts = bounds_of(np.bincount(octaves))
+        codes, octaves = sequence[np.argsort(octaves, kind="stable")] + 1, np.sort(octaves)
+        for level, settled in enumerate(np.diff(self.starts)[:-1]):
+            codes, octaves = codes[settled:], octaves[settled:]
+            bits = codes >> level & 1 == 1
+            self.levels.append(BitVector(bits))
+            codes = codes[np.argsort(2 * octaves + bits, kind="stable")]
+
+    def sorted_places(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """How often ``symbols[i]`` occurs before ``positions[:, i]``, plus all smaller symbols."""
+        order = np.argsort(_octaves(symbols), kind="stable")
+        codes, octaves = symbols[order] + 1, _octaves(symbols[order]).astype(np.intp)
+        places = self.top.sorted_places(octaves, positions.take(order, axis=1))
+        for level, bits in enumerate(self.levels):
+            done, first = np.searchsorted(octaves, level, "right"), self.starts[level + 1]
+            at, right = places[:, done:], codes[done:] >> level & 1
+            ones, at_starts = bits.rank(at - first), bits.rank(np.maximum(self.starts - first, 0))
+            shifts = np.column_stack((at_starts[:-1], (self.starts - at_starts)[1:])).ravel()
+            at[:] = shifts[2 * octaves[done:] + right] + at - ones + right * (2 * ones - at)
+        found = np.empty_like(places)
+        found[:, order] = places
+        return found
+
+
+def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
+    """The suffix array, by prefix doubling, of a text whose last symbol occurs only there."""
+    ranks, width = text.astype(np.int64), 1
+    while True:
+        keys = ranks << 32 | np.roll(ranks, -width)
+        suffixes = np.argsort(keys)
+        distinct = run_starts(keys[suffixes])
+        if distinct.all():
+            return suffixes
+        ranks[suffixes], width = np.cumsum(distinct), 2 * width
 
 
 class FMIndex:
     """Short passages of the symbols from 1 up, each with a number as its owner.
 
     Neither the text nor its suffix array is kept: only the Burrows-Wheeler transform as a wavelet
-    tree, the links from each suffix interval to the one around it, and the least owners.
+    tree, a bit for whether each suffix has ``min_length`` symbols, and the owners of those that do.
     """
 
-    def __init__(self, symbols: np.ndarray, bounds: np.ndarray, passage_owners: np.ndarray):
-        count = len(passage_owners)
+    def __init__(
+        self, symbols: np.ndarray, bounds: np.ndarray, passage_owners: np.ndarray, min_length: int
+    ):
+        count, sizes = len(passage_owners), np.diff(bounds) + 1
         text = np.insert(symbols, bounds[1:], 0)
         # For sorting, each passage has an end mark of its own.
-        marked = np.insert(symbols + count, bounds[1:], range(count))
-        suffixes, self.shared = _sorted_suffixes(marked)
-        self.size = len(text)
-        self.transform = WaveletTree(text[suffixes - 1])
-        self.least_owner = RangeMinimum(passage_owners[owners(np.diff(bounds) + 1)[suffixes]])
-        self.wider_low = _previous_smaller(self.shared)
-        self.wider_high = self.size - _previous_smaller(self.shared[::-1])[::-1]
+        suffixes = _sorted_suffixes(np.insert(symbols + count, bounds[1:], range(count)))
+        long = (ranges(1 - sizes, sizes) <= -min_length)[suffixes]
+        self.size, self.min_length = len(text), min_length
+        self.transform, self.long = WaveletTree(text[suffixes - 1]), BitVector(long)
+        self.owners = _compact(np.append(passage_owners[owners(sizes)[suffixes[long]]], 0))
+
+    def _least_owners(self, intervals: np.ndarray) -> np.ndarray:
+        """For intervals that are not empty and hold only long suffixes."""
+        order = np.argsort(intervals[0])
+        edges = self.long.rank(intervals[:, order].T.ravel())
+        least = np.empty(len(order), np.int64)
+        least[order] = np.minimum.reduceat(self.owners, edges)[::2]
+        return least
 
     def matching_statistics(
-        self, symbols: np.ndarray, bounds: np.ndarray, before: np.ndarray, min_length: int = 1
+        self, symbols: np.ndarray, bounds: np.ndarray, before: np.ndarray, ignored: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """For each position of each query, the longest match from there on and its least owner.
 
-        Query ``i`` sees only the passages whose owner is less than ``before[i]``. Each query is
-        read backwards. A symbol extends the match by one step of backward search; if that leaves
-        no occurrence, the match first drops symbols from its end by widening to the enclosing
-        interval (Ohlebusch, Gog and Kügel, 2010). A query stops once it can no longer reach
-        ``min_length``, so lengths below that may be given as 0.
+        Query ``i`` sees only the passages whose owner is less than ``before[i]``, and lengths below
+        ``min_length`` are given as 0. ``ignored[i]`` copies of the query may be known to be in the
+        index unseen, which lets a search stop as soon as no other occurrence is left.
+
+        Each query is read backwards, one step of backward search per symbol. When a match cannot be
+        extended, all that start further left must end sooner, so the search begins again from one
+        symbol before its last end.
         """
         lengths, sources = np.zeros(len(symbols), np.int32), np.zeros(len(symbols), np.int32)
-        query, at = np.arange(len(before)), bounds[1:] - 1
-        length = np.zeros(len(query), np.int64)
-        interval = np.array([length, length + self.size])
+        query, end, everything = np.arange(len(before)), bounds[1:], np.array([[0], [self.size]])
+        at, interval = end - 1, np.repeat(everything, len(query), axis=1)
         while True:
-            unread = at + 1 - bounds[query]
-            alive = np.flatnonzero((unread > 0) & (unread + length >= min_length))
+            alive = np.flatnonzero((at >= bounds[query]) & (end - bounds[query] >= self.min_length))
             if not len(alive):
                 return lengths, sources
-            query, at, length = query[alive], at[alive], length[alive]
-            interval, symbol = interval.take(alive, axis=1), symbols[at]
-
-            extended = self.transform.smaller[symbol] + self.transform.rank(symbol, interval)
-            source = self.least_owner(*extended)
-            found = source < before[query]
-            lengths[at], sources[at] = (length + 1) * found, source
-            at = at - (found | (length == 0))
-
-            low, high = interval
-            edge = np.where(self.shared[low] >= self.shared[high], low, high)
-            interval = np.where(found, extended, [self.wider_low[edge], self.wider_high[edge]])
-            length = np.where(found, length + 1, self.shared[edge])
+            query, end, at = query[alive], end[alive], at[alive]
+            interval = self.transform.sorted_places(symbols[at], interval.take(alive, axis=1))
+            found = interval[1] - interval[0] > ignored[query]
+
+            long = np.flatnonzero(found & (end - at >= self.min_length) & (lengths[at] == 0))
+            source = self._least_owners(interval[:, long])
+            found[long] = source < before[query[long]]
+            lengths[at[long]], sources[at[long]] = (end - at)[long] * found[long], source
+
+            end = end - ~found
+            at, interval = np.where(found, at, end) - 1, np.where(found, interval, everything)

@@ -5,6 +5,9 @@ cut by content. Each window of words has an anchor, the least hash of the shorte
 and consecutive windows with one anchor form a passage. Equal windows have equal anchors, so a
 passage need only meet the shard of its anchor, and none at all if no other document has the anchor.
 Hashes only choose the shard; what is removed is decided by matching statistics on the words.
+
+Whole texts are shuffled once, into a bucketed table. Shared anchors and repeated intervals are then
+brought to where their texts lie.
 """
 
 from __future__ import annotations
@@ -24,9 +27,10 @@ from depotlens.llm.batches import (
     map_groups,
     map_texts,
     save,
+    save_bucketed,
     shard_count,
 )
-from depotlens.llm.kernels.fm_index import FMIndex
+from depotlens.llm.kernels.fm_index import FMIndex, by_frequency
 from depotlens.llm.kernels.ragged import (
     bounds_of,
     covered,
@@ -102,17 +106,17 @@ class _Windows:
         for that document and, if other documents have it too, once more for all of those.
         """
         words = Texts.of(shard["text"].combine_chunks()).words()
-        symbols = words.strings().dictionary_encode().indices.to_numpy() + 1
+        symbols = by_frequency(words.strings().dictionary_encode().indices.to_numpy())
         ids = [shard["first_id"].to_numpy(), shard["last_id"].to_numpy()]
         ids, (first, last) = np.unique(ids, return_inverse=True)
-        index = FMIndex(symbols, words.bounds, first)
+        index = FMIndex(symbols, words.bounds, first, self.width)
 
         passage = np.append(np.arange(len(shard)), np.flatnonzero(last > first))
         later = np.arange(len(passage)) >= len(shard)
         counts = words.counts[passage]
         bounds, stream = bounds_of(counts), symbols[ranges(words.bounds[passage], counts)]
         before = np.where(later, last[passage], first[passage])
-        lengths, sources = index.matching_statistics(stream, bounds, before, self.width)
+        lengths, sources = index.matching_statistics(stream, bounds, before, ignored=~later)
 
         starts = np.flatnonzero(lengths >= self.width)
         ends = starts + lengths[starts]
@@ -142,12 +146,13 @@ def _shared_anchors(anchors: DataFrame, max_passages: int) -> DataFrame:
 def _repeated_intervals(
     texts: DataFrame, windows: _Windows, max_passages: int, shard_bytes: int
 ) -> DataFrame:
-    """(doc_id, text_hash, intervals) for the texts that repeat something; intervals may overlap."""
+    """(home, intervals) for the ids that repeat something, by text hash; intervals may overlap."""
     anchors = save(map_texts(texts, windows.anchors, "anchor long, doc_id long"))
     shared = save(_shared_anchors(anchors.rows, max_passages))
     anchors.discard()
     columns = "route long, text string, doc_id long, text_hash long, start int"
-    passages = save(map_texts(texts.join(shared.rows, "doc_id"), windows.route, columns)).rows
+    sharing = texts.join(shared.rows.withColumnRenamed("doc_id", "home"), "home")
+    passages = save(map_texts(sharing, windows.route, columns)).rows
     shared.discard()
 
     holders = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
@@ -165,7 +170,9 @@ def _repeated_intervals(
     return (
         placed.where("later = (doc_id > first_id)")
         .groupBy("doc_id", "text_hash")
-        .agg(F.expr(f"collect_set({interval}) AS intervals"))
+        .agg(F.expr(f"collect_set({interval}) AS own"))
+        .groupBy(F.col("doc_id").alias("home"))
+        .agg(F.expr("map_from_entries(collect_list(struct(text_hash, own))) AS intervals"))
     )
 
 
@@ -210,6 +217,9 @@ def remove_repeated_passages(
     nothing from each other, and a row without an id neither loses words nor takes any.
     """
     texts = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
+    # Rows without an id take part in no join, so they may lie anywhere.
+    homes = texts.withColumn("home", F.coalesce("doc_id", "text_hash"))
+    texts = save_bucketed(homes, "home")
     with scratch_scope() as scope:
         intervals = _repeated_intervals(
             texts.where("doc_id IS NOT NULL"), _Windows(window), max_anchor_passages, shard_bytes
@@ -219,4 +229,6 @@ def remove_repeated_passages(
         "doc_id long, n_words long, n_removed long, "
         "spans array<struct<start: int, `end`: int, source_id: long>>, kept_text string"
     )
-    return map_texts(texts.join(intervals, ["doc_id", "text_hash"], "left"), _cut_out, columns)
+    own = F.expr("IF(doc_id IS NULL, NULL, intervals[text_hash]) AS intervals")
+    marked = texts.join(intervals, "home", "left").select("doc_id", "text", own)
+    return map_texts(marked, _cut_out, columns)

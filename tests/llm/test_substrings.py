@@ -3,9 +3,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
-from depotlens.llm.kernels.fm_index import FMIndex, WaveletTree
+from depotlens.llm.batches import in_shards, map_groups
+from depotlens.llm.kernels.fm_index import FMIndex, WaveletTree, by_frequency
 from depotlens.llm.kernels.ragged import bounds_of
 from depotlens.llm.queries import repeated_passages
 from depotlens.llm.substrings import remove_repeated_passages
@@ -33,12 +36,15 @@ def test_wavelet_tree_ranks_in_about_the_entropy():
     tree = WaveletTree(sequence)
     symbols, positions = rng.choice(sequence, 500), rng.integers(0, 3001, (2, 500))
     expected = [[np.sum(sequence[:at] == s) for s, at in zip(symbols, row)] for row in positions]
-    assert tree.rank(symbols, positions).tolist() == expected
+    smaller = [np.sum(sequence < symbol) for symbol in symbols]
+    assert (tree.sorted_places(symbols, positions) - smaller).tolist() == expected
     entropy = -np.log2(np.bincount(sequence)[sequence] / 3000).mean()
-    assert 64 * len(tree.bits.words) / 3000 < entropy + 1 < np.log2(sequence.max())
+    bits = 64 * sum(len(level.words) for level in (tree.top.bits, *tree.levels))
+    assert bits / 3000 < entropy + 1 < np.log2(sequence.max())
 
 
-def test_matching_statistics_equal_a_plain_search():
+@pytest.mark.parametrize("min_length", [1, 4])
+def test_matching_statistics_equal_a_plain_search(min_length):
     rng = random.Random(1)
     indexed, asked = (["".join(rng.choices("1123", k=n % 14)) for n in range(60)] for _ in "ab")
     owners, before = ([rng.randrange(20) for _ in range(60)] for _ in "ab")
@@ -46,19 +52,51 @@ def test_matching_statistics_equal_a_plain_search():
     def encoded(texts):
         return np.array(list("".join(texts)), int), bounds_of(list(map(len, texts)))
 
-    index = FMIndex(*encoded(indexed), np.array(owners))
-    found = zip(*index.matching_statistics(*encoded(asked), np.array(before)))
+    index = FMIndex(*encoded(indexed), np.array(owners), min_length)
+    asked, before, ignored = asked + indexed, before + owners, np.repeat([0, 1], 60)
+    found = zip(*index.matching_statistics(*encoded(asked), np.array(before), ignored))
     for query, limit in zip(asked, before):
         for at, (length, source) in zip(range(len(query)), found):
             matches = [
                 (at - end, owner)
-                for end in range(at + 1, len(query) + 1)
+                for end in range(at + min_length, len(query) + 1)
                 for text, owner in zip(indexed, owners)
                 if owner < limit and query[at:end] in text
             ]
             assert (-length, source) == min(matches) if matches else length == 0
 
 
+def test_the_whole_index_is_smaller_than_its_text(data_dir):
+    def held_bytes(part):
+        inner = vars(part).values() if hasattr(part, "__dict__") else ()
+        return getattr(part, "nbytes", 0) + sum(map(held_bytes, inner))
+
+    texts = corpora.read_rows(data_dir / "sf0.01", "documents", "text")
+    words = [word for (text,) in texts for word in spaced_words(text)][:256_000]
+    symbols = by_frequency(pa.array(words).dictionary_encode().indices.to_numpy())
+    index = FMIndex(symbols, np.arange(0, 256_001, 16), np.arange(16_000), 13)
+    assert held_bytes(index) < 0.5 * len(" ".join(words).encode())
+
+
+def test_a_task_works_through_many_shards(spark):
+    def task_of(shard):
+        return [[TaskContext.get().partitionId()]]
+
+    found = map_groups(in_shards(spark.range(40_000), 2000, "id"), task_of, "task int")
+    assert_rows(found.groupBy("task").count(), [(task, 250) for task in range(8)])
+
+
+def test_a_join_with_bucketed_texts_shuffles_only_its_other_side(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = documents(session, enumerate(["the same three words"] * 2))
+    result = remove_repeated_passages(texts, window=3)
+    assert_rows(result.select("doc_id", "n_removed"), [(0, 0), (1, 4)])
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    assert not session.catalog.listTables(pattern="buckets*")
+
+
 @pytest.mark.parametrize("width, max_passages, shard_bytes", [(13, 2000, 10**6), (6, 3, 5000)])
 def test_removal_equals_a_lookup_of_every_window(spark, width, max_passages, shard_bytes):
     rng = random.Random(width)
