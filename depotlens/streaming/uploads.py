@@ -14,7 +14,8 @@ from depotlens.streaming.feeds import Tracker, backfill
 from depotlens.streaming.upserts import upsert_changes
 
 SESSION_SCHEMA = "author string, first_released bigint, last_released bigint, releases bigint"
-# The log of uploads is filed in sections of this many slots, which are reused in rotation.
+EXTENT_SCHEMA = "author string, first_released bigint, last_released bigint, filed_in bigint"
+# The logs are filed in sections of this many slots, which are reused in rotation.
 SECTION_SLOTS = 4096
 SECTIONS = 256
 MAX_LOG_VERSIONS = 64
@@ -80,8 +81,9 @@ def track_upload_bursts(uploads: DataFrame, output: str, gap: int = SECONDS_PER_
 
     Time is cut into slots as long as the gap, so a slot's uploads always share a session and
     shrink to one span before any author's rows meet in a task. They meet only the stored sessions
-    in or next to their slots. Those are rewritten, with their files recounted from the sections of
-    the upload log that they lie in.
+    in or next to their slots, which are looked up in a log of every session's extent. Those are
+    rewritten, with their files recounted from the log of uploads. Both logs are filed by time, and
+    a batch reads only the sections that it touches.
     """
     spark = uploads.sparkSession
     slotted = _dated_releases(uploads).selectExpr(
@@ -89,6 +91,7 @@ def track_upload_bursts(uploads: DataFrame, output: str, gap: int = SECONDS_PER_
     )
     section = f"pmod(floor(slot / {SECTION_SLOTS}), {SECTIONS})"
     seen = SectionedTable(spark, f"{output}/uploads", slotted.drop("released").schema, section)
+    extents = SectionedTable(spark, f"{output}/extents", EXTENT_SCHEMA, "filed_in")
     sessions = KeyedTable(spark, f"{output}/table", SESSION_SCHEMA, ["author", "first_released"])
 
     def in_slots(spans: DataFrame, margin: int = 0) -> DataFrame:
@@ -96,22 +99,33 @@ def track_upload_bursts(uploads: DataFrame, output: str, gap: int = SECONDS_PER_
         slots = f"explode(sequence({first} - {margin}, {last} + {margin})) AS slot"
         return spans.selectExpr("*", slots)
 
+    def filed(spans: DataFrame) -> DataFrame:
+        placed = in_slots(spans, margin=1).withColumn("filed_in", F.expr(section))
+        return placed.drop("slot").distinct()
+
     def apply(rows: DataFrame, batch: int) -> None:
         if sessions.is_replay(batch):
             return
+        if sessions.exists() and not extents.exists():
+            extents.append(filed(sessions.read()))
         seen.append(rows, batch)
-        if len(seen.log.live()) > MAX_LOG_VERSIONS:
-            seen.compact()
+        for table in (seen, extents):
+            if len(table.log.live()) > MAX_LOG_VERSIONS:
+                table.compact()
         fresh = rows.groupBy("author", "slot").agg(
             F.expr("min(released) AS first_released"),
             F.expr("max(released) AS last_released"),
             F.expr("true AS fresh"),
         )
-        near = in_slots(sessions.read(), margin=1).join(fresh, ["author", "slot"], "left_semi")
+        fresh = store(fresh, sections=f"collect_set({section})")
+        # An extent that has been outgrown lies within its successor, and so changes no session.
+        known = extents.read(fresh["sections"]).groupBy("author", "first_released")
+        known = known.agg(F.expr("max(last_released) AS last_released"))
+        near = in_slots(known, margin=1).join(fresh.rows, ["author", "slot"], "left_semi")
         near = near.selectExpr("author", "first_released", "last_released", "false AS fresh")
-        touched = _unite_spans(fresh.drop("slot").unionByName(near.distinct()), gap)
+        touched = _unite_spans(fresh.rows.drop("slot").unionByName(near.distinct()), gap)
         spans = store(in_slots(touched), sections=f"collect_set({section})")
-        united = (
+        united = store(
             spans.rows.join(seen.read(spans["sections"]), ["author", "slot"])
             .groupBy("author", F.expr("start AS first_released"))
             .agg(
@@ -119,8 +133,10 @@ def track_upload_bursts(uploads: DataFrame, output: str, gap: int = SECONDS_PER_
                 F.expr("count(DISTINCT filename) AS releases"),
             )
         )
-        sessions.merge(united, deletes=spans.rows.where("NOT fresh"), batch=batch)
-        spans.discard()
+        extents.append(filed(united.rows), batch)
+        sessions.merge(united.rows, deletes=spans.rows.where("NOT fresh"), batch=batch)
+        for table in (fresh, spans, united):
+            table.discard()
 
     return Tracker.of(slotted, apply, lambda: sessions.read().where("releases >= 2"), output)
 

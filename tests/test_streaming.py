@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from depotlens.operators.tables import LAYOUTS
-from depotlens.sinks.incremental import AppendTable, SectionedTable
+from depotlens.sinks.incremental import AppendTable, KeyedTable, SectionedTable
 from depotlens.sinks.versions import Draft
 from depotlens.streaming import metadata, tickets, uploads
 from depotlens.streaming.feeds import Tracker, read_feed
@@ -151,8 +151,10 @@ def test_a_late_row_reads_only_its_section_of_the_upload_log(spark, tmp_path, mo
     read, reads = SectionedTable.read, []
     monkeypatch.setattr(SectionedTable, "read", lambda *a: reads.append(read(*a)) or reads[-1])
     write_source(tmp_path / "feed/late.parquet", "src_uploads", uploads_of([(10, "late", 5)]))
-    tracker.catch_up()
-    assert [log.count() for log in reads] == [2]
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "read", lambda table: pytest.fail("all sessions were read"))
+        tracker.catch_up()
+    assert [log.count() for log in reads] == [1, 2]
     assert_rows(tracker.result(), [("LATE", 0, 5, 2)])
 
 
