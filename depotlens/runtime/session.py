@@ -18,6 +18,9 @@ RECOMMENDED_SETTINGS = {
     # Graph iterations repeat their plans, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session, so compiling need not look for any.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
