@@ -163,16 +163,21 @@ def scratch_scope() -> Iterator[ScratchScope]:
             folder.remove()
 
 
+def table_folder(spark: SparkSession, label: str = "table") -> ScratchFolder:
+    """An unused place for an intermediate table, which is freed with the current scope."""
+    folder = scratch_folder(spark, label)
+    if scope := current_scope.get():
+        scope.folders.append(folder)
+    return folder
+
+
 def store(rows: DataFrame, options: Mapping[str, str] | None = None, **figures: str) -> Stored:
     """Write ``rows`` once, and evaluate the named SQL aggregates in the same pass.
 
     ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    if scope := current_scope.get():
-        scope.folders.append(folder)
-    observation = Observation()
+    folder, observation = table_folder(spark), Observation()
     if figures:
         rows = rows.observe(observation, *(F.expr(f"{e} AS `{n}`") for n, e in figures.items()))
     rows.write.options(**{**WRITE_OPTIONS, **(options or {})}).parquet(folder.path)
