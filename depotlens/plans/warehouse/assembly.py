@@ -36,16 +36,21 @@ def unmeasured_distributions(archive: Archive, ratings: bool = True) -> DataFram
     return rows.select("id", *tables.LAYOUTS["distribution"].columns)
 
 
-def with_graph_metrics(unmeasured: DataFrame, archive: Archive) -> DataFrame:
-    measured = tables.apply_graph_metrics(unmeasured, archive.graph_metrics)
+def with_graph_metrics(unmeasured: DataFrame, metrics: DataFrame) -> DataFrame:
+    measured = tables.apply_graph_metrics(unmeasured, metrics)
     return measured.select(*tables.LAYOUTS["distribution"].columns)
 
 
 def distribution_table(archive: Archive, ratings: bool = True) -> DataFrame:
     """The finished table. The graph takes many short passes, so the rest is computed alongside."""
-    rest = unmeasured_distributions(archive, ratings)
-    _, rest = side_by_side(archive.spark, lambda: archive.graph_metrics, lambda: materialize(rest))
-    return with_graph_metrics(rest, archive)
+    # Both sides start from the vertices, which are therefore stored before they part.
+    shared = archive.vertices
+    rest, metrics = side_by_side(
+        shared.sparkSession,
+        lambda: materialize(unmeasured_distributions(archive, ratings)),
+        lambda: archive.graph_metrics,
+    )
+    return with_graph_metrics(rest, metrics)
 
 
 def dependency_table(archive: Archive) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import sys
+import threading
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -176,51 +177,57 @@ def rebuild(
     if keep < 1:
         raise ValueError("at least the new build must be kept")
     output = output_folder(spark, output, "warehouse")
-    figures = {}
+    figures, graph_step = {}, threading.Lock()
 
     def tell(title: str, report: Callable[[], DataFrame]) -> None:
         if not quiet:
             figures[title] = log_report(title, report())
 
+    def measure_graph() -> DataFrame:
+        """Whoever asks second waits for the first, and gets the same result."""
+        with graph_step:
+            return archive.graph_metrics
+
     def check_and_draft() -> tuple[dict[str, DataFrame], DataFrame, Release | None]:
-        """All that needs no graph: the report and, if it is clean, drafts of five of the tables."""
+        """The report and, if it is clean, the drafts. Only the distributions wait for the graph."""
         tables = assemble(archive, ratings=ratings, closed_statuses=closed_statuses, measured=False)
-        figures_by_table, _ = side_by_side(
+        unmeasured = tables["distribution"]
+        checked, _ = side_by_side(
             spark,
             constraints.validate(tables, LAYOUTS).collect,
-            lambda: tell("merge coverage", lambda: coverage_report(tables["distribution"])),
+            lambda: tell("merge coverage", lambda: coverage_report(unmeasured)),
         )
-        report = pa.Table.from_pylist([row.asDict() for row in figures_by_table])
-        report = spark.createDataFrame(report)
+        report = spark.createDataFrame(pa.Table.from_pylist([row.asDict() for row in checked]))
         if malformed or not report.where(HAS_VIOLATIONS).isEmpty():
             return tables, report, None
         pending = Release(spark, output, publish)
-        pending.add({name: table for name, table in tables.items() if name != "distribution"})
+        side_by_side(
+            spark,
+            lambda: pending.add({name: tables[name] for name in tables.keys() - {"distribution"}}),
+            lambda: pending.add({"distribution": with_graph_metrics(unmeasured, measure_graph())}),
+        )
         return tables, report, pending
 
     with scratch_scope() as scope:
         archive = with_mirror_sources(Archive.open(spark, data), own_index, own_metadata)
         archive, malformed = with_ratings_file(archive, ratings_file if ratings else None)
-        now = dt.datetime.now(dt.timezone.utc)
-        side_by_side(
+        archive.store_requirements()
+        now, measure_at_once = dt.datetime.now(dt.timezone.utc), not (malformed or check_first)
+        (tables, report, pending), *_ = side_by_side(
             spark,
-            archive.store_requirements,
+            check_and_draft,
+            lambda: measure_graph() if measure_at_once else None,
             lambda: tell("source age", lambda: source_age(archive.sources, now)),
         )
-        measure_at_once = not (malformed or check_first)
-        (tables, report, pending), _ = side_by_side(
-            spark, check_and_draft, lambda: archive.graph_metrics if measure_at_once else None
-        )
         tell("table", lambda: report)
-        written, unmeasured = pending is not None, tables["distribution"]
-        if measured := measure_at_once or written:
-            tables["distribution"] = with_graph_metrics(unmeasured, archive)
-        else:
-            tables["distribution"] = unmeasured.drop("id")
+        written = pending is not None
+        measured = written or measure_at_once
         if written:
-            pending.add({"distribution": tables["distribution"]})
             tables |= pending.commit(verify_copies, keep)
         else:
+            rows = tables["distribution"]
+            rows = with_graph_metrics(rows, measure_graph()) if measured else rows.drop("id")
+            tables["distribution"] = rows
             tables = {name: scope.keep(store_if_new(table)) for name, table in tables.items()}
             log_report("violations", report.where(HAS_VIOLATIONS), logging.WARNING)
             log.warning("refused, with %d malformed ratings; %s is unchanged", malformed, output)
