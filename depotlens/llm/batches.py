@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from depotlens.llm.kernels.ragged import slabs
-from depotlens.runtime.scratch import Stored, scratch_folder, store
+from depotlens.runtime.scratch import Stored, store, table_folder
 from depotlens.runtime.session import session_setting
 
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -127,7 +127,7 @@ def save_bucketed(rows: DataFrame, key: str) -> DataFrame:
     There is a bucket for each partition that the rows come in. Spark keeps such a layout only for
     tables of its catalog, so the table is listed there until the plan that reads it has been made.
     """
-    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "buckets")
+    spark, folder = rows.sparkSession, table_folder(rows.sparkSession, "buckets")
     name = folder.name.replace("-", "_")
     most = spark.conf.get("spark.sql.sources.bucketing.maxBuckets")
     count = min(max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism), int(most))
@@ -140,10 +140,16 @@ def save_bucketed(rows: DataFrame, key: str) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
+def usual_tasks(rows: DataFrame) -> int:
+    """The tasks of an ordinary shuffle, and at least one for each core."""
+    spark = rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, spark.sparkContext.defaultParallelism)
+
+
 def in_shards(rows: DataFrame, count: int, *keys: str) -> GroupedData:
     """The rows in ``count`` groups by the hash of their keys, dealt evenly over tasks."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(count, 2 * cores), -(-count // SHARDS_PER_TASK))
+    tasks = min(count, max(usual_tasks(rows), -(-count // SHARDS_PER_TASK)))
     shard = F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
     return rows.withColumn("shard", shard).repartitionById(tasks, "shard").groupBy("shard")
 

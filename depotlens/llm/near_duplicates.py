@@ -36,6 +36,7 @@ from depotlens.llm.batches import (
     save,
     shard_count,
     text_column,
+    usual_tasks,
     with_text_results,
 )
 from depotlens.llm.kernels.ragged import owners, ranges, run_bounds, slabs
@@ -252,11 +253,18 @@ def _confirmed_links(seats: DataFrame, candidates: DataFrame, likeness: _Likenes
     seats = save(seats).rows
     own_row = "transform(sequence(0, width - 1), x -> struct(pmod(hash(node), height) AS y, x))"
     own_column = "transform(sequence(0, height - 1), y -> struct(y, pmod(hash(node), width) AS x))"
-    tiles = seats.join(_grids(seats, likeness), "host").selectExpr(
-        "host", "part", "node", f"inline(if(part = host, {own_column}, {own_row})) AS (y, x)"
+    own_tiles = f"inline(if(part = host, {own_column}, {own_row})) AS (y, x)"
+    tiles = seats.join(_grids(seats, likeness), "host").selectExpr("*", own_tiles)
+    # A host's tiles go to the tasks in turn, since by hash some task would get several.
+    tasks = usual_tasks(seats)
+    task = f"int(pmod(hash(host) + bigint(y) * width + x, {tasks})) AS task"
+    filled = (
+        tiles.selectExpr(task, "host", "y", "x", "part", "node")
+        .join(candidates.select("node", "signature", "text"), "node")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "host", "y", "x")
     )
-    filled = tiles.join(candidates.select("node", "signature", "text"), "node")
-    return map_groups(filled.groupBy("host", "y", "x"), likeness.confirm, "src long, dst long")
+    return map_groups(filled, likeness.confirm, "src long, dst long")
 
 
 def _seats_with_leaders(contacts: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
