@@ -270,12 +270,14 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     transactions = (
         linked.unionByName(requests.join(notes, "other"))
-        .join(captures.select("capture"), "capture", "left_semi")
+        .join(splittable(captures.select("capture").distinct(), "capture"), "capture", "left_semi")
+        .transform(splittable, "capture")
         .groupBy("capture")
         .agg(listed("request").alias("requests"), listed("metadata").alias("metadata"))
     )
     lists = (f"nvl(array_distinct({name}), array()) AS {name}" for name in ("requests", "metadata"))
-    return captures.join(transactions, "capture", "left").selectExpr("response", *lists)
+    assembled = captures.join(splittable(transactions, "capture"), "capture", "left")
+    return assembled.selectExpr("response", *lists)
 
 
 def metadata_field(name: str) -> Column:
