@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph import UnfinishedError
+from depotlens.operators.graph.scouts import typical_reach
 from depotlens.operators.skew import hottest_key_rows, join_in_grids, join_size
 from depotlens.runtime.scratch import Stored, read_together, store
 
@@ -38,6 +40,8 @@ BROADCAST_RIM_PAIRS = 250_000
 # A closure is dense once it is about to outgrow both of these.
 SPARSE_PAIRS_PER_EDGE = 100
 SPARSE_PAIRS = 1_000_000
+# Before a closure outgrows this size, a forecast says whether it is bound to turn out dense.
+FORECAST_ABOVE_PAIRS = 1_000_000
 
 
 class PathRules(NamedTuple):
@@ -115,8 +119,17 @@ class Closure:
         """The most pairs that are worth storing at once for a graph of this size."""
         return max(SPARSE_PAIRS, SPARSE_PAIRS_PER_EDGE * self._layers[0]["pairs"])
 
+    @cached_property
+    def _forecast(self) -> float:
+        """A low estimate of the final number of pairs, by the first variant alone."""
+        first = self._layers[0].rows.where("getbit(rim, 0) = 1")
+        return self.root_count * typical_reach(first.selectExpr("root AS src", "node AS dst"))
+
     def grow_while_sparse(self) -> bool:
-        """Add layers until none is missing (True) or the closure turns out dense (False)."""
+        """Add layers until none is missing (True) or the closure turns out dense (False).
+
+        A large closure that is dense within a few hops is given up before those are stored.
+        """
         return self._grow(self.sparse_limit, MAX_PASSES)
 
     def discard(self) -> None:
@@ -138,6 +151,9 @@ class Closure:
             candidates = self._candidates_by_stride(rim, known, room)
             if candidates[0] > room:
                 return False
+            large = self.pair_count + candidates[0] > FORECAST_ABOVE_PAIRS
+            if large and math.isfinite(max_rows) and self._forecast > max_rows:
+                return False
             budget = min(room, CANDIDATES_PER_PAIR * self.pair_count)
             stride = max(1, sum(count <= budget for count in candidates))
             # A second stride leaves no distances out only if the first spans all layers.
@@ -165,7 +181,7 @@ class Closure:
         rim_per_root = self._layers[-1]["rim"] / self.root_count
         worst_case = self._layers[-1]["rim"] * sum(layer["widest"] for layer in self._layers)
         risky = self._has_wide_root() or worst_case > WORST_CASE_ROOMS * room
-        # A closure is never given up as dense on the strength of an estimate.
+        # This estimate can be far too high, so no closure is given up on the strength of it.
         risky = risky or rim_per_root * self._layers[0]["pairs"] > room
         if rim_per_root * self.pair_count < COUNT_ABOVE_CANDIDATES and not risky:
             return list(accumulate(rim_per_root * layer["pairs"] for layer in self._layers))
