@@ -25,13 +25,17 @@ from depotlens.llm.kernels.texts import FOLDED_WORD, Texts, byte_classes
 from depotlens.llm.training import adam, sample_sums, softmax, training_sample
 
 GRAM_LENGTHS = range(3, 7)
-BUCKET_BITS = 20
+BUCKET_BITS = 21
+# Each length has a quarter of the buckets to itself.
+SECTION_BITS = BUCKET_BITS - 2
 # The n-grams of this many bytes of text are spelled out at a time.
 WINDOW_BYTES = 1 << 18
 # A telling n-gram makes up about this share of a text, which sets the size of the vectors.
 SHARE_UNIT = 1e-3
 # How fast an n-gram that tells nothing by itself learns, compared with the most telling one.
 SLOWEST_PACE = 0.002
+# How much faster an n-gram learns than one that is a character shorter.
+PACE_PER_CHARACTER = 2.0
 # The share of labels that are taken to be wrong, so that training does not learn them by heart.
 LABEL_NOISE = 0.02
 WEIGHT_DECAY = 3e-3
@@ -62,7 +66,8 @@ def _subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 first = max(0, len(carried) - length + 1)
                 starts = np.flatnonzero(inside[first:])
                 numbers.append(text[first + length - 1 - len(carried) :][starts])
-                buckets.append(hashes[first:][starts] >> (32 - BUCKET_BITS))
+                section = GRAM_LENGTHS.index(length) << SECTION_BITS
+                buckets.append(hashes[first:][starts] >> (32 - SECTION_BITS) | section)
         yield np.concatenate(numbers), np.concatenate(buckets)
         carried, done = chars[1 - max(GRAM_LENGTHS) :], done + len(fresh)
 
@@ -103,14 +108,17 @@ def _paces(mentions: list[np.ndarray], class_rows: np.ndarray) -> np.ndarray:
     """How fast each bucket's vector learns: the more surely it marks either class, the faster.
 
     Without this, the many n-grams that only a few texts have would learn those texts by heart. The
-    measure is the smoothed log ratio of mentions per text, less two standard errors.
+    measure is the smoothed log ratio of mentions per text, less two standard errors. A short n-gram
+    is likelier to lie in harmless words that the sample lacks, so long ones take most of the blame.
     """
     sureness = np.zeros(len(mentions[0]))
     for own, other in ((0, 1), (1, 0)):
         evidence = mentions[own] + 0.5
         ratio = evidence / (mentions[other] + 1.5) * class_rows[other] / class_rows[own]
         sureness = np.maximum(sureness, np.log(ratio) - 2 / np.sqrt(evidence))
-    return (sureness / max(sureness.max(), 1) + SLOWEST_PACE) / SHARE_UNIT
+    by_length = PACE_PER_CHARACTER ** (np.array(GRAM_LENGTHS) - max(GRAM_LENGTHS))
+    sureness *= np.repeat(by_length, 1 << SECTION_BITS) / max(sureness.max(), 1)
+    return (sureness + SLOWEST_PACE) / SHARE_UNIT
 
 
 def _slopes(

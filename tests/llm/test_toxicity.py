@@ -34,7 +34,7 @@ def buckets_of(text):
             for code in rest:
                 value = value * 0x9E3779B1 % 2**32
                 value = (value ^ value >> 15 ^ code) * 0x85EBCA6B % 2**32
-            yield value >> 12
+            yield (len(rest) - 2) * 2**19 + (value >> 13)
 
 
 def forward_pass(model, text):
@@ -93,8 +93,7 @@ def test_unseen_misspellings_and_odd_rows(spark):
     rows = corpora.with_odd_rows([*(text_with(rng, []) for _ in range(20)), *texts, "calm"])
     table = corpora.with_clashing_columns(documents(spark, rows), "score", "predicted")
     scored = score_toxicity(table, model).collect()
-    # A mean knows only shares, and the one word of that last text ends like an insult.
-    assert [row.text for row in scored if row.predicted] == [*texts, "again " * 3000]
+    assert [row.text for row in scored if row.predicted] == texts
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
     assert not score_toxicity(documents(spark, []), model).collect()
 
