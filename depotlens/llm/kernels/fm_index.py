@@ -15,20 +15,31 @@ def _compact(numbers: np.ndarray) -> np.ndarray:
 
 
 class BitVector:
-    """Packed bits, and the number of ones before each word of 64, in two levels."""
+    """Packed bits, and the number of ones up to the end of each word of 64, in two levels."""
 
     def __init__(self, bits: np.ndarray):
         padded = np.append(bits, np.zeros(64 - len(bits) % 64, bool))
         self.words = np.packbits(padded, bitorder="little").view("<u8")
-        ones = bounds_of(np.bitwise_count(self.words))[:-1]
-        self.before_group = ones[:: 1 << GROUP_SHIFT].copy()
-        self.in_group = _compact(ones - self.before_group[np.arange(len(ones)) >> GROUP_SHIFT])
+        ones = bounds_of(np.bitwise_count(self.words))[1:]
+        self.at_group = ones[:: 1 << GROUP_SHIFT].copy()
+        self.in_group = _compact(ones - self.at_group[np.arange(len(ones)) >> GROUP_SHIFT])
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """The number of ones before each position."""
-        word, below = positions >> 6, ((1 << (positions & 63)) - 1).view(np.uint64)
-        before = self.before_group[word >> GROUP_SHIFT] + self.in_group[word]
-        return before + np.bitwise_count(self.words[word] & below)
+        word = positions >> 6
+        onward, ones = self.words.take(word), self.at_group.take(word >> GROUP_SHIFT)
+        onward >>= (positions & 63).view(np.uint64)
+        ones += self.in_group.take(word)
+        ones -= np.bitwise_count(onward)
+        return ones
+
+
+def _descend(places: np.ndarray, ones: np.ndarray, right: np.ndarray) -> None:
+    """Turn ``places`` into the ones before them where ``right`` is 1, and else into the zeros."""
+    places -= ones
+    ones -= places
+    ones *= right
+    places += ones
 
 
 class _ShapedTree:
@@ -72,10 +83,11 @@ class _ShapedTree:
         symbols, places = symbols[order], positions.take(order, axis=1)
         nodes = np.full(len(symbols), self.children[0], np.intp)
         for done in np.cumsum(np.bincount(depths))[:-1]:
-            at, left = places[:, done:], symbols[done:] < nodes[done:]
-            edge, ones = 2 * nodes[done:] + ~left, self.bits.rank(at)
-            at[:] = self.shifts[edge] + ones + left * (at - 2 * ones)
-            nodes[done:] = self.children[edge]
+            at, right = places[:, done:], (symbols[done:] >= nodes[done:]).astype(np.intp)
+            _descend(at, self.bits.rank(at), right)
+            edge = 2 * nodes[done:] + right
+            at += self.shifts.take(edge)
+            nodes[done:] = self.children.take(edge)
         found = np.empty_like(places)
         found[:, order] = places
         return found
@@ -101,13 +113,16 @@ class WaveletTree:
     def __init__(self, sequence: np.ndarray):
         octaves = _octaves(sequence)
         self.top, self.levels = _ShapedTree(octaves), []
-        self.starts = bounds_of(np.bincount(octaves))
+        self.starts, shifts = bounds_of(np.bincount(octaves)), []
         codes, octaves = sequence[np.argsort(octaves, kind="stable")] + 1, np.sort(octaves)
         for level, settled in enumerate(np.diff(self.starts)[:-1]):
             codes, octaves = codes[settled:], octaves[settled:]
             bits = codes >> level & 1 == 1
             self.levels.append(BitVector(bits))
             codes = codes[np.argsort(2 * octaves + bits, kind="stable")]
+            ones = self.levels[-1].rank(np.maximum(self.starts - self.starts[level + 1], 0))
+            shifts.append(np.column_stack((ones[:-1], (self.starts - ones)[1:])).ravel())
+        self.shifts = np.array(shifts)
 
     def sorted_places(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """How often ``symbols[i]`` occurs before ``positions[:, i]``, plus all smaller symbols."""
@@ -117,9 +132,8 @@ class WaveletTree:
         for level, bits in enumerate(self.levels):
             done, first = np.searchsorted(octaves, level, "right"), self.starts[level + 1]
             at, right = places[:, done:], codes[done:] >> level & 1
-            ones, at_starts = bits.rank(at - first), bits.rank(np.maximum(self.starts - first, 0))
-            shifts = np.column_stack((at_starts[:-1], (self.starts - at_starts)[1:])).ravel()
-            at[:] = shifts[2 * octaves[done:] + right] + at - ones + right * (2 * ones - at)
+            _descend(at, bits.rank(at - first), right)
+            at += self.shifts[level].take(2 * octaves[done:] + right)
         found = np.empty_like(places)
         found[:, order] = places
         return found

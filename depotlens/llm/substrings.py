@@ -103,7 +103,8 @@ class _Windows:
         """(route, digest, first_id, later, low, high, source_id): the repeated intervals.
 
         The shard's distinct passages are indexed under their first document. Each is streamed once
-        for that document and, if other documents have it too, once more for all of those.
+        for that document and, if other documents have it too, once more for all of those. Equal
+        windows have equal routes, so the first document of a route has nothing to look for.
         """
         words = Texts.of(shard["text"].combine_chunks()).words()
         symbols = by_frequency(words.strings().dictionary_encode().indices.to_numpy())
@@ -111,8 +112,12 @@ class _Windows:
         ids, (first, last) = np.unique(ids, return_inverse=True)
         index = FMIndex(symbols, words.bounds, first, self.width)
 
-        passage = np.append(np.arange(len(shard)), np.flatnonzero(last > first))
-        later = np.arange(len(passage)) >= len(shard)
+        route = np.unique(shard["route"].to_numpy(), return_inverse=True)[1]
+        earliest = np.full(len(shard), len(ids))
+        np.minimum.at(earliest, route, first)
+        preceded = np.flatnonzero(first > earliest[route])
+        passage = np.append(preceded, np.flatnonzero(last > first))
+        later = np.arange(len(passage)) >= len(preceded)
         counts = words.counts[passage]
         bounds, stream = bounds_of(counts), symbols[ranges(words.bounds[passage], counts)]
         before = np.where(later, last[passage], first[passage])

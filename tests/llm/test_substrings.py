@@ -11,7 +11,7 @@ from depotlens.llm.batches import in_shards, map_groups
 from depotlens.llm.kernels.fm_index import FMIndex, WaveletTree, by_frequency
 from depotlens.llm.kernels.ragged import bounds_of
 from depotlens.llm.queries import repeated_passages
-from depotlens.llm.substrings import remove_repeated_passages
+from depotlens.llm.substrings import _Windows, remove_repeated_passages
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose, spaced_words, windows
 from tests.support import assert_as_defined, assert_rows
@@ -78,6 +78,22 @@ def test_the_whole_index_is_smaller_than_its_text(data_dir):
     assert held_bytes(index) < 0.5 * len(" ".join(words).encode())
 
 
+def test_the_first_document_of_a_route_is_not_streamed(monkeypatch):
+    streamed, search = [], FMIndex.matching_statistics
+
+    def counting(index, symbols, bounds, before, ignored):
+        streamed.append(len(before))
+        return search(index, symbols, bounds, before, ignored)
+
+    monkeypatch.setattr(FMIndex, "matching_statistics", counting)
+    rows = [(1, 0, "a b c d", 5, 5), (1, 1, "x b c d", 7, 7), (2, 2, "p q r", 9, 12)]
+    shard = pa.table(list(zip(*rows)), ["route", "digest", "text", "first_id", "last_id"])
+    found = [(1, 1, 7, False, 1, 4, 5), (2, 2, 9, True, 0, 3, 9)]
+    assert list(zip(*_Windows(3).search(shard))) == found
+    assert not list(zip(*_Windows(3).search(shard[:1])))
+    assert streamed == [2, 0]
+
+
 def test_a_task_works_through_many_shards(spark):
     def task_of(shard):
         return [[TaskContext.get().partitionId()]]
