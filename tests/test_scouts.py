@@ -1,4 +1,4 @@
-"""A dense closure is recognised before it is stored, under the limits that users get."""
+"""A dense closure is recognised before it is stored."""
 
 import pytest
 
