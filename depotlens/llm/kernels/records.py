@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 GZIP_MAGIC = b"\x1f\x8b"
+RECORD_END = b"\r\n\r\n"
 # A gzip member ends with the size of its content, whose last byte is zero below 16 MiB.
 MEMBER_BYTES = (1 << 24) - 1
 # What makes zlib read and write the gzip format.
@@ -21,7 +22,7 @@ Fields = dict[str, list[str]]
 def compressed_record(fields: Mapping[str, str], block: bytes, level: int) -> bytes:
     """A record as a gzip member of its own, or as several if it is huge. The last byte is zero."""
     lines = ["WARC/1.1", *map(": ".join, fields.items()), f"Content-Length: {len(block)}", "", ""]
-    record = memoryview(b"".join(("\r\n".join(lines).encode(), block, b"\r\n\r\n")))
+    record = memoryview(b"".join(("\r\n".join(lines).encode(), block, RECORD_END)))
     starts = range(0, len(record), MEMBER_BYTES)
     return b"".join(zlib.compress(record[at : at + MEMBER_BYTES], level, _GZIP) for at in starts)
 
@@ -68,8 +69,13 @@ def parse_records(archive: bytes) -> Iterator[tuple[Fields, bytes]]:
 
     Raises ``ValueError`` on reaching a place where the archive is cut or is no WARC.
     """
+    return parse_stream(_unpacked(archive))
+
+
+def parse_stream(chunks: Iterable[bytes]) -> Iterator[tuple[Fields, bytes]]:
+    """Like ``parse_records``, for an archive that arrives unpacked, in chunks of any size."""
     unread, fields, length = bytearray(), None, 0
-    for chunk in _unpacked(archive):
+    for chunk in chunks:
         unread += chunk
         while len(unread) >= length:
             if fields:

@@ -14,6 +14,8 @@ import hashlib
 import string
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import TypeVar
 from urllib.parse import quote
 
@@ -23,10 +25,12 @@ from pyspark.sql import functions as F
 
 from depotlens.llm.batches import arrow_schema, pieces, save, text_column
 from depotlens.llm.kernels.records import (
+    RECORD_END,
     Fields,
     compressed_record,
     parse_fields,
     parse_records,
+    parse_stream,
     split_message,
 )
 from depotlens.operators.skew import splittable
@@ -203,22 +207,46 @@ def _record_row(header: Fields, block: bytes) -> dict:
     }
 
 
-def read_records(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+def _archive_chunks(spark: SparkSession, path: str, streamed: Column) -> DataFrame:
+    """(archive, streamed, content): a row per file as stored, or a run of rows if it is streamed.
+
+    Spark's text reader unpacks a gzip file as it goes, in order and in one task, and passes any
+    bytes through. It cuts wherever a record could end; the records' lengths say where they do.
+    """
+
+    def scan(kind: str, content: Column, is_streamed: bool, **options: str) -> DataFrame:
+        files = spark.read.load(
+            path, kind, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True, **options
+        )
+        chosen = files.where(streamed if is_streamed else ~streamed)
+        return chosen.select("_metadata.file_path", F.lit(is_streamed), content)
+
+    uncut = F.concat(F.lit(RECORD_END), F.col("value").cast("binary"))
+    runs = scan("text", uncut, True, lineSep=RECORD_END.decode())
+    whole = scan("binaryFile", F.col("content"), False)
+    return runs.union(whole).toDF("archive", "streamed", "content")
+
+
+def read_records(
+    spark: SparkSession, path: str, strict: bool = True, stream_above_bytes: int = 64 << 20
+) -> DataFrame:
     """One row of ``RECORD_COLUMNS`` per record of the ``.warc`` and ``.warc.gz`` files in a folder.
 
     ``position`` counts a file's records from 0. An HTTP message is split into ``http_head`` and
     ``payload``; size and SHA-256 are measured on the payload as it is stored. ``fields`` has the
-    lines of a metadata block. A task holds one file as stored and unpacks it record by record.
+    lines of a metadata block. A task holds one file as stored and unpacks it record by record. A
+    compressed file of over ``stream_above_bytes`` is streamed instead, so it may be of any size.
 
     A file that is cut or damaged raises an error. Unless ``strict``, it gives its records up to
-    there instead, and one of the type ``damaged`` with the reason in ``fields``.
+    there instead, and one of the type ``damaged`` with the reason in ``fields``. No file is
+    streamed then, since Spark's reader cannot report damage and go on.
     """
     schema = arrow_schema(RECORD_COLUMNS)
 
-    def rows_of(archive: str, content: bytes) -> Iterator[dict]:
+    def rows_of(archive: str, streamed: bool, chunks: Iterator[bytes]) -> Iterator[dict]:
         place = {"archive": archive, "position": 0}
         try:
-            for record in parse_records(content):
+            for record in parse_stream(chunks) if streamed else parse_records(next(chunks)):
                 yield _record_row(*record) | place
                 place["position"] += 1
         except ValueError as error:
@@ -227,15 +255,15 @@ def read_records(spark: SparkSession, path: str, strict: bool = True) -> DataFra
             yield {"record_type": "damaged", "fields": [("reason", str(error))], **place}
 
     def unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (file for batch in batches for file in zip(batch["path"], batch["content"]))
-        rows = (row for name, content in files for row in rows_of(name.as_py(), content.as_py()))
+        chunks = ([v.as_py() for v in chunk] for batch in batches for chunk in zip(*batch.columns))
+        files = groupby(chunks, itemgetter(0, 1))
+        rows = (row for file, run in files for row in rows_of(*file, map(itemgetter(2), run)))
         for bundle in _bundles(rows, lambda row: 1024 + row.get("payload_bytes", 0), BATCH_BYTES):
             yield pa.RecordBatch.from_pylist(bundle, schema)
 
-    files = spark.read.load(
-        path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
-    )
-    return files.select("path", "content").mapInArrow(unpack_archives, RECORD_COLUMNS)
+    large = F.col("_metadata.file_size") > stream_above_bytes
+    streamed = F.lit(strict) & large & F.col("_metadata.file_name").endswith(".gz")
+    return _archive_chunks(spark, path, streamed).mapInArrow(unpack_archives, RECORD_COLUMNS)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ import zlib
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
 from depotlens.llm import queries, warc
 from depotlens.llm.kernels import records
+from depotlens.runtime.session import session_setting
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import arrow_table, assert_as_defined, assert_rows, frame, rows_of
 
@@ -128,6 +130,42 @@ def test_damage_is_raised_or_reported(spark, tmp_path):
         warc.read_records(spark, str(tmp_path)).collect()
 
 
+def test_streamed_archives_give_the_same_records_as_whole_ones(spark, tmp_path):
+    draw = random.Random(3)
+    endings = [b"", b"\r", b"\r\n", b"\r\n\r", b"\r\n\r\n", b"\xef\xbb\xbf\xff\0"]
+    endings.append(IMPOSTOR.encode())
+    blocks = [bytes(draw.choices(b"\r\n\r\n\xc3a", k=draw.randrange(9000))) for _ in range(300)]
+    expected = []
+    for number, ending in enumerate(endings):
+        held = [*blocks[number::7], draw.randbytes(200_000), *endings, ending]
+        stored = [record("resource", f"{number}-{n}", block=block) for n, block in enumerate(held)]
+        packed = map(gzip.compress, stored if number % 2 else [b"".join(stored)])
+        (tmp_path / f"crawl {number}.warc.gz").write_bytes(b"".join(packed))
+        expected += [(f"<{number}-{n}>", n, block) for n, block in enumerate(held)]
+    (tmp_path / "plain.warc").write_bytes(SOUND * 20)
+    (tmp_path / "small.warc.gz").write_bytes(gzip.compress(SOUND))
+    expected += [("<r>", position, b"0123456789") for position in (0, *range(20))]
+
+    streamed = warc.read_records(spark, str(tmp_path), stream_above_bytes=1000)
+    assert_rows(streamed.select("record_id", "position", "payload"), expected)
+    assert_rows(streamed, rows_of(warc.read_records(spark, str(tmp_path))))
+
+
+def test_an_archive_too_large_for_one_row_is_streamed(spark, tmp_path):
+    (tmp_path / "large.warc.gz").write_bytes(gzip.compress(SOUND) * 500)
+    with session_setting(spark, "spark.sql.sources.binaryFile.maxLength", "1000"):
+        assert warc.read_records(spark, str(tmp_path), stream_above_bytes=1000).count() == 500
+
+
+@pytest.mark.parametrize("content", [*map(gzip.compress, DAMAGED[:-1]), DAMAGED[-1]], ids=len)
+def test_damage_in_a_streamed_archive_is_not_passed_over(spark, tmp_path, content):
+    (tmp_path / "damaged.warc.gz").write_bytes(content)
+    with pytest.raises((PythonException, Py4JJavaError), match="damaged.warc.gz"):
+        warc.read_records(spark, str(tmp_path), stream_above_bytes=0).collect()
+    found = warc.read_records(spark, str(tmp_path), strict=False, stream_above_bytes=0)
+    assert_rows(found.select("record_type", "position"), [("resource", 0), ("damaged", 1)])
+
+
 def test_a_huge_record_still_ends_with_a_zero():
     block = b"x" * (records.MEMBER_BYTES + 1000)
     packed = records.compressed_record({"WARC-Type": "resource"}, block, 1)
