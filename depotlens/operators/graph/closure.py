@@ -125,12 +125,13 @@ class Closure:
         first = self._layers[0].rows.where("getbit(rim, 0) = 1")
         return self.root_count * typical_reach(first.selectExpr("root AS src", "node AS dst"))
 
-    def grow_while_sparse(self) -> bool:
+    def grow_while_sparse(self, max_pairs: float = math.inf) -> bool:
         """Add layers until none is missing (True) or the closure turns out dense (False).
 
-        A large closure that is dense within a few hops is given up before those are stored.
+        A large closure that is dense within a few hops is given up before those are stored. So is
+        one that is about to outgrow ``max_pairs``.
         """
-        return self._grow(self.sparse_limit, MAX_PASSES)
+        return self._grow(min(self.sparse_limit, max_pairs), MAX_PASSES)
 
     def discard(self) -> None:
         for layer in self._layers:

@@ -7,6 +7,9 @@ The bound has two parts. The *hubs*, the vertices with most edges into them, are
 one search with a bit for each. All other vertices are counted once per path to them, with each
 cycle group drawn together into one vertex. Whatever is reached has at least one such path, so no
 count is too low. It is seldom much too high, since paths meet again mostly at hubs.
+
+Bounds take a few dozen passes over the edges, whatever their number. A closure that is small takes
+fewer, so ``leaders`` tries that first.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from depotlens.operators.graph import blocks, cycles
 from depotlens.operators.graph.bitmaps import WORD_BITS
+from depotlens.operators.graph.closure import reachability
 from depotlens.operators.graph.propagation import HOPS_PER_PASS, propagate, reverse_edges
 from depotlens.operators.graph.reach import Reach
 from depotlens.operators.skew import splittable
@@ -26,6 +30,8 @@ from depotlens.runtime.scratch import materialize, scratch_scope, store
 FIRST_TRIED_PER_PLACE = 2
 # No path count is carried beyond this, which is more vertices than any graph has.
 MAX_PATHS = 1e15
+# Up to this many pairs, counting for every vertex is quicker than working out bounds.
+SMALL_CLOSURE_PAIRS = 10_000_000
 
 
 def _top_block(rows: DataFrame, by: str, size: int) -> DataFrame:
@@ -113,32 +119,58 @@ def _count_below(roots: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def contenders(
-    vertices: DataFrame, edges: DataFrame, k: int, hubs: int = blocks.SEARCH_SLOTS
+    vertices: DataFrame,
+    edges: DataFrame,
+    k: int,
+    hubs: int = blocks.SEARCH_SLOTS,
+    score: str = "reach",
 ) -> DataFrame:
     """The vertices that had to be counted to find the first ``k``, with their exact ``reach``.
 
-    The order is that of ``ranking.heaviest``: by reach, the vertex itself included, and then by the
-    name in ``distribution``. The vertices with the highest bounds are counted first, and the last
-    of them that places sets the bar. Any other is counted only if its bound would clear that bar.
+    The order is that of ``ranking.heaviest``: by ``score``, and then by the name in
+    ``distribution``. The score is SQL over a vertex's columns and its ``reach``, itself included.
+    It must not fall as the reach grows, and is always null for a vertex that does not compete.
+
+    The vertices that would score most at their bounds are counted first, and the last of them that
+    places sets the bar. Any other is counted only if it would clear that bar at its bound.
     """
     with scratch_scope() as scope:
         vertices, edges = materialize(vertices), materialize(edges.select("src", "dst"))
-        named = vertices.select("id", "distribution")
-        bounds = materialize(reach_bounds(vertices, edges, hubs).join(named, "id"))
+
+        def scored(reaches: DataFrame) -> DataFrame:
+            rows = vertices.join(reaches, "id").withColumn("score", F.expr(score))
+            return rows.where("score IS NOT NULL").select("id", "distribution", "score")
 
         def count(candidates: DataFrame, size: int) -> DataFrame:
             if size <= blocks.SEARCH_SLOTS:
-                return _count_in_one_search(_top_block(candidates, "bound", size), edges, size)
+                return _count_in_one_search(_top_block(candidates, "score", size), edges, size)
             return _count_below(materialize(candidates), edges)
 
-        tried = max(1, FIRST_TRIED_PER_PLACE * k)
-        likeliest = bounds.orderBy(F.desc("bound"), "distribution").limit(tried)
-        counted = materialize(count(likeliest, tried))
-        placing = counted.join(named, "id").orderBy(F.desc("reach"), "distribution").limit(k)
-        if last := placing.orderBy("reach", F.desc("distribution")).first():
-            bar = F.when(F.col("distribution") > last.distribution, 1).otherwise(0) + last.reach
-            hopeful = bounds.where(F.col("bound") >= bar)
+        # As a decimal, even a loose bound can be multiplied by any bigint.
+        bound = "CAST(bound AS decimal(18)) AS reach"
+        at_best = materialize(scored(reach_bounds(vertices, edges, hubs).selectExpr("id", bound)))
+        order, tried = [F.desc("score"), "distribution"], max(1, FIRST_TRIED_PER_PLACE * k)
+        counted = materialize(count(at_best.orderBy(*order).limit(tried), tried))
+        placing = scored(counted).orderBy(*order).limit(k)
+        if last := placing.orderBy("score", F.desc("distribution")).first():
+            wins_tie = (F.col("score") == last.score) & (F.col("distribution") <= last.distribution)
+            hopeful = at_best.where((F.col("score") > last.score) | wins_tie)
             hopeful = store(hopeful.join(counted, "id", "left_anti"), count="count(*)")
             if hopeful["count"]:
                 counted = counted.union(count(hopeful.rows, hopeful["count"]))
         return scope.keep(materialize(vertices.join(counted, "id")))
+
+
+def leaders(vertices: DataFrame, edges: DataFrame, k: int, score: str = "reach") -> DataFrame:
+    """Vertices with their exact ``reach``, among which are the first ``k`` by ``score``.
+
+    These are all vertices if the closure is small, and else the ``contenders``. The (src, dst)
+    ``edges`` are distinct and join different vertices.
+    """
+    with scratch_scope() as scope:
+        closure = reachability(edges.selectExpr("src", "dst", "1L AS graphs"))
+        if not closure.grow_while_sparse(SMALL_CLOSURE_PAIRS):
+            return scope.keep(contenders(vertices, closure.edges(), k, score=score))
+        others = scope.keep(closure.pairs()).groupBy(F.expr("root AS id")).count()
+        counted = vertices.join(others.toDF("id", "reach"), "id", "left")
+        return counted.withColumn("reach", F.expr("nvl(reach, 0) + 1"))

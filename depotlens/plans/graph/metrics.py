@@ -1,4 +1,8 @@
-"""Weight and volatility, and the rankings that are built on them."""
+"""Weight and volatility, and the rankings that are built on them.
+
+Unless the closure is small, a ranking counts exactly only for the distributions whose upper bound
+leaves them a chance of a place.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 from depotlens.functions.dates import epoch_to_date
 from depotlens.functions.text import has_prefix
 from depotlens.operators.graph import metrics
-from depotlens.operators.graph.leaders import contenders
+from depotlens.operators.graph.leaders import leaders
 from depotlens.operators.graph.pagerank import pagerank
 from depotlens.operators.graph.propagation import estimate_reach, reverse_edges
 from depotlens.operators.ranking import heaviest
@@ -34,13 +38,10 @@ def volatility(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def heaviest_distributions(spark: SparkSession, data: Data, k: int = 100) -> DataFrame:
-    """The ``k`` distributions that pull in the most others.
-
-    Only those are weighed exactly whose upper bound leaves them a chance of a place.
-    """
+    """The ``k`` distributions that pull in the most others."""
     archive = Archive.open(spark, data)
     edges = metrics.dependency_edges(metrics.weighted_links(archive.links))
-    weighed = contenders(exclude_name_prefixes(archive.vertices), edges, k)
+    weighed = leaders(exclude_name_prefixes(archive.vertices), edges, k)
     return heaviest(weighed.selectExpr("distribution", "author", "reach AS weight"), "weight", k)
 
 
@@ -49,17 +50,19 @@ def most_volatile_distributions(spark: SparkSession, data: Data, k: int = 100) -
     archive = Archive.open(spark, data)
     edges = archive.stored_edges
     direct = edges.groupBy(F.expr("dst AS id")).count()
-    figures = metrics.volatility(archive.vertices, edges).join(direct, "id", "left")
-    columns = ["distribution", "author", "volatility", "coalesce(count, 0) AS direct_dependents"]
-    return heaviest(figures.selectExpr(*columns), "volatility", k)
+    needed = leaders(archive.vertices, reverse_edges(edges), k).join(direct, "id", "left")
+    figures = ["reach - 1 AS volatility", "coalesce(count, 0) AS direct_dependents"]
+    return heaviest(needed.selectExpr("distribution", "author", *figures), "volatility", k)
 
 
 def failure_impact(spark: SparkSession, data: Data, k: int = 100) -> DataFrame:
     """The ``k`` distributions whose failing tests hurt most: failures times dependents."""
     archive = Archive.open(spark, data)
+    tested = archive.with_test_results(archive.vertices).select("id", "distribution", "fail")
+    impact = "IF(fail > 0, fail * (reach - 1), NULL)"
     impacts = (
-        archive.with_test_results(metrics.volatility(archive.vertices, archive.edges))
-        .selectExpr("distribution", "fail", "volatility", "fail * volatility AS impact")
+        leaders(tested, reverse_edges(archive.edges), k, impact)
+        .selectExpr("distribution", "fail", "reach - 1 AS volatility", f"{impact} AS impact")
         .where("impact > 0")
     )
     return heaviest(impacts, "impact", k)

@@ -6,8 +6,9 @@ import pytest
 
 from depotlens.operators.graph import blocks, leaders
 from depotlens.operators.ranking import heaviest
+from depotlens.plans.graph import metrics
 from tests import test_graph
-from tests.support import StoredRows, frame, rows_of
+from tests.support import StoredRows, assert_as_defined, frame, rows_of
 from tests.test_hubs import ROWS_PER_EDGE, distances, layers, overlapping_hubs
 
 
@@ -68,3 +69,38 @@ def test_few_vertices_are_counted_exactly(ranked, case):
     edges, k, _ = CASES[case]
     assert counted <= 5 * k
     assert stored_rows <= ROWS_PER_EDGE * len(edges)
+
+
+IMPACT = "IF(fail > 0, fail * (reach - 1), NULL)"
+
+
+@pytest.mark.parametrize("small_closure_pairs", [0, leaders.SMALL_CLOSURE_PAIRS])
+def test_a_score_ranks_alike_with_and_without_bounds(spark, monkeypatch, small_closure_pairs):
+    monkeypatch.setattr(leaders, "SMALL_CLOSURE_PAIRS", small_closure_pairs)
+    needed_by = [edge[::-1] for edge in grown_archive(800)]
+    exact = {vertex: len(reached) for vertex, reached in distances(needed_by).items()}
+    fails = {vertex: [0, None, -3, 1, 1, 7, 10**15][vertex % 7] for vertex in exact}
+    rows = [(vertex, name(vertex), fail) for vertex, fail in fails.items()]
+    vertices = frame(spark, rows, "id bigint, distribution string, fail bigint")
+    edges = frame(spark, needed_by, "src bigint, dst bigint")
+    counted = leaders.leaders(vertices, edges, 9, IMPACT)
+
+    found = rows_of(counted.selectExpr("id", "reach", IMPACT))
+    assert all(reach == exact[vertex] for vertex, reach, _ in found)
+    assert len(found) == len(exact) if small_closure_pairs else len(found) <= 45
+    impacts = {v: fail * (exact[v] - 1) for v, fail in fails.items() if fail and fail > 0}
+    best = sorted(impacts, key=lambda vertex: (-impacts[vertex], name(vertex)))[:9]
+    assert {(vertex, exact[vertex], impacts[vertex]) for vertex in best} <= set(found)
+
+
+def test_the_reports_are_as_defined_when_they_go_by_bounds(
+    spark, background, monkeypatch, awkward, awkward_folder
+):
+    monkeypatch.setattr(leaders, "SMALL_CLOSURE_PAIRS", 0)
+
+    def compare(job):
+        assert_as_defined(job(spark, awkward), awkward_folder, job.__name__)
+
+    jobs = metrics.heaviest_distributions, metrics.most_volatile_distributions
+    for comparison in [background(compare, job) for job in (*jobs, metrics.failure_impact)]:
+        comparison.result()
