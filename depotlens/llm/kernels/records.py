@@ -17,6 +17,7 @@ _BLANK_LINE = re.compile(rb"\n\r?\n")
 _CONTINUATION = re.compile(r"\r?\n[ \t]+")
 
 Fields = dict[str, list[str]]
+Records = Iterator[tuple[Fields, bytes]]
 
 
 def compressed_record(fields: Mapping[str, str], block: bytes, level: int) -> bytes:
@@ -64,7 +65,7 @@ def _unpacked(archive: bytes) -> Iterator[bytes]:
         raise ValueError("the compressed data is cut")
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[Fields, bytes]]:
+def parse_records(archive: bytes) -> Records:
     """The header fields and the block of each record, unpacked one record at a time.
 
     Raises ``ValueError`` on reaching a place where the archive is cut or is no WARC.
@@ -72,7 +73,7 @@ def parse_records(archive: bytes) -> Iterator[tuple[Fields, bytes]]:
     return parse_stream(_unpacked(archive))
 
 
-def parse_stream(chunks: Iterable[bytes]) -> Iterator[tuple[Fields, bytes]]:
+def parse_stream(chunks: Iterable[bytes]) -> Records:
     """Like ``parse_records``, for an archive that arrives unpacked, in chunks of any size."""
     unread, fields, length = bytearray(), None, 0
     for chunk in chunks:

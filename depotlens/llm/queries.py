@@ -181,7 +181,7 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     output = output or scratch_folder(spark, "archives").path
     warc.write_archives(read_table(spark, folder, "pages"), output)
     unused = ("payload", "http_head", "archive", "position", "date")
-    captures = warc.assemble_captures(warc.read_records(spark, output).drop(*unused)).select(
+    captures = warc.assemble_captures(warc.read_records(spark, output, without=unused)).select(
         "response",
         warc.metadata_field("page-id").cast("long").alias("page_id"),
         F.get("requests.target_uri", 0).alias("requested_uri"),

@@ -13,20 +13,23 @@ import datetime as dt
 import hashlib
 import string
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import TypeVar
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from depotlens.llm.batches import arrow_schema, pieces, save, text_column
+from depotlens.llm.batches import pieces, save, text_column
 from depotlens.llm.kernels.records import (
     RECORD_END,
     Fields,
+    Records,
     compressed_record,
     parse_fields,
     parse_records,
@@ -99,12 +102,13 @@ def _uri(url: str | None) -> str:
 def _transaction(page: dict, date: str) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields and block of a page's request, response or revisit, and metadata."""
     uri, original = _uri(page["url"]), page["original"]
+    ids = {role: _record_id(page["key"], role) for role in ("request", "response", "metadata")}
 
     def header(role: str, content_type: str, follows: str | None = None) -> dict[str, str]:
-        link = {"WARC-Concurrent-To": _record_id(page["key"], follows)} if follows else {}
+        link = {"WARC-Concurrent-To": ids[follows]} if follows else {}
         return {
             "WARC-Type": role,
-            "WARC-Record-ID": _record_id(page["key"], role),
+            "WARC-Record-ID": ids[role],
             "WARC-Date": date,
             "WARC-Target-URI": uri,
             "Content-Type": content_type,
@@ -207,46 +211,48 @@ def _record_row(header: Fields, block: bytes) -> dict:
     }
 
 
-def _archive_chunks(spark: SparkSession, path: str, streamed: Column) -> DataFrame:
-    """(archive, streamed, content): a row per file as stored, or a run of rows if it is streamed.
+def _whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Records]]:
+    for batch in batches:
+        for name, content in zip(batch["path"], batch["content"]):
+            yield name.as_py(), parse_records(content.as_py())
 
-    Spark's text reader unpacks a gzip file as it goes, in order and in one task, and passes any
-    bytes through. It cuts wherever a record could end; the records' lengths say where they do.
-    """
 
-    def scan(kind: str, content: Column, is_streamed: bool, **options: str) -> DataFrame:
-        files = spark.read.load(
-            path, kind, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True, **options
-        )
-        chosen = files.where(streamed if is_streamed else ~streamed)
-        return chosen.select("_metadata.file_path", F.lit(is_streamed), content)
+def _streamed_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Records]]:
+    """Spark's text reader unpacks a gzip file in order, in one task, and passes any bytes through.
 
-    uncut = F.concat(F.lit(RECORD_END), F.col("value").cast("binary"))
-    runs = scan("text", uncut, True, lineSep=RECORD_END.decode())
-    whole = scan("binaryFile", F.col("content"), False)
-    return runs.union(whole).toDF("archive", "streamed", "content")
+    It cuts wherever a record could end; the records' lengths say where they do.
+    """
+    chunks = (chunk for batch in batches for chunk in zip(batch["file_path"], batch["content"]))
+    for uri, run in groupby(chunks, itemgetter(0)):
+        yield unquote(uri.as_py()), parse_stream(RECORD_END + part.as_py() for _, part in run)
 
 
 def read_records(
-    spark: SparkSession, path: str, strict: bool = True, stream_above_bytes: int = 64 << 20
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    without: Collection[str] = (),
+    stream_above_bytes: int = 64 << 20,
 ) -> DataFrame:
     """One row of ``RECORD_COLUMNS`` per record of the ``.warc`` and ``.warc.gz`` files in a folder.
 
     ``position`` counts a file's records from 0. An HTTP message is split into ``http_head`` and
     ``payload``; size and SHA-256 are measured on the payload as it is stored. ``fields`` has the
-    lines of a metadata block. A task holds one file as stored and unpacks it record by record. A
-    compressed file of over ``stream_above_bytes`` is streamed instead, so it may be of any size.
+    lines of a metadata block. The columns in ``without`` never leave the parser, which is cheaper
+    than dropping them later. A task holds one file as stored and unpacks it record by record. A
+    ``.warc.gz`` file of over ``stream_above_bytes`` is streamed instead, so it may be of any size.
 
     A file that is cut or damaged raises an error. Unless ``strict``, it gives its records up to
     there instead, and one of the type ``damaged`` with the reason in ``fields``. No file is
     streamed then, since Spark's reader cannot report damage and go on.
     """
-    schema = arrow_schema(RECORD_COLUMNS)
+    wanted = StructType([c for c in StructType.fromDDL(RECORD_COLUMNS) if c.name not in without])
+    schema = to_arrow_schema(wanted)
 
-    def rows_of(archive: str, streamed: bool, chunks: Iterator[bytes]) -> Iterator[dict]:
+    def rows_of(archive: str, records: Records) -> Iterator[dict]:
         place = {"archive": archive, "position": 0}
         try:
-            for record in parse_stream(chunks) if streamed else parse_records(next(chunks)):
+            for record in records:
                 yield _record_row(*record) | place
                 place["position"] += 1
         except ValueError as error:
@@ -254,16 +260,27 @@ def read_records(
                 raise ValueError(f"{archive}, record {place['position']}: {error}") from error
             yield {"record_type": "damaged", "fields": [("reason", str(error))], **place}
 
-    def unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = ([v.as_py() for v in chunk] for batch in batches for chunk in zip(*batch.columns))
-        files = groupby(chunks, itemgetter(0, 1))
-        rows = (row for file, run in files for row in rows_of(*file, map(itemgetter(2), run)))
-        for bundle in _bundles(rows, lambda row: 1024 + row.get("payload_bytes", 0), BATCH_BYTES):
-            yield pa.RecordBatch.from_pylist(bundle, schema)
+    def unpacked(scanned: DataFrame, files_in: Callable) -> DataFrame:
+        def unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for file in files_in(batches) for row in rows_of(*file))
+            for some in _bundles(rows, lambda row: 1024 + row.get("payload_bytes", 0), BATCH_BYTES):
+                yield pa.RecordBatch.from_pylist(some, schema)
 
-    large = F.col("_metadata.file_size") > stream_above_bytes
-    streamed = F.lit(strict) & large & F.col("_metadata.file_name").endswith(".gz")
-    return _archive_chunks(spark, path, streamed).mapInArrow(unpack_archives, RECORD_COLUMNS)
+        return scanned.mapInArrow(unpack_archives, wanted)
+
+    def scan(names: str, kind: str = "binaryFile", **more: str) -> DataFrame:
+        return spark.read.load(path, kind, pathGlobFilter=names, recursiveFileLookup=True, **more)
+
+    if not strict:
+        return unpacked(scan("*.{warc,warc.gz}").select("path", "content"), _whole_files)
+    held = scan("*.warc").union(scan("*.warc.gz").where(F.col("length") <= stream_above_bytes))
+    streamed = (
+        scan("*.warc.gz", "text", lineSep=RECORD_END.decode())
+        .where(F.col("_metadata.file_size") > stream_above_bytes)
+        .selectExpr("_metadata.file_path", "binary(value) AS content")
+    )
+    whole = unpacked(held.select("path", "content"), _whole_files)
+    return unpacked(streamed, _streamed_files).union(whole)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

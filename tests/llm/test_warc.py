@@ -151,6 +151,14 @@ def test_streamed_archives_give_the_same_records_as_whole_ones(spark, tmp_path):
     assert_rows(streamed, rows_of(warc.read_records(spark, str(tmp_path))))
 
 
+def test_a_payload_that_is_left_out_is_still_measured(spark, tmp_path):
+    (tmp_path / "one.warc").write_bytes(SOUND)
+    slim = warc.read_records(spark, str(tmp_path), without=("payload", "date"))
+    dropped = warc.read_records(spark, str(tmp_path)).drop("payload", "date")
+    assert slim.dtypes == dropped.dtypes and rows_of(slim) == rows_of(dropped)
+    assert slim.first().payload_bytes == 10
+
+
 def test_an_archive_too_large_for_one_row_is_streamed(spark, tmp_path):
     (tmp_path / "large.warc.gz").write_bytes(gzip.compress(SOUND) * 500)
     with session_setting(spark, "spark.sql.sources.binaryFile.maxLength", "1000"):
