@@ -19,13 +19,20 @@ def _statements() -> dict[str, str]:
     return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _prerequisites(name: str) -> list[str]:
-    """The statements that ``name`` builds on, each after its own prerequisites."""
-    direct = [used for line in _USES.findall(_statements()[name]) for used in line.split(", ")]
-    return list(dict.fromkeys(n for used in direct for n in [*_prerequisites(used), used]))
+def _prerequisites(statement: str) -> list[str]:
+    """The names of the statements that one builds on, each after its own prerequisites."""
+    direct = [used for line in _USES.findall(statement) for used in line.split(", ")]
+    chains = ([*_prerequisites(_statements()[used]), used] for used in direct)
+    return list(dict.fromkeys(name for chain in chains for name in chain))
+
+
+def self_contained(statement: str, name: str = "defined") -> str:
+    """A statement together with all those that it uses."""
+    parts = {used: _statements()[used] for used in _prerequisites(statement)} | {name: statement}
+    tables = (f"{table} AS MATERIALIZED (\n{text})" for table, text in parts.items())
+    return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"
 
 
 def sql_definition(name: str) -> str:
     """The self-contained SQL statement that ``<name>.sql`` stands for."""
-    tables = (f"{n} AS MATERIALIZED (\n{_statements()[n]})" for n in [*_prerequisites(name), name])
-    return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"
+    return self_contained(_statements()[name], name)

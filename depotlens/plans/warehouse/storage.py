@@ -14,27 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.operators.staging import CLOSED_STATUSES
-from depotlens.operators.tables import STORAGE_ORDER
-from depotlens.plans.archive import Archive, Data
-from depotlens.plans.warehouse.assembly import assemble
-from depotlens.plans.warehouse.build import (
-    DEFAULT_PUBLICATION,
-    publications,
-    release,
-    snapshot_path,
-)
-from depotlens.plans.warehouse.recovery import place_bystanders
+from depotlens.plans.warehouse.build import publications, snapshot_path
 from depotlens.runtime.files import Folder
-from depotlens.runtime.scratch import materialize, output_folder, scratch_scope
+from depotlens.runtime.scratch import materialize
 from depotlens.sinks.manifests import data_files
 from depotlens.sinks.publish import BUILD_NOTE, CODEC_FORMATS
-from depotlens.sinks.snapshot import write_table, write_tables
+from depotlens.sinks.snapshot import write_table
 from depotlens.sinks.versions import VERSION_NAME, Found, VersionLog
 
 SNAPSHOT = "snapshot"
-# The tables that the drill's last run has stored when it is stopped.
-STORED_BEFORE_STOP = ("author", "module", "requires")
 _COPY_SCHEMA = pa.schema(
     {"build": "int64", "copy": "string", "status": "string", "folder": "string", "freeable": "bool"}
 )
@@ -139,23 +127,3 @@ def audit_storage(spark: SparkSession, output: str, keep: int = 1) -> Audit:
     freeable = files.join(known.where("freeable"), ["folder", "copy"])
     freeable = freeable.select("build", "copy", "status", "path", "bytes")
     return Audit(materialize(report), write_table(freeable, "freeable", output, ["path"]))
-
-
-def audit_build_storage(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Store and publish two builds in a new place, stop a third half-way, and audit what is there.
-
-    The first run keeps closed tickets too. Like separate processes, the runs share nothing but
-    storage and free no build. Unrelated files lie beside the snapshot and the copies, and never
-    count. Returns the report of ``audit_storage``.
-    """
-    sources = Archive.open(spark, data).sources
-    output = output_folder(spark, output, "warehouse")
-    for closed_statuses in ((), CLOSED_STATUSES):
-        with scratch_scope():
-            tables = assemble(Archive(sources), closed_statuses=closed_statuses)
-            release(tables, output, DEFAULT_PUBLICATION, keep=None)
-    with scratch_scope():
-        stopped = VersionLog(spark, snapshot_path(output)).begin(in_place=True)
-        write_tables(stopped, assemble(Archive(sources), STORED_BEFORE_STOP), STORAGE_ORDER)
-    place_bystanders(spark, output)
-    return audit_storage(spark, output).report

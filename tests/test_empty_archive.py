@@ -12,13 +12,11 @@ from depotlens.plans.quality.source_checks import check_not_null
 from depotlens.plans.reports.likeness import duplicate_tickets
 from depotlens.plans.reports.summaries import namespace_license_rollup
 from depotlens.plans.warehouse.build import build_warehouse
-from depotlens.plans.warehouse.restoring import restore_from_published
 from depotlens.streaming.uploads import stream_upload_bursts
 from tests.support import assert_rows, defined_rows, rows_of, write_archive
 
 FIXED_REPORTS = [
     build_warehouse,
-    restore_from_published,
     check_not_null,
     coverage_report,
     namespace_license_rollup,

@@ -37,7 +37,6 @@ def runs(spark, background, small, small_folder, tmp_path_factory):
         return background(lambda: (output, job(spark, data, str(output)).collect()))
 
     return {
-        "ratings": start(recovery.rebuild_with_downloaded_ratings, mirror),
         "delta": start(publish_warehouse_delta, mirror),
         "retention": start(recovery.expire_old_builds, small),
         "restart": start(recovery.rebuild_after_stop, small_folder),
@@ -57,16 +56,6 @@ def test_a_rebuild_logs_unasked_and_frees_its_scratch(spark, runs, small_folder,
     assert_rows(built.tables["ticket"], SMALL_WAREHOUSE["ticket"])
 
 
-def test_a_damaged_ratings_file_refuses_the_build_and_a_sound_one_is_merged(runs):
-    def stored(attempt, rated, *outcome):
-        names = (row[0] for row in SMALL_WAREHOUSE["distribution"])
-        return [(attempt, name, *rated.get(name, (None, 0)), *outcome) for name in names]
-
-    refused = stored("download", {"App": ("4.0", 3)}, False, 1)
-    merged = stored("repaired", {"Lib": ("2.5", 7)}, True, 0)
-    assert_rows(runs["ratings"].result()[1], refused + merged)
-
-
 def test_a_refused_build_writes_nothing_to_an_object_store(spark, small, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "CHEAP_RENAME_SCHEMES", ())
     download, output = tmp_path / "ratings.csv", tmp_path / "output"

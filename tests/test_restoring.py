@@ -64,7 +64,7 @@ DAMAGE = {
 @pytest.mark.parametrize("damage", DAMAGE)
 def test_a_damaged_copy_is_refused_before_any_write(spark, published, tmp_path, damage, checksums):
     copy, (pattern, change) = delivered(published, "gzip", tmp_path, checksums), DAMAGE[damage]
-    victim = min(copy.glob(pattern))
+    victim = max(copy.glob(pattern), key=lambda file: file.stat().st_size)
     if change:
         victim.write_bytes(change(victim.read_bytes()))
     else:

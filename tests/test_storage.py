@@ -4,8 +4,6 @@ import subprocess
 import sys
 from pathlib import Path
 
-import pytest
-
 from depotlens import cli
 from depotlens.plans.warehouse import build, storage
 from depotlens.sinks.snapshot import read_snapshot
@@ -47,40 +45,12 @@ def listed_files(spark, output):
     return {Path(row.path.removeprefix("file:")): row.bytes for row in rows}
 
 
-@pytest.fixture(scope="module")
-def runs(spark, background, small, small_folder, tmp_path_factory):
-    def drill(output):
-        return output, rows_of(storage.audit_build_storage(spark, small, str(output)))
-
-    def two_processes(output):
-        arguments = [small_folder, output, spark.conf.get("spark.checkpoint.dir")]
-        home = Path(__file__).parents[1]
-        subprocess.run([sys.executable, "-c", OTHER_PROCESS, *arguments], cwd=home, check=True)
-        return output, build.rebuild(spark, small, str(output), quiet=True)
-
-    return {
-        call.__name__: background(call, tmp_path_factory.mktemp("an output"))
-        for call in (two_processes, drill)
-    }
-
-
-def test_the_audit_equals_a_walk_over_the_files(spark, runs):
-    output, report = runs["drill"].result()
-    snapshots = sorted(output.glob("warehouse/v*"))
-    published = sorted(output.glob("published/archive/v*"))
-    expected, freeable = [], {}
-    builds = [("obsolete", ROWS + 2), ("current", ROWS), ("unfinished", None)]
-    for number, (status, rows) in enumerate(builds):
-        for copy in COPIES if rows else COPIES[:1]:
-            files = sizes(snapshots[number] if copy == "snapshot" else published[number] / copy)
-            expected.append((number + 1, copy, status, rows, len(files), sum(files.values())))
-            freeable |= {} if status == "current" else files
-    assert_rows(report, expected)
-    assert len(report) == 9 and listed_files(spark, output) == freeable
-
-
-def test_a_rebuild_reports_what_another_process_left(spark, runs):
-    output, built = runs["two_processes"].result()
+def test_a_rebuild_reports_what_another_process_left(spark, small, small_folder, tmp_path_factory):
+    output, home = tmp_path_factory.mktemp("an output"), Path(__file__).parents[1]
+    arguments = [small_folder, output, spark.conf.get("spark.checkpoint.dir")]
+    subprocess.run([sys.executable, "-c", OTHER_PROCESS, *arguments], cwd=home, check=True)
+    built = build.rebuild(spark, small, str(output), quiet=True)
+
     old_snapshot, draft, old_copies = built.obsolete
     assert Path(old_snapshot.path) == min(output.glob("warehouse/v*"))
     assert Path(old_copies.path) == min(output.glob("published/archive/v*"))
