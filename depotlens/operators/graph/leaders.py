@@ -161,16 +161,20 @@ def contenders(
         return scope.keep(materialize(vertices.join(counted, "id")))
 
 
-def leaders(vertices: DataFrame, edges: DataFrame, k: int, score: str = "reach") -> DataFrame:
+def leaders(
+    vertices: DataFrame, edges: DataFrame, k: int, score: str = "reach", down: bool = True
+) -> DataFrame:
     """Vertices with their exact ``reach``, among which are the first ``k`` by ``score``.
 
     These are all vertices if the closure is small, and else the ``contenders``. The (src, dst)
-    ``edges`` are distinct and join different vertices.
+    ``edges`` are distinct and join different vertices. Unless ``down``, reach goes against them.
+    That is quicker than turning them round, which would make a closure's roots of the hubs.
     """
     with scratch_scope() as scope:
         closure = reachability(edges.selectExpr("src", "dst", "1L AS graphs"))
         if not closure.grow_while_sparse(SMALL_CLOSURE_PAIRS):
-            return scope.keep(contenders(vertices, closure.edges(), k, score=score))
-        others = scope.keep(closure.pairs()).groupBy(F.expr("root AS id")).count()
+            steps = closure.edges() if down else reverse_edges(closure.edges())
+            return scope.keep(contenders(vertices, steps, k, score=score))
+        others = scope.keep(closure.pairs()).groupBy("root" if down else "node").count()
         counted = vertices.join(others.toDF("id", "reach"), "id", "left")
         return counted.withColumn("reach", F.expr("nvl(reach, 0) + 1"))

@@ -50,7 +50,7 @@ def most_volatile_distributions(spark: SparkSession, data: Data, k: int = 100) -
     archive = Archive.open(spark, data)
     edges = archive.stored_edges
     direct = edges.groupBy(F.expr("dst AS id")).count()
-    needed = leaders(archive.vertices, reverse_edges(edges), k).join(direct, "id", "left")
+    needed = leaders(archive.vertices, edges, k, down=False).join(direct, "id", "left")
     figures = ["reach - 1 AS volatility", "coalesce(count, 0) AS direct_dependents"]
     return heaviest(needed.selectExpr("distribution", "author", *figures), "volatility", k)
 
@@ -61,7 +61,7 @@ def failure_impact(spark: SparkSession, data: Data, k: int = 100) -> DataFrame:
     tested = archive.with_test_results(archive.vertices).select("id", "distribution", "fail")
     impact = "IF(fail > 0, fail * (reach - 1), NULL)"
     impacts = (
-        leaders(tested, reverse_edges(archive.edges), k, impact)
+        leaders(tested, archive.edges, k, impact, down=False)
         .selectExpr("distribution", "fail", "reach - 1 AS volatility", f"{impact} AS impact")
         .where("impact > 0")
     )

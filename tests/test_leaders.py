@@ -82,8 +82,8 @@ def test_a_score_ranks_alike_with_and_without_bounds(spark, monkeypatch, small_c
     fails = {vertex: [0, None, -3, 1, 1, 7, 10**15][vertex % 7] for vertex in exact}
     rows = [(vertex, name(vertex), fail) for vertex, fail in fails.items()]
     vertices = frame(spark, rows, "id bigint, distribution string, fail bigint")
-    edges = frame(spark, needed_by, "src bigint, dst bigint")
-    counted = leaders.leaders(vertices, edges, 9, IMPACT)
+    edges = frame(spark, needed_by, "dst bigint, src bigint")
+    counted = leaders.leaders(vertices, edges, 9, IMPACT, down=False)
 
     found = rows_of(counted.selectExpr("id", "reach", IMPACT))
     assert all(reach == exact[vertex] for vertex, reach, _ in found)
