@@ -7,6 +7,9 @@ takes about log2(d) passes (the "smart" method of Ioannidis, VLDB 1986). The str
 measured sizes: a pass triples the distance in a sparse graph, and in a dense one, where doubling
 would derive the same pairs too often, it joins only the first few layers.
 
+A root that no edge leads to lies inside no path, and most of an archive's roots are such. In a
+large graph they sit out the doubling, and one last pass joins their edges to the others' pairs.
+
 Several variants of one graph, such as its states in different years, are closed together: each
 edge and pair has a bit mask ``graphs`` of the variants that contain it.
 """
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from depotlens.operators.graph import UnfinishedError
 from depotlens.operators.graph.scouts import typical_reach
 from depotlens.operators.skew import hottest_key_rows, join_in_grids, join_size
+from depotlens.runtime.parallel import in_bounded_tasks
 from depotlens.runtime.scratch import Stored, read_together, store
 
 MAX_PASSES = 1000
@@ -42,35 +46,42 @@ SPARSE_PAIRS_PER_EDGE = 100
 SPARSE_PAIRS = 1_000_000
 # Before a closure outgrows this size, a forecast says whether it is bound to turn out dense.
 FORECAST_ABOVE_PAIRS = 1_000_000
+# With more edges than this, the roots that no edge leads to are worth a pass of their own.
+DEFER_ABOVE_EDGES = 200_000
+_ROOTS = "approx_count_distinct(root, 0.1)"
+
+Deal = Callable[[DataFrame], DataFrame]
 
 
 class PathRules(NamedTuple):
     """What a closure records about each pair.
 
     ``joined`` is its value for a path ``a`` followed by a path ``b``. ``novel`` merges candidates
-    and keeps what the known pairs lack.
+    and keeps what the known pairs lack, in the tasks that its last argument deals the rows to.
     """
 
     joined: str
-    novel: Callable[[DataFrame, DataFrame], DataFrame]
+    novel: Callable[[DataFrame, DataFrame, Deal], DataFrame]
 
 
-def _novel_distances(candidates: DataFrame, known: DataFrame) -> DataFrame:
+def _novel_distances(candidates: DataFrame, known: DataFrame, deal: Deal) -> DataFrame:
     """Known pairs enter with distance 0, so one aggregate both merges and filters."""
     return (
         candidates.union(known.selectExpr("root", "node", "0L", "0"))
+        .transform(deal)
         .groupBy("root", "node")
         .agg(F.expr("min(distance) AS distance"), F.expr("min(rim) AS rim"))
         .where("distance > 0")
     )
 
 
-def _novel_variants(candidates: DataFrame, known: DataFrame) -> DataFrame:
+def _novel_variants(candidates: DataFrame, known: DataFrame, deal: Deal) -> DataFrame:
     """Here ``rim`` is a mask as well: a pair is on the rim where it has no nearer path."""
     return (
         candidates.where("graphs <> 0")
         .selectExpr("root", "node", "graphs AS found", "graphs & ~rim AS near", "0L AS seen")
         .union(known.selectExpr("root", "node", "0L", "graphs", "graphs"))
+        .transform(deal)
         .groupBy("root", "node")
         .agg(
             F.expr("bit_or(found) & ~bit_or(seen) AS graphs"),
@@ -90,7 +101,9 @@ class Closure:
     def __init__(self, edges: DataFrame, rules: PathRules):
         self._rules = rules
         self._layers: list[Stored] = []
-        self._add(edges, roots="approx_count_distinct(root, 0.1)")
+        self._add(edges, roots=_ROOTS)
+        self._edges = self._layers[0]
+        self._deferred: DataFrame | None = None
 
     @property
     def pair_count(self) -> int:
@@ -99,30 +112,30 @@ class Closure:
     @property
     def root_count(self) -> int:
         """Roughly how many vertices have an edge from them."""
-        return self._layers[0]["roots"]
+        return self._edges["roots"]
 
     def shortcuts(self) -> DataFrame:
         """(src, dst, graphs): the edges, and each layer's rim unless that is more than the edges.
 
         They connect the same pairs as the edges, but lead down a long chain in far fewer steps.
         """
-        slim = [layer for layer in self._layers if layer["rim"] <= self._layers[0]["pairs"]]
-        rims = read_together(slim).where("rim <> 0")
+        slim = [layer for layer in self._layers[1:] if layer["rim"] <= self._edges["pairs"]]
+        rims = read_together([self._edges, *slim]).where("rim <> 0")
         return rims.selectExpr("root AS src", "node AS dst", "bigint(rim) AS graphs")
 
     def edges(self) -> DataFrame:
-        first = self._layers[0].rows.drop("rim", "layer")
+        first = self._edges.rows.drop("rim", "layer")
         return first.withColumnsRenamed({"root": "src", "node": "dst"})
 
     @property
     def sparse_limit(self) -> int:
         """The most pairs that are worth storing at once for a graph of this size."""
-        return max(SPARSE_PAIRS, SPARSE_PAIRS_PER_EDGE * self._layers[0]["pairs"])
+        return max(SPARSE_PAIRS, SPARSE_PAIRS_PER_EDGE * self._edges["pairs"])
 
     @cached_property
     def _forecast(self) -> float:
         """A low estimate of the final number of pairs, by the first variant alone."""
-        first = self._layers[0].rows.where("getbit(rim, 0) = 1")
+        first = self._edges.rows.where("getbit(rim, 0) = 1")
         return self.root_count * typical_reach(first.selectExpr("root AS src", "node AS dst"))
 
     def grow_while_sparse(self, max_pairs: float = math.inf) -> bool:
@@ -136,12 +149,27 @@ class Closure:
     def discard(self) -> None:
         for layer in self._layers:
             layer.discard()
+        if self._is_split():
+            self._edges.discard()
 
     def pairs(self, max_passes: int = MAX_PASSES) -> DataFrame:
         """Complete the closure, whatever its size, and return its stored rows."""
         self._grow(math.inf, max_passes)
         return read_together(self._layers).drop("rim", "layer")
 
+    def inner_pairs(self) -> DataFrame:
+        """Like ``pairs``, but roots that no edge leads to may be left out."""
+        self._grow(math.inf, MAX_PASSES)
+        layers = self._layers[:-1] if self._is_split() else self._layers
+        return read_together(layers).drop("rim", "layer")
+
+    def by_root(self, rows: DataFrame, root: str) -> DataFrame:
+        """Prepare up to one row per pair for an aggregate by their column ``root``.
+
+        A wide root's rows are left to be combined where they arise, so that no task gets them all.
+        """
+        return rows if self._has_wide_root() else in_bounded_tasks(rows, self.pair_count, root)
+
     def _grow(self, max_rows: float, max_passes: int) -> bool:
         while self._layers[-1]["rim"]:
             if len(self._layers) > max_passes:
@@ -155,13 +183,41 @@ class Closure:
             large = self.pair_count + candidates[0] > FORECAST_ABOVE_PAIRS
             if large and math.isfinite(max_rows) and self._forecast > max_rows:
                 return False
+            if self._edges["pairs"] > DEFER_ABOVE_EDGES and not self._is_split():
+                self._defer_outer_roots()
+                continue
             budget = min(room, CANDIDATES_PER_PAIR * self.pair_count)
             stride = max(1, sum(count <= budget for count in candidates))
             # A second stride leaves no distances out only if the first spans all layers.
             twice = stride == len(self._layers) and not self._has_wide_root()
-            twice = twice and candidates[-1] ** 2 / self.pair_count <= budget
-            self._add(self._next_layer(rim, known, stride, twice))
-        return True
+            further = candidates[-1] ** 2 / self.pair_count
+            twice = twice and further <= budget
+            count = self.pair_count + candidates[stride - 1] + (further if twice else 0)
+            self._add(self._next_layer(rim, known, stride, twice, count))
+        return self._deferred is None or self._add_outer_roots(max_rows - self.pair_count)
+
+    def _is_split(self) -> bool:
+        return self._layers[0] is not self._edges
+
+    def _defer_outer_roots(self) -> None:
+        """Start again from the edges of the roots that an edge leads to."""
+        edges = self._layers.pop().rows.drop("layer")
+        inner = edges.selectExpr("node AS root").distinct()
+        self._deferred = edges.join(inner, "root", "left_anti")
+        self._add(edges.join(inner, "root", "left_semi"), roots=_ROOTS)
+
+    def _add_outer_roots(self, room: float) -> bool:
+        """Add all pairs of the deferred roots as one layer, if there is room for its candidates."""
+        outer = store(self._deferred, pairs="count(*)")
+        known, no_rim = read_together(self._layers), {"rim": F.lit(0)}
+        longer = join_size(outer.rows.selectExpr("node AS root"), known, "root").first().rows
+        count = outer["pairs"] + longer
+        if count <= room:
+            paths = outer.rows.unionByName(self._follow(outer.rows, known)).withColumns(no_rim)
+            self._add(self._novel(paths, known.limit(0), count))
+            self._deferred = None
+        outer.discard()
+        return self._deferred is None
 
     def _add(self, pairs: DataFrame, **figures: str) -> None:
         # A text label, unlike a number, lets successive passes share their generated code.
@@ -175,11 +231,11 @@ class Closure:
         self._layers.append(layer)
 
     def _has_wide_root(self) -> bool:
-        return any(layer["widest"] > WIDE_ROOT_PAIRS for layer in self._layers)
+        return any(layer["widest"] > WIDE_ROOT_PAIRS for layer in (self._edges, *self._layers))
 
     def _candidates_by_stride(self, rim: DataFrame, known: DataFrame, room: float) -> list[float]:
         """How many rows joining the rim to the first layer, the first two, ... would give."""
-        rim_per_root = self._layers[-1]["rim"] / self.root_count
+        rim_per_root = self._layers[-1]["rim"] / self._layers[0]["roots"]
         worst_case = self._layers[-1]["rim"] * sum(layer["widest"] for layer in self._layers)
         risky = self._has_wide_root() or worst_case > WORST_CASE_ROOMS * room
         # This estimate can be far too high, so no closure is given up on the strength of it.
@@ -200,7 +256,16 @@ class Closure:
         joined = joined.where("a.root <> b.node")
         return joined.selectExpr("a.root", "b.node", self._rules.joined, "a.rim & b.rim AS rim")
 
-    def _next_layer(self, rim: DataFrame, known: DataFrame, stride: int, twice: bool) -> DataFrame:
+    def _novel(self, candidates: DataFrame, known: DataFrame, count: float) -> DataFrame:
+        """Merge about ``count`` rows. A root's stay together if they can, and so compress well."""
+        keys = ["root", "node"] if self._has_wide_root() else ["root"]
+        return self._rules.novel(
+            candidates, known, lambda rows: in_bounded_tasks(rows, count, *keys)
+        )
+
+    def _next_layer(
+        self, rim: DataFrame, known: DataFrame, stride: int, twice: bool, count: float
+    ) -> DataFrame:
         """Follow the rim, once or ``twice``, and then the first ``stride`` layers."""
         layers = self._layers
         steps = known if stride == len(layers) else read_together(layers[:stride])
@@ -209,14 +274,14 @@ class Closure:
         if small:
             # The last passes then only scan the closure, and shuffle the unfinished roots' part.
             rim = rim if self._has_wide_root() else F.broadcast(rim)
-            if layers[-1]["rim"] < 2 * self.root_count:
+            if layers[-1]["rim"] < 2 * layers[0]["roots"]:
                 known = known.join(rim.select("root"), "root", "left_semi")
         candidates = self._follow(rim, steps)
         if twice:
             # Either order gives the same paths; each keeps the larger side out of a shuffle.
             parts = (rim, candidates) if small else (self._follow(rim, rim), steps)
             candidates = candidates.withColumn("rim", F.lit(0)).union(self._follow(*parts))
-        return self._rules.novel(candidates, known)
+        return self._novel(candidates, known, count)
 
 
 def reachability(edges: DataFrame) -> Closure:
@@ -241,6 +306,11 @@ def with_own_rows(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     return pairs.unionByName(vertices.selectExpr("id AS root", "id AS node", "0L AS distance"))
 
 
+def look_up(pairs: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:
+    """Join pairs to the far fewer ``facts`` about their vertices, without sorting the pairs."""
+    return pairs.join(facts.hint("shuffle_hash"), list(keys))
+
+
 def transitive_closure(
     vertices: DataFrame, edges: DataFrame, max_passes: int = MAX_PASSES
 ) -> DataFrame:

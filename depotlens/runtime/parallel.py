@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -14,6 +15,8 @@ K = TypeVar("K")
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
+# A task of a large aggregate gets about this many rows.
+ROWS_PER_TASK = 1_000_000
 
 
 def run_together(spark: SparkSession, jobs: Mapping[K, Callable[[], T]]) -> dict[K, T]:
@@ -36,3 +39,14 @@ def spread(rows: DataFrame) -> DataFrame:
     """Repartition a plain scan that has fewer partitions than the cluster has cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def in_bounded_tasks(rows: DataFrame, count: float, *keys: str) -> DataFrame:
+    """Deal about ``count`` rows by ``keys`` to tasks of bounded size, ahead of an aggregate.
+
+    Spark would first aggregate in the tasks that produce the rows. Those are sized by the bytes
+    that they read, so after a join that multiplies rows their groups can outgrow any memory.
+    """
+    tasks = math.ceil(count / ROWS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(tasks, cores), *keys) if tasks > 1 else rows
