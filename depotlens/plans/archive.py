@@ -17,6 +17,12 @@ from depotlens.sources.catalog import Sources
 
 # The day that reports look back from unless they are given another.
 REPORT_DATE = dt.date(2025, 1, 1)
+# What an archive stores about its graph, and the sources that all of that comes from.
+_GRAPH_STATE = (
+    "vertices",
+    *("requirements", "_requirements_stored", "stored_edges", "graph_metrics"),
+)
+_GRAPH_SOURCES = {"src_auths", "src_dists", "src_mods", "src_meta_dependency"}
 
 
 class Archive:
@@ -39,7 +45,17 @@ class Archive:
         return self.sources[source]
 
     def replace(self, **sources: DataFrame) -> Archive:
-        return Archive(self.sources.replace(**sources))
+        """An archive with other sources. It shares the stored graph if they do not affect it."""
+        other = Archive(self.sources.replace(**sources))
+        if _GRAPH_SOURCES.isdisjoint(sources) and self._outlasts(other):
+            vars(other).update({n: vars(self)[n] for n in _GRAPH_STATE if n in vars(self)})
+        return other
+
+    def _outlasts(self, other: Archive) -> bool:
+        scope = other._scope
+        while scope and scope is not self._scope:
+            scope = scope.outer
+        return scope is self._scope
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         with storing_in(self._scope):
