@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from depotlens.operators import staging, tables
 from depotlens.operators.graph import metrics
+from depotlens.operators.sieve import Sieve
 from depotlens.operators.skew import largest_group, splittable
-from depotlens.runtime.scratch import current_scope, materialize, storing_in
+from depotlens.runtime.scratch import Stored, current_scope, materialize, store, storing_in
 from depotlens.sources.catalog import Sources
 
 # The day that reports look back from unless they are given another.
 REPORT_DATE = dt.date(2025, 1, 1)
 # What an archive stores about its graph, and the sources that all of that comes from.
 _GRAPH_STATE = (
-    "vertices",
+    *("_vertex_table", "vertices", "indexed_releases"),
     *("requirements", "_requirements_stored", "stored_edges", "graph_metrics"),
 )
 _GRAPH_SOURCES = {"src_auths", "src_dists", "src_mods", "src_meta_dependency"}
@@ -66,10 +67,21 @@ class Archive:
         """(id, distribution, version, author, release) per distribution with a known author."""
         return staging.stage_distribution(self["src_dists"], self["src_auths"])
 
+    @cached_property
+    def _vertex_table(self) -> Stored:
+        with storing_in(self._scope):
+            return store(self.indexed, count="count(*)")
+
     @cached_property
     def vertices(self) -> DataFrame:
         """``indexed``, stored, for jobs that read it again and again."""
-        return self._stored(self.indexed)
+        return self._vertex_table.rows
+
+    @cached_property
+    def indexed_releases(self) -> Sieve:
+        """Keeps most rows about superseded releases out of the joins with the indexed ones."""
+        with storing_in(self._scope):
+            return Sieve(self.vertices.select("release"), self._vertex_table["count"])
 
     @cached_property
     def licensed(self) -> DataFrame:
@@ -85,7 +97,8 @@ class Archive:
     @cached_property
     def requirements(self) -> DataFrame:
         """What the indexed releases require, as declared."""
-        return staging.stage_requires(self.vertices, self["src_meta_dependency"]).drop("release")
+        declared = self.indexed_releases.sift(self["src_meta_dependency"], "release")
+        return staging.stage_requires(self.vertices, declared).drop("release")
 
     def store_requirements(self) -> None:
         """Scan and join the largest source only once, ahead of several steps that build on it."""

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from depotlens.functions.text import release_key
 from depotlens.operators import staging, tables
 from depotlens.operators.skew import splittable
 from depotlens.plans.archive import Archive
@@ -17,10 +18,12 @@ from depotlens.sources.ratings import read_ratings_file
 
 def described_distributions(archive: Archive, ratings: bool = True) -> DataFrame:
     """The indexed distributions with their upload date, metadata and, optionally, rating."""
+    sift = archive.indexed_releases.sift
+    uploads = sift(archive["src_uploads"], release_key("author", "filename"))
     described = (
-        tables.with_distribution_defaults(archive.indexed)
-        .transform(tables.enrich_uploaded, staging.stage_uploads(archive["src_uploads"]))
-        .transform(tables.apply_meta, archive["src_meta_distribution"])
+        tables.with_distribution_defaults(archive.vertices)
+        .transform(tables.enrich_uploaded, staging.stage_uploads(uploads))
+        .transform(tables.apply_meta, sift(archive["src_meta_distribution"], "release"))
     )
     return tables.apply_ratings(described, archive["src_ratings"]) if ratings else described
 
@@ -43,8 +46,8 @@ def with_graph_metrics(unmeasured: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def distribution_table(archive: Archive, ratings: bool = True) -> DataFrame:
     """The finished table. The graph takes many short passes, so the rest is computed alongside."""
-    # Both sides start from the vertices, which are therefore stored before they part.
-    shared = archive.vertices
+    # Planning the requirements stores the vertices and their sieve, which both sides start from.
+    shared = archive.requirements
     rest, metrics = side_by_side(
         shared.sparkSession,
         lambda: materialize(unmeasured_distributions(archive, ratings)),
