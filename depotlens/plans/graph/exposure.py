@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from depotlens.functions.dates import epoch_seconds
 from depotlens.operators.graph.nearest import nearest_target
+from depotlens.operators.graph.owners import dependents_by_owner
 from depotlens.operators.graph.propagation import propagate, reverse_edges
 from depotlens.operators.graph.reach import Reach
 from depotlens.plans.archive import Archive, Data
@@ -90,25 +91,10 @@ def license_exposure(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def author_reach(spark: SparkSession, data: Data) -> DataFrame:
-    """How much of other people's work depends on each author: the reach of a lost account.
-
-    Each author gets two vertices in the reversed graph, one that leads to their distributions and
-    one that those lead to. Distinct dependents and authors are then plain counts of vertices.
-    """
+    """How much of other people's work depends on each author: the reach of a lost account."""
     archive = Archive.open(spark, data)
-    roles = (f"xxhash64('{role}', author) AS {role}" for role in ("owner", "dependent"))
-    owned = archive.vertices.selectExpr("id", "author", *roles)
-    ownership = owned.selectExpr("stack(2, owner, id, id, dependent)")
-    reach = Reach.of(reverse_edges(archive.edges).select("src", "dst").union(ownership))
-    facts = owned.selectExpr("stack(2, id, 1L, 0L, dependent, 0L, 1L) AS (id, works, users)")
-    reached = reach.totals(facts.distinct(), {"works": "sum", "users": "sum"})
-    authors = owned.groupBy("author", F.expr("owner AS id")).count()
-    return authors.join(reached, "id").selectExpr(
-        "author",
-        "count AS distributions",
-        "works - count AS dependents",
-        "users - 1 AS dependent_authors",
-    )
+    found = dependents_by_owner(archive.vertices.selectExpr("id", "author AS owner"), archive.edges)
+    return found.toDF("author", "distributions", "dependents", "dependent_authors")
 
 
 def retest_set(
