@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depotlens.operators.graph import UnfinishedError
 from depotlens.operators.skew import splittable
-from depotlens.runtime.scratch import store
+from depotlens.runtime.scratch import materialize, store
 
 MAX_PASSES = 10_000
 HOPS_PER_PASS = 4
@@ -24,6 +24,7 @@ def propagate(
     combine: str,
     across: str = "value",
     max_passes: int = MAX_PASSES,
+    gain: str | None = None,
 ) -> DataFrame:
     """Send each seed's ``value`` from its vertex ``id`` along the edges, to a fixed point.
 
@@ -32,7 +33,8 @@ def propagate(
     edge's columns. ``combine`` is an idempotent SQL aggregate of the values at a vertex.
 
     Only rows that changed are sent on, several hops per pass, and they are combined in every
-    task before the shuffle, so a hub receives one row per task.
+    task before the shuffle, so a hub receives one row per task. For values that are sets,
+    ``gain`` is the SQL for what ``value`` has and ``old`` lacks, and only that is sent on.
     """
     columns = seeds.columns
     keys = [name for name in columns if name not in ("id", "value")]
@@ -52,19 +54,23 @@ def propagate(
         sent = rows.join(links.rows, "id").selectExpr("dst AS id", *keys, value, "false AS stored")
         return sent.where("value IS NOT NULL")
 
+    news = [f"IF(value <=> old, NULL, {gain}) AS gained"] if gain else []
     state = store(seeds.selectExpr("*", "true AS changed"), changed="count(*)")
     for _ in range(max_passes + 1):
         if not state["changed"]:
             links.discard()
             return state.rows.select(columns)
-        arrived = send(state.rows.where("changed"))
+        changed = state.rows.where("changed")
+        if "gained" in changed.columns:
+            changed = changed.withColumn("value", F.coalesce("gained", "value"))
+        arrived = send(changed)
         for _ in range(HOPS_PER_PASS - 1):
             arrived = send(splittable(arrived.groupBy("id", *keys).agg(merged), "id"))
         updated = (
             arrived.union(state.rows.selectExpr("id", *keys, "value", "true"))
             .groupBy("id", *keys)
             .agg(merged, F.expr("max(IF(stored, value, NULL)) AS old"))
-            .selectExpr(*columns, "NOT value <=> old AS changed")
+            .selectExpr(*columns, "NOT value <=> old AS changed", *news)
         )
         superseded, state = state, store(updated, changed="count_if(changed)")
         superseded.discard()
@@ -77,12 +83,29 @@ def estimate_reach(edges: DataFrame, log2_sketch_size: int = 10) -> DataFrame:
     Every vertex gathers a theta sketch of the smallest id hashes that it reaches, so state is
     bounded per vertex however large the closure is. Counts up to the sketch size are exact,
     larger ones have a standard error of 1 / sqrt(size), and the order of merges does not matter.
+
+    Only *relays*, the vertices with edges both in and out, take part in the passes. The others
+    give their hash before the first, or gather their neighbours' sketches after the last.
+    ``edges`` is read several times, so it should be stored.
     """
-    seeds = (
-        edges.selectExpr("explode(array(src, dst)) AS id")
-        .distinct()
+    union = f"theta_union_agg(value, {log2_sketch_size})"
+    ends = edges.selectExpr("stack(2, src, 1, dst, 2) AS (id, side)")
+    vertices = materialize(ends.groupBy("id").agg(F.expr("bit_or(side) = 3 AS relay")))
+    relays = vertices.where("relay").select("id")
+
+    def with_neighbours(ids: DataFrame, onward: DataFrame) -> DataFrame:
+        members = onward.selectExpr("src AS id", "dst").union(ids.select("id", "id"))
+        sketch = F.expr(f"theta_sketch_agg(dst, {log2_sketch_size}) AS value")
+        return members.groupBy("id").agg(sketch)
+
+    relayed = edges.join(relays.toDF("src"), "src", "left_semi")
+    between = relayed.join(relays.toDF("dst"), "dst", "left_semi")
+    seeds, upwards = with_neighbours(relays, relayed), reverse_edges(between)
+    gathered = propagate(seeds, upwards, union, gain="theta_difference(value, old)")
+    return (
+        edges.join(gathered.toDF("dst", "value"), "dst")
+        .selectExpr("src AS id", "value")
+        .union(with_neighbours(vertices, edges))
         .groupBy("id")
-        .agg(F.expr(f"theta_sketch_agg(id, {log2_sketch_size}) AS value"))
+        .agg(F.expr(f"theta_sketch_estimate({union}) - 1 AS estimate"))
     )
-    sketches = propagate(seeds, reverse_edges(edges), f"theta_union_agg(value, {log2_sketch_size})")
-    return sketches.selectExpr("id", "theta_sketch_estimate(value) - 1 AS estimate")

@@ -137,10 +137,10 @@ def approx_graph_metrics(spark: SparkSession, data: Data) -> DataFrame:
     Figures up to 1024 are exact; larger ones have a standard error of about 3%.
     """
     archive = Archive.open(spark, data)
-    links = archive.links
+    links = materialize(archive.links.select("src", "dst", "distribution", "dependency").distinct())
 
     def estimate(edges: DataFrame, name: str) -> DataFrame:
-        return estimate_reach(materialize(edges.select("src", "dst").distinct())).toDF("id", name)
+        return estimate_reach(edges.select("src", "dst")).toDF("id", name)
 
     below, above = side_by_side(
         spark,
