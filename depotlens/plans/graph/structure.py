@@ -70,7 +70,10 @@ def transitive_closure(spark: SparkSession, data: Data) -> DataFrame:
     """Everything that each distribution pulls in, itself included, with the shortest distance."""
     archive = Archive.open(spark, data)
     pairs = closure.transitive_closure(archive.vertices, archive.edges)
-    return archive.with_names(pairs, root="root", node="node")
+    for end in ("root", "node"):
+        names = archive.vertices.selectExpr(f"id AS {end}", f"distribution AS {end}_name")
+        pairs = closure.look_up(pairs, names, end)
+    return pairs.selectExpr("root_name AS root", "node_name AS node", "distance")
 
 
 def deepest_chains(spark: SparkSession, data: Data) -> DataFrame:
