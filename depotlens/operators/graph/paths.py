@@ -19,6 +19,7 @@ from depotlens.operators.graph.propagation import propagate, reverse_edges
 from depotlens.operators.graph.reach import Reach
 from depotlens.operators.pairs import set_contents
 from depotlens.operators.skew import hottest_key_rows, join_in_grids, join_size, splittable
+from depotlens.runtime.parallel import in_bounded_tasks
 from depotlens.runtime.scratch import Stored, materialize, read_together, scratch_scope, store
 
 # Doubling gives way to hop-by-hop propagation once it holds this many open paths per edge.
@@ -187,8 +188,9 @@ def _search_edge_costs(closure: Closure) -> tuple[DataFrame, DataFrame]:
     return saved, saved.groupBy(F.expr("src AS dst")).agg(F.expr("sum(saved) + 1 AS brings"))
 
 
-def _read_edge_costs(pairs: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _read_edge_costs(vertices: DataFrame, closure: Closure) -> tuple[DataFrame, DataFrame]:
     """The same from the closure, which tells where a step leads once it leaves its cycle group."""
+    pairs, edges = with_own_rows(closure.inner_pairs(), vertices), closure.edges()
     returns = pairs.selectExpr("root AS dst", "node AS src", "true AS cyclic")
     marked = materialize(
         edges.select("src", "dst").join(returns, ["src", "dst"], "left").fillna(False)
@@ -203,6 +205,7 @@ def _read_edge_costs(pairs: DataFrame, edges: DataFrame) -> tuple[DataFrame, Dat
     outside = join_in_grids(exits, pairs.selectExpr("root AS dst", "node AS id"), "dst")
     saved = (
         inside.union(outside.select("origin", "id", "value"))
+        .transform(in_bounded_tasks, closure.pair_count, "origin", "id")
         .groupBy("origin", "id")
         .agg(F.expr(f"{_STEP_SPAN} AS value"))
         .where("value.low = value.high")
@@ -221,7 +224,7 @@ def edge_costs(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     closure = shortest_distances(edges)
     edges = closure.edges().select("src", "dst")
     if closure.grow_while_sparse():
-        saved, brings = _read_edge_costs(with_own_rows(closure.pairs(), vertices), edges)
+        saved, brings = _read_edge_costs(vertices, closure)
     else:
         saved, brings = _search_edge_costs(closure)
     return (
