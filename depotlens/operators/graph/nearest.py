@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.operators.graph.closure import shortest_distances, with_own_rows
+from depotlens.operators.graph.closure import look_up, shortest_distances, with_own_rows
 from depotlens.operators.graph.propagation import propagate, reverse_edges
 from depotlens.runtime.scratch import materialize
 
@@ -53,7 +53,8 @@ def nearest_target(targets: DataFrame, edges: DataFrame, itself: bool = True) ->
     closure = shortest_distances(edges)
     if closure.grow_while_sparse():
         pairs = with_own_rows(closure.pairs(), seeds) if itself else closure.pairs()
-        reached = pairs.join(seeds.withColumnRenamed("id", "node"), "node")
+        reached = look_up(pairs, seeds.withColumnRenamed("id", "node"), "node")
+        reached = closure.by_root(reached, "root")
         found = reached.groupBy(F.expr("root AS id"), *kinds).agg(
             F.expr("min(struct(distance, value.name, value.target)) AS value")
         )
