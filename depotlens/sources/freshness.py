@@ -11,10 +11,29 @@ from pyspark.sql import functions as F
 
 from depotlens.functions.dates import SECONDS_PER_DAY, epoch_seconds, text_to_epoch
 from depotlens.functions.text import release_key
+from depotlens.operators import sieve
 from depotlens.operators.skew import splittable
+from depotlens.runtime.scratch import store
 
 # Seconds after which each source must be fetched again.
 MAX_AGE_SECONDS = {"uploads": 3600, "tickets": 3600, "testers": 3600, "metadata": 60}
+# The sources that are dated by the uploads they cover: their table, and its key to an upload.
+COVERING = {
+    "testers": ("src_testers", ["dist", "version"]),
+    "metadata": ("src_meta_distribution", ["release"]),
+}
+# In a long history, the newest covered upload is first looked for among this share of the uploads.
+RECENT_SHARE = 0.05
+
+
+def _timed_uploads(sources: Mapping[str, DataFrame]) -> DataFrame:
+    return sources["src_uploads"].withColumns(
+        {"time": F.col("released"), "release": release_key("author", "filename")}
+    )
+
+
+def _covered(uploads: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    return uploads.join(splittable(rows.select(keys).distinct(), keys[0]), keys)
 
 
 def event_times(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -22,19 +41,28 @@ def event_times(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
     Test results and metadata scans carry no time, so they are dated by the uploads they cover.
     """
-    uploads = sources["src_uploads"].withColumns(
-        {"time": F.col("released"), "release": release_key("author", "filename")}
-    )
+    uploads = _timed_uploads(sources)
+    tickets = sources["src_tickets"].withColumn("time", text_to_epoch("updated"))
+    return {"uploads": uploads, "tickets": tickets} | {
+        name: _covered(uploads, sources[table], keys) for name, (table, keys) in COVERING.items()
+    }
 
-    def covered_by(source: str, keys: list[str]) -> DataFrame:
-        return uploads.join(splittable(sources[source].select(keys).distinct(), keys[0]), keys)
 
-    return {
-        "uploads": uploads,
-        "tickets": sources["src_tickets"].withColumn("time", text_to_epoch("updated")),
-        "testers": covered_by("src_testers", ["dist", "version"]),
-        "metadata": covered_by("src_meta_distribution", ["release"]),
-    }
+def _recently_covered(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The newest ``time`` of each source that covers one of a long history's latest uploads."""
+    uploads, found = _timed_uploads(sources), {}
+    cut = f"approx_percentile(time, {1 - RECENT_SHARE})"
+    since, count = uploads.selectExpr(cut, f"bigint(count(time) * {RECENT_SHARE})").first()
+    if count < sieve.MIN_KEYS:
+        return found
+    recent = uploads.where(F.col("time") >= since)
+    for name, (table, keys) in COVERING.items():
+        likely = sieve.Sieve(recent.select(keys), count).sift(sources[table], *keys)
+        newest = _covered(recent, likely, keys).selectExpr("max(time) AS time")
+        newest = store(newest, known="count(time)")
+        if newest["known"]:
+            found[name] = newest.rows
+    return found
 
 
 def source_age(
@@ -43,7 +71,7 @@ def source_age(
     max_age: Mapping[str, int] = MAX_AGE_SECONDS,
 ) -> DataFrame:
     """Age in days and a stale flag for each source in ``max_age``; null where none is known."""
-    times = event_times(sources)
+    times = event_times(sources) | _recently_covered(sources)
     newest = [
         times[name].agg(
             F.lit(name).alias("source"),
