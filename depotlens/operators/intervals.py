@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.sequences import in_order, sum_before
+from depotlens.operators.skew import splittable
 from depotlens.runtime.scratch import store
 
+# A key with at most this many intervals, or this many points, has them simply paired.
+FEW_ROWS = 32
+
 
 def aggregate_intervals(
     intervals: DataFrame, points: DataFrame, key: str, aggregates: list[Column]
@@ -17,10 +21,32 @@ def aggregate_intervals(
     Rows of ``intervals`` that agree in all other columns must be disjoint, and give one result row
     together, or none if they hold no point. The aggregates must be applicable to their own results.
 
-    A key's points are ranked and summed in blocks of 1, 2, 4 and so on. An interval is made of two
-    blocks of each size at most, so the work is n log n even if one key has all the rows.
+    Pairing is linear work for a key with few rows on either side. The other keys are summed in
+    blocks, so the work is n log n even if one key has all the rows. Both sides are read several
+    times, so they should be stored.
     """
     names = [name for name in intervals.columns if name not in ("low", "high")]
+    many = (side.groupBy(key).count().where(f"count > {FEW_ROWS}") for side in (intervals, points))
+    crowded = store(DataFrame.join(*many, key).select(key), keys="count(*)")
+
+    def by_pairing(spans: DataFrame) -> DataFrame:
+        inside = spans.join(points, key).where("low <= at AND at < high")
+        return splittable(inside, key).groupBy(names).agg(*aggregates)
+
+    if not crowded["keys"]:
+        return by_pairing(intervals)
+    sides = (side.join(crowded.rows, key, "left_semi") for side in (intervals, points))
+    paired = by_pairing(intervals.join(crowded.rows, key, "left_anti"))
+    return paired.union(_by_blocks(*sides, key, names, aggregates))
+
+
+def _by_blocks(
+    intervals: DataFrame, points: DataFrame, key: str, names: list[str], aggregates: list[Column]
+) -> DataFrame:
+    """Rank a key's points and sum them in blocks of 1, 2, 4 and so on.
+
+    An interval is made of two blocks of each size at most.
+    """
     marks = (
         intervals.selectExpr(key, "explode(array(low, high)) AS at", "0L AS filled")
         .union(points.selectExpr(key, "at", "1L"))

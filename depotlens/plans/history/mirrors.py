@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from depotlens.functions.versions import version_intervals, version_order
 from depotlens.operators.graph.propagation import propagate
 from depotlens.operators.intervals import aggregate_intervals
+from depotlens.operators.sieve import Sieve
 from depotlens.operators.skew import splittable
 from depotlens.plans.archive import Archive, Data
 from depotlens.runtime.parallel import side_by_side
-from depotlens.runtime.scratch import materialize, scratch_scope
+from depotlens.runtime.scratch import materialize, scratch_scope, store
 from depotlens.sinks.snapshot import write_table
 
 _ASK = ["module", "version_range"]
@@ -38,35 +39,31 @@ def uncovered_requirements(
     versions, so a module with many ranges and many releases costs no product of the two.
     """
     best = [F.expr("bool_or(indexed) AS indexed"), F.expr("max(newest) AS newest")]
-    offers = (
-        provides.where("module IS NOT NULL")
+    declared = requirements.where("module IS NOT NULL")
+    declared = declared.selectExpr("release", "module", "nvl(version, '') AS version_range")
+    asks = declared.select(_ASK).distinct()
+    asks = asks.withColumn("intervals", version_intervals("version_range"))
+    asked = store(asks, modules="approx_count_distinct(module)")
+    asks, wanted = asked.rows, Sieve(asked.rows.select("module"), asked["modules"])
+    offers = materialize(
+        wanted.sift(provides.where("module IS NOT NULL"), "module")
         .join(releases, "release")
         .withColumn("newest", F.expr("IF(released IS NULL, NULL, struct(released, release))"))
         .groupBy("module", "version")
         .agg(*best)
         .withColumn("at", version_order("version"))
     )
-    declared = (
-        requirements.where("module IS NOT NULL")
-        .join(releases, "release", "left_semi")
-        .selectExpr("release", "module", "nvl(version, '') AS version_range")
-        .distinct()
-    )
-    offers, declared = side_by_side(
-        releases.sparkSession, lambda: materialize(offers), lambda: materialize(declared)
-    )
-    asks = declared.select(_ASK).distinct()
-    asks = materialize(asks.withColumn("intervals", version_intervals("version_range")))
     spans = asks.select(*_ASK, F.inline("intervals"))
     in_range = aggregate_intervals(spans, offers.where("at IS NOT NULL"), "module", best)
     # A version that is missing or cannot be read meets every range.
     in_any = splittable(offers.where("at IS NULL").groupBy("module").agg(*best), "module")
     answers = in_range.union(asks.join(in_any, "module").select(in_range.columns))
-    return (
-        declared.join(materialize(answers.groupBy(_ASK).agg(*best)), _ASK, "left")
-        .where("indexed IS NOT TRUE")
-        .selectExpr("release", "module", "newest.release AS pulls_in")
-    )
+    answered = asks.select(_ASK).join(answers.groupBy(_ASK).agg(*best), _ASK, "left")
+    answered = answered.where("indexed IS NOT TRUE").selectExpr(*_ASK, "newest.release AS pulls_in")
+    uncovered = store(answered, asks="count(*)")
+    likely = Sieve(uncovered.rows.select(_ASK), uncovered["asks"]).sift(declared, *_ASK)
+    known = likely.join(uncovered.rows, _ASK).join(releases, "release", "left_semi")
+    return known.distinct().select("release", "module", "pulls_in")
 
 
 def plan_minimal_mirror(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
