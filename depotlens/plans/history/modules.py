@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from depotlens.functions.versions import is_readable_range, version_intervals, version_order
 from depotlens.operators.intervals import aggregate_intervals
 from depotlens.operators.sequences import in_order, max_before, ordinal
+from depotlens.operators.sieve import Sieve
 from depotlens.operators.skew import largest_group, splittable
 from depotlens.plans.archive import Archive, Data
-from depotlens.runtime.parallel import side_by_side
-from depotlens.runtime.scratch import materialize
+from depotlens.runtime.scratch import materialize, store
 
 
 def _releases(archive: Archive) -> DataFrame:
     return archive.dated_uploads.where("distribution IS NOT NULL").drop("version")
 
 
-def _shipped_versions(archive: Archive) -> DataFrame:
+def _shipped_versions(archive: Archive, provides: DataFrame) -> DataFrame:
     """The distinct module versions of dated releases, with their ``order``, null if unreadable."""
-    provided = archive["src_provides"].where("module IS NOT NULL")
+    provided = provides.where("module IS NOT NULL")
     shipped = provided.join(_releases(archive), "release").drop("author").distinct()
     return materialize(shipped.withColumn("order", version_order("version")))
 
@@ -31,7 +31,8 @@ def module_version_history(spark: SparkSession, data: Data) -> DataFrame:
     ``version_rank`` numbers a module's readable versions from 1 by ``version_order``, equal ones
     alike. ``downgrade`` marks a version below one that the same distribution shipped earlier.
     """
-    shipped = _shipped_versions(Archive.open(spark, data))
+    archive = Archive.open(spark, data)
+    shipped = _shipped_versions(archive, archive["src_provides"])
     readable, most = shipped.where("order IS NOT NULL"), largest_group(shipped, "module")
     distinct = readable.select("module", "order").distinct()
     ranks = in_order(distinct, ["module"], ["order"], largest_group=most, version_rank=ordinal())
@@ -62,14 +63,16 @@ def match_version_ranges(spark: SparkSession, data: Data) -> DataFrame:
     )
     sums = [F.expr("sum(admitted) AS admitted"), F.expr("max(newest) AS newest")]
 
-    def by_orders() -> DataFrame:
-        each = _shipped_versions(archive).groupBy("module", "released", "release")
+    def by_orders(provides: DataFrame) -> DataFrame:
+        each = _shipped_versions(archive, provides).groupBy("module", "released", "release")
         each = each.agg(F.expr("IF(every(order IS NOT NULL), collect_set(order), NULL) AS orders"))
         each = each.selectExpr("*", "1L AS admitted", "struct(released, release) AS newest")
         alike = each.groupBy("module", F.sort_array("orders").alias("orders"))
         return materialize(alike.agg(*sums))
 
-    ranges, offers = side_by_side(spark, lambda: materialize(declared), by_orders)
+    declared = store(declared, modules="approx_count_distinct(module)")
+    wanted = Sieve(declared.rows.select("module"), declared["modules"])
+    ranges, offers = declared.rows, by_orders(wanted.sift(archive["src_provides"], "module"))
     # Nearly every release has one readable version of a module, and is counted through its order.
     single = offers.where("size(orders) = 1").selectExpr("*", "orders[0] AS at")
     asks = ranges.select("module", "version_range", F.inline("intervals"))
