@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.graph import blocks
-from depotlens.operators.graph.closure import Closure, reachability
+from depotlens.operators.graph.closure import Closure, look_up, reachability
 from depotlens.operators.graph.landmarks import SIDES, Landmarks
 from depotlens.operators.graph.propagation import reverse_edges
 from depotlens.operators.ranking import MASK_BITS
@@ -52,7 +52,7 @@ class Reach:
         closure = reachability(edges)
         self._variants = variants
         self._room = max(WAVE_ROWS, WAVE_ROWS_PER_EDGE * closure.pair_count)
-        self.landmarks = self.swept = None
+        self.landmarks = self.swept = self._listed = None
         while not closure.grow_while_sparse():
             steps, paths = materialize(closure.shortcuts()), _two_step_paths(closure)
             extended = Landmarks.extend(self.landmarks, steps, variants)
@@ -65,7 +65,7 @@ class Reach:
                 self.swept, self._pairs = steps, steps.limit(0).toDF("root", "node", "graphs")
                 return
             self.landmarks, closure = extended, remaining
-        pairs = closure.pairs()
+        self._listed, pairs = closure, closure.pairs()
         self._pairs = self.landmarks.avoiding(pairs) if self.landmarks else pairs
 
     @classmethod
@@ -94,11 +94,11 @@ class Reach:
         pairs = self._pairs.union(self.landmarks.avoiding(own) if self.landmarks else own)
         pairs = pairs.where(f"getbit(graphs, {variant}) = 1").selectExpr("root AS id", "node")
         parts = [
-            pairs.join(facts.withColumnRenamed("id", "node"), "node"),
+            look_up(pairs, facts.withColumnRenamed("id", "node"), "node"),
             *self._unlisted(facts.withColumn("variant", F.lit(variant)), measures, down=True),
         ]
-        parts = (part.select("id", *measures.columns) for part in parts)
-        return measures.merge(reduce(DataFrame.union, parts), "id")
+        rows = reduce(DataFrame.union, (part.select("id", *measures.columns) for part in parts))
+        return measures.merge(self._listed.by_root(rows, "id") if self._listed else rows, "id")
 
     def _count(self, down: bool) -> DataFrame:
         own_end, far_end = ("root", "dst") if down else ("node", "src")

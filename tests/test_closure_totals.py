@@ -1,6 +1,7 @@
 """Facts are looked up for a closure's pairs by hash, and combined in tasks of bounded size."""
 
 from depotlens.operators.graph.nearest import nearest_target
+from depotlens.operators.graph.reach import Reach
 from tests.support import assert_rows, frame
 from tests.test_large_closures import EDGE, EDGES, REACHED, plan_of, treat_as_large
 
@@ -9,6 +10,14 @@ def assert_bounded(rows):
     assert "ShuffledHashJoin" in plan_of(rows) and "REPARTITION_BY_NUM" in plan_of(rows)
 
 
+def test_totals(spark, monkeypatch):
+    treat_as_large(monkeypatch)
+    facts = frame(spark, [(v, v, str(v)) for v in REACHED], "id bigint, size bigint, least string")
+    totals = Reach.of(frame(spark, EDGES, EDGE)).totals(facts, {"size": "sum", "least": "min"})
+    assert_bounded(totals)
+    assert_rows(totals, [(v, sum(ids), min(map(str, ids))) for v, ids in REACHED.items()])
+
+
 def test_nearest_targets(spark, monkeypatch):
     treat_as_large(monkeypatch)
     targets = frame(spark, [(9, "nine")], "id bigint, name string")
