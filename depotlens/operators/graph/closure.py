@@ -4,8 +4,8 @@ The closure grows in stored layers, each holding only pairs that no earlier laye
 is the pairs at exactly the greatest distance covered so far. Every longer shortest path starts
 with a rim pair, so joining the rim to all known pairs doubles that distance, and a depth of d
 takes about log2(d) passes (the "smart" method of Ioannidis, VLDB 1986). The stride follows the
-measured sizes: a pass triples the distance in a sparse graph, and in a dense one, where doubling
-would derive the same pairs too often, it joins only the first few layers.
+measured sizes: a pass triples the distance in a sparse graph whose rim is small, and in a dense
+one, where doubling would derive the same pairs too often, it joins only the first few layers.
 
 A root that no edge leads to lies inside no path, and most of an archive's roots are such. In a
 large graph they sit out the doubling, and one last pass joins their edges to the others' pairs.
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from depotlens.operators.graph import UnfinishedError
 from depotlens.operators.graph.scouts import typical_reach
+from depotlens.operators.sieve import Sieve
 from depotlens.operators.skew import hottest_key_rows, join_in_grids, join_size
 from depotlens.runtime.parallel import in_bounded_tasks
 from depotlens.runtime.scratch import Stored, read_together, store
@@ -191,7 +192,8 @@ class Closure:
             # A second stride leaves no distances out only if the first spans all layers.
             twice = stride == len(self._layers) and not self._has_wide_root()
             further = candidates[-1] ** 2 / self.pair_count
-            twice = twice and further <= budget
+            # It starts from unmerged paths, so after a large rim it would multiply their repeats.
+            twice = twice and self._has_small_rim() and further <= budget
             count = self.pair_count + candidates[stride - 1] + (further if twice else 0)
             self._add(self._next_layer(rim, known, stride, twice, count))
         return self._deferred is None or self._add_outer_roots(max_rows - self.pair_count)
@@ -213,7 +215,8 @@ class Closure:
         longer = join_size(outer.rows.selectExpr("node AS root"), known, "root").first().rows
         count = outer["pairs"] + longer
         if count <= room:
-            paths = outer.rows.unionByName(self._follow(outer.rows, known)).withColumns(no_rim)
+            followed = self._follow(outer.rows, known, self.pair_count + count)
+            paths = outer.rows.unionByName(followed).withColumns(no_rim)
             self._add(self._novel(paths, known.limit(0), count))
             self._deferred = None
         outer.discard()
@@ -233,6 +236,9 @@ class Closure:
     def _has_wide_root(self) -> bool:
         return any(layer["widest"] > WIDE_ROOT_PAIRS for layer in (self._edges, *self._layers))
 
+    def _has_small_rim(self) -> bool:
+        return self._layers[-1]["rim"] <= BROADCAST_RIM_PAIRS
+
     def _candidates_by_stride(self, rim: DataFrame, known: DataFrame, room: float) -> list[float]:
         """How many rows joining the rim to the first layer, the first two, ... would give."""
         rim_per_root = self._layers[-1]["rim"] / self._layers[0]["roots"]
@@ -246,11 +252,12 @@ class Closure:
         per_layer = {row.layer: row.rows for row in counted.collect()}
         return list(accumulate(per_layer.get(str(n), 0) for n in range(len(self._layers))))
 
-    def _follow(self, rim: DataFrame, onward: DataFrame) -> DataFrame:
-        if self._has_wide_root():
+    def _follow(self, rim: DataFrame, onward: DataFrame, count: float = 0) -> DataFrame:
+        """Extend paths, in bounded tasks if given a ``count`` of the rows read and derived."""
+        if count or self._has_wide_root():
             ends = rim.selectExpr("node AS via", "struct(*) AS a")
             starts = onward.selectExpr("root AS via", "struct(*) AS b")
-            joined = join_in_grids(ends, starts, "via")
+            joined = join_in_grids(ends, starts, "via", count)
         else:
             joined = rim.alias("a").join(onward.alias("b"), F.expr("a.node = b.root"))
         joined = joined.where("a.root <> b.node")
@@ -270,17 +277,23 @@ class Closure:
         layers = self._layers
         steps = known if stride == len(layers) else read_together(layers[:stride])
         steps = steps.withColumn("rim", F.expr(f"IF(layer = '{stride - 1}', rim, 0)"))
-        small = layers[-1]["rim"] <= BROADCAST_RIM_PAIRS
-        if small:
+        roots = layers[0]["roots"]
+        many_finished = layers[-1]["rim"] < 2 * roots
+        if self._has_small_rim():
             # The last passes then only scan the closure, and shuffle the unfinished roots' part.
             rim = rim if self._has_wide_root() else F.broadcast(rim)
-            if layers[-1]["rim"] < 2 * layers[0]["roots"]:
+            if many_finished:
                 known = known.join(rim.select("root"), "root", "left_semi")
-        candidates = self._follow(rim, steps)
+            candidates = self._follow(rim, steps)
+        else:
+            # Long paths end at few vertices, and only the pairs of those can extend them.
+            steps = Sieve(rim.select("node"), roots).sift(steps, "root")
+            if many_finished:
+                known = Sieve(rim.select("root"), roots).sift(known, "root")
+            candidates = self._follow(rim, steps, count)
         if twice:
-            # Either order gives the same paths; each keeps the larger side out of a shuffle.
-            parts = (rim, candidates) if small else (self._follow(rim, rim), steps)
-            candidates = candidates.withColumn("rim", F.lit(0)).union(self._follow(*parts))
+            further = self._follow(rim, candidates)
+            candidates = candidates.withColumn("rim", F.lit(0)).union(further)
         return self._novel(candidates, known, count)
 
 

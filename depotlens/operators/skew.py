@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotlens.runtime.parallel import in_bounded_tasks, tasks_for
 from depotlens.runtime.scratch import store
 
 # A cell of a hot key's grid joins up to this many rows of each side.
@@ -40,12 +41,14 @@ def join_size(left: DataFrame, right: DataFrame, key: str, *by: str) -> DataFram
     return matched.groupBy(*by).agg(F.expr("coalesce(sum(partners * count), 0) AS rows"))
 
 
-def join_in_grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def join_in_grids(left: DataFrame, right: DataFrame, key: str, count: float = 0) -> DataFrame:
     """An inner join in which no task produces all the rows of a key that is hot on both sides.
 
     Adaptive execution goes by the bytes that a task reads, and a few thousand rows a side look
     harmless though they give millions. Such a key becomes a grid, each side being cut along one
     axis and copied along the other. Both sides are read twice, so they should be stored or cheap.
+
+    ``count`` is about how many rows the join reads and gives. The number of tasks grows with it.
     """
     sides = {"_y": left, "_x": right}
     sizes = (side.groupBy(key).count().toDF(key, f"{axis}_rows") for axis, side in sides.items())
@@ -53,9 +56,11 @@ def join_in_grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     hot = DataFrame.join(*sizes, key).where(f"double(_y_rows) * _x_rows > {GRID_SIDE**2}")
     hot = store(hot.selectExpr(key, *cuts), cells="sum(bigint(_y_cuts) * _x_cuts)")
     if not hot["cells"]:
+        if tasks_for(count) > 1:
+            left, right = (in_bounded_tasks(s, count, key).hint("merge") for s in (left, right))
         return left.join(right, key)
     usual = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(usual, hot["cells"] // CELLS_PER_TASK)
+    tasks = max(usual, hot["cells"] // CELLS_PER_TASK, tasks_for(count))
 
     def placed(own: str, other: str) -> DataFrame:
         rows = sides[own]

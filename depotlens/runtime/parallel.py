@@ -15,7 +15,7 @@ K = TypeVar("K")
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
-# A task of a large aggregate gets about this many rows.
+# A task of a large join or aggregate gets about this many rows.
 ROWS_PER_TASK = 1_000_000
 
 
@@ -41,12 +41,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def tasks_for(count: float) -> int:
+    """How many tasks of bounded size it takes to handle ``count`` rows."""
+    return math.ceil(count / ROWS_PER_TASK)
+
+
 def in_bounded_tasks(rows: DataFrame, count: float, *keys: str) -> DataFrame:
     """Deal about ``count`` rows by ``keys`` to tasks of bounded size, ahead of an aggregate.
 
     Spark would first aggregate in the tasks that produce the rows. Those are sized by the bytes
     that they read, so after a join that multiplies rows their groups can outgrow any memory.
     """
-    tasks = math.ceil(count / ROWS_PER_TASK)
+    tasks = tasks_for(count)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(tasks, cores), *keys) if tasks > 1 else rows
