@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from depotlens.plans.warehouse.build import publications, snapshot_path
 from depotlens.runtime.files import Folder
 from depotlens.runtime.scratch import materialize
-from depotlens.sinks.manifests import data_files
+from depotlens.sinks.manifests import data_files, rows_per_file
 from depotlens.sinks.publish import BUILD_NOTE, CODEC_FORMATS
 from depotlens.sinks.snapshot import write_table
 from depotlens.sinks.versions import VERSION_NAME, Found, VersionLog
@@ -67,9 +67,9 @@ def _find_copies(spark: SparkSession, output: str, keep: int) -> list[_Copy]:
 
 
 def _by_copy(files: DataFrame) -> DataFrame:
-    """Add the name of the version's ``folder`` that each file lies in, and its ``copy``."""
+    """Add the name of the version's ``folder`` that each ``file`` lies in, and its ``copy``."""
     place = f".*/([^/]*v[0-9]+-full-[^/]*)/(?:({'|'.join(CODEC_FORMATS)})/)?"
-    folder, codec = (F.regexp_extract("_metadata.file_path", place, group) for group in (1, 2))
+    folder, codec = (F.regexp_extract("file", place, group) for group in (1, 2))
     copy = F.when(codec == "", SNAPSHOT).otherwise(codec)
     return files.withColumns({"folder": folder, "copy": copy})
 
@@ -81,10 +81,10 @@ def _row_counts(spark: SparkSession, copies: list[_Copy]) -> DataFrame:
     def scan(format: str) -> DataFrame:
         paths = [copy.path for copy in copies if formats[copy.copy] == format]
         options = {"recursiveFileLookup": True, "pathGlobFilter": "part-*"}
-        return _by_copy(spark.read.load(paths, format, "unread int", **options))
+        return rows_per_file(spark.read.load(paths, format, "unread int", **options))
 
-    scans = map(scan, sorted(set(formats.values())))
-    return reduce(DataFrame.union, scans).groupBy("folder", "copy").count()
+    files = _by_copy(reduce(DataFrame.union, map(scan, sorted(set(formats.values())))))
+    return files.groupBy("folder", "copy").agg(F.sum("count").alias("count"))
 
 
 def audit_storage(spark: SparkSession, output: str, keep: int = 1) -> Audit:
@@ -108,7 +108,8 @@ def audit_storage(spark: SparkSession, output: str, keep: int = 1) -> Audit:
     known = [dict(zip(_COPY_SCHEMA.names, row)) for row in rows]
     known = spark.createDataFrame(pa.Table.from_pylist(known, _COPY_SCHEMA))
 
-    files = _by_copy(data_files(spark, [copy.path for copy in copies]))
+    files = data_files(spark, [copy.path for copy in copies])
+    files = _by_copy(files.withColumn("file", F.col("_metadata.file_path")))
     files = materialize(files.selectExpr("folder", "copy", "path", "length AS bytes"))
     sizes = files.groupBy("folder", "copy").agg(F.count("*").alias("files"), F.sum("bytes"))
     counts = _row_counts(spark, [copy for copy in copies if copy.found.status != "unfinished"])

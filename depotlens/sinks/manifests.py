@@ -31,6 +31,11 @@ def data_files(spark: SparkSession, folders: str | list[str], strict: bool = Tru
     return spark.read.load(folders, "binaryFile", ignoreCorruptFiles=not strict, **options)
 
 
+def rows_per_file(scan: DataFrame) -> DataFrame:
+    """(file, count) of a plain scan, so that a path is taken apart once rather than on each row."""
+    return scan.selectExpr("_metadata.file_path AS file").groupBy("file").count()
+
+
 def _fingerprints(spark: SparkSession, folder: str, strict: bool) -> dict[str, dict]:
     """The size and SHA-256 of each data file, by its path below the folder, as read by tasks."""
     files = data_files(spark, folder, strict)

@@ -78,6 +78,19 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def steps_on_every_row(result: DataFrame) -> str:
+    """The steps of a plan that lie between a file scan and the first aggregate above it."""
+
+    def below(step, passed: list[str]) -> list[str]:
+        if step.nodeName() == "LogicalRelation":
+            return passed
+        passed = [] if step.nodeName() == "Aggregate" else [*passed, step.simpleString(100)]
+        inputs = step.children()
+        return [text for n in range(inputs.size()) for text in below(inputs.apply(n), passed)]
+
+    return "\n".join(below(result._jdf.queryExecution().optimizedPlan(), []))
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
