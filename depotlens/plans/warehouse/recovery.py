@@ -23,6 +23,7 @@ from depotlens.plans.warehouse.build import (
 )
 from depotlens.runtime.files import Folder
 from depotlens.runtime.scratch import materialize, output_folder, scratch_scope
+from depotlens.sinks.manifests import rows_per_file
 from depotlens.sinks.publish import CODEC_FORMATS
 from depotlens.sinks.snapshot import read_snapshot, write_tables
 from depotlens.sinks.versions import VersionLog
@@ -100,17 +101,18 @@ def _rows_in_storage(spark: SparkSession, output: str) -> DataFrame:
     def counted(root: str, inside: str, format: str) -> DataFrame:
         current = VersionLog(spark, root).current().path.rpartition("/")[2]
         files = spark.read.load(f"{root}/*/{inside}*/part-*", format, "unread int")
-        found = files.selectExpr(
-            "element_at(split(_metadata.file_path, '/'), -2) AS table_name",
-            f"contains(_metadata.file_path, '/{current}/') AS is_current",
+        found = rows_per_file(files).selectExpr(
+            "element_at(split(file, '/'), -2) AS table_name",
+            f"contains(file, '/{current}/') AS is_current",
+            "count",
         )
-        known = spark.range(1).select(F.explode(F.lit(list(LAYOUTS))), F.lit(None))
+        known = spark.range(1).select(F.explode(F.lit(list(LAYOUTS))), F.lit(False), F.lit(0))
         return (
             found.union(known)
             .groupBy("table_name")
             .agg(
-                F.expr("count_if(is_current) AS current_rows"),
-                F.expr("count(is_current) AS stored_rows"),
+                F.expr("sum(IF(is_current, count, 0)) AS current_rows"),
+                F.expr("sum(count) AS stored_rows"),
             )
         )
 
