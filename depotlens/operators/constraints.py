@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.operators.skew import splittable
+from depotlens.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -124,18 +125,28 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], layouts: Mapping[str, La
 
 
 def validate(tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout]) -> DataFrame:
-    """Per table its ``row_count``, ``null_rows`` and ``repeated_keys``, at one shuffle each."""
+    """Per table its ``row_count``, ``null_rows`` and ``repeated_keys``.
+
+    Repeats are rare, so key hashes are counted first and only the suspects' keys are compared.
+    """
+    hashed = {
+        name: table.withColumn("_hash", F.xxhash64(F.lit(name), *layouts[name].primary_key))
+        for name, table in tables.items()
+    }
+    hashes = reduce(DataFrame.union, (table.select("_hash") for table in hashed.values()))
+    suspects = materialize(hashes.groupBy("_hash").count().where("count > 1").select("_hash"))
 
     def summary(table: DataFrame, layout: Layout) -> DataFrame:
-        incomplete = F.expr(f"count_if({layout.incomplete}) AS _incomplete")
-        return (
-            table.groupBy(*layout.primary_key)
-            .agg(F.expr("count(*) AS _rows"), incomplete)
-            .selectExpr(
-                "coalesce(sum(_rows), 0) AS row_count",
-                "coalesce(sum(_incomplete), 0) AS null_rows",
-                "count_if(_rows > 1) AS repeated_keys",
-            )
+        rows = table.selectExpr(f"{layout.incomplete} AS incomplete", "false AS repeated")
+        keys = (
+            table.join(suspects, "_hash", "left_semi")
+            .groupBy(*layout.primary_key)
+            .agg(F.expr("count(*) > 1 AS _repeated"))
+        )
+        return rows.union(keys.selectExpr("NULL", "_repeated")).selectExpr(
+            "count(incomplete) AS row_count",
+            "count_if(incomplete) AS null_rows",
+            "count_if(repeated) AS repeated_keys",
         )
 
-    return stack_reports((name, summary(table, layouts[name])) for name, table in tables.items())
+    return stack_reports((name, summary(table, layouts[name])) for name, table in hashed.items())

@@ -20,7 +20,7 @@ from depotlens.sources.catalog import Sources
 REPORT_DATE = dt.date(2025, 1, 1)
 # What an archive stores about its graph, and the sources that all of that comes from.
 _GRAPH_STATE = (
-    *("_vertex_table", "vertices", "indexed_releases"),
+    *("_vertex_table", "vertices", "indexed_releases", "indexed_versions"),
     *("requirements", "_requirements_stored", "stored_edges", "graph_metrics"),
 )
 _GRAPH_SOURCES = {"src_auths", "src_dists", "src_mods", "src_meta_dependency"}
@@ -83,6 +83,13 @@ class Archive:
         with storing_in(self._scope):
             return Sieve(self.vertices.select("release"), self._vertex_table["count"])
 
+    @cached_property
+    def indexed_versions(self) -> Sieve:
+        """Like ``indexed_releases``, for rows that go by distribution and version."""
+        keys = self.vertices.select("distribution", "version")
+        with storing_in(self._scope):
+            return Sieve(keys, self._vertex_table["count"])
+
     @cached_property
     def licensed(self) -> DataFrame:
         """``indexed`` with the ``meta`` flag and ``license`` of each release's last scan."""

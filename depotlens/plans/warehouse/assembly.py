@@ -11,7 +11,7 @@ from depotlens.operators import staging, tables
 from depotlens.operators.skew import splittable
 from depotlens.plans.archive import Archive
 from depotlens.runtime.parallel import run_together, side_by_side
-from depotlens.runtime.scratch import materialize, store
+from depotlens.runtime.scratch import materialize, store, store_if_new
 from depotlens.sources import documents, listings
 from depotlens.sources.ratings import read_ratings_file
 
@@ -33,7 +33,8 @@ def unmeasured_distributions(archive: Archive, ratings: bool = True) -> DataFram
 
     Neither figure is ever null or part of a key, so these rows are as valid as the finished ones.
     """
-    tested = tables.enrich_testers(archive.vertices, staging.stage_testers(archive["src_testers"]))
+    testers = archive.indexed_versions.sift(archive["src_testers"], "dist", "version")
+    tested = tables.enrich_testers(archive.vertices, staging.stage_testers(testers))
     counts = tested.select("id", "pass", "fail", "unknown", "na")
     rows = splittable(described_distributions(archive, ratings), "id").join(counts, "id")
     return rows.select("id", *tables.LAYOUTS["distribution"].columns)
@@ -56,9 +57,13 @@ def distribution_table(archive: Archive, ratings: bool = True) -> DataFrame:
     return with_graph_metrics(rest, metrics)
 
 
-def dependency_table(archive: Archive) -> DataFrame:
-    """The requirements, resolved to their providers and collapsed per phase."""
-    resolved = staging.resolve_requirements(archive.cleaned_requirements, archive.modules)
+def dependency_table(archive: Archive, modules: DataFrame | None = None) -> DataFrame:
+    """The requirements, resolved to their providers and collapsed per phase.
+
+    Pass the archive's ``modules`` if they are stored already.
+    """
+    modules = archive.modules if modules is None else modules
+    resolved = staging.resolve_requirements(archive.cleaned_requirements, modules)
     return tables.build_dependency(resolved)
 
 
@@ -73,18 +78,23 @@ def assemble(
 
     Unless ``measured``, the graph is left alone and the distributions are the unmeasured ones.
     """
-    archive.store_requirements()
+    needed_twice = {"module", "dependency"} <= set(names)
+    modules, _ = side_by_side(
+        archive.spark,
+        lambda: materialize(archive.modules) if needed_twice else archive.modules,
+        archive.store_requirements,
+    )
     indexed = archive.vertices
     distributions = distribution_table if measured else unmeasured_distributions
     plans = {
         "author": lambda: tables.build_author(archive["src_auths"]),
         "distribution": lambda: distributions(archive, ratings),
-        "module": lambda: archive.modules,
+        "module": lambda: modules,
         "requires": lambda: tables.build_requires(archive.cleaned_requirements),
-        "dependency": lambda: dependency_table(archive),
+        "dependency": lambda: dependency_table(archive, modules),
         "ticket": lambda: tables.build_ticket(archive["src_tickets"], indexed, closed_statuses),
     }
-    jobs = {name: lambda plan=plans[name]: materialize(plan()) for name in names}
+    jobs = {name: lambda plan=plans[name]: store_if_new(plan()).rows for name in names}
     return run_together(archive.spark, jobs)
 
 
