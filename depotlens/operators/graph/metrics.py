@@ -3,18 +3,21 @@
 *Weight* is how many distributions installing one pulls in, itself included. Bundles and joke
 distributions have none, are not counted and carry no path. *Volatility* is how many others
 depend on one, directly or not, with no name left out.
+
+Given a rough ``count`` of the links, they are merged into edges in tasks of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from depotlens.functions.text import has_prefix
 from depotlens.operators.graph.reach import Reach
 from depotlens.operators.staging import UNWEIGHTED_PREFIXES, exclude_name_prefixes
+from depotlens.runtime.parallel import in_bounded_tasks
 
 PHASES = ("runtime", "build", "configure")
 
@@ -32,10 +35,15 @@ def link_requirements(requirements: DataFrame, mods: DataFrame, vertices: DataFr
     return requirements.withColumnRenamed("id", "src").join(providers, "module").where("src <> dst")
 
 
-def dependency_edges(links: DataFrame) -> DataFrame:
+def _by_edge(links: DataFrame, count: float) -> GroupedData:
+    """Group links apart from the join that made them, where one task has all links to a hub."""
+    return in_bounded_tasks(links, count, "src", "dst").groupBy("src", "dst")
+
+
+def dependency_edges(links: DataFrame, count: float = 0) -> DataFrame:
     """Distinct (src, dst) edges, with a flag for each phase that one of their links has."""
     flags = (F.expr(f"bool_or(phase <=> '{phase}') AS {phase}") for phase in PHASES)
-    return links.groupBy("src", "dst").agg(*flags)
+    return _by_edge(links, count).agg(*flags)
 
 
 def weighted_links(links: DataFrame, prefixes: Sequence[str] = UNWEIGHTED_PREFIXES) -> DataFrame:
@@ -46,10 +54,13 @@ def weighted_links(links: DataFrame, prefixes: Sequence[str] = UNWEIGHTED_PREFIX
 
 
 def weight(
-    vertices: DataFrame, links: DataFrame, prefixes: Sequence[str] = UNWEIGHTED_PREFIXES
+    vertices: DataFrame,
+    links: DataFrame,
+    prefixes: Sequence[str] = UNWEIGHTED_PREFIXES,
+    count: float = 0,
 ) -> DataFrame:
     """The vertices that have a weight, with it."""
-    edges = dependency_edges(weighted_links(links, prefixes))
+    edges = dependency_edges(weighted_links(links, prefixes), count)
     return (
         exclude_name_prefixes(vertices, prefixes=prefixes)
         .join(Reach.of(edges).descendants(), "id", "left")

@@ -129,9 +129,14 @@ class Archive:
         """The requirements that lead from one indexed distribution to another."""
         return metrics.link_requirements(self.requirements, self["src_mods"], self.vertices)
 
+    @cached_property
+    def declared_count(self) -> int:
+        """How many requirements all releases declare, which sizes the steps that merge links."""
+        return self["src_meta_dependency"].count()
+
     @cached_property
     def edges(self) -> DataFrame:
-        return metrics.dependency_edges(self.links)
+        return metrics.dependency_edges(self.links, self.declared_count)
 
     @cached_property
     def stored_edges(self) -> DataFrame:

@@ -28,7 +28,8 @@ from depotlens.runtime.scratch import materialize
 def weight(spark: SparkSession, data: Data) -> DataFrame:
     """How many distributions installing each one pulls in, itself included."""
     archive = Archive.open(spark, data)
-    return metrics.weight(archive.vertices, archive.links).select("distribution", "weight")
+    weighed = metrics.weight(archive.vertices, archive.links, count=archive.declared_count)
+    return weighed.select("distribution", "weight")
 
 
 def volatility(spark: SparkSession, data: Data) -> DataFrame:
@@ -40,7 +41,7 @@ def volatility(spark: SparkSession, data: Data) -> DataFrame:
 def heaviest_distributions(spark: SparkSession, data: Data, k: int = 100) -> DataFrame:
     """The ``k`` distributions that pull in the most others."""
     archive = Archive.open(spark, data)
-    edges = metrics.dependency_edges(metrics.weighted_links(archive.links))
+    edges = metrics.dependency_edges(metrics.weighted_links(archive.links), archive.declared_count)
     weighed = leaders(exclude_name_prefixes(archive.vertices), edges, k)
     return heaviest(weighed.selectExpr("distribution", "author", "reach AS weight"), "weight", k)
 
