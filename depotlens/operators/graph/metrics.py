@@ -80,6 +80,7 @@ def metrics_by_state(
     links: DataFrame,
     states: int,
     prefixes: Sequence[str] = UNWEIGHTED_PREFIXES,
+    count: float = 0,
 ) -> DataFrame:
     """Add weight and volatility for several states of the archive, from a single closure.
 
@@ -90,9 +91,8 @@ def metrics_by_state(
     # The lower bits stand for the whole graphs, the upper bits for the graphs of weight.
     with_weighted = F.expr(f"bigint(states) | shiftleft(bigint(states), {states})")
     graphs = F.when(unweighted | has_prefix("dependency", prefixes), F.col("states"))
-    edges = links.groupBy("src", "dst").agg(
-        F.bit_or(graphs.otherwise(with_weighted)).alias("graphs")
-    )
+    masked = links.select("src", "dst", graphs.otherwise(with_weighted).alias("graphs"))
+    edges = _by_edge(masked, count).agg(F.expr("bit_or(graphs) AS graphs"))
     counts = Reach(edges, 2 * states)
     pulled_in = F.expr(f"coalesce(below[state + {states}], 0) + 1")
     return (
@@ -107,8 +107,11 @@ def metrics_by_state(
 
 
 def graph_metrics(
-    vertices: DataFrame, links: DataFrame, prefixes: Sequence[str] = UNWEIGHTED_PREFIXES
+    vertices: DataFrame,
+    links: DataFrame,
+    prefixes: Sequence[str] = UNWEIGHTED_PREFIXES,
+    count: float = 0,
 ) -> DataFrame:
     """All vertices with both weight and volatility."""
     vertices, links = vertices.selectExpr("*", "0 AS state"), links.selectExpr("*", "1L AS states")
-    return metrics_by_state(vertices, links, 1, prefixes).drop("state")
+    return metrics_by_state(vertices, links, 1, prefixes, count).drop("state")

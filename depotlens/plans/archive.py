@@ -145,7 +145,7 @@ class Archive:
     @cached_property
     def graph_metrics(self) -> DataFrame:
         with storing_in(self._scope):
-            return metrics.graph_metrics(self.vertices, self.links)
+            return metrics.graph_metrics(self.vertices, self.links, count=self.declared_count)
 
     @cached_property
     def dated_uploads(self) -> DataFrame:

@@ -127,7 +127,8 @@ def graph_metrics_by_year(
         .where("states <> 0")
     )
     vertices = current.selectExpr("*", "explode(sequence(since, until - 1)) AS state")
-    return metrics.metrics_by_state(vertices, links, years).selectExpr(
+    measured = metrics.metrics_by_state(vertices, links, years, count=archive.declared_count)
+    return measured.selectExpr(
         f"state + {first_year} AS year", "distribution", "release", "weight", "volatility"
     )
 

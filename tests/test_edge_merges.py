@@ -6,6 +6,7 @@ import pytest
 
 from depotlens.operators.graph import reach
 from depotlens.plans.graph import metrics
+from depotlens.plans.warehouse import stages
 from depotlens.runtime import parallel
 from tests.support import assert_rows, rows_of, write_archive
 
@@ -54,3 +55,9 @@ def test_neglected_hubs(spark, hub_folder, edges_per_task):
 def test_weight(spark, hub_folder, edges_per_task):
     assert_rows(metrics.weight(spark, hub_folder), [("Hub", 1), *((f"App{n}", 2) for n in APPS)])
     assert max(edges_per_task) <= ROWS_PER_TASK
+
+
+def test_both_metrics_at_once(spark, hub_folder, edges_per_task):
+    expected = [("Hub", 1, len(APPS)), *((f"App{n}", 2, 0) for n in APPS)]
+    assert_rows(stages.apply_graph_metrics(spark, hub_folder), expected)
+    assert max(edges_per_task) <= ROWS_PER_TASK
