@@ -6,7 +6,7 @@ import pytest
 
 from depotlens.operators.graph import reach
 from depotlens.plans.graph import metrics
-from depotlens.plans.warehouse import stages
+from depotlens.plans.warehouse import stages, tables
 from depotlens.runtime import parallel
 from tests.support import assert_rows, rows_of, write_archive
 
@@ -61,3 +61,10 @@ def test_both_metrics_at_once(spark, hub_folder, edges_per_task):
     expected = [("Hub", 1, len(APPS)), *((f"App{n}", 2, 0) for n in APPS)]
     assert_rows(stages.apply_graph_metrics(spark, hub_folder), expected)
     assert max(edges_per_task) <= ROWS_PER_TASK
+
+
+def test_the_stored_distribution_table(spark, hub_folder, edges_per_task):
+    stored = tables.build_distribution(spark, hub_folder)
+    expected = sorted([("Hub", 1, len(APPS)), *((f"App{n}", 2, 0) for n in APPS)])
+    assert rows_of(stored.select("distribution", "weight", "volatility")) == expected
+    assert max(edges_per_task) <= ROWS_PER_TASK
