@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from depotlens.functions.text import has_prefix
 from depotlens.operators.graph.reach import Reach
+from depotlens.operators.keyed import attach_by_key
 from depotlens.operators.staging import UNWEIGHTED_PREFIXES, exclude_name_prefixes
-from depotlens.runtime.parallel import in_bounded_tasks
+from depotlens.runtime.parallel import in_bounded_tasks, side_by_side
+from depotlens.runtime.scratch import store
 
 PHASES = ("runtime", "build", "configure")
 
@@ -27,12 +29,14 @@ def link_requirements(requirements: DataFrame, mods: DataFrame, vertices: DataFr
 
     The requirer's ``id`` becomes ``src``; the provider is added as ``dst`` and ``dependency``.
     Providers are worked out first, so the many rows of a hub module meet only one join, whose
-    skewed partitions adaptive execution is free to split.
+    skewed partitions adaptive execution is free to split. It hashes the providers, since sorting
+    the requirements would hold all those of a hub in one task.
     """
     providers = mods.selectExpr("mod_name AS module", "dist_id AS dst").join(
         vertices.selectExpr("id AS dst", "distribution AS dependency"), "dst"
     )
-    return requirements.withColumnRenamed("id", "src").join(providers, "module").where("src <> dst")
+    required = requirements.withColumnRenamed("id", "src")
+    return required.join(providers.hint("shuffle_hash"), "module").where("src <> dst")
 
 
 def _by_edge(links: DataFrame, count: float) -> GroupedData:
@@ -94,15 +98,20 @@ def metrics_by_state(
     masked = links.select("src", "dst", graphs.otherwise(with_weighted).alias("graphs"))
     edges = _by_edge(masked, count).agg(F.expr("bit_or(graphs) AS graphs"))
     counts = Reach(edges, 2 * states)
+    descendants = counts.descendants().toDF("id", "below")
+    ancestors = counts.ancestors().toDF("id", "above")
+    # The counts are stored, so that their aggregates do not share a task with the joins.
+    below, above = side_by_side(
+        vertices.sparkSession,
+        lambda: store(descendants, count="count(*)"),
+        lambda: store(ancestors, count="count(*)"),
+    )
+    counted = attach_by_key(vertices, "id", below["count"] + above["count"], below.rows, above.rows)
     pulled_in = F.expr(f"coalesce(below[state + {states}], 0) + 1")
-    return (
-        vertices.join(counts.descendants().toDF("id", "below"), "id", "left")
-        .join(counts.ancestors().toDF("id", "above"), "id", "left")
-        .select(
-            *vertices.columns,
-            F.when(unweighted, 0).otherwise(pulled_in).alias("weight"),
-            F.expr("coalesce(above[state], 0) AS volatility"),
-        )
+    return counted.select(
+        *vertices.columns,
+        F.when(unweighted, 0).otherwise(pulled_in).alias("weight"),
+        F.expr("coalesce(above[state], 0) AS volatility"),
     )
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotlens.runtime.parallel import in_bounded_tasks, tasks_for
+
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Each key's last row by ``order``. It is an aggregate, so a hot key shrinks in every task."""
@@ -28,3 +30,17 @@ def update_by_key(
     return target.join(winners, key, "left").selectExpr(
         *(choose.format(name) if name in columns else f"`{name}`" for name in target.columns)
     )
+
+
+def attach_by_key(rows: DataFrame, key: str, count: float, *facts: DataFrame) -> DataFrame:
+    """Left-join tables of ``facts`` that have a row per key, and about ``count`` rows in all.
+
+    A chain of merge joins keeps a sorted copy of every side in one task. So if the facts are many,
+    each task hashes a bounded share of them, and the ``rows`` only stream past.
+    """
+    if tasks_for(count) > 1:
+        rows = in_bounded_tasks(rows, count, key)
+        facts = [in_bounded_tasks(table, count, key).hint("shuffle_hash") for table in facts]
+    for table in facts:
+        rows = rows.join(table, key, "left")
+    return rows

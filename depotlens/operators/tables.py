@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from depotlens.operators import staging
 from depotlens.operators.constraints import Layout
-from depotlens.operators.keyed import update_by_key
+from depotlens.operators.keyed import attach_by_key, update_by_key
 
 LAYOUTS = {
     "author": Layout({"author": "string", "name": "string"}, primary_key=("author",)),
@@ -146,11 +146,16 @@ def apply_meta(distributions: DataFrame, meta_distribution: DataFrame) -> DataFr
     return update_by_key(distributions, updates, "release")
 
 
-def apply_graph_metrics(distributions: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Set ``weight`` and ``volatility`` by ``id``; a distribution without figures gets 0."""
+def apply_graph_metrics(
+    distributions: DataFrame, metrics: DataFrame, count: float = 0
+) -> DataFrame:
+    """Set ``weight`` and ``volatility`` by ``id``; a distribution without figures gets 0.
+
+    Given a rough ``count`` of the metrics, they are joined in tasks of bounded size.
+    """
     figures = ["weight", "volatility"]
-    joined = distributions.drop(*figures).join(metrics.select("id", *figures), "id", "left")
-    return joined.fillna(0, figures)
+    blank, measured = distributions.drop(*figures), metrics.select("id", *figures)
+    return attach_by_key(blank, "id", count, measured).fillna(0, figures)
 
 
 def coverage_report(distributions: DataFrame) -> DataFrame:

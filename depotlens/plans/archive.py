@@ -77,18 +77,22 @@ class Archive:
         """``indexed``, stored, for jobs that read it again and again."""
         return self._vertex_table.rows
 
+    @property
+    def vertex_count(self) -> int:
+        return self._vertex_table["count"]
+
     @cached_property
     def indexed_releases(self) -> Sieve:
         """Keeps most rows about superseded releases out of the joins with the indexed ones."""
         with storing_in(self._scope):
-            return Sieve(self.vertices.select("release"), self._vertex_table["count"])
+            return Sieve(self.vertices.select("release"), self.vertex_count)
 
     @cached_property
     def indexed_versions(self) -> Sieve:
         """Like ``indexed_releases``, for rows that go by distribution and version."""
         keys = self.vertices.select("distribution", "version")
         with storing_in(self._scope):
-            return Sieve(keys, self._vertex_table["count"])
+            return Sieve(keys, self.vertex_count)
 
     @cached_property
     def licensed(self) -> DataFrame:

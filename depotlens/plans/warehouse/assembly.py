@@ -40,8 +40,8 @@ def unmeasured_distributions(archive: Archive, ratings: bool = True) -> DataFram
     return rows.select("id", *tables.LAYOUTS["distribution"].columns)
 
 
-def with_graph_metrics(unmeasured: DataFrame, metrics: DataFrame) -> DataFrame:
-    measured = tables.apply_graph_metrics(unmeasured, metrics)
+def with_graph_metrics(unmeasured: DataFrame, metrics: DataFrame, count: float = 0) -> DataFrame:
+    measured = tables.apply_graph_metrics(unmeasured, metrics, count)
     return measured.select(*tables.LAYOUTS["distribution"].columns)
 
 
@@ -54,7 +54,7 @@ def distribution_table(archive: Archive, ratings: bool = True) -> DataFrame:
         lambda: materialize(unmeasured_distributions(archive, ratings)),
         lambda: archive.graph_metrics,
     )
-    return with_graph_metrics(rest, metrics)
+    return with_graph_metrics(rest, metrics, archive.vertex_count)
 
 
 def dependency_table(archive: Archive, modules: DataFrame | None = None) -> DataFrame:

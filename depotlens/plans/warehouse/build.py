@@ -188,6 +188,9 @@ def rebuild(
         with graph_step:
             return archive.graph_metrics
 
+    def with_metrics(unmeasured: DataFrame) -> DataFrame:
+        return with_graph_metrics(unmeasured, measure_graph(), archive.vertex_count)
+
     def check_and_draft() -> tuple[dict[str, DataFrame], DataFrame, Release | None]:
         """The report and, if it is clean, the drafts. Only the distributions wait for the graph."""
         tables = assemble(archive, ratings=ratings, closed_statuses=closed_statuses, measured=False)
@@ -204,7 +207,7 @@ def rebuild(
         side_by_side(
             spark,
             lambda: pending.add({name: tables[name] for name in tables.keys() - {"distribution"}}),
-            lambda: pending.add({"distribution": with_graph_metrics(unmeasured, measure_graph())}),
+            lambda: pending.add({"distribution": with_metrics(unmeasured)}),
         )
         return tables, report, pending
 
@@ -226,7 +229,7 @@ def rebuild(
             tables |= pending.commit(verify_copies, keep)
         else:
             rows = tables["distribution"]
-            rows = with_graph_metrics(rows, measure_graph()) if measured else rows.drop("id")
+            rows = with_metrics(rows) if measured else rows.drop("id")
             tables["distribution"] = rows
             tables = {name: scope.keep(store_if_new(table)) for name, table in tables.items()}
             log_report("violations", report.where(HAS_VIOLATIONS), logging.WARNING)

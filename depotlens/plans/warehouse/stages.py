@@ -82,7 +82,8 @@ def apply_meta(spark: SparkSession, data: Data) -> DataFrame:
 def apply_graph_metrics(spark: SparkSession, data: Data) -> DataFrame:
     """The weight and volatility that the warehouse stores for each indexed distribution."""
     archive = Archive.open(spark, data)
-    measured = tables.apply_graph_metrics(archive.vertices, archive.graph_metrics)
+    metrics = archive.graph_metrics
+    measured = tables.apply_graph_metrics(archive.vertices, metrics, archive.vertex_count)
     return measured.select("distribution", "weight", "volatility")
 
 
