@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from depotlens.runtime.files import Folder
 from depotlens.runtime.parallel import side_by_side
 from depotlens.runtime.scratch import materialize
+from depotlens.sinks import bzip2
 from depotlens.sinks.manifests import write_manifests
 from depotlens.sinks.snapshot import Tables, session_of
 from depotlens.sinks.versions import VersionLog
@@ -76,8 +77,11 @@ class Publication:
         """Write one copy per codec. Each reads its table, so pass stored ones, not costly plans."""
 
         def export(name: str, codec: str) -> None:
-            place = self._place(name, codec)
-            tables[name].write.save(place, CODEC_FORMATS[codec], compression=codec)
+            table, place = tables[name], self._place(name, codec)
+            if codec == "bzip2" and bzip2.is_large(table):
+                bzip2.write_json_lines(table, place)
+            else:
+                table.write.save(place, CODEC_FORMATS[codec], compression=codec)
 
         self._tables |= tables
         copies = product(self._codecs, tables)
